@@ -31,9 +31,11 @@ def reconcile_breakdown(
     zero_sides = (F.col("kpi") == DEALS.name) & ~part_time & ~HAS_A_SIDE.holds()
     listed = is_true(F.col("source").isin(list(sources)))
     in_total, in_blocks = F.count_if(~part_time & ~zero_sides), F.count_if(listed)
+    quarters = periods_of(tables["report_periods"], "quarter")
+    events = kpi_events(tables, [CASES, DEALS], ["source", "staff_class", "sides"])
     return _counts_in_every_period(
-        kpi_events(tables, [CASES, DEALS], ["source", "staff_class", "sides"]),
-        periods_of(tables["report_periods"], "quarter"),
+        join_periods(events, "event_at", quarters),
+        quarters,
         [CASES.name, DEALS.name],
         total=in_total,
         source_sum=in_blocks,
@@ -110,12 +112,27 @@ def late_row_restatements(
     tables = Tables(spark, data_dir)
     loaded = {"matchings": tables["matchings"].withColumn("loaded_on", day_of("loaded_at"))}
     matchings = kpi_events(loaded, [MATCHINGS], ["loaded_on"])
-    report_day = F.date_add("end_date", report_lag_days)
-    in_first = (F.col("loaded_on") < report_day) & ~is_true(F.col("superseded_on") < report_day)
-    in_final = F.col("superseded_on").isNull()
+    weeks = periods_of(tables["report_periods"], "week")
+
+    def before_report(day: str) -> Column:
+        return is_true(F.col(day) < F.date_add("end_date", report_lag_days))
+
+    # One version may put a proposal into the first count and another into the final one.
+    approvals = (
+        join_periods(_approval_spans(tables["proposals"]), "event_at", weeks)
+        .groupBy("proposal_id", "period_id", "kpi")
+        .agg(
+            F.bool_or(before_report("loaded_on") & ~before_report("superseded_on")).alias("first"),
+            F.bool_or(F.col("superseded_on").isNull()).alias("final"),
+        )
+    )
+    matchings = join_periods(matchings, "event_at", weeks).withColumns(
+        {"first": before_report("loaded_on"), "final": F.lit(True)}
+    )
+    in_first, in_final = F.col("first"), F.col("final")
     return _counts_in_every_period(
-        stack([matchings, _approval_spans(tables["proposals"])]),
-        periods_of(tables["report_periods"], "week"),
+        stack([matchings, approvals]),
+        weeks,
         [MATCHINGS.name, APPROVALS.name],
         first_count=F.count_if(in_first),
         final_count=F.count_if(in_final),
@@ -144,13 +161,9 @@ def _approval_spans(proposals: DataFrame) -> DataFrame:
 
 
 def _counts_in_every_period(
-    events: DataFrame, periods: DataFrame, kpis: list[str], **counts: Column
+    records: DataFrame, periods: DataFrame, kpis: list[str], **counts: Column
 ) -> DataFrame:
     keys = ["period_id", "kpi"]
-    found = (
-        join_periods(events, "event_at", periods)
-        .groupBy(*keys)
-        .agg(*[count.alias(name) for name, count in counts.items()])
-    )
+    found = records.groupBy(*keys).agg(*[count.alias(name) for name, count in counts.items()])
     every_row = periods.select("period_id", F.explode(F.lit(kpis)).alias("kpi"))
     return every_row.join(found, keys, "left").fillna(0)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import matches, total
+from funnelkit.functions.columns import total
+from funnelkit.functions.formulas import conditions_of, source_conditions
 from funnelkit.functions.parsing import cast_if_matches
 from funnelkit.funnel.codes import TOTAL
 from funnelkit.operators.joins import salted_join
@@ -22,11 +23,6 @@ from funnelkit.sheets.scorecard_tabs import (
 )
 from funnelkit.sources.tables import read_table
 
-# A whole column of a data tab with its criterion, like settings!S:S,1.
-_CONDITION = "[a-z_]+![A-Z]+:[A-Z]+,[^,]*"
-# One whose criterion is the block's name in column A.
-_SOURCE_CONDITION = "[^,]*,A[0-9]+"
-
 
 def missing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the KPIs of each scorecard's total block that a source block lacks.
@@ -36,12 +32,6 @@ def missing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_rows(kpi_rows(read_table(spark, data_dir, "sheet_cells")))
 
 
-def conditions_of(formula: str) -> Column:
-    """The distinct conditions in a counting formula, without anchors, brackets and spaces."""
-    bare = F.translate(F.coalesce(formula, F.lit("")), "$) ", "")
-    return F.array_distinct(F.regexp_extract_all(bare, F.lit(_CONDITION), 0))
-
-
 def audit_definition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find copy-and-edit mistakes: a source formula should be the total's plus one source condition.
 
@@ -55,7 +45,7 @@ def audit_definition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by(conditions_of("formula"), "row_no").alias("wanted"))
     )
     copies = rows.where(~in_total).withColumn("found", conditions_of("formula"))
-    on_source = F.filter("found", lambda condition: matches(condition, _SOURCE_CONDITION))
+    on_source = source_conditions("found")
     misfiltered = (F.size("wanted") > 0) & (F.size(on_source) != 1)
     findings = [
         F.array_except("wanted", "found").alias("missing"),

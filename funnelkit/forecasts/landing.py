@@ -6,15 +6,22 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import ratio, rows_of, total, zero_if_null
 from funnelkit.functions.criteria import within
-from funnelkit.functions.dates import by_end_of, closing_day, quarter_of, quarter_start
+from funnelkit.functions.dates import (
+    by_end_of,
+    closing_day,
+    day_of,
+    quarter_end,
+    quarter_of,
+    quarter_start,
+)
 from funnelkit.funnel.codes import DEFAULT_AS_OF, GRADES
 from funnelkit.funnel.events import source_label
-from funnelkit.funnel.kpis import IS_VALID
+from funnelkit.funnel.kpis import DEALS, IS_VALID
 from funnelkit.operators.records import stack
 from funnelkit.sources.tables import Tables
 
@@ -22,6 +29,8 @@ from funnelkit.sources.tables import Tables
 CLOSE_RATES = MappingProxyType({"A": 0.5, "B": 0.3, "C": 0.1})
 
 _DAY = timedelta(days=1)
+# Decimals add up to the same figure in any order.
+_EXACT_CHANCE = "decimal(16,12)"
 
 
 def open_negotiations(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -46,8 +55,7 @@ def weekly_landing(deals: DataFrame, scheduled: DataFrame, as_of: date) -> DataF
         scheduled.select(
             source_label(),
             closing_day("meeting_at", "Sun").alias("meets_by"),
-            # Decimals add up to the same figure in any order.
-            F.col("chance").cast("decimal(18,15)"),
+            F.col("chance").cast(_EXACT_CHANCE),
         ),
     ]
     per_week = (
@@ -85,28 +93,64 @@ def landing_forecast(
 
     Both readings of "landing" are shown: ``confirmed`` alone, and with what is expected on top.
     """
-    if not all(0 <= rate <= 1 for rate in close_rates.values()):
-        raise ValueError("close rates lie between 0 and 1")
     tables = Tables(spark, data_dir)
-    by_grade = [F.when(F.col("grade") == grade, rate) for grade, rate in close_rates.items()]
-    chance = F.coalesce(*by_grade, F.lit(None))
-    scheduled = open_negotiations(tables, as_of).withColumn("chance", chance)
+    scheduled = open_negotiations(tables, as_of).withColumn("chance", _by_grade(close_rates))
     return weekly_landing(tables["deals"], scheduled, as_of)
 
 
+def landing_forecast_history(
+    spark: SparkSession, data_dir: str, *, close_rates: Mapping[str, float] = CLOSE_RATES
+) -> DataFrame:
+    """Replay the company's landing forecast for every Sunday of every quarter, beside the outcome.
+
+    ``shortfall`` is what the forecast did not see coming, mostly negotiations not yet scheduled. It
+    tells how early in a quarter the figure can be trusted.
+    """
+    tables = Tables(spark, data_dir)
+    chance = _by_grade(close_rates).cast(_EXACT_CHANCE)
+    # A negotiation adds its chance on the day it is set and takes it back when it meets or closes.
+    ends_on = day_of(F.least("meeting_at", "closed_at"))
+    changes = [{"day": day_of("set_at"), "chances": chance}, {"day": ends_on, "chances": -chance}]
+    scheduled = (
+        _meetings_with_first_deal(tables)
+        .where(day_of("set_at") < ends_on)
+        .select(quarter_start("meeting_at").alias("quarter_start"), rows_of(changes))
+    )
+    closed = tables["deals"].where(DEALS.counts()).select(
+        quarter_start("closed_at").alias("quarter_start"), day_of("closed_at").alias("day"), "deal_id"
+    )
+    first_sunday, last_day = closing_day("quarter_start", "Sun"), quarter_end("quarter_start")
+    weeks = F.sequence(F.lit(0), (F.datediff(last_day, first_sunday) / 7).cast("int"))
+    by_then = F.col("day") <= F.col("as_of")
+    return (
+        stack([scheduled, closed])
+        .groupBy("quarter_start", "day")
+        .agg(F.count("deal_id").alias("deals"), F.sum("chances").alias("chances"))
+        .withColumn("week", F.explode(weeks))
+        .withColumn("as_of", F.date_add(first_sunday, F.col("week") * 7))
+        .groupBy("quarter_start", "as_of")
+        .agg(
+            total("deals", by_then).alias("confirmed"),
+            total("chances", by_then).cast("double").alias("expected"),
+            total("deals").alias("final_deals"),
+        )
+        .withColumn("landing", F.col("confirmed") + F.col("expected"))
+        .withColumn("shortfall", F.col("final_deals") - F.col("landing"))
+    )
+
+
 def grade_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each quarter's closings per grade with what the close rate up to then predicted.
 
     The prior rate uses only meetings and deals from before the quarter, so nothing leaks in.
     """
-    tables = Tables(spark, data_dir)
-    first_deals = tables["deals"].groupBy("setting_id").agg(F.min("closed_at").alias("closed_at"))
     is_closed = F.col("closed_at").isNotNull().cast("int")
     # A closing joins the history once both its meeting and its deal lie in the past.
+    known_at = F.greatest("meeting_at", "closed_at")
     entries = rows_of(
         [
             {"at": F.col("meeting_at"), "meetings": 1, "closed": is_closed, "known": 0},
-            {"at": F.greatest("meeting_at", "closed_at"), "meetings": 0, "closed": 0, "known": is_closed},
+            {"at": known_at, "meetings": 0, "closed": 0, "known": is_closed},
         ]
     )
     earlier = (
@@ -115,9 +159,8 @@ def grade_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        tables["negotiations"]
-        .where(IS_VALID.holds() & F.col("meeting_at").isNotNull() & F.col("grade").isin(*GRADES))
-        .join(first_deals, "setting_id", "left")
+        _meetings_with_first_deal(Tables(spark, data_dir))
+        .where(F.col("grade").isin(*GRADES))
         .select("grade", entries)
         .groupBy("grade", quarter_start("at").alias("quarter_start"))
         .agg(*[F.sum(name).alias(name) for name in ("meetings", "closed", "known")])
@@ -134,6 +177,20 @@ def grade_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_grade(close_rates: Mapping[str, float]) -> Column:
+    if not all(0 <= rate <= 1 for rate in close_rates.values()):
+        raise ValueError("close rates lie between 0 and 1")
+    rates = [F.when(F.col("grade") == grade, rate) for grade, rate in close_rates.items()]
+    return F.coalesce(*rates, F.lit(None))
+
+
+def _meetings_with_first_deal(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The valid negotiations that have a meeting, with when their first deal closed, if ever."""
+    first_deals = tables["deals"].groupBy("setting_id").agg(F.min("closed_at").alias("closed_at"))
+    meetings = tables["negotiations"].where(IS_VALID.holds() & F.col("meeting_at").isNotNull())
+    return meetings.join(first_deals, "setting_id", "left")
+
+
 def _remaining_sundays(as_of: date) -> list[date]:
     """The ends of the weeks that hold the rest of the quarter; on its last day, that one week."""
     last_day = quarter_of(as_of, 1) - _DAY

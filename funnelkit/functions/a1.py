@@ -12,17 +12,6 @@ _MAX_LETTERS = 7
 
 CELL_ADDRESS = "[A-Z]{1,6}[0-9]{1,18}"
 
-_QUOTED_TEXT = '"[^"]*"?'
-_QUOTED_TAB = "'[^']*'(?=[!'])"
-_ON_OTHER_TAB = "![A-Za-z0-9:]*"
-_NAME_CHARACTERS = r"\p{L}\p{N}_"
-# Text and other tabs' ranges are consumed without being captured. What remains must stand alone:
-# it is no part of a longer name, a function call, a tab name or an open range such as A2:A.
-OWN_TAB_RANGE = (
-    f"{_QUOTED_TEXT}|{_QUOTED_TAB}|{_ON_OTHER_TAB}"
-    f"|(?<![{_NAME_CHARACTERS}:])({CELL_ADDRESS}(?::{CELL_ADDRESS})?)(?![{_NAME_CHARACTERS}(!:])"
-)
-
 
 def letters_of(col_no: int) -> str:
     """The letters of one known column."""
@@ -63,9 +52,3 @@ def row_of(cell_address: ColumnOrName) -> Column:
 def column_of(cell_address: ColumnOrName) -> Column:
     """The column number in an address."""
     return column_number(F.regexp_extract(cell_address, "[A-Z]+", 0))
-
-
-def own_tab_ranges(formula: ColumnOrName) -> Column:
-    """The distinct cells (``B3``) and rectangles (``G5:G9``) of its own tab that a formula names."""
-    found = F.regexp_extract_all(F.replace(formula, F.lit("$")), F.lit(OWN_TAB_RANGE), 1)
-    return F.array_distinct(F.array_remove(found, ""))

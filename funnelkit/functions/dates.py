@@ -42,6 +42,11 @@ def quarter_start(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "quarter")
 
 
+def quarter_end(time: ColumnOrName) -> Column:
+    """The last day of the calendar quarter."""
+    return F.last_day(F.add_months(quarter_start(time), 2))
+
+
 def quarter_of(day: date, shift: int = 0) -> date:
     """The first day of the calendar quarter that lies ``shift`` quarters after that of ``day``."""
     year, quarter = divmod(day.year * 4 + (day.month - 1) // 3 + shift, 4)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import earliest, label_or
 from funnelkit.funnel.codes import UNASSIGNED
 from funnelkit.operators.joins import salted_join
-from funnelkit.sources.tables import ROW_TAG, Tables
+from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 ORG_COLUMNS = ("role", "team", "section")
 
@@ -41,7 +41,7 @@ def attach_staff_org(spark: SparkSession, data_dir: str) -> DataFrame:
     The lookup never adds or drops a row; ``listed`` tells whether the sender is in the staff list.
     """
     tables = Tables(spark, data_dir)
-    sends = tables.with_row_tags("outreach")
+    sends = with_row_tags(tables["outreach"])
     entries = staff_entries(tables["staff"])
     return (
         salted_join(sends, entries, ["agent_id"], "left", spread_by=[ROW_TAG])

@@ -11,7 +11,7 @@ from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.session import concurrently
 from funnelkit.sources.store import Store
-from funnelkit.sources.tables import ROW_TAG, SCHEMAS, Tables
+from funnelkit.sources.tables import ROW_TAG, SCHEMAS, Tables, with_row_tags
 
 # The time by which each extract is filed.
 EVENT_TIMES = {
@@ -34,7 +34,7 @@ def with_outcomes(tables: Tables, extract: str) -> DataFrame:
     What decides an outcome is aggregated from the key columns alone and then looked up, so a
     record with millions of copies or versions is never gathered in one task.
     """
-    raw = tables.with_row_tags(extract)
+    raw = with_row_tags(tables[extract])
     record_id = RECORD_IDS[extract]
 
     def look_up(rows: DataFrame, findings: DataFrame, on: list[str]) -> DataFrame:

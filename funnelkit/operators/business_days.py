@@ -15,6 +15,7 @@ from funnelkit.functions.columns import ColumnOrName, zero_if_null
 from funnelkit.functions.dates import (
     day_of,
     month_start,
+    quarter_end,
     quarter_of,
     quarter_start,
     weekdays_between,
@@ -53,10 +54,9 @@ def with_quarter_ordinal(
 
     A day off repeats the ordinal before it, or has 0. A null time has none.
     """
-    quarter_end = F.last_day(F.add_months(quarter_start("day"), 2))
     off_so_far = (
         weekdays_off(periods)
-        .select(F.explode(F.sequence("day", quarter_end)).alias("_day"))
+        .select(F.explode(F.sequence("day", quarter_end("day"))).alias("_day"))
         .groupBy("_day")
         .agg(F.count("*").cast("int").alias("_days_off"))
     )

@@ -22,6 +22,18 @@ _MAX_SALTS = 4_096
 _SAMPLED_ROWS_PER_SALT = 50
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute a narrow table now and mark it for broadcast, unless it has over ``max_rows`` rows.
+
+    Spark takes anything that comes out of a join for huge, and would shuffle the facts to meet it.
+    A table that really is large is returned as it is and joined in the ordinary way.
+    """
+    fetched = rows.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -73,9 +85,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .orderBy(F.desc("_salts"))
         .limit(_MAX_HOT_KEYS)
         .withColumn("_salts", F.least("_salts", F.lit(_MAX_SALTS)))
-        .toArrow()
     )
-    return spark.createDataFrame(heaviest) if heaviest.num_rows else None
+    fetched = heaviest.toArrow()
+    return spark.createDataFrame(fetched, heaviest.schema) if fetched.num_rows else None
 
 
 def as_of_join(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed
-from funnelkit.functions.columns import label_or, ratio, rows_of, total
+from funnelkit.functions.columns import label_or, ratio, rows_of, total, zero_if_null
 from funnelkit.funnel.codes import UNASSIGNED
 from funnelkit.funnel.kpis import (
     EXCLUSIVE_WEEKLY_KPIS,
@@ -31,8 +31,10 @@ from funnelkit.sources.tables import Tables
 PERSON_REPORT_TABLE = "weekly_funnel_report"
 UNIT_REPORT_TABLE = "org_funnel_report"
 
-# Each figure has two columns, told apart by a suffix.
-_SUFFIXES = {"actual": "", "planned": "_plan"}
+_LEVELS = ("team", "section", "company")
+_COUNTS = [kpi.name for kpi in WEEKLY_KPIS]
+# Each figure's column is followed by its plan, under the same name with this suffix.
+_PLAN = "_plan"
 _FIGURE_COLUMNS = [
     figure + suffix
     for figure in (
@@ -40,7 +42,7 @@ _FIGURE_COLUMNS = [
         *WEEKLY_RATES,
         *[kpi.name for kpi in (*RESPONSE_KPIS, *OTHER_KPIS)],
     )
-    for suffix in _SUFFIXES.values()
+    for suffix in ("", _PLAN)
 ]
 
 
@@ -54,9 +56,9 @@ def weekly_plans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         tables["kpi_plans"]
-        .where(F.col("kpi").isin([kpi.name for kpi in WEEKLY_KPIS]))
+        .where(F.col("kpi").isin(_COUNTS))
         .join(weeks, ["period_label", "plan_year"])
-        .withColumnRenamed("plan_value", "planned")
+        .withColumn("planned", zero_if_null("plan_value"))
     )
 
 
@@ -64,10 +66,9 @@ def person_report(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_
     """An actual and a plan column for each count and rate, for every listed agent and week."""
     keys = ["agent_id", "period_id"]
     weeks = periods_of(tables["report_periods"], "week")
-    counts = _personal_figures(tables, kpis).groupBy(*keys).agg(*_side_by_side())
     every_row = for_every_period(staff_entries(tables["staff"]), weeks)
-    report = every_row.join(counts, keys, "left").fillna(0).withColumns(_rates())
-    return report.select(*keys, "short_name", "label", *_FIGURE_COLUMNS)
+    counts = every_row.join(_personal_counts(tables, kpis), keys, "left").fillna(0)
+    return _with_rates(counts).select(*keys, "short_name", "label", *_FIGURE_COLUMNS)
 
 
 def weekly_funnel_report(
@@ -83,13 +84,12 @@ def weekly_funnel_report(
     return Store(spark, out_dir).replace(PERSON_REPORT_TABLE, report)
 
 
-def unit_figures(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KPIS) -> DataFrame:
-    """Actual and plan per level, unit, week and KPI. A unit's own plan overrides its members'."""
-    per_agent = (
-        _personal_figures(tables, kpis)
-        .groupBy("agent_id", "period_id", "kpi")
-        .agg(F.sum("actual").alias("actual"), F.sum("planned").alias("members_plan"))
-    )
+def unit_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KPIS) -> DataFrame:
+    """The actual and plan columns per level, unit and week, null where no row lies behind one.
+
+    A unit's own plan for a KPI overrides the sum of its members' plans.
+    """
+    per_agent = _personal_counts(tables, kpis)
     levels = rows_of(
         [
             {"level": "team", "unit": F.col("team")},
@@ -102,28 +102,25 @@ def unit_figures(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_K
     of_units = (
         weekly_plans(tables)
         .withColumnRenamed("owner_level", "level")
-        .where(F.col("level").isin("team", "section", "company"))
+        .where(F.col("level").isin(*_LEVELS))
         .withColumn("unit", F.when(is_company, ALL).otherwise(label_or("unit", UNASSIGNED)))
-        .withColumn("is_own_plan", F.lit(True))
-    )
-    planned = F.when(F.bool_or("is_own_plan"), total("planned")).otherwise(total("members_plan"))
-    return (
-        stack([of_members, of_units])
-        .groupBy("level", "unit", "period_id", "kpi")
-        .agg(total("actual").alias("actual"), planned.alias("planned"))
     )
+    sums = []
+    for name in _COUNTS:
+        planned = F.coalesce(_sum_for(name, "planned"), F.sum(name + _PLAN))
+        sums += [F.sum(name).alias(name), planned.alias(name + _PLAN)]
+    return stack([of_members, of_units]).groupBy("level", "unit", "period_id").agg(*sums)
 
 
-def check_levels_agree(figures: DataFrame) -> None:
+def check_levels_agree(counts: DataFrame) -> None:
     """Fail unless teams and sections each add up to the company, in every week and KPI."""
-    sums = figures.groupBy("period_id", "kpi").agg(
-        *[
-            total("actual", F.col("level") == level).alias(level)
-            for level in ("team", "section", "company")
-        ]
+    per_level = counts.groupBy("period_id", "level").agg(
+        F.struct(*[total(name).alias(name) for name in _COUNTS]).alias("sums")
     )
-    if off := sums.where("team <> company OR section <> company").first():
-        raise CheckFailed(f"the levels' actuals disagree: {off.asDict()}")
+    is_counted = F.greatest(*[f"sums.{name}" for name in _COUNTS]) > 0
+    votes = per_level.where(is_counted).groupBy("period_id", "sums").count()
+    if off := votes.where(F.col("count") != len(_LEVELS)).first():
+        raise CheckFailed(f"teams, sections and the company disagree in {off.period_id}")
 
 
 def org_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,35 +129,41 @@ def org_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Stores one report per level in the layout of the personal report, with rates taken from that
     level's sums, and returns the counts in long form. Nothing is replaced if the levels disagree.
     """
-    figures = checkpoint(unit_figures(Tables(spark, data_dir)))
-    check_levels_agree(figures)
     keys = ["level", "unit", "period_id"]
-    reports = figures.groupBy(*keys).agg(*_side_by_side()).withColumns(_rates())
-    Store(spark, out_dir).replace(
-        UNIT_REPORT_TABLE, reports.select(*keys, *_FIGURE_COLUMNS), partition_by=["level"]
+    counts = checkpoint(unit_counts(Tables(spark, data_dir)))
+    check_levels_agree(counts)
+    reports = _with_rates(counts.fillna(0)).select(*keys, *_FIGURE_COLUMNS)
+    Store(spark, out_dir).replace(UNIT_REPORT_TABLE, reports, partition_by=["level"])
+    per_kpi = rows_of(
+        {"kpi": name, "actual": F.col(name), "planned": F.col(name + _PLAN)} for name in _COUNTS
     )
-    return figures
+    return counts.select(*keys, per_kpi).dropna("all", subset=["actual", "planned"]).fillna(0)
 
 
-def _personal_figures(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
-    """Events and personal plan rows in one table, so that a single aggregation pairs them."""
-    keys = ["agent_id", "period_id", "kpi"]
-    actuals = weekly_events(tables, kpis).select(*keys, F.lit(1).alias("actual"))
-    plans = weekly_plans(tables).where(F.col("owner_level") == "person").select(*keys, "planned")
-    return stack([actuals, plans])
+def _personal_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
+    """Events and personal plan rows are stacked, so a single aggregation pairs them up."""
+    keys = ["agent_id", "period_id"]
+    actuals = weekly_events(tables, kpis).select(*keys, "kpi", F.lit(1).alias("actual"))
+    plans = weekly_plans(tables).where(F.col("owner_level") == "person")
+    return (
+        stack([actuals, plans.select(*keys, "kpi", "planned")])
+        .groupBy(*keys)
+        .agg(
+            *[_sum_for(name, "actual").alias(name) for name in _COUNTS],
+            *[_sum_for(name, "planned").alias(name + _PLAN) for name in _COUNTS],
+        )
+    )
 
 
-def _side_by_side() -> list[Column]:
-    return [
-        total(value, F.col("kpi") == kpi.name).alias(kpi.name + suffix)
-        for kpi in WEEKLY_KPIS
-        for value, suffix in _SUFFIXES.items()
-    ]
+def _sum_for(kpi: str, value: str) -> Column:
+    return F.expr(f"sum({value}) FILTER (WHERE kpi = '{kpi}')")
 
 
-def _rates() -> dict[str, Column]:
-    return {
-        rate + suffix: ratio(numerator.name + suffix, divisor.name + suffix)
-        for rate, (numerator, divisor) in WEEKLY_RATES.items()
-        for suffix in _SUFFIXES.values()
-    }
+def _with_rates(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
+        {
+            rate + suffix: ratio(numerator.name + suffix, divisor.name + suffix)
+            for rate, (numerator, divisor) in WEEKLY_RATES.items()
+            for suffix in ("", _PLAN)
+        }
+    )

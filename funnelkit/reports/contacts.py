@@ -15,7 +15,7 @@ from funnelkit.funnel.kpis import HELD, IS_RENEGOTIATION, IS_RESPONSE, MATCHINGS
 from funnelkit.operators.joins import as_of_join, salted_join
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
-from funnelkit.sources.tables import ROW_TAG, Tables
+from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 # After this many months a candidate may be approached afresh.
 RENEWAL_MONTHS = 6
@@ -78,7 +78,7 @@ def renegotiation_due_list(
         .join(placed, "candidate_id", "left_anti")
     )
     contacts = stack(
-        tables.with_row_tags(kpi.table)
+        with_row_tags(tables[kpi.table])
         .where(by_end_of(kpi.time, as_of))
         .select("candidate_id", RECORD_IDS[kpi.table], F.col(kpi.time).alias("at"), ROW_TAG)
         for kpi in (MATCHINGS, OUTREACH)
@@ -108,7 +108,7 @@ def outreach_response_attribution(spark: SparkSession, data_dir: str) -> DataFra
     # Few offers ever draw a response; the others are dropped before the timeline is built.
     answered = tagged.groupBy(*pair).agg(F.max("requested_at").alias("last_response_at"))
     offers = (
-        salted_join(tables.with_row_tags("outreach"), answered, pair, spread_by=[ROW_TAG])
+        salted_join(with_row_tags(tables["outreach"]), answered, pair, spread_by=[ROW_TAG])
         .where(F.col("created_at") <= F.col("last_response_at"))
         .select(*pair, "created_at", "outreach_id", "agent_id")
         .distinct()

@@ -8,7 +8,9 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import quotient, rows_of
+from funnelkit.functions.columns import quotient, rows_of, total
+from funnelkit.functions.dates import quarter_start
+from funnelkit.funnel.kpis import DEALS
 from funnelkit.operators.joins import salted_join
 from funnelkit.sources.tables import Tables
 
@@ -76,6 +78,29 @@ def allocate_credit(
     return credits.select("deal_id", "role", "agent_id", "pool", "credit")
 
 
+def credited_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shares: Mapping[str, int] = SHARES,
+    cross_division_shares: Mapping[str, int] = CROSS_DIVISION_SHARES,
+) -> DataFrame:
+    """Each agent's quarterly statement of credited points, in total and by the role that earned them.
+
+    Other reports give a whole deal to its promoter; this shows who shares in it. The credit of roles
+    without an agent stays visible under a null agent.
+    """
+    deals = Tables(spark, data_dir)["deals"].where(DEALS.counts())
+    return (
+        split_points(deals, shares, cross_division_shares)
+        .groupBy("agent_id", quarter_start("closed_at").alias("quarter_start"))
+        .agg(
+            *[total("credit", F.col("role") == role).alias(f"as_{role}") for role in ROLE_AGENTS],
+            F.sum("credit").alias("credit"),
+        )
+    )
+
+
 def repeat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each new partner slot in proportion to the company's earlier slots that we filled.
 

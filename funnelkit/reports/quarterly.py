@@ -78,7 +78,9 @@ def scorecard_quarters_across(
         )
         for kpi in kpis
     }
-    counts = _counts_with_section(Tables(spark, data_dir), kpis)
+    counts = _counts_with_section(Tables(spark, data_dir), kpis).where(
+        F.col("quarter_start").isin(*across.values())
+    )
     # An empty row of no section makes sure of the total block even when nothing is counted.
     padded = counts.unionByName(spark.range(1).select(), allowMissingColumns=True)
     blocks = total_and_breakdown(padded, [], "section", sums).dropna(subset="section")

@@ -16,6 +16,7 @@ from funnelkit.funnel.codes import AGENT_ROLE_PREFIX, DEFAULT_AS_OF, SOURCES, TO
 from funnelkit.funnel.kpis import BOOKED, CASES, DEALS, HEADLINE_CRITERIA, HELD, Kpi
 from funnelkit.funnel.staff import in_roles
 from funnelkit.operators.business_days import quarter_ordinal_on, with_quarter_ordinal
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.periods import axis, period_days, periods_of
 from funnelkit.operators.records import stack
 from funnelkit.reports.scorecard_rows import (
@@ -70,7 +71,7 @@ def scorecard_figures(
     own_block = F.nullif(F.col("source"), F.lit(TOTAL))
     counted = [row for row in SCORECARD_ROWS if row.population]
     sums = (
-        _tallies(tables, days, exclusions)
+        _tallies(tables, broadcast_if_small(days), exclusions)
         .withColumn("block", F.explode(F.array(F.lit(TOTAL), own_block)))
         .groupBy("period_id", "block")
         .agg(
@@ -188,6 +189,8 @@ def _counts(row: ScorecardRow, exclusions: Exclusions) -> Column:
     in_population = F.col("population") == row.population
     if row.criterion:
         return in_population & row.criterion.holds()
+    if row.population not in HEADLINE_CRITERIA:
+        return in_population
     if exclusions is Exclusions.TOTAL_HEADLINES:
         return in_population & (F.col("is_eligible") | (F.col("block") != TOTAL))
     return in_population & F.col("is_eligible")

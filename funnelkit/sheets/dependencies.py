@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions import a1
 from funnelkit.functions.columns import rows_of
+from funnelkit.functions.formulas import own_tab_ranges
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.reachability import hops_from_origins
 from funnelkit.session import checkpoint
@@ -24,7 +25,7 @@ def named_rectangles(cells: DataFrame) -> DataFrame:
     )
     return (
         cells.dropna(subset="formula")
-        .select(*ADDRESS, F.explode(a1.own_tab_ranges("formula")).alias("range"))
+        .select(*ADDRESS, F.explode(own_tab_ranges("formula")).alias("range"))
         .withColumns({"rows": rows, "columns": columns})
         .select(
             *ADDRESS,

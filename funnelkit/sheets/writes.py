@@ -3,6 +3,8 @@
 A request carries ``cell_rows``, a ragged block of text. A null value skips its cell, an empty
 string removes it, and any other text replaces it, formula and all. Requests first become *edits*:
 one row per address, with the deciding ``write_id`` and the new ``formatted``, null for a removal.
+Edits are stored before they are applied, so Spark knows their true size and, when they are few,
+never shuffles the grid.
 """
 
 from __future__ import annotations
@@ -55,21 +57,27 @@ def edits_of(requests: DataFrame) -> DataFrame:
 
 
 def overlay(cells: DataFrame, edits: DataFrame) -> DataFrame:
-    """The cells with edits in their place. A removal stays, as a row with a null ``formatted``."""
+    """The cells that remain after the edits; those left untouched have no ``write_id``."""
     untouched = cells.join(edits, list(ADDRESS), "left_anti")
-    return stack([untouched, edits.select(*ADDRESS, "formatted", "write_id")])
+    written = edits.dropna(subset="formatted").select(*ADDRESS, "formatted", "write_id")
+    return stack([untouched, written])
 
 
-def anchor_appends(requests: DataFrame, cells: DataFrame) -> DataFrame:
+def tab_heights(cells: DataFrame) -> DataFrame:
+    """Each tab's last row as ``height``. Having no ``write_id``, these sort before all requests."""
+    return cells.groupBy(*TAB).agg(F.max("row_no").alias("height"))
+
+
+def anchor_appends(requests: DataFrame, heights: DataFrame) -> DataFrame:
     """Anchor append requests below one another, starting under the last row of their tab."""
     queue = _in_write_order(
-        stack([requests, _heights(cells)]),
+        stack([requests, heights]),
         sums={"bottom": F.coalesce("height", _list_count())},
     )
     return queue.dropna(subset="write_id").withColumns(_append_anchor(F.col("bottom")))
 
 
-def anchor_mixed_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
+def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
     """The usable requests of all three actions, with each append anchored where it lands.
 
     An overwrite below the last row makes the tab taller and so moves all later appends. That looks
@@ -82,7 +90,7 @@ def anchor_mixed_requests(requests: DataFrame, cells: DataFrame) -> DataFrame:
         "cell_rows", lambda values, down: F.when(F.exists(values, lambda value: value != ""), down)
     )
     reached = F.coalesce("height", F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets)))
-    queue = stack([requests.where(is_append | is_anchored), _heights(cells)])
+    queue = stack([requests.where(is_append | is_anchored), heights])
     queue = _in_write_order(queue, sums={"appended": F.when(is_append, _list_count()).otherwise(0)})
     queue = _in_write_order(
         queue, maxima={"lead": reached - F.col("appended"), "first_height": F.col("height")}
@@ -105,8 +113,8 @@ def sheet_block_overwrite(
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     accepted = _accepted(store, tables["sheet_writes"], OVERWRITE, anchor_fault())
-    snapshot = overlay(tables["sheet_cells"], edits_of(accepted)).dropna(subset="formatted")
-    return store.replace("overwritten_cells", snapshot)
+    edits = store.replace("overwrite_edits", edits_of(accepted))
+    return store.replace("overwritten_cells", overlay(tables["sheet_cells"], edits))
 
 
 def sheet_rows_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,7 +125,7 @@ def sheet_rows_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     cells = tables["sheet_cells"]
     requests = tables["sheet_writes"].where(F.col("action") == APPEND)
-    added = placed_values(anchor_appends(requests, cells)).where(F.col("value") != "")
+    added = placed_values(anchor_appends(requests, tab_heights(cells))).where(F.col("value") != "")
     grid = stack([cells, added.withColumnRenamed("value", "formatted")])
     stored = Store(spark, out_dir).replace("appended_cells", grid)
     return stored.where(F.col("write_id").isNotNull()).select(*ADDRESS, "formatted", "write_id")
@@ -133,8 +141,9 @@ def sheet_cell_patch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     value = F.get(F.get("cell_rows", 0), 0)
     fault = anchor_fault().when(value.isNull(), "missing_value")
     accepted = _accepted(store, tables["sheet_writes"], PATCH, fault)
-    edits = edits_of(accepted.withColumn("cell_rows", F.array(F.array(value))))
-    store.replace("patched_cells", overlay(cells, edits).dropna(subset="formatted"))
+    single_values = accepted.withColumn("cell_rows", F.array(F.array(value)))
+    edits = store.replace("patch_edits", edits_of(single_values))
+    store.replace("patched_cells", overlay(cells, edits))
 
     old, new = F.col("formatted"), F.col("new_value")
     outcome = (
@@ -145,7 +154,7 @@ def sheet_cell_patch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     return (
         edits.withColumnRenamed("formatted", "new_value")
-        .join(cells, list(ADDRESS), "left")
+        .join(cells.join(edits, list(ADDRESS), "left_semi"), list(ADDRESS), "left")
         .select(
             *ADDRESS,
             "write_id",
@@ -166,11 +175,6 @@ def _accepted(store: Store, writes: DataFrame, action: str, fault: Column) -> Da
     return requests.where(fault.isNull())
 
 
-def _heights(cells: DataFrame) -> DataFrame:
-    """Each tab's last row. Having no ``write_id``, these rows sort before all requests."""
-    return cells.groupBy(*TAB).agg(F.max("row_no").alias("height"))
-
-
 def _in_write_order(queue: DataFrame, **aggregates: dict[str, Column]) -> DataFrame:
     return running(queue, TAB, ["write_id"], chunk_of("write_id"), **aggregates)
 

@@ -59,7 +59,7 @@ def cells_of(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, whole_files: bool = False
+    spark: SparkSession, export_dir: str, out_dir: str | None = None, *, whole_files: bool = False
 ) -> DataFrame:
     """Load a folder of workbook exports into a stored cell table and return it.
 
@@ -68,7 +68,7 @@ def ingest_exports(
     """
     store = Store(spark, out_dir)
     documents = (
-        spark.read.text(data_dir, wholetext=whole_files)
+        spark.read.text(export_dir, wholetext=whole_files)
         .where(F.col("value").rlike(r"\S"))
         .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("document"))
     )

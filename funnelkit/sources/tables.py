@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelkit.errors import SchemaMismatch
@@ -57,7 +60,6 @@ SCHEMAS = {
         cell_rows array<array<string>>, sent_at timestamp_ntz""",
 }
 
-# Tells identical rows apart by where they are stored; see Tables.with_row_tags.
 ROW_TAG = "row_tag"
 
 
@@ -79,10 +81,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     Spark would fill a missing column with nulls and so report zeros; hence the check.
     """
     path = f"{data_dir}/{table}.parquet"
-    check_schema(table, spark.read.parquet(path).schema)
+    check_schema(table, _stored_schema(spark, path))
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    if os.path.isfile(path):
+        # Spark would start a job just to read this one footer.
+        return from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True)
+    return spark.read.parquet(path).schema
+
+
 class Tables(Mapping[str, DataFrame]):
     """The input tables of one folder by name, each opened when it is first asked for."""
 
@@ -104,10 +113,11 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def with_row_tags(self, table: str) -> DataFrame:
-        """The table with a 64-bit hash of each row's file and place in it.
 
-        Unlike a random number, the tag comes out the same when a lost task is run again.
-        """
-        tag = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return self[table].withColumn(ROW_TAG, tag)
+def with_row_tags(stored: DataFrame) -> DataFrame:
+    """Add to rows read from Parquet a 64-bit hash of their file and their place in it.
+
+    The tag tells identical rows apart. Unlike a random number, it comes out the same when a lost
+    task is run again.
+    """
+    return stored.withColumn(ROW_TAG, F.xxhash64("_metadata.file_path", "_metadata.row_index"))

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.events import RECORD_IDS, VERSIONED, event_times, one_row_per_event
 from funnelkit.funnel.kpis import WEEKLY_KPIS
 from funnelkit.jobs.weekly_kpis import count_weekly
+from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.sources.store import Store
-from funnelkit.sources.tables import read_table
+from funnelkit.sources.tables import ROW_TAG, read_table, with_row_tags
 from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arrivals
 
 LIVE_KPI_TABLE = "live_weekly_kpis"
@@ -52,10 +53,11 @@ def follow_weekly_kpis(
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         arrived = events.record(rows, batch)
-        known = stack([events.rows(), retractions.rows().where(F.col("batch") < batch)])
-        retracted = retractions.record(_outdated(known, arrived), batch)
+        known = stack([with_row_tags(events.rows()), retractions.rows().where(F.col("batch") < batch)])
+        retracted = retractions.record(_retractions(known, arrived), batch)
         touched = TouchedMonths.by(stack([arrived, retracted]), "day", periods)
-        counts = count_weekly(touched.place(_standing(stack([known, retracted])), "day"))
+        standing = _last_words(stack([known, retracted])).where("counts")
+        counts = count_weekly(touched.place(standing, "day"))
         store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], touched.spans)
 
     drain(entries, store, LIVE_KPI_TABLE, apply_batch)
@@ -82,28 +84,27 @@ def _ledger_entries(arrivals: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _standing(entries: DataFrame) -> DataFrame:
-    """Each event once, unless a higher version has retracted it."""
+def _last_words(entries: DataFrame) -> DataFrame:
+    """Each event once, with the highest ``version`` that spoke of it and whether it ``counts``."""
     counting_version = F.when(F.col("counts"), F.col("version"))
-    return (
-        entries.groupBy("record_id", "kpi", "day")
-        .agg(
-            F.max_by("agent_id", counting_version).alias("agent_id"),
-            F.max(counting_version).alias("version"),
-            F.max("version").alias("last_word"),
-        )
-        .where(F.col("version") == F.col("last_word"))
+    return entries.groupBy("record_id", "kpi", "day").agg(
+        F.max_by("agent_id", counting_version).alias("agent_id"),
+        (F.max(counting_version) == F.max("version")).alias("counts"),
+        F.max("version").alias("version"),
     )
 
 
-def _outdated(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Retractions for the arrived proposals' standing events that are not of their top version."""
+def _retractions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Answers to the arrived proposals' events that still count though a higher version exists."""
     changed = arrived.where("is_versioned").select("record_id").distinct()
-    history = known.where("is_versioned").join(changed, "record_id", "left_semi")
-    highest = history.groupBy("record_id").agg(F.max("version").alias("highest"))
+    history = salted_join(known.where("is_versioned"), changed, ["record_id"], spread_by=[ROW_TAG])
+    # The window sees a proposal's days and KPIs, however many versions it has.
+    highest = F.max("version").over(Window.partitionBy("record_id"))
     return (
-        _standing(history)
-        .join(highest, "record_id")
-        .where(F.col("version") < F.col("highest"))
-        .withColumns({"version": F.col("highest"), "counts": F.lit(False), "is_versioned": F.lit(True)})
+        _last_words(history)
+        .withColumn("highest", highest)
+        .where("counts AND version < highest")
+        .withColumns(
+            {"version": F.col("highest"), "counts": F.lit(False), "is_versioned": F.lit(True)}
+        )
     )

@@ -1,25 +1,33 @@
-"""Keeping stored workbooks current from a stream of write requests."""
+"""Keeping stored workbooks current from a stream of write requests.
+
+The stored snapshot has two layers: a copy of the original cells, made once, and the edits that lie
+over it. A batch rewrites edits only, so its cost follows the requests and not the size of the grid.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.sheets.grid import ADDRESS
-from funnelkit.sheets.writes import anchor_mixed_requests, edits_of, overlay
-from funnelkit.session import checkpoint
+from funnelkit.sheets.writes import anchor_mixed_requests, edits_of, overlay, tab_heights
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, read_table
 from funnelkit.streaming.arrivals import Ledger, drain, read_arrivals
 
-SNAPSHOT_TABLE = "live_cells"
+ORIGINAL_CELLS = "live_workbooks/original_cells"
+ORIGINAL_HEIGHTS = "live_workbooks/original_heights"
+EDITS = "live_workbooks/edits"
 
-_SCHEMA = f"{SCHEMAS['sheet_cells']}, write_id bigint, shelf bigint"
+_EDITS_SCHEMA = """
+    book_id bigint, sheet string, row_no bigint, col_no int, formatted string, write_id bigint,
+    shelf bigint"""
 
 
 def live_cells(store: Store) -> DataFrame:
-    """All cells of all workbooks as they stand after the requests applied so far."""
-    return store.read(SNAPSHOT_TABLE, _SCHEMA).dropna(subset="formatted").drop("shelf")
+    """All cells of the stored snapshot, as they stand after the requests applied so far."""
+    original = store.read(ORIGINAL_CELLS, SCHEMAS["sheet_cells"])
+    return overlay(original, store.read_or_empty(EDITS, _EDITS_SCHEMA))
 
 
 def follow_sheet_writes(
@@ -34,33 +42,31 @@ def follow_sheet_writes(
     """Apply newly arrived overwrite, append and patch requests to a stored snapshot of all cells.
 
     Requests take effect in ``write_id`` order whenever they arrive, and a late one moves the rows
-    appended after it. So touched workbooks are replayed from their original cells. The snapshot is
-    kept on ``shelves`` (folders of whole workbooks, fixed at the first run), and only touched
-    shelves are rewritten: give a large collection many.
+    appended after it, so the edits of touched workbooks are worked out anew. They are kept on
+    ``shelves``, folders of whole workbooks. Give a large collection many, and never change the
+    number for an existing snapshot.
 
     Returns every address written so far, with a null text where the cell was removed.
     """
     store = Store(spark, out_dir)
-    shelf = F.pmod(F.xxhash64("book_id"), shelves)
-    original = read_table(spark, data_dir, "sheet_cells")
+    if not store.has(ORIGINAL_HEIGHTS):
+        original = store.replace(ORIGINAL_CELLS, read_table(spark, data_dir, "sheet_cells"))
+        store.replace(ORIGINAL_HEIGHTS, tab_heights(original))
+    heights = store.read(ORIGINAL_HEIGHTS)
     arrivals = read_arrivals(spark, landing_dir or data_dir, "sheet_writes", files_per_batch)
-    requests = arrivals.withColumn("shelf", shelf)
+    requests = arrivals.select("*", _shelf(shelves))
     ledger = Ledger(store, "write_requests", requests.schema, "shelf")
 
-    def shelve(cells: DataFrame) -> None:
-        store.replace_partitions(SNAPSHOT_TABLE, cells.withColumn("shelf", shelf), ["shelf"])
-
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        arrived = ledger.record(rows, batch)
-        cells, known = original, ledger.rows()
-        if store.has(SNAPSHOT_TABLE):
-            touched = [number for (number,) in arrived.select("shelf").distinct().collect()]
-            cells, known = cells.where(shelf.isin(touched)), known.where(F.col("shelf").isin(touched))
-        anchored = anchor_mixed_requests(known.dropDuplicates(["write_id"]), cells)
-        shelve(overlay(cells, checkpoint(edits_of(anchored))))
-
-    drain(requests, store, SNAPSHOT_TABLE, apply_batch)
-    if not store.has(SNAPSHOT_TABLE):
-        shelve(original)
-    written = store.read(SNAPSHOT_TABLE, _SCHEMA).where(F.col("write_id").isNotNull())
-    return written.select(*ADDRESS, "formatted", "write_id")
+        touched = ledger.record(rows, batch).select("shelf").distinct().collect()
+        known = ledger.rows().where(F.col("shelf").isin([shelf for (shelf,) in touched]))
+        edits = edits_of(anchor_mixed_requests(known.drop("batch").distinct(), heights))
+        shelved = edits.select(*ADDRESS, "formatted", "write_id", _shelf(shelves))
+        store.replace_partitions(EDITS, shelved, ["shelf"])
+
+    drain(requests, store, "live_workbooks", apply_batch)
+    return store.read_or_empty(EDITS, _EDITS_SCHEMA).drop("shelf")
+
+
+def _shelf(shelves: int) -> Column:
+    return F.pmod(F.xxhash64("book_id"), shelves).alias("shelf")
