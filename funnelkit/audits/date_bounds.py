@@ -32,7 +32,7 @@ _REPLACEABLE = re.escape(f"{INCLUSIVE_BOUND}end") + "(?![A-Za-z0-9_])"
 def audit_time_components(
     spark: SparkSession, data_dir: str, *, headers: Sequence[str] = DATE_HEADERS
 ) -> DataFrame:
-    """Find the date columns whose day numbers carry a time of day, and so are exposed to the bug."""
+    """Find the date columns whose day numbers carry a time of day and are exposed to the bug."""
     value = F.when(F.col("row_no") > 1, underlying())
     known_headers = F.lit(list(headers))
     header_no = F.when(F.col("row_no") == 1, F.array_position(known_headers, F.col("formatted")))
@@ -93,12 +93,16 @@ def rewrite_inclusive_bounds(
     """
     cells = read_table(spark, data_dir, "sheet_cells")
     repaired = F.regexp_replace("formula", _REPLACEABLE, HALF_OPEN_BOUND)
-    stored = Store(spark, out_dir).replace("repaired_cells", cells.withColumn("formula", repaired))
-    if left := stored.where(F.col("formula").rlike(_REPLACEABLE)).select(*ADDRESS).first():
-        raise CheckFailed(f"a replaceable bound is left at {left.asDict()}")
+    snapshot = cells.withColumn("formula", repaired)
+    Store(spark, out_dir).replace("repaired_cells", snapshot, check=_check_none_left)
     return cells.where(F.col("formula").contains(AT_MOST)).select(
         *ADDRESS,
         repaired.alias("new_formula"),
         F.regexp_count("formula", F.lit(_REPLACEABLE)).alias("replaced"),
         F.regexp_count(repaired, F.lit(re.escape(AT_MOST))).alias("remaining"),
     )
+
+
+def _check_none_left(cells: DataFrame) -> None:
+    if left := cells.where(F.col("formula").rlike(_REPLACEABLE)).count():
+        raise CheckFailed(f"{left} formulas still have a replaceable bound")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.parsing import cast_if_matches
 from funnelkit.funnel.events import current_records
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import MATCHING_TABS, ROW, TAB, read_fields
@@ -36,11 +37,15 @@ def reconcile_sheet_with_source(spark: SparkSession, data_dir: str) -> DataFrame
     id_in_tab = [*TAB, "matching_id"]
     first_rows = pasted.groupBy(*id_in_tab).agg(F.min("row_no").alias("first_row"))
     rows = salted_join(pasted, first_rows, id_in_tab, "left", spread_by=ROW)
-    rows = salted_join(rows, originals, ["matching_id"], "left", spread_by=ROW, sample_from=pasted)
+    hot = HotKeys(pasted, ["matching_id"])
+    rows = salted_join(rows, originals, ["matching_id"], "left", spread_by=ROW, hot=hot)
+    differences = [
+        F.when(F.col(field) != F.col(f"true_{field}"), name) for field, name in _FINDINGS.items()
+    ]
     finding = F.coalesce(
         F.when(F.col("matching_id").isNull(), "bad_id"),
         F.when(F.col("true_ownership").isNull(), "unknown_id"),
-        *[F.when(F.col(field) != F.col(f"true_{field}"), name) for field, name in _FINDINGS.items()],
+        *differences,
         F.lit("same"),
     )
     doubled = F.col("row_no") > F.coalesce("first_row", "row_no")

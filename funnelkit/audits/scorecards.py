@@ -33,7 +33,7 @@ def missing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_definition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find copy-and-edit mistakes: a source formula should be the total's plus one source condition.
+    """Find copy-and-edit mistakes: a source formula is the total's plus one source condition.
 
     A finding is a condition that is ``missing`` or ``extra``, or a faulty ``source_filter``.
     """

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import constant
 from funnelkit.funnel import codes
 from funnelkit.operators.records import stack
 from funnelkit.sources.tables import Tables
@@ -46,8 +45,8 @@ def audit_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(~F.col(name).isin("", *known), F.col(name)).alias(name)
             for name, known in columns.items()
         ]
-        rows = tables[table].unpivot(F.lit(table).alias("table_name"), unknown, "column_name", "value")
-        return rows.dropna(subset="value")
+        rows = tables[table].unpivot([], unknown, "column_name", "value")
+        return rows.dropna().withColumn("table_name", F.lit(table))
 
     lookalikes = {
         f"{table}.{name}={code.lower()}": code
@@ -57,7 +56,7 @@ def audit_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     folded = F.lower(F.translate(F.regexp_replace("value", r"(?U)\s", ""), _FULL_WIDTH, _ASCII))
     meant = F.try_element_at(
-        F.from_json(F.lit(json.dumps(lookalikes)), "map<string,string>"),
+        constant(lookalikes, "map<string,string>"),
         F.format_string("%s.%s=%s", "table_name", "column_name", folded),
     )
     return (

@@ -62,7 +62,7 @@ def _summary(job: Callable) -> str:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Parameters that text cannot state, such as KPI definitions, are for callers in Python only."""
+    """Parameters that text cannot state, such as KPI definitions, are left to Python callers."""
     if reading := _how_to_read(parameter.annotation):
         is_required = parameter.default is parameter.empty
         command.add_argument(

@@ -8,23 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelkit.functions import dates
 from funnelkit.functions.columns import attainment, label_or, ratio, rows_of, total, zero_if_null
-from funnelkit.functions.dates import (
-    by_end_of,
-    fiscal_quarter_of,
-    fiscal_year,
-    quarter_of,
-    quarter_start,
-)
 from funnelkit.funnel.codes import AGENT_ROLE_PREFIX, DEFAULT_AS_OF, UNASSIGNED
 from funnelkit.funnel.events import count_of, kpi_events
 from funnelkit.funnel.kpis import CASES, DEALS, HELD, MATCHINGS
-from funnelkit.funnel.staff import in_roles, staff_entries, with_units
+from funnelkit.funnel.staff import in_roles, with_units
 from funnelkit.operators.metrics import ALL, total_and_breakdown
 from funnelkit.operators.records import stack
 from funnelkit.plans.attainment import POINTS, WHOLE_YEAR
@@ -37,7 +30,12 @@ FORECAST_TABLE = "business_forecast"
 _STAGES = (HELD.named("interviews"), MATCHINGS, CASES.named("settings"), DEALS)
 _FLOWS = (*[stage.name for stage in _STAGES], "points")
 # What turns each flow into the next.
-_FACTORS = dict(zip(("matching_yield", "setting_yield", "close_rate", "unit_price"), pairwise(_FLOWS)))
+_FACTORS = {
+    "matching_yield": ("interviews", "matchings"),
+    "setting_yield": ("matchings", "settings"),
+    "close_rate": ("settings", "deals"),
+    "unit_price": ("deals", "points"),
+}
 # Volume follows the last two finished quarters; yields are steadier and use the last four.
 _VOLUME_QUARTERS = 2
 _YIELD_QUARTERS = 4
@@ -53,7 +51,7 @@ def business_forecast_model(
     as_of: date = DEFAULT_AS_OF,
     headcount_growth: float = 0.0,
 ) -> DataFrame:
-    """Store the quarters of this fiscal year and the next, per section and for the company.
+    """Project the quarters of this fiscal year and the next, per section and for the company.
 
     ``basis`` tells finished quarters (``actual``) from the ``running`` one (results so far plus the
     projection for its remaining days) and ``projected`` ones. ``year_points`` is the fiscal year's
@@ -62,20 +60,20 @@ def business_forecast_model(
     """
     tables = Tables(spark, data_dir)
     history = checkpoint(_section_history(tables, as_of))
-    sections = (
-        _ordinary_quarter(history, as_of)
+    quarters = (
+        _usual_quarter(history, as_of)
         .select("*", _horizon(as_of, headcount_growth))
         .join(history.drop("headcount"), ["section", "quarter_start"], "left")
-        .withColumn("headcount", F.col("headcount") * F.col("growth"))
     )
-    to_come = F.col("growth") * F.col("share_ahead")
-    sums = {flow: F.sum(zero_if_null(flow) + F.col(f"usual_{flow}") * to_come) for flow in _FLOWS}
+    sums = {"headcount": F.sum(F.col("headcount") * F.col("growth"))}
+    for flow in _FLOWS:
+        to_come = F.col(f"usual_{flow}") * F.col("growth") * F.col("share_ahead")
+        sums[flow] = F.sum(zero_if_null(flow) + to_come)
+
     year = ["is_total", "section", "fiscal_year"]
     forecast = (
-        total_and_breakdown(
-            sections, ["quarter_start", "basis"], "section", {"headcount": F.sum("headcount"), **sums}
-        )
-        .withColumn("fiscal_year", fiscal_year("quarter_start"))
+        total_and_breakdown(quarters, ["quarter_start", "basis"], "section", sums)
+        .withColumn("fiscal_year", dates.fiscal_year("quarter_start"))
         .withColumn("interviews_per_agent", ratio("interviews", "headcount"))
         .withColumns({name: ratio(after, before) for name, (before, after) in _FACTORS.items()})
         .withColumn("year_points", F.sum("points").over(Window.partitionBy(*year)))
@@ -90,8 +88,8 @@ def _section_history(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """Each section's flows per quarter, and its headcount in a row without a quarter."""
     per_agent = (
         kpi_events(tables, _STAGES, ["agent_id", "points"])
-        .where(by_end_of("event_at", as_of))
-        .groupBy("agent_id", quarter_start("event_at").alias("quarter_start"))
+        .where(dates.by_end_of("event_at", as_of))
+        .groupBy("agent_id", dates.quarter_start("event_at").alias("quarter_start"))
         .agg(*map(count_of, _STAGES), F.sum("points").alias("points"))
     )
     agents = tables["staff"].where(in_roles([AGENT_ROLE_PREFIX])).select("agent_id").distinct()
@@ -103,22 +101,19 @@ def _section_history(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     )
 
 
-def _ordinary_quarter(history: DataFrame, as_of: date) -> DataFrame:
+def _usual_quarter(history: DataFrame, as_of: date) -> DataFrame:
     """Each section's headcount and the flows that a whole quarter brings at its present pace."""
 
-    def of_last(quarters: int, flow: str) -> Column:
-        finished = F.col("quarter_start").between(quarter_of(as_of, -quarters), quarter_of(as_of, -1))
-        return total(flow, finished)
-
-    company_factors = {
-        name: zero_if_null(ratio(of_last(_YIELD_QUARTERS, after), of_last(_YIELD_QUARTERS, before)))
-        for name, (before, after) in _FACTORS.items()
-    }
-    company = history.agg(*[factor.alias(name) for name, factor in company_factors.items()]).first()
-    usual = {"interviews": of_last(_VOLUME_QUARTERS, "interviews") / _VOLUME_QUARTERS}
-    for name, (before, after) in _FACTORS.items():
-        outcomes = of_last(_YIELD_QUARTERS, after) + _PRIOR_RECORDS * company[name]
-        usual[after] = usual[before] * outcomes / (of_last(_YIELD_QUARTERS, before) + _PRIOR_RECORDS)
+    def recent(flow: str, quarters: int = _YIELD_QUARTERS) -> Column:
+        first, last = dates.quarter_of(as_of, -quarters), dates.quarter_of(as_of, -1)
+        return total(flow, F.col("quarter_start").between(first, last))
+
+    company = history.agg(*[recent(flow).alias(flow) for flow in _FLOWS]).first()
+    usual = {"interviews": recent("interviews", _VOLUME_QUARTERS) / _VOLUME_QUARTERS}
+    for before, after in _FACTORS.values():
+        prior = company[after] / company[before] if company[before] else 0.0
+        factor = (recent(after) + _PRIOR_RECORDS * prior) / (recent(before) + _PRIOR_RECORDS)
+        usual[after] = usual[before] * factor
     return history.groupBy("section").agg(
         F.sum("headcount").alias("headcount"),
         *[amount.alias(f"usual_{flow}") for flow, amount in usual.items()],
@@ -127,16 +122,18 @@ def _ordinary_quarter(history: DataFrame, as_of: date) -> DataFrame:
 
 def _horizon(as_of: date, headcount_growth: float) -> Column:
     """Generator: the eight quarters, with how much of each is still ahead."""
-    _, running_quarter = fiscal_quarter_of(as_of)
-    start, stop = quarter_of(as_of), quarter_of(as_of, 1)
-    rest = ((stop - as_of).days - 1) / (stop - start).days
+    _, running_quarter = dates.fiscal_quarter_of(as_of)
+    start, stop = dates.quarter_of(as_of), dates.quarter_of(as_of, 1)
 
     def quarter(shift: int) -> dict[str, object]:
-        basis, ahead = ("actual", 0.0) if shift < 0 else ("projected", 1.0)
+        if shift == 0:
+            basis, share_ahead = "running", ((stop - as_of).days - 1) / (stop - start).days
+        else:
+            basis, share_ahead = ("actual", 0.0) if shift < 0 else ("projected", 1.0)
         return {
-            "quarter_start": quarter_of(as_of, shift),
-            "basis": "running" if shift == 0 else basis,
-            "share_ahead": rest if shift == 0 else ahead,
+            "quarter_start": dates.quarter_of(as_of, shift),
+            "basis": basis,
+            "share_ahead": share_ahead,
             "growth": (1.0 + headcount_growth) ** max(shift, 0),
         }
 
@@ -144,28 +141,26 @@ def _horizon(as_of: date, headcount_growth: float) -> Column:
 
 
 def _annual_plans(tables: Mapping[str, DataFrame]) -> DataFrame:
-    plans = tables["kpi_plans"].where(
-        (F.col("kpi") == POINTS)
-        & (F.col("period_label") == WHOLE_YEAR)
-        & F.col("owner_level").isin("person", "section", "company")
+    """The ``year_plan`` of the company and each section: its own, or else its members' sum."""
+    plans = (
+        tables["kpi_plans"]
+        .where((F.col("kpi") == POINTS) & (F.col("period_label") == WHOLE_YEAR))
+        .withColumnRenamed("plan_year", "fiscal_year")
     )
-    stated = plans.groupBy("owner_level", "agent_id", "unit", "plan_year").agg(
-        F.sum("plan_value").alias("planned")
+    per_agent = (
+        plans.where(F.col("owner_level") == "person")
+        .groupBy("agent_id", "fiscal_year")
+        .agg(F.sum("plan_value").alias("members_plan"))
     )
-    level = F.col("owner_level")
-    section = F.when(level == "person", F.col("section")).otherwise(F.col("unit"))
-    owners = rows_of(
-        [
-            {"is_total": False, "owner": label_or(section, UNASSIGNED), "own_level": "section"},
-            {"is_total": True, "owner": ALL, "own_level": "company"},
-        ]
+    of_members = with_units(per_agent, tables["staff"], "section").withColumn(
+        "is_total", F.explode(F.lit([True, False]))
     )
-    own, of_members = (
-        F.sum(F.when(level == wanted, F.col("planned"))) for wanted in (F.col("own_level"), "person")
+    of_units = plans.where(F.col("owner_level").isin("section", "company")).withColumns(
+        {"is_total": F.col("owner_level") == "company", "section": label_or("unit", UNASSIGNED)}
     )
     return (
-        stated.join(staff_entries(tables["staff"]), "agent_id", "left")
-        .select("*", owners)
-        .groupBy("is_total", F.col("owner").alias("section"), F.col("plan_year").alias("fiscal_year"))
-        .agg(F.coalesce(own, of_members).alias("year_plan"))
+        stack([of_members, of_units])
+        .withColumn("section", F.when(F.col("is_total"), ALL).otherwise(F.col("section")))
+        .groupBy("is_total", "section", "fiscal_year")
+        .agg(F.coalesce(F.sum("plan_value"), F.sum("members_plan")).alias("year_plan"))
     )

@@ -16,9 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.forecasts.landing import open_negotiations, weekly_landing
 from funnelkit.functions.columns import is_true, label_or, zero_if_null
 from funnelkit.functions.dates import by_end_of, midnight, quarter_start
-from funnelkit.forecasts.landing import open_negotiations, weekly_landing
 from funnelkit.funnel.codes import DEFAULT_AS_OF, UNKNOWN
 from funnelkit.funnel.kpis import CASES, IS_RENEGOTIATION, IS_RESPONSE
 from funnelkit.operators.joins import salted_join
@@ -90,7 +90,7 @@ def close_probability_model(
     *,
     train_before: date = date(2025, 10, 1),
 ) -> DataFrame:
-    """Train on the negotiations set before a date, save the model, and score all later ones with it.
+    """Learn from the negotiations set before a date, and score later ones with the saved model.
 
     ``baseline_probability`` is the smoothed close rate of the negotiation's grade. The log loss of
     both is stored per quarter and overall; the newest negotiations have had little time to close.
@@ -145,7 +145,7 @@ def _traits() -> dict[str, Column]:
     """The features. Who handles each party is more reliable than the hand-entered sides flag."""
     codes = ("grade", "source", "lead_source", "ownership")
     return {
-        **{f"is_{code}": label_or(code, UNKNOWN) for code in codes},
+        **{f"{code}_code": label_or(code, UNKNOWN) for code in codes},
         "is_renegotiation": is_true(IS_RENEGOTIATION.holds()),
         "is_response": is_true(IS_RESPONSE["negotiations"].holds()),
         "is_two_sided": F.col("agent_id").isNotNull() & F.col("company_agent_id").isNotNull(),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.dates import hours_between, quarter_start
 from funnelkit.funnel.events import current_records
 from funnelkit.funnel.kpis import CASES, HELD
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.sources.tables import Tables
@@ -20,9 +23,10 @@ _PERCENTILES = (50, 90, 99)
 
 
 def approx_outreach_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different candidates each company's offers reached, per quarter and overall.
+    """Estimate how many different candidates each company's offers reached.
 
-    Outreach is sketched once per company and quarter; the wider levels merge those sketches.
+    Outreach is sketched once per company and quarter. The figures per company, per quarter and
+    overall merge those sketches.
     """
     keys = ["company_id", "quarter_start"]
     level = F.lit(["company_quarter", "company", "quarter", "all"])[F.grouping_id()]
@@ -32,7 +36,8 @@ def approx_outreach_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("quarter_start", quarter_start("created_at"))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("rows"), F.hll_sketch_agg("candidate_id", _SKETCH_BITS).alias("sketch")
+            F.count("*").alias("rows"),
+            F.hll_sketch_agg("candidate_id", _SKETCH_BITS).alias("sketch"),
         )
         .cube(*keys)
         .agg(
@@ -44,44 +49,32 @@ def approx_outreach_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_durations(tables: Tables) -> DataFrame:
+def stage_durations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per completed ``step`` with its ``hours`` and the quarter in which it ended."""
-
-    def ending(step: str, rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        return rows.select(F.lit(step).alias("step"), F.col(time).alias("ended_at"), *columns)
-
-    def started(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumnRenamed(time, "started_at")
-
     negotiations = tables["negotiations"]
-    held = ending("booked_to_held", tables["interviews"].where(HELD.counts()), "held_at", "booked_at")
+    held = tables["interviews"].where(HELD.counts()).withColumnRenamed("booked_at", "started_at")
+
     proposals = current_records("proposals", tables["proposals"], "matching_id", "judged_at")
+    outcomes = [
+        _step("matching_to_judgement", proposals, "judged_at"),
+        _step("matching_to_setting", negotiations.where(CASES.counts()), "set_at"),
+    ]
+    requested_at = F.col("requested_at").alias("started_at")
     after_matching = salted_join(
-        stack(
-            [
-                ending("matching_to_judgement", proposals, "judged_at", "matching_id", "proposal_id"),
-                ending(
-                    "matching_to_setting",
-                    negotiations.where(CASES.counts()),
-                    "set_at",
-                    "matching_id",
-                    "setting_id",
-                ),
-            ]
-        ),
-        started(current_records("matchings", tables["matchings"], "requested_at"), "requested_at"),
+        stack(outcomes),
+        current_records("matchings", tables["matchings"], requested_at),
         ["matching_id"],
         spread_by=["proposal_id", "setting_id"],
-        sample_from=stack([tables["proposals"], negotiations]),
+        hot=HotKeys(stack([tables["proposals"], negotiations]), ["matching_id"]),
     )
     after_setting = salted_join(
-        ending("setting_to_deal", tables["deals"], "closed_at", "setting_id", "deal_id"),
-        started(negotiations.select("setting_id", "set_at"), "set_at"),
+        _step("setting_to_deal", tables["deals"], "closed_at"),
+        negotiations.select("setting_id", F.col("set_at").alias("started_at")),
         ["setting_id"],
         spread_by=["deal_id"],
     )
     return (
-        stack([started(held, "booked_at"), after_matching, after_setting])
+        stack([_step("booked_to_held", held, "held_at"), after_matching, after_setting])
         .where(F.col("ended_at") >= F.col("started_at"))
         .select(
             "step",
@@ -103,3 +96,7 @@ def approx_stage_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
             *[quantiles[place].alias(f"p{each}_hours") for place, each in enumerate(_PERCENTILES)],
         )
     )
+
+
+def _step(name: str, rows: DataFrame, end: str) -> DataFrame:
+    return rows.withColumns({"step": F.lit(name), "ended_at": F.col(end)})

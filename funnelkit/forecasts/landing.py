@@ -68,7 +68,8 @@ def weekly_landing(deals: DataFrame, scheduled: DataFrame, as_of: date) -> DataF
             F.sum("chance").alias("chances"),
         )
     )
-    this_week, so_far = F.col("meets_by") == F.col("week_end"), F.col("meets_by") <= F.col("week_end")
+    this_week = F.col("meets_by") == F.col("week_end")
+    so_far = F.col("meets_by") <= F.col("week_end")
     return (
         per_week.withColumn("week_end", F.explode(F.lit(_remaining_sundays(as_of))))
         .groupBy("source", "week_end")
@@ -117,7 +118,9 @@ def landing_forecast_history(
         .select(quarter_start("meeting_at").alias("quarter_start"), rows_of(changes))
     )
     closed = tables["deals"].where(DEALS.counts()).select(
-        quarter_start("closed_at").alias("quarter_start"), day_of("closed_at").alias("day"), "deal_id"
+        quarter_start("closed_at").alias("quarter_start"),
+        day_of("closed_at").alias("day"),
+        "deal_id",
     )
     first_sunday, last_day = closing_day("quarter_start", "Sun"), quarter_end("quarter_start")
     weeks = F.sequence(F.lit(0), (F.datediff(last_day, first_sunday) / 7).cast("int"))

@@ -64,9 +64,11 @@ def source_levels(history: DataFrame) -> DataFrame:
         total("cases").alias("yearly"),
         pace("booked").alias("booking_pace"),
     )
-    paces = (F.col("booking_pace"), last_year.select(pace("matchings")).scalar())
-    implied = [F.coalesce(F.col("yearly") * each, "baseline") for each in paces]
-    return per_source.select("source", "baseline", (sum(implied, F.col("baseline")) / 3).alias("level"))
+    matching_pace = last_year.select(pace("matchings")).scalar()
+    from_bookings = F.coalesce(F.col("yearly") * F.col("booking_pace"), "baseline")
+    from_matchings = F.coalesce(F.col("yearly") * matching_pace, "baseline")
+    level = (F.col("baseline") + from_bookings + from_matchings) / 3
+    return per_source.select("source", "baseline", level.alias("level"))
 
 
 def seasons(history: DataFrame) -> DataFrame:
@@ -115,7 +117,8 @@ def weekly_settings_forecast(
     history = activity.where(F.col("week") < 0)
     forecasts = (
         spark.range(weeks, numPartitions=1)
-        .select(F.col("id").cast("int").alias("week"), F.explode(F.lit(list(sources))).alias("source"))
+        .select(F.col("id").cast("int").alias("week"))
+        .withColumn("source", F.explode(F.lit(list(sources))))
         .join(activity, ["week", "source"], "left")
         .join(source_levels(history), "source", "left")
         .join(seasons(history), "week", "left")
@@ -127,5 +130,8 @@ def weekly_settings_forecast(
             (zero_if_null("level") * F.coalesce("season", F.lit(1))).alias("forecast"),
         )
     )
-    errors = {f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in ("forecast", "baseline")}
-    return Store(spark, out_dir).replace(FORECAST_TABLE, forecasts.withColumns(errors)).drop(*errors)
+    errors = {
+        f"{name}_error": F.abs(F.col(name) - F.col("actual")) for name in ("forecast", "baseline")
+    }
+    stored = Store(spark, out_dir).replace(FORECAST_TABLE, forecasts.withColumns(errors))
+    return stored.drop(*errors)

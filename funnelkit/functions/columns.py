@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -15,6 +17,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list | dict, data_type: DataType | str) -> Column:
+    """A list or dictionary as a single literal, however long; dates and rows may be among them."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
 def is_blank(value: ColumnOrName) -> Column:
     """True for null and the empty string. A space is a value."""
     return column(value).isNull() | (column(value).cast("string") == "")

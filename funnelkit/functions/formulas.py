@@ -15,7 +15,8 @@ _NOT_OF_OWN_TAB = f""""[^"]*"?|'[^']*'(?=[!'])|{_ON_OTHER_TAB}"""
 # The captured range stands alone: it is no part of a longer name, a function call, a tab name or an
 # open range such as A2:A.
 _OWN_TAB_RANGE = (
-    f"{_NOT_OF_OWN_TAB}|(?=[A-Z])(?<![{_NAME}:])({CELL_ADDRESS}(?::{CELL_ADDRESS})?)(?![{_NAME}(!:])"
+    f"{_NOT_OF_OWN_TAB}"
+    f"|(?=[A-Z])(?<![{_NAME}:])({CELL_ADDRESS}(?::{CELL_ADDRESS})?)(?![{_NAME}(!:])"
 )
 _TOKEN = rf"(?s){_NOT_OF_OWN_TAB}|[{_NAME}$]+(?:\(|{_ON_OTHER_TAB})?|."
 _ANCHORED_ADDRESS = r"\$?[A-Z]+\$?[0-9]+"
@@ -29,7 +30,7 @@ _BEFORE_CONDITIONS = r"countifs\(|(?:sum|average)ifs\([^,]*,"
 
 
 def own_tab_ranges(formula: ColumnOrName) -> Column:
-    """The distinct cells (``B3``) and rectangles (``G5:G9``) of its own tab that a formula names."""
+    """The cells (``B3``) and rectangles (``G5:G9``) of its own tab that a formula names."""
     found = F.regexp_extract_all(F.replace(formula, F.lit("$")), F.lit(_OWN_TAB_RANGE), 1)
     return F.array_distinct(F.array_remove(found, ""))
 

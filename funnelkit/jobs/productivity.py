@@ -85,7 +85,7 @@ def sales_productivity(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def deal_unit_price(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store average points and base salary per deal by month and quarter, in total and by source."""
+    """Store the mean points and salary per deal by month and quarter, in total and by source."""
     tables = Tables(spark, data_dir)
     deals = tables["deals"].select("closed_at", "points", "base_salary", source_label())
     periods = periods_of(tables["report_periods"], "month", "quarter")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.events import RECORD_IDS, REDELIVERED, VERSIONED
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.session import concurrently
@@ -38,7 +39,7 @@ def with_outcomes(tables: Tables, extract: str) -> DataFrame:
     record_id = RECORD_IDS[extract]
 
     def look_up(rows: DataFrame, findings: DataFrame, on: list[str]) -> DataFrame:
-        return salted_join(rows, findings, on, "left", spread_by=[ROW_TAG], sample_from=raw)
+        return salted_join(rows, findings, on, "left", spread_by=[ROW_TAG], hot=HotKeys(raw, on))
 
     rows, faults = raw, {}
     if extract in REDELIVERED:

@@ -2,39 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelkit.functions.dates import month_start
-from funnelkit.funnel.events import kpi_events
 from funnelkit.funnel.kpis import WEEKLY_KPIS, Kpi
-from funnelkit.operators.periods import join_periods, periods_of
+from funnelkit.funnel.weeks import count_weekly, weekly_events
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
 
 KPI_TABLE = "weekly_kpis"
 
 
-def weekly_events(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
-    """The KPIs' events with their agent, once for every report week that contains them."""
-    return in_weeks(kpi_events(tables, kpis, ["agent_id"]), tables["report_periods"])
-
-
-def in_weeks(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add the report week's columns to events, and the ``month_start`` that the week belongs to."""
-    weeks = periods_of(periods, "week").withColumn("month_start", month_start("start_date"))
-    return join_periods(events, "event_at", weeks)
-
-
-def count_weekly(events: DataFrame) -> DataFrame:
-    """The rows of the KPI table for events that are already placed in weeks."""
-    return events.groupBy("agent_id", "period_id", "kpi", "month_start").agg(
-        F.count("*").alias("actual")
-    )
-
-
 def kpi_refresh(
     spark: SparkSession,
     data_dir: str,

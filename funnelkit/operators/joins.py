@@ -9,17 +9,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import zero_if_null
 from funnelkit.functions.criteria import Criterion, all_of
-from funnelkit.functions.dates import hour_index
+from funnelkit.operators.hot_keys import SALTS, HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running
-
-# Session setting: a key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = "spark.funnelkit.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-# Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined unsalted.
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 4_096
-_SAMPLED_ROWS_PER_SALT = 50
+from funnelkit.operators.running import running_over_time
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -41,53 +33,23 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    sample_from: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of ``facts``, null included.
 
-    A sample finds the hot keys. Their facts are dealt out by a hash of ``spread_by`` and only their
-    rows of ``other`` are repeated, so ordinary keys cost nothing more. Whether ``other`` is small
-    enough to broadcast is left to Spark's size check. The sample affects speed, never the result.
-
-    Sampling runs when this function is called. Where ``facts`` are costly to compute, pass the
-    table they come from as ``sample_from``.
+    Facts with a hot key are dealt out by a hash of ``spread_by``, and only those keys' rows of
+    ``other`` are repeated, so ordinary keys cost nothing more. Whether ``other`` is small enough to
+    broadcast is left to Spark's size check. Without ``hot``, the facts are sampled now.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = _hot_keys(facts if sample_from is None else sample_from, on)
-    if hot is None:
+    hot = HotKeys(facts, on) if hot is None else hot
+    if not hot:
         return facts.join(other, list(on), how)
-
-    def with_salts(rows: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
-        return rows.join(F.broadcast(hot), same_key, "left").select(
-            *rows.columns, F.coalesce("_salts", F.lit(1)).alias("_salts")
-        )
-
-    dealt = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.col("_salts")))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    repeated = with_salts(other).withColumn("_salt", every_salt)
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", "_salts")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The heaviest keys with their number of salts, pinned so that both sides see the same."""
-    spark = rows.sparkSession
-    rows_per_salt = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    salts = F.ceil(F.count("*") / (fraction * rows_per_salt))
-    heaviest = (
-        rows.select(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-        .sample(fraction=fraction, seed=0)
-        .groupBy(*[f"_hot_{key}" for key in keys])
-        .agg(salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-        .withColumn("_salts", F.least("_salts", F.lit(_MAX_SALTS)))
-    )
-    fetched = heaviest.toArrow()
-    return spark.createDataFrame(fetched, heaviest.schema) if fetched.num_rows else None
+    dealt = hot.mark(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.col(SALTS)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
+    repeated = hot.mark(other).withColumn("_salt", every_salt)
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", SALTS)
 
 
 def as_of_join(
@@ -96,6 +58,7 @@ def as_of_join(
     keys: Sequence[str],
     probe_time: str,
     history_order: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe the latest history row of its key at or before its time.
 
@@ -104,8 +67,8 @@ def as_of_join(
     null) and ``found_count`` (how many history rows were at or before the probe). Null keys and
     times match nothing.
 
-    Both sides are merged into one timeline that is scanned hour by hour, so probes are never paired
-    with more than one row and a hot key is spread over as many tasks as it has hours.
+    Both sides are merged into one timeline and scanned once, so no probe is ever paired with more
+    than one row.
     """
     history_time = history_order[0]
     others = [name for name in history.columns if name not in (*keys, *history_order)]
@@ -119,11 +82,11 @@ def as_of_join(
     asking = probes.where(can_match).withColumns(
         {"_at": F.col(probe_time), "_is_probe": F.lit(True)}
     )
-    timeline = running(
+    timeline = running_over_time(
         stack([asking, past]),
         keys,
         ["_at", "_is_probe"],
-        hour_index("_at"),
+        hot,
         sums={"found_count": F.when(~F.col("_is_probe"), 1)},
         maxima={"found": F.col("found")},
     )

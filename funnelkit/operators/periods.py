@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from funnelkit.functions.columns import ColumnOrName
+from funnelkit.functions.columns import ColumnOrName, constant
 from funnelkit.functions.dates import day_of
 
 # A report axis is laid out for people to read. Weeks would take a thousand years to reach this.
@@ -49,5 +47,5 @@ def for_every_period(owners: DataFrame, periods: DataFrame) -> DataFrame:
 
     The axis goes into the plan as a constant, and each task expands its own owners.
     """
-    constant = json.dumps([period.asDict() for period in axis(periods)], default=str)
-    return owners.select("*", F.inline(F.from_json(F.lit(constant), ArrayType(periods.schema))))
+    every_period = [period.asDict() for period in axis(periods)]
+    return owners.select("*", F.inline(constant(every_period, ArrayType(periods.schema))))

@@ -1,33 +1,35 @@
-"""Running totals and row numbers that never put a whole group into one task."""
+"""Running totals and row numbers that never put a hot group into one task."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ColumnOrName
+from funnelkit.functions.columns import ColumnOrName, constant
+from funnelkit.functions.dates import hour_index
+from funnelkit.operators.hot_keys import SALTS, HotKeys
 from funnelkit.session import checkpoint
 
 _CHUNK_BITS = 12
+# Nulls sort first, so they get a chunk before all others.
+_FIRST_CHUNK = -(2**62)
 # monotonically_increasing_id keeps the partition above this many bits of row count.
 _ROW_BITS = 33
 
 
 def chunk_of(sequence_number: ColumnOrName) -> Column:
     """Cut row numbers, versions or request ids into ordered chunks of 4,096."""
-    return F.shiftright(sequence_number, _CHUNK_BITS)
+    return F.coalesce(F.shiftright(sequence_number, _CHUNK_BITS), F.lit(_FIRST_CHUNK))
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    chunk: Column,
+    chunk: Column | None,
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
@@ -37,38 +39,62 @@ def running(
 
     A window would sort a hot group in a single task. Here ``chunk``, which must never decrease
     along ``order``, cuts groups into pieces. Each piece is reduced to one row, those rows are
-    accumulated per group, and every piece then starts from what the earlier ones add up to.
+    accumulated per group, and every piece then opens with what the earlier ones add up to. A group
+    whose chunk is null throughout is known to be small and stays whole.
 
     The maximum of a struct that leads with the order columns is "the latest value so far", which
     gives forward fills and, without the current row, lags. A result is null until a value is seen.
     """
     values = {**(sums or {}), **(maxima or {})}
-    combine = {name: F.sum if name in (sums or {}) else F.max for name in values}
-    pieces = rows.withColumns({**values, "_chunk": chunk, "_is_row": F.lit(True)})
+    combined = {name: F.sum(name) if name in (sums or {}) else F.max(name) for name in values}
+
+    def accumulated(table: DataFrame, by: list[str], along: list[str], last: int) -> DataFrame:
+        window = Window.partitionBy(by).orderBy(along).rowsBetween(Window.unboundedPreceding, last)
+        return table.withColumns({name: each.over(window) for name, each in combined.items()})
 
-    earlier_pieces = (
-        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    last_row = 0 if include_current else -1
+    if chunk is None:
+        return accumulated(rows.withColumns(values), [*keys], [*order], last_row)
+
+    pieces = rows.withColumns({**values, "_chunk": chunk, "_is_row": F.lit(True)})
+    summaries = (
+        pieces.where(F.col("_chunk").isNotNull())
+        .groupBy(*keys, "_chunk")
+        .agg(*[each.alias(name) for name, each in combined.items()])
     )
     openings = (
-        pieces.groupBy(*keys, "_chunk")
-        .agg(*[combine[name](name).alias(name) for name in values])
-        .withColumns({name: combine[name](name).over(earlier_pieces) for name in values})
-        .where(reduce(operator.or_, [F.col(name).isNotNull() for name in values]))
+        accumulated(summaries, [*keys], ["_chunk"], -1)
+        .dropna("all", subset=list(values))
         .withColumn("_is_row", F.lit(False))
     )
-    so_far = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
+    opened = pieces.unionByName(openings, allowMissingColumns=True)
     return (
-        pieces.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: combine[name](name).over(so_far) for name in values})
+        accumulated(opened, [*keys, "_chunk"], ["_is_row", *order], last_row)
         .where("_is_row")
         .drop("_chunk", "_is_row")
     )
 
 
+def running_over_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot: HotKeys | None = None,
+    **aggregates: Mapping[str, Column] | bool,
+) -> DataFrame:
+    """:func:`running` for an ``order`` that leads with a time.
+
+    Most timelines have a handful of rows, and cutting them would only shuffle them three times.
+    So only the hot ones are cut, hour by hour. Without ``hot``, the rows are sampled now.
+    """
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if not hot:
+        return running(rows, keys, order, None, **aggregates)
+    hour = F.coalesce(hour_index(order[0]), F.lit(_FIRST_CHUNK))
+    chunk = F.when(F.col(SALTS) > 1, hour)
+    return running(hot.mark(rows), keys, order, chunk, **aggregates).drop(SALTS)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in the given order with a parallel sort.
 
@@ -78,6 +104,5 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_positions = ",".join(map(str, accumulate(in_order, initial=1)))
-    first_position = F.split(F.lit(first_positions), ",").cast("array<bigint>")[partition]
-    return placed.withColumn(name, first_position + F.col(name) % (1 << _ROW_BITS))
+    first_positions = constant(list(accumulate(in_order, initial=1)), "array<bigint>")
+    return placed.withColumn(name, first_positions[partition] + F.col(name) % (1 << _ROW_BITS))

@@ -9,7 +9,7 @@ from funnelkit.functions.columns import attainment, is_blank, total
 from funnelkit.functions.dates import fiscal_quarter_label, fiscal_year
 from funnelkit.funnel.kpis import DEALS, OWN_MATCHINGS, Kpi
 from funnelkit.funnel.staff import staff_entries
-from funnelkit.jobs.weekly_kpis import weekly_events
+from funnelkit.funnel.weeks import weekly_events
 from funnelkit.operators.records import stack
 from funnelkit.sources.tables import Tables
 

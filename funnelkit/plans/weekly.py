@@ -20,7 +20,7 @@ from funnelkit.funnel.kpis import (
     Kpi,
 )
 from funnelkit.funnel.staff import staff_entries, with_units
-from funnelkit.jobs.weekly_kpis import weekly_events
+from funnelkit.funnel.weeks import weekly_events
 from funnelkit.operators.metrics import ALL
 from funnelkit.operators.periods import for_every_period, periods_of
 from funnelkit.operators.records import stack

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import is_true, latest
-from funnelkit.functions.dates import by_end_of, day_of, days_between, hour_index
+from funnelkit.functions.dates import by_end_of, day_of, days_between
 from funnelkit.funnel.codes import DEFAULT_AS_OF
 from funnelkit.funnel.events import RECORD_IDS, current_records
 from funnelkit.funnel.kpis import HELD, IS_RENEGOTIATION, IS_RESPONSE, MATCHINGS, OUTREACH
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import as_of_join, salted_join
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running
+from funnelkit.operators.running import running_over_time
 from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 # After this many months a candidate may be approached afresh.
@@ -30,11 +31,10 @@ def detect_renegotiation(
     """
     held = Tables(spark, data_dir)["interviews"].where(HELD.counts()).dropna(subset="candidate_id")
     order = ["held_at", "interview_id"]
-    interviews = running(
+    interviews = running_over_time(
         held.select("candidate_id", *order, "agent_id", "kind"),
         ["candidate_id"],
         order,
-        hour_index("held_at"),
         maxima={"previous": F.struct(*order, "agent_id")},
         include_current=False,
     )
@@ -107,14 +107,15 @@ def outreach_response_attribution(spark: SparkSession, data_dir: str) -> DataFra
     tagged = tables["matchings"].where(IS_RESPONSE["matchings"].holds())
     # Few offers ever draw a response; the others are dropped before the timeline is built.
     answered = tagged.groupBy(*pair).agg(F.max("requested_at").alias("last_response_at"))
+    hot = HotKeys(stack([tables["outreach"], tagged]), pair)
     offers = (
-        salted_join(with_row_tags(tables["outreach"]), answered, pair, spread_by=[ROW_TAG])
+        salted_join(with_row_tags(tables["outreach"]), answered, pair, spread_by=[ROW_TAG], hot=hot)
         .where(F.col("created_at") <= F.col("last_response_at"))
         .select(*pair, "created_at", "outreach_id", "agent_id")
         .distinct()
     )
     responses = current_records("matchings", tagged, *pair, "requested_at")
-    traced = as_of_join(responses, offers, pair, "requested_at", ["created_at", "outreach_id"])
+    traced = as_of_join(responses, offers, pair, "requested_at", ["created_at", "outreach_id"], hot)
     return traced.select(
         "matching_id",
         F.col("found_count").alias("touches"),

@@ -85,10 +85,10 @@ def credited_points(
     shares: Mapping[str, int] = SHARES,
     cross_division_shares: Mapping[str, int] = CROSS_DIVISION_SHARES,
 ) -> DataFrame:
-    """Each agent's quarterly statement of credited points, in total and by the role that earned them.
+    """Each agent's quarterly statement of credited points, in total and by role.
 
-    Other reports give a whole deal to its promoter; this shows who shares in it. The credit of roles
-    without an agent stays visible under a null agent.
+    Other reports give a whole deal to its promoter; this shows who shares in it. The credit of
+    roles without an agent stays visible under a null agent.
     """
     deals = Tables(spark, data_dir)["deals"].where(DEALS.counts())
     return (

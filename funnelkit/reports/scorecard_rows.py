@@ -59,7 +59,9 @@ def _counts(population: str, heading: str, parts: dict[str, Criterion]) -> list[
             ratio_of=(population, HEADCOUNT),
         ),
         *[
-            ScorecardRow(population + suffix, heading, _DETAILS[suffix], Unit.COUNT, population, rule)
+            ScorecardRow(
+                population + suffix, heading, _DETAILS[suffix], Unit.COUNT, population, rule
+            )
             for suffix, rule in parts.items()
         ],
     ]

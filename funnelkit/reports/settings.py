@@ -129,7 +129,7 @@ def attach_origin_interview(spark: SparkSession, data_dir: str) -> DataFrame:
 def settings_by_origin_quarter(
     spark: SparkSession, data_dir: str, *, channel: str = ADS
 ) -> DataFrame:
-    """Split a channel's new and renegotiated settings by how many quarters ago the interview was."""
+    """Split a channel's new and renegotiated settings by the quarter of their interview."""
     kinds = {"new": IS_NEW_CASE.holds(), "renegotiation": IS_RENEGOTIATION.holds()}
     quarters_ago = quarter_index("set_at") - quarter_index("interview_at")
     known_origins = [F.when(quarters_ago == back, name) for back, name in _ORIGINS.items()]
@@ -153,7 +153,7 @@ def settings_by_origin_quarter(
 
 def classify_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class settings as one- or two-sided by who handles each party, and check the typed flag."""
-    parties = sum(F.col(agent).isNotNull().cast("int") for agent in ("agent_id", "company_agent_id"))
+    parties = sum(F.isnotnull(agent).cast("int") for agent in ("agent_id", "company_agent_id"))
     quarter_cases = F.sum("cases").over(Window.partitionBy("quarter_start"))
     return (
         _cases_by_quarter(spark, data_dir)

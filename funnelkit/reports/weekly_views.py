@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ratio
+from funnelkit.functions.columns import constant, ratio
 from funnelkit.functions.criteria import within
 from funnelkit.functions.dates import day_of, month_start
 from funnelkit.funnel import kpis as defined
@@ -16,7 +16,7 @@ from funnelkit.funnel.codes import UNKNOWN
 from funnelkit.funnel.events import count_of, kpi_events
 from funnelkit.funnel.kpis import Kpi
 from funnelkit.funnel.staff import with_units
-from funnelkit.jobs.weekly_kpis import count_weekly, weekly_events
+from funnelkit.funnel.weeks import count_weekly, weekly_events
 from funnelkit.operators.metrics import total_and_breakdown
 from funnelkit.operators.periods import axis, period_days, periods_of
 from funnelkit.sources.tables import Tables
@@ -63,7 +63,7 @@ def active_week_average(
         tables["staff"]
         .select("agent_id")
         .distinct()
-        .withColumn("month_start", F.explode(F.lit(months).cast("array<date>")))
+        .withColumn("month_start", F.explode(constant(months, "array<date>")))
         .withColumn("kpi", F.explode(F.lit([kpi.name for kpi in kpis])))
     )
     active = (
@@ -129,7 +129,9 @@ def route_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     stages = [defined.MATCHINGS, defined.APPROVALS, defined.PROPOSALS, defined.SETTINGS]
-    routed = {name: tables[name].withColumn("route", route_of(name)) for name in defined.IS_RESPONSE}
+    routed = {
+        table: tables[table].withColumn("route", route_of(table)) for table in defined.IS_RESPONSE
+    }
     return (
         kpi_events(routed, stages, ["route"])
         .groupBy(month_start("event_at").alias("month_start"), "route")

@@ -50,17 +50,16 @@ def dependencies(cells: DataFrame) -> DataFrame:
     )
     # There are at most 16 tile heights times 8 widths, and usually only single cells.
     sizes = rectangles.select("row_bits", "col_bits").distinct().collect() or [(0, 0)]
-    covered = rectangles.withColumn(
-        "row_tile", F.explode(F.sequence(_tile("top", "row_bits"), _tile("bottom", "row_bits")))
-    ).withColumn(
-        "col_tile", F.explode(F.sequence(_tile("left", "col_bits"), _tile("right", "col_bits")))
+    row_tiles = F.explode(F.sequence(_tile("top", "row_bits"), _tile("bottom", "row_bits")))
+    col_tiles = F.explode(F.sequence(_tile("left", "col_bits"), _tile("right", "col_bits")))
+    covered = rectangles.withColumn("row_tile", row_tiles).withColumn("col_tile", col_tiles)
+    every_size = rows_of({"row_bits": height, "col_bits": width} for height, width in sizes)
+    targets = (
+        cells.select(*ADDRESS, every_size)
+        .withColumnsRenamed({"row_no": "on_row", "col_no": "on_col"})
+        .withColumn("row_tile", _tile("on_row", "row_bits"))
+        .withColumn("col_tile", _tile("on_col", "col_bits"))
     )
-    targets = cells.select(
-        *TAB,
-        F.col("row_no").alias("on_row"),
-        F.col("col_no").alias("on_col"),
-        rows_of({"row_bits": height, "col_bits": width} for height, width in sizes),
-    ).withColumns({"row_tile": _tile("on_row", "row_bits"), "col_tile": _tile("on_col", "col_bits")})
     same_tile = [*TAB, "row_bits", "col_bits", "row_tile", "col_tile"]
     return checkpoint(
         salted_join(covered, targets, same_tile, spread_by=["row_no", "col_no"])
@@ -77,10 +76,8 @@ def downstream(edges: DataFrame, origins: DataFrame) -> DataFrame:
     them. An origin reaches itself with 0.
     """
     reached = hops_from_origins(
-        edges.withColumns({**_node("on_row", "on_col", "from_"), **_node("row_no", "col_no")}).select(
-            *TAB, "from_zone", "from_node", "zone", "node"
-        ),
-        origins.withColumns(_node("row_no", "col_no")),
+        edges.select(*TAB, *_node("on_row", "on_col", "from_"), *_node("row_no", "col_no")),
+        origins.select(*TAB, *_node("row_no", "col_no")),
         graph=TAB,
     )
     return reached.select(
@@ -102,12 +99,9 @@ def _tile(coordinate: str, bits: str) -> Column:
     return F.call_function("shiftright", F.col(coordinate), F.col(bits))
 
 
-def _node(row_no: str, col_no: str, prefix: str = "") -> dict[str, Column]:
-    row_in_band = F.pmod(row_no, 1 << _BAND_BITS)
-    return {
-        f"{prefix}zone": F.shiftright(row_no, _BAND_BITS),
-        f"{prefix}node": F.shiftleft(F.col(col_no).cast("long"), _BAND_BITS) + row_in_band,
-    }
+def _node(row_no: str, col_no: str, prefix: str = "") -> list[Column]:
+    node = F.shiftleft(F.col(col_no).cast("long"), _BAND_BITS) + F.pmod(row_no, 1 << _BAND_BITS)
+    return [F.shiftright(row_no, _BAND_BITS).alias(f"{prefix}zone"), node.alias(f"{prefix}node")]
 
 
 def _row(zone: str, node: str) -> Column:

@@ -17,6 +17,7 @@ from funnelkit.functions.formulas import (
     with_rows_moved,
 )
 from funnelkit.funnel.codes import TOTAL
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.session import checkpoint
 from funnelkit.sheets.scorecard_repair import completed_layout
@@ -40,24 +41,29 @@ def draft_missing_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     added = layout.where(F.col("old_row_no").isNull()).select(
         "book_id", F.col("new_row_no").alias("row_no"), "block", *KPI
     )
-    drafts = _pointed_at_own_block(added.join(originals, ["book_id", *KPI]), layout)
+    copies = checkpoint(
+        salted_join(added, originals, ["book_id", *KPI], spread_by=["row_no"]).withColumn(
+            "data_tab", _data_tab(F.get(conditions_of("formula"), 0))
+        )
+    )
+    data_tab = ["book_id", "data_tab"]
     drafts = salted_join(
-        drafts.withColumn("data_tab", _data_tab(F.get(conditions_of("formula"), 0))),
+        _pointed_at_own_block(copies, layout),
         _source_columns(rows),
-        ["book_id"],
+        data_tab,
         "left",
         spread_by=["row_no"],
-        sample_from=added,
+        hot=HotKeys(copies, data_tab),
     )
-    source_column = F.try_element_at("source_columns", F.col("data_tab"))
-    narrowed = with_condition("formula", F.concat(source_column, F.lit(",A"), "row_no"))
+    narrowed = with_condition("formula", F.concat("source_column", F.lit(",A"), "row_no"))
     formula = F.when(F.col("data_tab").isNull(), F.col("formula")).otherwise(narrowed)
     return drafts.select(*added.columns, formula.alias("formula"))
 
 
 def _pointed_at_own_block(drafts: DataFrame, layout: DataFrame) -> DataFrame:
     """Move each KPI row that a draft names to the block's row of the same KPI, if it has one."""
-    named_rows = F.regexp_extract_all(F.array_join(own_tab_ranges("formula"), ","), F.lit(r"\d+"), 0)
+    numbers = F.regexp_extract_all(F.array_join(own_tab_ranges("formula"), ","), F.lit(r"\d+"), 0)
+    named = drafts.withColumn("named_row", F.explode(F.array_distinct(numbers.cast("array<long>"))))
     existing = layout.select(
         "book_id",
         F.col("old_row_no").alias("named_row"),
@@ -69,8 +75,7 @@ def _pointed_at_own_block(drafts: DataFrame, layout: DataFrame) -> DataFrame:
     )
     move = F.struct("named_row", F.coalesce("own_row", "shifted_row"))
     moves = (
-        drafts.withColumn("named_row", F.explode(F.array_distinct(named_rows.cast("array<long>"))))
-        .join(existing, ["book_id", "named_row"])
+        salted_join(named, existing, ["book_id", "named_row"], spread_by=["row_no"])
         .join(in_blocks, ["book_id", "block", "named_kpi"], "left")
         .groupBy("book_id", "row_no")
         .agg(F.map_from_entries(F.collect_list(move)).alias("moves"))
@@ -81,14 +86,13 @@ def _pointed_at_own_block(drafts: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 def _source_columns(rows: DataFrame) -> DataFrame:
-    """Per book, a map from each data tab to the column that its source rows mostly filter on."""
+    """Per book and data tab, the column that the book's source rows mostly filter on."""
+    filtered_column = F.substring_index("condition", ",", 1)
     return (
         rows.where(F.col("block") != TOTAL)
-        .select("book_id", F.explode(source_conditions(conditions_of("formula"))).alias("condition"))
+        .withColumn("condition", F.explode(source_conditions(conditions_of("formula"))))
         .groupBy("book_id", _data_tab(F.col("condition")).alias("data_tab"))
-        .agg(F.mode(F.substring_index("condition", ",", 1), deterministic=True).alias("column"))
-        .groupBy("book_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("data_tab", "column"))).alias("source_columns"))
+        .agg(F.mode(filtered_column, deterministic=True).alias("source_column"))
     )
 
 

@@ -62,21 +62,29 @@ def in_column(col_no: int | Column, value: Column) -> Column:
 class CellRange:
     """A rectangle in every tab named ``sheet``, or whose name starts with it if ``is_prefix``.
 
-    Where a header is wanted, it is the first row. A bound of ``None`` leaves that side open.
+    A bound of ``None`` leaves that side open.
     """
 
     sheet: str
     is_prefix: bool = False
-    first_row: int = 1
+    first_row: int | None = None
     last_row: int | None = None
     first_col: int | None = None
     last_col: int | None = None
 
+    @property
+    def header_row(self) -> int:
+        """The row that names the columns, for those who want a header: the range's first."""
+        return self.first_row or 1
+
     def cut(self, cells: DataFrame) -> DataFrame:
         """The cells inside the range. All the tests reach the Parquet scan."""
         name = F.col("sheet")
         inside = cells.where(name.startswith(self.sheet) if self.is_prefix else name == self.sheet)
-        sides = {"row_no": (self.first_row, self.last_row), "col_no": (self.first_col, self.last_col)}
+        sides = {
+            "row_no": (self.first_row, self.last_row),
+            "col_no": (self.first_col, self.last_col),
+        }
         for coordinate, (first, last) in sides.items():
             if first is not None:
                 inside = inside.where(F.col(coordinate) >= first)
@@ -107,7 +115,7 @@ def read_fields(
     inside = area.cut(cells)
     places = [f"_place_{index}" for index in range(len(fields))]
     headers = (
-        inside.where((F.col("row_no") == area.first_row) & F.col("formatted").isin(list(fields)))
+        inside.where((F.col("row_no") == area.header_row) & F.col("formatted").isin(list(fields)))
         .groupBy(*TAB)
         .agg(
             *[
@@ -116,7 +124,7 @@ def read_fields(
             ]
         )
     )
-    body = inside.where(F.col("row_no") > area.first_row)
+    body = inside.where(F.col("row_no") > area.header_row)
     values = [
         in_column(F.col(place), rendered(mode)).alias(field) for field, place in zip(fields, places)
     ]
@@ -127,6 +135,6 @@ def cells_under(cells: DataFrame, area: CellRange, headers: Sequence[str]) -> Da
     """The cells of every column whose header displays one of ``headers``, repeated ones too."""
     inside = area.cut(cells)
     column = [*TAB, "col_no"]
-    is_wanted = (F.col("row_no") == area.first_row) & F.col("formatted").isin(list(headers))
-    body = inside.where(F.col("row_no") > area.first_row)
+    is_wanted = (F.col("row_no") == area.header_row) & F.col("formatted").isin(list(headers))
+    body = inside.where(F.col("row_no") > area.header_row)
     return salted_join(body, inside.where(is_wanted).select(column), column, spread_by=["row_no"])

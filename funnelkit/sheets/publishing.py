@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import rows_of
+from funnelkit.functions.columns import constant, rows_of
 from funnelkit.functions.criteria import all_of
 from funnelkit.functions.formatting import format_day, format_share
 from funnelkit.funnel.codes import SOURCES, TOTAL
@@ -37,7 +37,7 @@ def headline_cells(tables: Mapping[str, DataFrame], sources: Sequence[str] = SOU
     """The tab's ``row_no``, ``col_no`` and ``formatted``: quarters across, blocks of KPIs down."""
     blocks = F.lit([TOTAL, *sources])
     quarters = periods_of(tables["report_periods"], "quarter")
-    in_order = F.lit([quarter.period_id for quarter in axis(quarters)]).cast("array<string>")
+    in_order = constant([quarter.period_id for quarter in axis(quarters)], "array<string>")
     place = F.array_position(in_order, F.col("period_id")) - 1
     columns = quarters.withColumn("col_no", (place + _FIRST_COLUMN).cast("int"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.a1 import letters_of
 from funnelkit.functions.columns import blank_to_null, rows_of
 from funnelkit.functions.parsing import parse_decimal
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.running import chunk_of, running
 from funnelkit.sheets.grid import (
@@ -85,30 +86,28 @@ def stack_ranges(
     ``position`` numbers a book's rows from 1.
     """
     names = {number: f"c{place}" for place, number in enumerate(area.columns(), start=1)}
-    values = [in_column(number, blank_to_null(rendered(mode))) for number in names]
-    inside = area.cut(cells)
-    body = inside.where(F.col("row_no") > area.first_row)
+    values = [in_column(number, F.col("text")).alias(name) for number, name in names.items()]
+    inside = area.cut(cells).withColumn("text", blank_to_null(rendered(mode)))
+    body = inside.where(F.col("row_no") > area.header_row)
     rows = running(
-        body.groupBy(*ROW).agg(*[value.alias(name) for value, name in zip(values, names.values())]),
+        body.groupBy(*ROW).agg(*values),
         ["book_id"],
         ["sheet", "row_no"],
         F.struct("sheet", chunk_of("row_no")),
         sums={"position": F.lit(1)},
     )
-    titles = (
-        inside.where(F.col("row_no") == area.first_row)
-        .groupBy(*TAB)
-        .agg(F.array_join(F.array(*values), "|", "").alias("header"))
-    )
+    # A range's body collapses to one blank row, so a range without a header still counts as last.
+    in_header = F.col("row_no") == area.header_row
     headers = (
-        inside.select(*TAB)
+        inside.select(*TAB, *[F.when(in_header, F.col(c)).alias(c) for c in ("col_no", "text")])
         .distinct()
-        .join(titles, list(TAB), "left")
-        .fillna("|" * (len(names) - 1), "header")
+        .groupBy(*TAB)
+        .agg(F.array_join(F.array(*values), "|", "").alias("header"))
         .groupBy("book_id")
         .agg(F.max_by("header", "sheet").alias("header"))
     )
-    titled = salted_join(rows, headers, ["book_id"], spread_by=["position"], sample_from=body)
+    hot = HotKeys(body, ["book_id"])
+    titled = salted_join(rows, headers, ["book_id"], spread_by=["position"], hot=hot)
     return titled.select("book_id", "position", "sheet", "row_no", "header", *names.values())
 
 
@@ -132,8 +131,9 @@ def unpivot_weekly_report(
     )
     body = cells.where(F.col("row_no") > 2)
     figures = salted_join(body, _value_columns(cells), [*TAB, "col_no"], spread_by=["row_no"])
+    amount = parse_decimal(underlying()).alias("amount")
     return figures.join(_week_rows(body), list(ROW)).select(
-        *ADDRESS, "owner", "week_label", "kpi", "measure", parse_decimal(underlying()).alias("amount")
+        *ADDRESS, "owner", "week_label", "kpi", "measure", amount
     )
 
 

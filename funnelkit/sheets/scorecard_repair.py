@@ -12,6 +12,7 @@ from funnelkit.functions.dates import day_of
 from funnelkit.functions.formatting import format_value
 from funnelkit.functions.parsing import parse_serial, parse_timestamp
 from funnelkit.funnel.codes import DEFAULT_AS_OF
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import chunk_of, running
@@ -80,15 +81,17 @@ def complete_scorecard_layout(
 
     The stored layout is then read back and checked by label, not by position.
     """
-    rows = kpi_rows(read_table(spark, data_dir, "sheet_cells"))
-    layout = Store(spark, out_dir).replace("scorecard_layouts", completed_layout(rows))
-    if still_missing := missing_rows(layout.withColumnRenamed("new_row_no", "row_no")).first():
-        raise CheckFailed(f"a block still lacks a row: {still_missing.asDict()}")
-    return layout
+    layout = completed_layout(kpi_rows(read_table(spark, data_dir, "sheet_cells")))
+    return Store(spark, out_dir).replace("scorecard_layouts", layout, check=_check_none_missing)
+
+
+def _check_none_missing(layout: DataFrame) -> None:
+    if lacking := missing_rows(layout.withColumnRenamed("new_row_no", "row_no")).first():
+        raise CheckFailed(f"a block still lacks a row: {lacking.asDict()}")
 
 
 def period_columns(cells: DataFrame) -> DataFrame:
-    """Each scorecard's figure columns with the dates in their first two rows, null if unreadable."""
+    """Each scorecard's figure columns with the dates that head them, null if unreadable."""
     typed_date = parse_timestamp(F.trim("formatted"))
     day = day_of(F.coalesce(parse_serial(underlying()), typed_date))
     return (
@@ -126,9 +129,8 @@ def backfill_scorecard_kpis(
     columns = period_columns(cells).withColumn(
         "period_id", F.when(F.col("start_date") <= F.col("end_date"), span)
     )
-    wanted = checkpoint(
-        salted_join(added, columns, ["book_id"], spread_by=["new_row_no"], sample_from=rows)
-    )
+    hot = HotKeys(rows, ["book_id"])
+    wanted = checkpoint(salted_join(added, columns, ["book_id"], spread_by=["new_row_no"], hot=hot))
     # Books share their periods and sources, so each figure is computed once for all of them.
     blocks = wanted.select("period_id", "start_date", "end_date", "block").dropna().distinct()
     figures = scorecard_figures(tables, blocks, as_of, exclusions=Exclusions.ALL_HEADLINES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import blank_to_null
 from funnelkit.funnel.codes import TOTAL
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.running import chunk_of, running
 from funnelkit.reports.scorecard_rows import HEADCOUNT
@@ -48,7 +49,7 @@ def labelled_rows(cells: DataFrame) -> DataFrame:
 
 
 def kpi_rows(cells: DataFrame, *, with_formula: bool = False) -> DataFrame:
-    """The KPI rows with the heading filled down, computed once because every user joins it twice."""
+    """The KPI rows with the heading filled down, checkpointed since they are always self-joined."""
     titled = F.when(F.col("title").isNotNull(), F.struct("row_no", "title"))
     rows = running(
         labelled_rows(cells), ["book_id"], ["row_no"], chunk_of("row_no"), maxima={"above": titled}
@@ -77,7 +78,8 @@ def expected_rows(rows: DataFrame) -> DataFrame:
     of_sources = rows.where(~in_total)
     blocks = of_sources.groupBy("book_id", "block").agg(F.min("row_no").alias("block_row"))
     found = of_sources.groupBy("book_id", "block", *KPI).agg(F.max("row_no").alias("found_row"))
-    wanted = salted_join(blocks, canonical, ["book_id"], spread_by=["block"], sample_from=rows)
+    hot = HotKeys(rows, ["book_id"])
+    wanted = salted_join(blocks, canonical, ["book_id"], spread_by=["block"], hot=hot)
     return wanted.join(found, ["book_id", "block", *KPI], "left")
 
 

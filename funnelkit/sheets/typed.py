@@ -51,7 +51,7 @@ def type_fields(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     if unknown := set(schema.values()) - set(PARSERS):
         raise ValueError(f"cannot read {sorted(unknown)}; the types are {list(PARSERS)}")
     texts = {name: blank_to_null(F.trim(F.col("original")[name])) for name in schema}
-    failures = [F.when(texts[name].isNotNull() & F.col(f"`{name}`").isNull(), name) for name in schema]
+    failures = [F.when(F.isnotnull(texts[name]) & F.isnull(f"`{name}`"), name) for name in schema]
     return (
         rows.withColumn("original", F.struct(*[f"`{name}`" for name in schema]))
         .withColumns({name: PARSERS[kind](texts[name]) for name, kind in schema.items()})

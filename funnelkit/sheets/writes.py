@@ -81,21 +81,21 @@ def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
     """The usable requests of all three actions, with each append anchored where it lands.
 
     An overwrite below the last row makes the tab taller and so moves all later appends. That looks
-    sequential, but a tab's height after any request is the rows appended so far plus the largest
-    "row reached minus rows appended by then" of the requests so far: two running aggregates.
+    sequential, but it takes just two running aggregates: a tab's height is the rows appended so far
+    plus the greatest of its first height and every earlier "row filled minus rows appended".
     """
     is_append = F.col("action") == APPEND
     is_anchored = F.col("action").isin(OVERWRITE, PATCH) & anchor_fault().isNull()
     filled_offsets = F.transform(
         "cell_rows", lambda values, down: F.when(F.exists(values, lambda value: value != ""), down)
     )
-    reached = F.coalesce("height", F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets)))
+    last_filled_row = F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets))
     queue = stack([requests.where(is_append | is_anchored), heights])
     queue = _in_write_order(queue, sums={"appended": F.when(is_append, _list_count()).otherwise(0)})
     queue = _in_write_order(
-        queue, maxima={"lead": reached - F.col("appended"), "first_height": F.col("height")}
+        queue, maxima={"lead": last_filled_row - F.col("appended"), "height": F.col("height")}
     )
-    bottom = F.col("appended") + F.greatest("lead", zero_if_null("first_height"))
+    bottom = F.col("appended") + F.greatest("lead", zero_if_null("height"))
     anchor = {
         name: F.when(is_append, value).otherwise(F.col(name))
         for name, value in _append_anchor(bottom).items()

@@ -19,9 +19,8 @@ _RANGE = rf"\A(?:'((?:[^']|'')*+)'|([^'!]+))!({a1.CELL_ADDRESS})(?::[A-Z]*[0-9]*
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each ``document``'s tab, top left cell and values, or the ``reason`` it is unreadable."""
-    content = F.from_json(
-        "document", f"{DOCUMENT_SCHEMA}, malformed string", {"columnNameOfCorruptRecord": "malformed"}
-    )
+    keeping_faults = {"columnNameOfCorruptRecord": "malformed"}
+    content = F.from_json("document", f"{DOCUMENT_SCHEMA}, malformed string", keeping_faults)
     quoted_tab, bare_tab, corner = (
         F.regexp_extract("content.range", _RANGE, group) for group in (1, 2, 3)
     )

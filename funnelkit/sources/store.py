@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,9 +14,11 @@ from funnelkit.errors import IncompleteTable
 from funnelkit.operators.records import no_rows
 from funnelkit.session import shared_folder
 
-# Spark creates this file last, so it tells a finished write from a stopped one.
+# Created last, so it tells a finished table from one whose write or check was cut short.
 _MARKER = "_SUCCESS"
 
+Check = Callable[[DataFrame], None]
+
 
 class Store:
     """Named tables under ``root``, or under a new subfolder of the shared folder.
@@ -44,33 +46,41 @@ class Store:
         folder = self._finished_folder(table)
         if folder is None:
             raise IncompleteTable(f"no finished table at {self.path(table)}")
-        if schema is None:
-            return self.spark.read.parquet(folder)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = self.spark.read.schema(fields).parquet(folder)
-        return rows if rows.columns == fields.names else rows.select(*fields.names)
+        return self.spark.read.parquet(folder) if schema is None else self._scan(folder, schema)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """Like :meth:`read`, but a table that has not been written yet has no rows."""
         return self.read(table, schema) if self.has(table) else no_rows(self.spark, schema)
 
-    def read_finished_parts(self, table: str, schema: StructType) -> DataFrame:
-        """A table whose numbered partitions are written one after the other, like ``batch=7``.
+    def read_finished_parts(self, table: str, schema: StructType, number: str) -> DataFrame:
+        """A table whose partitions, like ``batch=7``, are written in the order of their number.
 
         A last partition that is not finished yet is left out.
         """
-        number = schema.names[-1]
-        markers = self._matches(f"{self.path(table)}/{number}=*/{_MARKER}")
-        if not markers:
+        files, pattern = self._locate(f"{self.path(table)}/{number}=*/{_MARKER}")
+        parts = [found.getPath().getParent().getName() for found in files.globStatus(pattern) or ()]
+        if not parts:
             return no_rows(self.spark, schema)
-        last = max(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
-        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col(number) <= last)
+        last = max(int(part.removeprefix(f"{number}=")) for part in parts)
+        return self._scan(self.path(table), schema).where(F.col(number) <= last)
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
+    ) -> DataFrame:
+        """Write ``rows`` in place of the whole table and return what was stored.
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` in place of the whole table and return what was stored."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
-        return self.read(table, rows.schema)
+        ``check`` is given the stored rows; if it raises, the table does not count as finished.
+        """
+        _write(rows, self.path(table), "overwrite", partition_by, partitionOverwriteMode="static")
+        stored = self._scan(self.path(table), rows.schema)
+        if check:
+            check(stored)
+        self._mark_finished(table)
+        return stored
 
     def replace_partitions(
         self,
@@ -86,27 +96,36 @@ class Store:
         """
         folders = [f"{self.path(table)}/{partition_by[0]}={value}" for value in values]
         old_files = {folder: self._last_match(f"{folder}/*.parquet") for folder in folders}
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
+        _write(rows, self.path(table), "overwrite", partition_by, partitionOverwriteMode="dynamic")
         for folder, old_file in old_files.items():
             if old_file and self._last_match(old_file):
-                rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
-        files, marker = self._locate(f"{self.path(table)}/{_MARKER}")
-        files.createNewFile(marker)
+                _write(rows.drop(*partition_by).limit(0), folder, "overwrite")
+        self._mark_finished(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        _writer(rows).mode("append").parquet(self.path(table))
+        _write(rows, self.path(table), "append")
+        self._mark_finished(table)
 
-    def add_version(self, table: str, rows: DataFrame) -> DataFrame:
+    def add_version(self, table: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Write the table's next version beside the current one and return it.
 
         ``rows`` may be derived from the current version, which readers keep getting until the new
-        one is finished. Old versions are left to the storage's retention rules.
+        one is written and checked. Old versions are left to the storage's retention rules.
         """
         current = self._last_match(f"{self.path(table)}/version-*/{_MARKER}")
         number = int(current.split("/")[-2].removeprefix("version-")) + 1 if current else 1
-        return self.replace(f"{table}/version-{number:010d}", rows)
+        return self.replace(f"{table}/version-{number:010d}", rows, check=check)
+
+    def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
+        """Read a folder with its partition columns where the schema has them, not at the end."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = self.spark.read.schema(fields).parquet(folder)
+        return rows if rows.columns == fields.names else rows.select(*fields.names)
+
+    def _mark_finished(self, table: str) -> None:
+        files, marker = self._locate(f"{self.path(table)}/{_MARKER}")
+        files.createNewFile(marker)
 
     def _finished_folder(self, table: str) -> str | None:
         for folder in (self.path(table), f"{self.path(table)}/version-*"):
@@ -114,24 +133,22 @@ class Store:
                 return marker.removesuffix(f"/{_MARKER}")
         return None
 
-    def _matches(self, pattern: str) -> list[str]:
-        files, path = self._locate(pattern)
-        return [found.getPath().toString() for found in files.globStatus(path) or ()]
-
     def _last_match(self, pattern: str) -> str | None:
         files, path = self._locate(pattern)
         found = files.globStatus(path)
         return found[len(found) - 1].getPath().toString() if found else None
 
     def _locate(self, path: str) -> tuple:
+        """The Hadoop file system and path, so that any storage that Spark can write to works."""
         located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def _write(
+    rows: DataFrame, folder: str, mode: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
     if partition_by:
         # Gathers each folder's rows into few files, yet splits a large folder among many tasks.
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    else:
-        writer = rows.write
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        rows = rows.hint("rebalance", *partition_by)
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.options(**options).parquet(folder, mode, partitionBy=list(partition_by) or None)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from funnelkit.functions.criteria import within
-from funnelkit.functions.dates import day_of, month_start
-from funnelkit.operators.periods import axis, join_periods, periods_of
+from funnelkit.functions.dates import day_of
+from funnelkit.funnel.weeks import report_weeks
+from funnelkit.operators.periods import axis, join_periods
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS
 
@@ -67,36 +68,34 @@ class Ledger:
     def rows(self) -> DataFrame:
         """The rows of all finished batches, each with its ``batch`` number."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        return self.store.read_finished_parts(self.table, schema)
+        return self.store.read_finished_parts(self.table, schema, "batch")
 
 
-@dataclass(frozen=True)
 class TouchedMonths:
-    """The report months that a batch affects, with the first and last day of their weeks."""
-
-    periods: DataFrame
-    spans: dict[date, tuple[date, date]]
-
-    @classmethod
-    def by(cls, rows: DataFrame, time: str, periods: DataFrame) -> TouchedMonths:
-        """The months of the weeks that contain any of the rows' dates."""
-        days = {row.day for row in rows.select(day_of(time).alias("day")).dropna().distinct().collect()}
-        months: dict[date, list] = {}
-        for week in axis(periods_of(periods, "week")):
-            months.setdefault(week.start_date.replace(day=1), []).append(week)
-        spans = {
-            month: (weeks[0].start_date, max(week.end_date for week in weeks))
-            for month, weeks in months.items()
-            if any(week.start_date <= day <= week.end_date for week in weeks for day in days)
+    """The report months with a week that contains any of the dates in ``rows``."""
+
+    def __init__(self, rows: DataFrame, time: str, periods: DataFrame) -> None:
+        # The calendar bounds the number of distinct days, however many rows there are.
+        days = [day for (day,) in rows.select(day_of(time)).dropna().distinct().collect()]
+        weeks = report_weeks(periods)
+        listed = axis(weeks)
+        self.months = {
+            week.month_start
+            for week in listed
+            if any(week.start_date <= day <= week.end_date for day in days)
         }
-        return cls(periods, spans)
+        self._weeks = weeks.where(F.col("month_start").isin(self.months))
+        self._last_days = dict.fromkeys(self.months, date.min)
+        for week in listed:
+            if week.month_start in self.months:
+                month = week.month_start
+                self._last_days[month] = max(self._last_days[month], week.end_date)
 
     def place(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows that fall in these months, once per week, with the week's columns."""
-        in_a_span = [within(time, *span).holds() for span in self.spans.values()]
-        weeks = (
-            periods_of(self.periods, "week")
-            .withColumn("month_start", month_start("start_date"))
-            .where(F.col("month_start").isin(list(self.spans)))
-        )
-        return join_periods(rows.where(reduce(operator.or_, in_a_span, F.lit(False))), time, weeks)
+        """The rows that fall in these months, once per week, with the week's columns.
+
+        The months' date ranges reach the Parquet scan, which then skips the rest of the history.
+        """
+        ranges = [within(time, first, last).holds() for first, last in self._last_days.items()]
+        nearby = rows.where(reduce(operator.or_, ranges, F.lit(False)))
+        return join_periods(nearby, time, self._weeks)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from funnelkit.functions.dates import day_of, days_between
 from funnelkit.funnel.kpis import CASES, MATCHINGS
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.sources.store import Store
@@ -72,10 +73,9 @@ def _completed_in(batch: int, halves: DataFrame, within_days: int) -> DataFrame:
         .agg(F.min("batch").alias("matching_batch"))
     )
     deadline = F.col("requested_at") + F.make_dt_interval(F.lit(within_days))
+    hot = HotKeys(of_settings, ["matching_id"])
     return (
-        salted_join(
-            settings, matchings, ["matching_id"], spread_by=["setting_id"], sample_from=of_settings
-        )
+        salted_join(settings, matchings, ["matching_id"], spread_by=["setting_id"], hot=hot)
         .where(F.greatest("setting_batch", "matching_batch") == batch)
         .where(F.col("set_at").between(F.col("requested_at"), deadline))
         .withColumn("days_to_setting", days_between("requested_at", "set_at"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.events import RECORD_IDS, VERSIONED, event_times, one_row_per_event
 from funnelkit.funnel.kpis import WEEKLY_KPIS
-from funnelkit.jobs.weekly_kpis import count_weekly
+from funnelkit.funnel.weeks import count_weekly
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.sources.store import Store
@@ -53,12 +53,14 @@ def follow_weekly_kpis(
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
         arrived = events.record(rows, batch)
-        known = stack([with_row_tags(events.rows()), retractions.rows().where(F.col("batch") < batch)])
+        # A repeated batch must not see the retractions of its own first try.
+        earlier_retractions = retractions.rows().where(F.col("batch") < batch)
+        known = stack([with_row_tags(events.rows()), earlier_retractions])
         retracted = retractions.record(_retractions(known, arrived), batch)
-        touched = TouchedMonths.by(stack([arrived, retracted]), "day", periods)
+        touched = TouchedMonths(stack([arrived, retracted]), "day", periods)
         standing = _last_words(stack([known, retracted])).where("counts")
         counts = count_weekly(touched.place(standing, "day"))
-        store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], touched.spans)
+        store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], touched.months)
 
     drain(entries, store, LIVE_KPI_TABLE, apply_batch)
     return store.read_or_empty(LIVE_KPI_TABLE, _SCHEMA)
@@ -74,7 +76,8 @@ def _ledger_entries(arrivals: Mapping[str, DataFrame]) -> DataFrame:
             F.col(RECORD_IDS[table]).alias("record_id"),
             (F.col("version") if table in VERSIONED else F.lit(0)).alias("version"),
         ]
-        entries.append(one_row_per_event(rows.select(*identity, "agent_id", *event_times(kpis)), kpis))
+        records = rows.select(*identity, "agent_id", *event_times(kpis))
+        entries.append(one_row_per_event(records, kpis))
         if table in VERSIONED:
             entries.append(rows.select(*identity))
     return (

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import zero_if_null
-from funnelkit.functions.dates import hour_index
 from funnelkit.funnel.kpis import OUTREACH
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running
+from funnelkit.operators.running import running_over_time
 from funnelkit.plans.weekly import weekly_plans
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
@@ -17,29 +17,29 @@ from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arri
 
 PROGRESS_TABLE = "outreach_progress"
 
+_KEYS = ("agent_id", "period_id")
 _SCHEMA = """
     agent_id bigint, period_id string, sent bigint, planned bigint, reached_at timestamp_ntz,
     month_start date"""
 
 
-def plan_progress(sends: DataFrame, plans: DataFrame) -> DataFrame:
+def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame:
     """Per agent and week: how many offers were sent and planned, and when the plan was reached.
 
     ``sends`` are distinct and placed in weeks. A week's plan enters the agent's timeline as an
     undated first row, which spares a join that would gather a busy agent's week in one task.
     """
-    keys = ["agent_id", "period_id"]
-    timeline = running(
-        stack([sends.select(*keys, "month_start", "created_at"), plans.select(*keys, "planned")]),
-        keys,
+    timeline = running_over_time(
+        stack([sends.select(*_KEYS, "month_start", "created_at"), plans.select(*_KEYS, "planned")]),
+        _KEYS,
         ["created_at"],
-        hour_index("created_at"),
+        hot,
         sums={"sent": F.col("created_at").isNotNull().cast("int"), "planned": F.col("planned")},
     )
     reaches_plan = F.col("sent") == F.col("planned")
     return (
         timeline.dropna(subset="created_at")
-        .groupBy(*keys, "month_start")
+        .groupBy(*_KEYS, "month_start")
         .agg(
             F.count("*").alias("sent"),
             zero_if_null(F.max("planned")).alias("planned"),
@@ -64,7 +64,7 @@ def follow_outreach_progress(
     plans = (
         weekly_plans(tables)
         .where((F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name))
-        .groupBy("agent_id", "period_id")
+        .groupBy(*_KEYS)
         .agg(F.sum("planned").alias("planned"))
     )
     arrivals = read_arrivals(spark, landing_dir or data_dir, "outreach", files_per_batch)
@@ -72,9 +72,12 @@ def follow_outreach_progress(
     ledger = Ledger(store, "outreach_sends", sends.schema, "created_at")
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched = TouchedMonths.by(ledger.record(rows, batch), "created_at", tables["report_periods"])
-        in_weeks = touched.place(ledger.rows().drop("batch").distinct(), "created_at")
-        store.replace_partitions(PROGRESS_TABLE, plan_progress(in_weeks, plans), ["month_start"])
+        arrived = ledger.record(rows, batch)
+        touched = TouchedMonths(arrived, "created_at", tables["report_periods"])
+        known = touched.place(ledger.rows(), "created_at")
+        once_each = known.select(*sends.columns, "period_id", "month_start").distinct()
+        progress = plan_progress(once_each, plans, HotKeys(known, _KEYS))
+        store.replace_partitions(PROGRESS_TABLE, progress, ["month_start"])
 
     drain(sends, store, PROGRESS_TABLE, apply_batch)
     return store.read_or_empty(PROGRESS_TABLE, _SCHEMA).drop("month_start")

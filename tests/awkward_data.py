@@ -7,6 +7,7 @@ corrupted text here is invented for the tests.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -27,6 +28,7 @@ _TAGS = ["#反響承認#", "#反響承認#", "#反響承認# ", "#自動承認#"
 _UNITS = ["east", "east", "west", "West", "課", "😀", "ｚ", "", "all", "unassigned"]
 _LABELS = ["7月5W", "7月5W", "8月1W", "8月3W", "7月1W", "７月5W", "", "1Q", "4Q", "FY"]
 _KPIS = ["own_matchings", "own_approvals", "outreach", "outreach", "responses", "points", "x"]
+_OWNER_LEVELS = [*["person"] * 4, "team", "section", "company", "x"]
 _POINTS = [0, 1, 2, 3, 7, 99, 101, -7, -1001, 1_234_567, 10**12 + 1]
 
 _PERIODS = [
@@ -52,13 +54,15 @@ _PERIODS = [
     period("h4", "holiday", "2026-02-20", "2026-02-10"),
 ]
 
+# Rows lie on both sides of the borders at which long tabs are cut.
+_ROW_NOS = [*range(1, 26), *range(4090, 4102), 8192, 20000, 20001]
 _CELL_TEXTS = [
     *["", " ", "1", "2", "3", "007", " 12 ", "-5", "12\n", "１２", "1.5", "-0.50", "1e3", "-"],
     *["12,345", "12,34", "¥6,700", "-¥1", "¥-1", "9" * 18, "9" * 19, "1,000,000,000,000,000,000"],
     *["46234", "46234.5", "46234.000", "46234.99999999", "0.00015625", "999999.25", "1234567"],
-    *["2026/07/31", "2026/7/1", "2026/02/30", "0999/01/01", "1500/02/28", "2026-7-31T9:05", "2026/07"],
+    *["2026/07/31", "2026/7/1", "2026/02/30", "0999/01/01", "1500/02/28", "2026-7-31T9:05"],
     *["2026/03/08 2:30:59", "2026/07/31 24:00", "2026/07-31", "2026年7月31日", "2026/07/31\n"],
-    *["自", "他", "#反響承認#", "#REF!", "#N/A", " #REF!", 'it\'s "so"\r\n\\😀', "a|b"],
+    *["自", "他", "#反響承認#", "#REF!", "#N/A", " #REF!", 'it\'s "so"\r\n\\😀', "a|b", "2026/07"],
 ]
 _HEADERS = {
     "matching_": ["matching_id", "request_date", "status_reason", "ownership", "agent", "memo"],
@@ -210,7 +214,7 @@ def _planning_tables(dice: _Dice) -> dict[str, list[dict]]:
         "kpi_plans": dice.with_copies(
             [
                 {
-                    "owner_level": dice.choice([*["person"] * 4, "team", "section", "company", "x"]),
+                    "owner_level": dice.choice(_OWNER_LEVELS),
                     "agent_id": dice.key(8),
                     "unit": dice.pick(*_UNITS),
                     "plan_year": dice.pick(2025, 2026, 2026),
@@ -234,30 +238,33 @@ def _planning_tables(dice: _Dice) -> dict[str, list[dict]]:
 
 
 def _cells(dice: _Dice) -> list[dict]:
-    # Rows lie on both sides of the borders at which long tabs are cut.
-    row_nos = [*range(1, 26), *range(4090, 4102), 8192, 20000, 20001]
     sheets = ["matching_1", "matching_10", "matching_2", "matchingx", "ads", "scorecard"]
-    cells = []
-    for book_id in range(1, 7):
-        for sheet in [*sheets, "weekly_person", "weekly_team", "it's!A1", ""]:
-            titles = list(_HEADERS.get(sheet.rstrip("0123456789"), _HEADERS["ads"]))
-            titles = dice.sample(titles + dice.choices(titles, k=2), 8)
-            last_row = dice.choice([1, 25, 20001, 20001, 20001])
-            for row_no in row_nos:
-                if row_no > last_row or dice.random() < 0.1:
-                    continue
-                for col_no, title in zip([1, 2, 3, 4, 5, 6, 7, 703], titles):
-                    if dice.random() < (0.98 if sheet == "ads" else 0.9):
-                        address = dict(book_id=book_id, sheet=sheet, row_no=row_no, col_no=col_no)
-                        cells.append(address | _content(dice, sheet, row_no, col_no, title, row_nos))
-    return cells
+    sheets += ["weekly_person", "weekly_team", "it's!A1", ""]
+    return [cell for book in range(1, 7) for sheet in sheets for cell in _tab(dice, book, sheet)]
 
 
-def _content(dice: _Dice, sheet: str, row_no: int, col_no: int, title: str, rows: list) -> dict:
+def _tab(dice: _Dice, book_id: int, sheet: str) -> Iterator[dict]:
+    """Book 1 has all its rows and headers; the others are cut short, full of gaps and misspelt."""
+    gaps = 0 if book_id == 1 else 0.1
+    last_row = dice.choice([1, 25, 20001, 20001, 20001]) if gaps else 20001
+    titles = _HEADERS.get(sheet.rstrip("0123456789"), _HEADERS["ads"])
+    titles = dice.sample(titles + dice.choices(titles, k=2), 8)
+    for row_no in _ROW_NOS:
+        if row_no > last_row or dice.random() < gaps:
+            continue
+        for col_no, title in zip([1, 2, 3, 4, 5, 6, 7, 703], titles):
+            if dice.random() >= gaps:
+                shown = dice.choice([f"{title} ", ""]) if dice.random() < gaps else title
+                address = dict(book_id=book_id, sheet=sheet, row_no=row_no, col_no=col_no)
+                yield address | _content(dice, sheet, row_no, col_no, shown)
+
+
+def _content(dice: _Dice, sheet: str, row_no: int, col_no: int, title: str) -> dict:
     def cell() -> str:
-        return dice.choice(["A", "B", "$C", "D", "E$", "$F$", "AAA"]) + str(dice.choice(rows))
+        return dice.choice(["A", "B", "$C", "D", "E$", "$F$", "AAA"]) + str(dice.choice(_ROW_NOS))
 
-    text, raw, formula = dice.choice(_CELL_TEXTS), dice.choice([None, dice.pick(*_CELL_TEXTS)]), None
+    text, formula = dice.choice(_CELL_TEXTS), None
+    raw = dice.choice([None, dice.pick(*_CELL_TEXTS)])
     if sheet == "scorecard":
         labels = {
             1: ["total", "total", "total", "ads", "ads", "partner", "Total", ""],
@@ -280,7 +287,7 @@ def _content(dice: _Dice, sheet: str, row_no: int, col_no: int, title: str, rows
                 parts.append(f"sum({cell()}:{cell()})")
             formula = "=" + "+".join(dice.sample(parts, dice.randint(1, 4)))
     elif row_no == 1:
-        text = dice.choice([title] * 12 + [f"{title} ", ""])
+        text = title
     elif sheet == "ads" and dice.random() < 0.9:
         raw = dice.choice(["46234", "46235", "00001"] if title == "day" else ["0", "12", "-3"])
     elif title == "matching_id" and dice.random() < 0.8:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from funnelkit.operators.joins import HOT_KEY_ROWS
+from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.session import build_session
 from funnelkit.sources.store import Store
 from tests.awkward_data import awkward_tables

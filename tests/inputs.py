@@ -27,7 +27,7 @@ _FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoforma
 
 
 def table_of(table: str, rows: Iterable[dict]) -> pa.Table:
-    """Rows in a table's declared schema. Dates may be ISO text; a missing id is the row's number."""
+    """Rows in a table's declared schema. Dates may be ISO text, and ids default to 1, 2, 3."""
     columns = dict(re.findall(r"(\w+) (\S+?)(?:,\s|$)", SCHEMAS[table]))
     defaults = {"loaded_at": "2026-10-01", "sent_at": "2026-10-01"}
     rows = [{next(iter(columns)): number, **defaults, **row} for number, row in enumerate(rows, 1)]

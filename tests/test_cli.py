@@ -25,8 +25,8 @@ def test_everything_has_help(capsys, arguments):
 
 
 def test_options_take_their_parameters_types():
-    line = "productivity_scorecard in out --as-of 2026-02-01 --sources ads other --exclusions everywhere"
-    assert parse(*line.split()) == {
+    options = "--as-of 2026-02-01 --sources ads other --exclusions everywhere"
+    assert parse("productivity_scorecard", "in", "out", *options.split()) == {
         "job": "productivity_scorecard",
         "source": "in",
         "out_dir": "out",
@@ -34,7 +34,8 @@ def test_options_take_their_parameters_types():
         "sources": ["ads", "other"],
         "exclusions": Exclusions.EVERYWHERE,
     }
-    assert parse("landing_forecast", "in", "out", "--close-rates", '{"A": 1}')["close_rates"] == {"A": 1}
+    landing = parse("landing_forecast", "in", "out", "--close-rates", '{"A": 1}')
+    assert landing["close_rates"] == {"A": 1}
 
 
 def test_a_job_that_only_returns_rows_has_them_stored(spark, store, empty_dir):

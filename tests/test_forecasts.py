@@ -38,7 +38,8 @@ def test_reach_is_close_to_the_exact_count(spark, request, folder):
     assert [row[:3] for row in estimated] == [row[:3] for row in true]
     assert all(abs(a[3] - b[3]) <= 0.03 * b[3] for a, b in zip(estimated, true))
     for level, company, quarter in rows_of(reach.select("level", "company_id", "quarter_start")):
-        assert ("company" in level, "quarter" in level) == (company is not None, quarter is not None)
+        assert ("company" in level) == (company is not None)
+        assert ("quarter" in level) == (quarter is not None)
 
 
 @pytest.mark.parametrize("folder", ["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -49,7 +50,8 @@ def test_lead_times_are_within_half_a_percent_of_their_rank(spark, request, fold
         p AS (FROM proposals
               QUALIFY row_number() OVER (PARTITION BY proposal_id ORDER BY version DESC) = 1),
         steps(step, a, b) AS (
-            SELECT 'booked_to_held', booked_at, held_at FROM interviews WHERE kind IS DISTINCT FROM 0
+            SELECT 'booked_to_held', booked_at, held_at
+                FROM interviews WHERE kind IS DISTINCT FROM 0
             UNION ALL SELECT 'matching_to_judgement', requested_at, judged_at
                 FROM p JOIN m USING (matching_id)
             UNION ALL SELECT 'matching_to_setting', requested_at, set_at
@@ -85,7 +87,7 @@ def test_the_landing_date_and_rates_are_parameters(spark, tables_with):
         landing_forecast(spark, data_dir, close_rates={"A": 50})
 
 
-def test_the_close_model_beats_the_grade_rates_on_later_negotiations(spark, store, large_sample_dir):
+def test_the_close_model_beats_the_grade_rates_on_held_out_rows(spark, store, large_sample_dir):
     closing.close_probability_model(spark, large_sample_dir, store.root)
     settled = store.read(closing.SCORE_TABLE).where("set_at < TIMESTAMP_NTZ '2026-07-01'")
     model, baseline, bias = settled.agg(
@@ -148,7 +150,12 @@ def test_the_learned_landing_differs_only_in_its_chances(spark, large_sample_dir
 
 @pytest.mark.parametrize(
     ("first_week", "allowed"),
-    [(date(2026, 8, 3), 0.95), (date(2025, 12, 8), 0.95), (date(2026, 3, 2), 1.1), (date(2025, 6, 2), 1.1)],
+    [
+        (date(2026, 8, 3), 0.95),
+        (date(2025, 12, 8), 0.95),
+        (date(2026, 3, 2), 1.1),
+        (date(2025, 6, 2), 1.1),
+    ],
 )
 def test_the_weekly_forecast_foresees_closures_and_otherwise_keeps_up(
     spark, store, large_sample_dir, first_week, allowed
@@ -172,7 +179,8 @@ def test_later_events_change_no_weekly_forecast(spark, sample_dir, tables_with):
     assert_rows(forecast.drop("forecast"), rows_of(run_sql(counts, sample_dir)))
 
     times = {"interviews": "booked_at", "matchings": "requested_at", "negotiations": "set_at"}
-    past = {name: rows_in(sample_dir, name, (time, datetime(2026, 8, 3))) for name, time in times.items()}
+    cut = datetime(2026, 8, 3)
+    past = {table: rows_in(sample_dir, table, (time, cut)) for table, time in times.items()}
     blind = weekly_settings_forecast(spark, tables_with(**past))
     assert_rows(blind.drop("actual"), rows_of(forecast.drop("actual")))
 
@@ -189,7 +197,8 @@ def test_the_business_projection_comes_close_to_what_happened(spark, large_sampl
     ahead = forecast.where("is_total AND fiscal_year = 2026 AND basis <> 'actual'")
     happened = "SELECT count(*), sum(points)::BIGINT FROM deals WHERE closed_at >= '2026-04-01'"
     (outcome,) = rows_of(run_sql(happened, large_sample_dir))
-    assert tuple(ahead.agg(F.sum("deals"), F.sum("points")).first()) == pytest.approx(outcome, rel=0.1)
+    (projected,) = rows_of(ahead.agg(F.sum("deals"), F.sum("points")))
+    assert projected == pytest.approx(outcome, rel=0.1)
 
 
 def test_a_steady_business_is_projected_by_hand(spark, tables_with):
@@ -210,7 +219,8 @@ def test_a_steady_business_is_projected_by_hand(spark, tables_with):
         ],
     )
     # Half of the quarter is left, and what happens on its last day must not be seen.
-    forecast = business_forecast_model(spark, data_dir, as_of=date(2026, 8, 15), headcount_growth=0.5)
+    as_of = date(2026, 8, 15)
+    forecast = business_forecast_model(spark, data_dir, as_of=as_of, headcount_growth=0.5)
     shown = ["section", "basis", "headcount", "deals", "points", "year_points", "year_attainment"]
     assert_rows(
         forecast.where("quarter_start IN (DATE '2026-07-01', DATE '2026-10-01')").select(shown),

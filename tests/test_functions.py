@@ -53,10 +53,11 @@ def test_a_period_includes_its_whole_last_day(evaluate):
 
 
 def test_weeks_tile_every_month(evaluate):
-    days = [date(2020, 12, 1) + timedelta(days=n) for n in range(365 * 7)]
-    weeks = zip(days, evaluate(dates.week_of_month("x"), x=days))
-    for week, members in list((k, list(g)) for k, g in itertools.groupby(weeks, lambda p: p[1]))[:-1]:
-        assert (week["start"], week["end"]) == (members[0][0], members[-1][0])
+    days = list(map(date.fromordinal, range(*(date(y, 1, 1).toordinal() for y in (2020, 2028)))))
+    week_of = dict(zip(days, evaluate(dates.week_of_month("x"), x=days)))
+    for week, group in itertools.groupby(days, week_of.get):
+        members = list(group)
+        assert (week["start"], week["end"]) == (members[0], members[-1])
         assert week["start"].day == 1 or week["start"].weekday() == 0
         assert week["start"].month == week["end"].month
 
@@ -92,7 +93,8 @@ def test_hours_ignore_daylight_saving(evaluate):
 def test_timestamps_are_read_strictly(evaluate):
     # Made-up faulty entries.
     unreadable = ["46234", "2026/02/30", "0000-00-00", "2026/07-31", "2026/7/31 24:00", "", "-"]
-    unreadable += ["2026/7/31  9:05", "2026/7/31 9:5", "2026年7月31日 9:05", "２０２６/7/31", "2026/7/31\n"]
+    unreadable += ["2026/7/31  9:05", "2026/7/31 9:5", "2026年7月31日 9:05"]
+    unreadable += ["２０２６/7/31", "2026/7/31\n"]
     cases = {
         "2026/07/31 11:07": datetime(2026, 7, 31, 11, 7),
         "2026-3-8T2:30:59": datetime(2026, 3, 8, 2, 30, 59),
@@ -122,7 +124,8 @@ def test_day_numbers_round_exactly_at_any_length(evaluate):
 
 
 def test_shares_round_half_up_on_the_exact_ratio(evaluate):
-    shown = evaluate(formatting.format_share("a", "b"), a=[1, 1, 0, 57, 3, 1], b=[8, 16, 5, 2000, 1, 0])
+    counts = {"a": [1, 1, 0, 57, 3, 1], "b": [8, 16, 5, 2000, 1, 0]}
+    shown = evaluate(formatting.format_share("a", "b"), **counts)
     assert shown == ["12.5%", "6.3%", "0.0%", "2.9%", "300.0%", "-"]
 
 

@@ -81,7 +81,10 @@ def test_one_faulty_extract_stops_staging_before_any_write(spark, store, tables_
 def test_loads_of_proposals_merge_to_the_same_state_in_any_order(spark, tables_with):
     loads = {
         1: [{"proposal_id": 1, "version": 2, "client_status": "sent"}],
-        2: [{"proposal_id": 1, "version": 3}, {"proposal_id": 2, "version": 1, "client_status": ""}],
+        2: [
+            {"proposal_id": 1, "version": 3},
+            {"proposal_id": 2, "version": 1, "client_status": ""},
+        ],
         3: [{"proposal_id": 1, "version": 1, "client_status": "old"}] * 2,
     }
     folders = {number: tables_with(proposals=rows) for number, rows in loads.items()}

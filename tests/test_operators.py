@@ -11,15 +11,27 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelkit.operators import periods
-from funnelkit.operators.joins import HOT_KEY_ROWS, as_of_join, broadcast_if_small, salted_join
+from funnelkit.operators.hot_keys import HOT_KEY_ROWS
+from funnelkit.operators.joins import as_of_join, broadcast_if_small, salted_join
 from funnelkit.operators.metrics import Measure, evaluate_metrics
 from funnelkit.operators.reachability import hops_from_origins
-from funnelkit.operators.running import number_rows, running
+from funnelkit.operators.running import number_rows, running, running_over_time
 from funnelkit.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import AUGUST_1W, JULY_5W
 from tests.inspection import plan_of, session_settings
 
+AS_ON_A_CLUSTER = {
+    HOT_KEY_ROWS: "100",
+    "spark.sql.shuffle.partitions": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
 
 def frame(spark, names: str, rows):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
@@ -68,19 +80,22 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
 def test_a_salted_join_spreads_a_third_of_all_rows(spark, hot_key):
     key = F.when(F.col("id") < 10_000, hot_key).otherwise(F.col("id"))
     facts, other = spark.range(30_000).withColumn("key", key), spark.range(30_000).toDF("key")
-    as_on_a_cluster = {
-        HOT_KEY_ROWS: "100",
-        "spark.sql.shuffle.partitions": "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with session_settings(spark, as_on_a_cluster):
-        joined = salted_join(facts, other, ["key"], "left", spread_by=["id"])
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        sizes = task_sizes(salted_join(facts, other, ["key"], "left", spread_by=["id"]))
     assert sum(sizes) == 30_000
     assert max(sizes) < 3_000
 
 
+def test_a_timeline_with_a_third_of_all_rows_is_spread(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id < 10000, 0, id) AS key", "TIMESTAMP_NTZ '2026-01-01' + INTERVAL 1 MINUTE * id AS at"
+    )
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        counted = running_over_time(rows, ["key"], ["at"], sums={"place": F.lit(1)})
+        assert max(task_sizes(counted.where("place > 0"))) < 3_000
+        assert_rows(counted.where("key = 0").select("place"), zip(range(1, 10_001)))
+
+
 def test_a_salted_join_refuses_to_repeat_unmatched_rows(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
@@ -95,7 +110,8 @@ def test_only_small_tables_are_broadcast(spark):
         assert small.count() == large.count() == 10
 
 
-def test_an_as_of_join_equals_a_search_of_all_pairs(spark):
+@pytest.mark.parametrize("hot_key_rows", ["2", "60", "1000"], ids=["all", "one", "none"])
+def test_an_as_of_join_equals_a_search_of_all_pairs(spark, hot_key_rows):
     dice = random.Random(0)
 
     def rows(count):
@@ -108,13 +124,9 @@ def test_an_as_of_join_equals_a_search_of_all_pairs(spark):
         earlier = [row[1:] for row in history if key and time and row[0] == key and row[1]]
         earlier = [row for row in earlier if row[0] <= time]
         expected.append((number, max(earlier)[1] if earlier else None, len(earlier)))
-    found = as_of_join(
-        frame(spark, "key asked probe", probes),
-        frame(spark, "key time id", history),
-        ["key"],
-        "asked",
-        ["time", "id"],
-    )
+    sides = frame(spark, "key asked probe", probes), frame(spark, "key time id", history)
+    with session_settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        found = as_of_join(*sides, ["key"], "asked", ["time", "id"])
     assert_rows(found.select("probe", "found.id", "found_count"), expected)
 
 

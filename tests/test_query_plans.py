@@ -60,7 +60,8 @@ def test_the_weekly_report_reads_each_extract_once_and_narrowly(spark, sample_di
 
 def test_a_period_reaches_the_parquet_scan(spark, sample_dir):
     day = date(2026, 3, 8)
-    (scan,) = scans(plan_of(kpi_drilldown(spark, sample_dir, first_day=day, last_day=day)), "matchings")
+    records = kpi_drilldown(spark, sample_dir, first_day=day, last_day=day)
+    (scan,) = scans(plan_of(records), "matchings")
     assert "GreaterThanOrEqual(requested_at,2026-03-08T00:00)" in scan
     assert "LessThan(requested_at,2026-03-09T00:00)" in scan
 

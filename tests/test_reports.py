@@ -34,7 +34,7 @@ def test_the_afternoon_of_a_weeks_last_day_counts(spark, tables_with):
 
 
 def test_a_response_setting_of_anothers_candidate_is_in_two_routes(spark, tables_with):
-    setting = {"agent_id": 7, "ownership": "他", "response_tag": "#反響承認#", "set_at": "2026-07-28"}
+    setting = dict(agent_id=7, ownership="他", response_tag="#反響承認#", set_at="2026-07-28")
     data_dir = tables_with(staff=[AGENT], negotiations=[setting], report_periods=[JULY_5W])
     for exclusive, counts in ((False, (1, 1)), (True, (1, 0))):
         report = weekly.weekly_funnel_report(spark, data_dir, exclusive=exclusive)

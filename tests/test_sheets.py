@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +28,14 @@ def as_dicts(rows) -> list[dict]:
 
 
 def test_a_range_may_start_anywhere_or_be_empty(spark, tables_with):
-    lines = [["title"], ["x", "b", "a", "c"], ["x", "1", "", "x"], ["x"], [None, "2", "3"], ["x", "9"]]
+    lines = [
+        ["title"],
+        ["x", "b", "a", "c"],
+        ["x", "1", "", "x"],
+        ["x"],
+        [None, "2", "3"],
+        ["x", "9"],
+    ]
     data_dir = tables_with(sheet_cells=tab("notes", lines))
     area = CellRange("notes", first_row=2, last_row=5, first_col=2, last_col=3)
     rows = reading.sheet_range_read(spark, data_dir, area=area, fields=["a", "b", "c"])
@@ -44,7 +51,11 @@ def test_displayed_values_are_the_default_rendering(spark, tables_with):
 
 
 def test_any_schema_can_be_typed_and_failures_keep_their_text(spark, store, tables_with):
-    lines = [["No.", "called at", "rate"], [" 1,000 ", "2026/7/31 9:05", "0.5"], [" 1.5", "soon", ""]]
+    lines = [
+        ["No.", "called at", "rate"],
+        [" 1,000 ", "2026/7/31 9:05", "0.5"],
+        [" 1.5", "soon", ""],
+    ]
     schema = {"No.": "bigint", "called at": "timestamp", "rate": "double"}
     data_dir = tables_with(sheet_cells=tab("calls", lines))
     sheet_typed_ingest(spark, data_dir, store.root, sheet="calls", schema=schema)
@@ -56,9 +67,12 @@ def test_any_schema_can_be_typed_and_failures_keep_their_text(spark, store, tabl
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [(writes.sheet_block_overwrite, "overwritten_cells"), (writes.sheet_cell_patch, "patched_cells")],
+    [
+        (writes.sheet_block_overwrite, "overwritten_cells"),
+        (writes.sheet_cell_patch, "patched_cells"),
+    ],
 )
-def test_applying_requests_again_changes_no_cell(spark, store, awkward_dir, tables_with, job, table):
+def test_repeated_requests_change_no_cell(spark, store, awkward_dir, tables_with, job, table):
     job(spark, awkward_dir, store.root)
     once = store.read(table).toArrow()
     original = read_table(spark, awkward_dir, "sheet_cells")
@@ -99,9 +113,10 @@ def test_appending_leaves_existing_cells_as_they_are(spark, store, awkward_dir):
 
 def test_publishing_replaces_its_own_tab_only(spark, store, tables_with, empty_dir):
     one_quarter = tables_with(report_periods=[FOURTH_QUARTER])
-    other = rows_of(publishing.publish_scorecard_cells(spark, one_quarter, store.root, sheet="前/期"))
-    assert_rows(publishing.publish_scorecard_cells(spark, one_quarter, store.root), other)
-    labels_only = publishing.publish_scorecard_cells(spark, empty_dir, store.root)
+    publish = publishing.publish_scorecard_cells
+    other = rows_of(publish(spark, one_quarter, store.root, sheet="前/期"))
+    assert_rows(publish(spark, one_quarter, store.root), other)
+    labels_only = publish(spark, empty_dir, store.root)
     assert labels_only.count() == 7 * 5 * 2
     assert store.read(publishing.GRID_TABLE).count() == len(other) + 7 * 5 * 2
 
@@ -185,7 +200,8 @@ def test_drafts_add_one_condition_and_point_at_their_own_block(spark, gappy_scor
 def test_backfilled_values_equal_the_scorecards(spark, sample_dir):
     cells = backfill_scorecard_kpis(spark, sample_dir)
     figures = productivity_scorecard(spark, sample_dir, exclusions=Exclusions.ALL_HEADLINES)
-    dated = one_row_per_kpi(figures).join(read_table(spark, sample_dir, "report_periods"), "period_id")
+    periods = read_table(spark, sample_dir, "report_periods")
+    dated = one_row_per_kpi(figures).join(periods, "period_id")
     compared = ["start_date", "end_date", "block", "heading", "detail", "value"]
     assert cells.where("status = 'filled'").count() > 100
     assert cells.select(compared).subtract(dated.select(compared)).isEmpty()

@@ -44,7 +44,7 @@ def crm(settings_file) -> database.Database:
 
 
 @pytest.mark.parametrize("ranges", [1, 7, 1000])
-def test_a_table_is_copied_exactly_in_any_number_of_ranges(spark, settings_file, awkward_dir, ranges):
+def test_any_number_of_ranges_gives_an_exact_copy(spark, settings_file, awkward_dir, ranges):
     copy = copy_database_table(
         spark,
         settings_file,
@@ -73,6 +73,7 @@ def test_an_incomplete_copy_fails(store, crm, monkeypatch):
     monkeypatch.setattr(database, "range_predicates", lambda *_: ['"candidate_id" IS NOT NULL'])
     with pytest.raises(CheckFailed, match="crm.interviews has 260 rows"):
         database.extract_table(store, crm, "interviews", Split('"candidate_id"', 2))
+    assert not store.has("crm/interviews")
 
 
 @pytest.mark.parametrize("split_column", [None, '"setting_id"'])
@@ -154,4 +155,5 @@ def test_exports_are_loaded_and_unreadable_ones_quarantined(spark, store, tmp_pa
 def test_an_export_may_fill_a_whole_file(spark, tmp_path):
     document = {"book_id": 1, "range": "ads!A1", "values": [["x"]]}
     (tmp_path / "export.json").write_text(json.dumps(document, indent=2))
-    assert_rows(exports.ingest_exports(spark, str(tmp_path), whole_files=True), [(1, "ads", 1, 1, "x")])
+    cells = exports.ingest_exports(spark, str(tmp_path), whole_files=True)
+    assert_rows(cells, [(1, "ads", 1, 1, "x")])

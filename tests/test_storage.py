@@ -21,7 +21,7 @@ from tests.inspection import data_files
 
 def failing(rows):
     """The same rows, but computing the one with id 5 stops the job."""
-    return rows.withColumn("id", F.when(F.col("id") != 5, F.col("id")).otherwise(F.raise_error("stop")))
+    return rows.selectExpr("if(id = 5, raise_error('stop'), id) AS id")
 
 
 @pytest.mark.parametrize("as_folder", [False, True])
@@ -32,7 +32,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, as_folder):
         land(tmp_path, "staff", faulty)
     else:
         pq.write_table(faulty, tmp_path / "staff.parquet")
-    with pytest.raises(SchemaMismatch, match="agent_id should be bigint but is string.*team.*missing"):
+    with pytest.raises(SchemaMismatch, match="agent_id .* bigint but is string; team .* missing"):
         read_table(spark, str(tmp_path), "staff")
 
 
@@ -97,6 +97,7 @@ def test_only_the_named_partitions_are_replaced_or_emptied(spark, store):
     rows = spark.range(3).select("id", F.col("id").alias("part"))
     store.replace_partitions("numbers", rows, ["part"])
     untouched = data_files(store.path("numbers/part=0"))
-    store.replace_partitions("numbers", rows.where("part = 1").replace(1, 9, "id"), ["part"], [1, 2])
+    changed = rows.where("part = 1").replace(1, 9, "id")
+    store.replace_partitions("numbers", changed, ["part"], [1, 2])
     assert_rows(store.read("numbers", rows.schema), [(0, 0), (9, 1)])
     assert data_files(store.path("numbers/part=0")) == untouched

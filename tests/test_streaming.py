@@ -126,7 +126,7 @@ def test_each_conversion_is_stored_once(follow_roughly, rows_in):
 
 def test_either_side_waits_for_a_partner_exactly_sixty_days_away(spark, store, tmp_path):
     def converted(matching_ids, settings: dict):
-        matchings = [{"matching_id": key, "requested_at": "2026-03-01 12:00"} for key in matching_ids]
+        matchings = [dict(matching_id=key, requested_at="2026-03-01 12:00") for key in matching_ids]
         cases = [
             {"setting_id": key, "matching_id": key, "valid": 1, "set_at": f"2026-04-30 {time}"}
             for key, time in settings.items()
@@ -149,15 +149,16 @@ def test_people_count_under_their_earliest_setting(follow_roughly, rows_in):
         firsts.setdefault((quarter, case["candidate_id"]), case)
     groups = defaultdict(list)
     for (quarter, _), case in firsts.items():
-        groups[quarter, case["source"] or "unknown"].append((1, case["kind"] != 2, case["sides"] == 1))
+        counted = (1, case["kind"] != 2, case["sides"] == 1)
+        groups[quarter, case["source"] or "unknown"].append(counted)
     expected = [(*key, *map(sum, zip(*people))) for key, people in groups.items()]
     assert_rows(follow_roughly(follow_people_set), expected)
 
 
 def test_a_source_emptied_by_a_late_setting_loses_its_row(spark, store, tmp_path):
-    case = {"candidate_id": 1, "valid": 1}
-    land(tmp_path, "negotiations", [{**case, "setting_id": 1, "set_at": "2026-08-01", "source": "a"}])
-    land(tmp_path, "negotiations", [{**case, "setting_id": 2, "set_at": "2026-07-01", "source": "b"}])
+    for setting_id, set_at, source in ((1, "2026-08-01", "a"), (2, "2026-07-01", "b")):
+        case = dict(setting_id=setting_id, candidate_id=1, valid=1, set_at=set_at, source=source)
+        land(tmp_path, "negotiations", [case])
     people = follow_people_set(spark, str(tmp_path), store.root, files_per_batch=1)
     assert_rows(people.select("source", "people"), [("b", 1)])
     assert store.has("people_cases/batch=1")
