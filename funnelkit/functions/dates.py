@@ -58,11 +58,6 @@ def quarter_index(time: ColumnOrName) -> Column:
     return F.year(day_of(time)) * 4 + F.quarter(day_of(time))
 
 
-def hour_index(time: ColumnOrName) -> Column:
-    """A number that goes up by one with each wall-clock hour."""
-    return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
-
-
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The date of ``end`` minus the date of ``start``."""
     return F.datediff(day_of(end), day_of(start))

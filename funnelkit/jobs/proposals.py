@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import blank_to_null, is_true
-from funnelkit.operators.running import chunk_of
+from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables, check_schema
 
@@ -64,9 +64,14 @@ def proposal_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     state = F.struct("agent_id", "judgement", blank_to_null("client_status").alias("client_status"))
     proposals = Tables(spark, data_dir)["proposals"]
     versions = proposals.select("proposal_id", "version", "loaded_at", state.alias("state"))
-    return _joined_across_chunks(_spells_within_chunks(versions.distinct())).select(
+    if hot := HotKeys(proposals, ["proposal_id"], ["version"]):
+        chunked = hot.with_chunks(versions.distinct(), ["version"])
+        spells = _joined_across_chunks(_spells(chunked, ["proposal_id", CHUNK]))
+    else:
+        spells = _spells(versions.distinct(), ["proposal_id"])
+    return spells.select(
         "proposal_id",
-        "from_version",
+        F.col("version").alias("from_version"),
         "next_version",
         "versions",
         "state.*",
@@ -75,22 +80,18 @@ def proposal_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _spells_within_chunks(versions: DataFrame) -> DataFrame:
-    """Spells cut at the borders of chunks of versions, so that no task needs a whole log."""
-    chunk = Window.partitionBy("proposal_id", "chunk")
-    in_order = chunk.orderBy("version")
-    starts = (
-        versions.withColumn("chunk", chunk_of("version"))
-        .withColumns(
-            {
-                "place": F.row_number().over(in_order),
-                "past_end": F.count("*").over(chunk) + 1,
-                "is_start": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
-            }
-        )
-        .where("is_start")
+def _spells(versions: DataFrame, within: list[str]) -> DataFrame:
+    """The first version of each spell, looking no further than the rows that share ``within``."""
+    log = Window.partitionBy(within)
+    in_order = log.orderBy("version")
+    placed = versions.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "past_end": F.count("*").over(log) + 1,
+            "is_start": ~F.col("state").eqNullSafe(F.lag("state").over(in_order)),
+        }
     )
-    return starts.withColumns(
+    return placed.where("is_start").withColumns(
         {
             "next_version": F.lead("version").over(in_order),
             "versions": F.coalesce(F.lead("place").over(in_order), "past_end") - F.col("place"),
@@ -99,12 +100,12 @@ def _spells_within_chunks(versions: DataFrame) -> DataFrame:
 
 
 def _joined_across_chunks(spells: DataFrame) -> DataFrame:
-    """Rejoin the cut spells. Only the first and last spell of each chunk need to meet."""
+    """Rejoin a hot proposal's spells. Only the first and last spell of each chunk need to meet."""
     at_border = (F.col("place") == 1) | F.col("next_version").isNull()
     in_order = Window.partitionBy("proposal_id", "inner_chunk").orderBy("version")
     continues = is_true((F.col("place") == 1) & (F.col("state") == F.lag("state").over(in_order)))
     return (
-        spells.withColumn("inner_chunk", F.when(~at_border, F.col("chunk")))
+        spells.withColumn("inner_chunk", F.when(~at_border, F.col(CHUNK)))
         .withColumns(
             {
                 "from_version": F.when(~continues, F.col("version")),
@@ -118,4 +119,5 @@ def _joined_across_chunks(spells: DataFrame) -> DataFrame:
             F.sum("versions").alias("versions"),
             F.min_by("loaded_at", "version").alias("loaded_at"),
         )
+        .withColumnRenamed("from_version", "version")
     )

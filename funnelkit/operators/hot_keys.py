@@ -1,56 +1,91 @@
-"""Finding the few keys that hold too many rows for one task."""
+"""Finding the few keys that hold too many rows for one task, and where to cut them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from funnelkit.functions.columns import constant
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.funnelkit.hotKeyRows"
 SALTS = "_salts"
+CHUNK = "_chunk"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key beyond the heaviest thousand holds under 0.1% of the rows and is handled like the rest.
 _MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 4_096
-_SAMPLED_ROWS_PER_SALT = 50
+_MAX_PIECES = 4_096
+# How many rows are sampled, and how many cuts are made, per task's worth of rows.
+_SAMPLES_PER_TASK = 50
+_CUTS_PER_TASK = 4
 
 
 class HotKeys:
     """The hot values of ``keys`` in ``rows``, null included; false when there are none.
 
-    Creating this runs one small job over a sample of the key columns, so take it from a stored
-    table rather than from something costly to compute. Operators give the same result whatever the
+    With ``order``, some of the hot rows' values in those columns are kept as places to cut. That
+    works however the values are distributed, also where all rows share one timestamp, as long as
+    ``order`` ends in something that tells them apart.
+
+    Creating this runs a small job over a sample of these columns, so take it from a stored table
+    rather than from something costly to compute. Operators give the same result whatever the
     sample finds; only their speed depends on it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
         spark = rows.sparkSession
-        rows_per_salt = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        task_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
         self._aliases = {key: f"_hot_{key}" for key in keys}
         heaviest = (
             rows.select(*[F.col(key).alias(alias) for key, alias in self._aliases.items()])
             .sample(fraction=fraction, seed=0)
             .groupBy(*self._aliases.values())
-            .agg(F.ceil(F.count("*") / (fraction * rows_per_salt)).alias(SALTS))
-            .where(F.col(SALTS) > 1)
-            .orderBy(F.desc(SALTS))
+            .agg(F.ceil(F.count("*") / (fraction * task_rows)).alias("_tasks"))
+            .where("_tasks > 1")
+            .orderBy(F.desc("_tasks"))
             .limit(_MAX_HOT_KEYS)
-            .withColumn(SALTS, F.least(SALTS, F.lit(_MAX_SALTS)))
         )
         # Fetched, so that both sides of a join and every retried task see the same list.
         fetched = heaviest.toArrow()
         self._table = spark.createDataFrame(fetched, heaviest.schema) if fetched.num_rows else None
+        self._cut_columns = len(order)
+        if self and order:
+            tasks = sum(fetched["_tasks"].to_pylist())
+            cuts_per_task = min(_CUTS_PER_TASK, 0.9 * _MAX_PIECES / tasks)
+            self._cuts = self._sample_cuts(rows, order, min(1.0, cuts_per_task / task_rows))
 
     def __bool__(self) -> bool:
         return self._table is not None
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add the column :data:`SALTS`: how many tasks the row's key needs, 1 unless it is hot."""
+    def with_salts(self, rows: DataFrame) -> DataFrame:
+        """Add :data:`SALTS`: how many tasks the row's key needs, 1 unless it is hot."""
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self._aliases.items()]
-        return rows.join(F.broadcast(self._table), same_key, "left").select(
-            *rows.columns, F.coalesce(SALTS, F.lit(1)).alias(SALTS)
-        )
+        salts = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_PIECES))
+        marked = rows.join(F.broadcast(self._table), same_key, "left")
+        return marked.select(*rows.columns, salts.alias(SALTS))
+
+    def with_chunks(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add :data:`CHUNK`: a number that never decreases along ``order``, null unless hot.
+
+        ``order`` must start with columns of the same types as those that the cuts came from.
+        """
+        place = F.struct(*order[: self._cut_columns])
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_past = F.get(self._cuts, passed + step - 1) <= place
+            return F.when(is_past, passed + step).otherwise(passed)
+
+        halving_steps = [_MAX_PIECES >> shift for shift in range(1, _MAX_PIECES.bit_length())]
+        cuts_passed = F.aggregate(constant(halving_steps, "array<int>"), F.lit(0), advance)
+        chunk = F.when(F.col(SALTS) > 1, cuts_passed)
+        return self.with_salts(rows).withColumn(CHUNK, chunk).drop(SALTS)
+
+    def _sample_cuts(self, rows: DataFrame, order: Sequence[str], fraction: float) -> Column:
+        sample = rows.select(*self._aliases, *order).sample(fraction=fraction, seed=1)
+        cuts = self.with_salts(sample).where(F.col(SALTS) > 1).select(*order).limit(_MAX_PIECES)
+        return F.sort_array(constant(cuts.toArrow().to_pylist(), ArrayType(cuts.schema)))

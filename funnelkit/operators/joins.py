@@ -11,7 +11,7 @@ from funnelkit.functions.columns import zero_if_null
 from funnelkit.functions.criteria import Criterion, all_of
 from funnelkit.operators.hot_keys import SALTS, HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running_over_time
+from funnelkit.operators.running import running
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -46,9 +46,9 @@ def salted_join(
     hot = HotKeys(facts, on) if hot is None else hot
     if not hot:
         return facts.join(other, list(on), how)
-    dealt = hot.mark(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.col(SALTS)))
+    dealt = hot.with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.col(SALTS)))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
-    repeated = hot.mark(other).withColumn("_salt", every_salt)
+    repeated = hot.with_salts(other).withColumn("_salt", every_salt)
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", SALTS)
 
 
@@ -58,7 +58,6 @@ def as_of_join(
     keys: Sequence[str],
     probe_time: str,
     history_order: Sequence[str],
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each probe the latest history row of its key at or before its time.
 
@@ -68,7 +67,7 @@ def as_of_join(
     times match nothing.
 
     Both sides are merged into one timeline and scanned once, so no probe is ever paired with more
-    than one row.
+    than one row. The timeline is sampled first, so checkpoint a side that is costly to compute.
     """
     history_time = history_order[0]
     others = [name for name in history.columns if name not in (*keys, *history_order)]
@@ -82,11 +81,11 @@ def as_of_join(
     asking = probes.where(can_match).withColumns(
         {"_at": F.col(probe_time), "_is_probe": F.lit(True)}
     )
-    timeline = running_over_time(
-        stack([asking, past]),
+    timeline = running(
+        # The hash lets even rows of one and the same moment be cut into chunks.
+        stack([asking, past]).withColumn("_tie", F.xxhash64(*probes.columns, "found")),
         keys,
-        ["_at", "_is_probe"],
-        hot,
+        ["_at", "_is_probe", "_tie"],
         sums={"found_count": F.when(~F.col("_is_probe"), 1)},
         maxima={"found": F.col("found")},
     )

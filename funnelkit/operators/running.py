@@ -9,38 +9,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import ColumnOrName, constant
-from funnelkit.functions.dates import hour_index
-from funnelkit.operators.hot_keys import SALTS, HotKeys
+from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.session import checkpoint
 
-_CHUNK_BITS = 12
-# Nulls sort first, so they get a chunk before all others.
-_FIRST_CHUNK = -(2**62)
 # monotonically_increasing_id keeps the partition above this many bits of row count.
 _ROW_BITS = 33
 
 
-def chunk_of(sequence_number: ColumnOrName) -> Column:
-    """Cut row numbers, versions or request ids into ordered chunks of 4,096."""
-    return F.coalesce(F.shiftright(sequence_number, _CHUNK_BITS), F.lit(_FIRST_CHUNK))
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    chunk: Column | None,
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     include_current: bool = True,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add running sums and maxima over each group's rows, like a window ordered by ``order``.
 
-    A window would sort a hot group in a single task. Here ``chunk``, which must never decrease
-    along ``order``, cuts groups into pieces. Each piece is reduced to one row, those rows are
-    accumulated per group, and every piece then opens with what the earlier ones add up to. A group
-    whose chunk is null throughout is known to be small and stays whole.
+    A window would sort a hot group in a single task, so hot groups are cut into ordered chunks.
+    Each chunk is reduced to one row, those rows are accumulated per group, and every chunk then
+    opens with what the earlier ones add up to. Without ``hot``, the rows are sampled now.
 
     The maximum of a struct that leads with the order columns is "the latest value so far", which
     gives forward fills and, without the current row, lags. A result is null until a value is seen.
@@ -53,48 +43,25 @@ def running(
         return table.withColumns({name: each.over(window) for name, each in combined.items()})
 
     last_row = 0 if include_current else -1
-    if chunk is None:
+    hot = HotKeys(rows, keys, order) if hot is None else hot
+    if not hot:
         return accumulated(rows.withColumns(values), [*keys], [*order], last_row)
 
-    pieces = rows.withColumns({**values, "_chunk": chunk, "_is_row": F.lit(True)})
+    chunked = hot.with_chunks(rows, order).withColumns({**values, "_is_row": F.lit(True)})
     summaries = (
-        pieces.where(F.col("_chunk").isNotNull())
-        .groupBy(*keys, "_chunk")
+        chunked.dropna(subset=CHUNK)
+        .groupBy(*keys, CHUNK)
         .agg(*[each.alias(name) for name, each in combined.items()])
     )
-    openings = (
-        accumulated(summaries, [*keys], ["_chunk"], -1)
-        .dropna("all", subset=list(values))
-        .withColumn("_is_row", F.lit(False))
-    )
-    opened = pieces.unionByName(openings, allowMissingColumns=True)
+    openings = accumulated(summaries, [*keys], [CHUNK], -1).withColumn("_is_row", F.lit(False))
+    opened = chunked.unionByName(openings, allowMissingColumns=True)
     return (
-        accumulated(opened, [*keys, "_chunk"], ["_is_row", *order], last_row)
+        accumulated(opened, [*keys, CHUNK], ["_is_row", *order], last_row)
         .where("_is_row")
-        .drop("_chunk", "_is_row")
+        .drop(CHUNK, "_is_row")
     )
 
 
-def running_over_time(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    hot: HotKeys | None = None,
-    **aggregates: Mapping[str, Column] | bool,
-) -> DataFrame:
-    """:func:`running` for an ``order`` that leads with a time.
-
-    Most timelines have a handful of rows, and cutting them would only shuffle them three times.
-    So only the hot ones are cut, hour by hour. Without ``hot``, the rows are sampled now.
-    """
-    hot = HotKeys(rows, keys) if hot is None else hot
-    if not hot:
-        return running(rows, keys, order, None, **aggregates)
-    hour = F.coalesce(hour_index(order[0]), F.lit(_FIRST_CHUNK))
-    chunk = F.when(F.col(SALTS) > 1, hour)
-    return running(hot.mark(rows), keys, order, chunk, **aggregates).drop(SALTS)
-
-
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in the given order with a parallel sort.
 

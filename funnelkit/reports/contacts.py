@@ -12,10 +12,10 @@ from funnelkit.functions.dates import by_end_of, day_of, days_between
 from funnelkit.funnel.codes import DEFAULT_AS_OF
 from funnelkit.funnel.events import RECORD_IDS, current_records
 from funnelkit.funnel.kpis import HELD, IS_RENEGOTIATION, IS_RESPONSE, MATCHINGS, OUTREACH
-from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import as_of_join, salted_join
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running_over_time
+from funnelkit.operators.running import running
+from funnelkit.session import checkpoint
 from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 # After this many months a candidate may be approached afresh.
@@ -31,7 +31,7 @@ def detect_renegotiation(
     """
     held = Tables(spark, data_dir)["interviews"].where(HELD.counts()).dropna(subset="candidate_id")
     order = ["held_at", "interview_id"]
-    interviews = running_over_time(
+    interviews = running(
         held.select("candidate_id", *order, "agent_id", "kind"),
         ["candidate_id"],
         order,
@@ -105,17 +105,16 @@ def outreach_response_attribution(spark: SparkSession, data_dir: str) -> DataFra
     tables = Tables(spark, data_dir)
     pair = ["candidate_id", "company_id"]
     tagged = tables["matchings"].where(IS_RESPONSE["matchings"].holds())
+    responses = checkpoint(current_records("matchings", tagged, *pair, "requested_at"))
     # Few offers ever draw a response; the others are dropped before the timeline is built.
-    answered = tagged.groupBy(*pair).agg(F.max("requested_at").alias("last_response_at"))
-    hot = HotKeys(stack([tables["outreach"], tagged]), pair)
-    offers = (
-        salted_join(with_row_tags(tables["outreach"]), answered, pair, spread_by=[ROW_TAG], hot=hot)
+    answered = responses.groupBy(*pair).agg(F.max("requested_at").alias("last_response_at"))
+    offers = checkpoint(
+        salted_join(with_row_tags(tables["outreach"]), answered, pair, spread_by=[ROW_TAG])
         .where(F.col("created_at") <= F.col("last_response_at"))
         .select(*pair, "created_at", "outreach_id", "agent_id")
         .distinct()
     )
-    responses = current_records("matchings", tagged, *pair, "requested_at")
-    traced = as_of_join(responses, offers, pair, "requested_at", ["created_at", "outreach_id"], hot)
+    traced = as_of_join(responses, offers, pair, "requested_at", ["created_at", "outreach_id"])
     return traced.select(
         "matching_id",
         F.col("found_count").alias("touches"),

@@ -13,7 +13,8 @@ from funnelkit.functions.columns import blank_to_null, rows_of
 from funnelkit.functions.parsing import parse_decimal
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
-from funnelkit.operators.running import chunk_of, running
+from funnelkit.operators.records import stack
+from funnelkit.operators.running import running
 from funnelkit.sheets.grid import (
     ADDRESS,
     MATCHING_TABS,
@@ -89,13 +90,6 @@ def stack_ranges(
     values = [in_column(number, F.col("text")).alias(name) for number, name in names.items()]
     inside = area.cut(cells).withColumn("text", blank_to_null(rendered(mode)))
     body = inside.where(F.col("row_no") > area.header_row)
-    rows = running(
-        body.groupBy(*ROW).agg(*values),
-        ["book_id"],
-        ["sheet", "row_no"],
-        F.struct("sheet", chunk_of("row_no")),
-        sums={"position": F.lit(1)},
-    )
     # A range's body collapses to one blank row, so a range without a header still counts as last.
     in_header = F.col("row_no") == area.header_row
     headers = (
@@ -106,9 +100,18 @@ def stack_ranges(
         .groupBy("book_id")
         .agg(F.max_by("header", "sheet").alias("header"))
     )
-    hot = HotKeys(body, ["book_id"])
-    titled = salted_join(rows, headers, ["book_id"], spread_by=["position"], hot=hot)
-    return titled.select("book_id", "position", "sheet", "row_no", "header", *names.values())
+    # Having no sheet, a book's header sorts first and is carried down while the rows are counted.
+    order = ["sheet", "row_no"]
+    rows = running(
+        stack([body.groupBy(*ROW).agg(*values), headers]),
+        ["book_id"],
+        order,
+        sums={"position": F.col("row_no").isNotNull().cast("int")},
+        maxima={"header": F.col("header")},
+        hot=HotKeys(body, ["book_id"], order),
+    )
+    shown = ["book_id", "position", *order, "header", *names.values()]
+    return rows.dropna(subset="row_no").select(shown)
 
 
 def sheet_ranges_stack(
@@ -152,17 +155,15 @@ def _value_columns(cells: DataFrame) -> DataFrame:
 
 def _week_rows(body: DataFrame) -> DataFrame:
     """Each week row with the owner named in the head row above it."""
-    labels = (
-        body.where(F.col("col_no").isin(2, 3))
-        .groupBy(*ROW)
-        .agg(
-            in_column(2, F.col("formatted")).alias("name"),
-            in_column(3, F.col("formatted")).alias("week_label"),
-        )
+    label_cells = body.where(F.col("col_no").isin(2, 3))
+    labels = label_cells.groupBy(*ROW).agg(
+        in_column(2, F.col("formatted")).alias("name"),
+        in_column(3, F.col("formatted")).alias("week_label"),
     )
+    hot = HotKeys(label_cells, TAB, ["row_no"])
     head = F.when(F.col("week_label").isNull(), F.struct("row_no", "name"))
     return (
-        running(labels, TAB, ["row_no"], chunk_of("row_no"), maxima={"head": head})
+        running(labels, TAB, ["row_no"], maxima={"head": head}, hot=hot)
         .where(F.col("week_label").endswith("W"))
         .select(*ROW, F.col("head.name").alias("owner"), "week_label")
     )

@@ -15,7 +15,7 @@ from funnelkit.funnel.codes import DEFAULT_AS_OF
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import chunk_of, running
+from funnelkit.operators.running import running
 from funnelkit.reports.scorecard import Exclusions, one_row_per_kpi, scorecard_figures
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import underlying
@@ -23,6 +23,7 @@ from funnelkit.sheets.scorecard_tabs import (
     FIRST_FIGURE_COLUMN,
     KPI,
     expected_rows,
+    hot_books,
     kpi_rows,
     missing_rows,
     scorecard_cells,
@@ -35,19 +36,20 @@ from funnelkit.sources.tables import Tables, read_table
 _EXISTING, _BELOW, _ABOVE_NEXT = range(3)
 
 
-def completed_layout(rows: DataFrame) -> DataFrame:
+def completed_layout(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """All existing and missing KPI rows with their ``new_row_no`` and ``old_row_no``.
 
     A missing row goes below the nearest earlier KPI that its block has, or else on top of the
     block. All insertions are worked out at once from a running count, so none shifts another.
     """
+    hot = hot_books(rows) if hot is None else hot
     had = F.when(F.col("found_row").isNotNull(), F.struct("total_row", "found_row"))
     in_canonical_order = running(
-        expected_rows(rows),
+        expected_rows(rows, hot),
         ["book_id", "block"],
         ["total_row"],
-        chunk_of("total_row"),
         maxima={"previous": had},
+        hot=hot,
     )
     added = in_canonical_order.where(F.col("found_row").isNull()).select(
         "book_id",
@@ -59,11 +61,11 @@ def completed_layout(rows: DataFrame) -> DataFrame:
     )
     is_added = F.col("side") != _EXISTING
     placed = running(
-        stack([rows.withColumn("side", F.lit(_EXISTING)), checkpoint(added)]),
+        stack([rows.withColumn("side", F.lit(_EXISTING)), added]),
         ["book_id"],
         ["row_no", "side", "total_row"],
-        chunk_of("row_no"),
         sums={"shift": is_added.cast("int")},
+        hot=hot,
     )
     return placed.select(
         "book_id",
@@ -124,12 +126,12 @@ def backfill_scorecard_kpis(
     tables = Tables(spark, data_dir)
     cells = tables["sheet_cells"]
     rows = kpi_rows(cells)
-    added = completed_layout(rows).where(F.col("old_row_no").isNull())
+    hot = hot_books(rows)
+    added = completed_layout(rows, hot).where(F.col("old_row_no").isNull())
     span = F.concat("start_date", F.lit("/"), "end_date")
     columns = period_columns(cells).withColumn(
         "period_id", F.when(F.col("start_date") <= F.col("end_date"), span)
     )
-    hot = HotKeys(rows, ["book_id"])
     wanted = checkpoint(salted_join(added, columns, ["book_id"], spread_by=["new_row_no"], hot=hot))
     # Books share their periods and sources, so each figure is computed once for all of them.
     blocks = wanted.select("period_id", "start_date", "end_date", "block").dropna().distinct()

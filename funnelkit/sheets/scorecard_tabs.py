@@ -13,7 +13,7 @@ from funnelkit.functions.columns import blank_to_null
 from funnelkit.funnel.codes import TOTAL
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
-from funnelkit.operators.running import chunk_of, running
+from funnelkit.operators.running import running
 from funnelkit.reports.scorecard_rows import HEADCOUNT
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import in_column
@@ -29,6 +29,11 @@ def scorecard_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("sheet") == "scorecard").drop("sheet")
 
 
+def hot_books(rows: DataFrame) -> HotKeys:
+    """The books whose scorecard is too long for one task, with the rows at which to cut them."""
+    return HotKeys(rows, ["book_id"], ["row_no"])
+
+
 def labelled_rows(cells: DataFrame) -> DataFrame:
     """Each scorecard row's own ``block``, ``title``, ``detail`` and ``formula``; blanks are null.
 
@@ -51,9 +56,8 @@ def labelled_rows(cells: DataFrame) -> DataFrame:
 def kpi_rows(cells: DataFrame, *, with_formula: bool = False) -> DataFrame:
     """The KPI rows with the heading filled down, checkpointed since they are always self-joined."""
     titled = F.when(F.col("title").isNotNull(), F.struct("row_no", "title"))
-    rows = running(
-        labelled_rows(cells), ["book_id"], ["row_no"], chunk_of("row_no"), maxima={"above": titled}
-    )
+    hot = hot_books(scorecard_cells(cells))
+    rows = running(labelled_rows(cells), ["book_id"], ["row_no"], maxima={"above": titled}, hot=hot)
     return checkpoint(
         rows.dropna(subset="block")
         .withColumn("heading", F.col("above.title"))
@@ -62,7 +66,7 @@ def kpi_rows(cells: DataFrame, *, with_formula: bool = False) -> DataFrame:
     )
 
 
-def expected_rows(rows: DataFrame) -> DataFrame:
+def expected_rows(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Every KPI of a book's total block, headcount aside, for each of its source blocks.
 
     ``total_row`` is the KPI's first row in the total block and ``block_row`` the block's first row.
@@ -78,12 +82,13 @@ def expected_rows(rows: DataFrame) -> DataFrame:
     of_sources = rows.where(~in_total)
     blocks = of_sources.groupBy("book_id", "block").agg(F.min("row_no").alias("block_row"))
     found = of_sources.groupBy("book_id", "block", *KPI).agg(F.max("row_no").alias("found_row"))
-    hot = HotKeys(rows, ["book_id"])
-    wanted = salted_join(blocks, canonical, ["book_id"], spread_by=["block"], hot=hot)
+    # Only a long book can have many blocks, and only many blocks justify repeating its KPIs.
+    many_blocks = hot and HotKeys(blocks, ["book_id"])
+    wanted = salted_join(blocks, canonical, ["book_id"], spread_by=["block"], hot=many_blocks)
     return wanted.join(found, ["book_id", "block", *KPI], "left")
 
 
 def missing_rows(rows: DataFrame) -> DataFrame:
     """The KPIs of the total block that a source block has no row for."""
-    lacking = expected_rows(rows).where(F.col("found_row").isNull())
+    lacking = expected_rows(rows, hot_books(rows)).where(F.col("found_row").isNull())
     return lacking.select("book_id", "block", *KPI, "total_row")

@@ -9,12 +9,15 @@ never shuffles the grid.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import blank_to_null, zero_if_null
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import chunk_of, running
+from funnelkit.operators.running import running
 from funnelkit.sheets.grid import ADDRESS, TAB
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
@@ -70,9 +73,12 @@ def tab_heights(cells: DataFrame) -> DataFrame:
 
 def anchor_appends(requests: DataFrame, heights: DataFrame) -> DataFrame:
     """Anchor append requests below one another, starting under the last row of their tab."""
-    queue = _in_write_order(
+    queue = running(
         stack([requests, heights]),
+        TAB,
+        ["write_id"],
         sums={"bottom": F.coalesce("height", _list_count())},
+        hot=HotKeys(requests, TAB, ["write_id"]),
     )
     return queue.dropna(subset="write_id").withColumns(_append_anchor(F.col("bottom")))
 
@@ -90,9 +96,11 @@ def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
         "cell_rows", lambda values, down: F.when(F.exists(values, lambda value: value != ""), down)
     )
     last_filled_row = F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets))
+    hot = HotKeys(requests, TAB, ["write_id"])
+    in_write_order = partial(running, keys=TAB, order=["write_id"], hot=hot)
     queue = stack([requests.where(is_append | is_anchored), heights])
-    queue = _in_write_order(queue, sums={"appended": F.when(is_append, _list_count()).otherwise(0)})
-    queue = _in_write_order(
+    queue = in_write_order(queue, sums={"appended": F.when(is_append, _list_count()).otherwise(0)})
+    queue = in_write_order(
         queue, maxima={"lead": last_filled_row - F.col("appended"), "height": F.col("height")}
     )
     bottom = F.col("appended") + F.greatest("lead", zero_if_null("height"))
@@ -175,10 +183,6 @@ def _accepted(store: Store, writes: DataFrame, action: str, fault: Column) -> Da
     return requests.where(fault.isNull())
 
 
-def _in_write_order(queue: DataFrame, **aggregates: dict[str, Column]) -> DataFrame:
-    return running(queue, TAB, ["write_id"], chunk_of("write_id"), **aggregates)
-
-
 def _list_count() -> Column:
     return zero_if_null(F.array_size("cell_rows"))
 

@@ -9,7 +9,7 @@ from funnelkit.functions.columns import zero_if_null
 from funnelkit.funnel.kpis import OUTREACH
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.operators.running import running_over_time
+from funnelkit.operators.running import running
 from funnelkit.plans.weekly import weekly_plans
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
@@ -18,6 +18,7 @@ from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arri
 PROGRESS_TABLE = "outreach_progress"
 
 _KEYS = ("agent_id", "period_id")
+_ORDER = ("created_at", "outreach_id")
 _SCHEMA = """
     agent_id bigint, period_id string, sent bigint, planned bigint, reached_at timestamp_ntz,
     month_start date"""
@@ -29,12 +30,12 @@ def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame
     ``sends`` are distinct and placed in weeks. A week's plan enters the agent's timeline as an
     undated first row, which spares a join that would gather a busy agent's week in one task.
     """
-    timeline = running_over_time(
-        stack([sends.select(*_KEYS, "month_start", "created_at"), plans.select(*_KEYS, "planned")]),
+    timeline = running(
+        stack([sends, plans]),
         _KEYS,
-        ["created_at"],
-        hot,
+        _ORDER,
         sums={"sent": F.col("created_at").isNotNull().cast("int"), "planned": F.col("planned")},
+        hot=hot,
     )
     reaches_plan = F.col("sent") == F.col("planned")
     return (
@@ -76,7 +77,7 @@ def follow_outreach_progress(
         touched = TouchedMonths(arrived, "created_at", tables["report_periods"])
         known = touched.place(ledger.rows(), "created_at")
         once_each = known.select(*sends.columns, "period_id", "month_start").distinct()
-        progress = plan_progress(once_each, plans, HotKeys(known, _KEYS))
+        progress = plan_progress(once_each, plans, HotKeys(known, _KEYS, _ORDER))
         store.replace_partitions(PROGRESS_TABLE, progress, ["month_start"])
 
     drain(sends, store, PROGRESS_TABLE, apply_batch)

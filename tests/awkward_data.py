@@ -54,7 +54,7 @@ _PERIODS = [
     period("h4", "holiday", "2026-02-20", "2026-02-10"),
 ]
 
-# Rows lie on both sides of the borders at which long tabs are cut.
+# Rows lie on both sides of the borders at which formula searches are cut.
 _ROW_NOS = [*range(1, 26), *range(4090, 4102), 8192, 20000, 20001]
 _CELL_TEXTS = [
     *["", " ", "1", "2", "3", "007", " 12 ", "-5", "12\n", "１２", "1.5", "-0.50", "1e3", "-"],
@@ -146,7 +146,6 @@ def _funnel_tables(dice: _Dice) -> dict[str, list[dict]]:
         judgement=[1, 1, 1, 1, 0],
         client_status=["sent", "sent", "sent", "sent", "", " "],
     )
-    # Versions lie on both sides of the borders at which long logs are cut.
     numbers = [-1, 1, 2, 3, 4094, 4095, 4096, 4097, 4098, 8192, 20000, 20001, 2**40]
     identities = dice.sample([(key, number) for key in range(70) for number in numbers], 500)
     for row, (proposal_id, version) in zip(versions, identities):

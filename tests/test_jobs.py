@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -15,13 +16,14 @@ from funnelkit.errors import SchemaMismatch
 from funnelkit.jobs import staging
 from funnelkit.jobs.channel import channel_candidates
 from funnelkit.jobs.daily_run import DAILY_JOBS, RunLog, run_daily
-from funnelkit.jobs.proposals import load_proposals
+from funnelkit.jobs.proposals import load_proposals, proposal_status_history
 from funnelkit.jobs.weekly_kpis import KPI_TABLE, kpi_refresh
+from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import AUGUST_1W, JULY_5W, table_of
-from tests.inspection import data_files
+from tests.inspection import data_files, session_settings
 
 RUN_DATE = date(2026, 10, 16)
 JULY = date(2026, 7, 1)
@@ -96,6 +98,18 @@ def test_loads_of_proposals_merge_to_the_same_state_in_any_order(spark, tables_w
         assert_rows(shown, [(1, 3, None, 1, 2), (2, 1, "", 2, 2)])
 
 
+def test_a_long_log_gives_the_same_spells_whether_or_not_it_is_cut(spark, tables_with):
+    dice = random.Random(0)
+    owners = [owner for _ in range(80) for owner in [dice.choice([1, None])] * dice.randint(1, 9)]
+    log = [dict(proposal_id=1, version=n**3, agent_id=owner) for n, owner in enumerate(owners)]
+    data_dir = tables_with(proposals=log)
+    whole = rows_of(proposal_status_history(spark, data_dir))
+    assert [row[3] for row in whole] == [len(list(run)) for _, run in itertools.groupby(owners)]
+    for task_rows in ("12", "150"):
+        with session_settings(spark, {HOT_KEY_ROWS: task_rows}):
+            assert_rows(proposal_status_history(spark, data_dir), whole)
+
+
 def test_the_daily_run_writes_all_five_tables(spark, store, awkward_dir):
     log = run_daily(spark, awkward_dir, store.root, run_date=RUN_DATE)
     expected = [

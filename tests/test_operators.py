@@ -15,7 +15,7 @@ from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.operators.joins import as_of_join, broadcast_if_small, salted_join
 from funnelkit.operators.metrics import Measure, evaluate_metrics
 from funnelkit.operators.reachability import hops_from_origins
-from funnelkit.operators.running import number_rows, running, running_over_time
+from funnelkit.operators.running import number_rows, running
 from funnelkit.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import AUGUST_1W, JULY_5W
@@ -37,23 +37,18 @@ def frame(spark, names: str, rows):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
 
 
+@pytest.mark.parametrize("hot_key_rows", ["2", "20", "70", "1000"])
 @pytest.mark.parametrize("include_current", [True, False])
-def test_running_aggregates_equal_a_plain_window(spark, include_current):
+def test_running_aggregates_equal_a_plain_window(spark, include_current, hot_key_rows):
     dice = random.Random(0)
     values = [(dice.choice([1, 1, 2, None]), n, dice.choice([None, -5, n])) for n in range(200)]
     rows = frame(spark, "key place value", values)
     window = Window.partitionBy("key").orderBy("place")
     window = window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     plain = rows.select("*", F.sum("value").over(window), F.max("value").over(window))
-    chunked = running(
-        rows,
-        ["key"],
-        ["place"],
-        F.floor(F.col("place") / 7),
-        sums={"sum": F.col("value")},
-        maxima={"max": F.col("value")},
-        include_current=include_current,
-    )
+    aggregates = {"sums": {"sum": F.col("value")}, "maxima": {"max": F.col("value")}}
+    with session_settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        chunked = running(rows, ["key"], ["place"], include_current=include_current, **aggregates)
     assert_rows(chunked, rows_of(plain))
 
 
@@ -86,14 +81,14 @@ def test_a_salted_join_spreads_a_third_of_all_rows(spark, hot_key):
     assert max(sizes) < 3_000
 
 
-def test_a_timeline_with_a_third_of_all_rows_is_spread(spark):
-    rows = spark.range(30_000).selectExpr(
-        "if(id < 10000, 0, id) AS key", "TIMESTAMP_NTZ '2026-01-01' + INTERVAL 1 MINUTE * id AS at"
-    )
+@pytest.mark.parametrize("step", ["0 SECOND", "1 MICROSECOND", "1 DAY"])
+def test_a_timeline_with_a_third_of_all_rows_is_spread_however_dense(spark, step):
+    time = f"TIMESTAMP_NTZ '2026-03-08 02:30' + INTERVAL {step} * id AS time"
+    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, 0, id) AS key", time)
     with session_settings(spark, AS_ON_A_CLUSTER):
-        counted = running_over_time(rows, ["key"], ["at"], sums={"place": F.lit(1)})
+        counted = running(rows, ["key"], ["time", "id"], sums={"place": F.lit(1)})
         assert max(task_sizes(counted.where("place > 0"))) < 3_000
-        assert_rows(counted.where("key = 0").select("place"), zip(range(1, 10_001)))
+        assert_rows(counted.where("key = 0").select("id", "place"), enumerate(range(1, 10_001)))
 
 
 def test_a_salted_join_refuses_to_repeat_unmatched_rows(spark):
