@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed
 from funnelkit.functions import a1
-from funnelkit.functions.columns import matches
+from funnelkit.functions.columns import matches, present
 from funnelkit.sheets.dependencies import dependencies, downstream
 from funnelkit.sheets.grid import ADDRESS, TAB, underlying
 from funnelkit.sheets.typed import DATE_HEADERS
@@ -57,7 +57,7 @@ def find_inclusive_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     is_faulty = F.col("formula").contains(INCLUSIVE_BOUND)
     return (
         read_table(spark, data_dir, "sheet_cells")
-        .dropna(subset="formula")
+        .where(present("formula"))
         .groupBy(*TAB)
         .agg(
             F.count("*").alias("formulas"),
@@ -74,7 +74,7 @@ def inclusive_bound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``hops`` is the distance to the nearest faulty cell and ``faulty_cells`` how many it rests on.
     """
-    formulas = read_table(spark, data_dir, "sheet_cells").where(F.col("formula").isNotNull())
+    formulas = read_table(spark, data_dir, "sheet_cells").where(present("formula"))
     faulty = formulas.where(F.col("formula").contains(INCLUSIVE_BOUND))
     return (
         downstream(dependencies(formulas), origins=faulty)

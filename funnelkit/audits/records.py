@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import is_true, ratio
+from funnelkit.functions.columns import is_true, present, ratio
 from funnelkit.functions.criteria import all_of
 from funnelkit.functions.dates import day_of, quarter_start
 from funnelkit.funnel import kpis as defined
@@ -78,7 +78,7 @@ def low_yield_matching_audit(
     below half of everyone's. Outcomes follow the matching, whatever their own date or agent.
     """
     tables = Tables(spark, data_dir)
-    made = tables["matchings"].dropna(subset=["agent_id", "requested_at"]).select(
+    made = tables["matchings"].where(present("agent_id", "requested_at")).select(
         "matching_id", "agent_id", quarter_start("requested_at").alias("quarter_start")
     )
     is_proposed = defined.IS_PROPOSED.holds().alias("proposed")
@@ -94,7 +94,7 @@ def low_yield_matching_audit(
         stack([made, *outcomes])
         .groupBy("matching_id")
         .agg(*[F.max(name).alias(name) for name in facts])
-        .dropna(subset="agent_id")
+        .where(present("agent_id"))
         .groupBy("agent_id", "quarter_start")
         .agg(
             F.count("*").alias("matchings"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import total
+from funnelkit.functions.columns import present, total
 from funnelkit.functions.formulas import conditions_of, source_conditions
 from funnelkit.functions.parsing import cast_if_matches
 from funnelkit.funnel.codes import TOTAL
@@ -65,7 +65,7 @@ def audit_report_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     in_total, is_headcount = F.col("block") == TOTAL, F.col("label") == HEADCOUNT
     counts = checkpoint(
         labelled_rows(read_table(spark, data_dir, "sheet_cells"))
-        .dropna(subset="block")
+        .where(present("block"))
         .withColumn("label", F.coalesce("detail", "title", F.lit("")))
         .withColumns({"in_total": in_total, "to_copy": in_total & ~is_headcount})
         .unpivot(["book_id", "in_total", "to_copy"], ["block", "label"], "check_kind", "name")
@@ -104,7 +104,7 @@ def reconcile_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("col_no") >= FIRST_FIGURE_COLUMN)
         .withColumn("number", cast_if_matches(underlying(), "[0-9]{1,12}", "long"))
         .select("book_id", "row_no", "col_no", "number")
-        .dropna(subset="number")
+        .where(present("number"))
     )
     in_total = F.col("block") == TOTAL
     figure = ["book_id", "col_no", *KPI]

@@ -132,6 +132,7 @@ TOPICS = {
         writes.sheet_rows_append,
         writes.sheet_cell_patch,
         publishing.publish_scorecard_cells,
+        publishing.publish_settings_tab,
         date_bounds.rewrite_inclusive_bounds,
         scorecard_repair.complete_scorecard_layout,
         scorecard_repair.backfill_scorecard_kpis,

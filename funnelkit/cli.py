@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.catalog import JOBS, TOPICS
 from funnelkit.session import build_session
+from funnelkit.sheets.grid import CellRange
 from funnelkit.sources.store import Store
 
-_READERS = {date: date.fromisoformat, int: int, float: float, str: str}
+_READERS = {date: date.fromisoformat, int: int, float: float, str: str, CellRange: CellRange.parse}
 
 
 def build_parser() -> argparse.ArgumentParser:

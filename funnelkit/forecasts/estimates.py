@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import present
 from funnelkit.functions.dates import hours_between, quarter_start
 from funnelkit.funnel.events import current_records
 from funnelkit.funnel.kpis import CASES, HELD
@@ -32,7 +33,7 @@ def approx_outreach_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.lit(["company_quarter", "company", "quarter", "all"])[F.grouping_id()]
     return (
         Tables(spark, data_dir)["outreach"]
-        .dropna(subset=["candidate_id", "company_id", "created_at"])
+        .where(present("candidate_id", "company_id", "created_at"))
         .withColumn("quarter_start", quarter_start("created_at"))
         .groupBy(*keys)
         .agg(

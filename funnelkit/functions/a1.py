@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def letters_of(col_no: int) -> str:
     return (letters_of(higher) if higher > 0 else "") + chr(ord("A") + letter)
 
 
+def number_of(letters: str) -> int:
+    """The inverse of :func:`letters_of`."""
+    return number_of(letters[:-1]) * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+
+
 def column_letters(col_no: ColumnOrName) -> Column:
     """Column 1 is ``A``, 26 is ``Z`` and 27 is ``AA``."""
     letters = []
@@ -32,11 +39,8 @@ def column_letters(col_no: ColumnOrName) -> Column:
 
 def column_number(letters: ColumnOrName) -> Column:
     """The inverse of :func:`column_letters`, for up to six upper-case letters."""
-    return F.aggregate(
-        F.split(letters, ""),
-        F.lit(0),
-        lambda number, letter: number * 26 + F.ascii(letter) - (ord("A") - 1),
-    )
+    # The low five bits of a letter's code are its place in the alphabet; no letter gives 0.
+    return sum(F.ascii(F.substring(letters, -1 - place, 1)) % 32 * 26**place for place in range(6))
 
 
 def address(row_no: ColumnOrName, col_no: ColumnOrName) -> Column:
@@ -46,9 +50,9 @@ def address(row_no: ColumnOrName, col_no: ColumnOrName) -> Column:
 
 def row_of(cell_address: ColumnOrName) -> Column:
     """The row number in an address."""
-    return F.regexp_extract(cell_address, "[0-9]+", 0).try_cast("long")
+    return F.ltrim(cell_address, F.lit(f"{string.ascii_uppercase}$")).try_cast("long")
 
 
 def column_of(cell_address: ColumnOrName) -> Column:
     """The column number in an address."""
-    return column_number(F.regexp_extract(cell_address, "[A-Z]+", 0))
+    return column_number(F.rtrim(cell_address, F.lit(string.digits)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ def constant(value: list | dict, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def is_blank(value: ColumnOrName) -> Column:
     """True for null and the empty string. A space is a value."""
     return column(value).isNull() | (column(value).cast("string") == "")

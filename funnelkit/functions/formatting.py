@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import ColumnOrName, column, quotient
+from funnelkit.functions.dates import day_of
+from funnelkit.functions.parsing import SERIAL_EPOCH
 
 NO_VALUE = "-"
 
@@ -26,6 +28,20 @@ def format_day(day: ColumnOrName) -> Column:
     return F.translate(column(day).cast("string"), "-", "/")
 
 
+def format_time(time: ColumnOrName) -> Column:
+    """A timestamp as ``2026/07/31 11:07:00``, cut to whole seconds."""
+    return F.substring_index(format_day(time), ".", 1)
+
+
+def format_serial(time: ColumnOrName) -> Column:
+    """A date or timestamp as a spreadsheet day number, cut to whole seconds."""
+    moment = column(time).cast("timestamp_ntz")
+    seconds = (F.hour(moment) * 60 + F.minute(moment)) * 60 + F.second(moment)
+    fraction = F.round(seconds.cast("decimal(13,8)") / 86_400, 8)
+    serial = F.datediff(day_of(time), F.lit(SERIAL_EPOCH)) + fraction
+    return F.regexp_replace(serial.cast("string"), r"\.?0+$", "")
+
+
 def format_share(count: ColumnOrName, out_of: ColumnOrName) -> Column:
     """The exact ratio of two counts as ``12.5%``, halves up; a dash for a zero divisor."""
     divisor = F.nullif(column(out_of), F.lit(0))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ColumnOrName, label_or
+from funnelkit.functions.columns import ColumnOrName, label_or, present
 from funnelkit.functions.criteria import all_of
 from funnelkit.funnel.codes import UNKNOWN
 from funnelkit.funnel.kpis import Kpi
@@ -72,7 +72,7 @@ def one_row_per_event(records: DataFrame, kpis: Sequence[Kpi]) -> DataFrame:
     """Turn the columns made by :func:`event_times` into rows of ``kpi`` and ``event_at``."""
     names = [kpi.name for kpi in kpis]
     others = [name for name in records.columns if name not in names]
-    return records.unpivot(others, names, "kpi", "event_at").where(F.col("event_at").isNotNull())
+    return records.unpivot(others, names, "kpi", "event_at").where(present("event_at"))
 
 
 def count_of(kpi: Kpi) -> Column:

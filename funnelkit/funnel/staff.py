@@ -15,9 +15,9 @@ from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 ORG_COLUMNS = ("role", "team", "section")
 
 
-def staff_entries(staff: DataFrame) -> DataFrame:
-    """One row per agent: the topmost entry, unchanged. Later entries never fill its gaps."""
-    entry = earliest("staff_row", "short_name", *ORG_COLUMNS)
+def staff_entries(staff: DataFrame, *columns: str) -> DataFrame:
+    """Each agent's topmost ``staff_row`` and its ``columns``. Later entries never fill its gaps."""
+    entry = earliest("staff_row", *columns)
     return staff.groupBy("agent_id").agg(entry.alias("entry")).select("agent_id", "entry.*")
 
 
@@ -31,7 +31,7 @@ def with_units(per_agent: DataFrame, staff: DataFrame, *units: str) -> DataFrame
 
     Null and unlisted agents and blank units are kept, as unassigned.
     """
-    entries = staff_entries(staff).select("agent_id", *units)
+    entries = staff_entries(staff, *units).drop("staff_row")
     return per_agent.join(entries, "agent_id", "left").withColumns(_or_unassigned(*units))
 
 
@@ -42,7 +42,7 @@ def attach_staff_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     sends = with_row_tags(tables["outreach"])
-    entries = staff_entries(tables["staff"])
+    entries = staff_entries(tables["staff"], "short_name", *ORG_COLUMNS)
     return (
         salted_join(sends, entries, ["agent_id"], "left", spread_by=[ROW_TAG])
         .withColumns({"listed": F.col("staff_row").isNotNull(), **_or_unassigned(*ORG_COLUMNS)})

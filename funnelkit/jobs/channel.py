@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import total
+from funnelkit.functions.columns import present, total
 from funnelkit.funnel.codes import ADS
 from funnelkit.funnel.events import current_records
 from funnelkit.funnel.kpis import HELD, IS_VALID
@@ -32,7 +32,7 @@ def candidate_progress(tables: Mapping[str, DataFrame], channel: str) -> DataFra
     last_held = F.max(F.when(HELD.counts(), F.struct("held_at", "interview_id", "agent_id")))
     candidates = (
         tables["interviews"]
-        .dropna(subset="candidate_id")
+        .where(present("candidate_id"))
         .groupBy("candidate_id")
         .agg(
             F.min("booked_at").alias("first_booked_at"),

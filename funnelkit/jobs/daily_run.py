@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import present
 from funnelkit.jobs.channel import CANDIDATE_TABLE, channel_candidates
 from funnelkit.jobs.productivity import (
     COHORT_TABLE,
@@ -72,7 +73,7 @@ class RunLog:
 
     def last_per_job(self) -> DataFrame:
         """How each job's latest attempt ended."""
-        ends = self.entries().dropna(subset="job")
+        ends = self.entries().where(present("job"))
         last = ends.groupBy("job").agg(F.max_by(F.struct("*"), "attempt").alias("entry"))
         return last.select("entry.*").drop("error")
 

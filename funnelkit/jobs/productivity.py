@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ratio, total
+from funnelkit.functions.columns import present, ratio, total
 from funnelkit.functions.dates import quarter_start
 from funnelkit.funnel.events import count_of, kpi_events, source_label
 from funnelkit.funnel.kpis import CASES, DEALS, HELD
@@ -36,7 +36,7 @@ def interview_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None =
     outcomes = kpi_events(tables, [_SETTINGS, DEALS], ["candidate_id", "points"])
     fruitful = (
         with_origin_interview(outcomes, "event_at", tables["interviews"], "source")
-        .where(F.col("origin").isNotNull())
+        .where(present("origin"))
         .groupBy("origin.interview_id", "origin.held_at", "origin.source")
         .agg(count_of(_SETTINGS), count_of(DEALS), F.sum("points").alias("points"))
     )
@@ -73,9 +73,10 @@ def sales_productivity(spark: SparkSession, data_dir: str, out_dir: str | None =
             F.sum("points").alias("points"),
         )
     )
+    described_by = ["short_name", "role", "team"]
     report = (
-        for_every_period(staff_entries(tables["staff"]), quarters)
-        .select("agent_id", "period_id", "short_name", "role", "team")
+        for_every_period(staff_entries(tables["staff"], *described_by), quarters)
+        .select("agent_id", "period_id", *described_by)
         .join(figures, ["agent_id", "period_id"], "left")
         .fillna(0)
         .withColumn("close_rate", ratio("deals", "settings"))

@@ -29,16 +29,19 @@ class HotKeys:
 
     With ``order``, some of the hot rows' values in those columns are kept as places to cut. That
     works however the values are distributed, also where all rows share one timestamp, as long as
-    ``order`` ends in something that tells them apart.
+    ``order`` ends in something that tells them apart. Where a cut is costly, ``tolerance`` lets a
+    task take that many times the usual number of rows.
 
     Creating this runs a small job over a sample of these columns, so take it from a stored table
     rather than from something costly to compute. Operators give the same result whatever the
     sample finds; only their speed depends on it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), tolerance: int = 1
+    ) -> None:
         spark = rows.sparkSession
-        task_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        task_rows = tolerance * int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, _SAMPLES_PER_TASK / task_rows)
         self._aliases = {key: f"_hot_{key}" for key in keys}
         heaviest = (

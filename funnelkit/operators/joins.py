@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import zero_if_null
-from funnelkit.functions.criteria import Criterion, all_of
+from funnelkit.functions.columns import present, zero_if_null
 from funnelkit.operators.hot_keys import SALTS, HotKeys
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
@@ -71,13 +70,13 @@ def as_of_join(
     """
     history_time = history_order[0]
     others = [name for name in history.columns if name not in (*keys, *history_order)]
-    past = history.dropna(subset=[*keys, history_time]).select(
+    past = history.where(present(*keys, history_time)).select(
         *keys,
         F.col(history_time).alias("_at"),
         F.lit(False).alias("_is_probe"),
         F.struct(*history_order, *others).alias("found"),
     )
-    can_match = all_of(Criterion(name, F.isnotnull) for name in (*keys, probe_time))
+    can_match = present(*keys, probe_time)
     asking = probes.where(can_match).withColumns(
         {"_at": F.col(probe_time), "_is_probe": F.lit(True)}
     )

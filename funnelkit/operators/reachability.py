@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
@@ -26,7 +27,7 @@ _STEPS_PER_CHECKPOINT = 8
 def hops_from_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]) -> DataFrame:
     """One row per node and origin that reaches it, with the fewest ``hops``; cycles are harmless.
 
-    The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a number within it.
+    The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a name within it.
     ``edges`` have ``from_zone``, ``from_node``, ``zone`` and ``node``, and should be checkpointed.
     Distinct ``origins`` have ``zone`` and ``node``. The result has these two, ``origin_zone``,
     ``origin`` and ``hops``; an origin reaches itself with 0.
@@ -50,15 +51,16 @@ def _arrivals(
     label = [*zone, "node", "origin_zone", "origin"]
     exits = crossing.select(*graph, F.col("from_zone").alias("zone"), "from_node").distinct()
     relays = checkpoint(stack([inner.join(exits.select(zone).distinct(), zone), exits]))
+    source = [*graph, "from_zone", "from_node"]
+    hubs = HotKeys(crossing, source)
 
     frontier, known = entries, entries.limit(0)
     for step in count(1):
         leaving = _search_zones(frontier, relays, graph, exits_only=True).withColumnsRenamed(
             {"zone": "from_zone", "node": "from_node"}
         )
-        arriving = salted_join(
-            crossing, leaving, [*graph, "from_zone", "from_node"], spread_by=["zone", "node"]
-        ).select(*label, (F.col("hops") + 1).alias("hops"))
+        crossed = salted_join(crossing, leaving, source, spread_by=["zone", "node"], hot=hubs)
+        arriving = crossed.select(*label, (F.col("hops") + 1).alias("hops"))
         frontier = checkpoint(
             stack([arriving, known.withColumnRenamed("hops", "best")])
             .groupBy(*label)
@@ -92,8 +94,8 @@ def _search_zones(
     ) -> Iterator[pa.RecordBatch]:
         successors, starts, exits = {}, {}, set()
         for batch in batches:
-            fields = (batch[name].to_pylist() for name in ("from_node", "node", "origin", "hops"))
-            for source, node, origin, hops in zip(*fields):
+            fields = batch.select(["from_node", "node", "origin", "hops"])
+            for source, node, origin, hops in zip(*fields.to_pydict().values()):
                 if source is None:
                     starts.setdefault(origin, []).append((hops, node))
                 elif node is None:
@@ -116,7 +118,7 @@ def _search_zones(
                 for successor in successors.get(node, ()):
                     heapq.heappush(queue, (hops + 1, successor))
             if found and (len(found) >= batch_rows or not starts):
-                values = map(pa.array, zip(*found), (pa.int64(), pa.int64(), pa.int32()))
+                values = map(pa.array, zip(*found), fields.schema.types[1:])
                 yield pa.record_batch([*(pa.repeat(k, len(found)) for k in key), *values], names)
                 found = []
 

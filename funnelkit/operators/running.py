@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ColumnOrName, constant
+from funnelkit.functions.columns import ColumnOrName, constant, present
 from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.session import checkpoint
 
@@ -49,7 +49,7 @@ def running(
 
     chunked = hot.with_chunks(rows, order).withColumns({**values, "_is_row": F.lit(True)})
     summaries = (
-        chunked.dropna(subset=CHUNK)
+        chunked.where(present(CHUNK))
         .groupBy(*keys, CHUNK)
         .agg(*[each.alias(name) for name, each in combined.items()])
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import attainment, is_blank, total
+from funnelkit.functions.columns import attainment, is_blank, present, total
 from funnelkit.functions.dates import fiscal_quarter_label, fiscal_year
 from funnelkit.funnel.kpis import DEALS, OWN_MATCHINGS, Kpi
 from funnelkit.funnel.staff import staff_entries
@@ -43,7 +43,7 @@ def plan_vs_actual(spark: SparkSession, data_dir: str, *, kpi: Kpi = OWN_MATCHIN
     )
     return (
         stack([actuals, plans])
-        .dropna(subset=keys)
+        .where(present(*keys))
         .groupBy(*keys)
         .agg(
             actual.alias("actual"),
@@ -78,7 +78,7 @@ def points_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = (
         tables["kpi_plans"]
         .where((F.col("kpi") == POINTS) & F.col("period_label").isin(*_POINT_PLAN_LABELS))
-        .dropna(subset="plan_year")
+        .where(present("plan_year"))
         .withColumnRenamed("plan_year", "fiscal_year")
     )
     return (
@@ -96,12 +96,12 @@ def reconcile_unit_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     levels = ["team", "section"]
     subject = ["plan_year", "period_label", "kpi"]
-    plans = tables["kpi_plans"].dropna(subset=subject)
+    plans = tables["kpi_plans"].where(present(*subject))
     of_members = (
         plans.where(F.col("owner_level") == "person")
         .groupBy("agent_id", *subject)
         .agg(F.sum("plan_value").alias("member_plan"))
-        .join(staff_entries(tables["staff"]), "agent_id")
+        .join(staff_entries(tables["staff"], *levels), "agent_id")
         .unpivot(["agent_id", *subject, "member_plan"], levels, "owner_level", "unit")
     )
     of_units = plans.where(F.col("owner_level").isin(levels) & ~is_blank("unit")).drop("agent_id")

@@ -66,7 +66,7 @@ def person_report(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_
     """An actual and a plan column for each count and rate, for every listed agent and week."""
     keys = ["agent_id", "period_id"]
     weeks = periods_of(tables["report_periods"], "week")
-    every_row = for_every_period(staff_entries(tables["staff"]), weeks)
+    every_row = for_every_period(staff_entries(tables["staff"], "short_name"), weeks)
     counts = every_row.join(_personal_counts(tables, kpis), keys, "left").fillna(0)
     return _with_rates(counts).select(*keys, "short_name", "label", *_FIGURE_COLUMNS)
 

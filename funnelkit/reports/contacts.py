@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import is_true, latest
+from funnelkit.functions.columns import is_true, latest, present
 from funnelkit.functions.dates import by_end_of, day_of, days_between
 from funnelkit.funnel.codes import DEFAULT_AS_OF
 from funnelkit.funnel.events import RECORD_IDS, current_records
@@ -29,7 +29,7 @@ def detect_renegotiation(
 
     ``flag_agrees`` compares the finding with the hand-entered kind.
     """
-    held = Tables(spark, data_dir)["interviews"].where(HELD.counts()).dropna(subset="candidate_id")
+    held = Tables(spark, data_dir)["interviews"].where(HELD.counts()).where(present("candidate_id"))
     order = ["held_at", "interview_id"]
     interviews = running(
         held.select("candidate_id", *order, "agent_id", "kind"),
@@ -64,7 +64,7 @@ def renegotiation_due_list(
     due = (
         tables["interviews"]
         .where(HELD.counts() & by_end_of("held_at", as_of))
-        .dropna(subset="candidate_id")
+        .where(present("candidate_id"))
         .groupBy("candidate_id")
         .agg(latest("held_at", "interview_id", "agent_id", "source").alias("last"))
         .select(

@@ -8,7 +8,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import quotient, rows_of, total
+from funnelkit.functions.columns import present, quotient, rows_of, total
 from funnelkit.functions.dates import quarter_start
 from funnelkit.funnel.kpis import DEALS
 from funnelkit.operators.joins import salted_join
@@ -62,7 +62,7 @@ def split_points(
         credits.append({"role": role, "agent_id": F.col(agent), "credit": credit})
 
     kept = [name for name in deals.columns if name not in ROLE_AGENTS.values()]
-    priced = deals.dropna(subset="points").withColumn("pool", pool).withColumns(parts)
+    priced = deals.where(present("points")).withColumn("pool", pool).withColumns(parts)
     return priced.select(*kept, "pool", rows_of(credits))
 
 
@@ -117,7 +117,7 @@ def repeat_points(spark: SparkSession, data_dir: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     before = (
-        slots.dropna(subset=opening)
+        slots.where(present(*opening))
         .groupBy(*opening)
         .agg(F.count("*").alias("existing_slots"), F.count_if("filled_by_us").alias("our_slots"))
         .withColumns({name: F.sum(name).over(earlier_days) for name in counts})

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ratio, rows_of, total
+from funnelkit.functions.columns import present, ratio, rows_of, total
 from funnelkit.functions.dates import fiscal_quarter_of, quarter_of, quarter_start
 from funnelkit.funnel.codes import DEFAULT_AS_OF
 from funnelkit.funnel.events import count_of, kpi_events, source_label
@@ -83,7 +83,7 @@ def scorecard_quarters_across(
     )
     # An empty row of no section makes sure of the total block even when nothing is counted.
     padded = counts.unionByName(spark.range(1).select(), allowMissingColumns=True)
-    blocks = total_and_breakdown(padded, [], "section", sums).dropna(subset="section")
+    blocks = total_and_breakdown(padded, [], "section", sums).where(present("section"))
     lines = rows_of(
         {"line": line, "kpi": kpi.name, "counts": F.col(kpi.name)}
         for line, kpi in enumerate(kpis, start=1)

@@ -9,7 +9,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import earliest, ratio, rows_of, total
+from funnelkit.functions.columns import constant, earliest, present, ratio, total
 from funnelkit.functions.criteria import all_of
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.codes import AGENT_ROLE_PREFIX, DEFAULT_AS_OF, SOURCES, TOTAL
@@ -96,19 +96,19 @@ def scorecard_figures(
 
 def one_row_per_kpi(figures: DataFrame) -> DataFrame:
     """The figures in long form: ``line``, ``kpi``, ``heading``, ``detail``, ``unit``, ``value``."""
-    lines = rows_of(
-        {
-            "line": line,
-            "kpi": row.name,
-            "heading": row.heading,
-            "detail": row.detail,
-            "unit": row.unit.value,
-            "value": None if row in PLACEHOLDER_ROWS else F.col(row.name),
-        }
+    labels = [
+        dict(line=line, kpi=row.name, heading=row.heading, detail=row.detail, unit=row.unit)
         for line, row in enumerate(SCORECARD_ROWS, start=1)
+    ]
+    label_type = "array<struct<line int, kpi string, heading string, detail string, unit string>>"
+    values = [F.lit(None) if row in PLACEHOLDER_ROWS else row.name for row in SCORECARD_ROWS]
+    return (
+        figures.select("period_id", "block", F.array(*values).alias("values"))
+        .select("*", F.inline(constant(labels, label_type)))
+        .where((F.col("block") == TOTAL) | (F.col("kpi") != HEADCOUNT))
+        .withColumn("value", F.element_at("values", F.col("line")))
+        .drop("values")
     )
-    belongs = (F.col("block") == TOTAL) | (F.col("kpi") != HEADCOUNT)
-    return figures.select("period_id", "block", lines).where(belongs)
 
 
 def kpis_down_periods_across(
@@ -122,7 +122,7 @@ def kpis_down_periods_across(
         .groupBy(position.alias("position"), "block", "kpi", "heading", "detail", "unit")
         .pivot("period_id", list(period_ids))
         .max("value")
-        .orderBy("position")
+        .sortWithinPartitions("position")
     )
 
 
@@ -169,7 +169,7 @@ def _tallies(tables: Mapping[str, DataFrame], days: DataFrame, exclusions: Exclu
     first_cases = (
         cases.withColumnsRenamed({"candidate_id": "people", "company_id": "companies"})
         .unpivot(["period_id", *described], ["people", "companies"], "population", "party_id")
-        .dropna(subset="party_id")
+        .where(present("party_id"))
         .groupBy("period_id", "population", "party_id")
         .agg(earliest(*described).alias("first"))
         .select("period_id", "population", "first.*")

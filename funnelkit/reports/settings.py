@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import earliest, is_true, label_or, ratio, rows_of, total
+from funnelkit.functions.columns import earliest, is_true, label_or, present, ratio, rows_of, total
 from funnelkit.functions.dates import day_of, days_between, quarter_index, quarter_start
 from funnelkit.funnel.codes import ADS, UNKNOWN
 from funnelkit.funnel.kpis import CASES, IS_NEW_CASE, IS_RENEGOTIATION, NOT_RENEGOTIATION
@@ -37,7 +37,7 @@ def settings_person_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ("setting_id", "set_at", "source", "is_new", "one_sided", "same_quarter")
     return (
         _cases_by_quarter(spark, data_dir)
-        .dropna(subset="candidate_id")
+        .where(present("candidate_id"))
         .groupBy("candidate_id", "quarter_start")
         .agg(F.count("*").alias("cases"), first.alias("first"))
         .select("candidate_id", "quarter_start", "cases", *[f"first.{name}" for name in shown])
@@ -51,7 +51,7 @@ def settings_company_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     first_quarter = F.min("quarter_start").over(Window.partitionBy("company_id"))
     return (
         _cases_by_quarter(spark, data_dir)
-        .dropna(subset="company_id")
+        .where(present("company_id"))
         .groupBy(*keys)
         .agg(
             first.alias("first"),
@@ -81,7 +81,7 @@ def company_development_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_company_quarter = (
         _cases_by_quarter(spark, data_dir)
-        .dropna(subset="company_id")
+        .where(present("company_id"))
         .join(deals_per_setting, "setting_id", "left")
         .groupBy("company_id", "quarter_start")
         .agg(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import constant, ratio
+from funnelkit.functions.columns import constant, present, ratio
 from funnelkit.functions.criteria import within
 from funnelkit.functions.dates import day_of, month_start
 from funnelkit.funnel import kpis as defined
@@ -31,7 +31,7 @@ def month_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     month = ["agent_id", "month_start"]
     return (
         weekly_events(Tables(spark, data_dir), kpis)
-        .dropna(subset="agent_id")
+        .where(present("agent_id"))
         .groupingSets([[*month, "period_id"], month], *month, "period_id")
         .agg((F.grouping("period_id") == 1).alias("is_subtotal"), *map(count_of, kpis))
         .select(

@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import a1
-from funnelkit.functions.columns import rows_of
+from funnelkit.functions.columns import present, rows_of, zero_if_null
 from funnelkit.functions.formulas import own_tab_ranges
+from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.reachability import hops_from_origins
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import ADDRESS, TAB
 
-# Tabs are searched in bands of 4,096 rows; a node packs the row within its band and the column.
-_BAND_BITS = 12
-
 
 def named_rectangles(cells: DataFrame) -> DataFrame:
     """One row per formula cell and range of its own tab that it names, with the range's sides."""
@@ -24,7 +22,7 @@ def named_rectangles(cells: DataFrame) -> DataFrame:
         F.array(*map(coordinate, corners)) for coordinate in (a1.row_of, a1.column_of)
     )
     return (
-        cells.dropna(subset="formula")
+        cells.where(present("formula"))
         .select(*ADDRESS, F.explode(own_tab_ranges("formula")).alias("range"))
         .withColumns({"rows": rows, "columns": columns})
         .select(
@@ -75,17 +73,28 @@ def downstream(edges: DataFrame, origins: DataFrame) -> DataFrame:
     One row per cell and origin (``origin_row``, ``origin_col``) with the fewest ``hops`` between
     them. An origin reaches itself with 0.
     """
+    # A tab is searched whole unless it is huge; then it is cut into bands of rows.
+    huge = HotKeys(edges, TAB, ["row_no"], tolerance=4)
+
+    def as_node(cells: DataFrame, row_no: str, col_no: str, prefix: str = "") -> DataFrame:
+        banded = huge.with_chunks(cells, [row_no]) if huge else cells.withColumn(CHUNK, F.lit(0))
+        return (
+            banded.withColumn(f"{prefix}zone", zero_if_null(CHUNK))
+            .withColumn(f"{prefix}node", F.concat_ws(":", row_no, col_no))
+            .drop(CHUNK, row_no, col_no)
+        )
+
     reached = hops_from_origins(
-        edges.select(*TAB, *_node("on_row", "on_col", "from_"), *_node("row_no", "col_no")),
-        origins.select(*TAB, *_node("row_no", "col_no")),
+        as_node(as_node(edges, "on_row", "on_col", "from_"), "row_no", "col_no"),
+        as_node(origins, "row_no", "col_no"),
         graph=TAB,
     )
     return reached.select(
         *TAB,
-        _row("zone", "node").alias("row_no"),
-        _column("node").alias("col_no"),
-        _row("origin_zone", "origin").alias("origin_row"),
-        _column("origin").alias("origin_col"),
+        F.substring_index("node", ":", 1).cast("long").alias("row_no"),
+        F.substring_index("node", ":", -1).cast("int").alias("col_no"),
+        F.substring_index("origin", ":", 1).cast("long").alias("origin_row"),
+        F.substring_index("origin", ":", -1).cast("int").alias("origin_col"),
         "hops",
     )
 
@@ -97,16 +106,3 @@ def _tile_bits(low: str, high: str) -> Column:
 
 def _tile(coordinate: str, bits: str) -> Column:
     return F.call_function("shiftright", F.col(coordinate), F.col(bits))
-
-
-def _node(row_no: str, col_no: str, prefix: str = "") -> list[Column]:
-    node = F.shiftleft(F.col(col_no).cast("long"), _BAND_BITS) + F.pmod(row_no, 1 << _BAND_BITS)
-    return [F.shiftright(row_no, _BAND_BITS).alias(f"{prefix}zone"), node.alias(f"{prefix}node")]
-
-
-def _row(zone: str, node: str) -> Column:
-    return F.shiftleft(zone, _BAND_BITS) + F.pmod(node, 1 << _BAND_BITS)
-
-
-def _column(node: str) -> Column:
-    return F.shiftright(node, _BAND_BITS).cast("int")

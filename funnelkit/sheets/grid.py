@@ -6,6 +6,7 @@ order its columns in its own way and one tab may be as large as all the others t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -13,6 +14,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.a1 import number_of
 from funnelkit.operators.joins import salted_join
 
 TAB = ("book_id", "sheet")
@@ -22,6 +24,10 @@ ADDRESS = (*ROW, "col_no")
 # The values that a spreadsheet displays for a failed formula.
 ERROR_VALUES = ("#REF!", "#N/A", "#DIV/0!", "#VALUE!", "#NAME?", "#NUM!", "#NULL!", "#ERROR!")
 
+_A1_RANGE = re.compile(
+    r"(?:'((?:[^']|'')*)'|([^'!*]+))(\*)?(?:!([A-Z]*)([0-9]*)(?::([A-Z]*)([0-9]*))?)?"
+)
+
 
 class Render(StrEnum):
     """What to read from a cell: its displayed text, its underlying value, or its formula."""
@@ -72,6 +78,21 @@ class CellRange:
     first_col: int | None = None
     last_col: int | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> CellRange:
+        """A range like ``'my tab'!A2:F``, ``ads!B:D`` or ``ads``; ``matching_*`` is a prefix."""
+        if not (found := _A1_RANGE.fullmatch(text)):
+            raise ValueError(f"{text!r} is not a range in A1 notation")
+        quoted, bare, star, left, top, right, bottom = found.groups()
+        if right is None:
+            right, bottom = left, top
+        return cls(
+            bare or quoted.replace("''", "'"),
+            bool(star),
+            *[int(row) if row else None for row in (top, bottom)],
+            *[number_of(letters) if letters else None for letters in (left, right)],
+        )
+
     @property
     def header_row(self) -> int:
         """The row that names the columns, for those who want a header: the range's first."""

@@ -1,20 +1,23 @@
-"""Publishing headline KPIs as display-ready cells."""
+"""Publishing figures and records as tabs of a stored grid of display-ready cells."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import constant, rows_of
+from funnelkit.functions.columns import constant, is_true, rows_of
 from funnelkit.functions.criteria import all_of
 from funnelkit.functions.formatting import format_day, format_share
-from funnelkit.funnel.codes import SOURCES, TOTAL
+from funnelkit.funnel.codes import DEFAULT_AS_OF, SOURCES, TOTAL
 from funnelkit.funnel.events import count_of, kpi_events
 from funnelkit.funnel.kpis import BOOKED, CASES, DEALS, HEADLINE_CRITERIA
+from funnelkit.operators.business_days import quarter_ordinal_on, with_quarter_ordinal
 from funnelkit.operators.periods import axis, join_periods, periods_of
-from funnelkit.operators.records import stack
+from funnelkit.operators.records import no_rows, stack
+from funnelkit.sheets.frames import table_as_cells
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, Tables
 
@@ -31,6 +34,16 @@ _LINES = {
 }
 _FIRST_ROW = 4
 _FIRST_COLUMN = 4
+_SETTINGS_TAB = (
+    "setting_id",
+    "staff_class",
+    "source",
+    "interview_at",
+    "set_at",
+    "kind",
+    "valid",
+    "sides",
+)
 
 
 def headline_cells(tables: Mapping[str, DataFrame], sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -84,13 +97,39 @@ def publish_scorecard_cells(
     Counts are plain digits, rates are percentages, and a rate without a divisor is a dash. The tab
     is replaced as a whole; the grid's other tabs stay.
     """
-    store = Store(spark, out_dir)
     cells = headline_cells(Tables(spark, data_dir), sources)
-    absent = F.lit(None).cast("string")
-    tab = cells.withColumns(
-        {"book_id": F.lit(book_id), "sheet": F.lit(sheet), "raw": absent, "formula": absent}
+    return publish_tab(Store(spark, out_dir), cells, book_id, sheet)
+
+
+def publish_settings_tab(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    book_id: int = 1,
+    sheet: str = "settings",
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Publish all settings as the data tab that a workbook's own formulas count from.
+
+    Beside the recorded columns it shows what formulas cannot easily work out: whether a setting
+    lies within the same number of business days of its quarter as ``as_of`` does.
+    """
+    tables = Tables(spark, data_dir)
+    periods = tables["report_periods"]
+    in_cut = is_true(F.col("ordinal") <= quarter_ordinal_on(as_of, periods))
+    settings = with_quarter_ordinal(tables["negotiations"], "set_at", periods, "ordinal").select(
+        *_SETTINGS_TAB, in_cut.cast("int").alias("same_business_day")
     )
-    store.replace_partitions(GRID_TABLE, tab, ["book_id", "sheet"])
+    cells = table_as_cells(settings, order=["set_at", "setting_id"])
+    return publish_tab(Store(spark, out_dir), cells, book_id, sheet)
+
+
+def publish_tab(store: Store, cells: DataFrame, book_id: int, sheet: str) -> DataFrame:
+    """Replace one tab of the stored grid with ``cells``, and return them as stored."""
+    tab = cells.withColumns({"book_id": F.lit(book_id), "sheet": F.lit(sheet)})
+    with_all_columns = stack([no_rows(store.spark, SCHEMAS["sheet_cells"]), tab])
+    store.replace_partitions(GRID_TABLE, with_all_columns, ["book_id", "sheet"])
     grid = store.read(GRID_TABLE, SCHEMAS["sheet_cells"])
     is_tab = (F.col("book_id") == book_id) & (F.col("sheet") == sheet)
     return grid.where(is_tab).select(*cells.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.a1 import letters_of
-from funnelkit.functions.columns import blank_to_null, rows_of
+from funnelkit.functions.columns import blank_to_null, present, rows_of
 from funnelkit.functions.parsing import parse_decimal
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
@@ -111,7 +111,7 @@ def stack_ranges(
         hot=HotKeys(body, ["book_id"], order),
     )
     shown = ["book_id", "position", *order, "header", *names.values()]
-    return rows.dropna(subset="row_no").select(shown)
+    return rows.where(present("row_no")).select(shown)
 
 
 def sheet_ranges_stack(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import blank_to_null
+from funnelkit.functions.columns import blank_to_null, present
 from funnelkit.funnel.codes import TOTAL
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
@@ -59,7 +59,7 @@ def kpi_rows(cells: DataFrame, *, with_formula: bool = False) -> DataFrame:
     hot = hot_books(scorecard_cells(cells))
     rows = running(labelled_rows(cells), ["book_id"], ["row_no"], maxima={"above": titled}, hot=hot)
     return checkpoint(
-        rows.dropna(subset="block")
+        rows.where(present("block"))
         .withColumn("heading", F.col("above.title"))
         .fillna("", KPI)
         .select("book_id", "row_no", "block", *KPI, *(["formula"] if with_formula else []))

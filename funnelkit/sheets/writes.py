@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import blank_to_null, zero_if_null
+from funnelkit.functions.columns import blank_to_null, present, zero_if_null
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
@@ -39,7 +39,7 @@ def placed_values(requests: DataFrame) -> DataFrame:
     return (
         requests.select(*ADDRESS, "write_id", F.posexplode("cell_rows").alias("down", "values"))
         .select(*ADDRESS, "write_id", "down", F.posexplode("values").alias("across", "value"))
-        .dropna(subset="value")
+        .where(present("value"))
         .select(
             *TAB,
             (F.col("row_no") + F.col("down")).alias("row_no"),
@@ -62,7 +62,7 @@ def edits_of(requests: DataFrame) -> DataFrame:
 def overlay(cells: DataFrame, edits: DataFrame) -> DataFrame:
     """The cells that remain after the edits; those left untouched have no ``write_id``."""
     untouched = cells.join(edits, list(ADDRESS), "left_anti")
-    written = edits.dropna(subset="formatted").select(*ADDRESS, "formatted", "write_id")
+    written = edits.where(present("formatted")).select(*ADDRESS, "formatted", "write_id")
     return stack([untouched, written])
 
 
@@ -80,7 +80,7 @@ def anchor_appends(requests: DataFrame, heights: DataFrame) -> DataFrame:
         sums={"bottom": F.coalesce("height", _list_count())},
         hot=HotKeys(requests, TAB, ["write_id"]),
     )
-    return queue.dropna(subset="write_id").withColumns(_append_anchor(F.col("bottom")))
+    return queue.where(present("write_id")).withColumns(_append_anchor(F.col("bottom")))
 
 
 def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
         name: F.when(is_append, value).otherwise(F.col(name))
         for name, value in _append_anchor(bottom).items()
     }
-    return queue.dropna(subset="write_id").withColumns(anchor).select(*requests.columns)
+    return queue.where(present("write_id")).withColumns(anchor).select(*requests.columns)
 
 
 def sheet_block_overwrite(
@@ -136,7 +136,7 @@ def sheet_rows_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     added = placed_values(anchor_appends(requests, tab_heights(cells))).where(F.col("value") != "")
     grid = stack([cells, added.withColumnRenamed("value", "formatted")])
     stored = Store(spark, out_dir).replace("appended_cells", grid)
-    return stored.where(F.col("write_id").isNotNull()).select(*ADDRESS, "formatted", "write_id")
+    return stored.where(present("write_id")).select(*ADDRESS, "formatted", "write_id")
 
 
 def sheet_cell_patch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -178,7 +178,7 @@ def sheet_cell_patch(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _accepted(store: Store, writes: DataFrame, action: str, fault: Column) -> DataFrame:
     """The sound requests of one action. The others are stored with their fault as ``reason``."""
     requests = writes.where(F.col("action") == action)
-    rejected = requests.withColumn("reason", fault).dropna(subset="reason")
+    rejected = requests.withColumn("reason", fault).where(present("reason"))
     store.replace(f"rejected_{action}_requests", rejected)
     return requests.where(fault.isNull())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions import a1
+from funnelkit.functions.columns import present
 from funnelkit.sources.store import Store
 
 CELL_TABLE = "sheet_cells"
@@ -73,6 +74,6 @@ def ingest_exports(
     )
     parsed = parse_documents(documents)
     store.replace(
-        QUARANTINE_TABLE, parsed.dropna(subset="reason").select("file", "document", "reason")
+        QUARANTINE_TABLE, parsed.where(present("reason")).select("file", "document", "reason")
     )
     return store.replace(CELL_TABLE, cells_of(parsed))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelkit.functions.columns import present
 from funnelkit.functions.dates import day_of, days_between
 from funnelkit.funnel.kpis import CASES, MATCHINGS
 from funnelkit.operators.hot_keys import HotKeys
@@ -63,12 +64,12 @@ def follow_conversions(
 
 
 def _completed_in(batch: int, halves: DataFrame, within_days: int) -> DataFrame:
-    of_settings = halves.where(F.col("set_at").isNotNull())
+    of_settings = halves.where(present("set_at"))
     settings = of_settings.groupBy("setting_id", "matching_id", "set_at").agg(
         F.min("batch").alias("setting_batch")
     )
     matchings = (
-        halves.where(F.col("requested_at").isNotNull())
+        halves.where(present("requested_at"))
         .groupBy("matching_id", "agent_id", "requested_at")
         .agg(F.min("batch").alias("matching_batch"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import zero_if_null
+from funnelkit.functions.columns import present, zero_if_null
 from funnelkit.funnel.kpis import OUTREACH
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
@@ -39,7 +39,7 @@ def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame
     )
     reaches_plan = F.col("sent") == F.col("planned")
     return (
-        timeline.dropna(subset="created_at")
+        timeline.where(present("created_at"))
         .groupBy(*_KEYS, "month_start")
         .agg(
             F.count("*").alias("sent"),
@@ -69,7 +69,7 @@ def follow_outreach_progress(
         .agg(F.sum("planned").alias("planned"))
     )
     arrivals = read_arrivals(spark, landing_dir or data_dir, "outreach", files_per_batch)
-    sends = arrivals.select("outreach_id", "agent_id", "created_at").dropna()
+    sends = arrivals.where(present("agent_id", "created_at")).select("agent_id", *_ORDER)
     ledger = Ledger(store, "outreach_sends", sends.schema, "created_at")
 
     def apply_batch(rows: DataFrame, batch: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import earliest
+from funnelkit.functions.columns import earliest, present
 from funnelkit.functions.dates import quarter_start
 from funnelkit.funnel.events import source_label
 from funnelkit.funnel.kpis import CASES, NOT_RENEGOTIATION
@@ -49,7 +49,7 @@ def follow_people_set(
     cases = (
         read_arrivals(spark, landing_dir or data_dir, "negotiations", files_per_batch)
         .where(CASES.counts())
-        .dropna(subset="candidate_id")
+        .where(present("candidate_id"))
         .select("candidate_id", quarter_start("set_at").alias("quarter_start"), *_DESCRIPTION)
     )
     ledger = Ledger(store, "people_cases", cases.schema, "quarter_start")

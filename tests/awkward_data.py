@@ -54,7 +54,7 @@ _PERIODS = [
     period("h4", "holiday", "2026-02-20", "2026-02-10"),
 ]
 
-# Rows lie on both sides of the borders at which formula searches are cut.
+# Runs of neighbouring rows with wide gaps between them.
 _ROW_NOS = [*range(1, 26), *range(4090, 4102), 8192, 20000, 20001]
 _CELL_TEXTS = [
     *["", " ", "1", "2", "3", "007", " 12 ", "-5", "12\n", "１２", "1.5", "-0.50", "1e3", "-"],

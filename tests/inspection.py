@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Some jobs write from several threads, and there is only one standard output to redirect.
+_PRINTING = threading.Lock()
+
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
 

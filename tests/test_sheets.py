@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from funnelkit.audits import date_bounds
 from funnelkit.audits.error_cells import trace_error_origins
 from funnelkit.errors import CheckFailed
+from funnelkit.functions.dates import day_of
+from funnelkit.functions.parsing import parse_serial
+from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.reports.scorecard import Exclusions, one_row_per_kpi, productivity_scorecard
 from funnelkit.sheets import publishing, reading, scorecard_repair, writes
 from funnelkit.sheets.formula_drafts import draft_missing_formulas
-from funnelkit.sheets.grid import ADDRESS, CellRange
+from funnelkit.sheets.frames import ranges_as_table, table_as_cells
+from funnelkit.sheets.grid import ADDRESS, CellRange, Render
 from funnelkit.sheets.scorecard_repair import backfill_scorecard_kpis, complete_scorecard_layout
 from funnelkit.sheets.typed import sheet_typed_ingest
 from funnelkit.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import FOURTH_QUARTER, tab
+from tests.inspection import session_settings
 
 CELL_COLUMNS = [*ADDRESS, "formatted", "raw", "formula"]
 
@@ -43,6 +48,55 @@ def test_a_range_may_start_anywhere_or_be_empty(spark, tables_with):
     assert reading.sheet_range_read(spark, data_dir, area=CellRange("absent")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("text", "area"),
+    [
+        ("ads", CellRange("ads")),
+        ("'it''s!'!B2:AA", CellRange("it's!", first_row=2, first_col=2, last_col=27)),
+        ("matching_*!A:F", CellRange("matching_", is_prefix=True, first_col=1, last_col=6)),
+        ("ads!3:5", CellRange("ads", first_row=3, last_row=5)),
+        ("ads!C4", CellRange("ads", first_row=4, last_row=4, first_col=3, last_col=3)),
+    ],
+)
+def test_ranges_can_be_written_in_a1_notation(text, area):
+    assert CellRange.parse(text) == area
+
+
+def test_one_workbooks_ranges_take_their_names_from_the_last_header(spark, tables_with):
+    tabs = [
+        *tab("old", [["a", "b"], ["1", "2"]]),
+        *tab("new", [[], [None, "No.", None, "no.", "row_no"], ["x", "3", "4", "", "5", "6"]]),
+        *tab("new", [["other"], ["book"]], book_id=2),
+    ]
+    cells = read_table(spark, tables_with(sheet_cells=tabs), "sheet_cells")
+    rows = ranges_as_table(cells, 1, ["old", "new!B2:Z"])
+    assert rows.columns == ["range_no", "row_no", "No.", "C", "no._2", "row_no_2", "F"]
+    assert_rows(rows, [(1, 2, "1", "2", None, None, None), (2, 3, "3", "4", None, "5", "6")])
+    assert ranges_as_table(cells, 1, ["old!1:1"]).columns == ["range_no", "row_no", "a", "b"]
+    assert ranges_as_table(cells, 1, ["absent"]).isEmpty()
+
+
+def test_a_table_survives_being_published_and_read_back(spark, store, awkward_dir):
+    deals = read_table(spark, awkward_dir, "deals")
+    shown = deals.select("deal_id", "closed_at", day_of("closed_at").alias("day"), "cross_division")
+    publishing.publish_tab(store, table_as_cells(shown, ["deal_id"], top=3, left=2), 9, "deals")
+    grid = store.read(publishing.GRID_TABLE)
+    back = ranges_as_table(grid, 9, ["deals!B3:E"], Render.UNFORMATTED_VALUE).select(
+        F.col("row_no") - 3,
+        F.col("deal_id").cast("long"),
+        parse_serial("closed_at"),
+        day_of(parse_serial("day")),
+        F.col("cross_division") == "TRUE",
+    )
+    assert_rows(
+        back,
+        [
+            (key, key, time and time.replace(microsecond=0), *rest)
+            for key, time, *rest in rows_of(shown)
+        ],
+    )
+
+
 def test_displayed_values_are_the_default_rendering(spark, tables_with):
     cell = {"formatted": "50%", "raw": "0.5", "formula": "=1/2"}
     cells = read_table(spark, tables_with(sheet_cells=tab("t", [[cell]])), "sheet_cells")
@@ -135,14 +189,16 @@ def test_one_rewrite_repairs_all_3626_formulas_and_a_second_nothing(spark, store
     assert date_bounds.rewrite_inclusive_bounds(spark, repaired_dir).isEmpty()
 
 
-def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_with):
+@pytest.mark.parametrize("task_rows", ["50000", "700"], ids=["whole", "in bands"])
+def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_with, task_rows):
     formulas = ['=countifs(t!B:B,"<="&end)', *[f"=A{row}" for row in range(1, 10_000)]]
     lines = [[{"formatted": "#REF!", "formula": formula}] for formula in formulas]
     lines[0].append({"formatted": "#REF!", "formula": "=sum(A9000:XFD999999999999)"})
     data_dir = tables_with(sheet_cells=tab("t", lines))
     expected = [(1, 2, 9000), *[(row, 1, row - 1) for row in range(1, 10_001)]]
     for job in (trace_error_origins, date_bounds.inclusive_bound_impact):
-        assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
+        with session_settings(spark, {HOT_KEY_ROWS: task_rows}):
+            assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
 
 
 @pytest.fixture
