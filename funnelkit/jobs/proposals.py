@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import blank_to_null, is_true
 from funnelkit.operators.hot_keys import CHUNK, HotKeys
+from funnelkit.operators.records import stack
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables, check_schema
 
@@ -38,15 +39,21 @@ def merge_proposals(store: Store, load: DataFrame, load_no: int) -> DataFrame:
     rows = load.select(
         "proposal_id", *_STATE_COLUMNS, number.alias("first_load"), number.alias("last_load")
     )
-    if store.has(PROPOSAL_TABLE):
-        rows = rows.unionByName(store.read(PROPOSAL_TABLE, rows.schema))
+    stored = store.read_or_empty(PROPOSAL_TABLE, rows.schema)
+    # A load mostly holds recent ids; stored rows outside its range are copied without a shuffle.
+    lowest, highest = load.agg(F.min("proposal_id"), F.max("proposal_id")).first()
+    may_change = F.col("proposal_id").between(lowest or 0, highest or 0)
     precedence = F.struct("version", -F.col("last_load"))
-    merged = rows.groupBy("proposal_id").agg(
-        F.max_by(F.struct(*_STATE_COLUMNS, "last_load"), precedence).alias("kept"),
-        F.min("first_load").alias("first_load"),
+    merged = (
+        stack([rows, stored.where(may_change)])
+        .groupBy("proposal_id")
+        .agg(
+            F.max_by(F.struct(*_STATE_COLUMNS, "last_load"), precedence).alias("kept"),
+            F.min("first_load").alias("first_load"),
+        )
+        .select("proposal_id", "first_load", "kept.*")
     )
-    flat = merged.select("proposal_id", "first_load", "kept.*")
-    return store.add_version(PROPOSAL_TABLE, flat.select(*rows.columns))
+    return store.add_version(PROPOSAL_TABLE, stack([stored.where(~may_change), merged]))
 
 
 def load_proposals(

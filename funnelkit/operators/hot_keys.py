@@ -56,39 +56,48 @@ class HotKeys:
         # Fetched, so that both sides of a join and every retried task see the same list.
         fetched = heaviest.toArrow()
         self._table = spark.createDataFrame(fetched, heaviest.schema) if fetched.num_rows else None
-        self._cut_columns = len(order)
-        if self and order:
+        self._cut_type = ArrayType(rows.select(*order).schema) if self and order else None
+        self._cuts: list[dict] = []
+        if self._cut_type:
             tasks = sum(fetched["_tasks"].to_pylist())
+            # Aim a little below the bound, since a sample's size varies.
             cuts_per_task = min(_CUTS_PER_TASK, 0.9 * _MAX_PIECES / tasks)
             self._cuts = self._sample_cuts(rows, order, min(1.0, cuts_per_task / task_rows))
 
     def __bool__(self) -> bool:
         return self._table is not None
 
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._joined(rows, "left_semi")
+
     def with_salts(self, rows: DataFrame) -> DataFrame:
         """Add :data:`SALTS`: how many tasks the row's key needs, 1 unless it is hot."""
-        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self._aliases.items()]
         salts = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_PIECES))
-        marked = rows.join(F.broadcast(self._table), same_key, "left")
-        return marked.select(*rows.columns, salts.alias(SALTS))
+        return self._joined(rows, "left").select(*rows.columns, salts.alias(SALTS))
 
     def with_chunks(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add :data:`CHUNK`: a number that never decreases along ``order``, null unless hot.
 
         ``order`` must start with columns of the same types as those that the cuts came from.
         """
-        place = F.struct(*order[: self._cut_columns])
+        cuts = F.sort_array(constant(self._cuts, self._cut_type))
+        place = F.struct(*order[: len(self._cut_type.elementType)])
 
         def advance(passed: Column, step: Column) -> Column:
-            is_past = F.get(self._cuts, passed + step - 1) <= place
+            is_past = F.get(cuts, passed + step - 1) <= place
             return F.when(is_past, passed + step).otherwise(passed)
 
-        halving_steps = [_MAX_PIECES >> shift for shift in range(1, _MAX_PIECES.bit_length())]
+        # A binary search for the number of cuts at or before the row.
+        halving_steps = [1 << power for power in reversed(range(len(self._cuts).bit_length()))]
         cuts_passed = F.aggregate(constant(halving_steps, "array<int>"), F.lit(0), advance)
         chunk = F.when(F.col(SALTS) > 1, cuts_passed)
         return self.with_salts(rows).withColumn(CHUNK, chunk).drop(SALTS)
 
-    def _sample_cuts(self, rows: DataFrame, order: Sequence[str], fraction: float) -> Column:
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in self._aliases.items()]
+        return rows.join(F.broadcast(self._table), same_key, how)
+
+    def _sample_cuts(self, rows: DataFrame, order: Sequence[str], fraction: float) -> list[dict]:
         sample = rows.select(*self._aliases, *order).sample(fraction=fraction, seed=1)
-        cuts = self.with_salts(sample).where(F.col(SALTS) > 1).select(*order).limit(_MAX_PIECES)
-        return F.sort_array(constant(cuts.toArrow().to_pylist(), ArrayType(cuts.schema)))
+        return self.among(sample).select(*order).limit(_MAX_PIECES).toArrow().to_pylist()

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import ColumnOrName, constant, present
+from funnelkit.functions.columns import ColumnOrName, constant
 from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.session import checkpoint
 
@@ -44,12 +44,13 @@ def running(
 
     last_row = 0 if include_current else -1
     hot = HotKeys(rows, keys, order) if hot is None else hot
+    valued = rows.withColumns(values)
     if not hot:
-        return accumulated(rows.withColumns(values), [*keys], [*order], last_row)
+        return accumulated(valued, [*keys], [*order], last_row)
 
-    chunked = hot.with_chunks(rows, order).withColumns({**values, "_is_row": F.lit(True)})
+    chunked = hot.with_chunks(valued, order).withColumn("_is_row", F.lit(True))
     summaries = (
-        chunked.where(present(CHUNK))
+        hot.with_chunks(hot.among(valued), order)
         .groupBy(*keys, CHUNK)
         .agg(*[each.alias(name) for name, each in combined.items()])
     )

@@ -20,9 +20,9 @@ from funnelkit.funnel.kpis import (
     Kpi,
 )
 from funnelkit.funnel.staff import staff_entries, with_units
-from funnelkit.funnel.weeks import weekly_events
+from funnelkit.funnel.weeks import report_weeks, weekly_events
 from funnelkit.operators.metrics import ALL
-from funnelkit.operators.periods import for_every_period, periods_of
+from funnelkit.operators.periods import for_every_period
 from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
 from funnelkit.sources.store import Store
@@ -46,18 +46,17 @@ _FIGURE_COLUMNS = [
 ]
 
 
-def weekly_plans(tables: Mapping[str, DataFrame]) -> DataFrame:
+def weekly_plans(plans: DataFrame, weeks: DataFrame) -> DataFrame:
     """The plan rows of the weekly KPIs, with their week's ``period_id`` and value as ``planned``.
 
     Plans name a week by its exact label and year, not by dates.
     """
-    weeks = periods_of(tables["report_periods"], "week").select(
+    names = weeks.select(
         "period_id", F.col("label").alias("period_label"), F.year("start_date").alias("plan_year")
     )
     return (
-        tables["kpi_plans"]
-        .where(F.col("kpi").isin(_COUNTS))
-        .join(weeks, ["period_label", "plan_year"])
+        plans.where(F.col("kpi").isin(_COUNTS))
+        .join(names, ["period_label", "plan_year"])
         .withColumn("planned", zero_if_null("plan_value"))
     )
 
@@ -65,7 +64,7 @@ def weekly_plans(tables: Mapping[str, DataFrame]) -> DataFrame:
 def person_report(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KPIS) -> DataFrame:
     """An actual and a plan column for each count and rate, for every listed agent and week."""
     keys = ["agent_id", "period_id"]
-    weeks = periods_of(tables["report_periods"], "week")
+    weeks = report_weeks(tables["report_periods"])
     every_row = for_every_period(staff_entries(tables["staff"], "short_name"), weeks)
     counts = every_row.join(_personal_counts(tables, kpis), keys, "left").fillna(0)
     return _with_rates(counts).select(*keys, "short_name", "label", *_FIGURE_COLUMNS)
@@ -100,7 +99,7 @@ def unit_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KP
     of_members = with_units(per_agent, tables["staff"], "team", "section").select("*", levels)
     is_company = F.col("level") == "company"
     of_units = (
-        weekly_plans(tables)
+        weekly_plans(tables["kpi_plans"], report_weeks(tables["report_periods"]))
         .withColumnRenamed("owner_level", "level")
         .where(F.col("level").isin(*_LEVELS))
         .withColumn("unit", F.when(is_company, ALL).otherwise(label_or("unit", UNASSIGNED)))
@@ -144,7 +143,8 @@ def _personal_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> Da
     """Events and personal plan rows are stacked, so a single aggregation pairs them up."""
     keys = ["agent_id", "period_id"]
     actuals = weekly_events(tables, kpis).select(*keys, "kpi", F.lit(1).alias("actual"))
-    plans = weekly_plans(tables).where(F.col("owner_level") == "person")
+    personal = tables["kpi_plans"].where(F.col("owner_level") == "person")
+    plans = weekly_plans(personal, report_weeks(tables["report_periods"]))
     return (
         stack([actuals, plans.select(*keys, "kpi", "planned")])
         .groupBy(*keys)

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # Jobs add no code of their own to the JVM, and generated classes load faster without this.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the wide reports' planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,19 +78,14 @@ class TouchedMonths:
     def __init__(self, rows: DataFrame, time: str, periods: DataFrame) -> None:
         # The calendar bounds the number of distinct days, however many rows there are.
         days = [day for (day,) in rows.select(day_of(time)).dropna().distinct().collect()]
-        weeks = report_weeks(periods)
-        listed = axis(weeks)
-        self.months = {
-            week.month_start
-            for week in listed
-            if any(week.start_date <= day <= week.end_date for day in days)
-        }
-        self._weeks = weeks.where(F.col("month_start").isin(self.months))
-        self._last_days = dict.fromkeys(self.months, date.min)
-        for week in listed:
-            if week.month_start in self.months:
-                month = week.month_start
-                self._last_days[month] = max(self._last_days[month], week.end_date)
+        all_weeks = report_weeks(periods)
+        self._last_days: dict[date, date] = {}
+        for month, of_month in groupby(axis(all_weeks), lambda week: week.month_start):
+            spans = [(week.start_date, week.end_date) for week in of_month]
+            if any(first <= day <= last for first, last in spans for day in days):
+                self._last_days[month] = max(last for _, last in spans)
+        self.months = list(self._last_days)
+        self.weeks = all_weeks.where(F.col("month_start").isin(self.months))
 
     def place(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows that fall in these months, once per week, with the week's columns.
@@ -98,4 +94,4 @@ class TouchedMonths:
         """
         ranges = [within(time, first, last).holds() for first, last in self._last_days.items()]
         nearby = rows.where(reduce(operator.or_, ranges, F.lit(False)))
-        return join_periods(nearby, time, self._weeks)
+        return join_periods(nearby, time, self.weeks)

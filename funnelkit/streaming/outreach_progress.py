@@ -31,7 +31,7 @@ def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame
     undated first row, which spares a join that would gather a busy agent's week in one task.
     """
     timeline = running(
-        stack([sends, plans]),
+        stack([sends, plans.groupBy(*_KEYS).agg(F.sum("planned").alias("planned"))]),
         _KEYS,
         _ORDER,
         sums={"sent": F.col("created_at").isNotNull().cast("int"), "planned": F.col("planned")},
@@ -62,11 +62,8 @@ def follow_outreach_progress(
     ``reached_at`` goes by when offers were sent, so a late row can move it back.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    plans = (
-        weekly_plans(tables)
-        .where((F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name))
-        .groupBy(*_KEYS)
-        .agg(F.sum("planned").alias("planned"))
+    plan_rows = tables["kpi_plans"].where(
+        (F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name)
     )
     arrivals = read_arrivals(spark, landing_dir or data_dir, "outreach", files_per_batch)
     sends = arrivals.where(present("agent_id", "created_at")).select("agent_id", *_ORDER)
@@ -77,6 +74,7 @@ def follow_outreach_progress(
         touched = TouchedMonths(arrived, "created_at", tables["report_periods"])
         known = touched.place(ledger.rows(), "created_at")
         once_each = known.select(*sends.columns, "period_id", "month_start").distinct()
+        plans = weekly_plans(plan_rows, touched.weeks)
         progress = plan_progress(once_each, plans, HotKeys(known, _KEYS, _ORDER))
         store.replace_partitions(PROGRESS_TABLE, progress, ["month_start"])
 

@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Realistic tables with enough history to judge a forecast."""
+    """Realistic tables with enough history to measure a forecast by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
