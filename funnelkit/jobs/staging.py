@@ -11,7 +11,7 @@ from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.session import concurrently
-from funnelkit.sources.store import Store
+from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import ROW_TAG, SCHEMAS, Tables, with_row_tags
 
 # The time by which each extract is filed.
@@ -86,7 +86,8 @@ def stage_funnel_extracts(
 
     def stage(extract_rows: tuple[str, DataFrame]) -> DataFrame:
         extract, rows = extract_rows
-        stored = store.replace(f"staging/{extract}", rows, partition_by=["area", "event_month"])
+        folders = ["area", "event_month"]
+        stored = store.replace(f"staging/{extract}", gathered(rows, *folders), folders)
         return stored.select(F.lit(extract).alias("table_name"), "outcome", "event_month")
 
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.funnel.kpis import WEEKLY_KPIS, Kpi
 from funnelkit.funnel.weeks import count_weekly, weekly_events
-from funnelkit.sources.store import Store
+from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import Tables
 
 KPI_TABLE = "weekly_kpis"
@@ -26,5 +26,5 @@ def kpi_refresh(
     The whole table is replaced, so reruns never double a count, leftovers of a stopped run vanish,
     and a month that has lost all its rows is gone.
     """
-    counts = count_weekly(weekly_events(Tables(spark, data_dir), kpis))
+    counts = gathered(count_weekly(weekly_events(Tables(spark, data_dir), kpis)), "month_start")
     return Store(spark, out_dir).replace(KPI_TABLE, counts, partition_by=["month_start"])

@@ -41,29 +41,35 @@ def split_points(
     _check_shares(shares)
     _check_shares(cross_division_shares)
     pool = (F.col("points") * F.coalesce("contract_factor", F.lit(1))).cast("long")
-    hundreds, units = quotient(F.abs("pool"), 100), F.abs("pool") % 100
-    parts = {}
-    for role in ROLE_AGENTS:
+    # Hundreds are shared out apart from the rest, so that no product can overflow.
+    amounts = {"hundreds": quotient(F.abs("pool"), 100), "rest": F.abs("pool") % 100}
+    parts, roles = {}, []
+    for place, (role, agent) in enumerate(ROLE_AGENTS.items()):
         across = F.when(F.col("cross_division"), cross_division_shares[role])
         percent = across.otherwise(shares[role])
-        parts[f"{role}_whole"] = hundreds * percent + quotient(units * percent, 100)
-        parts[f"{role}_dropped"] = units * percent % 100
-
-    left_over = F.abs("pool") - sum(F.col(f"{role}_whole") for role in ROLE_AGENTS)
-    claims = {
-        role: F.col(f"{role}_dropped") * len(ROLE_AGENTS) - place
-        for place, role in enumerate(ROLE_AGENTS)
-    }
-    credits = []
-    for role, agent in ROLE_AGENTS.items():
-        stronger_claims = sum((claim > claims[role]).cast("int") for claim in claims.values())
-        amount = F.col(f"{role}_whole") + (stronger_claims < left_over).cast("int")
-        credit = F.when(F.col("pool") < 0, -amount).otherwise(amount)
-        credits.append({"role": role, "agent_id": F.col(agent), "credit": credit})
-
-    kept = [name for name in deals.columns if name not in ROLE_AGENTS.values()]
-    priced = deals.where(present("points")).withColumn("pool", pool).withColumns(parts)
-    return priced.select(*kept, "pool", rows_of(credits))
+        of_rest = F.col("rest") * percent
+        parts[f"{role}_whole"] = F.col("hundreds") * percent + quotient(of_rest, 100)
+        parts[f"{role}_claim"] = of_rest % 100 * len(ROLE_AGENTS) - place
+        own_parts = {part: F.col(f"{role}_{part}") for part in ("whole", "claim")}
+        roles.append({"role": role, "role_agent": F.col(agent), **own_parts})
+
+    left_over = F.abs("pool") - sum(role["whole"] for role in roles)
+    stronger_claims = sum((role["claim"] > F.col("claim")).cast("int") for role in roles)
+    amount = F.col("whole") + (stronger_claims < left_over).cast("int")
+    return (
+        deals.where(present("points"))
+        .withColumn("pool", pool)
+        .withColumns(amounts)
+        .withColumns(parts)
+        .select("*", rows_of(roles))
+        .select(
+            *[name for name in deals.columns if name not in ROLE_AGENTS.values()],
+            "pool",
+            "role",
+            F.col("role_agent").alias("agent_id"),
+            (amount * F.signum("pool").cast("int")).alias("credit"),
+        )
+    )
 
 
 def allocate_credit(

@@ -144,11 +144,16 @@ class Store:
         return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
 
 
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring each folder's rows together before writing a table that has many folders.
+
+    Otherwise every task writes a small file into each. A large folder is still split among tasks.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
 def _write(
     rows: DataFrame, folder: str, mode: str, partition_by: Sequence[str] = (), **options: str
 ) -> None:
-    if partition_by:
-        # Gathers each folder's rows into few files, yet splits a large folder among many tasks.
-        rows = rows.hint("rebalance", *partition_by)
     unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.options(**options).parquet(folder, mode, partitionBy=list(partition_by) or None)

@@ -18,7 +18,7 @@ from funnelkit.funnel.kpis import WEEKLY_KPIS
 from funnelkit.funnel.weeks import count_weekly
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
-from funnelkit.sources.store import Store
+from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import ROW_TAG, read_table, with_row_tags
 from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arrivals
 
@@ -59,7 +59,7 @@ def follow_weekly_kpis(
         retracted = retractions.record(_retractions(known, arrived), batch)
         touched = TouchedMonths(stack([arrived, retracted]), "day", periods)
         standing = _last_words(stack([known, retracted])).where("counts")
-        counts = count_weekly(touched.place(standing, "day"))
+        counts = gathered(count_weekly(touched.place(standing, "day")), "month_start")
         store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], touched.months)
 
     drain(entries, store, LIVE_KPI_TABLE, apply_batch)

@@ -11,7 +11,7 @@ from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
 from funnelkit.plans.weekly import weekly_plans
-from funnelkit.sources.store import Store
+from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import Tables
 from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arrivals
 
@@ -76,7 +76,7 @@ def follow_outreach_progress(
         once_each = known.select(*sends.columns, "period_id", "month_start").distinct()
         plans = weekly_plans(plan_rows, touched.weeks)
         progress = plan_progress(once_each, plans, HotKeys(known, _KEYS, _ORDER))
-        store.replace_partitions(PROGRESS_TABLE, progress, ["month_start"])
+        store.replace_partitions(PROGRESS_TABLE, gathered(progress, "month_start"), ["month_start"])
 
     drain(sends, store, PROGRESS_TABLE, apply_batch)
     return store.read_or_empty(PROGRESS_TABLE, _SCHEMA).drop("month_start")

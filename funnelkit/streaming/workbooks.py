@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.sheets.grid import ADDRESS
 from funnelkit.sheets.writes import anchor_mixed_requests, edits_of, overlay, tab_heights
-from funnelkit.sources.store import Store
+from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import SCHEMAS, read_table
 from funnelkit.streaming.arrivals import Ledger, drain, read_arrivals
 
@@ -62,7 +62,7 @@ def follow_sheet_writes(
         known = ledger.rows().where(F.col("shelf").isin([shelf for (shelf,) in touched]))
         edits = edits_of(anchor_mixed_requests(known.drop("batch").distinct(), heights))
         shelved = edits.select(*ADDRESS, "formatted", "write_id", _shelf(shelves))
-        store.replace_partitions(EDITS, shelved, ["shelf"])
+        store.replace_partitions(EDITS, gathered(shelved, "shelf"), ["shelf"])
 
     drain(requests, store, "live_workbooks", apply_batch)
     return store.read_or_empty(EDITS, _EDITS_SCHEMA).drop("shelf")

@@ -22,8 +22,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -45,13 +44,17 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    found = result.toArrow()
+    found = _as_arrow(result)
     assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
     assert_rows(found, rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

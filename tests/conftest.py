@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.getActiveSession() or build_session("tests", "local[4]", settings)
+    session = SparkSession.getActiveSession() or build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

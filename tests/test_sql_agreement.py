@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import funnelkit
 from funnelkit.catalog import JOBS
+from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from tests.comparison import assert_same_table, run_sql
 
+FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
+
 
 def sql_file(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
@@ -20,28 +24,40 @@ def sql_file(job: Callable) -> Path:
 STATED = [name for name, job in JOBS.items() if sql_file(job).exists()]
 
 
-def assert_agrees(spark, name: str, data_dir: str, *, has_rows: bool) -> None:
-    expected = run_sql(sql_file(JOBS[name]).read_text(encoding="utf-8"), data_dir)
-    assert expected.num_rows or not has_rows, "the data gives this job nothing to do"
-    assert_same_table(JOBS[name](spark, data_dir), expected)
-
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected jobs, started ahead of their tests; one small job would leave most cores idle.
 
-def test_every_sql_file_belongs_to_a_job():
-    files = set(Path(funnelkit.__file__).parent.rglob("*.sql"))
-    assert files == {sql_file(JOBS[name]) for name in STATED}
+    On the awkward tables every key with more than two rows counts as hot, which sends them down
+    the salted and chunked paths that the other tables do not reach.
+    """
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
 
+    def run(name: str, folder: str):
+        session = spark.newSession()
+        if folder == "awkward_dir":
+            session.conf.set(HOT_KEY_ROWS, "2")
+        return JOBS[name](session, folders[folder]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_data(spark, sample_dir, name):
-    assert_agrees(spark, name, sample_dir, has_rows=True)
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_a_job_agrees_with_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("hot_keys")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_with_hot_keys(spark, awkward_dir, name):
-    assert_agrees(spark, name, awkward_dir, has_rows=True)
+def test_every_sql_file_belongs_to_a_job():
+    files = set(Path(funnelkit.__file__).parent.rglob("*.sql"))
+    assert files == {sql_file(JOBS[name]) for name in STATED}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_agrees(spark, name, empty_dir, has_rows=False)
+def test_a_job_agrees_with_its_sql(results, request, name, folder):
+    statement = sql_file(JOBS[name]).read_text(encoding="utf-8")
+    expected = run_sql(statement, request.getfixturevalue(folder))
+    assert expected.num_rows or folder == "empty_dir", "the data gives this job nothing to do"
+    assert_same_table(results[name, folder].result(), expected)
