@@ -71,11 +71,11 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return addresses.withColumns({"rule": best[0], "verdict": best[1]})
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """The distinct ``source`` and ``target`` hosts of all links in ``html`` that leave their host.
+def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
+    """``source``, ``target`` and a ``weight`` of 1 for all hosts that links in ``html`` connect.
 
-    A page's host is also linked, both ways, with the domain directly above it, unless that is a
-    top-level domain. The hosts of one site thus share their standing.
+    A page's host is also tied, both ways and with ``site_weight``, to the domain directly above it,
+    unless that is a top-level domain. The hosts of one site thus share some of their standing.
     """
     host = host_of(text_or_empty("url"))
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
@@ -86,8 +86,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
         .withColumn("domain", domain)
         .selectExpr("stack(2, host, domain, domain, host) AS (source, target)")
     )
-    edges = links.withColumn("target", _ascii_lower(F.col("target"))).union(within_sites)
-    return edges.where("source != target AND source != '' AND target != ''").distinct()
+    return (
+        links.withColumns({"target": _ascii_lower(F.col("target")), "weight": F.lit(1.0)})
+        .unionByName(within_sites.withColumn("weight", F.lit(site_weight)))
+        .where("source != target AND source != '' AND target != '' AND weight > 0")
+        .groupBy("source", "target")
+        .agg(F.max("weight").alias("weight"))
+    )
 
 
 def propagate(
@@ -96,12 +101,13 @@ def propagate(
     """``host``, ``trust`` and ``distrust``: two personalised PageRanks, run in the same joins.
 
     ``seeds`` have a ``host`` and ``is_trusted``. Each restarts with a weight of 1 rather than a
-    share of 1, so scores keep their meaning as the graph grows. A host that no walk reaches within
-    ``steps`` links scores 0 or has no row.
+    share of 1, so scores keep their meaning as the graph grows. A host divides its score evenly
+    among its edges, and each passes on the part that its ``weight`` says. A host that no walk
+    reaches within ``steps`` links scores 0 or has no row.
     """
     walk = ["is_trusted", "host"]
     both_ways = "stack(2, true, source, target, false, target, source) AS (is_trusted, host, next)"
-    arcs = stored(salted(edges.selectExpr(both_ways), "next"))
+    arcs = stored(salted(edges.selectExpr(both_ways, "weight"), "next"))
     hosts = stored(
         stack([arcs, seeds.select(*walk, F.lit(1.0).alias("score"))])
         .groupBy(walk)
@@ -112,7 +118,7 @@ def propagate(
         passed_on = join_back(arcs, scores.where("score > 0"), walk).select(
             "is_trusted",
             F.col("next").alias("host"),
-            (damping * F.col("score") / F.col("degree")).alias("score"),
+            (damping * F.expr("weight * score / degree")).alias("score"),
         )
         scores = (
             stack([hosts, passed_on])
