@@ -117,3 +117,16 @@ def split_words(texts: Texts) -> Words:
     word, skipped = np.repeat(long, further), 8 * ranges(1, further)
     np.add.at(hashes, word, octet_hashes(starts[word] + skipped, lengths[word] - skipped))
     return Words(texts.owners(starts), lengths, hashes)
+
+
+def select_bytes(texts: Texts, keep: np.ndarray) -> Texts:
+    """The texts with only the bytes that ``keep`` marks."""
+    dropped_before = np.searchsorted(np.flatnonzero(~keep), texts.offsets)
+    return Texts(texts.data[keep], texts.offsets - dropped_before)
+
+
+def byte_per_character(texts: Texts) -> Texts:
+    """Only the last byte of every UTF-8 character, so that positions count characters."""
+    is_last = np.ones(len(texts.data), bool)
+    is_last[:-1] = texts.data[1:] & 0xC0 != 0x80
+    return select_bytes(texts, is_last)
