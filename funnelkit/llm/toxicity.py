@@ -23,7 +23,9 @@ from funnelkit.llm.deobfuscation import CharacterModel, fit_character_model
 from funnelkit.llm.runtime import expose_package, stored
 
 _TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(4, 9)
+# Rarer words are too often in toxic examples only by chance.
+_MIN_TOXIC_EXAMPLES = 4
 # A marker counts at most this often in one document.
 _MAX_USES = 3
 _ROUNDS = 300
@@ -56,7 +58,8 @@ def fit_toxicity_model(
 
     Spark counts the words and stems of both classes and shortlists ``max_markers`` of them. Their
     weights maximise the likelihood less ``penalty`` times their sum, which silences those that
-    merely occur beside better ones. Without toxic examples, every score is close to 0.
+    merely occur beside better ones. Copies of a text are one example. Without toxic examples, every
+    score is 0.
     """
     characters = fit_character_model(docs)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -68,6 +71,7 @@ def fit_toxicity_model(
     examples = stored(
         labelled_texts(docs, labels, "toxic", max_labelled)
         .select("label", restored_words("text").alias("words"))
+        .distinct()
         .withColumn("example", F.monotonically_increasing_id())
     )
     markers = _shortlist(examples, max_markers)
@@ -142,7 +146,7 @@ def _shortlist(examples: DataFrame, max_markers: int) -> list[str]:
         .withColumn("marker", F.expr(f"explode(array_distinct(array(word, {stems})))"))
         .groupBy("marker")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic >= 2 AND toxic > clean")
+        .where(F.col("toxic") >= F.col("clean") + _MIN_TOXIC_EXAMPLES)
         .orderBy(F.expr("toxic * pow(toxic / (toxic + clean), 4)").desc(), "marker")
         .limit(max_markers)
     )
