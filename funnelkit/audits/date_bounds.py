@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelkit.errors import CheckFailed
 from funnelkit.functions import a1
 from funnelkit.functions.columns import matches, present
-from funnelkit.sheets.dependencies import dependencies, downstream
+from funnelkit.sheets.dependencies import downstream
 from funnelkit.sheets.grid import ADDRESS, TAB, underlying
 from funnelkit.sheets.typed import DATE_HEADERS
 from funnelkit.sources.store import Store
@@ -76,11 +76,7 @@ def inclusive_bound_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     formulas = read_table(spark, data_dir, "sheet_cells").where(present("formula"))
     faulty = formulas.where(F.col("formula").contains(INCLUSIVE_BOUND))
-    return (
-        downstream(dependencies(formulas), origins=faulty)
-        .groupBy(*ADDRESS)
-        .agg(F.min("hops").alias("hops"), F.count("*").alias("faulty_cells"))
-    )
+    return downstream(formulas, origins=faulty).withColumnRenamed("origins", "faulty_cells")
 
 
 def rewrite_inclusive_bounds(

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import earliest
-from funnelkit.sheets.dependencies import dependencies, downstream
-from funnelkit.sheets.grid import ADDRESS, TAB, is_error
+from funnelkit.sheets.dependencies import trace_origins
+from funnelkit.sheets.grid import TAB, is_error
 from funnelkit.sources.tables import read_table
 
 
 def audit_error_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the error values in every tab and point to the first of each kind."""
+    return error_counts(read_table(spark, data_dir, "sheet_cells"))
+
+
+def error_counts(cells: DataFrame) -> DataFrame:
+    """The rows of :func:`audit_error_cells` for any cells."""
     first = earliest("row_no", "col_no")
     return (
-        read_table(spark, data_dir, "sheet_cells")
-        .where(is_error())
+        cells.where(is_error())
         .groupBy(*TAB, F.col("formatted").alias("error"))
         .agg(
             F.count("*").alias("cells"),
@@ -33,7 +37,4 @@ def trace_error_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     An origin is an error cell that depends on no other error cell. Errors that merely feed each
     other in a cycle have no origin and give no row.
     """
-    errors = read_table(spark, data_dir, "sheet_cells").where(is_error())
-    edges = dependencies(errors)
-    inherited = edges.select(*ADDRESS).distinct()
-    return downstream(edges, origins=errors.join(inherited, list(ADDRESS), "left_anti"))
+    return trace_origins(read_table(spark, data_dir, "sheet_cells").where(is_error()))

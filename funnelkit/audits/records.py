@@ -102,7 +102,6 @@ def low_yield_matching_audit(
             F.count("reached_setting").alias("reached_setting"),
         )
     )
-    # One row per calendar quarter, whatever the volume of data.
     per_quarter = per_agent.groupBy("quarter_start").agg(
         F.sum("matchings").alias("all_matchings"), F.sum("reached_setting").alias("all_reached")
     )
@@ -110,7 +109,7 @@ def low_yield_matching_audit(
         F.col(name).cast("decimal(19,0)") for name in ("reached_setting", "matchings")
     )
     below_half = reached * F.col("all_matchings") * 2 < matchings * F.col("all_reached")
-    return per_agent.join(F.broadcast(per_quarter), "quarter_start").select(
+    return per_agent.join(per_quarter, "quarter_start").select(
         *per_agent.columns,
         ratio("reached_setting", "matchings").alias("setting_yield"),
         ratio("all_reached", "all_matchings").alias("quarter_yield"),

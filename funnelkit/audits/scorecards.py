@@ -62,9 +62,14 @@ def audit_definition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_report_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each scorecard's rows per block and per label against what its total block implies."""
+    return report_shape(read_table(spark, data_dir, "sheet_cells"))
+
+
+def report_shape(cells: DataFrame) -> DataFrame:
+    """The rows of :func:`audit_report_shape` for any cells."""
     in_total, is_headcount = F.col("block") == TOTAL, F.col("label") == HEADCOUNT
     counts = checkpoint(
-        labelled_rows(read_table(spark, data_dir, "sheet_cells"))
+        labelled_rows(cells)
         .where(present("block"))
         .withColumn("label", F.coalesce("detail", "title", F.lit("")))
         .withColumns({"in_total": in_total, "to_copy": in_total & ~is_headcount})

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import constant
 from funnelkit.funnel import codes
+from funnelkit.funnel.events import RECORD_IDS, VERSIONED, current_records
 from funnelkit.operators.records import stack
 from funnelkit.sources.tables import Tables
 
 _OWNERSHIPS = (codes.OWN, codes.OTHER)
 _TAGS = (codes.RESPONSE_TAG, codes.AUTO_APPROVED_TAG, codes.EXPIRED_TAG)
+_STAFF_CLASSES = (codes.REGULAR, codes.PART_TIME)
 # The coded columns that KPIs depend on, with the codes that each may hold.
 KNOWN_CODES = {
     "interviews": {"source": codes.SOURCES},
@@ -22,8 +24,10 @@ KNOWN_CODES = {
         "grade": codes.GRADES,
         "response_tag": (codes.RESPONSE_TAG,),
         "ownership": _OWNERSHIPS,
+        "staff_class": _STAFF_CLASSES,
     },
-    "deals": {"source": codes.SOURCES},
+    "deals": {"source": codes.SOURCES, "staff_class": _STAFF_CLASSES},
+    "staff": {"role": codes.ROLES},
 }
 
 # Unicode keeps a full-width twin of every visible ASCII character at this distance.
@@ -36,7 +40,7 @@ def audit_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of coded columns that are neither blank nor known, with their row counts.
 
     ``meant`` is the known code that a value equals apart from case, white space and character
-    width, if there is one.
+    width, if there is one. As in the KPIs, copies count once and proposals as last corrected.
     """
     tables = Tables(spark, data_dir)
 
@@ -45,7 +49,11 @@ def audit_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(~F.col(name).isin("", *known), F.col(name)).alias(name)
             for name, known in columns.items()
         ]
-        rows = tables[table].unpivot([], unknown, "column_name", "value")
+        rows = tables[table]
+        if table not in VERSIONED:
+            rows = rows.where(F.coalesce(*unknown).isNotNull())
+        rows = current_records(table, rows, *unknown) if table in RECORD_IDS else rows.select(unknown)
+        rows = rows.unpivot([], list(columns), "column_name", "value")
         return rows.dropna().withColumn("table_name", F.lit(table))
 
     lookalikes = {

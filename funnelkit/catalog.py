@@ -6,10 +6,12 @@ from funnelkit.audits import (
     date_bounds,
     error_cells,
     pasted_copies,
+    ratio_references,
     reconciliation,
     records,
     scorecards,
     spellings,
+    weekly_blocks,
 )
 from funnelkit.forecasts import business, close_probability, estimates, landing, weekly_settings
 from funnelkit.funnel import staff
@@ -19,6 +21,7 @@ from funnelkit.jobs import (
     database_extracts,
     productivity,
     proposals,
+    scorecard_workbook,
     staging,
     weekly_kpis,
 )
@@ -27,12 +30,22 @@ from funnelkit.reports import (
     calendars,
     contacts,
     credit,
+    pools,
     quarterly,
     scorecard,
     settings,
     weekly_views,
 )
-from funnelkit.sheets import formula_drafts, publishing, reading, scorecard_repair, typed, writes
+from funnelkit.sheets import (
+    data_tabs,
+    formula_drafts,
+    publishing,
+    reading,
+    scorecard_repair,
+    typed,
+    weekly_tab,
+    writes,
+)
 from funnelkit.sources import exports
 from funnelkit.streaming import conversions, kpi_table, outreach_progress, people_set, workbooks
 
@@ -40,6 +53,7 @@ TOPICS = {
     "Plan versus actual": (
         weekly.weekly_funnel_report,
         weekly.org_funnel_report,
+        weekly.role_plan_vs_actual,
         attainment.plan_vs_actual,
         attainment.points_attainment,
         attainment.reconcile_unit_plans,
@@ -65,6 +79,7 @@ TOPICS = {
         weekly_views.role_weekly_daily_totals,
         weekly_views.route_conversion_rates,
         weekly_views.kpi_drilldown,
+        pools.candidate_pool_balance,
         typed.ad_channel_metrics,
     ),
     "Quarterly views": (
@@ -78,6 +93,7 @@ TOPICS = {
         settings.settings_company_grain,
         settings.settings_by_origin_quarter,
         settings.company_development_report,
+        pools.part_time_pool_report,
         settings.classify_sides,
         settings.custom_metrics,
     ),
@@ -132,11 +148,14 @@ TOPICS = {
         writes.sheet_rows_append,
         writes.sheet_cell_patch,
         publishing.publish_scorecard_cells,
-        publishing.publish_settings_tab,
+        weekly_tab.publish_weekly_report_tab,
+        data_tabs.publish_settings_tab,
+        data_tabs.publish_scorecard_data_tabs,
         date_bounds.rewrite_inclusive_bounds,
         scorecard_repair.complete_scorecard_layout,
         scorecard_repair.backfill_scorecard_kpis,
         formula_drafts.draft_missing_formulas,
+        scorecard_workbook.repair_scorecard_workbook,
     ),
     "Auditing workbooks": (
         date_bounds.audit_time_components,
@@ -146,6 +165,8 @@ TOPICS = {
         error_cells.trace_error_origins,
         scorecards.missing_kpis,
         scorecards.audit_definition_drift,
+        ratio_references.audit_ratio_references,
+        weekly_blocks.audit_weekly_block_copies,
         scorecards.audit_report_shape,
         scorecards.reconcile_sheet_totals,
         pasted_copies.reconcile_sheet_with_source,

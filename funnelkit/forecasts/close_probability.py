@@ -21,7 +21,7 @@ from funnelkit.functions.columns import is_true, label_or, zero_if_null
 from funnelkit.functions.dates import by_end_of, midnight, quarter_start
 from funnelkit.funnel.codes import DEFAULT_AS_OF, UNKNOWN
 from funnelkit.funnel.kpis import CASES, IS_RENEGOTIATION, IS_RESPONSE
-from funnelkit.operators.joins import salted_join
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
 from funnelkit.sources.store import Store
@@ -35,6 +35,8 @@ LOSS_TABLE = "close_probability_log_loss"
 _PRIOR_PRECISION = 4.0
 _HASHED_FEATURES = 1 << 14
 _LEAST_PROBABILITY = 1e-6
+_CODES = ("grade", "source", "lead_source", "ownership")
+_KNOWN_WHEN_SET = (*_CODES, "kind", "response_tag", "agent_id", "company_agent_id")
 
 
 def with_outcome(negotiations: DataFrame, deals: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def close_probability_model(
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     cases = with_outcome(tables["negotiations"].where(CASES.counts()), tables["deals"])
     # Unlike the grade itself, the array is equal to its like when the grade is null.
-    cases = cases.withColumn("grade_key", F.array("grade"))
+    grade_key = F.array("grade").alias("grade_key")
+    cases = checkpoint(cases.select("setting_id", "set_at", "closed", grade_key, *_KNOWN_WHEN_SET))
     is_history = F.col("set_at") < midnight(train_before)
     training = cases.where(is_history)
     fit(training).write().overwrite().save(store.path(MODEL_FOLDER))
@@ -106,9 +109,7 @@ def close_probability_model(
     grade_history = training.groupBy("grade_key").agg(
         F.count_if("closed").alias("successes"), F.count("*").alias("trials")
     )
-    later = salted_join(
-        cases.where(~is_history), grade_history, ["grade_key"], "left", spread_by=["setting_id"]
-    )
+    later = cases.where(~is_history).join(broadcast_if_small(grade_history), "grade_key", "left")
     baseline = (zero_if_null("successes") + 1) / (zero_if_null("trials") + 2)
     scores = store.replace(
         SCORE_TABLE,
@@ -143,9 +144,8 @@ def learned_landing_forecast(
 
 def _traits() -> dict[str, Column]:
     """The features. Who handles each party is more reliable than the hand-entered sides flag."""
-    codes = ("grade", "source", "lead_source", "ownership")
     return {
-        **{f"{code}_code": label_or(code, UNKNOWN) for code in codes},
+        **{f"{code}_code": label_or(code, UNKNOWN) for code in _CODES},
         "is_renegotiation": is_true(IS_RENEGOTIATION.holds()),
         "is_response": is_true(IS_RESPONSE["negotiations"].holds()),
         "is_two_sided": F.col("agent_id").isNotNull() & F.col("company_agent_id").isNotNull(),

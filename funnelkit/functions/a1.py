@@ -12,7 +12,7 @@ from funnelkit.functions.columns import ColumnOrName, column, quotient
 # Seven letters name every column that an int can number.
 _MAX_LETTERS = 7
 
-CELL_ADDRESS = "[A-Z]{1,6}[0-9]{1,18}"
+CELL_ADDRESS = f"[A-Z]{{1,{_MAX_LETTERS}}}[0-9]{{1,18}}"
 
 
 def letters_of(col_no: int) -> str:
@@ -38,9 +38,10 @@ def column_letters(col_no: ColumnOrName) -> Column:
 
 
 def column_number(letters: ColumnOrName) -> Column:
-    """The inverse of :func:`column_letters`, for up to six upper-case letters."""
+    """The inverse of :func:`column_letters`, as a long."""
     # The low five bits of a letter's code are its place in the alphabet; no letter gives 0.
-    return sum(F.ascii(F.substring(letters, -1 - place, 1)) % 32 * 26**place for place in range(6))
+    codes = [F.ascii(F.substring(letters, -1 - place, 1)) for place in range(_MAX_LETTERS)]
+    return sum(code.cast("long") % 32 * 26**place for place, code in enumerate(codes))
 
 
 def address(row_no: ColumnOrName, col_no: ColumnOrName) -> Column:

@@ -42,14 +42,26 @@ def format_serial(time: ColumnOrName) -> Column:
     return F.regexp_replace(serial.cast("string"), r"\.?0+$", "")
 
 
-def format_share(count: ColumnOrName, out_of: ColumnOrName) -> Column:
-    """The exact ratio of two counts as ``12.5%``, halves up; a dash for a zero divisor."""
-    divisor = F.nullif(column(out_of), F.lit(0))
-    tenths = quotient(column(count) * 2000 + divisor, divisor * 2)
-    text = F.concat(quotient(tenths, 10), F.lit("."), tenths % 10, F.lit("%"))
+def format_tenths(
+    numerator: ColumnOrName, divisor: ColumnOrName, as_percent: bool = False
+) -> Column:
+    """The exact quotient of two whole numbers as ``3.0`` or ``12.5%``; a dash for a zero divisor.
+
+    Halves are rounded away from zero, and zero has no sign.
+    """
+    top, bottom = (column(part).cast("decimal(19,0)") for part in (numerator, divisor))
+    size = F.nullif(F.abs(bottom), F.lit(0))
+    tenths = quotient(F.abs(top) * (2000 if as_percent else 20) + size, size * 2)
+    sign = F.when((tenths > 0) & ((top < 0) != (bottom < 0)), "-").otherwise("")
+    text = F.concat(sign, quotient(tenths, 10), F.lit("."), tenths % 10, F.lit("%" * as_percent))
     return F.coalesce(text, F.lit(NO_VALUE))
 
 
+def format_unrounded(value: ColumnOrName) -> Column:
+    """A figure as a cell's underlying value: all its digits, and never an exponent."""
+    return F.call_function("format_number", column(value) + 0.0, F.lit("0." + "#" * 40))
+
+
 def format_value(value: ColumnOrName, unit: ColumnOrName) -> Column:
     """A figure in the format of its :class:`Unit`; a dash where there is none."""
     figure, unit = column(value).cast("decimal(32,12)"), column(unit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,18 @@ _ANCHORED_ADDRESS = r"\$?[A-Z]+\$?[0-9]+"
 _CONDITION = "[a-z_]++![A-Z]+:[A-Z]+,[^,]*"
 # One whose criterion is the block's name in column A.
 _SOURCE_CONDITION = "[^,]*,A[0-9]+"
-# Where the conditions of a conditional count, sum or average begin.
-_BEFORE_CONDITIONS = r"countifs\(|(?:sum|average)ifs\([^,]*,"
+
+_TEXT = '"[^"]*+"?'
+_TAB_NAME = f"'(?:[^']|'')*+'|[{_NAME}]++"
+# A range on a data tab, with the tab's name captured; quoted text is passed over.
+_DATA_RANGE = f"{_TEXT}|({_TAB_NAME})![A-Za-z0-9$]++:"
+_SOURCE_COLUMN = rf"(?i){_TEXT}|((?:{_TAB_NAME})![A-Z]+:[A-Z]+)\s*,\s*A[0-9]+\b"
+_NO_BRACKET = f"""{_TEXT}|'[^']*+'|[^()"']"""
+_ARGUMENTS = rf"(?:{_NO_BRACKET}|\((?:{_NO_BRACKET}|\((?:{_NO_BRACKET})*+\))*+\))*+"
+# A conditional aggregate up to where its conditions begin, and the whole of one.
+_BEFORE_CONDITIONS = r"(?i:countifs?\(|(?:sum|average|min|max)ifs\((?:'[^']*+'|[^,()])*+,)"
+_AGGREGATE = rf"{_BEFORE_CONDITIONS}{_ARGUMENTS}\)"
+_AGGREGATE_OR_TOKEN = f"{_AGGREGATE}|{_TOKEN}"
 
 
 def own_tab_ranges(formula: ColumnOrName) -> Column:
@@ -35,15 +47,26 @@ def own_tab_ranges(formula: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(found, ""))
 
 
-def with_rows_moved(formula: ColumnOrName, new_rows: ColumnOrName) -> Column:
-    """The formula with the rows in its own tab's addresses replaced by the map ``new_rows``."""
+def named_rows(formula: ColumnOrName) -> Column:
+    """The distinct row numbers in the addresses of a formula's own tab, range ends included."""
+    tokens = F.regexp_extract_all(formula, F.lit(_TOKEN), 0)
+    addresses = F.filter(tokens, lambda token: matches(token, _ANCHORED_ADDRESS))
+    return F.array_compact(F.array_distinct(F.transform(addresses, row_of)))
+
 
-    def moved(token: Column) -> Column:
-        new_row = F.try_element_at(new_rows, row_of(token))
-        rewritten = F.concat(F.regexp_replace(token, "[0-9]", ""), new_row)
+def with_rows_replaced(formula: ColumnOrName, replacement: Callable[[Column], Column]) -> Column:
+    """The formula with each of its :func:`named_rows` replaced, unless the replacement is null."""
+
+    def replaced(token: Column) -> Column:
+        rewritten = F.concat(F.rtrim(token, F.lit("0123456789")), replacement(row_of(token)))
         return F.coalesce(F.when(matches(token, _ANCHORED_ADDRESS), rewritten), token)
 
-    return F.array_join(F.transform(F.regexp_extract_all(formula, F.lit(_TOKEN), 0), moved), "")
+    return F.array_join(F.transform(F.regexp_extract_all(formula, F.lit(_TOKEN), 0), replaced), "")
+
+
+def with_rows_moved(formula: ColumnOrName, new_rows: ColumnOrName) -> Column:
+    """The formula with the rows in its own tab's addresses replaced by the map ``new_rows``."""
+    return with_rows_replaced(formula, lambda row_no: F.try_element_at(new_rows, row_no))
 
 
 def conditions_of(formula: ColumnOrName) -> Column:
@@ -59,7 +82,48 @@ def source_conditions(conditions: ColumnOrName) -> Column:
     return F.filter(conditions, lambda condition: matches(condition, _SOURCE_CONDITION))
 
 
-def with_condition(formula: ColumnOrName, condition: Column) -> Column:
-    """The formula with one more condition in each conditional count, sum and average."""
-    replacement = F.concat(F.lit("$0"), condition, F.lit(","))
-    return F.regexp_replace(formula, F.lit(_BEFORE_CONDITIONS), replacement)
+def source_columns(formula: ColumnOrName) -> Column:
+    """The whole columns, like ``deals!M:M``, that a formula compares with a name in column A."""
+    bare = F.replace(formula, F.lit("$"))
+    return F.array_remove(F.regexp_extract_all(bare, F.lit(_SOURCE_COLUMN), 1), "")
+
+
+def tab_of(reference: Column) -> Column:
+    """The tab that a reference or a bare tab name means, in lower case and without quotes."""
+    name = F.regexp_extract(reference, f"^({_TAB_NAME})", 1)
+    return F.lower(F.btrim(name, F.lit("'")))
+
+
+def narrowed(formula: ColumnOrName, condition_for: Callable[[Column], Column]) -> Column:
+    """A struct: the ``formula`` with one more condition in each conditional aggregate, or a reason.
+
+    ``condition_for`` is given the :func:`tab_of` an aggregate's ranges; if it has no condition, the
+    ``reason`` is ``unknown_source_column``. It is ``cannot_narrow`` where data is read in any other
+    way, since the result would then still include every source.
+    """
+
+    def narrow(token: Column) -> Column:
+        names = F.array_remove(F.regexp_extract_all(token, F.lit(_DATA_RANGE), 1), "")
+        tabs = F.array_distinct(F.transform(names, tab_of))
+        condition = condition_for(F.get(tabs, 0))
+        opening = F.regexp_extract(token, f"^{_BEFORE_CONDITIONS}", 0)
+        rest = F.substr(token, F.length(opening) + 1)
+        plural = F.regexp_replace(F.replace(opening, F.lit("F("), F.lit("FS(")), r"f\($", "fs(")
+        reads_inside_call = F.regexp_replace(rest, f"{_TEXT}|'[^']*+'", "").rlike(r"\([^()]*!")
+        is_aggregate = matches(token, _AGGREGATE)
+        reason = (
+            F.when(~is_aggregate, F.when(token.rlike("""^[^"']*!"""), "cannot_narrow"))
+            .when((F.size(tabs) == 0) & (F.size(own_tab_ranges(token)) > 0), F.lit(None))
+            .when((F.size(tabs) != 1) | reads_inside_call, "cannot_narrow")
+            .when(condition.isNull(), "unknown_source_column")
+        )
+        text = F.when(is_aggregate, F.concat(plural, condition, F.lit(","), rest))
+        return F.struct(F.coalesce(text, token).alias("text"), reason.alias("reason"))
+
+    def outcome(parts: Column) -> Column:
+        reason = F.array_min(parts["reason"])
+        text = F.when(reason.isNull(), F.array_join(parts["text"], ""))
+        return F.struct(text.alias("formula"), reason.alias("reason"))
+
+    tokens = F.regexp_extract_all(formula, F.lit(_AGGREGATE_OR_TOKEN), 0)
+    return F.transform(F.array(F.transform(tokens, narrow)), outcome)[0]

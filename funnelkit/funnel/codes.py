@@ -9,8 +9,12 @@ OTHER = "他"
 RESPONSE_TAG = "#反響承認#"
 AUTO_APPROVED_TAG = "#自動承認#"
 EXPIRED_TAG = "#期限満了#"
-# The semi-regular staff pool, which is reported apart.
+# Staff classes: the regular staff, and the semi-regular pool, which is reported apart.
+REGULAR = "regular"
 PART_TIME = "半常勤"
+# Roles: two on the candidate side, the company side, company development, support.
+COMPANY_SIDE_ROLE = "ミドル企業"
+ROLES = ("ミドル候A", "ミドル候B", COMPANY_SIDE_ROLE, "フロント", "サポート")
 # The roles that count as agents start with this.
 AGENT_ROLE_PREFIX = "ミドル"
 

@@ -41,6 +41,10 @@ class Kpi:
         """The same count with further criteria."""
         return replace(self, criteria=(*self.criteria, *criteria))
 
+    def columns(self) -> list[str]:
+        """The columns of its table that the count depends on."""
+        return [self.time, *[criterion.column for criterion in self.criteria]]
+
     def counts(self) -> Column:
         """Whether a record counts. One without a date counts nowhere."""
         return F.col(self.time).isNotNull() & all_of(self.criteria)

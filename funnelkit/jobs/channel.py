@@ -81,7 +81,7 @@ def channel_candidates(
         stored, current = store.read(CANDIDATE_TABLE), checkpoint(current)
         if _changed_candidates(stored, current).isEmpty():
             return stored
-    return store.add_version(CANDIDATE_TABLE, current)
+    return store.replace(CANDIDATE_TABLE, current)
 
 
 def _changed_candidates(stored: DataFrame, current: DataFrame) -> DataFrame:

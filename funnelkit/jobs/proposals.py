@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import blank_to_null, is_true
 from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.operators.records import stack
+from funnelkit.session import checkpoint
+from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables, check_schema
 
@@ -26,41 +28,56 @@ _STATE_COLUMNS = (
 )
 
 
-def merge_proposals(store: Store, load: DataFrame, load_no: int) -> DataFrame:
+def merge_proposals(
+    store: Store, load: DataFrame, load_no: int, ids_per_shard: int = IDS_PER_SHARD
+) -> DataFrame:
     """Merge one load of proposal versions into the current-state table and return the table.
 
     New proposals are inserted. A stored one is replaced, nulls and all, only by a higher version,
     so repeated loads and old versions that arrive late change nothing. ``first_load`` is the lowest
-    load that held any version, and ``last_load`` the one that brought the kept version. The
-    previous state stays readable until the merge has finished.
+    load that held any version, and ``last_load`` the one that brought the kept version.
+
+    Only the id ranges that the load names are read, and only those that it changes are written.
+    The previous state stays readable until the merge has finished.
     """
     check_schema("proposals", load.schema)
     number = F.lit(load_no).cast("int")
     rows = load.select(
         "proposal_id", *_STATE_COLUMNS, number.alias("first_load"), number.alias("last_load")
     )
-    stored = store.read_or_empty(PROPOSAL_TABLE, rows.schema)
-    # A load mostly holds recent ids; stored rows outside its range are copied without a shuffle.
-    lowest, highest = load.agg(F.min("proposal_id"), F.max("proposal_id")).first()
-    may_change = F.col("proposal_id").between(lowest or 0, highest or 0)
-    precedence = F.struct("version", -F.col("last_load"))
-    merged = (
-        stack([rows, stored.where(may_change)])
+    table = ShardedTable(store, PROPOSAL_TABLE, rows.schema, id_range("proposal_id", ids_per_shard))
+    stored = table.read(table.shards_of(rows)).withColumn("is_stored", F.lit(True))
+    precedence, first_load = F.struct("version", -F.col("last_load")), F.col("first_load")
+    is_stored = F.col("is_stored")
+    is_unchanged = (F.max(precedence) == F.max(F.when(is_stored, precedence))) & (
+        F.min(first_load) == F.min(F.when(is_stored, first_load))
+    )
+    merged = checkpoint(
+        stack([rows, stored])
         .groupBy("proposal_id")
         .agg(
             F.max_by(F.struct(*_STATE_COLUMNS, "last_load"), precedence).alias("kept"),
-            F.min("first_load").alias("first_load"),
+            F.min(first_load).alias("first_load"),
+            is_true(is_unchanged).alias("is_unchanged"),
         )
-        .select("proposal_id", "first_load", "kept.*")
+        .select("proposal_id", "first_load", "is_unchanged", "kept.*")
     )
-    return store.add_version(PROPOSAL_TABLE, stack([stored.where(~may_change), merged]))
+    if changed := table.shards_of(merged.where("NOT is_unchanged")):
+        table.replace(merged.where(table.shard.isin(changed)), table.next_step)
+    return table.read()
 
 
 def load_proposals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_no: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    load_no: int = 1,
+    ids_per_shard: int = IDS_PER_SHARD,
 ) -> DataFrame:
     """Merge the proposals extract of ``data_dir`` into the current-state table as one load."""
-    return merge_proposals(Store(spark, out_dir), Tables(spark, data_dir)["proposals"], load_no)
+    load = Tables(spark, data_dir)["proposals"]
+    return merge_proposals(Store(spark, out_dir), load, load_no, ids_per_shard)
 
 
 def proposal_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ _QUARANTINED_OUTCOMES = ("repeat", "superseded")
 def with_outcomes(tables: Tables, extract: str) -> DataFrame:
     """Every input row, unchanged, with its ``outcome``, ``area`` and ``event_month``.
 
-    What decides an outcome is aggregated from the key columns alone and then looked up, so a
-    record with millions of copies or versions is never gathered in one task.
+    Outcomes are decided on the key columns alone, by aggregates that are then looked up, so a
+    record with millions of copies or versions is never gathered in one task. The full rows meet
+    only the findings, in a single join.
     """
     raw = with_row_tags(tables[extract])
     record_id = RECORD_IDS[extract]
@@ -56,9 +57,11 @@ def with_outcomes(tables: Tables, extract: str) -> DataFrame:
     faults["undated"] = F.col(EVENT_TIMES[extract]).isNull()
     faults["unknown_agent"] = F.col("agent_id").isNotNull() & F.col("listed").isNull()
 
-    outcome = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()], F.lit("clean"))
+    finding = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
+    findings = rows.select(record_id, ROW_TAG, finding.alias("finding")).dropna(subset="finding")
+    outcome = F.coalesce("finding", F.lit("clean"))
     month = F.substring_index(day_of(EVENT_TIMES[extract]).cast("string"), "-", 2)
-    return rows.select(
+    return raw.join(findings, [record_id, ROW_TAG], "left").select(
         *tables[extract].columns,
         outcome.alias("outcome"),
         F.when(outcome.isin(*_QUARANTINED_OUTCOMES), QUARANTINE).otherwise(STAGED).alias("area"),
@@ -77,8 +80,8 @@ def stage_funnel_extracts(
 ) -> DataFrame:
     """Stage the six extracts by month, quarantine their repeats, and account for every row.
 
-    Rows land in ``staging/<extract>/area=staged`` or ``area=quarantine`` in one write, so the two
-    cannot get out of step. The counts returned are read back from those folders.
+    An extract's rows land in its folders ``area=staged`` and ``area=quarantine`` in one write, so
+    the two cannot get out of step. The counts returned are read back from those folders.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     # Every schema is checked before the first write, so a bad extract leaves the area as it was.

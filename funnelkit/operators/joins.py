@@ -51,6 +51,17 @@ def salted_join(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", SALTS)
 
 
+def rows_with_keys(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """The ``rows`` whose key occurs in ``other``: a semi-join by way of :func:`salted_join`."""
+    return salted_join(rows, other.select(*on).distinct(), on, spread_by=spread_by, hot=hot)
+
+
 def as_of_join(
     probes: DataFrame,
     history: DataFrame,

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from funnelkit.functions.columns import ColumnOrName, constant
+from funnelkit.functions.columns import ColumnOrName
 from funnelkit.functions.dates import day_of
 
-# A report axis is laid out for people to read. Weeks would take a thousand years to reach this.
-MAX_AXIS_PERIODS = 60_000
-
 
 def periods_of(periods: DataFrame, *kinds: str) -> DataFrame:
     """The periods of the given kinds, such as ``week`` or ``quarter``."""
@@ -34,18 +30,16 @@ def join_periods(rows: DataFrame, time: ColumnOrName, periods: DataFrame) -> Dat
     return rows.join(days, day_of(time) == F.col("_day")).drop("_day")
 
 
-def axis(periods: DataFrame) -> list[Row]:
-    """Fetch the periods of a report's axis, in time order."""
-    found = periods.orderBy("start_date", "period_id").limit(MAX_AXIS_PERIODS + 1).collect()
-    if len(found) > MAX_AXIS_PERIODS:
-        raise ValueError(f"a report axis holds at most {MAX_AXIS_PERIODS} periods")
-    return found
+def axis(periods: DataFrame) -> Column:
+    """A report's periods in time order: a scalar subquery that gives one array of their rows."""
+    order = ["start_date", "period_id"]
+    period = F.struct(*order, *[name for name in periods.columns if name not in order])
+    return periods.select(F.sort_array(F.collect_list(period))).scalar()
 
 
 def for_every_period(owners: DataFrame, periods: DataFrame) -> DataFrame:
     """Repeat each owner once per period, so that idle periods get their rows too.
 
-    The axis goes into the plan as a constant, and each task expands its own owners.
+    Each task expands its own owners from the axis, so there is no join.
     """
-    every_period = [period.asDict() for period in axis(periods)]
-    return owners.select("*", F.inline(constant(every_period, ArrayType(periods.schema))))
+    return owners.withColumn("_axis", axis(periods)).select(*owners.columns, F.inline("_axis"))

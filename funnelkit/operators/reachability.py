@@ -1,125 +1,234 @@
-"""Shortest hop counts from many origins at once, for graphs that are mostly local.
+"""Which origins reach which nodes, and in how many hops, for graphs that are mostly local.
 
 Following one edge per Spark job would take as many jobs as the longest path has edges. Here the
-caller groups nodes into *zones* of bounded size. A task searches a whole zone in memory, and only
-edges that leave a zone cost another job, so a graph of many small parts takes a single pass.
+caller numbers *zones* of bounded size so that neighbours get close numbers, and one task solves each
+zone. What the task needs to know of the rest of its graph comes as *summaries*: a stretch of zones
+reduced to the shortest ways to its *exits*, the nodes that other zones depend on. Sixteen summaries
+merge into one, so the number of passes is logarithmic in the number of zones, and it is one where
+no edge leaves a zone.
+
+The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a ``node`` name. An edge
+leads from ``from_zone`` and ``from_node`` to a node that depends on it, and counts ``hops``.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
-from funnelkit.session import checkpoint
+from funnelkit.session import checkpoint, expose_package
 
-_OUTPUT_BATCH_ROWS = 100_000
-_STEPS_PER_CHECKPOINT = 8
+Node = tuple[int, str]
+Links = dict[Node, list[tuple[Node, int]]]
+
+# A *fact* is an edge; or, without a source, a node that stands for so many ``origins``; or an exit.
+_FACT = "from_zone long, from_node string, zone long, node string, hops int, origins long"
+_FACT_NAMES = ["from_zone", "from_node", "zone", "node", "hops", "origins"]
+_ORIGINS_PER_PASS = 4096
+_OUTPUT_BATCH_ROWS = 50_000
+# A summary may take this many times the work of reading its facts.
+_SUMMARY_EFFORT = 64
 
 
 def hops_from_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """One row per node and origin that reaches it, with the fewest ``hops``; cycles are harmless.
+    """One row per node and ``origin`` that reaches it, with the fewest ``hops``.
 
-    The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a name within it.
-    ``edges`` have ``from_zone``, ``from_node``, ``zone`` and ``node``, and should be checkpointed.
-    Distinct ``origins`` have ``zone`` and ``node``. The result has these two, ``origin_zone``,
-    ``origin`` and ``hops``; an origin reaches itself with 0.
+    An origin reaches itself with 0, and cycles are harmless. ``edges`` should be checkpointed.
     """
-    inner = edges.where(F.col("from_zone") == F.col("zone")).drop("from_zone")
-    crossing = edges.where(F.col("from_zone") != F.col("zone"))
-    entries = origins.select(*graph, "zone", "node").withColumns(
-        {"origin_zone": F.col("zone"), "origin": F.col("node"), "hops": F.lit(0)}
-    )
-    if not crossing.isEmpty():
-        entries = checkpoint(entries)
-        entries = entries.unionByName(_arrivals(entries, inner, crossing, graph))
-    return _search_zones(entries, inner, graph)
-
-
-def _arrivals(
-    entries: DataFrame, inner: DataFrame, crossing: DataFrame, graph: Sequence[str]
-) -> DataFrame:
-    """Where, and after how many hops, each origin enters a zone over a crossing edge."""
-    zone = [*graph, "zone"]
-    label = [*zone, "node", "origin_zone", "origin"]
-    exits = crossing.select(*graph, F.col("from_zone").alias("zone"), "from_node").distinct()
-    relays = checkpoint(stack([inner.join(exits.select(zone).distinct(), zone), exits]))
-    source = [*graph, "from_zone", "from_node"]
-    hubs = HotKeys(crossing, source)
-
-    frontier, known = entries, entries.limit(0)
-    for step in count(1):
-        leaving = _search_zones(frontier, relays, graph, exits_only=True).withColumnsRenamed(
-            {"zone": "from_zone", "node": "from_node"}
-        )
-        crossed = salted_join(crossing, leaving, source, spread_by=["zone", "node"], hot=hubs)
-        arriving = crossed.select(*label, (F.col("hops") + 1).alias("hops"))
-        frontier = checkpoint(
-            stack([arriving, known.withColumnRenamed("hops", "best")])
-            .groupBy(*label)
-            .agg(F.min("hops").alias("hops"), F.min("best").alias("best"))
-            .where(F.col("best").isNull() | (F.col("hops") < F.col("best")))
-            .drop("best")
-        )
-        if frontier.isEmpty():
-            break
-        known = known.unionByName(frontier)
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            known = checkpoint(known)
-    return known
+    facts = _facts_by_task(edges, origins, graph, merge_origins=False)
+    return _per_group(facts, [*graph, "task"], _pairs, "node string, origin string, hops int")
 
 
-def _search_zones(
-    entries: DataFrame, edges: DataFrame, graph: Sequence[str], exits_only: bool = False
-) -> DataFrame:
-    """Spread entries over their own zones. An edge without a target marks its source as an exit.
+def count_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """One row per reached node: the ``hops`` from the nearest origin, and how many ``origins``.
 
-    A group is one zone's edges with the entries of one zone's origins, so both parts are bounded.
+    Pairs of nodes and origins are never listed. ``edges`` should be checkpointed.
+    """
+    facts = _facts_by_task(edges, origins, graph, merge_origins=True)
+    return _per_group(facts, [*graph, "task"], _counts, "node string, hops int, origins long")
+
+
+def _facts_by_task(
+    edges: DataFrame, origins: DataFrame, graph: Sequence[str], merge_origins: bool
+) -> DataFrame:
+    """For each zone as ``task``: its own facts, and summaries that cover all other zones once."""
+
+    def stretch(zone: str, level: int) -> Column:
+        return F.shiftright(zone, min(4 * level, 63))
+
+    def summarised(facts: DataFrame, level: int) -> DataFrame:
+        leaving = edges.where(stretch("from_zone", level) != stretch("zone", level))
+        exits = leaving.selectExpr(*graph, "from_zone AS zone", "from_node AS node").distinct()
+        grouped = stack([facts, exits]).withColumn("part", stretch("zone", level))
+        summarise = partial(_summary, merge_origins=merge_origins)
+        return checkpoint(_per_group(grouped, [*graph, "part"], summarise, _FACT))
+
+    own = stack([edges, origins.select(*graph, "zone", "node", F.lit(1).alias("origins"))])
+    tasks = own.select(*graph, F.col("zone").alias("task")).distinct()
+    # The level at which an edge's ends are still in different stretches, but not at the next.
+    parted_at = F.length(F.hex(F.expr("from_zone ^ zone"))) - 1
+    levels = edges.where("from_zone != zone").select(parted_at).distinct().collect()
+    found, summaries = [own.withColumn("task", F.col("zone"))], None
+    for (level,) in sorted(levels):
+        summaries = summarised(own, 0) if summaries is None else summaries
+        summaries = summarised(summaries, level) if level else summaries
+        siblings = salted_join(
+            tasks.withColumn("parent", stretch("task", level + 1)),
+            summaries.withColumn("parent", stretch("part", 1)),
+            [*graph, "parent"],
+            spread_by=["task"],
+        )
+        found.append(siblings.where(F.col("part") != stretch("task", level)))
+    return stack(found)
+
+
+class _Graph:
+    """The facts of one task in memory."""
+
+    def __init__(self, facts: Iterable[tuple]) -> None:
+        self.sources: Links = defaultdict(list)
+        self.targets: Links = defaultdict(list)
+        self.origins: dict[Node, int] = {}
+        self.exits: list[Node] = []
+        for from_zone, from_node, zone, name, hops, origins in facts:
+            node = (zone, name)
+            if from_node is not None:
+                self.sources[node].append(((from_zone, from_node), hops))
+                self.targets[from_zone, from_node].append((node, hops))
+            elif origins:
+                self.origins[node] = origins
+            else:
+                self.exits.append(node)
+
+    def facts(self) -> Iterator[tuple]:
+        """The edges and origins as they came."""
+        for node, links in self.sources.items():
+            yield from ((*source, *node, hops, None) for source, hops in links)
+        yield from ((None, None, *node, None, count) for node, count in self.origins.items())
+
+
+def _per_group(
+    facts: DataFrame,
+    keys: Sequence[str],
+    solve: Callable[[_Graph, int], Iterable[tuple]],
+    fields: str,
+) -> DataFrame:
+    """The keys and the rows that ``solve`` makes of each group's graph and its last key."""
+    expose_package(facts.sparkSession)
+    result = StructType([*facts.select(*keys).schema, *StructType.fromDDL(fields)])
+    schema = to_arrow_schema(result)
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch.select(_FACT_NAMES).to_pydict().values() for batch in batches)
+        graph = _Graph(fact for values in columns for fact in zip(*values))
+        rows = iter(solve(graph, key[-1].as_py()))
+        while some := list(islice(rows, _OUTPUT_BATCH_ROWS)):
+            repeated = [pa.repeat(value, len(some)) for value in key]
+            yield pa.record_batch([*repeated, *zip(*some)], schema=schema)
+
+    return facts.select(*keys, *_FACT_NAMES).groupBy(*keys).applyInArrow(run, result)
+
+
+def _pairs(graph: _Graph, zone: int) -> Iterator[tuple]:
+    for origin in graph.origins:
+        reached = _distances(graph.targets, [origin]).items()
+        yield from ((name, origin[1], hops) for (where, name), hops in reached if where == zone)
+
+
+def _counts(graph: _Graph, zone: int) -> Iterator[tuple]:
+    """Sets of origins pass as bits through the cycles, condensed and in topological order."""
+    distances = _distances(graph.targets, graph.origins)
+    places = _topological_places(graph, distances)
+    followers = [set() for _ in range(max(places.values(), default=-1) + 1)]
+    for node, place in places.items():
+        followers[place].update(places[target] for target, _ in graph.targets.get(node, ()))
+
+    counts, remaining = [0] * len(followers), iter(graph.origins.items())
+    while some := list(islice(remaining, _ORIGINS_PER_PASS)):
+        reached_by, with_digit = defaultdict(int), defaultdict(int)
+        for bit, (origin, count) in enumerate(some):
+            reached_by[places[origin]] |= 1 << bit
+            for digit in range(count.bit_length()):
+                with_digit[digit] |= (count >> digit & 1) << bit
+        for place in range(min(reached_by), len(followers)):
+            if bits := reached_by.get(place):
+                counts[place] += sum((bits & has).bit_count() << n for n, has in with_digit.items())
+                for follower in followers[place]:
+                    reached_by[follower] |= bits
+                del reached_by[place]
+    own = (node for node in distances if node[0] == zone)
+    return ((node[1], distances[node], counts[places[node]]) for node in own)
+
+
+def _summary(graph: _Graph, _: int, merge_origins: bool) -> Iterable[tuple]:
+    """Direct edges to the exits, from the origins and from the nodes of other stretches.
+
+    For counting, origins that reach the same exits become one node. Where the exits are too many
+    and too entangled for any of this to pay, the facts are their own summary.
     """
-    group = [*graph, "zone", "origin_zone"]
-    needed_edges = edges.join(entries.select(group).distinct(), [*graph, "zone"])
-    result = entries.select(*group, "node", "origin", "hops").schema
-    names, batch_rows = result.names, _OUTPUT_BATCH_ROWS
-
-    # Nested, so that it travels to the executors by value and they need not have this package.
-    def search(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        successors, starts, exits = {}, {}, set()
-        for batch in batches:
-            fields = batch.select(["from_node", "node", "origin", "hops"])
-            for source, node, origin, hops in zip(*fields.to_pydict().values()):
-                if source is None:
-                    starts.setdefault(origin, []).append((hops, node))
-                elif node is None:
-                    exits.add(source)
-                else:
-                    successors.setdefault(source, []).append(node)
-
-        found = []
-        while starts:
-            origin, queue = starts.popitem()
-            heapq.heapify(queue)
-            settled = set()
-            while queue:
-                hops, node = heapq.heappop(queue)
-                if node in settled:
-                    continue
-                settled.add(node)
-                if not exits_only or node in exits:
-                    found.append((node, origin, hops))
-                for successor in successors.get(node, ()):
-                    heapq.heappush(queue, (hops + 1, successor))
-            if found and (len(found) >= batch_rows or not starts):
-                values = map(pa.array, zip(*found), fields.schema.types[1:])
-                yield pa.record_batch([*(pa.repeat(k, len(found)) for k in key), *values], names)
-                found = []
-
-    return stack([needed_edges, entries]).groupBy(*group).applyInArrow(search, result)
+    effort = _SUMMARY_EFFORT * (len(graph.sources) + len(graph.targets) + len(graph.exits))
+    edges, ways_out = {}, defaultdict(dict)
+    for way_out in graph.exits:
+        distances = _distances(graph.sources, [way_out])
+        if (effort := effort - len(distances)) < 0:
+            return graph.facts()
+        for node, hops in distances.items():
+            if node in graph.origins:
+                ways_out[node][way_out] = hops
+            elif node not in graph.sources:
+                edges[node, way_out] = hops
+
+    origins, stand_ins = defaultdict(int), {}
+    for origin, exits in sorted(ways_out.items()):
+        merged = (origin[0], f"{origin[1]}+")
+        node = stand_ins.setdefault(tuple(exits), merged) if merge_origins else origin
+        origins[node] += graph.origins[origin]
+        for way_out, hops in exits.items():
+            edges[node, way_out] = min(hops, edges.get((node, way_out), hops))
+    return [
+        *((*source, *node, hops, None) for (source, node), hops in edges.items() if source != node),
+        *((None, None, *node, None, count) for node, count in origins.items()),
+    ]
+
+
+def _distances(links: Links, starts: Iterable[Node]) -> dict[Node, int]:
+    queue, settled = sorted((0, node) for node in starts), {}
+    while queue:
+        hops, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = hops
+            for neighbour, more in links.get(node, ()):
+                if neighbour not in settled:
+                    heapq.heappush(queue, (hops + more, neighbour))
+    return settled
+
+
+def _topological_places(graph: _Graph, reached: Iterable[Node]) -> dict[Node, int]:
+    """Number nodes so that no edge leads downward; those of one cycle share a number (Kosaraju)."""
+    seen, finished, path = set(), [], [(None, ((node, 0) for node in reached))]
+    while path:
+        if target := next((node for node, _ in path[-1][1] if node not in seen), None):
+            seen.add(target)
+            path.append((target, iter(graph.targets.get(target, ()))))
+        else:
+            finished.append(path.pop()[0])
+    places = {}
+    for place, first in enumerate(node for node in reversed(finished) if node in seen):
+        members = [first]
+        for node in members:
+            if node in seen:
+                seen.remove(node)
+                places[node] = place
+                members += [source for source, _ in graph.sources.get(node, ())]
+    return places

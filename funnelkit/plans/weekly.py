@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed
-from funnelkit.functions.columns import label_or, ratio, rows_of, total, zero_if_null
+from funnelkit.functions.columns import attainment, label_or, ratio, rows_of, total, zero_if_null
 from funnelkit.funnel.codes import UNASSIGNED
 from funnelkit.funnel.kpis import (
     EXCLUSIVE_WEEKLY_KPIS,
@@ -21,7 +22,7 @@ from funnelkit.funnel.kpis import (
 )
 from funnelkit.funnel.staff import staff_entries, with_units
 from funnelkit.funnel.weeks import report_weeks, weekly_events
-from funnelkit.operators.metrics import ALL
+from funnelkit.operators.metrics import ALL, total_and_breakdown
 from funnelkit.operators.periods import for_every_period
 from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
@@ -34,15 +35,15 @@ UNIT_REPORT_TABLE = "org_funnel_report"
 _LEVELS = ("team", "section", "company")
 _COUNTS = [kpi.name for kpi in WEEKLY_KPIS]
 # Each figure's column is followed by its plan, under the same name with this suffix.
-_PLAN = "_plan"
-_FIGURE_COLUMNS = [
+PLAN = "_plan"
+FIGURE_COLUMNS = [
     figure + suffix
     for figure in (
         *[kpi.name for kpi in OWN_KPIS],
         *WEEKLY_RATES,
         *[kpi.name for kpi in (*RESPONSE_KPIS, *OTHER_KPIS)],
     )
-    for suffix in ("", _PLAN)
+    for suffix in ("", PLAN)
 ]
 
 
@@ -61,13 +62,22 @@ def weekly_plans(plans: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
-def person_report(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KPIS) -> DataFrame:
-    """An actual and a plan column for each count and rate, for every listed agent and week."""
+def person_report(
+    tables: Mapping[str, DataFrame],
+    kpis: Sequence[Kpi] = WEEKLY_KPIS,
+    weeks: DataFrame | None = None,
+) -> DataFrame:
+    """An actual and a plan column for each count and rate, for every listed agent and week.
+
+    ``weeks`` narrows the report to some of the report weeks.
+    """
     keys = ["agent_id", "period_id"]
+    if weeks is not None:
+        tables = ChainMap({"report_periods": weeks.withColumn("kind", F.lit("week"))}, tables)
     weeks = report_weeks(tables["report_periods"])
     every_row = for_every_period(staff_entries(tables["staff"], "short_name"), weeks)
     counts = every_row.join(_personal_counts(tables, kpis), keys, "left").fillna(0)
-    return _with_rates(counts).select(*keys, "short_name", "label", *_FIGURE_COLUMNS)
+    return _with_rates(counts).select(*keys, "short_name", "label", *FIGURE_COLUMNS)
 
 
 def weekly_funnel_report(
@@ -106,8 +116,8 @@ def unit_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KP
     )
     sums = []
     for name in _COUNTS:
-        planned = F.coalesce(_sum_for(name, "planned"), F.sum(name + _PLAN))
-        sums += [F.sum(name).alias(name), planned.alias(name + _PLAN)]
+        planned = F.coalesce(_sum_for(name, "planned"), F.sum(name + PLAN))
+        sums += [F.sum(name).alias(name), planned.alias(name + PLAN)]
     return stack([of_members, of_units]).groupBy("level", "unit", "period_id").agg(*sums)
 
 
@@ -131,14 +141,30 @@ def org_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     keys = ["level", "unit", "period_id"]
     counts = checkpoint(unit_counts(Tables(spark, data_dir)))
     check_levels_agree(counts)
-    reports = _with_rates(counts.fillna(0)).select(*keys, *_FIGURE_COLUMNS)
+    reports = _with_rates(counts.fillna(0)).select(*keys, *FIGURE_COLUMNS)
     Store(spark, out_dir).replace(UNIT_REPORT_TABLE, reports, partition_by=["level"])
     per_kpi = rows_of(
-        {"kpi": name, "actual": F.col(name), "planned": F.col(name + _PLAN)} for name in _COUNTS
+        {"kpi": name, "actual": F.col(name), "planned": F.col(name + PLAN)} for name in _COUNTS
     )
     return counts.select(*keys, per_kpi).dropna("all", subset=["actual", "planned"]).fillna(0)
 
 
+def role_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 weekly counts and four rates against their members' plans, by role and in total."""
+    tables = Tables(spark, data_dir)
+    per_agent = with_units(_personal_counts(tables, WEEKLY_KPIS), tables["staff"], "role")
+    sums = {name + suffix: total(name + suffix) for name in _COUNTS for suffix in ("", PLAN)}
+    figures = rows_of(
+        {"kpi": name, "actual": F.col(name) * 1.0, "planned": F.col(name + PLAN) * 1.0}
+        for name in FIGURE_COLUMNS[::2]
+    )
+    return (
+        _with_rates(total_and_breakdown(per_agent, ["period_id"], "role", sums))
+        .select("period_id", "is_total", "role", figures)
+        .withColumn("attainment", attainment("actual", "planned"))
+    )
+
+
 def _personal_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
     """Events and personal plan rows are stacked, so a single aggregation pairs them up."""
     keys = ["agent_id", "period_id"]
@@ -150,7 +176,7 @@ def _personal_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> Da
         .groupBy(*keys)
         .agg(
             *[_sum_for(name, "actual").alias(name) for name in _COUNTS],
-            *[_sum_for(name, "planned").alias(name + _PLAN) for name in _COUNTS],
+            *[_sum_for(name, "planned").alias(name + PLAN) for name in _COUNTS],
         )
     )
 
@@ -164,6 +190,6 @@ def _with_rates(counts: DataFrame) -> DataFrame:
         {
             rate + suffix: ratio(numerator.name + suffix, divisor.name + suffix)
             for rate, (numerator, divisor) in WEEKLY_RATES.items()
-            for suffix in ("", _PLAN)
+            for suffix in ("", PLAN)
         }
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import date
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from funnelkit.functions.columns import constant, earliest, present, ratio, tota
 from funnelkit.functions.criteria import all_of
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.codes import AGENT_ROLE_PREFIX, DEFAULT_AS_OF, SOURCES, TOTAL
+from funnelkit.funnel.events import event_times, one_row_per_event
 from funnelkit.funnel.kpis import BOOKED, CASES, DEALS, HEADLINE_CRITERIA, HELD, Kpi
 from funnelkit.funnel.staff import in_roles
 from funnelkit.operators.business_days import quarter_ordinal_on, with_quarter_ordinal
 from funnelkit.operators.joins import broadcast_if_small
-from funnelkit.operators.periods import axis, period_days, periods_of
+from funnelkit.operators.periods import period_days, periods_of
 from funnelkit.operators.records import stack
 from funnelkit.reports.scorecard_rows import (
     AVERAGE_SALARY,
@@ -48,6 +51,11 @@ class Exclusions(StrEnum):
     EVERYWHERE = "everywhere"
 
 
+# Optional flags of a block: whether its headline count leaves those records out.
+STRICT_FLAGS = {headline: f"{headline}_are_strict" for headline in HEADLINE_CRITERIA}
+_FIGURES = [row.name for row in SCORECARD_ROWS if row not in PLACEHOLDER_ROWS]
+
+
 def scorecard_figures(
     tables: Mapping[str, DataFrame],
     blocks: DataFrame,
@@ -60,6 +68,7 @@ def scorecard_figures(
     ``blocks`` has distinct rows of ``period_id``, ``start_date``, ``end_date`` and ``block`` (a
     source, or ``total``). With ``as_of``, only days count that lie no more business days into their
     quarter than it does. ``agent_roles`` are the beginnings of the roles that make the headcount.
+    Columns named in :data:`STRICT_FLAGS` overrule ``exclusions`` block by block, and are kept.
     """
     periods = blocks.select("period_id", "start_date", "end_date").distinct()
     days = period_days(periods)
@@ -75,22 +84,30 @@ def scorecard_figures(
         .withColumn("block", F.explode(F.array(F.lit(TOTAL), own_block)))
         .groupBy("period_id", "block")
         .agg(
-            *[total("records", _counts(row, exclusions)).alias(row.name) for row in counted],
+            *[total("records", _counts(row)).alias(row.name) for row in counted],
+            *[
+                total("records", F.col("is_eligible") & _counts(row)).alias(f"strict_{row.name}")
+                for row in counted
+                if row.name in STRICT_FLAGS
+            ],
             ratio(F.sum("salaries"), F.sum("salaried")).alias(AVERAGE_SALARY),
         )
     )
+    flags = [flag for flag in STRICT_FLAGS.values() if flag in blocks.columns]
+    by_default = (F.col("block") == TOTAL) | F.lit(exclusions is not Exclusions.TOTAL_HEADLINES)
+    headlines = {
+        name: F.when(F.col(flag) if flag in flags else by_default, F.col(f"strict_{name}"))
+        for name, flag in STRICT_FLAGS.items()
+    }
     agents = tables["staff"].where(in_roles(agent_roles))
     return (
         blocks.join(sums, ["period_id", "block"], "left")
+        .withColumns({name: strict.otherwise(F.col(name)) for name, strict in headlines.items()})
         .fillna(0, [row.name for row in counted])
         .withColumn(HEADCOUNT, agents.select(F.count_distinct("agent_id")).scalar())
         .withColumns({row.name: ratio(*row.ratio_of) for row in SCORECARD_ROWS if row.ratio_of})
         .withColumn(HEADCOUNT, F.when(F.col("block") == TOTAL, F.col(HEADCOUNT)))
-        .select(
-            "period_id",
-            "block",
-            *[row.name for row in SCORECARD_ROWS if row not in PLACEHOLDER_ROWS],
-        )
+        .select("period_id", "block", *flags, *_FIGURES)
     )
 
 
@@ -103,7 +120,8 @@ def one_row_per_kpi(figures: DataFrame) -> DataFrame:
     label_type = "array<struct<line int, kpi string, heading string, detail string, unit string>>"
     values = [F.lit(None) if row in PLACEHOLDER_ROWS else row.name for row in SCORECARD_ROWS]
     return (
-        figures.select("period_id", "block", F.array(*values).alias("values"))
+        figures.withColumn("values", F.array(*values))
+        .drop(*_FIGURES)
         .select("*", F.inline(constant(labels, label_type)))
         .where((F.col("block") == TOTAL) | (F.col("kpi") != HEADCOUNT))
         .withColumn("value", F.element_at("values", F.col("line")))
@@ -146,51 +164,51 @@ def productivity_scorecard(
     blocks = quarters.withColumn("block", F.explode(F.lit([TOTAL, *sources])))
     figures = scorecard_figures(tables, blocks, as_of, agent_roles, Exclusions(exclusions))
     stored = store.replace(FIGURES_TABLE, figures)
-    period_ids = [quarter.period_id for quarter in axis(quarters)]
+    period_ids = [key for _, key in sorted(quarters.select("start_date", "period_id").collect())]
     store.replace(LAYOUT_TABLE, kpis_down_periods_across(stored, period_ids, sources))
     return stored
 
 
 def _tallies(tables: Mapping[str, DataFrame], days: DataFrame, exclusions: Exclusions) -> DataFrame:
-    """How many records of each population share a period, a source and all traits."""
+    """How many records of each population share a period, a source and all traits.
 
-    def records(kpi: Kpi) -> DataFrame:
-        is_eligible = all_of(HEADLINE_CRITERIA.get(kpi.name, ()))
-        rows = tables[kpi.table].where(kpi.counts())
+    Every table is scanned once, however many populations it feeds.
+    """
+
+    def records(*kpis: Kpi) -> DataFrame:
+        is_eligible = all_of(HEADLINE_CRITERIA.get(kpis[0].name, ()))
+        rows = tables[kpis[0].table].where(reduce(operator.or_, [kpi.counts() for kpi in kpis]))
         if exclusions is Exclusions.EVERYWHERE:
             rows = rows.where(is_eligible)
-        return rows.join(days, day_of(kpi.time) == F.col("day")).withColumns(
-            {"population": F.lit(kpi.name), "is_eligible": is_eligible}
-        )
+        timed = rows.select("*", is_eligible.alias("is_eligible"), *event_times(kpis))
+        events = one_row_per_event(timed, kpis).withColumnRenamed("kpi", "population")
+        return events.join(days, day_of("event_at") == F.col("day"))
 
+    # People and companies count by their first case. Cases with equal traits form one party.
     in_period = day_of("interview_at").between(F.col("start_date"), F.col("end_date"))
-    cases = records(CASES).withColumn("interviewed_in_period", in_period)
-    described = ["set_at", "setting_id", "source", *_TRAITS]
-    first_cases = (
-        cases.withColumnsRenamed({"candidate_id": "people", "company_id": "companies"})
-        .unpivot(["period_id", *described], ["people", "companies"], "population", "party_id")
+    parties = {"people": F.col("candidate_id"), "companies": F.col("company_id"), "cases": F.lit(0)}
+    is_case, described = F.col("population") == CASES.name, ["set_at", "setting_id", "source"]
+    of_cases = (
+        records(CASES)
+        .withColumns({"interviewed_in_period": in_period, **parties})
+        .unpivot(["period_id", *described, *_TRAITS], list(parties), "population", "party_id")
         .where(present("party_id"))
-        .groupBy("period_id", "population", "party_id")
-        .agg(earliest(*described).alias("first"))
-        .select("period_id", "population", "first.*")
+        .withColumn("alike", F.when(is_case, F.struct("source", *_TRAITS)))
+        .groupBy("period_id", "population", "party_id", "alike")
+        .agg(earliest(*described, *_TRAITS).alias("first"), F.count("*").alias("cases"))
+        .select("period_id", "population", "first.*", F.when(is_case, F.col("cases")).alias("n"))
     )
     return (
-        stack([records(BOOKED), records(HELD), cases, first_cases, records(DEALS)])
+        stack([records(BOOKED, HELD), of_cases, records(DEALS)])
         .groupBy("period_id", "source", "population", *_TRAITS)
         .agg(
-            F.count("*").alias("records"),
+            F.sum(F.coalesce("n", F.lit(1))).alias("records"),
             F.sum("base_salary").alias("salaries"),
             F.count("base_salary").alias("salaried"),
         )
     )
 
 
-def _counts(row: ScorecardRow, exclusions: Exclusions) -> Column:
+def _counts(row: ScorecardRow) -> Column:
     in_population = F.col("population") == row.population
-    if row.criterion:
-        return in_population & row.criterion.holds()
-    if row.population not in HEADLINE_CRITERIA:
-        return in_population
-    if exclusions is Exclusions.TOTAL_HEADLINES:
-        return in_population & (F.col("is_eligible") | (F.col("block") != TOTAL))
-    return in_population & F.col("is_eligible")
+    return in_population & row.criterion.holds() if row.criterion else in_population

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import constant, present, ratio
+from funnelkit.functions.columns import present, ratio
 from funnelkit.functions.criteria import within
 from funnelkit.functions.dates import day_of, month_start
 from funnelkit.funnel import kpis as defined
@@ -58,12 +58,13 @@ def active_week_average(
     tables = Tables(spark, data_dir)
     keys = ["agent_id", "month_start", "kpi"]
     weeks = axis(periods_of(tables["report_periods"], "week"))
-    months = sorted({week.start_date.replace(day=1) for week in weeks})
+    months = F.array_distinct(F.transform("weeks", lambda week: month_start(week["start_date"])))
     every_row = (
         tables["staff"]
         .select("agent_id")
         .distinct()
-        .withColumn("month_start", F.explode(constant(months, "array<date>")))
+        .withColumn("weeks", weeks)
+        .select("agent_id", F.explode(months).alias("month_start"))
         .withColumn("kpi", F.explode(F.lit([kpi.name for kpi in kpis])))
     )
     active = (

@@ -1,4 +1,9 @@
-"""Which cells depend on which, read from the text of their formulas. Nothing is evaluated."""
+"""Which cells depend on which, read from the text of their formulas. Nothing is evaluated.
+
+A rectangle is not linked to each of its cells. It is cut into *tiles*, aligned blocks whose sides
+are powers of two, which all formulas of a tab share. A formula thus has a logarithmic number of
+edges, and so has a cell. The smallest tile is the cell itself.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions import a1
-from funnelkit.functions.columns import present, rows_of, zero_if_null
+from funnelkit.functions.columns import present
 from funnelkit.functions.formulas import own_tab_ranges
-from funnelkit.operators.hot_keys import CHUNK, HotKeys
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
-from funnelkit.operators.reachability import hops_from_origins
+from funnelkit.operators.reachability import count_origins, hops_from_origins
+from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import ADDRESS, TAB
 
+# One task searches a zone of 2 ** 11 rows by 2 ** 6 columns.
+ZONE_ROW_BITS = 11
+ZONE_COLUMN_BITS = 6
+
+_CELL = "0:0:"
+
 
 def named_rectangles(cells: DataFrame) -> DataFrame:
     """One row per formula cell and range of its own tab that it names, with the range's sides."""
@@ -36,73 +48,99 @@ def named_rectangles(cells: DataFrame) -> DataFrame:
 
 
 def dependencies(cells: DataFrame) -> DataFrame:
-    """Each of ``cells`` with every other one of them that it names, as ``on_row`` and ``on_col``.
+    """The edges by which ``cells`` depend on others of them, for :mod:`.reachability`.
 
-    A rectangle meets its cells in an equi-join on tiles about its own size. So ``A1:Z1000000``
-    costs a few hundred tiles at most, and a formula is never compared with cells far from it.
+    An edge from a tile to a formula counts one hop, and an edge from a cell to a tile none. A
+    formula has an edge only if it names one of ``cells`` other than itself.
     """
-    rectangles = checkpoint(
-        named_rectangles(cells).withColumns(
-            {"row_bits": _tile_bits("top", "bottom"), "col_bits": _tile_bits("left", "right")}
-        )
+    hot = HotKeys(cells, TAB)
+    extents = cells.groupBy(*TAB).agg(F.max("row_no").alias("rows"), F.max("col_no").alias("cols"))
+    named = checkpoint(
+        salted_join(named_rectangles(cells), extents, TAB, spread_by=ADDRESS, hot=hot)
+        .withColumns({"bottom": F.least("bottom", "rows"), "right": F.least("right", "cols")})
+        .where("top <= bottom AND `left` <= `right`")
+        .select("*", _aligned_parts("top", "bottom").alias("row_bits", "first_row"))
+        .select("*", _aligned_parts("`left`", "`right`").alias("col_bits", "first_col"))
+        .select(*TAB, "row_bits", "col_bits", *_as_node(), *_tile("first_row", "first_col"))
+    )
+    tile = [*TAB, "tile_zone", "tile"]
+    sizes = named.select(*TAB, "row_bits", "col_bits").distinct()
+    corner = [f"shiftleft(shiftright({n}_no, {n}_bits), {n}_bits)" for n in ("row", "col")]
+    placed = salted_join(cells.select(*ADDRESS), sizes, TAB, spread_by=ADDRESS, hot=hot).select(
+        *TAB, *_as_node(), *_tile(*corner)
     )
-    # There are at most 16 tile heights times 8 widths, and usually only single cells.
-    sizes = rectangles.select("row_bits", "col_bits").distinct().collect() or [(0, 0)]
-    row_tiles = F.explode(F.sequence(_tile("top", "row_bits"), _tile("bottom", "row_bits")))
-    col_tiles = F.explode(F.sequence(_tile("left", "col_bits"), _tile("right", "col_bits")))
-    covered = rectangles.withColumn("row_tile", row_tiles).withColumn("col_tile", col_tiles)
-    every_size = rows_of({"row_bits": height, "col_bits": width} for height, width in sizes)
-    targets = (
-        cells.select(*ADDRESS, every_size)
-        .withColumnsRenamed({"row_no": "on_row", "col_no": "on_col"})
-        .withColumn("row_tile", _tile("on_row", "row_bits"))
-        .withColumn("col_tile", _tile("on_col", "col_bits"))
+    members = checkpoint(
+        salted_join(
+            placed,
+            named.select(tile).distinct(),
+            tile,
+            spread_by=["node"],
+            hot=hot and HotKeys(placed, tile),
+        )
     )
-    same_tile = [*TAB, "row_bits", "col_bits", "row_tile", "col_tile"]
-    return checkpoint(
-        salted_join(covered, targets, same_tile, spread_by=["row_no", "col_no"])
-        .where("on_row BETWEEN top AND bottom AND on_col BETWEEN `left` AND `right`")
-        .where("on_row <> row_no OR on_col <> col_no")
-        .select(*ADDRESS, "on_row", "on_col")
+    filled = members.groupBy(tile).agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    to_formulas = (
+        salted_join(named, filled, tile, spread_by=["node"], hot=hot and HotKeys(named, tile))
+        .where("first != node OR last != node")
+        .select(*TAB, "tile_zone", "tile", "zone", "node", F.lit(1))
     )
+    # A tile that spans zones is reached through a node of the same name in each of them.
+    to_tiles = members.where("node != tile").select(*TAB, "zone", "node", "zone", "tile", F.lit(0))
+    across = members.where("zone != tile_zone").select(*tile, "zone").distinct()
+    across = across.select(*TAB, "zone", "tile", "tile_zone", "tile", F.lit(0))
+    edges = to_formulas.union(to_tiles).union(across)
+    return checkpoint(edges.toDF(*TAB, "from_zone", "from_node", "zone", "node", "hops"))
 
 
-def downstream(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every cell that reaches one of ``origins`` through :func:`dependencies`, at any depth.
+def trace_origins(cells: DataFrame) -> DataFrame:
+    """Each of ``cells`` with every origin that it rests on: one that depends on no other of them.
 
-    One row per cell and origin (``origin_row``, ``origin_col``) with the fewest ``hops`` between
-    them. An origin reaches itself with 0.
+    A row has the origin's ``origin_row`` and ``origin_col`` and the fewest ``hops`` to it.
     """
-    # A tab is searched whole unless it is huge; then it is cut into bands of rows.
-    huge = HotKeys(edges, TAB, ["row_no"], tolerance=4)
-
-    def as_node(cells: DataFrame, row_no: str, col_no: str, prefix: str = "") -> DataFrame:
-        banded = huge.with_chunks(cells, [row_no]) if huge else cells.withColumn(CHUNK, F.lit(0))
-        return (
-            banded.withColumn(f"{prefix}zone", zero_if_null(CHUNK))
-            .withColumn(f"{prefix}node", F.concat_ws(":", row_no, col_no))
-            .drop(CHUNK, row_no, col_no)
-        )
-
-    reached = hops_from_origins(
-        as_node(as_node(edges, "on_row", "on_col", "from_"), "row_no", "col_no"),
-        as_node(origins, "row_no", "col_no"),
-        graph=TAB,
-    )
-    return reached.select(
-        *TAB,
-        F.substring_index("node", ":", 1).cast("long").alias("row_no"),
-        F.substring_index("node", ":", -1).cast("int").alias("col_no"),
-        F.substring_index("origin", ":", 1).cast("long").alias("origin_row"),
-        F.substring_index("origin", ":", -1).cast("int").alias("origin_col"),
-        "hops",
+    edges = dependencies(cells)
+    origins = cells.select(*TAB, *_as_node()).join(edges, [*TAB, "node"], "left_anti")
+    return _of_cells(hops_from_origins(edges, origins, TAB)).select(
+        *ADDRESS, *_coordinates("origin", "origin_row", "origin_col"), "hops"
     )
 
 
-def _tile_bits(low: str, high: str) -> Column:
-    """The exponent of the largest power of 16 that fits between the two sides, in bits."""
-    return (F.length(F.hex(F.col(high) - F.col(low))) - 1) * 4
+def downstream(cells: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each of ``cells`` that rests on ``origins``: on how many, and the ``hops`` to the nearest."""
+    reached = count_origins(dependencies(cells), origins.select(*TAB, *_as_node()), TAB)
+    return _of_cells(reached).select(*ADDRESS, "hops", "origins")
+
+
+def _aligned_parts(low: str, high: str) -> Column:
+    """Generator: the fewest aligned intervals that make up a range, as their bits and start."""
+    first, end = f"shiftright({low} - 1, bits) + 1", f"shiftright({high} + 1, bits)"
+    return F.expr(f"""inline(flatten(transform(
+        sequence(0, length(bin({high} - {low} + 1)) - 1),
+        bits -> transform(
+            filter(array({first}, {end} - 1), (part, side) -> {first} < {end} AND part % 2 != side),
+            part -> struct(bits AS bits, shiftleft(part, bits) AS start)))))""")
+
+
+def _zone(row_no: str, col_no: str) -> Column:
+    """Zones are numbered row by row; all columns from 16,320 on share one."""
+    band = f"shiftleft(least(shiftright(bigint({row_no}), {ZONE_ROW_BITS}), {1 << 54}), 8)"
+    return F.expr(f"{band} + least(shiftright({col_no}, {ZONE_COLUMN_BITS}), 255)")
+
+
+def _as_node() -> list[Column]:
+    name = F.concat(F.lit(_CELL), "row_no", F.lit(":"), "col_no")
+    return [_zone("row_no", "col_no").alias("zone"), name.alias("node")]
+
+
+def _tile(first_row: str, first_col: str) -> list[Column]:
+    name = F.expr(f"concat_ws(':', row_bits, col_bits, {first_row}, {first_col})")
+    return [_zone(first_row, first_col).alias("tile_zone"), name.alias("tile")]
+
+
+def _of_cells(nodes: DataFrame) -> DataFrame:
+    cells = nodes.where(F.col("node").rlike(f"^{_CELL}.*[0-9]$"))
+    return cells.select("*", *_coordinates("node", "row_no", "col_no"))
 
 
-def _tile(coordinate: str, bits: str) -> Column:
-    return F.call_function("shiftright", F.col(coordinate), F.col(bits))
+def _coordinates(node: str, row_no: str, col_no: str) -> list[Column]:
+    parts = F.split(node, ":")
+    return [parts[2].cast("long").alias(row_no), parts[3].cast("int").alias(col_no)]

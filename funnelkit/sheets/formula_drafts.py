@@ -9,30 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.formulas import (
-    conditions_of,
-    own_tab_ranges,
-    source_conditions,
-    with_condition,
-    with_rows_moved,
-)
+from funnelkit.functions import formulas
 from funnelkit.funnel.codes import TOTAL
-from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.session import checkpoint
 from funnelkit.sheets.scorecard_repair import completed_layout
-from funnelkit.sheets.scorecard_tabs import KPI, kpi_rows
+from funnelkit.sheets.scorecard_tabs import KPI, hot_books, kpi_rows
 from funnelkit.sources.tables import read_table
 
 
 def draft_missing_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column-D formula for every row that the completed layout inserts, in its addresses.
 
-    The column that holds a data tab's source is learned from the book's other source rows. Where
-    none shows it, or the total row has no formula, the draft is null and needs a person.
+    The column that holds a data tab's source is learned from the book's other source rows. A draft
+    that would be wrong is null instead, and its ``reason`` says why a person is needed:
+    ``no_total_formula``, ``unknown_source_column`` or ``cannot_narrow``.
     """
     rows = kpi_rows(read_table(spark, data_dir, "sheet_cells"), with_formula=True)
-    layout = checkpoint(completed_layout(rows.drop("formula")))
+    return drafted_formulas(rows, checkpoint(completed_layout(rows.drop("formula"))))
+
+
+def drafted_formulas(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """The rows of :func:`draft_missing_formulas`, from KPI rows and their checkpointed layout."""
     originals = (
         rows.where(F.col("block") == TOTAL)
         .groupBy("book_id", *KPI)
@@ -41,29 +39,28 @@ def draft_missing_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     added = layout.where(F.col("old_row_no").isNull()).select(
         "book_id", F.col("new_row_no").alias("row_no"), "block", *KPI
     )
-    copies = checkpoint(
-        salted_join(added, originals, ["book_id", *KPI], spread_by=["row_no"]).withColumn(
-            "data_tab", _data_tab(F.get(conditions_of("formula"), 0))
-        )
-    )
-    data_tab = ["book_id", "data_tab"]
+    copies = checkpoint(salted_join(added, originals, ["book_id", *KPI], spread_by=["row_no"]))
     drafts = salted_join(
         _pointed_at_own_block(copies, layout),
         _source_columns(rows),
-        data_tab,
+        ["book_id"],
         "left",
         spread_by=["row_no"],
-        hot=HotKeys(copies, data_tab),
+        hot=hot_books(copies),
+    )
+
+    def own_source(data_tab: Column) -> Column:
+        return F.concat(F.try_element_at("source_columns", data_tab), F.lit(",A"), "row_no")
+
+    reason = F.when(F.col("formula").isNull(), "no_total_formula").otherwise(F.col("draft.reason"))
+    return drafts.withColumn("draft", formulas.narrowed("formula", own_source)).select(
+        *added.columns, "draft.formula", reason.alias("reason")
     )
-    narrowed = with_condition("formula", F.concat("source_column", F.lit(",A"), "row_no"))
-    formula = F.when(F.col("data_tab").isNull(), F.col("formula")).otherwise(narrowed)
-    return drafts.select(*added.columns, formula.alias("formula"))
 
 
 def _pointed_at_own_block(drafts: DataFrame, layout: DataFrame) -> DataFrame:
     """Move each KPI row that a draft names to the block's row of the same KPI, if it has one."""
-    numbers = F.regexp_extract_all(F.array_join(own_tab_ranges("formula"), ","), F.lit(r"\d+"), 0)
-    named = drafts.withColumn("named_row", F.explode(F.array_distinct(numbers.cast("array<long>"))))
+    named = drafts.withColumn("named_row", F.explode(formulas.named_rows("formula")))
     existing = layout.select(
         "book_id",
         F.col("old_row_no").alias("named_row"),
@@ -81,20 +78,18 @@ def _pointed_at_own_block(drafts: DataFrame, layout: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(move)).alias("moves"))
     )
     return drafts.join(moves, ["book_id", "row_no"], "left").withColumn(
-        "formula", with_rows_moved("formula", "moves")
+        "formula", formulas.with_rows_moved("formula", "moves")
     )
 
 
 def _source_columns(rows: DataFrame) -> DataFrame:
-    """Per book and data tab, the column that the book's source rows mostly filter on."""
-    filtered_column = F.substring_index("condition", ",", 1)
+    """Per book, a map from each data tab to the column that its source rows mostly filter on."""
+    entry = F.struct("data_tab", "column")
     return (
         rows.where(F.col("block") != TOTAL)
-        .withColumn("condition", F.explode(source_conditions(conditions_of("formula"))))
-        .groupBy("book_id", _data_tab(F.col("condition")).alias("data_tab"))
-        .agg(F.mode(filtered_column, deterministic=True).alias("source_column"))
+        .withColumn("column", F.explode(formulas.source_columns("formula")))
+        .groupBy("book_id", formulas.tab_of(F.col("column")).alias("data_tab"))
+        .agg(F.mode("column", deterministic=True).alias("column"))
+        .groupBy("book_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("source_columns"))
     )
-
-
-def _data_tab(condition: Column) -> Column:
-    return F.substring_index(condition, "!", 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +15,15 @@ from funnelkit.operators.records import stack
 from funnelkit.operators.running import number_rows
 from funnelkit.sheets.grid import CellRange, Render, in_column, rendered
 
-# Column ZZZ, beyond which no spreadsheet goes.
-_MAX_COLUMNS = 18_278
-
 
 def ranges_as_table(
     cells: DataFrame, book_id: int, ranges: Sequence[str], mode: Render = Render.FORMATTED_VALUE
 ) -> DataFrame:
     """Stack one workbook's A1 ranges by position, with text columns named by the last header.
 
-    Use this when the names are not known beforehand; only that one header row is fetched. A column
-    without a header is named by its letters, and a repeated name gets a number. ``range_no`` and
-    ``row_no`` tell where a row came from.
+    Use this when the names are not known beforehand; only that one header row is fetched. Columns
+    without any cell are left out, one without a header is named by its letters, and a repeated name
+    gets a number. ``range_no`` and ``row_no`` tell where a row came from.
     """
     areas = [CellRange.parse(text) for text in ranges]
     if not areas or any(area.is_prefix for area in areas):
@@ -41,33 +38,34 @@ def ranges_as_table(
         )
         for number, area in enumerate(areas, start=1)
     )
-    width = inside.agg(F.max("col_no") + 1).first()[0] or 0
-    if width > _MAX_COLUMNS:
-        raise ValueError(f"the ranges are {width} columns wide; bound them")
-    header = inside.where(F.col("is_header") & (F.col("range_no") == len(areas)))
-    titles = dict(header.select("col_no", "text").collect())
+    title = F.when(F.col("is_header") & (F.col("range_no") == len(areas)), F.col("text"))
+    titles = dict(sorted(inside.groupBy("col_no").agg(F.max(title)).collect()))
     left = areas[-1].first_col or 1
-    names = [titles.get(place) or letters_of(left + place) for place in range(width)]
+    names = [title or letters_of(left + place) for place, title in titles.items()]
 
     keys = ["range_no", "row_no"]
     rows = inside.where(~F.col("is_header")).groupBy(*keys)
-    values = [in_column(place, F.col("text")) for place in range(width)]
+    values = [in_column(place, F.col("text")) for place in titles]
     return (rows.agg(*values) if values else inside.select(keys)).toDF(*_unique([*keys, *names]))
 
 
-def table_as_cells(rows: DataFrame, order: Sequence[str], top: int = 1, left: int = 1) -> DataFrame:
+def table_as_cells(
+    rows: DataFrame, order: Sequence[str], columns: Mapping[str, int] | None = None, top: int = 1
+) -> DataFrame:
     """Lay a table out under a header row, as ``row_no``, ``col_no``, ``formatted`` and ``raw``.
 
-    Dates and times get the day number that a spreadsheet would give them on entry. Nulls and empty
-    text make no cell.
+    ``columns`` names the fields to show and their column numbers; by default all are shown from
+    column 1. Dates and times get the day number that a spreadsheet would give them on entry. Nulls
+    and empty text make no cell.
     """
+    places, kinds = columns or dict(zip(rows.columns, count(1))), dict(rows.dtypes)
     header = rows_of(
-        {"row_no": top, "col_no": col_no, "formatted": name}
-        for col_no, name in enumerate(rows.columns, start=left)
+        {"row_no": top, "col_no": col_no, "formatted": name} for name, col_no in places.items()
     )
+    row_no = F.col("_position") + top
     body = rows_of(
-        {"row_no": F.col("_position") + top, "col_no": col_no, **_as_cell(F.col(f"`{name}`"), kind)}
-        for col_no, (name, kind) in enumerate(rows.dtypes, start=left)
+        {"row_no": row_no, "col_no": col_no, **_as_cell(F.col(f"`{name}`"), kinds[name])}
+        for name, col_no in places.items()
     )
     numbered = number_rows(rows, order, "_position")
     cells = stack([numbered.select(body), rows.sparkSession.range(1).select(header)])

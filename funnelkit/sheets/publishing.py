@@ -1,23 +1,20 @@
-"""Publishing figures and records as tabs of a stored grid of display-ready cells."""
+"""Publishing figures as tabs of a stored grid of display-ready cells."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import constant, is_true, rows_of
+from funnelkit.functions.columns import rows_of
 from funnelkit.functions.criteria import all_of
-from funnelkit.functions.formatting import format_day, format_share
-from funnelkit.funnel.codes import DEFAULT_AS_OF, SOURCES, TOTAL
+from funnelkit.functions.formatting import format_day, format_tenths
+from funnelkit.funnel.codes import SOURCES, TOTAL
 from funnelkit.funnel.events import count_of, kpi_events
 from funnelkit.funnel.kpis import BOOKED, CASES, DEALS, HEADLINE_CRITERIA
-from funnelkit.operators.business_days import quarter_ordinal_on, with_quarter_ordinal
 from funnelkit.operators.periods import axis, join_periods, periods_of
 from funnelkit.operators.records import no_rows, stack
-from funnelkit.sheets.frames import table_as_cells
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, Tables
 
@@ -34,31 +31,24 @@ _LINES = {
 }
 _FIRST_ROW = 4
 _FIRST_COLUMN = 4
-_SETTINGS_TAB = (
-    "setting_id",
-    "staff_class",
-    "source",
-    "interview_at",
-    "set_at",
-    "kind",
-    "valid",
-    "sides",
-)
 
 
 def headline_cells(tables: Mapping[str, DataFrame], sources: Sequence[str] = SOURCES) -> DataFrame:
     """The tab's ``row_no``, ``col_no`` and ``formatted``: quarters across, blocks of KPIs down."""
     blocks = F.lit([TOTAL, *sources])
     quarters = periods_of(tables["report_periods"], "quarter")
-    in_order = constant([quarter.period_id for quarter in axis(quarters)], "array<string>")
-    place = F.array_position(in_order, F.col("period_id")) - 1
-    columns = quarters.withColumn("col_no", (place + _FIRST_COLUMN).cast("int"))
+    place = F.array_position("in_order", F.col("period_id")) - 1
+    columns = quarters.withColumn("in_order", axis(quarters)["period_id"]).withColumn(
+        "col_no", (place + _FIRST_COLUMN).cast("int")
+    )
 
     def cell(row_no: Column | int, col_no: Column | int, text: Column | str) -> dict:
         return {"row_no": F.lit(row_no).cast("long"), "col_no": col_no, "formatted": text}
 
     def shown(counts: tuple[str, ...]) -> Column:
-        return format_share(*counts) if len(counts) == 2 else F.col(counts[0]).cast("string")
+        if len(counts) == 2:
+            return format_tenths(*counts, as_percent=True)
+        return F.col(counts[0]).cast("string")
 
     every_block = F.posexplode(blocks).alias("block_no", "block")
     top, here = F.col("block_no") * len(_LINES) + _FIRST_ROW, F.col("col_no")
@@ -98,41 +88,17 @@ def publish_scorecard_cells(
     is replaced as a whole; the grid's other tabs stay.
     """
     cells = headline_cells(Tables(spark, data_dir), sources)
-    return publish_tab(Store(spark, out_dir), cells, book_id, sheet)
-
-
-def publish_settings_tab(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    book_id: int = 1,
-    sheet: str = "settings",
-    as_of: date = DEFAULT_AS_OF,
-) -> DataFrame:
-    """Publish all settings as the data tab that a workbook's own formulas count from.
-
-    Beside the recorded columns it shows what formulas cannot easily work out: whether a setting
-    lies within the same number of business days of its quarter as ``as_of`` does.
-    """
-    tables = Tables(spark, data_dir)
-    periods = tables["report_periods"]
-    in_cut = is_true(F.col("ordinal") <= quarter_ordinal_on(as_of, periods))
-    settings = with_quarter_ordinal(tables["negotiations"], "set_at", periods, "ordinal").select(
-        *_SETTINGS_TAB, in_cut.cast("int").alias("same_business_day")
-    )
-    cells = table_as_cells(settings, order=["set_at", "setting_id"])
-    return publish_tab(Store(spark, out_dir), cells, book_id, sheet)
+    tab = cells.withColumn("sheet", F.lit(sheet))
+    return publish_tabs(Store(spark, out_dir), tab, book_id, [sheet]).select(*cells.columns)
 
 
-def publish_tab(store: Store, cells: DataFrame, book_id: int, sheet: str) -> DataFrame:
-    """Replace one tab of the stored grid with ``cells``, and return them as stored."""
-    tab = cells.withColumns({"book_id": F.lit(book_id), "sheet": F.lit(sheet)})
-    with_all_columns = stack([no_rows(store.spark, SCHEMAS["sheet_cells"]), tab])
+def publish_tabs(store: Store, cells: DataFrame, book_id: int, sheets: Iterable[str]) -> DataFrame:
+    """Replace a book's ``sheets`` in the stored grid with ``cells``, and return them as stored."""
+    in_book = cells.withColumn("book_id", F.lit(book_id))
+    with_all_columns = stack([no_rows(store.spark, SCHEMAS["sheet_cells"]), in_book])
     store.replace_partitions(GRID_TABLE, with_all_columns, ["book_id", "sheet"])
     grid = store.read(GRID_TABLE, SCHEMAS["sheet_cells"])
-    is_tab = (F.col("book_id") == book_id) & (F.col("sheet") == sheet)
-    return grid.where(is_tab).select(*cells.columns)
+    return grid.where((F.col("book_id") == book_id) & F.col("sheet").isin(list(sheets)))
 
 
 def _block_counts(tables: Mapping[str, DataFrame], quarters: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ SCORECARD_RANGE = CellRange("scorecard", first_col=1, last_col=4)
 WEEKLY_TABS = ("weekly_person", "weekly_team")
 
 # The marks in a weekly tab's second header row.
-_MEASURES = {"実": "actual", "予": "plan"}
+MEASURES = {"実": "actual", "予": "plan"}
 
 
 def sheet_range_read(
@@ -129,27 +129,31 @@ def unpivot_weekly_report(
     Offsets differ from tab to tab, so columns are found by the merged two-row header and owners by
     the head row of their block.
     """
-    cells = read_table(spark, data_dir, "sheet_cells").where(
-        F.col("sheet").isin(list(tabs)) & (F.col("formatted") != "")
-    )
+    cells = read_table(spark, data_dir, "sheet_cells")
+    return weekly_figures(cells.where(F.col("sheet").isin(list(tabs))))
+
+
+def weekly_figures(cells: DataFrame) -> DataFrame:
+    """The rows of :func:`unpivot_weekly_report` for any cells of weekly tabs."""
+    cells = cells.where(F.col("formatted") != "")
     body = cells.where(F.col("row_no") > 2)
-    figures = salted_join(body, _value_columns(cells), [*TAB, "col_no"], spread_by=["row_no"])
+    figures = salted_join(body, value_columns(cells), [*TAB, "col_no"], spread_by=["row_no"])
     amount = parse_decimal(underlying()).alias("amount")
     return figures.join(_week_rows(body), list(ROW)).select(
         *ADDRESS, "owner", "week_label", "kpi", "measure", amount
     )
 
 
-def _value_columns(cells: DataFrame) -> DataFrame:
+def value_columns(cells: DataFrame) -> DataFrame:
     """Each actual or plan column with the KPI merged over it. The window sees two rows of a tab."""
     so_far = Window.partitionBy(*TAB).orderBy("col_no", "row_no")
     title = F.when(F.col("row_no") == 1, F.col("formatted"))
     return (
-        cells.where(F.col("row_no").isin(1, 2))
+        cells.where(F.col("row_no").isin(1, 2) & (F.col("formatted") != ""))
         .withColumn("kpi", F.last(title, ignorenulls=True).over(so_far))
-        .where((F.col("row_no") == 2) & F.col("formatted").isin(*_MEASURES))
+        .where((F.col("row_no") == 2) & F.col("formatted").isin(*MEASURES))
         .select(*TAB, "col_no", "kpi", F.col("formatted").alias("measure"))
-        .replace(_MEASURES, subset="measure")
+        .replace(MEASURES, subset="measure")
     )
 
 

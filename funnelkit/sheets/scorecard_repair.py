@@ -11,12 +11,13 @@ from funnelkit.errors import CheckFailed
 from funnelkit.functions.dates import day_of
 from funnelkit.functions.formatting import format_value
 from funnelkit.functions.parsing import parse_serial, parse_timestamp
-from funnelkit.funnel.codes import DEFAULT_AS_OF
+from funnelkit.funnel.codes import DEFAULT_AS_OF, PART_TIME
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
-from funnelkit.reports.scorecard import Exclusions, one_row_per_kpi, scorecard_figures
+from funnelkit.reports.scorecard import STRICT_FLAGS, one_row_per_kpi, scorecard_figures
+from funnelkit.reports.scorecard_rows import SCORECARD_ROWS
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import underlying
 from funnelkit.sheets.scorecard_tabs import (
@@ -40,7 +41,8 @@ def completed_layout(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """All existing and missing KPI rows with their ``new_row_no`` and ``old_row_no``.
 
     A missing row goes below the nearest earlier KPI that its block has, or else on top of the
-    block. All insertions are worked out at once from a running count, so none shifts another.
+    block; ``below_row`` is the old number of the row above that place. All insertions are worked
+    out at once from a running count, so none shifts another.
     """
     hot = hot_books(rows) if hot is None else hot
     had = F.when(F.col("found_row").isNotNull(), F.struct("total_row", "found_row"))
@@ -73,6 +75,7 @@ def completed_layout(rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         F.when(~is_added, F.col("row_no")).alias("old_row_no"),
         "block",
         *KPI,
+        F.when(is_added, F.col("row_no")).alias("below_row"),
     )
 
 
@@ -83,7 +86,7 @@ def complete_scorecard_layout(
 
     The stored layout is then read back and checked by label, not by position.
     """
-    layout = completed_layout(kpi_rows(read_table(spark, data_dir, "sheet_cells")))
+    layout = completed_layout(kpi_rows(read_table(spark, data_dir, "sheet_cells"))).drop("below_row")
     return Store(spark, out_dir).replace("scorecard_layouts", layout, check=_check_none_missing)
 
 
@@ -116,36 +119,47 @@ def backfill_scorecard_kpis(
 ) -> DataFrame:
     """Store the cells of the rows that each scorecard's source blocks lack.
 
-    One row per inserted KPI row and period column, addressed in the completed layout. The value is
+    One row per inserted KPI row and period column, addressed in the completed layout. A count is
     the total block's definition of the KPI narrowed to the block's source, over the dates that the
-    column's own header gives, and it is formatted by the KPI's unit rather than like the row above.
+    column's own header gives. A ratio divides the counts as its own block defines them: a headline
+    row that the block already has leaves part-time staff out only if its formula says so. Values
+    are formatted by the KPI's unit rather than like the row above.
 
     ``status`` is ``filled``, or says why a dash is shown: ``no_value`` (a zero divisor or a KPI
     without a definition), ``unknown_kpi`` or ``bad_period``.
     """
     tables = Tables(spark, data_dir)
-    cells = tables["sheet_cells"]
-    rows = kpi_rows(cells)
-    hot = hot_books(rows)
-    added = completed_layout(rows, hot).where(F.col("old_row_no").isNull())
+    rows = kpi_rows(tables["sheet_cells"], with_formula=True)
+    filled = backfilled_cells(tables, rows, completed_layout(rows.drop("formula")), as_of)
+    return Store(spark, out_dir).replace("scorecard_backfill", filled)
+
+
+def backfilled_cells(
+    tables: Tables, rows: DataFrame, layout: DataFrame, as_of: date | None
+) -> DataFrame:
+    """The rows of :func:`backfill_scorecard_kpis`, from KPI rows with formulas and their layout."""
+    cells, hot, flags = tables["sheet_cells"], hot_books(rows), list(STRICT_FLAGS.values())
+    added = layout.where(F.col("old_row_no").isNull()).join(
+        _strictness(rows), ["book_id", "block"]
+    )
     span = F.concat("start_date", F.lit("/"), "end_date")
     columns = period_columns(cells).withColumn(
         "period_id", F.when(F.col("start_date") <= F.col("end_date"), span)
     )
     wanted = checkpoint(salted_join(added, columns, ["book_id"], spread_by=["new_row_no"], hot=hot))
     # Books share their periods and sources, so each figure is computed once for all of them.
-    blocks = wanted.select("period_id", "start_date", "end_date", "block").dropna().distinct()
-    figures = scorecard_figures(tables, blocks, as_of, exclusions=Exclusions.ALL_HEADLINES)
+    blocks = wanted.select("period_id", "start_date", "end_date", "block", *flags)
+    figures = scorecard_figures(tables, blocks.dropna().distinct(), as_of)
     status = (
         F.when(F.col("period_id").isNull(), "bad_period")
         .when(F.col("kpi").isNull(), "unknown_kpi")
         .when(F.col("value").isNull(), "no_value")
         .otherwise("filled")
     )
-    filled = salted_join(
+    return salted_join(
         wanted,
         one_row_per_kpi(figures),
-        ["period_id", "block", *KPI],
+        ["period_id", "block", *flags, *KPI],
         "left",
         spread_by=["book_id", "new_row_no"],
     ).select(
@@ -161,4 +175,13 @@ def backfill_scorecard_kpis(
         format_value("value", "unit").alias("formatted"),
         status.alias("status"),
     )
-    return Store(spark, out_dir).replace("scorecard_backfill", filled)
+
+
+def _strictness(rows: DataFrame) -> DataFrame:
+    """Whether each block's headline counts leave part-time staff out. A row that it lacks will."""
+    flags = []
+    for row in (row for row in SCORECARD_ROWS if row.name in STRICT_FLAGS):
+        own_row = F.when((F.col("heading") == row.heading) & (F.col("detail") == ""), F.col("row_no"))
+        is_strict = F.min_by(F.coalesce("formula", F.lit("")).contains(PART_TIME), own_row)
+        flags.append(F.coalesce(is_strict, F.lit(True)).alias(STRICT_FLAGS[row.name]))
+    return rows.groupBy("book_id", "block").agg(*flags)

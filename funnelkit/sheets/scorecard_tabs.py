@@ -18,6 +18,7 @@ from funnelkit.reports.scorecard_rows import HEADCOUNT
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import in_column
 
+SCORECARD_TAB = "scorecard"
 FIRST_KPI_ROW = 4
 FIRST_FIGURE_COLUMN = 4
 # Details such as "new" repeat under several headings, so it takes both to name a KPI.
@@ -26,7 +27,7 @@ KPI = ("heading", "detail")
 
 def scorecard_cells(cells: DataFrame) -> DataFrame:
     """The cells of each book's scorecard tab."""
-    return cells.where(F.col("sheet") == "scorecard").drop("sheet")
+    return cells.where(F.col("sheet") == SCORECARD_TAB).drop("sheet")
 
 
 def hot_books(rows: DataFrame) -> HotKeys:

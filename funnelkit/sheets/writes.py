@@ -80,35 +80,47 @@ def anchor_appends(requests: DataFrame, heights: DataFrame) -> DataFrame:
         sums={"bottom": F.coalesce("height", _list_count())},
         hot=HotKeys(requests, TAB, ["write_id"]),
     )
-    return queue.where(present("write_id")).withColumns(_append_anchor(F.col("bottom")))
+    anchor = {"row_no": F.col("bottom") - _list_count() + 1, "col_no": F.lit(1)}
+    return queue.where(present("write_id")).withColumns(anchor)
 
 
-def anchor_mixed_requests(requests: DataFrame, heights: DataFrame) -> DataFrame:
-    """The usable requests of all three actions, with each append anchored where it lands.
+def usable_requests(requests: DataFrame) -> DataFrame:
+    """The requests of all three actions that write anything; appends are anchored at A1 for now.
 
-    An overwrite below the last row makes the tab taller and so moves all later appends. That looks
-    sequential, but it takes just two running aggregates: a tab's height is the rows appended so far
-    plus the greatest of its first height and every earlier "row filled minus rows appended".
+    What a request does to its tab's height is added: the rows that it ``appends``, or the last row
+    that it ``fills``.
     """
     is_append = F.col("action") == APPEND
     is_anchored = F.col("action").isin(OVERWRITE, PATCH) & anchor_fault().isNull()
     filled_offsets = F.transform(
         "cell_rows", lambda values, down: F.when(F.exists(values, lambda value: value != ""), down)
     )
-    last_filled_row = F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets))
+    return requests.where(is_append | is_anchored).withColumns(
+        {
+            "appends": F.when(is_append, _list_count()),
+            "fills": F.when(~is_append, F.col("row_no") + F.array_max(filled_offsets)),
+            **{name: F.when(is_append, 1).otherwise(F.col(name)) for name in ("row_no", "col_no")},
+        }
+    )
+
+
+def with_heights(requests: DataFrame, heights: DataFrame) -> DataFrame:
+    """Add each tab's ``height_before`` and ``height_after`` a request, starting from ``heights``.
+
+    An overwrite below the last row makes the tab taller and so moves all later appends. That looks
+    sequential, but it takes just two running aggregates: a tab's height is the rows appended so far
+    plus the greatest of its first height and every earlier "row filled minus rows appended".
+    """
     hot = HotKeys(requests, TAB, ["write_id"])
-    in_write_order = partial(running, keys=TAB, order=["write_id"], hot=hot)
-    queue = stack([requests.where(is_append | is_anchored), heights])
-    queue = in_write_order(queue, sums={"appended": F.when(is_append, _list_count()).otherwise(0)})
-    queue = in_write_order(
-        queue, maxima={"lead": last_filled_row - F.col("appended"), "height": F.col("height")}
+    earlier = partial(running, keys=TAB, order=["write_id"], include_current=False, hot=hot)
+    queue = earlier(stack([requests, heights]), sums={"appended": F.col("appends")})
+    appended = zero_if_null("appended")
+    queue = earlier(queue, maxima={"lead": F.coalesce("height", F.col("fills") - appended)})
+    before = appended + F.greatest("lead", F.lit(0))
+    after = F.greatest(before + zero_if_null("appends"), "fills")
+    return queue.where(present("write_id")).select(
+        *requests.columns, before.alias("height_before"), after.alias("height_after")
     )
-    bottom = F.col("appended") + F.greatest("lead", zero_if_null("height"))
-    anchor = {
-        name: F.when(is_append, value).otherwise(F.col(name))
-        for name, value in _append_anchor(bottom).items()
-    }
-    return queue.where(present("write_id")).withColumns(anchor).select(*requests.columns)
 
 
 def sheet_block_overwrite(
@@ -185,7 +197,3 @@ def _accepted(store: Store, writes: DataFrame, action: str, fault: Column) -> Da
 
 def _list_count() -> Column:
     return zero_if_null(F.array_size("cell_rows"))
-
-
-def _append_anchor(bottom: Column) -> dict[str, Column]:
-    return {"row_no": bottom - _list_count() + 1, "col_no": F.lit(1)}

@@ -25,17 +25,18 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     quoted_tab, bare_tab, corner = (
         F.regexp_extract("content.range", _RANGE, group) for group in (1, 2, 3)
     )
+    left = a1.column_of(corner).try_cast("int")
     reason = (
         F.when(F.col("content.malformed").isNotNull(), "malformed_json")
         .when(F.col("content.book_id").isNull(), "missing_book_id")
-        .when(F.coalesce(a1.row_of(corner), F.lit(0)) < 1, "bad_range")
+        .when((F.coalesce(a1.row_of(corner), F.lit(0)) < 1) | left.isNull(), "bad_range")
     )
     return documents.withColumn("content", content).select(
         *documents.columns,
         "content.book_id",
         F.concat(F.replace(quoted_tab, F.lit("''"), F.lit("'")), bare_tab).alias("sheet"),
         a1.row_of(corner).alias("top"),
-        a1.column_of(corner).alias("left"),
+        left.alias("left"),
         "content.values",
         reason.alias("reason"),
     )

@@ -39,11 +39,18 @@ class Store:
 
     def has(self, table: str) -> bool:
         """Whether a write of the table has finished."""
-        return self._finished_folder(table) is not None
+        return self.finished_folder(table) is not None
+
+    def finished_folder(self, table: str) -> str | None:
+        """The plain Parquet folder of the table as last finished, for readers of any kind."""
+        for folder in (f"{self.path(table)}/version-*", self.path(table)):
+            if marker := self._last_match(f"{folder}/{_MARKER}"):
+                return marker.removesuffix(f"/{_MARKER}")
+        return None
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last finished. Half-written output is refused."""
-        folder = self._finished_folder(table)
+        folder = self.finished_folder(table)
         if folder is None:
             raise IncompleteTable(f"no finished table at {self.path(table)}")
         return self.spark.read.parquet(folder) if schema is None else self._scan(folder, schema)
@@ -52,18 +59,6 @@ class Store:
         """Like :meth:`read`, but a table that has not been written yet has no rows."""
         return self.read(table, schema) if self.has(table) else no_rows(self.spark, schema)
 
-    def read_finished_parts(self, table: str, schema: StructType, number: str) -> DataFrame:
-        """A table whose partitions, like ``batch=7``, are written in the order of their number.
-
-        A last partition that is not finished yet is left out.
-        """
-        files, pattern = self._locate(f"{self.path(table)}/{number}=*/{_MARKER}")
-        parts = [found.getPath().getParent().getName() for found in files.globStatus(pattern) or ()]
-        if not parts:
-            return no_rows(self.spark, schema)
-        last = max(int(part.removeprefix(f"{number}=")) for part in parts)
-        return self._scan(self.path(table), schema).where(F.col(number) <= last)
-
     def replace(
         self,
         table: str,
@@ -71,17 +66,28 @@ class Store:
         partition_by: Sequence[str] = (),
         check: Check | None = None,
     ) -> DataFrame:
-        """Write ``rows`` in place of the whole table and return what was stored.
+        """Write the table's next version beside the current one, and return it as stored.
 
-        ``check`` is given the stored rows; if it raises, the table does not count as finished.
+        Readers keep getting the current version, from which ``rows`` may be derived, until the new
+        one is written and ``check`` has accepted it. Old versions are left to the storage's
+        retention rules.
         """
-        _write(rows, self.path(table), "overwrite", partition_by, partitionOverwriteMode="static")
-        stored = self._scan(self.path(table), rows.schema)
+        current = self._last_match(f"{self.path(table)}/version-*/{_MARKER}")
+        number = int(current.split("/")[-2].removeprefix("version-")) + 1 if current else 1
+        version = f"{table}/version-{number:010d}"
+        stored = self.write_unfinished(version, rows, partition_by)
         if check:
             check(stored)
-        self._mark_finished(table)
+        self._mark_finished(version)
         return stored
 
+    def write_unfinished(
+        self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a folder that no reader sees yet, over any stopped attempt, and return its rows."""
+        _write(rows, self.path(folder), "overwrite", partition_by, partitionOverwriteMode="static")
+        return self._scan(self.path(folder), rows.schema)
+
     def replace_partitions(
         self,
         table: str,
@@ -107,15 +113,35 @@ class Store:
         _write(rows, self.path(table), "append")
         self._mark_finished(table)
 
-    def add_version(self, table: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        """Write the table's next version beside the current one and return it.
-
-        ``rows`` may be derived from the current version, which readers keep getting until the new
-        one is written and checked. Old versions are left to the storage's retention rules.
-        """
-        current = self._last_match(f"{self.path(table)}/version-*/{_MARKER}")
-        number = int(current.split("/")[-2].removeprefix("version-")) + 1 if current else 1
-        return self.replace(f"{table}/version-{number:010d}", rows, check=check)
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the files and folders that match a pattern inside the store."""
+        files, path = self._locate(self.path(pattern))
+        return [found.getPath().getName() for found in files.globStatus(path) or ()]
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a small text file that appears whole or not at all. An existing one stays."""
+        files, path = self._locate(self.path(name))
+        if files.exists(path):
+            return
+        draft = path.suffix(".draft")
+        stream = files.create(draft, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not files.rename(draft, path):
+            raise OSError(f"could not finish {self.path(name)}")
+
+    def read_note(self, pattern: str) -> str | None:
+        """The text of the last file that matches a pattern inside the store, if any does."""
+        if not (found := self._last_match(self.path(pattern))):
+            return None
+        files, path = self._locate(found)
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def _scan(self, folder: str, schema: StructType | str) -> DataFrame:
         """Read a folder with its partition columns where the schema has them, not at the end."""
@@ -127,12 +153,6 @@ class Store:
         files, marker = self._locate(f"{self.path(table)}/{_MARKER}")
         files.createNewFile(marker)
 
-    def _finished_folder(self, table: str) -> str | None:
-        for folder in (self.path(table), f"{self.path(table)}/version-*"):
-            if marker := self._last_match(f"{folder}/{_MARKER}"):
-                return marker.removesuffix(f"/{_MARKER}")
-        return None
-
     def _last_match(self, pattern: str) -> str | None:
         files, path = self._locate(pattern)
         found = files.globStatus(path)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -63,7 +66,7 @@ SCHEMAS = {
 ROW_TAG = "row_tag"
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: StructType, file: str | None = None) -> None:
     """Fail on a declared column that is missing or mistyped. Further columns are ignored."""
     types = {field.name: field.dataType.simpleString() for field in found}
     faults = [
@@ -72,24 +75,60 @@ def check_schema(table: str, found: StructType) -> None:
         if types.get(field.name) != (expected := field.dataType.simpleString())
     ]
     if faults:
-        raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+        raise SchemaMismatch(f"{file or table}: {'; '.join(faults)}")
+
+
+def check_files(files: DataFrame) -> None:
+    """Apply :func:`check_schema` to every Parquet file, given as rows of ``table`` and ``file``.
+
+    The executors read the footers, and only one file of each distinct layout is fetched. Files in a
+    storage that PyArrow cannot open are left to Spark's own reader.
+    """
+
+    # Nested, so that it travels to the executors by value and they need not have this package.
+    @F.arrow_udf("binary")
+    def layouts_of(uris: pa.Array) -> pa.Array:
+        layouts = []
+        for uri in uris.to_pylist():
+            try:
+                storage, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                schema = pq.read_schema(path, filesystem=storage).remove_metadata()
+                layouts.append(schema.serialize().to_pybytes())
+            except (OSError, pa.ArrowException):
+                layouts.append(None)
+        return pa.array(layouts, pa.binary())
+
+    examples = (
+        files.withColumn("layout", layouts_of("file"))
+        .groupBy("table", "layout", F.when(F.isnull("layout"), F.col("file")).alias("unopened"))
+        .agg(F.min("file").alias("file"))
+    )
+    for table, layout, unopened, file in examples.collect():
+        if unopened:
+            found = files.sparkSession.read.parquet(unquote(file)).schema
+        else:
+            found = _as_spark_schema(pa.ipc.read_schema(pa.py_buffer(layout)))
+        check_schema(table, found, file)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
 
-    Spark would fill a missing column with nulls and so report zeros; hence the check.
+    Spark would fill a column that one file lacks with nulls, and that file's rows would silently
+    drop out of the counts; hence the check of every file.
     """
     path = f"{data_dir}/{table}.parquet"
-    check_schema(table, _stored_schema(spark, path))
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    if os.path.isfile(path):
+        check_schema(table, _as_spark_schema(pq.read_schema(path)), path)
+    else:
+        files = spark.createDataFrame(pa.table({"file": pa.array(rows.inputFiles(), pa.string())}))
+        check_files(files.withColumn("table", F.lit(table)))
+    return rows
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType:
-    if os.path.isfile(path):
-        # Spark would start a job just to read this one footer.
-        return from_arrow_schema(pq.read_schema(path), prefer_timestamp_ntz=True)
-    return spark.read.parquet(path).schema
+def _as_spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
 
 class Tables(Mapping[str, DataFrame]):

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as extract files arrive.
 
 Rows may arrive months late and must still count, so there are no watermarks. What a job has to
-remember goes into a ledger on shared storage rather than into executor state, and each batch
-recomputes only the months, quarters or workbooks that it touches.
+remember goes into sharded tables on shared storage rather than into executor state. A batch opens
+only the shards of the ids and dates that it brings, so its cost does not grow with the history.
 """

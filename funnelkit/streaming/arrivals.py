@@ -1,97 +1,59 @@
-"""What the streaming jobs share: reading arriving files, running batches, and keeping a ledger."""
+"""What the streaming jobs share: reading arriving files, checking them, and running batches."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from functools import reduce
-from itertools import groupby
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from funnelkit.functions.criteria import within
-from funnelkit.functions.dates import day_of
-from funnelkit.funnel.weeks import report_weeks
-from funnelkit.operators.periods import axis, join_periods
+from funnelkit.operators.records import stack
+from funnelkit.sources.shards import ShardedTable
 from funnelkit.sources.store import Store
-from funnelkit.sources.tables import SCHEMAS
-
-
-def read_arrivals(
-    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that land in the folder ``<landing_dir>/<table>.parquet``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file whose timestamp is a week older than the newest one's.
-    return reader.option("maxFileAge", "36500d").parquet(f"{landing_dir}/{table}.parquet")
+from funnelkit.sources.tables import SCHEMAS, check_files
 
 
 def drain(
-    stream: DataFrame, store: Store, name: str, apply_batch: Callable[[DataFrame, int], None]
+    store: Store,
+    name: str,
+    apply_batch: Callable[[dict[str, DataFrame], int], None],
+    *,
+    landing_dir: str,
+    columns: Mapping[str, Sequence[str]],
+    state: Sequence[ShardedTable],
+    files_per_batch: int | None = None,
 ) -> None:
-    """Process everything that has arrived since the last run, then stop.
+    """Process the files that have landed in ``<landing_dir>/<table>.parquet``, then stop.
 
-    After a failure the unfinished batch is offered again under the same number, so ``apply_batch``
-    must give the same result when it is repeated.
+    ``apply_batch`` gets the named ``columns`` of each table's new rows, and the batch's number. A
+    file with a missing or mistyped column fails its batch before anything is written. After a
+    failure the same batch is offered again, with the ``state`` as it was before the first try.
     """
+
+    def arriving(table: str) -> DataFrame:
+        reader = store.spark.readStream.schema(SCHEMAS[table])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a file whose timestamp is a week older than the newest one's.
+        rows = reader.option("maxFileAge", "36500d").parquet(f"{landing_dir}/{table}.parquet")
+        file = F.col("_metadata.file_path").alias("file")
+        return rows.select(F.lit(table).alias("table"), file, *columns[table])
+
+    def check_and_apply(rows: DataFrame, batch: int) -> None:
+        check_files(rows.select("table", "file").distinct())
+        for table in state:
+            table.rewind(batch)
+        arrived = {
+            table: rows.where(F.col("table") == table).select(*names)
+            for table, names in columns.items()
+        }
+        apply_batch(arrived, batch)
+
     (
-        stream.writeStream.foreachBatch(apply_batch)
+        stack(map(arriving, columns))
+        .writeStream.foreachBatch(check_and_apply)
         .option("checkpointLocation", store.path(f"stream_progress/{name}"))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """A table that grows by one folder per batch. A repeated batch replaces its own folder.
-
-    Files are sorted by ``sorted_by``, so a filter on that column skips most of the history.
-    """
-
-    store: Store
-    table: str
-    schema: StructType
-    sorted_by: str
-
-    def record(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        in_order = rows.select(*self.schema.names).sortWithinPartitions(self.sorted_by)
-        return self.store.replace(f"{self.table}/batch={batch}", in_order)
-
-    def rows(self) -> DataFrame:
-        """The rows of all finished batches, each with its ``batch`` number."""
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        return self.store.read_finished_parts(self.table, schema, "batch")
-
-
-class TouchedMonths:
-    """The report months with a week that contains any of the dates in ``rows``."""
-
-    def __init__(self, rows: DataFrame, time: str, periods: DataFrame) -> None:
-        # The calendar bounds the number of distinct days, however many rows there are.
-        days = [day for (day,) in rows.select(day_of(time)).dropna().distinct().collect()]
-        all_weeks = report_weeks(periods)
-        self._last_days: dict[date, date] = {}
-        for month, of_month in groupby(axis(all_weeks), lambda week: week.month_start):
-            spans = [(week.start_date, week.end_date) for week in of_month]
-            if any(first <= day <= last for first, last in spans for day in days):
-                self._last_days[month] = max(last for _, last in spans)
-        self.months = list(self._last_days)
-        self.weeks = all_weeks.where(F.col("month_start").isin(self.months))
-
-    def place(self, rows: DataFrame, time: str) -> DataFrame:
-        """The rows that fall in these months, once per week, with the week's columns.
-
-        The months' date ranges reach the Parquet scan, which then skips the rest of the history.
-        """
-        ranges = [within(time, first, last).holds() for first, last in self._last_days.items()]
-        nearby = rows.where(reduce(operator.or_, ranges, F.lit(False)))
-        return join_periods(nearby, time, self.weeks)

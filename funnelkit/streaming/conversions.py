@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from funnelkit.functions.columns import present
-from funnelkit.functions.dates import day_of, days_between
+from funnelkit.functions.dates import days_between
 from funnelkit.funnel.kpis import CASES, MATCHINGS
 from funnelkit.operators.hot_keys import HotKeys
-from funnelkit.operators.joins import salted_join
+from funnelkit.operators.joins import rows_with_keys, salted_join
 from funnelkit.operators.records import stack
+from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
 from funnelkit.sources.store import Store
-from funnelkit.streaming.arrivals import Ledger, drain, read_arrivals
+from funnelkit.streaming.arrivals import drain
 
 CONVERSION_TABLE = "conversions"
 
-_SCHEMA = """
+_COLUMNS = {
+    "matchings": ["matching_id", "agent_id", "requested_at"],
+    "negotiations": ["matching_id", "setting_id", "set_at", "valid"],
+}
+_HALVES = """
     setting_id bigint, matching_id bigint, agent_id bigint, requested_at timestamp_ntz,
-    set_at timestamp_ntz, days_to_setting int"""
+    set_at timestamp_ntz"""
 
 
 def follow_conversions(
@@ -30,54 +34,53 @@ def follow_conversions(
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
     within_days: int = 60,
+    ids_per_shard: int = IDS_PER_SHARD,
 ) -> DataFrame:
     """Append a conversion for every setting that follows its matching within ``within_days``.
 
     A pair is written by the batch that first completes it, and by no other, whichever side comes
     first and however often either is delivered. Returns all stored conversions.
     """
-    store = Store(spark, out_dir)
-    matchings, settings = (
-        read_arrivals(spark, landing_dir or data_dir, kpi.table, files_per_batch)
-        .where(kpi.counts() & F.col("matching_id").isNotNull())
-        .withColumn("day", day_of(kpi.time))
-        for kpi in (MATCHINGS, CASES)
-    )
-    halves = stack(
-        [
-            matchings.select("day", "matching_id", "agent_id", "requested_at"),
-            settings.select("day", "matching_id", "setting_id", "set_at"),
-        ]
-    )
-    ledger = Ledger(store, "conversion_halves", halves.schema, "day")
-    conversions = Ledger(store, CONVERSION_TABLE, StructType.fromDDL(_SCHEMA), "set_at")
+    store, sharding = Store(spark, out_dir), id_range("matching_id", ids_per_shard)
+    halves = ShardedTable(store, "conversion_halves", _HALVES, sharding, "matching_id")
+    conversions = ShardedTable(store, CONVERSION_TABLE, f"{_HALVES}, days_to_setting int", sharding)
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        first, last = ledger.record(rows, batch).agg(F.min("day"), F.max("day")).first()
-        in_reach = F.col("day").between(
-            F.date_sub(F.lit(first), within_days), F.date_add(F.lit(last), within_days)
-        )
-        conversions.record(_completed_in(batch, ledger.rows().where(in_reach), within_days), batch)
+    def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
+        usable = stack(rows[kpi.table].where(kpi.counts()) for kpi in (MATCHINGS, CASES))
+        arrived, earlier = halves.append(usable.where(present("matching_id")).distinct(), batch)
+        hot = HotKeys(stack([arrived, earlier]), ["matching_id"])
+        waiting = rows_with_keys(earlier, arrived, ["matching_id"], ["setting_id"], hot)
+        known = stack([arrived, waiting.withColumn("is_old", F.lit(True))])
+        conversions.append(_newly_paired(known, hot, within_days), batch)
 
-    drain(halves, store, CONVERSION_TABLE, apply_batch)
-    return conversions.rows().drop("batch")
+    drain(
+        store,
+        CONVERSION_TABLE,
+        apply_batch,
+        landing_dir=landing_dir or data_dir,
+        columns=_COLUMNS,
+        state=[halves, conversions],
+        files_per_batch=files_per_batch,
+    )
+    return conversions.read()
 
 
-def _completed_in(batch: int, halves: DataFrame, within_days: int) -> DataFrame:
-    of_settings = halves.where(present("set_at"))
-    settings = of_settings.groupBy("setting_id", "matching_id", "set_at").agg(
-        F.min("batch").alias("setting_batch")
+def _newly_paired(halves: DataFrame, hot: HotKeys, within_days: int) -> DataFrame:
+    is_new = F.count("is_old") == 0
+    settings = (
+        halves.where(present("set_at"))
+        .groupBy("setting_id", "matching_id", "set_at")
+        .agg(is_new.alias("is_new_setting"))
     )
     matchings = (
         halves.where(present("requested_at"))
         .groupBy("matching_id", "agent_id", "requested_at")
-        .agg(F.min("batch").alias("matching_batch"))
+        .agg(is_new.alias("is_new_matching"))
     )
     deadline = F.col("requested_at") + F.make_dt_interval(F.lit(within_days))
-    hot = HotKeys(of_settings, ["matching_id"])
     return (
         salted_join(settings, matchings, ["matching_id"], spread_by=["setting_id"], hot=hot)
-        .where(F.greatest("setting_batch", "matching_batch") == batch)
+        .where("is_new_setting OR is_new_matching")
         .where(F.col("set_at").between(F.col("requested_at"), deadline))
         .withColumn("days_to_setting", days_between("requested_at", "set_at"))
     )

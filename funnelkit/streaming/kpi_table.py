@@ -1,31 +1,35 @@
 """Keeping the weekly KPI table current from arriving extracts, equal to a full rebuild.
 
-Every counted event goes into a ledger. When a proposal is corrected, the events of its older
-versions are answered by retractions on their own days. So everything that decides a day's counts is
-filed under that day, and a month can be rebuilt from its own slice of the ledgers.
+Every counted event is filed under its month. When a proposal is corrected, the events of its older
+versions are answered by retractions on their own days, so a month can be rebuilt from its own
+shard. Which events those are is kept apart, by range of proposal ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.dates import day_of
+from funnelkit.functions.columns import present
+from funnelkit.functions.dates import day_of, month_start
 from funnelkit.funnel.events import RECORD_IDS, VERSIONED, event_times, one_row_per_event
-from funnelkit.funnel.kpis import WEEKLY_KPIS
-from funnelkit.funnel.weeks import count_weekly
-from funnelkit.operators.joins import salted_join
+from funnelkit.funnel.kpis import WEEKLY_KPIS, Kpi
+from funnelkit.funnel.weeks import count_weekly, report_weeks
+from funnelkit.operators.joins import rows_with_keys
+from funnelkit.operators.periods import join_periods, period_days
 from funnelkit.operators.records import stack
+from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
 from funnelkit.sources.store import Store, gathered
-from funnelkit.sources.tables import ROW_TAG, read_table, with_row_tags
-from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arrivals
+from funnelkit.sources.tables import read_table
+from funnelkit.streaming.arrivals import drain
 
 LIVE_KPI_TABLE = "live_weekly_kpis"
 STREAMED_EXTRACTS = tuple(dict.fromkeys(kpi.table for kpi in WEEKLY_KPIS))
 
 _SCHEMA = "agent_id bigint, period_id string, kpi string, month_start date, actual bigint"
+_ENTRY = "record_id bigint, version bigint, agent_id bigint, kpi string, day date, counts boolean"
 
 
 def follow_weekly_kpis(
@@ -35,79 +39,98 @@ def follow_weekly_kpis(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
+    ids_per_shard: int = IDS_PER_SHARD,
 ) -> DataFrame:
     """Take in newly arrived activity extracts and rewrite the KPI table's months that they touch.
 
     No row is too late. A correction rewrites both its old and its new month, even if one of them
     becomes empty. Returns the stored table.
     """
-    store, periods = Store(spark, out_dir), read_table(spark, data_dir, "report_periods")
-    entries = _ledger_entries(
-        {
-            table: read_arrivals(spark, landing_dir or data_dir, table, files_per_batch)
-            for table in STREAMED_EXTRACTS
-        }
+    store, weeks = Store(spark, out_dir), report_weeks(read_table(spark, data_dir, "report_periods"))
+    events = ShardedTable(store, "kpi_events", _ENTRY, "trunc(day, 'month')", "day")
+    proposals = ShardedTable(store, "kpi_proposals", _ENTRY, id_range("record_id", ids_per_shard))
+
+    def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
+        entries = {table: _entries(table, arrived) for table, arrived in rows.items()}
+        versions, history = proposals.append(entries.pop("proposals").distinct(), batch)
+        dated = stack([*entries.values(), versions, _retractions(versions, history)])
+        arrived, _ = events.append(dated.where(present("day")), batch)
+        if not (shards_by_month := _touched_months(arrived, weeks)):
+            return
+        months = list(shards_by_month)
+        filed = events.read(str(shard) for shards in shards_by_month.values() for shard in shards)
+        standing = _last_words(filed).where("counts")
+        placed = join_periods(standing, "day", weeks.where(F.col("month_start").isin(months)))
+        counts = gathered(count_weekly(placed), "month_start")
+        store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], months)
+
+    drain(
+        store,
+        LIVE_KPI_TABLE,
+        apply_batch,
+        landing_dir=landing_dir or data_dir,
+        columns={table: _needed_columns(table) for table in STREAMED_EXTRACTS},
+        state=[events, proposals],
+        files_per_batch=files_per_batch,
     )
-    events = Ledger(store, "kpi_events", entries.schema, "day")
-    retractions = Ledger(store, "kpi_retractions", entries.schema, "day")
-
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        arrived = events.record(rows, batch)
-        # A repeated batch must not see the retractions of its own first try.
-        earlier_retractions = retractions.rows().where(F.col("batch") < batch)
-        known = stack([with_row_tags(events.rows()), earlier_retractions])
-        retracted = retractions.record(_retractions(known, arrived), batch)
-        touched = TouchedMonths(stack([arrived, retracted]), "day", periods)
-        standing = _last_words(stack([known, retracted])).where("counts")
-        counts = gathered(count_weekly(touched.place(standing, "day")), "month_start")
-        store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], touched.months)
-
-    drain(entries, store, LIVE_KPI_TABLE, apply_batch)
     return store.read_or_empty(LIVE_KPI_TABLE, _SCHEMA)
 
 
-def _ledger_entries(arrivals: Mapping[str, DataFrame]) -> DataFrame:
+def _kpis_of(table: str) -> list[Kpi]:
+    return [kpi for kpi in WEEKLY_KPIS if kpi.table == table]
+
+
+def _needed_columns(table: str) -> list[str]:
+    identity = [RECORD_IDS[table], "agent_id", *(["version"] if table in VERSIONED else [])]
+    return sorted({*identity, *(name for kpi in _kpis_of(table) for name in kpi.columns())})
+
+
+def _entries(table: str, rows: DataFrame) -> DataFrame:
     """Each row's events, plus a bare notice of every proposal version, which may have none."""
-    entries = []
-    for table, rows in arrivals.items():
-        kpis = [kpi for kpi in WEEKLY_KPIS if kpi.table == table]
-        identity = [
-            F.lit(table in VERSIONED).alias("is_versioned"),
-            F.col(RECORD_IDS[table]).alias("record_id"),
-            (F.col("version") if table in VERSIONED else F.lit(0)).alias("version"),
-        ]
-        records = rows.select(*identity, "agent_id", *event_times(kpis))
-        entries.append(one_row_per_event(records, kpis))
-        if table in VERSIONED:
-            entries.append(rows.select(*identity))
-    return (
-        stack(entries)
-        .withColumns({"day": day_of("event_at"), "counts": F.col("kpi").isNotNull()})
-        .drop("event_at")
-    )
+    kpis = _kpis_of(table)
+    identity = [
+        F.col(RECORD_IDS[table]).alias("record_id"),
+        (F.col("version") if table in VERSIONED else F.lit(0).cast("long")).alias("version"),
+    ]
+    entries = one_row_per_event(rows.select(*identity, "agent_id", *event_times(kpis)), kpis)
+    if table in VERSIONED:
+        entries = stack([entries, rows.select(*identity)])
+    described = {"day": day_of("event_at"), "counts": F.col("kpi").isNotNull()}
+    return entries.withColumns(described).drop("event_at")
 
 
 def _last_words(entries: DataFrame) -> DataFrame:
-    """Each event once, with the highest ``version`` that spoke of it and whether it ``counts``."""
+    """Each event once, and whether it ``counts`` in the highest version that spoke of it."""
     counting_version = F.when(F.col("counts"), F.col("version"))
     return entries.groupBy("record_id", "kpi", "day").agg(
         F.max_by("agent_id", counting_version).alias("agent_id"),
         (F.max(counting_version) == F.max("version")).alias("counts"),
-        F.max("version").alias("version"),
     )
 
 
-def _retractions(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Answers to the arrived proposals' events that still count though a higher version exists."""
-    changed = arrived.where("is_versioned").select("record_id").distinct()
-    history = salted_join(known.where("is_versioned"), changed, ["record_id"], spread_by=[ROW_TAG])
+def _retractions(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """Answers to the events that have just arrived or counted so far, but are now superseded."""
+    earlier = rows_with_keys(history, arrived, ["record_id"], ["version"])
     # The window sees a proposal's days and KPIs, however many versions it has.
-    highest = F.max("version").over(Window.partitionBy("record_id"))
+    proposal = Window.partitionBy("record_id")
     return (
-        _last_words(history)
-        .withColumn("highest", highest)
-        .where("counts AND version < highest")
-        .withColumns(
-            {"version": F.col("highest"), "counts": F.lit(False), "is_versioned": F.lit(True)}
-        )
+        stack([arrived, earlier.withColumn("old_version", F.col("version"))])
+        .groupBy("record_id", "kpi", "day")
+        .agg(F.max("version").alias("version"), F.max("old_version").alias("old_version"))
+        .withColumn("highest", F.max("version").over(proposal))
+        .withColumn("old_highest", F.max("old_version").over(proposal))
+        .where("version < highest AND (version = old_highest OR NOT version <=> old_version)")
+        .selectExpr("record_id", "highest AS version", "kpi", "day", "false AS counts")
+    )
+
+
+def _touched_months(entries: DataFrame, weeks: DataFrame) -> dict[date, list[date]]:
+    """The report months with a week that has an entry, and the calendar months of their weeks."""
+    seen = entries.select("day", F.lit(True).alias("is_touched")).distinct()
+    months = (
+        period_days(weeks)
+        .join(seen, "day", "left")
+        .groupBy("month_start")
+        .agg(F.collect_set(month_start("day")), F.max("is_touched").alias("is_touched"))
     )
+    return dict(months.where("is_touched").drop("is_touched").collect())

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import present, zero_if_null
 from funnelkit.funnel.kpis import OUTREACH
 from funnelkit.operators.hot_keys import HotKeys
+from funnelkit.operators.joins import rows_with_keys
+from funnelkit.operators.periods import join_periods, periods_of
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
 from funnelkit.plans.weekly import weekly_plans
-from funnelkit.sources.store import Store, gathered
+from funnelkit.sources.shards import ShardedTable
+from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
-from funnelkit.streaming.arrivals import Ledger, TouchedMonths, drain, read_arrivals
+from funnelkit.streaming.arrivals import drain
 
 PROGRESS_TABLE = "outreach_progress"
 
-_KEYS = ("agent_id", "period_id")
-_ORDER = ("created_at", "outreach_id")
-_SCHEMA = """
-    agent_id bigint, period_id string, sent bigint, planned bigint, reached_at timestamp_ntz,
-    month_start date"""
+_KEYS = ["agent_id", "period_id"]
+_ORDER = ["created_at", "outreach_id"]
+_WEEK = "agent_id bigint, period_id string, start_date date"
+_SENDS = f"{_WEEK}, created_at timestamp_ntz, outreach_id bigint"
+_PROGRESS = f"{_WEEK}, sent bigint, planned bigint, reached_at timestamp_ntz"
 
 
 def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame:
@@ -40,7 +43,7 @@ def plan_progress(sends: DataFrame, plans: DataFrame, hot: HotKeys) -> DataFrame
     reaches_plan = F.col("sent") == F.col("planned")
     return (
         timeline.where(present("created_at"))
-        .groupBy(*_KEYS, "month_start")
+        .groupBy(*_KEYS, "start_date")
         .agg(
             F.count("*").alias("sent"),
             zero_if_null(F.max("planned")).alias("planned"),
@@ -59,24 +62,33 @@ def follow_outreach_progress(
 ) -> DataFrame:
     """Take in newly arrived outreach and update the stored progress against the weekly plans.
 
-    ``reached_at`` goes by when offers were sent, so a late row can move it back.
+    ``reached_at`` goes by when offers were sent, so a late row can move it back. A batch recounts
+    only the weeks of the agents that it has offers for.
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
-    plan_rows = tables["kpi_plans"].where(
-        (F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name)
-    )
-    arrivals = read_arrivals(spark, landing_dir or data_dir, "outreach", files_per_batch)
-    sends = arrivals.where(present("agent_id", "created_at")).select("agent_id", *_ORDER)
-    ledger = Ledger(store, "outreach_sends", sends.schema, "created_at")
+    weeks = periods_of(tables["report_periods"], "week")
+    is_personal = (F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name)
+    plans = weekly_plans(tables["kpi_plans"].where(is_personal), weeks)
+    sends = ShardedTable(store, "outreach_sends", _SENDS, "start_date")
+    progress = ShardedTable(store, PROGRESS_TABLE, _PROGRESS, "start_date")
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        arrived = ledger.record(rows, batch)
-        touched = TouchedMonths(arrived, "created_at", tables["report_periods"])
-        known = touched.place(ledger.rows(), "created_at")
-        once_each = known.select(*sends.columns, "period_id", "month_start").distinct()
-        plans = weekly_plans(plan_rows, touched.weeks)
-        progress = plan_progress(once_each, plans, HotKeys(known, _KEYS, _ORDER))
-        store.replace_partitions(PROGRESS_TABLE, gathered(progress, "month_start"), ["month_start"])
+    def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
+        offers = rows["outreach"].where(present("agent_id")).distinct()
+        arrived, earlier = sends.append(join_periods(offers, "created_at", weeks), batch)
+        hot = HotKeys(stack([arrived, earlier]), _KEYS, _ORDER)
+        known = stack([arrived, rows_with_keys(earlier, arrived, _KEYS, _ORDER, hot)])
+        touched = arrived.select(_KEYS).distinct()
+        recounted = plan_progress(known.distinct(), plans.join(touched, _KEYS, "left_semi"), hot)
+        others = progress.read(sends.last_written).join(touched, _KEYS, "left_anti")
+        progress.replace(stack([others, recounted]), batch)
 
-    drain(sends, store, PROGRESS_TABLE, apply_batch)
-    return store.read_or_empty(PROGRESS_TABLE, _SCHEMA).drop("month_start")
+    drain(
+        store,
+        PROGRESS_TABLE,
+        apply_batch,
+        landing_dir=landing_dir or data_dir,
+        columns={"outreach": ["agent_id", *_ORDER]},
+        state=[sends, progress],
+        files_per_batch=files_per_batch,
+    )
+    return progress.read().drop("start_date")

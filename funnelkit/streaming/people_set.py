@@ -5,32 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import earliest, present
+from funnelkit.functions.columns import earliest, is_true, present
 from funnelkit.functions.dates import quarter_start
 from funnelkit.funnel.events import source_label
 from funnelkit.funnel.kpis import CASES, NOT_RENEGOTIATION
+from funnelkit.operators.records import stack
+from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
 from funnelkit.sources.store import Store
-from funnelkit.streaming.arrivals import Ledger, drain, read_arrivals
+from funnelkit.streaming.arrivals import drain
 
 PEOPLE_TABLE = "people_set"
 
-_SCHEMA = "quarter_start date, source string, people bigint, people_new bigint, people_one bigint"
-_DESCRIPTION = ("set_at", "setting_id", "source", "kind", "sides")
-
-
-def count_people(cases: DataFrame) -> DataFrame:
-    """Count each candidate once per quarter, under the source of their first setting in it."""
-    return (
-        cases.groupBy("candidate_id", "quarter_start")
-        .agg(earliest(*_DESCRIPTION).alias("first"))
-        .select("quarter_start", "first.*")
-        .groupBy("quarter_start", source_label())
-        .agg(
-            F.count("*").alias("people"),
-            F.count_if(NOT_RENEGOTIATION.holds()).alias("people_new"),
-            F.count_if(F.col("sides") == 1).alias("people_one"),
-        )
-    )
+_PERSON = ["candidate_id", "quarter_start"]
+_DESCRIPTION = ["set_at", "setting_id", "source", "kind", "sides"]
+_FIRST_CASES = """
+    candidate_id bigint, quarter_start date, set_at timestamp_ntz, setting_id bigint, source string,
+    kind int, sides int"""
+_COUNTS = "quarter_start date, source string, people bigint, people_new bigint, people_one bigint"
 
 
 def follow_people_set(
@@ -40,24 +31,55 @@ def follow_people_set(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
+    ids_per_shard: int = IDS_PER_SHARD,
 ) -> DataFrame:
-    """Take in newly arrived settings and recount the people of the quarters that they touch.
+    """Take in newly arrived settings and correct the counts for the candidates that they name.
 
-    When an earlier setting arrives late, its person moves to that setting's source.
+    A candidate counts once per quarter, under the source of their first setting in it. When an
+    earlier setting arrives late, its person moves to that setting's source.
     """
     store = Store(spark, out_dir)
-    cases = (
-        read_arrivals(spark, landing_dir or data_dir, "negotiations", files_per_batch)
-        .where(CASES.counts())
-        .where(present("candidate_id"))
-        .select("candidate_id", quarter_start("set_at").alias("quarter_start"), *_DESCRIPTION)
+    sharding = f"concat_ws('-', quarter_start, {id_range('candidate_id', ids_per_shard)})"
+    first_cases = ShardedTable(store, "people_cases", _FIRST_CASES, sharding)
+    counts = ShardedTable(store, PEOPLE_TABLE, _COUNTS, "quarter_start")
+
+    def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
+        cases = rows["negotiations"].where(CASES.counts() & present("candidate_id"))
+        in_quarters = cases.withColumn("quarter_start", quarter_start("set_at"))
+        # Each batch keeps one row of a person, so no candidate can skew the join.
+        arrived, earlier = first_cases.append(_first_cases(in_quarters), batch)
+        before = _first_cases(earlier.join(arrived, _PERSON, "left_semi"))
+        after = _first_cases(stack([before, arrived]))
+        stored = counts.read(counts.shards_of(arrived))
+        corrected = (
+            stack([stored, _as_counts(before, -1), _as_counts(after, 1)])
+            .groupBy("quarter_start", "source")
+            .agg(*[F.sum(name).alias(name) for name in ("people", "people_new", "people_one")])
+        )
+        counts.replace(corrected.where("people > 0"), batch)
+
+    drain(
+        store,
+        PEOPLE_TABLE,
+        apply_batch,
+        landing_dir=landing_dir or data_dir,
+        columns={"negotiations": ["candidate_id", "valid", *_DESCRIPTION]},
+        state=[first_cases, counts],
+        files_per_batch=files_per_batch,
     )
-    ledger = Ledger(store, "people_cases", cases.schema, "quarter_start")
+    return counts.read()
+
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        quarters = ledger.record(rows, batch).select("quarter_start").distinct().collect()
-        touched = ledger.rows().where(F.col("quarter_start").isin([start for (start,) in quarters]))
-        store.replace_partitions(PEOPLE_TABLE, count_people(touched), ["quarter_start"])
+def _first_cases(cases: DataFrame) -> DataFrame:
+    first = earliest(*_DESCRIPTION).alias("first")
+    return cases.groupBy(_PERSON).agg(first).select(*_PERSON, "first.*")
 
-    drain(cases, store, PEOPLE_TABLE, apply_batch)
-    return store.read_or_empty(PEOPLE_TABLE, _SCHEMA)
+
+def _as_counts(people: DataFrame, sign: int) -> DataFrame:
+    return people.select(
+        "quarter_start",
+        source_label(),
+        F.lit(sign).alias("people"),
+        (sign * NOT_RENEGOTIATION.holds().cast("int")).alias("people_new"),
+        (sign * is_true(F.col("sides") == 1).cast("int")).alias("people_one"),
+    )

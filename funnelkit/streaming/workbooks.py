@@ -1,33 +1,100 @@
 """Keeping stored workbooks current from a stream of write requests.
 
-The stored snapshot has two layers: a copy of the original cells, made once, and the edits that lie
-over it. A batch rewrites edits only, so its cost follows the requests and not the size of the grid.
+The stored snapshot has layers: a copy of the original cells, made once, and the values that each
+request writes, stored once. A late request moves the rows appended after it, so appended values are
+stored relative to their request, and a narrow table says where each request lands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.sheets.grid import ADDRESS
-from funnelkit.sheets.writes import anchor_mixed_requests, edits_of, overlay, tab_heights
-from funnelkit.sources.store import Store, gathered
+from funnelkit.functions.columns import blank_to_null, present
+from funnelkit.operators.joins import salted_join
+from funnelkit.operators.records import stack
+from funnelkit.session import checkpoint
+from funnelkit.sheets.grid import ADDRESS, TAB
+from funnelkit.sheets.writes import (
+    overlay,
+    placed_values,
+    tab_heights,
+    usable_requests,
+    with_heights,
+)
+from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, read_table
-from funnelkit.streaming.arrivals import Ledger, drain, read_arrivals
-
-ORIGINAL_CELLS = "live_workbooks/original_cells"
-ORIGINAL_HEIGHTS = "live_workbooks/original_heights"
-EDITS = "live_workbooks/edits"
-
-_EDITS_SCHEMA = """
-    book_id bigint, sheet string, row_no bigint, col_no int, formatted string, write_id bigint,
-    shelf bigint"""
-
-
-def live_cells(store: Store) -> DataFrame:
-    """All cells of the stored snapshot, as they stand after the requests applied so far."""
-    original = store.read(ORIGINAL_CELLS, SCHEMAS["sheet_cells"])
-    return overlay(original, store.read_or_empty(EDITS, _EDITS_SCHEMA))
+from funnelkit.streaming.arrivals import drain
+
+FOLDER = "live_workbooks"
+ORIGINAL_CELLS = f"{FOLDER}/original_cells"
+
+_TAB = "book_id bigint, sheet string"
+_VALUES = f"{_TAB}, row_no bigint, col_no int, write_id bigint, value string"
+_PLACES = f"{_TAB}, write_id bigint, appends int, fills bigint, height_before bigint"
+_EFFECT = [*TAB, "write_id", "appends", "fills"]
+
+
+class LiveWorkbooks:
+    """The stored snapshot. It must be opened with the ``ids_per_shard`` that it was made with."""
+
+    def __init__(self, store: Store, ids_per_shard: int = IDS_PER_SHARD) -> None:
+        by_request, by_book = (id_range(key, ids_per_shard) for key in ("write_id", "book_id"))
+        self._store = store
+        self._values = ShardedTable(store, f"{FOLDER}/values", _VALUES, by_request)
+        self._places = ShardedTable(store, f"{FOLDER}/places", _PLACES, by_request)
+        self._heights = ShardedTable(store, f"{FOLDER}/heights", f"{_TAB}, height bigint", by_book)
+        self.state = [self._values, self._places, self._heights]
+
+    def edits(self) -> DataFrame:
+        """Every address written, with its last request and a null text if that removed the cell."""
+        drop = F.when(present("appends"), F.col("height_before")).otherwise(0)
+        return (
+            self._values.read()
+            .join(self._places.read().select("write_id", drop.alias("drop")), "write_id")
+            .withColumn("row_no", F.col("row_no") + F.col("drop"))
+            .groupBy(*ADDRESS)
+            .agg(
+                blank_to_null(F.max_by("value", "write_id")).alias("formatted"),
+                F.max("write_id").alias("write_id"),
+            )
+        )
+
+    def cells(self) -> DataFrame:
+        """All cells as they stand after the requests applied so far."""
+        return overlay(self._original(), self.edits())
+
+    def apply(self, requests: DataFrame, batch: int) -> None:
+        """Store a batch's values, and replay each touched tab from its lowest new request."""
+        usable = usable_requests(requests)
+        self._values.append(placed_values(usable), batch)
+        arrived = checkpoint(usable.select(_EFFECT).distinct())
+        lowest = min(map(int, self._places.shards_of(arrived)), default=float("inf"))
+        recent = self._places.read(shard for shard in self._places.shards if int(shard) >= lowest)
+        firsts = arrived.groupBy(*TAB).agg(F.min("write_id").alias("first_new"))
+        recent = salted_join(recent, firsts, TAB, "left", spread_by=["write_id"])
+        is_replayed = F.expr("(write_id >= first_new) IS TRUE")
+        replayed = checkpoint(recent.where(is_replayed))
+
+        # A tab starts where its first replayed request did, or else where it stands now.
+        if self._heights.next_step:
+            heights = self._heights.read(self._heights.shards_of(arrived))
+        else:
+            heights = tab_heights(self._original())
+        starts = (
+            stack([heights, replayed])
+            .groupBy(*TAB)
+            .agg(F.least(F.min("height_before"), F.min("height")).alias("height"))
+        )
+        queue = stack([arrived, replayed.select(_EFFECT)]).distinct()
+        placed = checkpoint(with_heights(queue, starts))
+        self._places.replace(stack([recent.where(~is_replayed), placed]), batch)
+        ends = stack([heights, placed.withColumnRenamed("height_after", "height")])
+        self._heights.replace(ends.groupBy(*TAB).agg(F.max("height").alias("height")), batch)
+
+    def _original(self) -> DataFrame:
+        return self._store.read(ORIGINAL_CELLS, SCHEMAS["sheet_cells"])
 
 
 def follow_sheet_writes(
@@ -37,36 +104,24 @@ def follow_sheet_writes(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
-    shelves: int = 8,
+    ids_per_shard: int = IDS_PER_SHARD,
 ) -> DataFrame:
     """Apply newly arrived overwrite, append and patch requests to a stored snapshot of all cells.
 
-    Requests take effect in ``write_id`` order whenever they arrive, and a late one moves the rows
-    appended after it, so the edits of touched workbooks are worked out anew. They are kept on
-    ``shelves``, folders of whole workbooks. Give a large collection many, and never change the
-    number for an existing snapshot.
-
-    Returns every address written so far, with a null text where the cell was removed.
+    Requests take effect in ``write_id`` order whenever they arrive. Returns every address written
+    so far; :class:`LiveWorkbooks` also reads the whole snapshot.
     """
     store = Store(spark, out_dir)
-    if not store.has(ORIGINAL_HEIGHTS):
-        original = store.replace(ORIGINAL_CELLS, read_table(spark, data_dir, "sheet_cells"))
-        store.replace(ORIGINAL_HEIGHTS, tab_heights(original))
-    heights = store.read(ORIGINAL_HEIGHTS)
-    arrivals = read_arrivals(spark, landing_dir or data_dir, "sheet_writes", files_per_batch)
-    requests = arrivals.select("*", _shelf(shelves))
-    ledger = Ledger(store, "write_requests", requests.schema, "shelf")
-
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        touched = ledger.record(rows, batch).select("shelf").distinct().collect()
-        known = ledger.rows().where(F.col("shelf").isin([shelf for (shelf,) in touched]))
-        edits = edits_of(anchor_mixed_requests(known.drop("batch").distinct(), heights))
-        shelved = edits.select(*ADDRESS, "formatted", "write_id", _shelf(shelves))
-        store.replace_partitions(EDITS, gathered(shelved, "shelf"), ["shelf"])
-
-    drain(requests, store, "live_workbooks", apply_batch)
-    return store.read_or_empty(EDITS, _EDITS_SCHEMA).drop("shelf")
-
-
-def _shelf(shelves: int) -> Column:
-    return F.pmod(F.xxhash64("book_id"), shelves).alias("shelf")
+    workbooks = LiveWorkbooks(store, ids_per_shard)
+    if not store.has(ORIGINAL_CELLS):
+        store.replace(ORIGINAL_CELLS, read_table(spark, data_dir, "sheet_cells"))
+    drain(
+        store,
+        FOLDER,
+        lambda rows, batch: workbooks.apply(rows["sheet_writes"], batch),
+        landing_dir=landing_dir or data_dir,
+        columns={"sheet_writes": ["write_id", *ADDRESS, "action", "cell_rows"]},
+        state=workbooks.state,
+        files_per_batch=files_per_batch,
+    )
+    return workbooks.edits()

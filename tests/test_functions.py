@@ -125,7 +125,7 @@ def test_day_numbers_round_exactly_at_any_length(evaluate):
 
 def test_shares_round_half_up_on_the_exact_ratio(evaluate):
     counts = {"a": [1, 1, 0, 57, 3, 1], "b": [8, 16, 5, 2000, 1, 0]}
-    shown = evaluate(formatting.format_share("a", "b"), **counts)
+    shown = evaluate(formatting.format_tenths("a", "b", as_percent=True), **counts)
     assert shown == ["12.5%", "6.3%", "0.0%", "2.9%", "300.0%", "-"]
 
 
@@ -143,6 +143,7 @@ def test_column_letters_in_both_directions(evaluate):
     assert evaluate(a1.column_number("x"), x=names) == numbers
     assert list(map(a1.letters_of, numbers)) == names
     assert evaluate(a1.column_letters("x"), x=[2**31 - 1]) == [a1.letters_of(2**31 - 1)]
+    assert evaluate(a1.column_of("x"), x=[a1.letters_of(2**31 - 1) + "5"]) == [2**31 - 1]
 
 
 def test_only_ranges_of_the_own_tab_are_found(evaluate):
@@ -163,8 +164,30 @@ def test_moving_rows_leaves_text_and_other_tabs_alone(evaluate):
     assert moved == ['=D50:F50/$D$5+LOG10(D4)&"D5"&Q5!D5']
 
 
-def test_a_condition_is_added_to_every_conditional_aggregate(evaluate):
-    formula = "=countifs(t!A:A,0)+countifs(t!A:A,1)+averageifs(t!B:B,t!A:A,1)"
-    assert evaluate(formulas.with_condition("x", F.lit("t!H:H,A9")), x=[formula]) == [
-        "=countifs(t!H:H,A9,t!A:A,0)+countifs(t!H:H,A9,t!A:A,1)+averageifs(t!B:B,t!H:H,A9,t!A:A,1)"
-    ]
+def test_each_aggregate_is_narrowed_by_its_own_tab_or_refused_with_a_reason(evaluate):
+    conditions = F.expr("map('t', 't!H:H,A9', 'u', 'u!J:J,A9', 'deals 2026', 'x', '成約', 'y')")
+    cases = {
+        "=countifs(t!A:A,0)/countifs(u!A:A,1)": (
+            "=countifs(t!H:H,A9,t!A:A,0)/countifs(u!J:J,A9,u!A:A,1)"
+        ),
+        "=averageifs(t!B:B,t!A:A,1)": "=averageifs(t!B:B,t!H:H,A9,t!A:A,1)",
+        '=COUNTIFS(T!N:N,"<>2")': '=COUNTIFS(t!H:H,A9,T!N:N,"<>2")',
+        "=countif(t!N:N,2)+COUNTIF(t!N:N,1)": (
+            "=countifs(t!H:H,A9,t!N:N,2)+COUNTIFS(t!H:H,A9,t!N:N,1)"
+        ),
+        "=countifs('Deals 2026'!N:N,1)": "=countifs(x,'Deals 2026'!N:N,1)",
+        '=countifs(成約!$N:$N,"<"&(end+1))': '=countifs(y,成約!$N:$N,"<"&(end+1))',
+        '=D5/countif(D5:F5,">0")&"t!A:A"': '=D5/countif(D5:F5,">0")&"t!A:A"',
+        "=countifs(v!A:A,1)": "unknown_source_column",
+        "=countifs(t!A:A,1,u!A:A,1)": "cannot_narrow",
+        "=countifs(t!A:A,max(t!A:A))": "cannot_narrow",
+        "=countifs(t!A:A,1)/counta(t!A:A)": "cannot_narrow",
+        "=sumif('Deals 2026'!A:A,1)": "cannot_narrow",
+        "=countifs(kinds,1)": "cannot_narrow",
+    }
+
+    def text_or_reason(name):
+        draft = formulas.narrowed(name, lambda tab: F.try_element_at(conditions, tab))
+        return F.coalesce(draft["formula"], draft["reason"])
+
+    assert_reads(evaluate, text_or_reason, cases)

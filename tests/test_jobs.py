@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -22,24 +23,29 @@ from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
-from tests.inputs import AUGUST_1W, JULY_5W, table_of
+from tests.inputs import AUGUST_1W, JULY_5W, land, table_of
 from tests.inspection import data_files, session_settings
 
 RUN_DATE = date(2026, 10, 16)
 JULY = date(2026, 7, 1)
 
 
+def folder_of(store: Store, table: str) -> Path:
+    return Path(store.finished_folder(table).removeprefix("file:"))
+
+
 def test_a_kpi_rerun_doubles_nothing_and_empties_lost_months(spark, store, tables_with):
     sends = [{"agent_id": 7, "created_at": day} for day in ("2026-07-31 11:07", "2026-08-01")]
     weeks = [JULY_5W, AUGUST_1W]
     kpi_refresh(spark, tables_with(outreach=sends, report_periods=weeks), store.root)
-    table = Path(store.path(KPI_TABLE))
+    table = folder_of(store, KPI_TABLE)
     months = ["month_start=2026-07-01", "month_start=2026-08-01"]
     assert sorted(folder.name for folder in table.glob("month_start=*")) == months
 
-    # What a stop in mid-write leaves: a stray file and no marker.
-    shutil.copy(next((table / months[0]).glob("part-*")), table / months[0] / "part-stray.parquet")
-    (table / "_SUCCESS").unlink()
+    # What a stop in mid-write leaves: a next version with files and no marker.
+    stopped = shutil.copytree(table, table.with_name("version-0000000002"))
+    (stopped / "_SUCCESS").unlink()
+    assert store.read(KPI_TABLE).count() == 2
     rerun = kpi_refresh(spark, tables_with(outreach=sends[:1], report_periods=weeks), store.root)
     assert_rows(rerun, [(7, "july5", "outreach", JULY, 1)])
 
@@ -80,6 +86,35 @@ def test_one_faulty_extract_stops_staging_before_any_write(spark, store, tables_
     assert not data_files(store.root)
 
 
+@pytest.mark.parametrize("job", [kpi_refresh, staging.stage_funnel_extracts])
+@pytest.mark.parametrize("is_mistyped", [False, True])
+def test_a_faulty_second_file_stops_a_job_before_any_write(
+    spark, store, tables_with, job, is_mistyped
+):
+    data_dir = Path(tables_with())
+    (data_dir / "matchings.parquet").unlink()
+    land(data_dir, "matchings", [{}])
+    faulty = table_of("matchings", [{}]).drop_columns("ownership")
+    faulty = faulty.append_column("ownership", pa.array([1])) if is_mistyped else faulty
+    pq.write_table(faulty, data_dir / "matchings.parquet" / "zz.parquet")
+    with pytest.raises(SchemaMismatch, match="zz.parquet: ownership"):
+        job(spark, str(data_dir), store.root)
+    assert not data_files(store.root)
+
+
+def test_a_load_rewrites_only_the_id_ranges_that_it_changes(spark, store, tables_with):
+    def written_by(*versions: tuple[int, int]) -> set[str]:
+        before = data_files(store.root)
+        rows = [{"proposal_id": key, "version": version} for key, version in versions]
+        table = load_proposals(spark, tables_with(proposals=rows), store.root, ids_per_shard=10)
+        assert table.count() == 200
+        return {Path(file).parent.name for file in data_files(store.root) - before}
+
+    assert len(written_by(*[(key, 2) for key in range(200)])) == 20
+    assert written_by((3, 3), (100, 1), (199, 3)) == {"shard=0", "shard=19"}
+    assert written_by((3, 3), (50, 2)) == set()
+
+
 def test_loads_of_proposals_merge_to_the_same_state_in_any_order(spark, tables_with):
     loads = {
         1: [{"proposal_id": 1, "version": 2, "client_status": "sent"}],
@@ -169,7 +204,7 @@ def test_a_failed_job_is_logged_and_the_next_attempt_resumes_there(quick, store)
 
 def test_a_half_written_table_is_redone_even_if_logged_as_done(quick, store):
     quick.run()
-    Path(store.path(DAILY_JOBS[1].output_table), "_SUCCESS").unlink()
+    (folder_of(store, DAILY_JOBS[1].output_table) / "_SUCCESS").unlink()
     assert quick.run() == [DAILY_JOBS[1].name]
 
 

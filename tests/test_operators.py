@@ -14,7 +14,7 @@ from funnelkit.operators import periods
 from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.operators.joins import as_of_join, broadcast_if_small, salted_join
 from funnelkit.operators.metrics import Measure, evaluate_metrics
-from funnelkit.operators.reachability import hops_from_origins
+from funnelkit.operators.reachability import count_origins, hops_from_origins
 from funnelkit.operators.running import number_rows, running
 from funnelkit.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of
@@ -125,12 +125,12 @@ def test_an_as_of_join_equals_a_search_of_all_pairs(spark, hot_key_rows):
     assert_rows(found.select("probe", "found.id", "found_count"), expected)
 
 
-@pytest.mark.parametrize("zone_size", [100, 6])
-def test_hops_equal_a_breadth_first_search(spark, zone_size):
+@pytest.mark.parametrize("zone_size", [100, 6, 1])
+def test_hops_and_origin_counts_equal_a_breadth_first_search(spark, zone_size):
     dice = random.Random(0)
     edges = [(node, node + 1) for node in range(59)] + [(7, 3), (3, 3)]
     edges += [(dice.randrange(60), dice.randrange(25)) for _ in range(12)]
-    origins = [0, 5, 40, 77]
+    origins = [0, 1, 5, 40, 41, 77]
     expected = []
     for origin in origins:
         hops, queue = {origin: 0}, [origin]
@@ -140,14 +140,18 @@ def test_hops_equal_a_breadth_first_search(spark, zone_size):
                 queue.append(target)
         expected += [(node, origin, count) for node, count in hops.items()]
 
-    zoned = [("g", *divmod(a, zone_size), *divmod(b, zone_size)) for a, b in edges]
-    reached = hops_from_origins(
-        frame(spark, "graph from_zone from_node zone node", [*zoned, ("other", 0, 0, 0, 5)]),
-        frame(spark, "graph zone node", [("g", *divmod(node, zone_size)) for node in origins]),
+    zoned = [("g", a // zone_size, str(a), b // zone_size, str(b), 1) for a, b in edges]
+    graph = (
+        frame(spark, "graph from_zone from_node zone node hops", [*zoned, ("h", 0, "0", 0, "5", 1)]),
+        frame(spark, "graph zone node", [("g", node // zone_size, str(node)) for node in origins]),
         ["graph"],
     )
-    unzoned = [f"zone * {zone_size} + node", f"origin_zone * {zone_size} + origin", "hops"]
-    assert_rows(reached.selectExpr(*unzoned), expected)
+    assert_rows(hops_from_origins(*graph).selectExpr("int(node)", "int(origin)", "hops"), expected)
+    found = {node: [hops for to, _, hops in expected if to == node] for node, _, _ in expected}
+    assert_rows(
+        count_origins(*graph).selectExpr("int(node)", "hops", "origins"),
+        [(node, min(hops), len(hops)) for node, hops in found.items()],
+    )
 
 
 def test_callers_define_their_own_metrics(spark, tables_with):
@@ -175,8 +179,7 @@ def test_callers_define_their_own_metrics(spark, tables_with):
     )
 
 
-def test_an_oversized_axis_is_refused_rather_than_cut(spark, tables_with, monkeypatch):
-    monkeypatch.setattr(periods, "MAX_AXIS_PERIODS", 1)
-    tables = Tables(spark, tables_with(report_periods=[JULY_5W, AUGUST_1W]))
-    with pytest.raises(ValueError, match="at most 1"):
-        periods.axis(tables["report_periods"])
+def test_an_axis_may_have_any_number_of_periods(spark):
+    days = spark.range(70_000).selectExpr("date_from_unix_date(id) AS start_date", "id AS period_id")
+    assert periods.for_every_period(spark.range(2), days).distinct().count() == 140_000
+    assert periods.for_every_period(spark.range(2), days.limit(0)).isEmpty()

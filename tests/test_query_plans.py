@@ -58,6 +58,38 @@ def test_the_weekly_report_reads_each_extract_once_and_narrowly(spark, sample_di
     assert "EqualTo(kind,1)" in scans(plan, "interviews")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of every table that a job stores, by its name."""
+    plans, replace = {}, Store.replace
+
+    def noted(store, table, rows, *arguments, **options):
+        plans[table] = plan_of(rows)
+        return replace(store, table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Store, "replace", noted)
+    return plans
+
+
+def test_staging_shuffles_full_rows_at_most_twice(spark, empty_dir, written_plans):
+    with session_settings(spark, NEVER_BROADCAST):
+        JOBS["stage_funnel_extracts"](spark, empty_dir)
+    for extract, wide_column in (("outreach", "subject"), ("proposals", "client_status")):
+        nodes = written_plans[f"staging/{extract}"].split("\n\n")
+        assert sum(") Exchange\n" in node and f"{wide_column}#" in node for node in nodes) == 2
+
+
+def test_the_scorecard_scans_each_fact_once(spark, awkward_dir, written_plans):
+    JOBS["productivity_scorecard"](spark, awkward_dir)
+    for table in ("interviews", "negotiations", "deals"):
+        assert len(scans(written_plans["scorecard_figures"], table)) == 1
+
+
+def test_the_close_model_joins_its_deals_once(spark, awkward_dir, written_plans):
+    JOBS["close_probability_model"](spark, awkward_dir)
+    assert not any(scans(plan, "deals") for plan in written_plans.values())
+
+
 def test_a_period_reaches_the_parquet_scan(spark, sample_dir):
     day = date(2026, 3, 8)
     records = kpi_drilldown(spark, sample_dir, first_day=day, last_day=day)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 import pytest
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from funnelkit.audits import date_bounds
 from funnelkit.audits.error_cells import trace_error_origins
+from funnelkit.audits.scorecards import audit_definition_drift
 from funnelkit.errors import CheckFailed
 from funnelkit.functions.dates import day_of
 from funnelkit.functions.parsing import parse_serial
-from funnelkit.operators.hot_keys import HOT_KEY_ROWS
-from funnelkit.reports.scorecard import Exclusions, one_row_per_kpi, productivity_scorecard
+from funnelkit.jobs import scorecard_workbook
+from funnelkit.reports.scorecard import one_row_per_kpi, productivity_scorecard
+from funnelkit.reports.scorecard_rows import SCORECARD_ROWS
 from funnelkit.sheets import publishing, reading, scorecard_repair, writes
+from funnelkit.sheets.dependencies import dependencies
 from funnelkit.sheets.formula_drafts import draft_missing_formulas
 from funnelkit.sheets.frames import ranges_as_table, table_as_cells
 from funnelkit.sheets.grid import ADDRESS, CellRange, Render
@@ -23,7 +27,6 @@ from funnelkit.sheets.typed import sheet_typed_ingest
 from funnelkit.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import FOURTH_QUARTER, tab
-from tests.inspection import session_settings
 
 CELL_COLUMNS = [*ADDRESS, "formatted", "raw", "formula"]
 
@@ -76,10 +79,17 @@ def test_one_workbooks_ranges_take_their_names_from_the_last_header(spark, table
     assert ranges_as_table(cells, 1, ["absent"]).isEmpty()
 
 
+def test_a_far_off_cell_adds_one_column_only(spark, tables_with):
+    stray = dict(book_id=1, sheet="t", row_no=2, col_no=2**31 - 1, formatted="x")
+    cells = read_table(spark, tables_with(sheet_cells=[*tab("t", [["a"]]), stray]), "sheet_cells")
+    assert ranges_as_table(cells, 1, ["t"]).columns == ["range_no", "row_no", "a", "FXSHRXW"]
+
+
 def test_a_table_survives_being_published_and_read_back(spark, store, awkward_dir):
     deals = read_table(spark, awkward_dir, "deals")
     shown = deals.select("deal_id", "closed_at", day_of("closed_at").alias("day"), "cross_division")
-    publishing.publish_tab(store, table_as_cells(shown, ["deal_id"], top=3, left=2), 9, "deals")
+    cells = table_as_cells(shown, ["deal_id"], dict(zip(shown.columns, range(2, 6))), top=3)
+    publishing.publish_tabs(store, cells.withColumn("sheet", F.lit("deals")), 9, ["deals"])
     grid = store.read(publishing.GRID_TABLE)
     back = ranges_as_table(grid, 9, ["deals!B3:E"], Render.UNFORMATTED_VALUE).select(
         F.col("row_no") - 3,
@@ -189,16 +199,35 @@ def test_one_rewrite_repairs_all_3626_formulas_and_a_second_nothing(spark, store
     assert date_bounds.rewrite_inclusive_bounds(spark, repaired_dir).isEmpty()
 
 
-@pytest.mark.parametrize("task_rows", ["50000", "700"], ids=["whole", "in bands"])
-def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_with, task_rows):
+def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_with):
     formulas = ['=countifs(t!B:B,"<="&end)', *[f"=A{row}" for row in range(1, 10_000)]]
     lines = [[{"formatted": "#REF!", "formula": formula}] for formula in formulas]
     lines[0].append({"formatted": "#REF!", "formula": "=sum(A9000:XFD999999999999)"})
     data_dir = tables_with(sheet_cells=tab("t", lines))
     expected = [(1, 2, 9000), *[(row, 1, row - 1) for row in range(1, 10_001)]]
     for job in (trace_error_origins, date_bounds.inclusive_bound_impact):
-        with session_settings(spark, {HOT_KEY_ROWS: task_rows}):
-            assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
+        assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
+
+
+def test_a_running_total_over_twenty_thousand_faulty_cells_counts_them(spark, tables_with):
+    rows = range(1, 20_001)
+    lines = [['=countifs(t!B:B,"<="&end)', f"=A{row}+B{row - 1}"] for row in rows]
+    impact = date_bounds.inclusive_bound_impact(spark, tables_with(sheet_cells=tab("t", lines)))
+    expected = [cell for row in rows for cell in ((row, 1, 0, 1), (row, 2, 1, row))]
+    assert_rows(impact.drop("book_id", "sheet"), expected)
+
+
+def test_twenty_thousand_growing_ranges_share_their_edges(spark, tables_with):
+    rows = range(1, 20_001)
+    formulas = [[f"=A{row - 1}", f"=sum($A$1:A{row})"] for row in rows]
+    formulas[0][0] = '=countifs(t!B:B,"<="&end)'
+    lines = [[{"formatted": "#REF!", "formula": text} for text in line] for line in formulas]
+    data_dir = tables_with(sheet_cells=tab("t", lines))
+    edges = dependencies(read_table(spark, data_dir, "sheet_cells"))
+    assert edges.count() < 2 * len(rows) * math.log2(len(rows))
+    expected = [cell for row in rows for cell in ((row, 1, row - 1), (row, 2, 1))]
+    for job in (trace_error_origins, date_bounds.inclusive_bound_impact):
+        assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
 
 
 @pytest.fixture
@@ -231,7 +260,7 @@ def test_missing_rows_get_the_totals_definition_in_their_own_format(spark, gappy
         cells.where("col_no = 4").select("row_no", "kpi", "formatted", "status"),
         [
             (11, "booked", "0", "filled"),
-            (13, "deals_per_agent", "0.3", "filled"),
+            (13, "deals_per_agent", "0.5", "filled"),
             (14, "deals_new", "2", "filled"),
             (15, "deals_close_rate", "-", "no_value"),
             (16, None, "-", "unknown_kpi"),
@@ -242,25 +271,87 @@ def test_missing_rows_get_the_totals_definition_in_their_own_format(spark, gappy
 
 def test_drafts_add_one_condition_and_point_at_their_own_block(spark, gappy_scorecard):
     assert_rows(
-        draft_missing_formulas(spark, gappy_scorecard).select("row_no", "formula"),
+        draft_missing_formulas(spark, gappy_scorecard).select("row_no", "formula", "reason"),
         [
-            (11, None),
-            (13, "=arrayformula(D12:E12/$D$4:$E$4)"),
-            (14, '=map($D$1:$E$1,countifs(deals!M:M,A14,deals!N:N,"<>2"))'),
-            (15, "=D12/D11"),
-            (16, None),
+            (11, None, "unknown_source_column"),
+            (13, "=arrayformula(D12:E12/$D$4:$E$4)", None),
+            (14, '=map($D$1:$E$1,countifs(deals!M:M,A14,deals!N:N,"<>2"))', None),
+            (15, "=D12/D11", None),
+            (16, None, "no_total_formula"),
         ],
     )
 
 
-def test_backfilled_values_equal_the_scorecards(spark, sample_dir):
-    cells = backfill_scorecard_kpis(spark, sample_dir)
-    figures = productivity_scorecard(spark, sample_dir, exclusions=Exclusions.ALL_HEADLINES)
+def test_every_filled_ratio_divides_its_own_blocks_rows(spark, sample_dir):
+    """A row that a block already has counts as the scorecard's source blocks do."""
+    cells = backfill_scorecard_kpis(spark, sample_dir).where("status = 'filled'").collect()
     periods = read_table(spark, sample_dir, "report_periods")
-    dated = one_row_per_kpi(figures).join(periods, "period_id")
-    compared = ["start_date", "end_date", "block", "heading", "detail", "value"]
-    assert cells.where("status = 'filled'").count() > 100
-    assert cells.select(compared).subtract(dated.select(compared)).isEmpty()
+    dated = one_row_per_kpi(productivity_scorecard(spark, sample_dir)).join(periods, "period_id")
+    reported = {(row.start_date, row.block, row.kpi): row.value for row in dated.collect()}
+    filled = {(cell.book_id, cell.col_no, cell.block, cell.kpi): cell.value for cell in cells}
+    parts = {row.name: row.ratio_of for row in SCORECARD_ROWS}
+
+    def own_row(cell, kpi: str) -> float:
+        existing = reported[cell.start_date, "total" if kpi == "headcount" else cell.block, kpi]
+        return filled.get((cell.book_id, cell.col_no, cell.block, kpi), existing)
+
+    assert sum(bool(parts[cell.kpi]) for cell in cells) > 50
+    for cell in cells:
+        if parts[cell.kpi]:
+            numerator, divisor = (own_row(cell, kpi) for kpi in parts[cell.kpi])
+            assert cell.value == pytest.approx(numerator / divisor)
+        elif cell.kpi not in ("cases", "deals"):
+            assert cell.value == reported[cell.start_date, cell.block, cell.kpi]
+
+
+def test_a_repair_moves_rows_and_restates_headings(spark, store, tables_with):
+    lines = [
+        ["total", "deals", None, "=countifs(deals!S:S,1)"],
+        ["total", None, "new", "=D4"],
+        ["total", "mood", "new"],
+        ["ads", "deals", "new", "=countifs(deals!M:M,A7)"],
+        ["ads", None, "own row", '=sum(D7:$D$8)&"D8"&deals!D8'],
+        [None, None, None, {"formatted": "5%", "raw": "0.05", "formula": "=D20+D4"}],
+    ]
+    data_dir = tables_with(sheet_cells=tab("scorecard", lines, top=4))
+    cells = scorecard_workbook.repair_scorecard_workbook(spark, data_dir, store.root)
+    assert_rows(
+        cells.where("row_no > 6 AND col_no > 1").drop("book_id"),
+        [
+            (7, 2, None, "deals", None),
+            (7, 4, None, "", "=countifs(deals!M:M,A7,deals!S:S,1)"),
+            (8, 2, 7, "deals", None),
+            (8, 3, 7, "new", None),
+            (8, 4, 7, "0", "=countifs(deals!M:M,A8)"),
+            (9, 2, None, "mood", None),
+            (9, 3, None, "new", None),
+            (9, 4, None, "", None),
+            (10, 2, 8, "deals", None),
+            (10, 3, 8, "own row", None),
+            (10, 4, 8, "0", '=sum(D8:$D$10)&"D8"&deals!D8'),
+            (11, 4, 9, "5%", "=D22+D4"),
+        ],
+    )
+    assert_rows(store.read(scorecard_workbook.SNAPSHOT_TABLE).select("raw").dropna(), [("0.05",)])
+    assert_rows(
+        store.read(scorecard_workbook.REVIEW_TABLE).select("row_no", "no_formula", "no_value"),
+        [(7, None, "no_period"), (9, "no_total_formula", "no_period")],
+    )
+
+
+def test_repaired_workbooks_pass_the_audits(spark, store, sample_dir, tables_with):
+    cells = scorecard_workbook.repair_scorecard_workbook(spark, sample_dir, store.root)
+    snapshot = store.read(scorecard_workbook.SNAPSHOT_TABLE)
+    assert store.read(scorecard_workbook.MISSING_TABLE).isEmpty()
+    added = cells.where("old_row_no IS NULL AND formula IS NOT NULL")
+    assert added.count() > 20
+    drift = audit_definition_drift(spark, tables_with(sheet_cells=as_dicts(snapshot)))
+    assert drift.join(added, ["book_id", "row_no"]).isEmpty()
+    others = [
+        grid.where("sheet != 'scorecard'").select(CELL_COLUMNS)
+        for grid in (snapshot, read_table(spark, sample_dir, "sheet_cells"))
+    ]
+    assert_rows(others[0], rows_of(others[1]))
 
 
 @pytest.mark.usefixtures("hot_keys")

@@ -10,13 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from funnelkit.errors import IncompleteTable, SchemaMismatch
+from funnelkit.errors import CheckFailed, IncompleteTable, SchemaMismatch
 from funnelkit.session import shared_folder
+from funnelkit.sources.shards import ShardedTable, id_range
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import ROW_TAG, read_table, with_row_tags
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import land, table_of
-from tests.inspection import data_files
+from tests.inspection import data_files, session_settings
 
 
 def failing(rows):
@@ -36,6 +37,26 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, as_folder):
         read_table(spark, str(tmp_path), "staff")
 
 
+@pytest.mark.parametrize("name", ["a first", "z last"])
+def test_one_faulty_file_among_many_is_named(spark, tmp_path, name):
+    for _ in range(5):
+        land(tmp_path, "staff", [{}])
+    faulty = table_of("staff", [{}]).drop_columns("team")
+    pq.write_table(faulty, tmp_path / "staff.parquet" / f"{name}.parquet")
+    with pytest.raises(SchemaMismatch, match=f"{name[2:]}.parquet: team .* missing"):
+        read_table(spark, str(tmp_path), "staff")
+
+
+def test_files_in_a_storage_that_only_spark_opens_are_checked_too(spark, tmp_path):
+    land(tmp_path, "staff", [{}])
+    mount = {"fs.viewfs.mounttable.landing.link./in": tmp_path.as_uri()}
+    with session_settings(spark, mount):
+        assert read_table(spark, "viewfs://landing/in", "staff").count() == 1
+        land(tmp_path, "staff", table_of("staff", [{}]).drop_columns("team"))
+        with pytest.raises(SchemaMismatch, match="team .* missing"):
+            read_table(spark, "viewfs://landing/in", "staff")
+
+
 def test_further_columns_are_ignored(spark, tmp_path):
     declared = table_of("staff", [{"agent_id": 7}])
     land(tmp_path, "staff", declared.add_column(0, "floor", pa.array([3])))
@@ -85,14 +106,43 @@ def test_a_stopped_write_is_not_taken_for_a_table(spark, store):
 
 
 def test_a_stopped_version_leaves_the_previous_one_readable(spark, store):
-    store.add_version("numbers", spark.range(2))
+    store.replace("numbers", spark.range(2))
     with pytest.raises(Exception, match="stop"):
-        store.add_version("numbers", failing(spark.range(9)))
+        store.replace("numbers", failing(spark.range(9)))
     assert store.read("numbers").count() == 2
-    store.add_version("numbers", store.read("numbers").union(spark.range(1)))
+    store.replace("numbers", store.read("numbers").union(spark.range(1)))
     assert store.read("numbers").count() == 3
 
 
+def test_a_failed_check_leaves_the_previous_table_readable(spark, store):
+    def refuse(_):
+        raise CheckFailed("no")
+
+    store.replace("numbers", spark.range(2))
+    with pytest.raises(CheckFailed):
+        store.replace("numbers", spark.range(9), check=refuse)
+    assert store.read("numbers").count() == 2
+
+
+def test_a_sharded_table_changes_step_by_step(spark, store):
+    def opened(ids_per_shard: int = 10) -> ShardedTable:
+        return ShardedTable(store, "numbers", "id bigint", id_range("id", ids_per_shard))
+
+    opened().append(spark.range(-10, 30, 10), step=0)
+    _, earlier = opened().append(spark.range(21, 22), step=3)
+    assert_rows(earlier, [(20,)])
+    with pytest.raises(Exception, match="stop"):
+        opened().replace(failing(spark.range(9)), step=4)
+    opened().replace(spark.range(11, 12), step=4)
+    assert_rows(opened().read(), [(-10,), (0,), (11,), (20,), (21,)])
+
+    table = opened()
+    table.rewind(3)
+    assert_rows(table.read(["1", "2"]), [(10,), (20,)])
+    with pytest.raises(ValueError, match="sharded by id div 10, not by id div 7"):
+        opened(7)
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, store):
     rows = spark.range(3).select("id", F.col("id").alias("part"))
     store.replace_partitions("numbers", rows, ["part"])

@@ -12,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from funnelkit.jobs.weekly_kpis import kpi_refresh
 from funnelkit.sheets.grid import ADDRESS
-from funnelkit.streaming import arrivals
+from funnelkit.sources.shards import ShardedTable
 from funnelkit.streaming.conversions import follow_conversions
 from funnelkit.streaming.kpi_table import LIVE_KPI_TABLE, STREAMED_EXTRACTS, follow_weekly_kpis
 from funnelkit.streaming.outreach_progress import follow_outreach_progress
 from funnelkit.streaming.people_set import follow_people_set
-from funnelkit.streaming.workbooks import follow_sheet_writes, live_cells
+from funnelkit.streaming.workbooks import LiveWorkbooks, follow_sheet_writes
 from tests.comparison import assert_rows, rows_of
-from tests.inputs import AUGUST_1W, JULY_5W, SEPTEMBER_1W, land
+from tests.inputs import AUGUST_1W, JULY_5W, SEPTEMBER_1W, land, period, table_of
 from tests.inspection import data_files
 
 JOBS = {
@@ -40,8 +40,8 @@ def rows_in(awkward_dir):
 def follow_roughly(spark, awkward_dir, rows_in, store, tmp_path, monkeypatch, hot_keys):
     """Deliver shuffled thirds and then some rows again; the second delivery's first try crashes."""
 
-    def crash_after_recording(ledger, rows, batch):
-        record(ledger, rows, batch)
+    def crash_after_appending(table, rows, batch):
+        append(table, rows, batch)
         raise OSError("power cut")
 
     def run(job):
@@ -53,12 +53,12 @@ def follow_roughly(spark, awkward_dir, rows_in, store, tmp_path, monkeypatch, ho
                 land(tmp_path, table, rows[delivery::3] + rows[: 30 * delivery : 3])
             if delivery == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                    patch.setattr(arrivals.Ledger, "record", crash_after_recording)
+                    patch.setattr(ShardedTable, "append", crash_after_appending)
                     job(spark, awkward_dir, store.root, landing_dir=str(tmp_path))
             result = job(spark, awkward_dir, store.root, landing_dir=str(tmp_path))
         return result
 
-    record = arrivals.Ledger.record
+    append = ShardedTable.append
     return run
 
 
@@ -161,7 +161,7 @@ def test_a_source_emptied_by_a_late_setting_loses_its_row(spark, store, tmp_path
         land(tmp_path, "negotiations", [case])
     people = follow_people_set(spark, str(tmp_path), store.root, files_per_batch=1)
     assert_rows(people.select("source", "people"), [("b", 1)])
-    assert store.has("people_cases/batch=1")
+    assert len(store.names("people_cases/*.json")) == 2
 
 
 def test_workbooks_end_as_if_requests_were_applied_one_by_one(follow_roughly, rows_in, store):
@@ -187,7 +187,62 @@ def test_workbooks_end_as_if_requests_were_applied_one_by_one(follow_roughly, ro
 
     assert_rows(follow_roughly(follow_sheet_writes), [key + edit for key, edit in written.items()])
     remaining = [(*key, text) for key, text in cells.items() if text is not None]
-    assert_rows(live_cells(store).select(*ADDRESS, "formatted"), remaining)
+    assert_rows(LiveWorkbooks(store).cells().select(*ADDRESS, "formatted"), remaining)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_faulty_file_fails_its_batch_without_saving_progress(spark, store, empty_dir, tmp_path, job):
+    for table in JOBS[job]:
+        land(tmp_path, table, [{}])
+    faulty = table_of(table, [{}])
+    land(tmp_path, table, faulty.drop_columns(faulty.column_names[2]))
+    with pytest.raises(StreamingQueryException, match=f"{faulty.column_names[2]} should be"):
+        job(spark, empty_dir, store.root, landing_dir=str(tmp_path))
+    assert not store.names("stream_progress/*/commits/*")
+    assert not any("step-" in file for file in data_files(store.root))
+
+
+def month_of_activity(month: int, ids: range) -> list[dict]:
+    """Rows that fit every streamed table. A month has a hundred ids of each kind."""
+    day = f"{2024 + month // 12}-{month % 12 + 1:02d}-02"
+    keys = "interview_id matching_id proposal_id setting_id outreach_id candidate_id write_id"
+    times = "held_at requested_at judged_at set_at created_at"
+    fixed = dict(agent_id=7, kind=1, valid=1, version=1, judgement=1, ownership="自", book_id=1)
+    fixed |= dict(sheet="log", action="append", cell_rows=[["x"]]) | dict.fromkeys(times.split(), day)
+    return [fixed | dict.fromkeys(keys.split(), 100 * month + number) for number in ids]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
+    spark, tables_with, tmp_path_factory, monkeypatch, job
+):
+    days = [row["set_at"] for month in range(20) for row in month_of_activity(month, range(1))]
+    data_dir = tables_with(report_periods=[period(day, "week", day, day) for day in days])
+    read = ShardedTable.read
+
+    def rows_read_and_written_after(months: int) -> tuple[int, int]:
+        landing, out_dir = (tmp_path_factory.mktemp(name) for name in ("landing", "output"))
+
+        def deliver(rows: list[dict]) -> None:
+            for table in JOBS[job]:
+                land(landing, table, rows)
+            sharding = {} if job is follow_outreach_progress else {"ids_per_shard": 100}
+            job(spark, data_dir, str(out_dir), landing_dir=str(landing), **sharding)
+
+        def noted(table, shards=None):
+            rows = read(table, shards)
+            opened.update(() if shards is None else rows.inputFiles())
+            return rows
+
+        deliver([row for month in range(months) for row in month_of_activity(month, range(9))])
+        opened, before = set(), data_files(out_dir)
+        with monkeypatch.context() as patch:
+            patch.setattr(ShardedTable, "read", noted)
+            deliver(month_of_activity(months - 1, range(9, 11)))
+        written = [out_dir / file for file in data_files(out_dir) - before]
+        return tuple(sum(pq.read_metadata(f).num_rows for f in files) for files in (opened, written))
+
+    assert rows_read_and_written_after(20) == rows_read_and_written_after(2) > (0, 0)
 
 
 @pytest.mark.parametrize("job", JOBS)
