@@ -77,11 +77,10 @@ class _Table(NamedTuple):
     A pair belongs to the first table in which it collides, so it differs in each of ``skipped``.
     """
 
-    parent: int
     mask: int
     skipped: tuple[int, ...]
 
-    def refined(self, number: int, blocks: int, radius: int) -> Iterator[_Table]:
+    def refined(self, blocks: int, radius: int) -> Iterator[_Table]:
         """The tables that also fix all but ``radius`` blocks of the bits that are still free."""
         # As in a signed 64-bit number, the highest bit counts negative.
         values = [*(1 << bit for bit in range(BITS - 1)), -(1 << (BITS - 1))]
@@ -90,7 +89,7 @@ class _Table(NamedTuple):
         for chosen in combinations(range(blocks), blocks - radius):
             skipped = [masks[block] for block in range(chosen[-1]) if block not in chosen]
             mask = self.mask + sum(masks[block] for block in chosen)
-            yield _Table(number, mask, (*self.skipped, *skipped))
+            yield _Table(mask, (*self.skipped, *skipped))
 
 
 def close_fingerprints(
@@ -105,31 +104,30 @@ def close_fingerprints(
     if not 0 <= radius < blocks:
         raise ValueError("there must be more blocks than the radius")
     crowded = prints.select("fingerprint", F.lit(0).alias("parent")).dropna().distinct()
-    tables = list(_Table(0, 0, ()).refined(0, blocks, radius))
+    tables = list(_Table(0, ()).refined(blocks, radius))
     fan_out, found = len(tables), []
     while True:
         is_last = fan_out == 1 or len(tables) * fan_out > _MAX_TABLES
         is_small = F.lit(is_last) | (F.col("size") <= bucket_size)
-        entries = _shared_buckets(crowded, tables)
+        entries = _shared_buckets(crowded, tables, fan_out)
         found.append(_pairs_in_buckets(entries.where(is_small), radius))
         crowded = entries.where(~is_small).selectExpr("fingerprint", "table AS parent")
         if crowded.isEmpty():
             return stack(found)
-        tables = [new for n, table in enumerate(tables) for new in table.refined(n, blocks, radius)]
+        tables = [finer for table in tables for finer in table.refined(blocks, radius)]
 
 
-def _shared_buckets(prints: DataFrame, tables: Sequence[_Table]) -> DataFrame:
+def _shared_buckets(prints: DataFrame, tables: Sequence[_Table], fan_out: int) -> DataFrame:
     """Enter fingerprints in the tables under their ``parent``; keep those that are not alone."""
-    numbered = [{"table": number, **table._asdict()} for number, table in enumerate(tables)]
-    fields = "array<struct<table:int,parent:int,mask:long,skipped:array<long>>>"
-    listed = prints.sparkSession.range(1).select(F.inline(constant(numbered, fields)))
-    entries = prints.join(F.broadcast(listed), "parent").selectExpr(
-        "fingerprint", "table", "fingerprint & mask AS bucket"
-    )
+    masks, skipped = map(list, zip(*tables))
+    first, table = F.col("parent") * fan_out, F.col("table")
+    entries = prints.select(
+        "fingerprint", F.explode(F.sequence(first, first + fan_out - 1)).alias("table")
+    ).withColumn("bucket", constant(masks, "array<long>")[table].bitwiseAND(F.col("fingerprint")))
     entries, bucket = salted(entries, "fingerprint"), ["table", "bucket"]
     sizes = entries.groupBy(bucket).agg(F.count("*").alias("size"), salts_seen())
     shared = join_back(entries, sizes.where("size > 1"), bucket)
-    return stored(shared.join(F.broadcast(listed.select("table", "skipped")), "table"))
+    return stored(shared.withColumn("skipped", constant(skipped, "array<array<long>>")[table]))
 
 
 def _pairs_in_buckets(entries: DataFrame, radius: int) -> DataFrame:
