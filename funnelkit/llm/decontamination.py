@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from funnelkit.llm.arrays import SLICE_BYTES, Texts, byte_per_character, select_bytes, slices
 from funnelkit.llm.cgk import EditIndex
 from funnelkit.llm.corpus import one_per_id, read_corpus_table, texts_by_id
-from funnelkit.llm.runtime import expose_package, stored
+from funnelkit.llm.runtime import stored
 from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import stack
+from funnelkit.session import expose_package
 
 _SEPARATORS = string.punctuation.encode() + bytes(range(0x20))
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))

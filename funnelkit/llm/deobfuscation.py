@@ -27,7 +27,7 @@ from funnelkit.llm.arrays import (
     run_starts,
     slices,
 )
-from funnelkit.llm.runtime import expose_package
+from funnelkit.session import expose_package
 
 # Leetspeak signs and Cyrillic look-alikes, with the letters that they may stand for.
 LOOK_ALIKES = {

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import constant, quotient, zero_if_null
 from funnelkit.llm.arrays import SLICE_BYTES, Texts, offsets_of, ranges, slices
 from funnelkit.llm.corpus import read_corpus_table, texts_by_id
-from funnelkit.llm.runtime import expose_package, stored
+from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import with_preceding
 from funnelkit.llm.tokenizing import tokenizer_file, worker_encoder
+from funnelkit.session import expose_package
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_FIELDS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import GOLDEN, Texts, run_starts, slices, split_words
 from funnelkit.llm.corpus import in_fold, labelled_texts, predictions, read_corpus_table
-from funnelkit.llm.runtime import expose_package
+from funnelkit.session import expose_package
 
 _CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,

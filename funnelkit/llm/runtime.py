@@ -1,12 +1,10 @@
-"""Intermediate tables that survive lost executors, and access to this package from tasks."""
+"""Intermediate tables that survive lost executors."""
 
 from __future__ import annotations
 
-import os
 import uuid
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from funnelkit.session import shared_folder
 
@@ -29,16 +27,3 @@ def stored(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application found it.
-
-    That covers a source checkout on one machine or on a shared mount. Elsewhere, install the
-    package on the executors or pass it with ``--py-files``.
-    """
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

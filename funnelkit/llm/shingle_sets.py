@@ -26,7 +26,7 @@ from funnelkit.llm.arrays import (
     slices,
     split_words,
 )
-from funnelkit.llm.runtime import expose_package
+from funnelkit.session import expose_package
 
 _ASCII_LOWER = bytes(range(256)).lower()
 _TEXT_BYTES_PER_BUCKET = 8 << 20

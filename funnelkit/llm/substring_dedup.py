@@ -22,9 +22,10 @@ from funnelkit.llm.arrays import Texts, octets, ranges, run_starts, slices
 from funnelkit.llm.collection_bwt import RoundFiles, build_transform, round_files, suffix_rows
 from funnelkit.llm.corpus import read_corpus_table, texts_by_id
 from funnelkit.llm.minimizers import cut_pieces
-from funnelkit.llm.runtime import expose_package, stored
+from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
 from funnelkit.operators.records import stack
+from funnelkit.session import expose_package
 
 # A *source* is a document's bytes from ``origin`` on: at first all of them, later a piece.
 _SOURCE = ["doc_id", "origin"]

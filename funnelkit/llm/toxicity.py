@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from funnelkit.llm.arrays import Texts
 from funnelkit.llm.corpus import in_fold, labelled_texts, predictions, read_corpus_table
 from funnelkit.llm.deobfuscation import CharacterModel, fit_character_model
-from funnelkit.llm.runtime import expose_package, stored
+from funnelkit.llm.runtime import stored
+from funnelkit.session import expose_package
 
 _TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _STEM_LETTERS = range(4, 9)

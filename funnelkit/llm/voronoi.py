@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import mix, offsets_of, ranges, run_starts
-from funnelkit.llm.runtime import expose_package, stored
+from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import join_back, salted, salts_seen
 from funnelkit.operators.records import stack
+from funnelkit.session import expose_package
 
 PIVOTS = 16
 _SAMPLE = 4 * PIVOTS
