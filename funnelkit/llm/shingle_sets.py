@@ -53,8 +53,10 @@ def shingle_sets(texts: DataFrame, words: int = 5) -> DataFrame:
                 yield from _dealt(batch["doc_id"][part].to_numpy(), owners, hashes, n_buckets)
 
     is_atom = F.isnotnull("atom")
+    # A repeated task must cut the same slices, whatever order its rows arrive in.
     return (
-        texts.mapInArrow(deal, "bucket long, are_sizes boolean, doc_ids binary, values binary")
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(deal, "bucket long, are_sizes boolean, doc_ids binary, values binary")
         .groupBy("bucket")
         .applyInArrow(_atoms_of_bucket, "doc_id long, atom long, weight long")
         .groupBy("doc_id", "atom")
