@@ -60,7 +60,7 @@ def fit_toxicity_model(
     Spark counts the words and stems of both classes and shortlists ``max_markers`` of them. Their
     weights maximise the likelihood less ``penalty`` times their sum, which silences those that
     merely occur beside better ones. Copies of a text are one example. Without toxic examples, every
-    score is 0.
+    score is below one half.
     """
     characters = fit_character_model(docs)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -76,9 +76,12 @@ def fit_toxicity_model(
         .withColumn("example", F.monotonically_increasing_id())
     )
     markers = _shortlist(examples, max_markers)
-    weights = _noisy_or_weights(*_observations(examples, markers), penalty)
+    toxic, totals = _observations(examples, markers)
+    weights = _noisy_or_weights(toxic, totals, penalty)
     used = np.flatnonzero(weights[:-1] > 1e-3)
-    return ToxicityModel(characters, tuple(markers[n] for n in used), weights[used], weights[-1])
+    # However well the markers explain the examples, the next text may be toxic without any.
+    base = max(weights[-1], 1 / (totals[-1] + 2))
+    return ToxicityModel(characters, tuple(markers[n] for n in used), weights[used], base)
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
