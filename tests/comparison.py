@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from funnelkit.sources.tables import SCHEMAS
@@ -20,6 +23,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+@contextmanager
+def started_ahead(
+    request: pytest.FixtureRequest, run: Callable[[str], pa.Table]
+) -> Iterator[dict[str, Future]]:
+    """Run the ``name`` of every selected test that uses the fixture, several at a time.
+
+    One small job would leave most cores idle.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in users if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))

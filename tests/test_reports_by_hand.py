@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from funnelkit.catalog import JOBS
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, started_ahead
 from tests.inputs import AUGUST_1W, FOURTH_QUARTER, JULY_5W, period, write_tables
 
 JANUARY, APRIL, JULY, AUGUST = (date(2026, month, 1) for month in (1, 4, 7, 8))
@@ -340,10 +340,18 @@ def firm_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("firm"), **FIRM)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, firm_dir):
+    def run(name: str):
+        return JOBS[name](spark, firm_dir).where(EXPECTED[name][0]).toArrow()
+
+    with started_ahead(request, run) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_a_job_gives_the_rows_worked_out_by_hand(spark, firm_dir, name):
-    condition, *expected = EXPECTED[name]
-    assert_rows(JOBS[name](spark, firm_dir).where(condition), expected)
+def test_a_job_gives_the_rows_worked_out_by_hand(results, name):
+    assert_rows(results[name].result(), EXPECTED[name][1:])
 
 
 def test_a_low_yield_is_flagged_from_the_least_number_of_matchings(spark, firm_dir):

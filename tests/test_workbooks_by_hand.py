@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from funnelkit.catalog import JOBS
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, started_ahead
 from tests.inputs import tab, write_tables
 
 BOOKED, HELD, CASES = "interviews booked", "interviews held", "settings (cases)"
@@ -161,7 +161,15 @@ def workbook_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("book"), sheet_cells=cells, matchings=matchings)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, workbook_dir):
+    def run(name: str):
+        return JOBS[name](spark, workbook_dir).where(EXPECTED[name][0]).drop("book_id").toArrow()
+
+    with started_ahead(request, run) as running:
+        yield running
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_a_job_gives_the_rows_worked_out_by_hand(spark, workbook_dir, name):
-    condition, *expected = EXPECTED[name]
-    assert_rows(JOBS[name](spark, workbook_dir).where(condition).drop("book_id"), expected)
+def test_a_job_gives_the_rows_worked_out_by_hand(results, name):
+    assert_rows(results[name].result(), EXPECTED[name][1:])
