@@ -8,6 +8,8 @@ share one count once.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,11 @@ from funnelkit.llm.corpus import read_corpus_table
 from funnelkit.llm.decontamination import remove_contaminated
 from funnelkit.llm.jaccard_join import keep_one_per_component
 from funnelkit.llm.line_dedup import remove_repeated_lines
-from funnelkit.llm.packing import cut_into_pieces, pack_pieces
+from funnelkit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from funnelkit.llm.quality import fit_quality_model, keep_good_documents
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.tokenizing import tokenizer_file
+from funnelkit.session import build_session
 
 # A line of a benchmark item with this many characters gives the item away on its own.
 TELLING_LINE_CHARS = 80
@@ -82,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()
