@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from funnelkit.llm.arrays import GOLDEN, Texts, mix, offsets_of, ranges, run_starts
+from funnelkit.llm.arrays import GOLDEN, Texts, mix, ranges, run_starts
 
 # A window is two strides long, and an item takes the longest that it holds in every alignment.
 # The walk's distortion is quadratic in the edits, so the longest items are met in several windows.
 STRIDES = (6, 12, 24, 48)
 SHORTEST_ITEM = 3 * STRIDES[0]
 
+# An item with more windows than this many strides is indexed in as many evenly spread bands.
+_MAX_BANDS = 16
 _SAMPLED_STEPS = 8
 _WINDOWS_PER_PASS = 1 << 13
 _TRIALS = 2000
@@ -78,8 +80,9 @@ class _Tables:
 
     @classmethod
     def build(cls, walk: Walk, items: Texts, chosen: np.ndarray, window: int) -> _Tables:
-        counts = np.diff(items.offsets)[chosen] - window + 1
-        passes = _windows(items.data, ranges(items.offsets[chosen], counts), window)
+        starts = [_indexed_starts(*items.offsets[item : item + 2], window) for item in chosen]
+        counts = list(map(len, starts))
+        passes = _windows(items.data, np.concatenate(starts), window)
         keys = np.hstack([walk.keys(windows) for _, windows in passes]).ravel()
         owners = np.tile(np.repeat(chosen, counts), len(walk.samples)).astype(np.int32)
         order = np.argsort(keys, kind="stable")
@@ -123,6 +126,15 @@ class EditIndex:
             yield from _collisions(data, stride, tables)
 
 
+def _indexed_starts(start: int, end: int, window: int) -> np.ndarray:
+    """Where an item's windows start. A band has one for every alignment with a text's stride."""
+    stride, last = window // 2, end - window
+    if last - start < _MAX_BANDS * stride:
+        return np.arange(start, last + 1)
+    bands = np.linspace(start, last - stride + 1, _MAX_BANDS).astype(np.int64)
+    return ranges(bands, np.full(_MAX_BANDS, stride))
+
+
 def _windows(
     data: np.ndarray, starts: np.ndarray, window: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -160,7 +172,7 @@ def _enough_tables(
             raise ValueError(f"a recall of {recall} is out of reach at an edit rate of {edit_rate}")
         tables.append(_Tables.build(Walk.draw(2 * stride, rng), items, chosen, 2 * stride))
         left = [copies[trial] for trial in missed]
-        trial_at = np.repeat(missed, np.diff(offsets_of([len(copy) for copy in left])))
+        trial_at = np.repeat(missed, [len(copy) for copy in left])
         for middles, hit in _collisions(np.concatenate(left), stride, tables[-1:]):
             trials = trial_at[middles]
             missed = np.setdiff1d(missed, trials[originals[trials] == hit])
@@ -170,8 +182,13 @@ def _enough_tables(
 def _edited_copy(
     items: Texts, item: int, edit_rate: float, stride: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """The item with random edits, amid random symbols that make it a whole number of strides."""
-    symbols = items.data[items.offsets[item] : items.offsets[item + 1]].tolist()
+    """The item with random edits, amid random symbols that make it a whole number of strides.
+
+    Of an item that is indexed in bands, one band is tried, which understates its recall.
+    """
+    symbols = items.data[items.offsets[item] : items.offsets[item + 1]]
+    is_banded = len(symbols) >= (_MAX_BANDS + 2) * stride
+    symbols = symbols[: 3 * stride if is_banded else None].tolist()
     edits = int(edit_rate * len(symbols))
     places = np.sort(rng.choice(len(symbols), edits, replace=False))[::-1]
     for place, kind, new in zip(places, rng.integers(0, 3, edits), rng.choice(items.data, edits)):

@@ -96,6 +96,8 @@ class LeakFinder:
 
 def _may_be_within(edits: int, item: str, text: str) -> bool:
     """An edit spoils at most one of the item's segments."""
+    if len(text) < len(item) - edits:
+        return False
     for start in range(0, len(item), _SEGMENT_CHARS):
         edits -= item[start : start + _SEGMENT_CHARS] not in text
         if edits < 0:
@@ -135,7 +137,9 @@ def find_leaks(
     return stack(found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
-def _leaks_of_block(texts: DataFrame, items: pa.Table, edit_rate: float, recall: float) -> DataFrame:
+def _leaks_of_block(
+    texts: DataFrame, items: pa.Table, edit_rate: float, recall: float
+) -> DataFrame:
     items = items.sort_by("text")
     item_ids = items["item_id"].combine_chunks()
     finder = texts.sparkSession.sparkContext.broadcast(

@@ -26,7 +26,8 @@ def with_typos(dice: Writer, text: str, edits: int) -> str:
 
 @given(st.text("abé", min_size=1, max_size=70), st.text("abé", max_size=90))
 def test_the_bit_parallel_distance_equals_dynamic_programming(item, text):
-    assert decontamination.substring_distance(item, text) == brute_force.substring_distance(item, text)
+    expected = brute_force.substring_distance(item, text)
+    assert decontamination.substring_distance(item, text) == expected
 
 
 def test_recall_reaches_its_target_at_the_most_edits_allowed():
@@ -43,10 +44,20 @@ def test_recall_reaches_its_target_at_the_most_edits_allowed():
             assert distance == brute_force.substring_distance(items[item], texts[row])
 
 
+def test_a_very_long_item_is_found_whichever_part_of_it_is_missing():
+    dice = Writer(2)
+    item = plain_words(dice, 2000)
+    finder = decontamination.LeakFinder(pa.array([item]), edit_rate=0.1, recall=0.9)
+    texts = [item[:start] + "0" * 1000 + item[start + 1000 :] for start in (0, 5000, 10_000)]
+    found = finder.find(pa.array([*texts, item[:9000]]))
+    assert sorted(found) == [(row, 0, 1000) for row in range(3)]
+
+
 def test_only_documents_within_the_edit_rate_are_reported_and_removed(spark):
     dice = Writer(1)
     first, second = (plain_words(dice, 30) for _ in range(2))
-    items = [(1, first), (1, first), (2, second), (None, second), (3, "one two"), (4, None), (5, "")]
+    items = [(1, first), (1, first), (2, second), (None, second)]
+    items += [(3, "one two"), (4, None), (5, "")]
     leaking = {
         10: first,
         11: f"{dice.prose(100_000)} {first.upper().replace(' ', ',  ')}!",
@@ -64,7 +75,8 @@ def test_only_documents_within_the_edit_rate_are_reported_and_removed(spark):
 
 
 def test_the_report_flags_exactly_the_sample_documents_with_an_item(spark, sample_dir):
-    docs, items = (spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "benchmark"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    items = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
     passages = [row.text for row in items.collect()]
     expected = {row.doc_id: any(item in row.text for item in passages) for row in docs.collect()}
     report = decontamination.contamination_report(spark, sample_dir)
@@ -72,7 +84,8 @@ def test_the_report_flags_exactly_the_sample_documents_with_an_item(spark, sampl
 
 
 def test_an_empty_benchmark_or_corpus_has_no_leaks(spark, tmp_path):
-    report = decontamination.contamination_report(spark, write_corpus(tmp_path, documents=[(1, "a")]))
+    data_dir = write_corpus(tmp_path, documents=[(1, "a")])
+    report = decontamination.contamination_report(spark, data_dir)
     assert list(map(tuple, report.collect())) == [(1, False, 0, None, None)]
     benchmark = frame(spark, "benchmark", [(1, "a sufficiently long item")])
     assert decontamination.find_leaks(documents(spark, {}), benchmark).isEmpty()
