@@ -27,7 +27,7 @@ class Pieces(NamedTuple):
 def cut_pieces(texts: Texts, window: int, anchor: int) -> Pieces:
     """Pieces of under twice ``window`` bytes; each window of each text lies in exactly one."""
     n_windows = len(texts.data) - window + 1
-    changes, keys, stays = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    changes, keys, stays = ([np.empty(0, kind)] for kind in (np.int64, np.uint64, np.int64))
     for first in range(0, n_windows, _WINDOWS_PER_PASS):
         # A pass ends with the window that the next one starts with.
         hashes = _rolling_hashes(texts.data[first : first + _WINDOWS_PER_PASS + window], anchor)

@@ -177,10 +177,11 @@ def masked(text: Column, spans: Column) -> Column:
             F.greatest(done["end"], span["end"]).alias("end"),
         )
 
+    def with_rest(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        in_order, nothing, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1))
-    )
+    return F.aggregate(in_order, nothing, mask, with_rest)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def shingle_sets(texts: DataFrame, words: int = 5) -> DataFrame:
                 yield from _dealt(batch["doc_id"][part].to_numpy(), owners, hashes, n_buckets)
 
     is_atom = F.isnotnull("atom")
+    atoms = F.collect_list(F.when(is_atom, F.struct("atom", "weight")))
     # A repeated task must cut the same slices, whatever order its rows arrive in.
     return (
         texts.sortWithinPartitions("doc_id")
@@ -64,7 +65,7 @@ def shingle_sets(texts: DataFrame, words: int = 5) -> DataFrame:
         .groupBy("doc_id")
         .agg(
             F.max(F.when(~is_atom, F.col("weight"))).alias("size"),
-            F.sort_array(F.collect_list(F.when(is_atom, F.struct("atom", "weight")))).alias("atoms"),
+            F.sort_array(atoms).alias("atoms"),
         )
     )
 
@@ -81,7 +82,8 @@ def hash_shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
         rolled *= GOLDEN
         rolled += padded[step : step + len(rolled)]
     n_shingles = np.maximum(counts - words + 1, counts > 0)
-    return np.repeat(np.arange(len(counts)), n_shingles), mix(rolled[ranges(starts[:-1], n_shingles)])
+    owners = np.repeat(np.arange(len(counts)), n_shingles)
+    return owners, mix(rolled[ranges(starts[:-1], n_shingles)])
 
 
 def _dealt(
@@ -105,7 +107,11 @@ def _dealt(
 
 
 def _blocks(
-    buckets: np.ndarray, doc_ids: np.ndarray, owners: np.ndarray, values: np.ndarray, are_sizes: bool
+    buckets: np.ndarray,
+    doc_ids: np.ndarray,
+    owners: np.ndarray,
+    values: np.ndarray,
+    are_sizes: bool,
 ) -> pa.RecordBatch:
     # Ordered by document within a bucket, the ids compress to almost nothing.
     order = np.argsort(buckets << 32 | owners)

@@ -39,7 +39,7 @@ def suffix_array(symbols: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def _by_first_symbol(symbols: DataFrame, identity: Sequence[str], block_size: int) -> DataFrame:
-    """The ``rank`` of a suffix counts those known to be smaller, and ``size`` those tied with it."""
+    """A suffix's ``rank`` counts those known to be smaller, and ``size`` those tied with it."""
     spread = salted(symbols, *_AT)
     groups = with_preceding(
         spread.groupBy(*identity).agg(F.count("*").alias("size"), salts_seen()).where("size > 1"),
@@ -145,7 +145,8 @@ def _with_common_prefixes(suffixes: DataFrame) -> DataFrame:
         symbols = suffixes.selectExpr("doc_id AS at_id", "place AS at", f"symbol AS {name}")
         is_there = F.expr(f"at_id = {doc_id} AND at = {place} + lcp")
         probes = probes.join(symbols, is_there, "left").drop("at_id", "at")
-    compared = probes.where("lcp = most OR own != other").groupBy(_AT).agg(F.min("lcp").alias("lcp"))
+    stops = probes.where("lcp = most OR own != other")
+    compared = stops.groupBy(_AT).agg(F.min("lcp").alias("lcp"))
     known = suffixes.withColumn("lcp", F.when(F.col("split_at") <= 1, F.col("split_at")))
     reach = F.max(F.expr("place + lcp")).over(Window.partitionBy("doc_id").orderBy("place"))
     return (

@@ -167,8 +167,8 @@ def _observations(examples: DataFrame, markers: Sequence[str]) -> tuple[pa.Table
         for batch in batches:
             always = np.broadcast_arrays(np.arange(len(batch)), len(markers), 1)
             rows, found, uses = np.hstack([_marker_uses(batch["words"], markers), always])
-            which = batch.select(["example", "label"]).take(rows)
-            yield which.append_column("marker", pa.array(found)).append_column("uses", pa.array(uses))
+            columns = {name: batch[name].take(rows) for name in ("example", "label")}
+            yield pa.record_batch({**columns, "marker": found, "uses": uses})
 
     uses = (
         examples.mapInArrow(find, "example long, label int, marker long, uses long")

@@ -124,7 +124,8 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int = 4096)
     def join_leaf(region: pa.Table) -> pa.Table:
         return _links_in_region(region.sort_by("point"), threshold)
 
-    return stack(leaves).groupBy("region").applyInArrow(join_leaf, "point long, root long, links long")
+    by_region = stack(leaves).groupBy("region")
+    return by_region.applyInArrow(join_leaf, "point long, root long, links long")
 
 
 def _with_loads(members: DataFrame) -> DataFrame:
@@ -176,7 +177,8 @@ def _split(members: DataFrame, level: int, radius: float, capacity: int) -> Data
         .groupBy("region", "block")
         .applyInArrow(route_block, members.select(*kept, "is_tile", no_routes).schema)
         .select(*kept, "is_tile", F.inline("routes"))
-        .withColumns({"region": F.concat_ws("/", "region", "child"), "visits": F.expr("visits | bit")})
+        .withColumn("region", F.concat_ws("/", "region", "child"))
+        .withColumn("visits", F.expr("visits | bit"))
         .drop("child", "bit")
     )
 

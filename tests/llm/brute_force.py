@@ -59,7 +59,9 @@ def jaccard_groups(texts: Corpus, threshold: float = 0.75, size: int = 5) -> dic
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
     least = Fraction(str(threshold))
-    pairs = [(a, b) for (a, b), n in shared.items() if n >= least * (len(sets[a]) + len(sets[b]) - n)]
+    pairs = [
+        (a, b) for (a, b), n in shared.items() if n >= least * (len(sets[a]) + len(sets[b]) - n)
+    ]
     smallest, links = components(sets, pairs), Counter(end for pair in pairs for end in pair)
     return {doc_id: (len(sets[doc_id]), smallest[doc_id], links[doc_id]) for doc_id in sets}
 

@@ -10,7 +10,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from funnelkit.llm.fingerprints import close_fingerprints, fingerprint_classes, fingerprint_documents
+from funnelkit.llm.fingerprints import (
+    close_fingerprints,
+    fingerprint_classes,
+    fingerprint_documents,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
 

@@ -63,7 +63,8 @@ def test_pivots_spare_most_comparisons_and_replicate_only_the_boundary():
 def test_regions_too_large_for_a_task_are_split_by_pivots_or_into_tiles(spark):
     tight = [set(range(1000, 1030)) - {1000 + n % 30} | {2000 + n} for n in range(70)]
     sets = drifting_sets(1, 150) + tight
-    found = voronoi.join_regions(spark.createDataFrame(as_points(sets)), Fraction(3, 4), capacity=48)
+    members = spark.createDataFrame(as_points(sets))
+    found = voronoi.join_regions(members, Fraction(3, 4), capacity=48)
     assert_same_links(found.toArrow().to_pylist(), sets, Fraction(3, 4))
 
 
@@ -82,10 +83,10 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
     originals = [dice.prose(120) for _ in range(4)]
     texts = [dice.reworded(dice.choice(originals), dice.randint(0, 4)) for _ in range(160)]
     texts += [f"{dice.prose(dice.randint(1, 30))}\n{footer}" for _ in range(60)]
-    texts += [" ".join(words), " ".join(words[:7]), " ".join(words[:6]), "ONE\ttwo\x0bthree", "É", "é"]
+    texts += [" ".join(words[:count]) for count in (6, 7, 8)] + ["ONE\ttwo\x0bthree", "É", "é"]
     long = dice.prose(30_000)
     corpus = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS, long, dice.reworded(long, 50)])
-    found = {doc_id: tuple(rest) for doc_id, *rest in jaccard_components(documents(spark, corpus)).collect()}
+    found = {row[0]: row[1:] for row in jaccard_components(documents(spark, corpus)).collect()}
     assert found == brute_force.jaccard_groups(corpus)
 
 

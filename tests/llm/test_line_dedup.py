@@ -52,10 +52,14 @@ def test_later_copies_go_as_a_search_of_all_runs_says(spark, min_lines, min_char
 
 def test_a_short_line_goes_only_with_its_run(spark):
     notice, endless = "All rights are reserved.", "x" * 1_000_000
-    corpus = {1: f"{notice}\nOk.\n{endless}", 2: f"Ok.\n{endless}", 3: f"Hi.\n{notice}\n\nOk.\nBye."}
+    corpus = {
+        1: f"{notice}\nOk.\n{endless}",
+        2: f"Ok.\nNew.\n{endless}",
+        3: f"Hi.\n{notice}\n\nOk.\nBye.",
+    }
     assert outcomes(remove_repeated_lines(documents(spark, corpus))) == {
         1: (corpus[1], 0, 0),
-        2: ("Ok.", 1, 1),
+        2: ("Ok.\nNew.", 1, 1),
         3: ("Hi.\nBye.", 2, 1),
     }
 

@@ -57,7 +57,8 @@ def test_sequences_hold_every_documents_ids_without_gaps(spark, tokenizer_path):
     packed = packing.pack_pieces(pieces, capacity=64)
     restored, sequences = defaultdict(list), defaultdict(list)
     for row in sorted(packed.collect()):
-        assert (row.start, row.length) == (len(restored[row.doc_id]), 64 if row.piece else row.length)
+        assert row.start == len(restored[row.doc_id])
+        assert row.length == 64 or row.piece == 0
         restored[row.doc_id] += np.frombuffer(row.ids, "<u4").tolist()
         sequences[row.sequence_id].append((row.offset, row.length, row.ids))
     assert restored == {key: [*plain.encode(text or "").ids, 2] for key, text in corpus.items()}

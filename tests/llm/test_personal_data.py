@@ -31,7 +31,8 @@ PLAIN_RULES = {
 
 
 def test_the_report_equals_plain_patterns_on_tangled_text(spark, tmp_path):
-    parts = [*"0129.- +@()a_\n\U0001f600", "4111111111111111", "255.", "256.", "1.2.", "b@c.d", "007"]
+    parts = [*"0129.- +@()a_\n\U0001f600"]
+    parts += ["4111111111111111", "255.", "256.", "1.2.", "b@c.d", "007"]
     dice = random.Random(0)
     texts = ["".join(dice.choices(parts, k=dice.randrange(90))) for _ in range(1500)] + ODD_TEXTS
     report = personal_data_report(spark, write_corpus(tmp_path, documents=enumerate(texts)))

@@ -26,7 +26,8 @@ def test_statistics_count_bytes_and_words():
     empty, text = quality.text_statistics(pa.array([None, "Go go go go 1,\n#"]))
     assert not empty.any()
     assert np.expm1(text[:2]) == pytest.approx([6, 11 / 6])
-    assert np.sin(text[2:]) ** 2 == pytest.approx([1 / 16] * 5 + [1 / 6, 5 / 6, 2 / 6, 2 / 6, 1 / 6])
+    assert 16 * np.sin(text[2:7]) ** 2 == pytest.approx([1] * 5)
+    assert 6 * np.sin(text[7:]) ** 2 == pytest.approx([1, 5, 2, 2, 1])
 
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark, examples):
@@ -45,7 +46,7 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians(spark, examples):
     assert 0 < labelled_texts(docs, labels, "quality", max_rows=20).count() <= 20
 
 
-def test_held_out_labels_have_no_effect_and_odd_texts_get_a_score(spark, tmp_path_factory, examples):
+def test_held_out_labels_have_no_effect_and_odd_texts_score(spark, tmp_path_factory, examples):
     rows = list(enumerate([*(text for text, _ in examples), *ODD_TEXTS, "word " * 500_000]))
 
     def scores(flipped: bool) -> list:

@@ -33,7 +33,8 @@ def test_the_transform_is_that_of_all_suffixes_sorted(tmp_path_factory, strings)
 
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     assert bwt.tolist() == [strings[n][at - 1] if at else 0 for _, n, at in suffixes]
-    assert lcp[1:].tolist() == [brute_force.common_prefix(a[0], b[0]) for a, b in pairwise(suffixes)]
+    shared = [brute_force.common_prefix(above[0], own[0]) for above, own in pairwise(suffixes)]
+    assert lcp.tolist() == [0, *shared]
     for length, rows in zip(lengths, suffix_rows(bwt, list(map(len, columns)))):
         expected = [(n, len(each) - length) for n, each in enumerate(strings[: len(rows)])]
         assert [suffixes[row][1:] for row in rows] == expected
@@ -46,7 +47,8 @@ def test_every_window_is_in_one_piece_and_equal_ones_can_meet(window, anchor):
     flat, places = Texts.of(pa.array(texts)), defaultdict(list)
     for start, length, key, recurs in zip(*cut_pieces(flat, window, anchor)):
         for at in range(start, start + length - window + 1):
-            places[flat.data[at : at + window].tobytes()].append((at, key, None if recurs else start))
+            content = flat.data[at : at + window].tobytes()
+            places[content].append((at, key, None if recurs else start))
     starts = [at for a, b in pairwise(flat.offsets) for at in range(a, b - window + 1)]
     assert sorted(at for found in places.values() for at, _, _ in found) == starts
     for found in places.values():

@@ -68,7 +68,8 @@ def test_viterbi_finds_the_cheapest_of_all_readings(characters):
 
 def test_insults_learned_in_plain_are_caught_in_disguise(spark, examples):
     docs = frame(spark, "documents", enumerate([*(text for text, _ in examples), *ODD_TEXTS]))
-    labels = [(n, None, label) for n, (_, label) in enumerate(examples)] + [(None, 1, 1), (0, 1, None)]
+    labels = [(n, None, label) for n, (_, label) in enumerate(examples)]
+    labels += [(None, 1, 1), (0, 1, None)]
     model = toxicity.fit_toxicity_model(docs, frame(spark, "labels", labels))
     dice = Writer(2)
     toxic = [f"{dice.prose(20)} {text}" for text in DISGUISES] + [f"{dice.prose(60_000)} l0ser"]

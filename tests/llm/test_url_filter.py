@@ -14,7 +14,7 @@ from tests.llm.corpora import frame
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "https://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "x://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://m.example.com/en/#x": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -32,8 +32,8 @@ def test_both_walks_equal_a_power_iteration(spark):
     dice, size, steps = random.Random(0), 20, 6
     links = np.array([[dice.choice([0] * 12 + [0.5, 1]) for _ in range(size)] for _ in range(size)])
     links[1:, 0] = 1
-    sources, targets = np.nonzero(links)
-    edges = {"source": sources.astype(str), "target": targets.astype(str), "weight": links[links > 0]}
+    sources, targets = np.array(np.nonzero(links)).astype(str)
+    edges = {"source": sources, "target": targets, "weight": links[links > 0]}
     seeds = {"host": ["3", "4", "0"], "is_trusted": [True, True, False]}
     found = propagate(*(spark.createDataFrame(pa.table(t)) for t in (edges, seeds)), steps=steps)
     rows = {int(row.host): row for row in found.collect()}
