@@ -16,7 +16,7 @@ from funnelkit.errors import CheckFailed
 from funnelkit.functions import a1
 from funnelkit.functions.columns import matches, present
 from funnelkit.sheets.dependencies import downstream
-from funnelkit.sheets.grid import ADDRESS, TAB, underlying
+from funnelkit.sheets.grid import ADDRESS, ALL_TABS, TAB, cells_under, underlying
 from funnelkit.sheets.typed import DATE_HEADERS
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import read_table
@@ -36,9 +36,10 @@ def audit_time_components(
     value = F.when(F.col("row_no") > 1, underlying())
     known_headers = F.lit(list(headers))
     header_no = F.when(F.col("row_no") == 1, F.array_position(known_headers, F.col("formatted")))
-    # Tallying every column and keeping the date columns afterwards spares a join of all cells.
+    cells = read_table(spark, data_dir, "sheet_cells")
+    header_cells = cells.where((F.col("row_no") == 1) & F.col("formatted").isin(list(headers)))
     return (
-        read_table(spark, data_dir, "sheet_cells")
+        header_cells.unionByName(cells_under(cells, ALL_TABS, headers))
         .groupBy(*TAB, "col_no")
         .agg(
             F.max(header_no).cast("int").alias("header"),
@@ -46,7 +47,6 @@ def audit_time_components(
             F.count_if(matches(value, r"[0-9]+(?:\.[0-9]+)?")).alias("serials"),
             F.count_if(matches(value, r"[0-9]+\.0*[1-9][0-9]*")).alias("with_time"),
         )
-        .where(F.col("header") > 0)
         .withColumn("header", F.element_at(known_headers, F.col("header")))
         .withColumn("other_values", F.col("cells") - F.col("serials"))
     )

@@ -76,7 +76,7 @@ def audit_ratio_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _expected_targets() -> Column:
-    """The heading and detail that a row's labels imply for each operand; null if they imply none."""
+    """The heading and detail that a row's labels imply for each operand, or null."""
 
     def over(*targets: tuple[Column | str, Column | str]) -> Column:
         return F.array(*[F.array(*map(F.lit, target)) for target in targets])

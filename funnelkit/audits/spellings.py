@@ -52,8 +52,9 @@ def audit_code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = tables[table]
         if table not in VERSIONED:
             rows = rows.where(F.coalesce(*unknown).isNotNull())
-        rows = current_records(table, rows, *unknown) if table in RECORD_IDS else rows.select(unknown)
-        rows = rows.unpivot([], list(columns), "column_name", "value")
+        if table in RECORD_IDS:
+            rows = current_records(table, rows, *unknown)
+        rows = rows.unpivot([], unknown, "column_name", "value")
         return rows.dropna().withColumn("table_name", F.lit(table))
 
     lookalikes = {

@@ -71,7 +71,9 @@ def audit_weekly_block_copies(
 def _block_rows(body: DataFrame) -> DataFrame:
     """The rows to check, with their ``kind``, their block's ``head`` row and the ``next_head``."""
     text = blank_to_null("formatted")
-    rows = body.groupBy(*ROW).agg(in_column(2, text).alias("name"), in_column(3, text).alias("label"))
+    rows = body.groupBy(*ROW).agg(
+        in_column(2, text).alias("name"), in_column(3, text).alias("label")
+    )
     head = F.when(F.col("name").isNotNull() & F.col("label").isNull(), F.col("row_no"))
     hot = HotKeys(body, TAB, ["row_no"])
     downwards = running(rows, TAB, ["row_no"], maxima={"head": head}, hot=hot)

@@ -143,7 +143,7 @@ def _horizon(as_of: date, headcount_growth: float) -> Column:
 def _annual_plans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``year_plan`` of the company and each section: its own, or else its members' sum."""
     plans = (
-        tables["kpi_plans"]
+        stack([tables["kpi_plans"], tables["forward_plans"]])
         .where((F.col("kpi") == POINTS) & (F.col("period_label") == WHOLE_YEAR))
         .withColumnRenamed("plan_year", "fiscal_year")
     )

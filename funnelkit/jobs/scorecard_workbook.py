@@ -138,8 +138,10 @@ def _headings(moved: DataFrame, layout: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _added(drafts: DataFrame, values: DataFrame) -> DataFrame:
-    """The added rows' labels, values and formula; the formula's cell exists even without a value."""
-    labels = rows_of({"col_no": n, "formatted": F.col(name)} for n, name in ((1, "block"), (3, "detail")))
+    """The added rows' labels, values and formula; the formula's cell always exists."""
+    labels = rows_of(
+        [{"col_no": 1, "formatted": F.col("block")}, {"col_no": 3, "formatted": F.col("detail")}]
+    )
     formulas = drafts.selectExpr("book_id", "row_no", f"{FIRST_FIGURE_COLUMN} AS col_no", "formula")
     raw = format_unrounded("value")
     figures = values.select(*_CELL, "formatted", raw.alias("raw")).join(formulas, _CELL, "full")

@@ -1,11 +1,11 @@
 """Which origins reach which nodes, and in how many hops, for graphs that are mostly local.
 
 Following one edge per Spark job would take as many jobs as the longest path has edges. Here the
-caller numbers *zones* of bounded size so that neighbours get close numbers, and one task solves each
-zone. What the task needs to know of the rest of its graph comes as *summaries*: a stretch of zones
-reduced to the shortest ways to its *exits*, the nodes that other zones depend on. Sixteen summaries
-merge into one, so the number of passes is logarithmic in the number of zones, and it is one where
-no edge leaves a zone.
+caller numbers *zones* of bounded size so that neighbours get close numbers, and one task solves
+each zone. What the task needs to know of the rest of its graph comes as *summaries*: a stretch of
+zones reduced to the shortest ways to its *exits*, the nodes that other zones depend on. Sixteen
+summaries merge into one, so the number of passes is logarithmic in the number of zones, and it is
+one where no edge leaves a zone.
 
 The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a ``node`` name. An edge
 leads from ``from_zone`` and ``from_node`` to a node that depends on it, and counts ``hops``.
@@ -129,7 +129,9 @@ def _per_group(
     result = StructType([*facts.select(*keys).schema, *StructType.fromDDL(fields)])
     schema = to_arrow_schema(result)
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         columns = (batch.select(_FACT_NAMES).to_pydict().values() for batch in batches)
         graph = _Graph(fact for values in columns for fact in zip(*values))
         rows = iter(solve(graph, key[-1].as_py()))

@@ -34,15 +34,16 @@ from funnelkit.sources.tables import Tables
 Layout = Mapping[str, Mapping[str, str]]
 
 # The column in which the workbooks' formulas expect each field.
+_CODES = dict(kind="N", sides="O")
 LAYOUT = {
     "interviews": dict(interview_id="A", source="D", booked_at="E", held_at="F", kind="N"),
     "settings": dict(
-        setting_id="A", staff_class="G", source="H", interview_at="J", set_at="K", kind="N", sides="O"
+        setting_id="A", staff_class="G", source="H", interview_at="J", set_at="K", **_CODES
     ),
-    "people": dict(candidate_id="A", source="B", set_at="C", interview_at="J", kind="N", sides="O"),
+    "people": dict(candidate_id="A", source="B", set_at="C", interview_at="J", **_CODES),
     "companies": dict(company_id="A", source="B", set_at="C"),
     "deals": dict(
-        deal_id="A", staff_class="G", closed_at="I", base_salary="L", source="M", kind="N", sides="O"
+        deal_id="A", staff_class="G", closed_at="I", base_salary="L", source="M", **_CODES
     ),
 }
 FLAG_COLUMN = {"in_cut": "S"}
@@ -109,14 +110,15 @@ def _publish(tables: Tables, store: Store, book_id: int, as_of: date, moved: Lay
         rows = dated.withColumn("in_cut", in_cut).select("at", *places[sheet])
         return table_as_cells(rows, order, places[sheet]).withColumn("sheet", F.lit(sheet))
 
-    stored = publish_tabs(store, stack(concurrently(store.spark, cells_of, places)), book_id, places)
+    cells = stack(concurrently(store.spark, cells_of, places))
+    stored = publish_tabs(store, cells, book_id, places)
     _check_counts(stored, places, tables, as_of)
     return stored
 
 
 def _column_numbers(sheet: str, moved: Mapping[str, str]) -> dict[str, int]:
     letters = LAYOUT[sheet] | FLAG_COLUMN
-    places = {field: number_of(moved.get(field, letter).upper()) for field, letter in letters.items()}
+    places = {field: number_of(letter.upper()) for field, letter in {**letters, **moved}.items()}
     if set(moved) - set(letters) or len(set(places.values())) < len(places):
         raise ValueError(f"tab {sheet} needs a column of its own for each of {list(letters)}")
     return places
@@ -144,7 +146,7 @@ def _check_counts(
     cells: DataFrame, places: Mapping[str, Mapping[str, int]], tables: Tables, as_of: date
 ) -> None:
     """Count the cells as the total block's formulas do, for every calendar quarter on the axis."""
-    names = {f"{sheet}!{n}": field for sheet, fields in places.items() for field, n in fields.items()}
+    names = {f"{sheet}!{n}": field for sheet in places for field, n in places[sheet].items()}
     field = constant(names, "map<string,string>")[F.concat_ws("!", "sheet", "col_no")]
     needed = ["in_cut", "staff_class", "sides", *dict.fromkeys(at for _, at in _HEADLINES.values())]
     records = (
@@ -152,7 +154,8 @@ def _check_counts(
         .select("sheet", "row_no", field.alias("field"), underlying().alias("value"))
         .where(F.col("field").isin(needed))
         .groupBy("sheet", "row_no")
-        .agg(*[F.max(F.when(F.col("field") == name, F.col("value"))).alias(name) for name in needed])
+        .pivot("field", needed)
+        .agg(F.max("value"))
     )
     headlines = {kpi: where for kpi, where in _HEADLINES.items() if where[0] in places}
     serials = [

@@ -86,7 +86,8 @@ def complete_scorecard_layout(
 
     The stored layout is then read back and checked by label, not by position.
     """
-    layout = completed_layout(kpi_rows(read_table(spark, data_dir, "sheet_cells"))).drop("below_row")
+    rows = kpi_rows(read_table(spark, data_dir, "sheet_cells"))
+    layout = completed_layout(rows).drop("below_row")
     return Store(spark, out_dir).replace("scorecard_layouts", layout, check=_check_none_missing)
 
 
@@ -181,7 +182,8 @@ def _strictness(rows: DataFrame) -> DataFrame:
     """Whether each block's headline counts leave part-time staff out. A row that it lacks will."""
     flags = []
     for row in (row for row in SCORECARD_ROWS if row.name in STRICT_FLAGS):
-        own_row = F.when((F.col("heading") == row.heading) & (F.col("detail") == ""), F.col("row_no"))
+        is_headline = (F.col("heading") == row.heading) & (F.col("detail") == "")
+        own_row = F.when(is_headline, F.col("row_no"))
         is_strict = F.min_by(F.coalesce("formula", F.lit("")).contains(PART_TIME), own_row)
         flags.append(F.coalesce(is_strict, F.lit(True)).alias(STRICT_FLAGS[row.name]))
     return rows.groupBy("book_id", "block").agg(*flags)

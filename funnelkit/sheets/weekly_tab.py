@@ -64,7 +64,7 @@ def publish_weekly_report_tab(
     tab = cells.where(F.col("formatted") != "").withColumn("sheet", F.lit(sheet))
     stored = publish_tabs(Store(spark, out_dir), tab, book_id, [sheet])
     _check_reads_back(stored, report.join(owners, "agent_id"), height)
-    return stored.select("row_no", "col_no", "formatted", F.col("raw").cast("double").alias("amount"))
+    return stored.selectExpr("row_no", "col_no", "formatted", "double(raw) AS amount")
 
 
 def _block_lines(weeks: Sequence, first_month: int) -> list[dict]:

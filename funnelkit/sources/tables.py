@@ -53,6 +53,9 @@ SCHEMAS = {
     "kpi_plans": """
         owner_level string, agent_id bigint, unit string, plan_year int, period_label string,
         kpi string, plan_value bigint""",
+    "forward_plans": """
+        plan_id bigint, owner_level string, agent_id bigint, plan_year int, period_label string,
+        kpi string, plan_value bigint""",
     "report_periods": """
         period_id string, kind string, label string, start_date date, end_date date""",
     "sheet_cells": """

@@ -46,7 +46,8 @@ def follow_weekly_kpis(
     No row is too late. A correction rewrites both its old and its new month, even if one of them
     becomes empty. Returns the stored table.
     """
-    store, weeks = Store(spark, out_dir), report_weeks(read_table(spark, data_dir, "report_periods"))
+    store = Store(spark, out_dir)
+    weeks = report_weeks(read_table(spark, data_dir, "report_periods"))
     events = ShardedTable(store, "kpi_events", _ENTRY, "trunc(day, 'month')", "day")
     proposals = ShardedTable(store, "kpi_proposals", _ENTRY, id_range("record_id", ids_per_shard))
 

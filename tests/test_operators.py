@@ -141,8 +141,9 @@ def test_hops_and_origin_counts_equal_a_breadth_first_search(spark, zone_size):
         expected += [(node, origin, count) for node, count in hops.items()]
 
     zoned = [("g", a // zone_size, str(a), b // zone_size, str(b), 1) for a, b in edges]
+    zoned.append(("other", 0, "0", 0, "5", 1))
     graph = (
-        frame(spark, "graph from_zone from_node zone node hops", [*zoned, ("h", 0, "0", 0, "5", 1)]),
+        frame(spark, "graph from_zone from_node zone node hops", zoned),
         frame(spark, "graph zone node", [("g", node // zone_size, str(node)) for node in origins]),
         ["graph"],
     )
@@ -180,6 +181,6 @@ def test_callers_define_their_own_metrics(spark, tables_with):
 
 
 def test_an_axis_may_have_any_number_of_periods(spark):
-    days = spark.range(70_000).selectExpr("date_from_unix_date(id) AS start_date", "id AS period_id")
+    days = spark.range(70_000).selectExpr("date_from_unix_date(id) start_date", "id period_id")
     assert periods.for_every_period(spark.range(2), days).distinct().count() == 140_000
     assert periods.for_every_period(spark.range(2), days.limit(0)).isEmpty()

@@ -57,8 +57,9 @@ def test_a_data_tab_that_loses_records_fails(spark, tables_with, monkeypatch):
     records = data_tabs._records
     monkeypatch.setattr(data_tabs, "_records", lambda *tab: records(*tab).where("setting_id > 1"))
     cases = [{"valid": 1, "set_at": "2026-07-01"}] * 2
+    data_dir = tables_with(negotiations=cases, report_periods=[FOURTH_QUARTER])
     with pytest.raises(CheckFailed, match="'in_cells': 1, 'reported': 2"):
-        publish_settings_tab(spark, tables_with(negotiations=cases, report_periods=[FOURTH_QUARTER]))
+        publish_settings_tab(spark, data_dir)
 
 
 @pytest.fixture

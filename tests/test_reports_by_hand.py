@@ -11,6 +11,8 @@ from tests.comparison import assert_rows, started_ahead
 from tests.inputs import AUGUST_1W, FOURTH_QUARTER, JULY_5W, period, write_tables
 
 JANUARY, APRIL, JULY, AUGUST = (date(2026, month, 1) for month in (1, 4, 7, 8))
+JUNE_30 = "2026-06-30"
+FRIDAY, SUNDAY = date(2026, 7, 31), date(2026, 8, 2)
 LAST_MOMENT = "2026-07-31 23:59:59.999999"
 TAG, PART_TIME = "#反響承認#", "半常勤"
 
@@ -42,7 +44,8 @@ FIRM = {
         (None, 9, "", 1, None, LAST_MOMENT),
     ),
     "matchings": rows(
-        "matching_id candidate_id company_id agent_id ownership status_reason requested_at loaded_at",
+        "matching_id candidate_id company_id agent_id ownership status_reason "
+        "requested_at loaded_at",
         (1, 10, 5, 1, "自", None, LAST_MOMENT, "2026-08-01 23:59"),
         (1, 10, 5, 1, "自", None, LAST_MOMENT, "2026-08-01 23:59"),
         (2, 20, 5, 2, "自", TAG, "2026-08-01", "2026-08-04"),
@@ -57,9 +60,9 @@ FIRM = {
     "negotiations": rows(
         "valid matching_id candidate_id company_id agent_id company_agent_id source kind sides "
         "grade set_at interview_at meeting_at lead_source staff_class ownership",
-        (1, 1, 10, 5, 1, 2, "ads", 2, 1, "A", "2026-08-02", "2026-07-31", "2026-08-20", "phone_desk"),
+        (1, 1, 10, 5, 1, 2, "ads", 2, 1, "A", "2026-08-02", "2026-07-31", "2026-08-20", "desk"),
         (1, 1, 10, 5, 2, None, None, 0, 1, "", "2026-08-02", None, None, None, PART_TIME, "自"),
-        (1, None, None, 5, None, None, "ads", 1, None, "A", "2026-06-30", "2026-01-01", "2026-06-30"),
+        (1, None, None, 5, None, None, "ads", 1, None, "A", JUNE_30, "2026-01-01", JUNE_30),
         (0, 2, 20, 6, 1, 1, "Ads", 1, 2, "A", "2026-07-01", "2026-02-19"),
     ),
     "deals": rows(
@@ -249,8 +252,8 @@ EXPECTED = {
     ),
     "label_reporting_periods": (
         "true",
-        (1, "7月5W", date(2026, 7, 27), date(2026, 7, 31), "29-4Q", date(2026, 7, 31), date(2026, 8, 2)),
-        (2, "8月1W", AUGUST, date(2026, 8, 2), "29-4Q", date(2026, 8, 7), date(2026, 8, 2)),
+        (1, "7月5W", date(2026, 7, 27), FRIDAY, "29-4Q", FRIDAY, SUNDAY),
+        (2, "8月1W", AUGUST, SUNDAY, "29-4Q", date(2026, 8, 7), SUNDAY),
         (3, None, None, None, None, None, None),
     ),
     "business_calendar": (
@@ -376,3 +379,10 @@ def test_an_open_negotiation_is_expected_until_its_meeting(spark, tables_with):
     )
     expected = history.where("expected > 0").select("as_of", "expected")
     assert_rows(expected, [(date(2026, 7, 5), 0.25), (date(2026, 7, 12), 0.25)])
+
+
+def test_next_years_forecast_is_set_against_the_forward_plans(spark, tables_with):
+    plan = dict(owner_level="company", plan_year=2027, period_label="FY", kpi="points")
+    data_dir = tables_with(**FIRM, forward_plans=[{**plan, "plan_value": 150}] * 2)
+    company = JOBS["business_forecast_model"](spark, data_dir).where("is_total")
+    assert_rows(company.select("fiscal_year", "year_plan").distinct(), [(2026, 160), (2027, 300)])

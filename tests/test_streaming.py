@@ -191,7 +191,7 @@ def test_workbooks_end_as_if_requests_were_applied_one_by_one(follow_roughly, ro
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_faulty_file_fails_its_batch_without_saving_progress(spark, store, empty_dir, tmp_path, job):
+def test_a_faulty_file_fails_without_saving_progress(spark, store, empty_dir, tmp_path, job):
     for table in JOBS[job]:
         land(tmp_path, table, [{}])
     faulty = table_of(table, [{}])
@@ -208,10 +208,15 @@ def month_of_activity(month: int, ids: range) -> list[dict]:
     keys = "interview_id matching_id proposal_id setting_id outreach_id candidate_id write_id"
     times = "held_at requested_at judged_at set_at created_at"
     fixed = dict(agent_id=7, kind=1, valid=1, version=1, judgement=1, ownership="自", book_id=1)
-    fixed |= dict(sheet="log", action="append", cell_rows=[["x"]]) | dict.fromkeys(times.split(), day)
+    fixed |= dict(sheet="log", action="append", cell_rows=[["x"]])
+    fixed |= dict.fromkeys(times.split(), day)
     return [fixed | dict.fromkeys(keys.split(), 100 * month + number) for number in ids]
 
 
+def row_count(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
     spark, tables_with, tmp_path_factory, monkeypatch, job
@@ -240,7 +245,7 @@ def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
             patch.setattr(ShardedTable, "read", noted)
             deliver(month_of_activity(months - 1, range(9, 11)))
         written = [out_dir / file for file in data_files(out_dir) - before]
-        return tuple(sum(pq.read_metadata(f).num_rows for f in files) for files in (opened, written))
+        return row_count(opened), row_count(written)
 
     assert rows_read_and_written_after(20) == rows_read_and_written_after(2) > (0, 0)
 

@@ -63,7 +63,10 @@ TABS = {
     "matching_2": [["ownership", None, "matching_id"]],
 }
 EXPECTED = {
-    "ad_channel_metrics": ("true", ("unknown", date(2026, 7, 1), 2, 200, 10, 3, 900, 0.05, 0.3, 300.0)),
+    "ad_channel_metrics": (
+        "true",
+        ("unknown", date(2026, 7, 1), 2, 200, 10, 3, 900, 0.05, 0.3, 300.0),
+    ),
     "sheet_render_modes": (
         "row_no = 9",
         (9, "FORMATTED_VALUE", "total", RATE, None, "50%"),
@@ -99,7 +102,11 @@ EXPECTED = {
         ("ads", 2, "day", 3, 3, 1, 0),
         ("matching_10", 2, "request_date", 2, 1, 1, 1),
     ),
-    "find_inclusive_bounds": ("true", ("scorecard", 9, 1, 0, "D6"), ("weekly_person", 5, 0, 1, None)),
+    "find_inclusive_bounds": (
+        "true",
+        ("scorecard", 9, 1, 0, "D6"),
+        ("weekly_person", 5, 0, 1, None),
+    ),
     "audit_error_cells": (
         "true",
         ("scorecard", "#REF!", 1, 1, 7, 4),
