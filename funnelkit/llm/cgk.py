@@ -19,7 +19,6 @@ from funnelkit.llm.arrays import GOLDEN, Texts, mix, ranges, run_starts
 # A window is two strides long, and an item takes the longest that it holds in every alignment.
 # The walk's distortion is quadratic in the edits, so the longest items are met in several windows.
 STRIDES = (6, 12, 24, 48)
-SHORTEST_ITEM = 3 * STRIDES[0]
 
 # An item with more windows than this many strides is indexed in as many evenly spread bands.
 _MAX_BANDS = 16

@@ -30,8 +30,9 @@ def jaccard_components(
     ``threshold``, and a component is named after its smallest id. A null text, or one without
     words, links with nothing. Rows without an id are left out, and rows that share one count once.
 
-    Equal sets are joined as a single point. See :mod:`funnelkit.llm.voronoi` for the join and its
-    ``capacity``, which changes no result.
+    Sets of one size that differ only in shingles that no other has, such as copies or the pages of
+    one template, are joined as a single point. See :mod:`funnelkit.llm.voronoi` for the join and
+    its ``capacity``, which changes no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -43,14 +44,16 @@ def jaccard_components(
         .agg(
             F.min("doc_id").alias("point"),
             F.count("*").alias("copies"),
-            *[F.first(name).alias(name) for name in ("size", "atoms")],
+            *[F.first(name).alias(name) for name in ("size", "shared", "atoms")],
             salts_seen(),
         )
     )
-    members = points.drop(*_DIGEST, SALTS).join(_islands(points, ratio), "point")
+    members = points.drop(*_DIGEST, SALTS, "shared").join(_islands(points, ratio), "point")
     linked = stored(join_regions(members, ratio, capacity))
+    copies_link = _reaches(F.col("shared"), F.expr("2 * size - shared"), ratio)
+    own = {"links": F.when(copies_link, F.col("copies") - 1), "component": F.col("point")}
     facts = [
-        points.selectExpr("point", *_DIGEST, SALTS, "copies - 1 AS links", "point AS component"),
+        points.withColumns(own).select("point", *_DIGEST, SALTS, *own),
         linked.drop("root"),
         connected_components(linked["point", "root"]).withColumnRenamed("node", "point"),
     ]
@@ -58,7 +61,7 @@ def jaccard_components(
         F.sum("links").alias("links"),
         *[F.min(name).alias(name) for name in (*_DIGEST, SALTS, "component")],
     )
-    return join_back(sets, outcomes, _DIGEST, "left").select(
+    return join_back(sets, outcomes.where("links > 0"), _DIGEST, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -79,19 +82,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _could_link(shared: Column, ratio: Fraction) -> Column:
-    return (shared > 0) & (shared * ratio.denominator >= F.col("size") * ratio.numerator)
+def _reaches(part: Column, whole: Column, ratio: Fraction) -> Column:
+    return (part > 0) & (part * ratio.denominator >= whole * ratio.numerator)
 
 
 def _with_digests(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Give equal sets an equal digest, and drop the atoms of sets that share too little to link."""
+    """Give interchangeable sets one digest, and drop the atoms of sets that cannot link."""
     shared = F.expr("aggregate(atoms.weight, 0L, (total, weight) -> total + weight)")
-    identity = ["atoms", F.when(F.col("shared") < F.col("size"), F.col("doc_id"))]
+    could_link = _reaches(F.col("shared"), F.col("size"), ratio)
     return (
-        sets.withColumn("shared", F.when(F.col("size") > 0, shared).otherwise(-1))
-        .withColumns({name: F.xxhash64(F.lit(name), *identity) for name in _DIGEST})
-        .withColumn("atoms", F.when(_could_link(F.col("shared"), ratio), F.col("atoms")))
-        .drop("shared")
+        sets.withColumn("shared", shared)
+        .withColumns({name: F.xxhash64(F.lit(name), "size", "atoms") for name in _DIGEST})
+        .withColumn("atoms", F.when(could_link, F.col("atoms")))
     )
 
 
@@ -110,7 +112,7 @@ def _islands(points: DataFrame, ratio: Fraction) -> DataFrame:
     edges = (
         join_back(held, holders.where("holders > 1"), ["atom"])
         .withColumn("no_rarer", F.sum("weight").over(commonest_first))
-        .where(_could_link(F.col("no_rarer"), ratio))
+        .where(_reaches(F.col("no_rarer"), F.col("size"), ratio))
         .select("point", "first")
     )
     return (

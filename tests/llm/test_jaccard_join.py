@@ -84,6 +84,10 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
     texts = [dice.reworded(dice.choice(originals), dice.randint(0, 4)) for _ in range(160)]
     texts += [f"{dice.prose(dice.randint(1, 30))}\n{footer}" for _ in range(60)]
     texts += [" ".join(words[:count]) for count in (6, 7, 8)] + ["ONE\ttwo\x0bthree", "É", "é"]
+    # Pages of a template: linked with each other, only through the bare template, or not at all.
+    templates = [dice.prose(84) for _ in range(3)]
+    texts += [f"{page} {dice.prose(own)}" for page, own in [*zip(templates, (5, 20, 20))] * 12]
+    texts.append(templates[1])
     long = dice.prose(30_000)
     corpus = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS, long, dice.reworded(long, 50)])
     found = {row[0]: row[1:] for row in jaccard_components(documents(spark, corpus)).collect()}
