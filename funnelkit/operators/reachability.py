@@ -35,6 +35,7 @@ Links = dict[Node, list[tuple[Node, int]]]
 # A *fact* is an edge; or, without a source, a node that stands for so many ``origins``; or an exit.
 _FACT = "from_zone long, from_node string, zone long, node string, hops int, origins long"
 _FACT_NAMES = ["from_zone", "from_node", "zone", "node", "hops", "origins"]
+_BITS_PER_LEVEL = 4
 _ORIGINS_PER_PASS = 4096
 _OUTPUT_BATCH_ROWS = 50_000
 # A summary may take this many times the work of reading its facts.
@@ -65,13 +66,13 @@ def _facts_by_task(
     """For each zone as ``task``: its own facts, and summaries that cover all other zones once."""
 
     def stretch(zone: str, level: int) -> Column:
-        return F.shiftright(zone, min(4 * level, 63))
+        return F.shiftright(zone, min(_BITS_PER_LEVEL * level, 63))
 
     def summarised(facts: DataFrame, level: int) -> DataFrame:
         leaving = edges.where(stretch("from_zone", level) != stretch("zone", level))
         exits = leaving.selectExpr(*graph, "from_zone AS zone", "from_node AS node").distinct()
         grouped = stack([facts, exits]).withColumn("part", stretch("zone", level))
-        summarise = partial(_summary, merge_origins=merge_origins)
+        summarise = partial(_summary, level=level, merge_origins=merge_origins)
         return checkpoint(_per_group(grouped, [*graph, "part"], summarise, _FACT))
 
     own = stack([edges, origins.select(*graph, "zone", "node", F.lit(1).alias("origins"))])
@@ -173,7 +174,7 @@ def _counts(graph: _Graph, zone: int) -> Iterator[tuple]:
     return ((node[1], distances[node], counts[places[node]]) for node in own)
 
 
-def _summary(graph: _Graph, _: int, merge_origins: bool) -> Iterable[tuple]:
+def _summary(graph: _Graph, part: int, level: int, merge_origins: bool) -> Iterable[tuple]:
     """Direct edges to the exits, from the origins and from the nodes of other stretches.
 
     For counting, origins that reach the same exits become one node. Where the exits are too many
@@ -188,7 +189,7 @@ def _summary(graph: _Graph, _: int, merge_origins: bool) -> Iterable[tuple]:
         for node, hops in distances.items():
             if node in graph.origins:
                 ways_out[node][way_out] = hops
-            elif node not in graph.sources:
+            elif node[0] >> _BITS_PER_LEVEL * level != part:
                 edges[node, way_out] = hops
 
     origins, stand_ins = defaultdict(int), {}

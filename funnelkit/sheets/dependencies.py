@@ -16,7 +16,6 @@ from funnelkit.functions.formulas import own_tab_ranges
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import salted_join
 from funnelkit.operators.reachability import count_origins, hops_from_origins
-from funnelkit.operators.records import stack
 from funnelkit.session import checkpoint
 from funnelkit.sheets.grid import ADDRESS, TAB
 
@@ -137,7 +136,7 @@ def _tile(first_row: str, first_col: str) -> list[Column]:
 
 
 def _of_cells(nodes: DataFrame) -> DataFrame:
-    cells = nodes.where(F.col("node").rlike(f"^{_CELL}.*[0-9]$"))
+    cells = nodes.where(F.col("node").startswith(_CELL))
     return cells.select("*", *_coordinates("node", "row_no", "col_no"))
 
 

@@ -140,8 +140,12 @@ def backfilled_cells(
 ) -> DataFrame:
     """The rows of :func:`backfill_scorecard_kpis`, from KPI rows with formulas and their layout."""
     cells, hot, flags = tables["sheet_cells"], hot_books(rows), list(STRICT_FLAGS.values())
-    added = layout.where(F.col("old_row_no").isNull()).join(
-        _strictness(rows), ["book_id", "block"]
+    added = salted_join(
+        layout.where(F.col("old_row_no").isNull()),
+        _strictness(rows),
+        ["book_id", "block"],
+        spread_by=["new_row_no"],
+        hot=hot and HotKeys(layout, ["book_id", "block"]),
     )
     span = F.concat("start_date", F.lit("/"), "end_date")
     columns = period_columns(cells).withColumn(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed
@@ -67,14 +67,14 @@ def publish_weekly_report_tab(
     return stored.selectExpr("row_no", "col_no", "formatted", "double(raw) AS amount")
 
 
-def _block_lines(weeks: Sequence, first_month: int) -> list[dict]:
+def _block_lines(weeks: Sequence[Row], first_month: int) -> list[dict]:
     """The rows of a block that show figures: their offset, their labels and the weeks they sum."""
     months = {
         month: [week for week in weeks if week.start_date.month == month]
         for month in range(first_month, first_month + 3)
     }
 
-    def line(labels: list[str], summed: Sequence, is_average: bool = False) -> dict:
+    def line(labels: list[str], summed: Sequence[Row], is_average: bool = False) -> dict:
         period_ids = [week.period_id for week in summed]
         return {"labels": labels, "period_ids": period_ids, "is_average": is_average}
 

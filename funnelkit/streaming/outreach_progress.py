@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def follow_outreach_progress(
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     weeks = periods_of(tables["report_periods"], "week")
     is_personal = (F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name)
-    plans = weekly_plans(tables["kpi_plans"].where(is_personal), weeks)
+    plan_rows = tables["kpi_plans"].where(is_personal)
     sends = ShardedTable(store, "outreach_sends", _SENDS, "start_date")
     progress = ShardedTable(store, PROGRESS_TABLE, _PROGRESS, "start_date")
 
@@ -78,6 +80,8 @@ def follow_outreach_progress(
         hot = HotKeys(stack([arrived, earlier]), _KEYS, _ORDER)
         known = stack([arrived, rows_with_keys(earlier, arrived, _KEYS, _ORDER, hot)])
         touched = arrived.select(_KEYS).distinct()
+        years = {date.fromisoformat(start_date).year for start_date in sends.last_written}
+        plans = weekly_plans(plan_rows.where(F.col("plan_year").isin(years)), weeks)
         recounted = plan_progress(known.distinct(), plans.join(touched, _KEYS, "left_semi"), hot)
         others = progress.read(sends.last_written).join(touched, _KEYS, "left_anti")
         progress.replace(stack([others, recounted]), batch)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
-from tests.inputs import period
+from tests.inputs import period, tab
 
 _DAYS = [
     date.fromisoformat(day)
@@ -239,7 +239,24 @@ def _planning_tables(dice: _Dice) -> dict[str, list[dict]]:
 def _cells(dice: _Dice) -> list[dict]:
     sheets = ["matching_1", "matching_10", "matching_2", "matchingx", "ads", "scorecard"]
     sheets += ["weekly_person", "weekly_team", "it's!A1", ""]
-    return [cell for book in range(1, 7) for sheet in sheets for cell in _tab(dice, book, sheet)]
+    cells = [cell for book in range(1, 7) for sheet in sheets for cell in _tab(dice, book, sheet)]
+    return cells + _scorecard_of_ratios(random.Random(len(cells)), book_id=7)
+
+
+def _scorecard_of_ratios(dice: random.Random, book_id: int) -> list[dict]:
+    """Ratios that point anywhere, under headings that imply particular rows."""
+    headings = ["headcount", "deals", "close rate", "settings (cases)", "setting rate (cases)", ""]
+    shapes = ["=arrayformula(D{0}:F{0}/$D${1}:$F${1})", "=ARRAYFORMULA( d{0}:f9 / D{1}:F{1} )"]
+    lines = [
+        [
+            dice.choice(["total", "total", "ads", ""]),
+            dice.choice(headings),
+            dice.choice(["", "", "new", "per agent", "new setting rate"]),
+            dice.choice([*shapes, "=D{0}/D{1}"]).format(*dice.sample(range(2, 40), 2)),
+        ]
+        for _ in range(35)
+    ]
+    return tab("scorecard", lines, book_id, top=4)
 
 
 def _tab(dice: _Dice, book_id: int, sheet: str) -> Iterator[dict]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelkit.operators import periods
+from funnelkit.operators import periods, reachability
 from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.operators.joins import as_of_join, broadcast_if_small, salted_join
 from funnelkit.operators.metrics import Measure, evaluate_metrics
@@ -155,6 +155,23 @@ def test_hops_and_origin_counts_equal_a_breadth_first_search(spark, zone_size):
     )
 
 
+def test_a_summary_is_small_unless_its_exits_are_many_and_entangled():
+    chain = [(0 if n else 9, f"sum{n}", 0, f"sum{n + 1}", 1, None) for n in range(1000)]
+    feeds = [(0, f"term{n}", 0, f"sum{n + 1}", 1, None) for n in range(1000)]
+    facts = chain + feeds + [(None, None, 0, f"term{n}", None, 1) for n in range(0, 1000, 2)]
+
+    def summary(*exits: int) -> set[tuple]:
+        marks = [(None, None, 0, f"sum{n}", None, None) for n in exits]
+        return set(reachability._summary(reachability._Graph(facts + marks), 0, 0, True))
+
+    assert summary(1000) == {
+        (9, "sum0", 0, "sum1000", 1000, None),
+        (0, "term0+", 0, "sum1000", 2, None),
+        (None, None, 0, "term0+", None, 500),
+    }
+    assert summary(*range(1, 1001)) == set(facts)
+
+
 def test_callers_define_their_own_metrics(spark, tables_with):
     deals = [
         {"closed_at": "2026-07-31 23:00", "source": "all", "points": 10, "base_salary": 4},
