@@ -55,9 +55,7 @@ def round_files(parent_uri: str) -> Iterator[RoundFiles]:
         files.delete_dir(folder)
 
 
-def build_transform(
-    columns: list[np.ndarray], files: RoundFiles
-) -> tuple[np.ndarray, np.ndarray]:
+def build_transform(columns: list[np.ndarray], files: RoundFiles) -> tuple[np.ndarray, np.ndarray]:
     """The symbol before each suffix, and its common prefix with the suffix above, in suffix order.
 
     ``columns[t]`` holds the symbol ``t`` places before the end of each string that is that long, so
@@ -72,16 +70,19 @@ def build_transform(
     for symbols, following in zip(columns, [*columns[1:], columns[0][:0]]):
         bwt, lcp = files.read()
         np.add.at(frequencies, symbols, 1)
-        earlier, above, below = _occurrences(bwt, lcp, rows[: len(symbols)], alphabet)
-        rows = n_strings + offsets_of(frequencies)[symbols] + earlier
+        # Taken by symbol and then by row, the strings are also in the order of their new rows.
+        rows = rows[: len(symbols)]
+        order = np.argsort(_keys(bwt, rows))
+        earlier, above, below = _occurrences(bwt, lcp, rows[order], alphabet)
+        rows[order] = inserted = n_strings + offsets_of(frequencies)[symbols[order]] + earlier
 
         size = len(bwt) + len(rows)
         is_old = np.ones(size, bool)
-        is_old[rows] = False
+        is_old[inserted] = False
         new_bwt, new_lcp = np.full(size, END, bwt.dtype), np.zeros(size + 1, lcp.dtype)
         new_bwt[is_old], new_lcp[:size][is_old] = bwt, lcp
         new_bwt[rows[: len(following)]] = following
-        new_lcp[rows + 1], new_lcp[rows] = below, above
+        new_lcp[inserted + 1], new_lcp[inserted] = below, above
         files.write(new_bwt, new_lcp[:size])
     bwt, lcp = files.read()
     return bwt, lcp
@@ -90,16 +91,16 @@ def build_transform(
 def suffix_rows(bwt: np.ndarray, column_sizes: list[int]) -> Iterator[np.ndarray]:
     """Invert the transform: per column, the row of the suffix that starts at each symbol."""
     extended = np.empty(len(bwt), np.int64)
-    extended[_by_symbol(bwt, np.arange(len(bwt))) & 0xFFFFFFFF] = np.arange(len(bwt))
+    extended[np.sort(_keys(bwt, np.arange(len(bwt)))) & 0xFFFFFFFF] = np.arange(len(bwt))
     rows = np.arange(column_sizes[0])
     for size in column_sizes:
         rows = extended[rows[:size]]
         yield rows
 
 
-def _by_symbol(bwt: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sorted keys with the symbol in the upper half and the row in the lower."""
-    return np.sort(bwt[rows].astype(np.int64) << 32 | rows)
+def _keys(bwt: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Numbers with the symbol in the upper half and the row in the lower."""
+    return bwt[rows].astype(np.int64) << 32 | rows
 
 
 def _occurrences(
@@ -113,7 +114,7 @@ def _occurrences(
     symbols = bwt[rows].astype(np.int64)
     is_wanted = np.zeros(alphabet, bool)
     is_wanted[symbols] = True
-    keys = _by_symbol(bwt, np.flatnonzero(is_wanted.take(bwt)))
+    keys = np.sort(_keys(bwt, np.flatnonzero(is_wanted.take(bwt))))
     at = np.searchsorted(keys, symbols << 32 | rows)
     earlier = at - np.searchsorted(keys, symbols << 32)
 

@@ -8,7 +8,6 @@ transform and the common prefixes of its own collection.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +29,7 @@ from funnelkit.session import expose_package
 # A *source* is a document's bytes from ``origin`` on: at first all of them, later a piece.
 _SOURCE = ["doc_id", "origin"]
 _PIECES = "doc_id long, origin long, start long, length long, key long, digest long, recurs boolean"
+_WIDEST_SYMBOL = 40
 
 # Binding the bytes to a lambda variable saves Spark a copy of them for every span.
 _CUT_OUT = """inline(transform(array(data), bytes -> transform(wanted, piece -> struct(
@@ -56,7 +56,7 @@ def remove_repeated_substrings(
     if min_bytes < 1:
         raise ValueError("a string has at least one byte")
     texts = texts_by_id(docs).selectExpr("doc_id", "binary(text) AS data")
-    sources, slack, found = texts.withColumn("origin", F.lit(0).cast("long")), 2 * min_bytes // 3, []
+    sources, slack, found = texts.withColumn("origin", F.lit(0).cast("long")), min_bytes // 2, []
     while True:
         copies, contested = _compare_pieces(sources, min_bytes, anchor=min_bytes - slack)
         fits = F.lit(slack == 0) | (F.col("load") <= shard_bytes)
@@ -169,11 +169,11 @@ def _repeats_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> Data
 def repeated_windows(texts: Texts, window: int, files: RoundFiles) -> np.ndarray:
     """The ascending positions of all suffixes that share ``window`` bytes with another one.
 
-    A symbol is up to eight bytes, and a text enters once for each byte that a symbol can start at.
-    Every position still starts a suffix, but there are up to eight times fewer rounds. No text may
-    be shorter than the window.
+    A symbol is several bytes wide, and a text enters once for each byte that its first symbol can
+    start at. Every position still starts a suffix, but there are that many times fewer rounds. No
+    text may be shorter than the window.
     """
-    width = math.gcd(window, 8)
+    width = max(size for size in range(1, _WIDEST_SYMBOL + 1) if window % size == 0)
     phases = np.minimum(np.diff(texts.offsets) - window + 1, width)
     starts = ranges(texts.offsets[:-1], phases)
     lengths = (np.repeat(texts.offsets[1:], phases) - starts) // width
@@ -181,8 +181,7 @@ def repeated_windows(texts: Texts, window: int, files: RoundFiles) -> np.ndarray
     sizes = np.cumsum(np.bincount(lengths)[:0:-1])[::-1].tolist()
     places = [ends[:size] - width * back for back, size in enumerate(sizes, 1)]
 
-    values = octets(texts.data).byteswap() >> (64 - 8 * width)
-    symbols = np.unique(values, return_inverse=True)[1].astype(np.uint32) + 1
+    symbols = _symbols(texts.data, width)
     bwt, lcp = build_transform([symbols[column] for column in places], files)
     matches_above = np.append(lcp >= window // width, False)
     is_repeated = matches_above[:-1] | matches_above[1:]
@@ -190,6 +189,18 @@ def repeated_windows(texts: Texts, window: int, files: RoundFiles) -> np.ndarray
     return np.sort(np.concatenate(found))
 
 
+def _symbols(data: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from each position, numbered from 1 in their lexical order."""
+    covered = min(width, 8)
+    values = octets(data).byteswap() >> (64 - 8 * covered)
+    while True:
+        ranks = np.unique(values, return_inverse=True)[1] + 1
+        if covered == width:
+            return ranks.astype(np.uint32)
+        step = min(covered, width - covered)
+        values, covered = ranks << 32 | np.pad(ranks[step:], (0, step)), covered + step
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Each document's spans in order, with those that touch or overlap made one."""
     in_order = Window.partitionBy("doc_id").orderBy("start")
