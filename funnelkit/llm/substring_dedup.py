@@ -60,13 +60,13 @@ def remove_repeated_substrings(
     while True:
         copies, contested = _compare_pieces(sources, min_bytes, anchor=min_bytes - slack)
         fits = F.lit(slack == 0) | (F.col("load") <= shard_bytes)
-        found += [copies, _repeats_in_shards(contested.where(fits), min_bytes, shard_bytes)]
+        found += [copies, stored(_repeats_in_shards(contested.where(fits), min_bytes, shard_bytes))]
         sources = contested.where(~fits).selectExpr("doc_id", "start AS origin", "data")
         if sources.isEmpty():
             break
         slack //= 17
     return (
-        texts.join(stored(_merged(stack(found))), "doc_id", "left")
+        texts.join(_merged(stack(found)), "doc_id", "left")
         .withColumn("n_bytes", F.length("data").cast("long"))
         .withColumn("spans", F.coalesce("spans", F.array()))
         .selectExpr("doc_id", "n_bytes", "spans", f"{_KEPT} AS kept")
