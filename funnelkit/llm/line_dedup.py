@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,6 @@ from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import join_back, salted, salts_seen, with_preceding
 from funnelkit.llm.suffix_array import suffix_array
 
-_RANKS_PER_BLOCK = 1 << 12
-
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
     """The documents without every run of lines that also starts at an earlier place.
@@ -118,7 +118,7 @@ def _later_copies(runs: DataFrame) -> DataFrame:
         F.max,
         opens_at,
         keys=["n_lines", "symbol"],
-        block=quotient("rank", _RANKS_PER_BLOCK),
+        block=quotient("rank", math.isqrt(runs.count()) + 1),
         order=["rank"],
     ).withColumn("interval", F.coalesce(opens_at, "interval"))
     spread, interval = salted(in_intervals, "rank"), ["n_lines", "interval"]
