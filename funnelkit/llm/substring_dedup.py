@@ -37,7 +37,7 @@ _CUT_OUT = """inline(transform(array(data), bytes -> transform(wanted, piece ->
     substring(bytes, piece.start - origin + 1, piece.length) AS data)))[0])"""
 _KEPT = """transform(array(data), bytes -> binary(array_join(zip_with(
     array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
-    (gap_start, gap_end) -> string(substring(bytes, gap_start + 1, gap_end - gap_start))), '')))[0]"""
+    (opens, closes) -> string(substring(bytes, opens + 1, closes - opens))), '')))[0]"""
 
 
 def remove_repeated_substrings(
@@ -46,9 +46,9 @@ def remove_repeated_substrings(
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` bytes that also starts
-    anywhere else, in any document; all copies go, and they may overlap. Spans are maximal, in order,
-    with an exclusive ``end``, and may cut a character in two. A null text is empty. Rows without an
-    id are left out, and rows that share one count once.
+    anywhere else, in any document; all copies go, and they may overlap. Spans are maximal, in
+    order, with an exclusive ``end``, and may cut a character in two. A null text is empty. Rows
+    without an id are left out, and rows that share one count once.
 
     A key with more than ``shard_bytes`` of different pieces has them cut again by longer anchors,
     until a piece is a single string. That bounds a task's memory and changes no result.
@@ -156,8 +156,8 @@ def _repeats_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> Data
         firsts = run_starts(positions - np.arange(len(positions)) + owners)
         n_windows, owners = np.diff(firsts, append=len(positions)), owners[firsts]
         starts = shard["start"].to_numpy()[owners] + positions[firsts] - texts.offsets[owners]
-        doc_ids = shard["doc_id"].to_numpy()[owners]
-        return pa.table({"doc_id": doc_ids, "start": starts, "end": starts + n_windows + window - 1})
+        doc_ids, ends = shard["doc_id"].to_numpy()[owners], starts + n_windows + window - 1
+        return pa.table({"doc_id": doc_ids, "start": starts, "end": ends})
 
     return (
         pieces.select("doc_id", "start", "data", F.pmod(F.xxhash64("key"), n_shards).alias("shard"))
