@@ -25,7 +25,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 @contextmanager
 def started_ahead(
-    request: pytest.FixtureRequest, run: Callable[[str], pa.Table]
+    request: pytest.FixtureRequest, run: Callable[[str], object]
 ) -> Iterator[dict[str, Future]]:
     """Run the ``name`` of every selected test that uses the fixture, several at a time.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 import re
+from collections import defaultdict
+from concurrent.futures import wait
 from datetime import date
 
 import pytest
@@ -15,6 +17,7 @@ from funnelkit.reports.weekly_views import kpi_drilldown
 from funnelkit.sheets.reading import sheet_range_read
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
+from tests.comparison import started_ahead
 from tests.inspection import plan_of, session_settings
 
 BATCH_JOBS = [
@@ -29,23 +32,37 @@ def scans(plan: str, table: str) -> list[str]:
     return [node for node in plan.split("\n\n") if f"/{table}.parquet]" in node]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_step_pairs_all_rows_or_runs_python_per_row(spark, empty_dir, monkeypatch, name):
-    plans = []
+@pytest.fixture(scope="module")
+def plans_by_job(spark, request, empty_dir):
+    """The plans of all steps of each job. Every job has a session of its own to tell them apart."""
+    plans = defaultdict(list)
 
     def noting(action, place):
         def noted(*arguments, **options):
-            plans.append(plan_of(arguments[place], "simple"))
+            rows = arguments[place]
+            plans[rows.sparkSession].append(plan_of(rows, "simple"))
             return action(*arguments, **options)
 
         return noted
 
-    monkeypatch.setattr(Store, "replace", noting(Store.replace, 2))
-    monkeypatch.setattr(Store, "replace_partitions", noting(Store.replace_partitions, 2))
-    monkeypatch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint, 0))
-    with session_settings(spark, NEVER_BROADCAST):
-        plans.append(plan_of(JOBS[name](spark, empty_dir), "simple"))
-    for plan in plans:
+    def run(name: str) -> list[str]:
+        session = spark.newSession()
+        with session_settings(session, NEVER_BROADCAST):
+            return [plan_of(JOBS[name](session, empty_dir), "simple"), *plans[session]]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "write_unfinished", noting(Store.write_unfinished, 2))
+        patch.setattr(Store, "replace_partitions", noting(Store.replace_partitions, 2))
+        patch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint, 0))
+        with started_ahead(request, run) as running:
+            wait(running.values())
+    return running
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_step_pairs_all_rows_or_runs_python_per_row(plans_by_job, name):
+    for plan in plans_by_job[name].result():
+        assert "Physical Plan" in plan
         assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 

@@ -74,6 +74,10 @@ def test_an_incomplete_copy_fails(store, crm, monkeypatch):
     with pytest.raises(CheckFailed, match="crm.interviews has 260 rows"):
         database.extract_table(store, crm, "interviews", Split('"candidate_id"', 2))
     assert not store.has("crm/interviews")
+    with pytest.raises(CheckFailed, match="the statement has 260 rows"):
+        statement, split = "SELECT * FROM interviews", Split('"candidate_id"', 2)
+        database.extract_query(store, crm, statement, "result", split)
+    assert not store.has("result")
 
 
 @pytest.mark.parametrize("split_column", [None, '"setting_id"'])
