@@ -52,12 +52,14 @@ def shingle_sets(texts: DataFrame, words: int = 5) -> DataFrame:
                 owners, hashes = hash_shingles(Texts.of(batch["text"][part]), words)
                 yield from _dealt(batch["doc_id"][part].to_numpy(), owners, hashes, n_buckets)
 
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_atom = F.isnotnull("atom")
     atoms = F.collect_list(F.when(is_atom, F.struct("atom", "weight")))
     # A repeated task must cut the same slices, whatever order its rows arrive in.
     return (
         texts.sortWithinPartitions("doc_id")
-        .mapInArrow(deal, "bucket long, are_sizes boolean, doc_ids binary, values binary")
+        .mapInArrow(deal, "bucket int, are_sizes boolean, doc_ids binary, values binary")
+        .repartitionById(n_partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(_atoms_of_bucket, "doc_id long, atom long, weight long")
         .groupBy("doc_id", "atom")
@@ -120,7 +122,7 @@ def _blocks(
     offsets = 8 * np.append(starts, len(order))
     return pa.record_batch(
         {
-            "bucket": buckets[starts],
+            "bucket": buckets[starts].astype(np.int32),
             "are_sizes": np.full(len(starts), are_sizes),
             "doc_ids": Texts(doc_ids[owners[order]].view(np.uint8), offsets).to_arrow(),
             "values": Texts(values[order].view(np.uint8), offsets).to_arrow(),

@@ -14,6 +14,8 @@ import pytest
 from funnelkit.llm import voronoi
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.jaccard_join import jaccard_components, keep_one_per_component
+from funnelkit.llm.shingle_sets import shingle_sets
+from tests.inspection import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
 
@@ -94,6 +96,13 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
     assert found == brute_force.jaccard_groups(corpus)
 
 
+def test_packed_shingles_are_shuffled_once_and_texts_never(spark):
+    texts = spark.range(9).selectExpr("id AS doc_id", "'a b' AS text")
+    nodes = plan_of(shingle_sets(texts)).split("\n\n")
+    shuffles = [node for node in nodes if ") Exchange\n" in node]
+    assert [sum(f"{name}#" in node for node in shuffles) for name in ("values", "text")] == [1, 0]
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, {3: "a b c", 1: "A  b c", 2: None, 4: None})
     kept = keep_one_per_component(docs)
