@@ -64,7 +64,7 @@ def dependencies(cells: DataFrame) -> DataFrame:
     )
     tile = [*TAB, "tile_zone", "tile"]
     sizes = named.select(*TAB, "row_bits", "col_bits").distinct()
-    corner = [f"shiftleft(shiftright({n}_no, {n}_bits), {n}_bits)" for n in ("row", "col")]
+    corner = [f"shiftleft(shiftright({n}_no - 1, {n}_bits), {n}_bits) + 1" for n in ("row", "col")]
     placed = salted_join(cells.select(*ADDRESS), sizes, TAB, spread_by=ADDRESS, hot=hot).select(
         *TAB, *_as_node(), *_tile(*corner)
     )
@@ -110,13 +110,16 @@ def downstream(cells: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _aligned_parts(low: str, high: str) -> Column:
-    """Generator: the fewest aligned intervals that make up a range, as their bits and start."""
-    first, end = f"shiftright({low} - 1, bits) + 1", f"shiftright({high} + 1, bits)"
+    """Generator: the fewest aligned intervals that make up a range, as their bits and start.
+
+    They are aligned on row or column 1, where most long ranges begin.
+    """
+    first, end = f"shiftright({low} - 2, bits) + 1", f"shiftright({high}, bits)"
     return F.expr(f"""inline(flatten(transform(
         sequence(0, length(bin({high} - {low} + 1)) - 1),
         bits -> transform(
-            filter(array({first}, {end} - 1), (part, side) -> {first} < {end} AND part % 2 != side),
-            part -> struct(bits AS bits, shiftleft(part, bits) AS start)))))""")
+            filter(array({first}, {end} - 1), (n, side) -> {first} < {end} AND (n & 1) != side),
+            n -> struct(bits AS bits, shiftleft(n, bits) + 1 AS start)))))""")
 
 
 def _zone(row_no: str, col_no: str) -> Column:

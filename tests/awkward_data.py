@@ -256,7 +256,8 @@ def _scorecard_of_ratios(dice: random.Random, book_id: int) -> list[dict]:
         ]
         for _ in range(35)
     ]
-    return tab("scorecard", lines, book_id, top=4)
+    header = [[None, None, None, text] for text in ("2026/07/01", "2026/09/30", "29-4Q")]
+    return tab("scorecard", header + lines, book_id)
 
 
 def _tab(dice: _Dice, book_id: int, sheet: str) -> Iterator[dict]:
