@@ -101,8 +101,9 @@ def check_files(files: DataFrame) -> None:
                 layouts.append(None)
         return pa.array(layouts, pa.binary())
 
+    # Were the function deterministic, Spark would drop a distinct() before it as redundant.
     examples = (
-        files.withColumn("layout", layouts_of("file"))
+        files.withColumn("layout", layouts_of.asNondeterministic()("file"))
         .groupBy("table", "layout", F.when(F.isnull("layout"), F.col("file")).alias("unopened"))
         .agg(F.min("file").alias("file"))
     )

@@ -14,10 +14,10 @@ from funnelkit.errors import CheckFailed, IncompleteTable, SchemaMismatch
 from funnelkit.session import shared_folder
 from funnelkit.sources.shards import ShardedTable, id_range
 from funnelkit.sources.store import Store
-from funnelkit.sources.tables import ROW_TAG, read_table, with_row_tags
+from funnelkit.sources.tables import ROW_TAG, check_files, read_table, with_row_tags
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import land, table_of
-from tests.inspection import data_files, session_settings
+from tests.inspection import data_files, plan_of, session_settings
 
 
 def failing(rows):
@@ -57,6 +57,14 @@ def test_files_in_a_storage_that_only_spark_opens_are_checked_too(spark, tmp_pat
             read_table(spark, "viewfs://landing/in", "staff")
 
 
+def test_a_footer_is_read_once_however_many_rows_name_its_file(spark, monkeypatch):
+    plans, files = [], spark.range(9).selectExpr("'staff' AS table", "string(id % 2) AS file")
+    monkeypatch.setattr(type(files), "collect", lambda rows: plans.append(plan_of(rows)) or [])
+    check_files(files.distinct())
+    tree = plans[0].split("\n\n")[0]
+    assert "Aggregate" in tree.partition("ArrowEvalPython")[2]
+
+
 def test_further_columns_are_ignored(spark, tmp_path):
     declared = table_of("staff", [{"agent_id": 7}])
     land(tmp_path, "staff", declared.add_column(0, "floor", pa.array([3])))
