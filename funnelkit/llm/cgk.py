@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from funnelkit.llm.arrays import GOLDEN, Texts, mix, ranges, run_starts
+from funnelkit.llm.arrays import GOLDEN, Texts, mix, offsets_of, ranges, run_starts
 
 # A window is two strides long, and an item takes the longest that it holds in every alignment.
 # The walk's distortion is quadratic in the edits, so the longest items are met in several windows.
@@ -119,10 +119,10 @@ class EditIndex:
             if (chosen := np.flatnonzero(classes == number)).size
         }
 
-    def collisions(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def collisions(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of the middle of a window, and an item that may lie around it."""
         for stride, tables in self.tables.items():
-            yield from _collisions(data, stride, tables)
+            yield from _collisions(texts, stride, tables)
 
 
 def _indexed_starts(start: int, end: int, window: int) -> np.ndarray:
@@ -134,6 +134,14 @@ def _indexed_starts(start: int, end: int, window: int) -> np.ndarray:
     return ranges(bands, np.full(_MAX_BANDS, stride))
 
 
+def _probed_starts(texts: Texts, window: int) -> np.ndarray:
+    """Where the texts' windows start: at each stride from a text's own start, and at its end."""
+    stride, lengths = window // 2, np.diff(texts.offsets)
+    counts = np.where(lengths >= window, (lengths - 1) // stride, 0)
+    starts = np.repeat(texts.offsets[:-1], counts) + stride * ranges(0, counts)
+    return np.minimum(starts, np.repeat(texts.offsets[1:] - window, counts))
+
+
 def _windows(
     data: np.ndarray, starts: np.ndarray, window: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -145,10 +153,10 @@ def _windows(
 
 
 def _collisions(
-    data: np.ndarray, stride: int, tables: list[_Tables]
+    texts: Texts, stride: int, tables: list[_Tables]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     window = 2 * stride
-    for starts, windows in _windows(data, np.arange(0, len(data) - window + 1, stride), window):
+    for starts, windows in _windows(texts.data, _probed_starts(texts, window), window):
         for each in tables:
             rows, items = each.probe(windows)
             yield starts[rows] + stride, items
@@ -170,9 +178,10 @@ def _enough_tables(
         if len(tables) == _MAX_WALKS:
             raise ValueError(f"a recall of {recall} is out of reach at an edit rate of {edit_rate}")
         tables.append(_Tables.build(Walk.draw(2 * stride, rng), items, chosen, 2 * stride))
-        left = [copies[trial] for trial in missed]
-        trial_at = np.repeat(missed, [len(copy) for copy in left])
-        for middles, hit in _collisions(np.concatenate(left), stride, tables[-1:]):
+        lengths = [len(copies[trial]) for trial in missed]
+        left = Texts(np.concatenate([copies[trial] for trial in missed]), offsets_of(lengths))
+        trial_at = np.repeat(missed, lengths)
+        for middles, hit in _collisions(left, stride, tables[-1:]):
             trials = trial_at[middles]
             missed = np.setdiff1d(missed, trials[originals[trials] == hit])
     return tables

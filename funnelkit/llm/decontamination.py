@@ -67,7 +67,7 @@ class LeakFinder:
         plain = normalised(texts)
         strings, characters = plain.to_arrow(pa.string()), byte_per_character(plain)
         proposed = defaultdict(lambda: defaultdict(set))
-        for middles, items in self._index.collisions(characters.data):
+        for middles, items in self._index.collisions(characters):
             rows = np.searchsorted(characters.offsets, middles, side="right") - 1
             places = middles - characters.offsets[rows]
             for row, item, place in zip(rows.tolist(), items.tolist(), places.tolist()):
@@ -118,7 +118,8 @@ def find_leaks(
     substring of the document is within ``edit_rate`` edits per character of it. Exact copies are
     always found, and those with the most edits allowed with a probability of about ``recall`` or
     more; nothing further away is reported. Items that are null or under 18 characters prove nothing
-    and are ignored. Documents without an id are left out, and repeated ids count once.
+    and are ignored. Documents without an id are left out, and repeated ids count once. Equal texts
+    get equal answers, however the documents are ordered or partitioned.
 
     The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters. Each block
     takes one pass over the documents, which are never shuffled.

@@ -44,6 +44,16 @@ def test_recall_reaches_its_target_at_the_most_edits_allowed():
             assert distance == brute_force.substring_distance(items[item], texts[row])
 
 
+def test_a_text_is_judged_alike_whatever_texts_come_before_it():
+    dice = Writer(3)
+    items = [plain_words(dice, 25) for _ in range(20)]
+    finder = decontamination.LeakFinder(pa.array(items), edit_rate=0.1, recall=0.9)
+    texts = [with_typos(dice, item, len(item) // 10) for item in items * 10]
+    outcomes = [sorted(finder.find(pa.array(["x" * size, *texts]))) for size in (0, 7, 29)]
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+    assert len(outcomes[0]) >= 0.9 * len(texts)
+
+
 def test_a_very_long_item_is_found_whichever_part_of_it_is_missing():
     dice = Writer(2)
     item = plain_words(dice, 2000)
