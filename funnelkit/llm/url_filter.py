@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,15 +97,23 @@ def host_edges(pages: DataFrame, site_weight: float = 0.5) -> DataFrame:
 
 
 def propagate(
-    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 10
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    steps: int | None = None,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """``host``, ``trust`` and ``distrust``: two personalised PageRanks, run in the same joins.
 
     ``seeds`` have a ``host`` and ``is_trusted``. Each restarts with a weight of 1 rather than a
     share of 1, so scores keep their meaning as the graph grows. A host divides its score evenly
-    among its edges, and each passes on the part that its ``weight`` says. A host that no walk
-    reaches within ``steps`` links scores 0 or has no row.
+    among its edges, and each passes on the part that its ``weight`` says, at most all of it.
+
+    The walks go on until a step adds no more than ``tolerance`` to any score, or for ``steps`` at
+    most if that is given. A host that they do not reach scores 0 or has no row.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("scores settle only with a damping below 1 and a tolerance above 0")
     walk = ["is_trusted", "host"]
     both_ways = "stack(2, true, source, target, false, target, source) AS (is_trusted, host, next)"
     arcs = stored(salted(edges.selectExpr(both_ways, "weight"), "next"))
@@ -113,20 +122,26 @@ def propagate(
         .groupBy(walk)
         .agg(F.max("score").alias("score"), F.count("next").alias("degree"), salts_seen())
     )
-    scores = hosts
-    for step in range(1, steps + 1):
+    scores = hosts.withColumn("gain", F.col("score"))
+    share = damping * F.expr("if(weight > 1, 1, weight) / degree")
+    for step in islice(count(1), steps):
         passed_on = join_back(arcs, scores.where("score > 0"), walk).select(
             "is_trusted",
             F.col("next").alias("host"),
-            (damping * F.expr("weight * score / degree")).alias("score"),
+            *[(share * F.col(name)).alias(name) for name in ("score", "gain")],
         )
         scores = (
             stack([hosts, passed_on])
             .groupBy(walk)
-            .agg(F.sum("score").alias("score"), *[F.max(c).alias(c) for c in ("degree", SALTS)])
+            .agg(
+                *[F.sum(name).alias(name) for name in ("score", "gain")],
+                *[F.max(name).alias(name) for name in ("degree", SALTS)],
+            )
         )
         if step % _STEPS_PER_TABLE == 0:
             scores = stored(scores)
+            if scores.where(F.col("gain") > tolerance).isEmpty():
+                break
     return scores.groupBy("host").agg(
         F.round(total("score", F.col("is_trusted")), 9).alias("trust"),
         F.round(total("score", ~F.col("is_trusted")), 9).alias("distrust"),
@@ -138,7 +153,7 @@ def filter_urls(
     rules: Sequence[Rule] = RULES,
     blocked_words: Sequence[str] = BLOCKED_WORDS,
     threshold: float = 0.25,
-    steps: int = 10,
+    steps: int | None = None,
 ) -> DataFrame:
     """The columns of :func:`apply_rules` with a verdict for every page, and its host's scores.
 

@@ -44,6 +44,17 @@ def test_both_walks_equal_a_power_iteration(spark):
         assert [rows[host][name] for host in range(size)] == pytest.approx(scores, abs=1e-8)
 
 
+def test_the_walks_go_on_until_the_scores_settle(spark):
+    size, n_seeds, damping = 14, 200, 0.5
+    ring = [(str(host), str((host + 1) % size), 1.0) for host in range(size)]
+    feeders = [(f"seed {number}", "0", 1.0) for number in range(n_seeds)]
+    edges = spark.createDataFrame(ring + feeders, "source string, target string, weight double")
+    seeds = edges.where("source LIKE 'seed%'").selectExpr("source AS host", "true AS is_trusted")
+    trust = dict(propagate(edges, seeds, damping).select("host", "trust").collect())
+    exact = n_seeds * damping ** np.arange(1, size + 1) / (1 - damping**size)
+    assert [trust[str(host)] for host in range(size)] == pytest.approx(exact, abs=1e-3)
+
+
 def test_linking_to_a_blocked_host_blocks_unless_trusted_hosts_vouch(spark):
     def links(*hosts: str) -> str:
         return "x" * 100_000 + "".join(f"<A class=b HREF='//{host}/p'>a</a>" for host in hosts)
