@@ -19,6 +19,20 @@ DOUBT = 0.25
 # Words that suggest that a number names a thing rather than a person.
 DOUBTING_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# The countries whose account numbers end in a full group of four, by length (ISO 13616). Only the
+# length tells such a number from the capitals or digits that follow it.
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    f"(?<=(?:{countries})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -110,7 +124,8 @@ RECOGNIZERS = (
     *SELF_EVIDENT,
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
+        rf"(?:{_IBAN_OF_KNOWN_LENGTH}|(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b",
         0.85,
         ("account", "bank", "iban", "transfer"),
         passes_mod_97,
@@ -122,6 +137,14 @@ RECOGNIZERS = (
         ("amex", "card", "credit", "debit", "diners", "visa"),
         _digits(13, 15, passes_luhn),
     ),
+    # An expiry date or a security code right after a card number spoils the whole run's checksum.
+    Recognizer(
+        "leading_card",
+        r"[0-9](?<![0-9][ -]?.)[0-9]{3}(?:[ -]?[0-9]{4}){3}(?=[ -][0-9])",
+        0.3,
+        ("card", "credit", "cvc", "cvv", "debit", "mastercard", "visa"),
+        _digits(16, 16, passes_luhn),
+    ),
     Recognizer(
         "local_phone",
         r"[0-9(](?<![0-9+(][ .-]?.)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])",

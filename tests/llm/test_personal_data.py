@@ -86,3 +86,18 @@ def test_masking_merges_overlaps_and_keeps_every_row(spark):
     shown = [text for (text,) in found.select(masked(F.col("text"), F.col("spans"))).collect()]
     assert sorted(shown, key=str) == [None, *["\U0001f600 [email] or [phone]."] * 2]
     assert find_personal_data(frame(spark, "documents", [])).isEmpty()
+
+
+def test_what_follows_an_account_or_card_number_does_not_hide_it(spark):
+    # These numbers are made up for the test.
+    cases = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[iban] BIC GKCCBEBB",
+        "AT611904300234573201 1200 EUR": "[iban] 1200 EUR",
+        "ES91 2100 0418 4502 0005 1332 DE89 3704 0044 0532 0130 00": "[iban] [iban]",
+        "card 4111 1111 1111 1111 12/29": "card [leading_card] 12/29",
+        "visa 4111111111111111 0129 737": "visa [leading_card] 0129 737",
+    }
+    harmless = ["BE68 5390 0754 7035 BIC", "card 4111 1111 1111 1112 12", "4111 1111 1111 1111 12"]
+    cases |= {text: text for text in harmless}
+    found = find_personal_data(frame(spark, "documents", enumerate(cases)))
+    assert dict(found.select("text", masked(found["text"], found["spans"])).collect()) == cases
