@@ -2,12 +2,14 @@
 
 Each character of a word may stand for itself, for a letter that it resembles, or for nothing, if it
 only spaces or stretches the word. Viterbi's algorithm finds the reading of this lattice that costs
-least under a character 4-gram model of the corpus plus the cost of each disguise.
+least under a character 4-gram model of the corpus plus the cost of each disguise. Words that may
+be fragments of one share a lattice, in which the gap between them may stand for nothing.
 """
 
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,18 +31,23 @@ from funnelkit.llm.arrays import (
 )
 from funnelkit.session import expose_package
 
-# Leetspeak signs and Cyrillic look-alikes, with the letters that they may stand for.
+# Leetspeak signs, and Cyrillic and Greek look-alikes, with the letters that they may stand for.
 LOOK_ALIKES = {
     **{"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"},
     **{"@": "a", "$": "s", "!": "i", "|": "il", "+": "t"},
     **{"\u0430": "a", "\u0441": "c", "\u0435": "e", "\u0456": "i", "\u043e": "o", "\u0440": "p"},
+    **{"\u0501": "d", "\u0458": "j", "\u0455": "s", "\u0442": "t", "\u0445": "x", "\u0443": "y"},
+    **{"\u03b1": "a", "\u03b5": "e", "\u03b9": "i", "\u03bf": "o", "\u03c1": "p", "\u03c5": "u"},
 }
-SPACERS = " .-_*\u200b"
+# Signs that are put between letters: visible ones, the soft hyphen, and those without width.
+SPACERS = " .-_*/~\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # What the channel charges, in nats. A doubled letter is usually meant, and a tripled one is not.
 LOOK_ALIKE_COST = 1.0
 SPACER_COST = 1.0
 STRETCH_COST = 0.5
 DOUBLE_COST = 7.0
+ACCENT_COST = 7.0
+FRAGMENT_COST = 10.0
 
 # The model's symbols: a word boundary, a to z, three for other letters, any digit, any sign.
 _BOUNDARY, _DIGIT, _SIGN, _SYMBOLS = 0, 30, 31, 32
@@ -52,6 +59,13 @@ _SYMBOL_OF_BYTE[0x80:] = 27 + np.arange(0x80) % 3
 _ORDER = 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
+# Marks the space between two possible fragments while they are decoded.
+_GAP = "\t"
+_WITHOUT_LEETSPEAK = bytes(ord(LOOK_ALIKES.get(chr(byte), chr(byte))[0]) for byte in range(256))
+_FULL_WIDTH_A = 0xFF41
+# For each code point of the Latin blocks, the one that is left without its accent.
+_UNACCENTED = np.array([ord(unicodedata.normalize("NFD", chr(point))[0]) for point in range(0x250)])
+
 _NOTHING = -1
 _UNITS_PER_NAT = 64
 # Longer words are decoded in stretches of this many characters.
@@ -82,27 +96,53 @@ class CharacterModel:
     def _restore(self, texts: pa.Array) -> pa.Array:
         lowered = pc.ascii_trim_whitespace(pc.utf8_lower(texts.cast(pa.string()).fill_null("")))
         words = _with_spaced_letters_joined(pc.ascii_split_whitespace(lowered))
+        words = _joined(words, self._may_continue(words.values), _GAP)
         distinct = words.values.dictionary_encode()
         decoded = self._decode(Texts.of(distinct.dictionary)).take(distinct.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, decoded), " ")
 
+    def _may_continue(self, words: pa.Array) -> np.ndarray:
+        """Whether closing the gap before each word would pay, were all its leetspeak letters.
+
+        That saves the end of the word before, and changes the context of three symbols.
+        """
+        ngrams, offsets = _ngrams(Texts.of(words).translated(_WITHOUT_LEETSPEAK))
+        starts, ends = offsets[1:-1], offsets[2:]
+        closing = ngrams[starts - 1]
+        context, saved = closing // _SYMBOLS, self.costs[closing].astype(np.int32)
+        for step in range(_ORDER - 1):
+            apart = ngrams.take(starts + step, mode="clip")
+            joined = apart + context * _SYMBOLS ** (step + 1) % _SYMBOLS**_ORDER
+            saved += (self.costs[apart] - self.costs[joined]) * (starts + step < ends)
+        beside = np.stack([context % _SYMBOLS, ngrams[starts]])
+        are_letters = ((beside != _BOUNDARY) & (beside < _DIGIT)).all(axis=0)
+        return np.append(False, are_letters & (saved > FRAGMENT_COST * _UNITS_PER_NAT))
+
     def _decode(self, words: Texts) -> pa.Array:
         """Decode words, each of which is closed by a line feed for the duration."""
         closed = np.insert(words.data, words.offsets[1:], ord("\n")).tobytes()
         characters = np.frombuffer(closed.decode().encode("utf-32-le"), np.int32).copy()
+        is_wide = (characters >= _FULL_WIDTH_A) & (characters < _FULL_WIDTH_A + 26)
+        characters[is_wide] -= _FULL_WIDTH_A - ord("a")
         arcs = _disguises(characters)
         starts, lengths = _lattices(characters, arcs.places)
         places = ranges(starts, lengths)
         as_written = _Arcs(places, characters[places], np.zeros(len(places), np.int64))
         best = _viterbi(_Arcs.merged([as_written, arcs]), starts, lengths, self.costs)
         characters[best.places] = best.readings
+        characters[characters == ord(_GAP)] = ord(" ")
         text = characters[characters != _NOTHING].tobytes().decode("utf-32-le")
         return pc.split_pattern(pa.array([text]), "\n").values
 
 
 def count_ngrams(texts: pa.Array) -> np.ndarray:
     """How often each symbol follows each context. A context never reaches into the word before."""
-    characters = byte_per_character(Texts.of(pc.utf8_lower(texts)))
+    return np.bincount(_ngrams(Texts.of(pc.utf8_lower(texts)))[0], minlength=_SYMBOLS**_ORDER)
+
+
+def _ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The 4-gram that ends at each character and at each text's end, and the texts' offsets."""
+    characters = byte_per_character(texts)
     symbols = characters.translated(_SYMBOL_OF_BYTE.tobytes()).data
     symbols = np.pad(np.insert(symbols, characters.offsets[1:], _BOUNDARY), (_ORDER - 1, 0))
     ngrams = symbols[_ORDER - 1 :].astype(np.uint32)
@@ -111,7 +151,7 @@ def count_ngrams(texts: pa.Array) -> np.ndarray:
         earlier = symbols[_ORDER - 1 - back : -back] * in_word
         ngrams += earlier * np.uint32(_SYMBOLS**back)
         in_word = earlier != _BOUNDARY
-    return np.bincount(ngrams, minlength=_SYMBOLS**_ORDER)
+    return ngrams, characters.offsets + np.arange(len(texts.offsets))
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
@@ -140,7 +180,7 @@ class _Arcs(NamedTuple):
     costs: np.ndarray
 
     @classmethod
-    def at(cls, places: np.ndarray, reading: int, nats: float) -> _Arcs:
+    def at(cls, places: np.ndarray, reading: np.ndarray | int, nats: float) -> _Arcs:
         cost = round(nats * _UNITS_PER_NAT)
         return cls(places, np.full(len(places), reading, np.int32), np.full(len(places), cost))
 
@@ -165,8 +205,16 @@ def _with_spaced_letters_joined(words: pa.ListArray) -> pa.ListArray:
     follows[1:-2] = is_single[1:] & is_single[:-1]
     follows[offsets] = False
     follows[1:-1] &= follows[:-2] | follows[2:]
-    starts = np.flatnonzero(~follows[:-1]).astype(np.int32)
-    joined = pc.binary_join(pa.ListArray.from_arrays(starts, words.values), " ")
+    return _joined(words, follows[:-2], " ")
+
+
+def _joined(words: pa.ListArray, continues: np.ndarray, glue: str) -> pa.ListArray:
+    """Attach every word that ``continues`` marks to the one before it in the same text."""
+    offsets = words.offsets.to_numpy()
+    is_start = np.append(~continues, True)
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(starts, words.values), glue)
     return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), joined)
 
 
@@ -188,11 +236,16 @@ def _disguises(characters: np.ndarray) -> _Arcs:
     ]
     starred = odd[(signs == ord("*")) & is_plain[odd - 1] & is_plain[odd + 1]]
     arcs += [_Arcs.at(starred, ord(vowel), LOOK_ALIKE_COST) for vowel in "aeiou"]
+    bare = _UNACCENTED.take(signs, mode="clip")
+    has_accent = (signs >= 0x80) & (bare < 0x80)
+    arcs.append(_Arcs.at(odd[has_accent], bare[has_accent], ACCENT_COST))
     spacing = odd[np.isin(signs, list(map(ord, SPACERS))) & is_inside]
     arcs.append(_Arcs.at(spacing, _NOTHING, SPACER_COST))
+    arcs.append(_Arcs.at(odd[signs == ord(_GAP)], _NOTHING, FRAGMENT_COST))
 
     again = np.flatnonzero(characters[1:] == characters[:-1]) + 1
-    again = again[~np.isin(symbols[again], [_BOUNDARY, _SIGN])]
+    stands_for_letter = np.isin(characters[again], list(b"@$"))
+    again = again[stands_for_letter | ~np.isin(symbols[again], [_BOUNDARY, _SIGN])]
     again = again[has_letter[np.searchsorted(ends, again)]]
     is_stretched = (characters[again - 2] == characters[again]) | (
         characters[again + 1] == characters[again]

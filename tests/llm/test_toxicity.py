@@ -22,6 +22,15 @@ DISGUISES = {
     "tr*sh": "trash",
     "l\u043eser": "loser",
     "st-uuu-p1d": "stupid",
+    "mo stu pid ne": "mo stupid ne",
+    "you id iot.": "you idiot.",
+    "tr@ sh": "trash",
+    "tr@@@sh": "trash",
+    "\uff29\uff44\uff49\uff4f\uff54": "idiot",
+    "i\u200dd\u00adi\u2060ot": "idiot",
+    "st\u00fap\u00edd": "stupid",
+    "l\u03bf\u0455er": "loser",
+    "l/o/s/e/r": "loser",
 }
 
 
@@ -44,6 +53,11 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(characters):
     assert characters.restore(pa.array(plain)).to_pylist() == plain
 
 
+def test_fragments_of_different_texts_stay_apart(characters):
+    texts = ["mo stu", "pid ne", "id", "", "iot"]
+    assert characters.restore(pa.array(texts)).to_pylist() == texts
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(characters):
     dice = np.random.default_rng(0)
     lengths = dice.integers(1, 6, 40)
