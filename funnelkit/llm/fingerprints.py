@@ -17,6 +17,7 @@ from funnelkit.llm.components import connected_components
 from funnelkit.llm.corpus import text_or_empty, texts_by_id
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import stack
 
 BITS = 64
@@ -24,6 +25,10 @@ BITS = 64
 _LONGEST_WORD = 15
 # Three rounds of the default tables fix 56 bits, which leaves 256 fingerprints to a bucket.
 _MAX_TABLES = 10_000
+# A wide search fixes few bits per table, so dividing a bucket pays only from about this size on.
+_WIDE_BUCKET_SIZE = 8192
+_SHINGLE_WORDS = 5
+_PAIR = ["first", "second"]
 
 _SORTED_TERMS = f"""sort_array(transform(
     filter(words, word -> word != ''),
@@ -32,6 +37,13 @@ _RUN_ENDS = "filter(sequence(0, size(terms)), i -> i = 0 OR NOT get(terms, i) <=
 _COUNTED_TERMS = f"""flatten(transform(array({_RUN_ENDS}), ends -> transform(
     slice(ends, 2, size(ends)),
     (run_end, i) -> struct(terms[run_end - 1] AS term, run_end - ends[i] AS uses))))"""
+_SHINGLES = f"""array_distinct(transform(
+    sequence(1, greatest(size(words) - {_SHINGLE_WORDS - 1}, 1)),
+    i -> xxhash64(slice(words, i, {_SHINGLE_WORDS}))))"""
+
+
+def _words() -> Column:
+    return F.split(F.regexp_replace(F.lower(text_or_empty()), r"[\x09-\x0D]", " "), " ")
 
 
 def simhash(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,9 +53,8 @@ def simhash(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     weight is its length, which stands in for rarity, times one plus the logarithm of its count.
     A fingerprint thus depends on no other document. A tie, as in a text without words, gives 0.
     """
-    words = F.split(F.regexp_replace(F.lower(text_or_empty()), r"[\x09-\x0D]", " "), " ")
     votes = (
-        texts.select(*keys, words.alias("words"))
+        texts.select(*keys, _words().alias("words"))
         .selectExpr(*keys, f"{_SORTED_TERMS} AS terms")
         .selectExpr(*keys, f"inline_outer({_COUNTED_TERMS})")
         .selectExpr(
@@ -110,7 +121,7 @@ def close_fingerprints(
         is_last = fan_out == 1 or len(tables) * fan_out > _MAX_TABLES
         is_small = F.lit(is_last) | (F.col("size") <= bucket_size)
         entries = _shared_buckets(crowded, tables, fan_out)
-        found.append(_pairs_in_buckets(entries.where(is_small), radius))
+        found.append(_pairs_in_buckets(entries.where(is_small), tables, radius))
         crowded = entries.where(~is_small).selectExpr("fingerprint", "table AS parent")
         if crowded.isEmpty():
             return stack(found)
@@ -130,13 +141,18 @@ def _shared_buckets(prints: DataFrame, tables: Sequence[_Table], fan_out: int) -
     return stored(shared.withColumn("skipped", constant(skipped, "array<array<long>>")[table]))
 
 
-def _pairs_in_buckets(entries: DataFrame, radius: int) -> DataFrame:
+def _pairs_in_buckets(entries: DataFrame, tables: Sequence[_Table], radius: int) -> DataFrame:
+    # Spelt out per block, because a lambda would keep Spark from compiling the join.
+    differs = [
+        f"(((first ^ second) & get(skipped, {block})) = 0) IS NOT TRUE"
+        for block in range(max(len(table.skipped) for table in tables))
+    ]
     left = entries.selectExpr("table", "bucket", "skipped", "fingerprint AS first")
     right = entries.selectExpr("table", "bucket", "fingerprint AS second")
     return (
         left.join(right, ["table", "bucket"])
-        .where(f"first < second AND bit_count(first ^ second) <= {radius}")
-        .where("forall(skipped, block -> ((first ^ second) & block) != 0)")
+        .where(f"bit_count(first ^ second) <= {radius}")
+        .where(" AND ".join(["first < second", *differs]))
         .selectExpr("first", "second", "bit_count(first ^ second) AS distance")
     )
 
@@ -145,14 +161,73 @@ def fingerprint_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) ->
     """``doc_id``, ``fingerprint`` and ``class_id``: the smallest id reachable within ``radius``.
 
     Equal fingerprints are searched once, however many documents have them. ``prints`` is read
-    twice, so it should be a stored table. Rows without a fingerprint are left out.
+    repeatedly, so it should be a stored table. Rows without a fingerprint are left out. Many near
+    copies lie beyond a radius that unrelated texts keep out of: see :func:`near_copy_classes`.
+    """
+    return _classes(prints, close_fingerprints(prints, radius, blocks).select(_PAIR))
+
+
+def near_copy_classes(
+    docs: DataFrame,
+    prints: DataFrame,
+    radius: int = 8,
+    sure_radius: int = 3,
+    threshold: float = 0.75,
+) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``class_id``: the smallest id reachable over near copies.
+
+    Fingerprints within ``sure_radius`` bits are linked as they are. Those within ``radius`` are
+    linked if their texts' sets of five-word runs have a Jaccard similarity of ``threshold`` or
+    more, so the wider search does not chain unrelated texts. About nine in ten such pairs lie
+    within 8 bits. ``prints`` should be the stored :func:`fingerprint_documents` of ``docs``.
     """
+    if not 0 <= sure_radius <= radius:
+        raise ValueError("the sure radius must lie between 0 and the radius")
+    texts = texts_by_id(docs)
+    versions = stored(
+        prints.join(texts.select("doc_id", F.md5("text").alias("digest")), "doc_id")
+        .groupBy("fingerprint", "digest")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .drop("digest")
+    )
+    pairs = stored(close_fingerprints(versions, radius, radius + 1, _WIDE_BUCKET_SIZE))
+    is_sure = F.col("distance") <= sure_radius
+    sure, doubtful = pairs.where(is_sure).select(_PAIR), pairs.where(~is_sure).select(_PAIR)
+    # One candidate each joins most of a cluster, whose other pairs then need no comparison.
+    leads = doubtful.groupBy("second").agg(F.min("first").alias("first"))
+    joined = connected_components(stack([sure, _confirmed(leads, versions, texts, threshold)]))
+    for side in _PAIR:
+        doubtful = doubtful.join(joined.toDF(side, f"{side}_root"), side, "left")
+    apart = doubtful.where("coalesce(first_root, first) != coalesce(second_root, second)")
+    links = stack([joined.toDF(*_PAIR), _confirmed(apart, versions, texts, threshold)])
+    return _classes(prints, links)
+
+
+def _confirmed(
+    pairs: DataFrame, versions: DataFrame, texts: DataFrame, threshold: float
+) -> DataFrame:
+    """The pairs of fingerprints for which any text of one is similar to any text of the other."""
+    pairs = stored(pairs.select(_PAIR))
+    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("fingerprint")).distinct()
+    sets = stored(
+        texts.join(broadcast_if_small(versions.join(ends, "fingerprint")), "doc_id")
+        .select("fingerprint", F.array_remove(_words(), "").alias("words"))
+        .selectExpr("fingerprint", f"{_SHINGLES} AS shingles")
+    )
+    for side in _PAIR:
+        pairs = pairs.join(sets.toDF(side, f"{side}_set"), side)
+    shared = F.size(F.array_intersect("first_set", "second_set"))
+    similarity = shared / (F.size("first_set") + F.size("second_set") - shared)
+    return pairs.where(similarity >= threshold).select(_PAIR)
+
+
+def _classes(prints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Name each document's class, given the pairs of fingerprints that belong together."""
     members = salted(prints.select("doc_id", "fingerprint"), "doc_id")
     distinct = stored(
         members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), salts_seen())
     )
-    pairs = close_fingerprints(distinct, radius, blocks).select("first", "second")
-    for side in pairs.columns:
+    for side in _PAIR:
         names = distinct.selectExpr(f"fingerprint AS {side}", f"doc_id AS {side}_id")
         pairs = pairs.join(names, side).drop(side)
     linked = connected_components(pairs).withColumnRenamed("node", "doc_id")

@@ -14,7 +14,9 @@ from funnelkit.llm.fingerprints import (
     close_fingerprints,
     fingerprint_classes,
     fingerprint_documents,
+    near_copy_classes,
 )
+from funnelkit.llm.runtime import stored
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
 
@@ -80,5 +82,25 @@ def test_classes_are_the_components_of_close_fingerprints(clustered):
     assert dict(found.collect()) == brute_force.components(ids, pairs)
 
 
+def test_distant_fingerprints_share_a_class_only_if_their_texts_are_alike(spark):
+    # Made up for the test: reworded copies, and copies with their words in another order.
+    dice, texts = Writer(2), []
+    for text in (dice.prose(100) for _ in range(12)):
+        shuffled = " ".join(dice.sample(dice.reworded(text, 6).split(), 100))
+        texts += [text, shuffled, *(dice.reworded(text, 2) for _ in range(4))]
+    corpus = numbered([*texts, texts[0], *ODD_TEXTS])
+    docs = documents(spark, corpus)
+    prints = stored(fingerprint_documents(docs))
+    bits = dict(prints.collect())
+    sets = {key: brute_force.shingles(text) for key, text in corpus.items()}
+    apart = {(a, b): distance(bits[a], bits[b]) for a, b in combinations(corpus, 2)}
+    sure = [pair for pair in apart if apart[pair] <= 3]
+    wide = [pair for pair in apart if apart[pair] <= 8]
+    alike = [(a, b) for a, b in wide if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    found = dict(near_copy_classes(docs, prints).select("doc_id", "class_id").collect())
+    assert found == brute_force.components(corpus, sure + alike)
+    assert found not in [brute_force.components(corpus, pairs) for pairs in (sure, wide)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_classes(fingerprint_documents(documents(spark, {}))).isEmpty()
