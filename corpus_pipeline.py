@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.corpus import read_corpus_table
-from funnelkit.llm.decontamination import remove_contaminated
+from funnelkit.llm.decontamination import find_leaks, remove_contaminated
 from funnelkit.llm.jaccard_join import keep_one_per_component
 from funnelkit.llm.line_dedup import remove_repeated_lines
 from funnelkit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from funnelkit.llm.quality import fit_quality_model, keep_good_documents
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.tokenizing import tokenizer_file
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.session import build_session
 
 # A line of a benchmark item with this many characters gives the item away on its own.
@@ -51,14 +52,18 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item.
+    """Drop the documents that hold a benchmark item or a long line of one, or that held an item.
 
-    Deleting repeated lines may have broken up a leaked item, so its long lines are sought as well.
+    Deleting repeated lines may leave pieces of a leaked item that are too short to recognise, so
+    the items are also sought in the texts as the corpus table has them.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= TELLING_LINE_CHARS)
     passages = F.explode(F.array_prepend(lines, F.col("text"))).alias("text")
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    return remove_contaminated(docs, benchmark.select("item_id", passages))
+    kept = remove_contaminated(docs, benchmark.select("item_id", passages))
+    originals = read_corpus_table(spark, sf_dir, "documents")
+    leaked = broadcast_if_small(find_leaks(originals, benchmark).select("doc_id"))
+    return kept.join(leaked, kept["doc_id"] == leaked["doc_id"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,19 @@ def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path, tokenizer_path
     assert texts == dict(enumerate(good)) | {101: own}
 
 
+def test_a_leak_is_dropped_when_only_its_short_lines_are_left(spark, tmp_path):
+    # The benchmark item is made up for the test.
+    dice = Writer(1)
+    first, middle, last = dice.prose(4), dice.prose(30), dice.prose(3)
+    item, clean = f"{first}\n{middle}\n{last}", f"{dice.prose(30)}\n{last}"
+    data_dir = write_corpus(
+        tmp_path, documents=[(1, middle), (2, item), (3, clean)], benchmark=[(1, item)]
+    )
+    shortened = documents(spark, {1: middle, 2: f"{first}\n{last}", 3: clean})
+    kept = corpus_pipeline.decontaminate(spark, shortened, data_dir)
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 @pytest.mark.usefixtures("tokenizer_path")
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd rows", "no rows"])
 def test_stages_keep_the_documents_columns(spark, tmp_path, texts):
