@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm.corpus import read_corpus_table
 from funnelkit.llm.decontamination import find_leaks, remove_contaminated
 from funnelkit.llm.jaccard_join import keep_one_per_component
-from funnelkit.llm.line_dedup import remove_repeated_lines
+from funnelkit.llm.line_dedup import BOILERPLATE_DOCS, remove_repeated_lines
 from funnelkit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from funnelkit.llm.quality import fit_quality_model, keep_good_documents
 from funnelkit.llm.runtime import stored
@@ -37,7 +37,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of lines, and drop the documents that had nothing else."""
     shortened = remove_repeated_lines(
-        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
+        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original")),
+        common_in=BOILERPLATE_DOCS,
     )
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -12,16 +12,25 @@ from funnelkit.llm.corpus import one_per_id, read_corpus_table
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import join_back, salted, salts_seen, with_preceding
 from funnelkit.llm.suffix_array import suffix_array
+from funnelkit.operators.records import stack
 
+# In prose, a line that this many documents share is boilerplate, however short it is.
+BOILERPLATE_DOCS = 20
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
+_LINE_ID = ["id_high", "id_low"]
+
+
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 20, common_in: int | None = None
+) -> DataFrame:
     """The documents without every run of lines that also starts at an earlier place.
 
     Places are ordered by ``doc_id`` and then by line, so the first copy stays, and copies may lie
     in the same document. A run counts if it has at least ``min_lines`` lines and ``min_chars``
     characters: a closing brace stays when it repeats alone, and goes with the code around it. Runs
     are judged on the input. Lines are compared without surrounding white space, and blank lines
-    belong to the line above them.
+    belong to the line above them. With ``common_in``, a single line of any length also counts if at
+    least that many documents have it, which suits prose rather than code.
 
     All columns are kept, and ``n_removed_lines`` and ``n_removed_runs`` are added. A text without
     such runs is unchanged, null included, and a whole copy becomes empty. Rows without an id are
@@ -30,10 +39,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     if min(min_lines, min_chars) < 1:
         raise ValueError("a run has at least one line and one character")
     docs = one_per_id(docs.drop("n_removed_lines", "n_removed_runs"))
-    suffixes = suffix_array(stored(_line_ids(docs)), ["id_high", "id_low"])
+    line_ids = stored(_line_ids(docs))
+    suffixes = suffix_array(line_ids, _LINE_ID)
+    copies = _later_copies(stored(_shortest_runs(suffixes, min_lines, min_chars)))
+    if common_in is not None:
+        too_short = line_ids.where((F.col("chars") < min_chars) | F.lit(min_lines > 1))
+        copies = stack([copies, _later_common_lines(too_short, common_in)])
     removed = (
-        _later_copies(stored(_shortest_runs(suffixes, min_lines, min_chars)))
-        .selectExpr("doc_id", "explode(sequence(place, place + n_lines - 1)) AS place")
+        copies.selectExpr("doc_id", "explode(sequence(place, place + n_lines - 1)) AS place")
         .groupBy("doc_id")
         .agg(F.collect_set("place").alias("removed"))
     )
@@ -59,7 +72,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete from every document the runs of lines that an earlier place in the corpus has."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents")["doc_id", "text"])
+    docs = read_corpus_table(spark, data_dir, "documents")["doc_id", "text"]
+    return remove_repeated_lines(docs, common_in=BOILERPLATE_DOCS)
 
 
 def _lines(text: Column) -> Column:
@@ -124,3 +138,18 @@ def _later_copies(runs: DataFrame) -> DataFrame:
     spread, interval = salted(in_intervals, "rank"), ["n_lines", "interval"]
     firsts = spread.groupBy(interval).agg(earliest("doc_id", "place").alias("first"), salts_seen())
     return join_back(spread, firsts, interval).where("first != struct(doc_id, place)")
+
+
+def _later_common_lines(line_ids: DataFrame, min_docs: int) -> DataFrame:
+    """All but the first copy of each line that at least ``min_docs`` documents have."""
+    spread = salted(line_ids, "doc_id", "place")
+    firsts = spread.groupBy(_LINE_ID).agg(
+        earliest("doc_id", "place").alias("first"),
+        F.count_distinct("doc_id").alias("n_docs"),
+        salts_seen(),
+    )
+    return (
+        join_back(spread, firsts.where(F.col("n_docs") >= min_docs), _LINE_ID)
+        .where("first != struct(doc_id, place)")
+        .selectExpr("doc_id", "place", "1 AS n_lines")
+    )

@@ -8,10 +8,10 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from funnelkit.llm.line_dedup import remove_repeated_lines
+from funnelkit.llm.line_dedup import deduplicated_lines, remove_repeated_lines
 from funnelkit.llm.suffix_array import suffix_array
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
+from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered, write_corpus
 
 
 def outcomes(result) -> dict:
@@ -64,5 +64,14 @@ def test_a_short_line_goes_only_with_its_run(spark):
     }
 
 
+def test_a_short_line_that_many_documents_share_goes_on_its_own(spark, tmp_path):
+    common = {n: f"Page {n}\nShare this" for n in range(20)}
+    rarer = {n: f"Yes.\nPage {n}\nYes." for n in range(20, 39)}
+    data_dir = write_corpus(tmp_path, documents=(common | rarer).items())
+    unchanged = {n: (text, 0, 0) for n, text in (common | rarer).items()}
+    shortened = {n: (f"Page {n}", 1, 1) for n in range(1, 20)}
+    assert outcomes(deduplicated_lines(spark, data_dir)) == unchanged | shortened
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, {})).isEmpty()
