@@ -19,9 +19,10 @@ from funnelkit.llm.arrays import GOLDEN, Texts, mix, offsets_of, ranges, run_sta
 # A window is two strides long, and an item takes the longest that it holds in every alignment.
 # The walk's distortion is quadratic in the edits, so the longest items are met in several windows.
 STRIDES = (6, 12, 24, 48)
+SHORTEST_ITEM = 3 * STRIDES[0]
 
-# An item with more windows than this many strides is indexed in as many evenly spread bands.
-_MAX_BANDS = 16
+# The recall of an item of this many strides or more is tried on excerpts.
+_LONG_ITEM_STRIDES = 18
 _SAMPLED_STEPS = 8
 _WINDOWS_PER_PASS = 1 << 13
 _TRIALS = 2000
@@ -79,9 +80,8 @@ class _Tables:
 
     @classmethod
     def build(cls, walk: Walk, items: Texts, chosen: np.ndarray, window: int) -> _Tables:
-        starts = [_indexed_starts(*items.offsets[item : item + 2], window) for item in chosen]
-        counts = list(map(len, starts))
-        passes = _windows(items.data, np.concatenate(starts), window)
+        counts = np.diff(items.offsets)[chosen] - window + 1
+        passes = _windows(items.data, ranges(items.offsets[chosen], counts), window)
         keys = np.hstack([walk.keys(windows) for _, windows in passes]).ravel()
         owners = np.tile(np.repeat(chosen, counts), len(walk.samples)).astype(np.int32)
         order = np.argsort(keys, kind="stable")
@@ -108,6 +108,7 @@ class EditIndex:
 
     Walks are added to a class until they find ``recall`` of trial copies that carry the full
     ``edit_rate`` of random edits, with two standard errors to spare. Exact copies always collide.
+    Items under ``SHORTEST_ITEM`` characters fit no class, and are left to the caller.
     """
 
     def __init__(self, items: Texts, edit_rate: float, recall: float, seed: int = 0) -> None:
@@ -125,15 +126,6 @@ class EditIndex:
             yield from _collisions(texts, stride, tables)
 
 
-def _indexed_starts(start: int, end: int, window: int) -> np.ndarray:
-    """Where an item's windows start. A band has one for every alignment with a text's stride."""
-    stride, last = window // 2, end - window
-    if last - start < _MAX_BANDS * stride:
-        return np.arange(start, last + 1)
-    bands = np.linspace(start, last - stride + 1, _MAX_BANDS).astype(np.int64)
-    return ranges(bands, np.full(_MAX_BANDS, stride))
-
-
 def _probed_starts(texts: Texts, window: int) -> np.ndarray:
     """Where the texts' windows start: at each stride from a text's own start, and at its end."""
     stride, lengths = window // 2, np.diff(texts.offsets)
@@ -192,11 +184,12 @@ def _edited_copy(
 ) -> np.ndarray:
     """The item with random edits, amid random symbols that make it a whole number of strides.
 
-    Of an item that is indexed in bands, one band is tried, which understates its recall.
+    Of a long item, an excerpt from a random place is tried, which understates its recall.
     """
     symbols = items.data[items.offsets[item] : items.offsets[item + 1]]
-    is_banded = len(symbols) >= (_MAX_BANDS + 2) * stride
-    symbols = symbols[: 3 * stride if is_banded else None].tolist()
+    if len(symbols) >= _LONG_ITEM_STRIDES * stride:
+        symbols = symbols[rng.integers(len(symbols) - 3 * stride + 1) :][: 3 * stride]
+    symbols = symbols.tolist()
     edits = int(edit_rate * len(symbols))
     places = np.sort(rng.choice(len(symbols), edits, replace=False))[::-1]
     for place, kind, new in zip(places, rng.integers(0, 3, edits), rng.choice(items.data, edits)):

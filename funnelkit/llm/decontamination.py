@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import SLICE_BYTES, Texts, byte_per_character, select_bytes, slices
-from funnelkit.llm.cgk import EditIndex
+from funnelkit.llm.cgk import SHORTEST_ITEM, STRIDES, EditIndex
 from funnelkit.llm.corpus import one_per_id, read_corpus_table, texts_by_id
 from funnelkit.llm.runtime import stored
 from funnelkit.operators.joins import broadcast_if_small
@@ -54,13 +55,30 @@ def substring_distance(item: str, text: str) -> int:
 
 
 class LeakFinder:
-    """Proposes places by hashing, and confirms each by its exact edit distance."""
+    """Proposes places by hashing, and confirms each by its exact edit distance.
 
-    def __init__(self, items: pa.Array, edit_rate: float, recall: float) -> None:
+    ``parts`` gives for each item which of how many equal parts to index, by default the only one.
+    The whole item is confirmed in any case. Items too short for the index are sought exactly.
+    """
+
+    def __init__(
+        self,
+        items: pa.Array,
+        edit_rate: float,
+        recall: float,
+        parts: Sequence[tuple[int, int]] | None = None,
+    ) -> None:
         trimmed = pc.ascii_trim(normalised(items).to_arrow(pa.string()), " ")
         self._items = trimmed.to_pylist()
         self._edits = [int(edit_rate * len(item)) for item in self._items]
+        if parts:
+            trimmed = pa.array([_part_of(item, *part) for item, part in zip(self._items, parts)])
         self._index = EditIndex(byte_per_character(Texts.of(trimmed)), edit_rate, recall)
+        self._short = ahocorasick.Automaton()
+        for number, item in enumerate(self._items):
+            if 0 < len(item) < SHORTEST_ITEM:
+                self._short.add_word(item, [*self._short.get(item, ()), number])
+        self._short.make_automaton()
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """The number of a text, the number of an item in it, and their distance."""
@@ -77,6 +95,17 @@ class LeakFinder:
             for item, places in by_item.items():
                 if distances := list(self._distances(item, text, sorted(places))):
                     yield row, item, min(distances)
+        if len(self._short):
+            for row, text in enumerate(strings.to_pylist()):
+                yield from ((row, item, 0) for item in self._short_items_in(text))
+
+    def _short_items_in(self, text: str) -> set[int]:
+        found = set()
+        for last, numbers in self._short.iter(text):
+            start = last + 1 - len(self._items[numbers[0]])
+            if not (_splits_word(text, start) or _splits_word(text, last + 1)):
+                found.update(numbers)
+        return found
 
     def _distances(self, number: int, text: str, places: list[int]) -> Iterator[int]:
         item, edits = self._items[number], self._edits[number]
@@ -94,6 +123,19 @@ class LeakFinder:
                     yield distance
 
 
+def _part_of(item: str, part: int, n_parts: int) -> str:
+    """Parts overlap so far that each window lies in one, and all take the item's window size."""
+    overlap = 3 * STRIDES[-1]
+    start, end = (len(item) * number // n_parts for number in (part, part + 1))
+    return item[max(start - overlap, 0) : end + overlap]
+
+
+def _splits_word(text: str, place: int) -> bool:
+    """Scripts without case may have no spaces either, so a word of theirs can end anywhere."""
+    around = text[place - 1 : place + 1]
+    return len(around) == 2 and all(sign.islower() or sign.isdigit() for sign in around)
+
+
 def _may_be_within(edits: int, item: str, text: str) -> bool:
     """An edit spoils at most one of the item's segments."""
     if len(text) < len(item) - edits:
@@ -117,12 +159,14 @@ def find_leaks(
     Texts are compared without case, ASCII punctuation and extra spacing. An item leaks if a
     substring of the document is within ``edit_rate`` edits per character of it. Exact copies are
     always found, and those with the most edits allowed with a probability of about ``recall`` or
-    more; nothing further away is reported. Items that are null or under 18 characters prove nothing
-    and are ignored. Documents without an id are left out, and repeated ids count once. Equal texts
-    get equal answers, however the documents are ordered or partitioned.
+    more; nothing further away is reported. An item under 18 characters leaks only as an exact copy
+    of whole words, and a null or empty one never. Documents without an id are left out, and
+    repeated ids count once. Equal texts get equal answers, however the documents are ordered or
+    partitioned.
 
     The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters. Each block
-    takes one pass over the documents, which are never shuffled.
+    takes one pass over the documents, which are never shuffled. A longer item is spread over
+    several blocks in overlapping parts.
     """
     if not (0 <= edit_rate < 1 and 0 < recall < 1):
         raise ValueError("the edit rate and the recall must lie between 0 and 1")
@@ -130,7 +174,9 @@ def find_leaks(
     texts = texts_by_id(docs)
     items = benchmark.selectExpr("bigint(item_id)", "text").where("text IS NOT NULL").distinct()
     n_blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    items = items.withColumn("n_parts", F.expr(f"1 + length(text) div {block_chars}"))
+    items = items.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+    block = (F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) + F.col("part")) % n_blocks
     found = [
         _leaks_of_block(texts, items.where(block == number).toArrow(), edit_rate, recall)
         for number in range(n_blocks)
@@ -143,8 +189,9 @@ def _leaks_of_block(
 ) -> DataFrame:
     items = items.sort_by("text")
     item_ids = items["item_id"].combine_chunks()
+    parts = list(zip(items["part"].to_pylist(), items["n_parts"].to_pylist()))
     finder = texts.sparkSession.sparkContext.broadcast(
-        LeakFinder(items["text"].combine_chunks(), edit_rate, recall)
+        LeakFinder(items["text"].combine_chunks(), edit_rate, recall, parts)
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

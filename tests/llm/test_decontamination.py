@@ -63,6 +63,31 @@ def test_a_very_long_item_is_found_whichever_part_of_it_is_missing():
     assert sorted(found) == [(row, 0, 1000) for row in range(3)]
 
 
+def test_a_long_item_is_found_despite_evenly_spread_damage():
+    # The damaged copy is made up for the test.
+    item = copy = plain_words(Writer(4), 3600)
+    for start in (number * (len(item) - 143) // 15 for number in range(16)):
+        copy = copy[:start] + "0" * 143 + copy[start + 143 :]
+    finder = decontamination.LeakFinder(pa.array([item]), edit_rate=0.11, recall=0.9)
+    assert list(finder.find(pa.array([copy]))) == [(0, 0, 16 * 143)]
+
+
+def test_short_items_are_found_as_whole_words():
+    items = ["Red fox", "red, fox!", "赤い狐", "?!", ""]
+    texts = ["A RED fox.", "red fox", "tired fox", "red foxes", "red fix", "あの赤い狐だ", None]
+    finder = decontamination.LeakFinder(pa.array(items), edit_rate=0.1, recall=0.9)
+    expected = [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0), (5, 2, 0)]
+    assert sorted(finder.find(pa.array(texts))) == expected
+
+
+def test_an_item_longer_than_a_block_is_confirmed_whole(spark):
+    item = plain_words(Writer(5), 200)
+    docs = documents(spark, {1: item, 2: "0" * 50 + item[50:], 3: item[:800]})
+    benchmark = frame(spark, "benchmark", [(7, item)])
+    leaks = decontamination.find_leaks(docs, benchmark, block_chars=700)
+    assert sorted(map(tuple, leaks.collect())) == [(1, 7, 0), (2, 7, 50)]
+
+
 def test_only_documents_within_the_edit_rate_are_reported_and_removed(spark):
     dice = Writer(1)
     first, second = (plain_words(dice, 30) for _ in range(2))
@@ -78,10 +103,13 @@ def test_only_documents_within_the_edit_rate_are_reported_and_removed(spark):
     benchmark = frame(spark, "benchmark", items)
     leaks = decontamination.find_leaks(docs, benchmark, block_chars=400).collect()
     expected = {(10, 1, 0), (11, 1, 0), (12, 1, 0), (12, 2, 1), (12, None, 1)}
+    with_short_item = ODD_TEXTS.index("one two three")
+    expected.add((with_short_item, 3, 0))
     assert set(map(tuple, leaks)) == expected and len(leaks) == len(expected)
     kept = decontamination.remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(ODD_TEXTS)), *clean]
+    odd = [number for number in range(len(ODD_TEXTS)) if number != with_short_item]
+    assert sorted(row.doc_id for row in kept.collect()) == [*odd, *clean]
 
 
 def test_the_report_flags_exactly_the_sample_documents_with_an_item(spark, sample_dir):
