@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``: documents, labels, pages or benchmark."""
+    """Read ``<data_dir>/<table>.parquet``, such as documents, labels or conversations."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -15,3 +15,9 @@ def tokenizer_path() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("set TOKENIZER_DIR to the folder of tokenizer files")
     return tokenizer_file()
+
+
+@pytest.fixture(scope="session")
+def piece_model_path(tokenizer_path: str) -> str:
+    """A public SentencePiece model that merges pairs and falls back to bytes."""
+    return tokenizer_file("piece_bpe_32k.model")

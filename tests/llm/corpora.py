@@ -21,6 +21,13 @@ _SCHEMAS = {
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())},
+    "conversations": {
+        "conv_id": pa.int64(),
+        "turn": pa.int64(),
+        "role": pa.string(),
+        "text": pa.string(),
+    },
 }
 
 
