@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
@@ -98,3 +99,34 @@ def common_prefix(first: Iterable, second: Iterable) -> int:
     """How many leading elements are equal."""
     runs = groupby(a == b for a, b in zip(first, second))
     return next((sum(run) for _, run in runs), 0)
+
+
+def ordered_turns(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts, from rows of id, turn, role and text."""
+    filled = [(c, turn is not None, turn, role or "", text or "") for c, turn, role, text in rows]
+    conversations = defaultdict(list)
+    for conv_id, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        conversations[conv_id].append((role, text))
+    return dict(conversations)
+
+
+def trie_nodes(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The report's row for every prefix of every conversation."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = Counter(prefix[:-1] for prefix in members if prefix)
+    leaves, saved = Counter(), Counter()
+    for prefix, ids in members.items():
+        for above in (prefix[:depth] for depth in range(len(prefix) + 1)):
+            leaves[above] += not children[prefix]
+            saved[above] += (len(ids) - 1) * len(prefix[-1][1]) if prefix else 0
+
+    def row(prefix: tuple, ids: list[int]) -> tuple:
+        ends = ",".join(str(each) for each in ids if len(conversations[each]) == len(prefix))
+        parent = members[prefix[:-1]][0] if prefix else None
+        totals = (len(ids), children[prefix], leaves[prefix], saved[prefix])
+        return (ids[0], len(prefix), parent, *totals, hashlib.sha256(ends.encode()).hexdigest())
+
+    return [row(prefix, ids) for prefix, ids in members.items()]
