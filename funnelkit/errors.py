@@ -11,3 +11,11 @@ class IncompleteTable(FileNotFoundError):
 
 class CheckFailed(RuntimeError):
     """A job's own verification of its output found a discrepancy."""
+
+
+class SnapshotExpired(LookupError):
+    """A snapshot that was asked for is not among those that its table keeps."""
+
+
+class UnreadableExport(ValueError):
+    """A workbook export that is needed cannot be read."""

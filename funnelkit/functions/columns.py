@@ -79,6 +79,17 @@ def quotient(numerator: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", column(numerator), F.lit(divisor))
 
 
+def cuts_passed(cuts: Column, count: int, place: Column) -> Column:
+    """How many of ``count`` sorted ``cuts`` lie at or before ``place``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_past = F.get(cuts, passed + step - 1) <= place
+        return F.when(is_past, passed + step).otherwise(passed)
+
+    halving_steps = [1 << power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(constant(halving_steps, "array<int>"), F.lit(0), advance)
+
+
 def earliest(*fields: ColumnOrName) -> Column:
     """Aggregate: the fields of the row that sorts first by them, as a struct.
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import blank_to_null, is_true
 from funnelkit.operators.hot_keys import CHUNK, HotKeys
 from funnelkit.operators.records import stack
-from funnelkit.session import checkpoint
-from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables, check_schema
 
@@ -29,7 +28,7 @@ _STATE_COLUMNS = (
 
 
 def merge_proposals(
-    store: Store, load: DataFrame, load_no: int, ids_per_shard: int = IDS_PER_SHARD
+    store: Store, load: DataFrame, load_no: int, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """Merge one load of proposal versions into the current-state table and return the table.
 
@@ -37,47 +36,49 @@ def merge_proposals(
     so repeated loads and old versions that arrive late change nothing. ``first_load`` is the lowest
     load that held any version, and ``last_load`` the one that brought the kept version.
 
-    Only the id ranges that the load names are read, and only those that it changes are written.
-    The previous state stays readable until the merge has finished.
+    Only the id ranges that the load names are read, and only the proposals that it changes are
+    written. The previous state stays readable until the merge has finished.
     """
     check_schema("proposals", load.schema)
     number = F.lit(load_no).cast("int")
     rows = load.select(
         "proposal_id", *_STATE_COLUMNS, number.alias("first_load"), number.alias("last_load")
     )
-    table = ShardedTable(store, PROPOSAL_TABLE, rows.schema, id_range("proposal_id", ids_per_shard))
+    key = ["proposal_id"]
+    table = ShardedTable(store, PROPOSAL_TABLE, rows.schema, key, rows_per_shard, _current)
     stored = table.read(table.shards_of(rows)).withColumn("is_stored", F.lit(True))
-    precedence, first_load = F.struct("version", -F.col("last_load")), F.col("first_load")
-    is_stored = F.col("is_stored")
+    precedence, first_load, is_stored = _precedence(), F.col("first_load"), F.col("is_stored")
     is_unchanged = (F.max(precedence) == F.max(F.when(is_stored, precedence))) & (
         F.min(first_load) == F.min(F.when(is_stored, first_load))
     )
-    merged = checkpoint(
-        stack([rows, stored])
-        .groupBy("proposal_id")
-        .agg(
-            F.max_by(F.struct(*_STATE_COLUMNS, "last_load"), precedence).alias("kept"),
-            F.min(first_load).alias("first_load"),
-            is_true(is_unchanged).alias("is_unchanged"),
-        )
-        .select("proposal_id", "first_load", "is_unchanged", "kept.*")
-    )
-    if changed := table.shards_of(merged.where("NOT is_unchanged")):
-        table.replace(merged.where(table.shard.isin(changed)), table.next_step)
+    merged = _current(stack([rows, stored]), is_true(is_unchanged).alias("is_unchanged"))
+    table.append(merged.where("NOT is_unchanged"), table.next_step)
     return table.read()
 
 
+def _precedence() -> Column:
+    return F.struct("version", -F.col("last_load"))
+
+
+def _current(versions: DataFrame, *further: Column) -> DataFrame:
+    """Each proposal's standing row, with any ``further`` aggregates."""
+    kept = F.max_by(F.struct(*_STATE_COLUMNS, "last_load"), _precedence()).alias("kept")
+    first_load = F.min("first_load").alias("first_load")
+    current = versions.groupBy("proposal_id").agg(kept, first_load, *further)
+    return current.select("*", "kept.*").drop("kept")
+
+
 def load_proposals(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     load_no: int = 1,
-    ids_per_shard: int = IDS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Merge the proposals extract of ``data_dir`` into the current-state table as one load."""
     load = Tables(spark, data_dir)["proposals"]
-    return merge_proposals(Store(spark, out_dir), load, load_no, ids_per_shard)
+    return merge_proposals(Store(spark, out_dir), load, load_no, rows_per_shard)
 
 
 def proposal_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

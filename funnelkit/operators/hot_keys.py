@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from funnelkit.functions.columns import constant
+from funnelkit.functions.columns import constant, cuts_passed
 
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.funnelkit.hotKeyRows"
@@ -83,15 +83,7 @@ class HotKeys:
         """
         cuts = F.sort_array(constant(self._cuts, self._cut_type))
         place = F.struct(*order[: len(self._cut_type.elementType)])
-
-        def advance(passed: Column, step: Column) -> Column:
-            is_past = F.get(cuts, passed + step - 1) <= place
-            return F.when(is_past, passed + step).otherwise(passed)
-
-        # A binary search for the number of cuts at or before the row.
-        halving_steps = [1 << power for power in reversed(range(len(self._cuts).bit_length()))]
-        cuts_passed = F.aggregate(constant(halving_steps, "array<int>"), F.lit(0), advance)
-        chunk = F.when(F.col(SALTS) > 1, cuts_passed)
+        chunk = F.when(F.col(SALTS) > 1, cuts_passed(cuts, len(self._cuts), place))
         return self.with_salts(rows).withColumn(CHUNK, chunk).drop(SALTS)
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:

@@ -1,32 +1,42 @@
-"""Tables that are kept current step by step, each step costing only the shards that it touches."""
+"""Tables that are kept current step by step, each step costing only the shards that it touches.
+
+A shard is a range of keys. It is split at quantiles of its keys once it is full, so the number of
+shards follows the number of rows, however dense or sparse the keys are. A step adds a folder, a
+*run*, to each shard that it has rows for. Four runs of one level merge into one of the next, so a
+shard has a logarithmic number of runs, and a row is rewritten a logarithmic number of times.
+
+Folders are never changed. A step writes new ones, then the next range directory, and last a small
+manifest that names it, so a stop at any point leaves the previous state.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from funnelkit.operators.records import no_rows
+from funnelkit.operators.records import no_rows, stack
+from funnelkit.sources.directory import RangeDirectory, Run, directory_schema, fetch_runs
 from funnelkit.sources.store import Store, gathered
 
-# Choose about as many ids as a day adds, so that a day's batch meets few and well-filled shards.
-IDS_PER_SHARD = 1 << 14
+# Choose about as many rows as a day adds, so that a day's batch meets few and well-filled shards.
+ROWS_PER_SHARD = 1 << 21
+RUNS_PER_MERGE = 4
 
-
-def id_range(column: str, ids_per_shard: int) -> str:
-    """The sharding that keeps consecutive ids together; recent records then share few shards."""
-    return f"{column} div {ids_per_shard:d}"
+_SAMPLES_PER_CUT = 32
 
 
 class ShardedTable:
-    """Parquet folders that are never changed, and a manifest of those that make up each shard.
+    """A table in ``store``, sharded and sorted by the columns ``key``, which are never null.
 
-    ``sharding`` is a SQL expression for a row's shard: digits and dashes, never null. It is kept in
-    the manifest, and a table is refused under any other. A step writes new folders and then its
-    manifest, so a stop leaves the previous state. Rows within a file are sorted by ``sorted_by``.
+    With ``reduce``, appended rows amend earlier ones. The function turns all rows of a key into
+    those that stand, and is applied wherever runs are read or merged together. The rows of one
+    step must already be reduced.
     """
 
     def __init__(
@@ -34,95 +44,177 @@ class ShardedTable:
         store: Store,
         name: str,
         schema: StructType | str,
-        sharding: str,
-        sorted_by: str | None = None,
+        key: Sequence[str],
+        rows_per_shard: int = ROWS_PER_SHARD,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self._store, self._name, self._sharding = store, name, sharding
+        if rows_per_shard < 2:
+            raise ValueError("a shard must have room for two rows")
+        self._store, self._name, self._key = store, name, list(key)
+        self._rows_per_shard, self._reduce = rows_per_shard, reduce
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._sorted_by = sorted_by or self._schema.names[0]
+        self._key_type = StructType([StructField(n, self._schema[n].dataType) for n in key])
+        self._written: list[str] = []
         self._open("*")
 
-    @property
-    def shard(self) -> Column:
-        """The shard that a row belongs to."""
-        return F.expr(self._sharding).cast("string")
-
-    @property
-    def shards(self) -> list[str]:
-        """The shards that have rows."""
-        return list(self._steps_by_shard)
-
-    @property
-    def last_written(self) -> list[str]:
-        """The shards that the last step wrote to."""
-        return [shard for shard, steps in self._steps_by_shard.items() if steps[-1] == self._step]
-
     @property
     def next_step(self) -> int:
         """A number that no finished step has."""
-        return 0 if self._step is None else self._step + 1
-
-    def shards_of(self, rows: DataFrame) -> list[str]:
-        """The shards that ``rows`` belong to."""
-        return [shard for (shard,) in rows.select(self.shard).distinct().collect()]
-
-    def read(self, shards: Iterable[str] | None = None) -> DataFrame:
+        return self._manifest["step"] + 1
+
+    def shards_of(self, rows: DataFrame) -> list[Run]:
+        """The runs of the shards that the keys of ``rows`` fall in."""
+        if not self._manifest["directory"]:
+            return []
+        placed = self._directory.with_shard(rows.select(self._key), F.struct(self._key), "_low")
+        lows = [tuple(low or ()) for (low,) in placed.select("_low").distinct().collect()]
+        return self._directory.between(zip(lows, lows))
+
+    def shards_between(self, rows: DataFrame, first: Column, last: Column) -> list[Run]:
+        """The runs of the shards that overlap any row's range of keys, given as two structs."""
+        spans = rows.select(first.alias("first"), last.alias("last"))
+        for end in spans.columns:
+            spans = self._directory.with_shard(spans, F.col(end), end)
+        found = spans.select("first", "last").distinct().collect()
+        return self._directory.between((tuple(a or ()), tuple(b or ())) for a, b in found)
+
+    def read(self, shards: Sequence[Run] | None = None) -> DataFrame:
         """The rows of the given shards, or of all. No other folder is opened or listed."""
-        folders = [
-            self._store.path(f"{self._folder(step)}/shard={shard}")
-            for shard in dict.fromkeys(self.shards if shards is None else shards)
-            for step in self._steps_by_shard.get(shard, ())
-        ]
-        if not folders:
-            return no_rows(self._store.spark, self._schema)
-        return self._store.spark.read.schema(self._schema).parquet(*folders)
+        runs = fetch_runs(self._directory.entries) if shards is None else shards
+        layers = Counter(run.low for run in runs)
+        if not self._reduce or len(layers) == len(runs):
+            return self._scan(runs)
+        settled = self._scan(run for run in runs if layers[run.low] == 1)
+        return stack([settled, self._reduce(self._scan(r for r in runs if layers[r.low] > 1))])
 
     def rewind(self, step: int) -> None:
         """Go back to the state before ``step``, so that repeating it gives the same result."""
-        while self._step is not None and self._step >= step:
-            self._open(None if self._previous is None else f"{self._previous:010d}")
+        while self._manifest["step"] >= step:
+            self._open(f"{self._manifest['previous']:010d}")
 
     def append(self, rows: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
         """Add rows to their shards. Returns them as stored, and what those shards held before."""
-        stored, shards = self._write(rows, step)
-        earlier = self.read(shards)
-        self._finish(step, {key: [*self._steps_by_shard.get(key, ()), step] for key in shards})
-        return stored, earlier
-
-    def replace(self, rows: DataFrame, step: int) -> None:
-        """Put ``rows`` in place of the shards that they belong to."""
-        _, shards = self._write(rows, step)
-        self._finish(step, {shard: [step] for shard in shards})
-
-    def _write(self, rows: DataFrame, step: int) -> tuple[DataFrame, list[str]]:
-        folder = self._folder(step)
-        # A repeated step that had finished leaves its folders, which readers may already use.
-        if not self._store.names(f"{folder}.json"):
-            sharded = gathered(rows.select(*self._schema.names, self.shard.alias("shard")), "shard")
-            in_order = sharded.sortWithinPartitions("shard", self._sorted_by)
+        added = self._deal(rows)
+        earlier = self._directory.between((run.low, run.low) for run in added)
+        after = self._tidied([*earlier, *added])
+        self._finish(step, directory=self._next_directory(earlier, after))
+        return self._scan(added), self.read(earlier)
+
+    def replace(self, shards: Sequence[Run], rows: DataFrame, step: int) -> None:
+        """Put ``rows`` in place of ``shards``, which must be all that they fall in."""
+        self._finish(step, directory=self._next_directory(shards, self._tidied(self._deal(rows))))
+
+    @cached_property
+    def _directory(self) -> RangeDirectory:
+        return RangeDirectory(self._entries(self._manifest["directory"]))
+
+    def _entries(self, *directories: str | None) -> DataFrame:
+        return self._read_folders(filter(None, directories), directory_schema(self._key_type))
+
+    def _scan(self, runs: Iterable[Run]) -> DataFrame:
+        return self._read_folders((run.folder for run in runs), self._schema)
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        spark, paths = self._store.spark, list(map(self._store.path, folders))
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+    def _deal(self, rows: DataFrame) -> list[Run]:
+        columns = rows.select(*self._schema.names)
+        return self._write(self._directory.with_shard(columns, F.struct(self._key), "_low"))
+
+    def _write(self, placed: DataFrame) -> list[Run]:
+        """Write a run for each shard, which the column ``_low`` names."""
+        folder = self._store.new_folder(f"{self._name}/step")
+        sharded = gathered(placed.withColumn("shard", F.xxhash64("_low")), "shard")
+        in_order = sharded.sortWithinPartitions("shard", *self._key)
+        key_hash = F.xxhash64(*self._key)
+        runs = fetch_runs(
             self._store.write_unfinished(folder, in_order, ["shard"])
-        shards = [name.removeprefix("shard=") for name in self._store.names(f"{folder}/shard=*")]
-        stored = self._store.spark.read.schema(self._schema).parquet(self._store.path(folder))
-        return stored.select(*self._schema.names), shards
-
-    def _finish(self, step: int, changes: dict[str, list[int]]) -> None:
-        self._previous, self._step = self._step, step
-        self._steps_by_shard |= changes
-        manifest = {
-            "step": step,
-            "previous": self._previous,
-            "sharding": self._sharding,
-            "shards": self._steps_by_shard,
-        }
-        self._store.write_note(f"{self._folder(step)}.json", json.dumps(manifest))
-
-    def _open(self, number: str | None) -> None:
-        text = number and self._store.read_note(f"{self._name}/step-{number}.json")
-        manifest = json.loads(text or "{}")
-        if (kept := manifest.get("sharding", self._sharding)) != self._sharding:
-            raise ValueError(f"{self._name} is sharded by {kept}, not by {self._sharding}")
-        self._step, self._previous = manifest.get("step"), manifest.get("previous")
-        self._steps_by_shard = manifest.get("shards", {})
-
-    def _folder(self, step: int) -> str:
-        return f"{self._name}/step-{step:010d}"
+            .groupBy(F.col("_low").alias("low"), "shard")
+            .agg(
+                F.concat(F.lit(f"{folder}/shard="), "shard").alias("folder"),
+                F.lit(0).alias("level"),
+                F.count("*").alias("rows"),
+                F.when(F.min(key_hash) == F.max(key_hash), F.min(key_hash)).alias("key_hash"),
+            )
+        )
+        self._written += [run.folder for run in runs]
+        return runs
+
+    def _tidied(self, runs: Sequence[Run]) -> list[Run]:
+        """The runs of whole shards, after splitting the full ones and merging the full levels."""
+        shards, full, due = defaultdict(list), [], []
+        for run in runs:
+            shards[run.low].append(run)
+        for own in shards.values():
+            is_one_key = own[0].key_hash is not None and len({run.key_hash for run in own}) == 1
+            if sum(run.rows for run in own) > self._rows_per_shard and not is_one_key:
+                full += own
+            else:
+                due += due_for_merging(own)
+        if not (rewritten := {*full, *due}):
+            return list(runs)
+        lows = {run.low for run in rewritten} | self._quantiles(full)
+        low = self._directory.low_among(lows, F.struct(self._key))
+        levels = {run.low: run.level + 1 for run in sorted(due, key=lambda run: run.level)}
+        split_level = max((run.level for run in full), default=0) + 1
+        merged = [
+            run._replace(level=levels.get(run.low, split_level))
+            for run in self._write(self.read(list(rewritten)).withColumn("_low", low))
+        ]
+        return [run for run in runs if run not in rewritten] + merged
+
+    def _quantiles(self, runs: Sequence[Run]) -> set[tuple]:
+        """Keys that cut the runs' rows into half-full shards, from a sample.
+
+        A key that fills a shard alone gets one to itself, where it is not split in vain again.
+        """
+        if not runs:
+            return set()
+        spacing = min(_SAMPLES_PER_CUT, self._rows_per_shard // 2)
+        keys = self._scan(runs).select(self._key)
+        sample = keys.sample(fraction=spacing / (self._rows_per_shard // 2), seed=0).collect()
+        cuts = Counter(sorted(map(tuple, sample))[spacing::spacing])
+        if hot := [key for key, uses in cuts.items() if uses > 1]:
+            key = F.struct(self._key).cast(self._key_type)
+            later = keys.withColumn("_hot", self._directory.low_among(hot, key))
+            successors = later.where(key > F.col("_hot")).groupBy("_hot").agg(F.min(key))
+            cuts.update(tuple(successor) for _, successor in successors.collect())
+        return set(cuts)
+
+    def _next_directory(self, before: Sequence[Run], after: Sequence[Run]) -> str | None:
+        removed, added = list(set(before) - set(after)), list(set(after) - set(before))
+        if not removed and not added:
+            return self._manifest["directory"]
+        folder = self._store.new_folder(f"{self._name}/directory")
+        self._store.write_unfinished(folder, self._directory.changed(removed, added))
+        self._written.append(folder)
+        return folder
+
+    def _finish(self, step: int, **changes: object) -> None:
+        """Write the manifest. A repeated step that had finished keeps its first result."""
+        manifest = self._manifest | {"step": step, "previous": self._manifest["step"], **changes}
+        if self._store.write_note(self._manifest_name(f"{step:010d}"), json.dumps(manifest)):
+            self._written.append(self._manifest_name(f"{step:010d}"))
+        self._open(f"{step:010d}")
+
+    def _open(self, number: str) -> None:
+        text = self._store.read_note(self._manifest_name(number))
+        manifest = json.loads(text) if text else {"step": -1, "key": self._key, "directory": None}
+        if (key := manifest.get("key")) != self._key:
+            raise ValueError(f"{self._name} is sharded by {key}, not by {self._key}")
+        if "_directory" in vars(self) and manifest["directory"] != self._manifest["directory"]:
+            del self._directory
+        self._manifest = manifest
+
+    def _manifest_name(self, number: str) -> str:
+        return f"{self._name}/step-{number}.json"
+
+
+def due_for_merging(runs: Sequence[Run]) -> list[Run]:
+    """The runs of one shard up to its highest full level. A merged level may fill the next one."""
+    per_level, highest_full = Counter(run.level for run in runs), None
+    for level, count in sorted(per_level.items()):
+        if count + (highest_full == level - 1) >= RUNS_PER_MERGE:
+            highest_full = level
+    return [] if highest_full is None else [run for run in runs if run.level <= highest_full]

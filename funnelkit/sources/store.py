@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelkit.errors import IncompleteTable
@@ -29,6 +30,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+        self._made: set[str] = set()
 
     def path(self, table: str) -> str:
         """The table's folder."""
@@ -117,11 +119,41 @@ class Store:
         files, path = self._locate(self.path(pattern))
         return [found.getPath().getName() for found in files.globStatus(path) or ()]
 
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small text file that appears whole or not at all. An existing one stays."""
+    def files(self, folder: str) -> DataFrame:
+        """The :func:`list_files` of a folder, which need not exist."""
+        if not self.names(folder):
+            return no_rows(self.spark, "path string, file string, length bigint, modified bigint")
+        return list_files(self.spark, self.path(folder))
+
+    def size_of(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        files, path = self._locate(self.path(folder))
+        if not files.exists(path):
+            return 0, 0
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
+    def new_folder(self, prefix: str) -> str:
+        """A name that no other write has used, so that nothing has to be overwritten."""
+        self._made.add(name := f"{prefix}-{uuid.uuid4().hex}")
+        return name
+
+    def discard(self, name: str) -> None:
+        """Delete a note that this object wrote, or one of its new folders or a part of one.
+
+        Anything else is refused, so no setting and no stored name can cost other data.
+        """
+        parts = name.split("/")
+        if self._made.isdisjoint("/".join(parts[:depth]) for depth in range(len(parts) + 1)):
+            raise PermissionError(f"{name} was not made in this run")
+        files, path = self._locate(self.path(name))
+        files.delete(path, True)
+
+    def write_note(self, name: str, text: str) -> bool:
+        """Write a small text file that appears whole or not at all; false if it existed already."""
         files, path = self._locate(self.path(name))
         if files.exists(path):
-            return
+            return False
         draft = path.suffix(".draft")
         stream = files.create(draft, True)
         try:
@@ -130,6 +162,8 @@ class Store:
             stream.close()
         if not files.rename(draft, path):
             raise OSError(f"could not finish {self.path(name)}")
+        self._made.add(name)
+        return True
 
     def read_note(self, pattern: str) -> str | None:
         """The text of the last file that matches a pattern inside the store, if any does."""
@@ -163,6 +197,21 @@ class Store:
         return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+    """The files at or below a path whose names match, none of which is opened.
+
+    A row has the ``path`` to read it by, its URI as ``file``, its ``length``, and the microsecond
+    at which it was ``modified``.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(folder, pathGlobFilter=pattern).select(
+        "path",
+        F.col("_metadata.file_path").alias("file"),
+        "length",
+        F.unix_micros("modificationTime").alias("modified"),
+    )
+
+
 def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Bring each folder's rows together before writing a table that has many folders.
 

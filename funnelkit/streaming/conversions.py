@@ -11,7 +11,7 @@ from funnelkit.funnel.kpis import CASES, MATCHINGS
 from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.joins import rows_with_keys, salted_join
 from funnelkit.operators.records import stack
-from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.streaming.arrivals import drain
 
@@ -34,16 +34,17 @@ def follow_conversions(
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
     within_days: int = 60,
-    ids_per_shard: int = IDS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Append a conversion for every setting that follows its matching within ``within_days``.
 
     A pair is written by the batch that first completes it, and by no other, whichever side comes
     first and however often either is delivered. Returns all stored conversions.
     """
-    store, sharding = Store(spark, out_dir), id_range("matching_id", ids_per_shard)
-    halves = ShardedTable(store, "conversion_halves", _HALVES, sharding, "matching_id")
-    conversions = ShardedTable(store, CONVERSION_TABLE, f"{_HALVES}, days_to_setting int", sharding)
+    store, key = Store(spark, out_dir), ["matching_id"]
+    halves = ShardedTable(store, "conversion_halves", _HALVES, key, rows_per_shard)
+    pairs = f"{_HALVES}, days_to_setting int"
+    conversions = ShardedTable(store, CONVERSION_TABLE, pairs, key, rows_per_shard)
 
     def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
         usable = stack(rows[kpi.table].where(kpi.counts()) for kpi in (MATCHINGS, CASES))

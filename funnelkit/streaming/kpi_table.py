@@ -1,8 +1,8 @@
 """Keeping the weekly KPI table current from arriving extracts, equal to a full rebuild.
 
-Every counted event is filed under its month. When a proposal is corrected, the events of its older
+Every counted event is filed under its day. When a proposal is corrected, the events of its older
 versions are answered by retractions on their own days, so a month can be rebuilt from its own
-shard. Which events those are is kept apart, by range of proposal ids.
+shards. Which events those are is kept apart, by range of proposal ids.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import present
-from funnelkit.functions.dates import day_of, month_start
+from funnelkit.functions.dates import day_of
 from funnelkit.funnel.events import RECORD_IDS, VERSIONED, event_times, one_row_per_event
 from funnelkit.funnel.kpis import WEEKLY_KPIS, Kpi
 from funnelkit.funnel.weeks import count_weekly, report_weeks
 from funnelkit.operators.joins import rows_with_keys
 from funnelkit.operators.periods import join_periods, period_days
 from funnelkit.operators.records import stack
-from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import read_table
 from funnelkit.streaming.arrivals import drain
@@ -39,7 +39,7 @@ def follow_weekly_kpis(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
-    ids_per_shard: int = IDS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Take in newly arrived activity extracts and rewrite the KPI table's months that they touch.
 
@@ -48,20 +48,20 @@ def follow_weekly_kpis(
     """
     store = Store(spark, out_dir)
     weeks = report_weeks(read_table(spark, data_dir, "report_periods"))
-    events = ShardedTable(store, "kpi_events", _ENTRY, "trunc(day, 'month')", "day")
-    proposals = ShardedTable(store, "kpi_proposals", _ENTRY, id_range("record_id", ids_per_shard))
+    events = ShardedTable(store, "kpi_events", _ENTRY, ["day"], rows_per_shard)
+    proposals = ShardedTable(store, "kpi_proposals", _ENTRY, ["record_id"], rows_per_shard)
 
     def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
         entries = {table: _entries(table, arrived) for table, arrived in rows.items()}
         versions, history = proposals.append(entries.pop("proposals").distinct(), batch)
         dated = stack([*entries.values(), versions, _retractions(versions, history)])
         arrived, _ = events.append(dated.where(present("day")), batch)
-        if not (shards_by_month := _touched_months(arrived, weeks)):
+        if not (months := _touched_months(arrived, weeks)):
             return
-        months = list(shards_by_month)
-        filed = events.read(str(shard) for shards in shards_by_month.values() for shard in shards)
-        standing = _last_words(filed).where("counts")
-        placed = join_periods(standing, "day", weeks.where(F.col("month_start").isin(months)))
+        touched = weeks.where(F.col("month_start").isin(months))
+        days = period_days(touched).select("day")
+        filed = events.read(events.shards_of(days)).join(days, "day", "left_semi")
+        placed = join_periods(_last_words(filed).where("counts"), "day", touched)
         counts = gathered(count_weekly(placed), "month_start")
         store.replace_partitions(LIVE_KPI_TABLE, counts, ["month_start"], months)
 
@@ -125,13 +125,7 @@ def _retractions(arrived: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _touched_months(entries: DataFrame, weeks: DataFrame) -> dict[date, list[date]]:
-    """The report months with a week that has an entry, and the calendar months of their weeks."""
-    seen = entries.select("day", F.lit(True).alias("is_touched")).distinct()
-    months = (
-        period_days(weeks)
-        .join(seen, "day", "left")
-        .groupBy("month_start")
-        .agg(F.collect_set(month_start("day")), F.max("is_touched").alias("is_touched"))
-    )
-    return dict(months.where("is_touched").drop("is_touched").collect())
+def _touched_months(entries: DataFrame, weeks: DataFrame) -> list[date]:
+    """The report months with a week that has an entry."""
+    placed = join_periods(entries.select("day"), "day", weeks)
+    return [month for (month,) in placed.select("month_start").distinct().collect()]

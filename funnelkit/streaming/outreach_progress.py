@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from funnelkit.operators.periods import join_periods, periods_of
 from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
 from funnelkit.plans.weekly import weekly_plans
-from funnelkit.sources.shards import ShardedTable
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
 from funnelkit.streaming.arrivals import drain
@@ -61,6 +59,7 @@ def follow_outreach_progress(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Take in newly arrived outreach and update the stored progress against the weekly plans.
 
@@ -71,8 +70,9 @@ def follow_outreach_progress(
     weeks = periods_of(tables["report_periods"], "week")
     is_personal = (F.col("owner_level") == "person") & (F.col("kpi") == OUTREACH.name)
     plan_rows = tables["kpi_plans"].where(is_personal)
-    sends = ShardedTable(store, "outreach_sends", _SENDS, "start_date")
-    progress = ShardedTable(store, PROGRESS_TABLE, _PROGRESS, "start_date")
+    key = ["start_date", "agent_id"]
+    sends = ShardedTable(store, "outreach_sends", _SENDS, key, rows_per_shard)
+    progress = ShardedTable(store, PROGRESS_TABLE, _PROGRESS, key, rows_per_shard)
 
     def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
         offers = rows["outreach"].where(present("agent_id")).distinct()
@@ -80,11 +80,12 @@ def follow_outreach_progress(
         hot = HotKeys(stack([arrived, earlier]), _KEYS, _ORDER)
         known = stack([arrived, rows_with_keys(earlier, arrived, _KEYS, _ORDER, hot)])
         touched = arrived.select(_KEYS).distinct()
-        years = {date.fromisoformat(start_date).year for start_date in sends.last_written}
+        years = [year for (year,) in arrived.select(F.year("start_date")).distinct().collect()]
         plans = weekly_plans(plan_rows.where(F.col("plan_year").isin(years)), weeks)
         recounted = plan_progress(known.distinct(), plans.join(touched, _KEYS, "left_semi"), hot)
-        others = progress.read(sends.last_written).join(touched, _KEYS, "left_anti")
-        progress.replace(stack([others, recounted]), batch)
+        shards = progress.shards_of(arrived)
+        others = progress.read(shards).join(touched, _KEYS, "left_anti")
+        progress.replace(shards, stack([others, recounted]), batch)
 
     drain(
         store,

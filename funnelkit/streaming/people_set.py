@@ -10,13 +10,13 @@ from funnelkit.functions.dates import quarter_start
 from funnelkit.funnel.events import source_label
 from funnelkit.funnel.kpis import CASES, NOT_RENEGOTIATION
 from funnelkit.operators.records import stack
-from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.streaming.arrivals import drain
 
 PEOPLE_TABLE = "people_set"
 
-_PERSON = ["candidate_id", "quarter_start"]
+_PERSON = ["quarter_start", "candidate_id"]
 _DESCRIPTION = ["set_at", "setting_id", "source", "kind", "sides"]
 _FIRST_CASES = """
     candidate_id bigint, quarter_start date, set_at timestamp_ntz, setting_id bigint, source string,
@@ -31,7 +31,7 @@ def follow_people_set(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
-    ids_per_shard: int = IDS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Take in newly arrived settings and correct the counts for the candidates that they name.
 
@@ -39,9 +39,8 @@ def follow_people_set(
     earlier setting arrives late, its person moves to that setting's source.
     """
     store = Store(spark, out_dir)
-    sharding = f"concat_ws('-', quarter_start, {id_range('candidate_id', ids_per_shard)})"
-    first_cases = ShardedTable(store, "people_cases", _FIRST_CASES, sharding)
-    counts = ShardedTable(store, PEOPLE_TABLE, _COUNTS, "quarter_start")
+    first_cases = ShardedTable(store, "people_cases", _FIRST_CASES, _PERSON, rows_per_shard)
+    counts = ShardedTable(store, PEOPLE_TABLE, _COUNTS, ["quarter_start"], rows_per_shard)
 
     def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:
         cases = rows["negotiations"].where(CASES.counts() & present("candidate_id"))
@@ -50,13 +49,13 @@ def follow_people_set(
         arrived, earlier = first_cases.append(_first_cases(in_quarters), batch)
         before = _first_cases(earlier.join(arrived, _PERSON, "left_semi"))
         after = _first_cases(stack([before, arrived]))
-        stored = counts.read(counts.shards_of(arrived))
+        shards = counts.shards_of(arrived)
         corrected = (
-            stack([stored, _as_counts(before, -1), _as_counts(after, 1)])
+            stack([counts.read(shards), _as_counts(before, -1), _as_counts(after, 1)])
             .groupBy("quarter_start", "source")
             .agg(*[F.sum(name).alias(name) for name in ("people", "people_new", "people_one")])
         )
-        counts.replace(corrected.where("people > 0"), batch)
+        counts.replace(shards, corrected.where("people > 0"), batch)
 
     drain(
         store,

@@ -22,7 +22,7 @@ from funnelkit.sheets.writes import (
     usable_requests,
     with_heights,
 )
-from funnelkit.sources.shards import IDS_PER_SHARD, ShardedTable, id_range
+from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, read_table
 from funnelkit.streaming.arrivals import drain
@@ -34,17 +34,20 @@ _TAB = "book_id bigint, sheet string"
 _VALUES = f"{_TAB}, row_no bigint, col_no int, write_id bigint, value string"
 _PLACES = f"{_TAB}, write_id bigint, appends int, fills bigint, height_before bigint"
 _EFFECT = [*TAB, "write_id", "appends", "fills"]
+_HIGHEST_ID = (1 << 63) - 1
 
 
 class LiveWorkbooks:
-    """The stored snapshot. It must be opened with the ``ids_per_shard`` that it was made with."""
+    """The stored snapshot."""
+
+    def __init__(self, store: Store, rows_per_shard: int = ROWS_PER_SHARD) -> None:
+        def table(name: str, schema: str, *key: str) -> ShardedTable:
+            return ShardedTable(store, f"{FOLDER}/{name}", schema, key, rows_per_shard)
 
-    def __init__(self, store: Store, ids_per_shard: int = IDS_PER_SHARD) -> None:
-        by_request, by_book = (id_range(key, ids_per_shard) for key in ("write_id", "book_id"))
         self._store = store
-        self._values = ShardedTable(store, f"{FOLDER}/values", _VALUES, by_request)
-        self._places = ShardedTable(store, f"{FOLDER}/places", _PLACES, by_request)
-        self._heights = ShardedTable(store, f"{FOLDER}/heights", f"{_TAB}, height bigint", by_book)
+        self._values = table("values", _VALUES, "write_id")
+        self._places = table("places", _PLACES, *TAB, "write_id")
+        self._heights = table("heights", f"{_TAB}, height bigint", *TAB)
         self.state = [self._values, self._places, self._heights]
 
     def edits(self) -> DataFrame:
@@ -70,16 +73,18 @@ class LiveWorkbooks:
         usable = usable_requests(requests)
         self._values.append(placed_values(usable), batch)
         arrived = checkpoint(usable.select(_EFFECT).distinct())
-        lowest = min(map(int, self._places.shards_of(arrived)), default=float("inf"))
-        recent = self._places.read(shard for shard in self._places.shards if int(shard) >= lowest)
         firsts = arrived.groupBy(*TAB).agg(F.min("write_id").alias("first_new"))
-        recent = salted_join(recent, firsts, TAB, "left", spread_by=["write_id"])
+        tails = self._places.shards_between(
+            firsts, F.struct(*TAB, "first_new"), F.struct(*TAB, F.lit(_HIGHEST_ID))
+        )
+        recent = salted_join(self._places.read(tails), firsts, TAB, "left", spread_by=["write_id"])
         is_replayed = F.expr("(write_id >= first_new) IS TRUE")
         replayed = checkpoint(recent.where(is_replayed))
 
         # A tab starts where its first replayed request did, or else where it stands now.
+        tabs = self._heights.shards_of(arrived)
         if self._heights.next_step:
-            heights = self._heights.read(self._heights.shards_of(arrived))
+            heights = self._heights.read(tabs)
         else:
             heights = tab_heights(self._original())
         starts = (
@@ -89,9 +94,9 @@ class LiveWorkbooks:
         )
         queue = stack([arrived, replayed.select(_EFFECT)]).distinct()
         placed = checkpoint(with_heights(queue, starts))
-        self._places.replace(stack([recent.where(~is_replayed), placed]), batch)
+        self._places.replace(tails, stack([recent.where(~is_replayed), placed]), batch)
         ends = stack([heights, placed.withColumnRenamed("height_after", "height")])
-        self._heights.replace(ends.groupBy(*TAB).agg(F.max("height").alias("height")), batch)
+        self._heights.replace(tabs, ends.groupBy(*TAB).agg(F.max("height").alias("height")), batch)
 
     def _original(self) -> DataFrame:
         return self._store.read(ORIGINAL_CELLS, SCHEMAS["sheet_cells"])
@@ -104,7 +109,7 @@ def follow_sheet_writes(
     *,
     landing_dir: str | None = None,
     files_per_batch: int | None = None,
-    ids_per_shard: int = IDS_PER_SHARD,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
     """Apply newly arrived overwrite, append and patch requests to a stored snapshot of all cells.
 
@@ -112,7 +117,7 @@ def follow_sheet_writes(
     so far; :class:`LiveWorkbooks` also reads the whole snapshot.
     """
     store = Store(spark, out_dir)
-    workbooks = LiveWorkbooks(store, ids_per_shard)
+    workbooks = LiveWorkbooks(store, rows_per_shard)
     if not store.has(ORIGINAL_CELLS):
         store.replace(ORIGINAL_CELLS, read_table(spark, data_dir, "sheet_cells"))
     drain(

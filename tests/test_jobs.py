@@ -102,17 +102,20 @@ def test_a_faulty_second_file_stops_a_job_before_any_write(
     assert not data_files(store.root)
 
 
-def test_a_load_rewrites_only_the_id_ranges_that_it_changes(spark, store, tables_with):
-    def written_by(*versions: tuple[int, int]) -> set[str]:
+def test_a_load_writes_only_the_proposals_that_it_changes(spark, store, tables_with):
+    def written_by(*versions: tuple[int, int]) -> list[list[int]]:
         before = data_files(store.root)
         rows = [{"proposal_id": key, "version": version} for key, version in versions]
-        table = load_proposals(spark, tables_with(proposals=rows), store.root, ids_per_shard=10)
+        table = load_proposals(spark, tables_with(proposals=rows), store.root, rows_per_shard=20)
         assert table.count() == 200
-        return {Path(file).parent.name for file in data_files(store.root) - before}
+        files = [file for file in table.inputFiles() if not file.endswith(tuple(before))]
+        return sorted(pq.read_table(file)["proposal_id"].to_pylist() for file in files)
 
     assert len(written_by(*[(key, 2) for key in range(200)])) == 20
-    assert written_by((3, 3), (100, 1), (199, 3)) == {"shard=0", "shard=19"}
-    assert written_by((3, 3), (50, 2)) == set()
+    assert written_by((3, 3), (100, 1), (199, 3)) == [[3], [199]]
+    files = data_files(store.root)
+    assert written_by((3, 3), (50, 2)) == []
+    assert data_files(store.root) == files
 
 
 def test_loads_of_proposals_merge_to_the_same_state_in_any_order(spark, tables_with):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed, IncompleteTable, SchemaMismatch
 from funnelkit.session import shared_folder
-from funnelkit.sources.shards import ShardedTable, id_range
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import ROW_TAG, check_files, read_table, with_row_tags
 from tests.comparison import assert_rows, rows_of
@@ -132,25 +131,6 @@ def test_a_failed_check_leaves_the_previous_table_readable(spark, store):
     assert store.read("numbers").count() == 2
 
 
-def test_a_sharded_table_changes_step_by_step(spark, store):
-    def opened(ids_per_shard: int = 10) -> ShardedTable:
-        return ShardedTable(store, "numbers", "id bigint", id_range("id", ids_per_shard))
-
-    opened().append(spark.range(-10, 30, 10), step=0)
-    _, earlier = opened().append(spark.range(21, 22), step=3)
-    assert_rows(earlier, [(20,)])
-    with pytest.raises(Exception, match="stop"):
-        opened().replace(failing(spark.range(9)), step=4)
-    opened().replace(spark.range(11, 12), step=4)
-    assert_rows(opened().read(), [(-10,), (0,), (11,), (20,), (21,)])
-
-    table = opened()
-    table.rewind(3)
-    assert_rows(table.read(["1", "2"]), [(10,), (20,)])
-    with pytest.raises(ValueError, match="sharded by id div 10, not by id div 7"):
-        opened(7)
-
-
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, store):
     rows = spark.range(3).select("id", F.col("id").alias("part"))
     store.replace_partitions("numbers", rows, ["part"])

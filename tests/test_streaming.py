@@ -45,6 +45,7 @@ def follow_roughly(spark, awkward_dir, rows_in, store, tmp_path, monkeypatch, ho
         raise OSError("power cut")
 
     def run(job):
+        options = {"landing_dir": str(tmp_path), "rows_per_shard": 64}
         tables = {table: rows_in(table) for table in JOBS[job]}
         for rows in tables.values():
             random.Random(0).shuffle(rows)
@@ -54,8 +55,8 @@ def follow_roughly(spark, awkward_dir, rows_in, store, tmp_path, monkeypatch, ho
             if delivery == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(ShardedTable, "append", crash_after_appending)
-                    job(spark, awkward_dir, store.root, landing_dir=str(tmp_path))
-            result = job(spark, awkward_dir, store.root, landing_dir=str(tmp_path))
+                    job(spark, awkward_dir, store.root, **options)
+            result = job(spark, awkward_dir, store.root, **options)
         return result
 
     append = ShardedTable.append
@@ -203,14 +204,14 @@ def test_a_faulty_file_fails_without_saving_progress(spark, store, empty_dir, tm
 
 
 def month_of_activity(month: int, ids: range) -> list[dict]:
-    """Rows that fit every streamed table. A month has a hundred ids of each kind."""
+    """Rows that fit every streamed table. Ids grow with the months, and are far apart."""
     day = f"{2024 + month // 12}-{month % 12 + 1:02d}-02"
     keys = "interview_id matching_id proposal_id setting_id outreach_id candidate_id write_id"
     times = "held_at requested_at judged_at set_at created_at"
     fixed = dict(agent_id=7, kind=1, valid=1, version=1, judgement=1, ownership="自", book_id=1)
     fixed |= dict(sheet="log", action="append", cell_rows=[["x"]])
     fixed |= dict.fromkeys(times.split(), day)
-    return [fixed | dict.fromkeys(keys.split(), 100 * month + number) for number in ids]
+    return [fixed | dict.fromkeys(keys.split(), (100 * month + number) << 30) for number in ids]
 
 
 def row_count(files) -> int:
@@ -218,10 +219,10 @@ def row_count(files) -> int:
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
+def test_a_batch_costs_as_much_after_thirty_months_as_after_six(
     spark, tables_with, tmp_path_factory, monkeypatch, job
 ):
-    days = [row["set_at"] for month in range(20) for row in month_of_activity(month, range(1))]
+    days = [row["set_at"] for month in range(30) for row in month_of_activity(month, range(1))]
     data_dir = tables_with(report_periods=[period(day, "week", day, day) for day in days])
     read = ShardedTable.read
 
@@ -231,8 +232,7 @@ def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
         def deliver(rows: list[dict]) -> None:
             for table in JOBS[job]:
                 land(landing, table, rows)
-            sharding = {} if job is follow_outreach_progress else {"ids_per_shard": 100}
-            job(spark, data_dir, str(out_dir), landing_dir=str(landing), **sharding)
+            job(spark, data_dir, str(out_dir), landing_dir=str(landing), rows_per_shard=18)
 
         def noted(table, shards=None):
             rows = read(table, shards)
@@ -247,7 +247,25 @@ def test_a_batch_costs_as_much_after_twenty_months_as_after_two(
         written = [out_dir / file for file in data_files(out_dir) - before]
         return row_count(opened), row_count(written)
 
-    assert rows_read_and_written_after(20) == rows_read_and_written_after(2) > (0, 0)
+    # Shards are cut by size, so the last one may be fuller in one case than in the other.
+    for late, early in zip(rows_read_and_written_after(30), rows_read_and_written_after(6)):
+        assert 0 < late <= early + 18
+
+
+def test_a_late_request_rewrites_only_its_own_tab(spark, store, empty_dir, tmp_path):
+    def deliver(*requests: tuple[int, str]):
+        append = {"book_id": 1, "action": "append", "cell_rows": [["x"]]}
+        land(tmp_path, "sheet_writes", [dict(append, write_id=n, sheet=tab) for n, tab in requests])
+        options = {"landing_dir": str(tmp_path), "rows_per_shard": 10}
+        return follow_sheet_writes(spark, empty_dir, store.root, **options)
+
+    places = store.path("live_workbooks/places")
+    deliver(*[(number, "abc"[number % 3]) for number in range(1, 31)])
+    before = data_files(places)
+    edits = deliver((0, "b"))
+    assert_rows(edits.where("write_id < 3").select("write_id", "row_no"), [(0, 1), (1, 2), (2, 1)])
+    written = [f"{places}/{file}" for file in data_files(places) - before if "step" in file]
+    assert {tab for file in written for tab in pq.read_table(file)["sheet"].to_pylist()} == {"b"}
 
 
 @pytest.mark.parametrize("job", JOBS)
