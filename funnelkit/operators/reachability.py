@@ -7,14 +7,16 @@ zones reduced to the shortest ways to its *exits*, the nodes that other zones de
 summaries merge into one, so the number of passes is logarithmic in the number of zones, and it is
 one where no edge leaves a zone.
 
+Summaries are bounded in size. A graph whose zones have too many ties for that is solved by
+:mod:`funnelkit.operators.frontier` instead, in more passes and with the same result.
+
 The ``graph`` columns tell separate graphs apart. A node is a ``zone`` and a ``node`` name. An edge
 leads from ``from_zone`` and ``from_node`` to a node that depends on it, and counts ``hops``.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -25,16 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from funnelkit.operators.joins import salted_join
+from funnelkit.operators.frontier import propagate
+from funnelkit.operators.joins import broadcast_if_small, salted_join
 from funnelkit.operators.records import stack
+from funnelkit.operators.zone_graph import FACT, FACT_NAMES, Condensation, ZoneGraph, distances
 from funnelkit.session import checkpoint, expose_package
 
-Node = tuple[int, str]
-Links = dict[Node, list[tuple[Node, int]]]
+# A stretch whose summary would have more facts than this is *entangled*, and so is its graph.
+SUMMARY_FACTS = 512
 
-# A *fact* is an edge; or, without a source, a node that stands for so many ``origins``; or an exit.
-_FACT = "from_zone long, from_node string, zone long, node string, hops int, origins long"
-_FACT_NAMES = ["from_zone", "from_node", "zone", "node", "hops", "origins"]
+_ENTANGLED = (None,) * len(FACT_NAMES)
 _BITS_PER_LEVEL = 4
 _ORIGINS_PER_PASS = 4096
 _OUTPUT_BATCH_ROWS = 50_000
@@ -47,8 +49,11 @@ def hops_from_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]
 
     An origin reaches itself with 0, and cycles are harmless. ``edges`` should be checkpointed.
     """
-    facts = _facts_by_task(edges, origins, graph, merge_origins=False)
-    return _per_group(facts, [*graph, "task"], _pairs, "node string, origin string, hops int")
+    facts, propagated = _facts_by_task(edges, origins, graph, merge_origins=False)
+    found = _per_group(facts, [*graph, "task"], _pairs, "node string, origin string, hops int")
+    if propagated is None:
+        return found.drop("task")
+    return found.drop("task").union(propagated.select(*graph, "node", "source", "hops"))
 
 
 def count_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -56,14 +61,21 @@ def count_origins(edges: DataFrame, origins: DataFrame, graph: Sequence[str]) ->
 
     Pairs of nodes and origins are never listed. ``edges`` should be checkpointed.
     """
-    facts = _facts_by_task(edges, origins, graph, merge_origins=True)
-    return _per_group(facts, [*graph, "task"], _counts, "node string, hops int, origins long")
+    facts, propagated = _facts_by_task(edges, origins, graph, merge_origins=True)
+    found = _per_group(facts, [*graph, "task"], _counts, "node string, hops int, origins long")
+    if propagated is None:
+        return found.drop("task")
+    summed = propagated.groupBy(*graph, "node").agg(F.min("hops"), F.sum("origins"))
+    return found.drop("task").union(summed)
 
 
 def _facts_by_task(
     edges: DataFrame, origins: DataFrame, graph: Sequence[str], merge_origins: bool
-) -> DataFrame:
-    """For each zone as ``task``: its own facts, and summaries that cover all other zones once."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """For each zone as ``task``: its own facts, and summaries that cover all other zones once.
+
+    Entangled graphs are left out of those. If there are any, their propagated labels come second.
+    """
 
     def stretch(zone: str, level: int) -> Column:
         return F.shiftright(zone, min(_BITS_PER_LEVEL * level, 63))
@@ -72,8 +84,8 @@ def _facts_by_task(
         leaving = edges.where(stretch("from_zone", level) != stretch("zone", level))
         exits = leaving.selectExpr(*graph, "from_zone AS zone", "from_node AS node").distinct()
         grouped = stack([facts, exits]).withColumn("part", stretch("zone", level))
-        summarise = partial(_summary, level=level, merge_origins=merge_origins)
-        return checkpoint(_per_group(grouped, [*graph, "part"], summarise, _FACT))
+        summarise = partial(_bounded, level=level, merge_origins=merge_origins, most=SUMMARY_FACTS)
+        return checkpoint(_per_group(grouped, [*graph, "part"], summarise, FACT))
 
     own = stack([edges, origins.select(*graph, "zone", "node", F.lit(1).alias("origins"))])
     tasks = own.select(*graph, F.col("zone").alias("task")).distinct()
@@ -91,38 +103,18 @@ def _facts_by_task(
             spread_by=["task"],
         )
         found.append(siblings.where(F.col("part") != stretch("task", level)))
-    return stack(found)
-
-
-class _Graph:
-    """The facts of one task in memory."""
-
-    def __init__(self, facts: Iterable[tuple]) -> None:
-        self.sources: Links = defaultdict(list)
-        self.targets: Links = defaultdict(list)
-        self.origins: dict[Node, int] = {}
-        self.exits: list[Node] = []
-        for from_zone, from_node, zone, name, hops, origins in facts:
-            node = (zone, name)
-            if from_node is not None:
-                self.sources[node].append(((from_zone, from_node), hops))
-                self.targets[from_zone, from_node].append((node, hops))
-            elif origins:
-                self.origins[node] = origins
-            else:
-                self.exits.append(node)
-
-    def facts(self) -> Iterator[tuple]:
-        """The edges and origins as they came."""
-        for node, links in self.sources.items():
-            yield from ((*source, *node, hops, None) for source, hops in links)
-        yield from ((None, None, *node, None, count) for node, count in self.origins.items())
+    if not levels or (marked := summaries.where(F.isnull("node"))).isEmpty():
+        return stack(found), None
+    entangled = broadcast_if_small(marked.select(*graph).distinct())
+    theirs = (rows.join(entangled, list(graph), "left_semi") for rows in (edges, origins))
+    others = stack(found).join(entangled, list(graph), "left_anti")
+    return others, propagate(*theirs, graph, merge_origins)
 
 
 def _per_group(
     facts: DataFrame,
     keys: Sequence[str],
-    solve: Callable[[_Graph, int], Iterable[tuple]],
+    solve: Callable[[ZoneGraph, int], Iterable[tuple]],
     fields: str,
 ) -> DataFrame:
     """The keys and the rows that ``solve`` makes of each group's graph and its last key."""
@@ -133,48 +125,49 @@ def _per_group(
     def run(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        columns = (batch.select(_FACT_NAMES).to_pydict().values() for batch in batches)
-        graph = _Graph(fact for values in columns for fact in zip(*values))
+        columns = (batch.select(FACT_NAMES).to_pydict().values() for batch in batches)
+        graph = ZoneGraph(fact for values in columns for fact in zip(*values))
         rows = iter(solve(graph, key[-1].as_py()))
         while some := list(islice(rows, _OUTPUT_BATCH_ROWS)):
             repeated = [pa.repeat(value, len(some)) for value in key]
             yield pa.record_batch([*repeated, *zip(*some)], schema=schema)
 
-    return facts.select(*keys, *_FACT_NAMES).groupBy(*keys).applyInArrow(run, result)
+    return facts.select(*keys, *FACT_NAMES).groupBy(*keys).applyInArrow(run, result)
 
 
-def _pairs(graph: _Graph, zone: int) -> Iterator[tuple]:
+def _pairs(graph: ZoneGraph, zone: int) -> Iterator[tuple]:
     for origin in graph.origins:
-        reached = _distances(graph.targets, [origin]).items()
+        reached = distances(graph.targets, {origin: 0}).items()
         yield from ((name, origin[1], hops) for (where, name), hops in reached if where == zone)
 
 
-def _counts(graph: _Graph, zone: int) -> Iterator[tuple]:
+def _counts(graph: ZoneGraph, zone: int) -> Iterator[tuple]:
     """Sets of origins pass as bits through the cycles, condensed and in topological order."""
-    distances = _distances(graph.targets, graph.origins)
-    places = _topological_places(graph, distances)
-    followers = [set() for _ in range(max(places.values(), default=-1) + 1)]
-    for node, place in places.items():
-        followers[place].update(places[target] for target, _ in graph.targets.get(node, ()))
-
-    counts, remaining = [0] * len(followers), iter(graph.origins.items())
+    reached = distances(graph.targets, dict.fromkeys(graph.origins, 0))
+    condensed, counts = Condensation(graph, reached), Counter()
+    remaining = iter(graph.origins.items())
     while some := list(islice(remaining, _ORIGINS_PER_PASS)):
-        reached_by, with_digit = defaultdict(int), defaultdict(int)
-        for bit, (origin, count) in enumerate(some):
-            reached_by[places[origin]] |= 1 << bit
+        with_digit = defaultdict(int)
+        for bit, (_, count) in enumerate(some):
             for digit in range(count.bit_length()):
                 with_digit[digit] |= (count >> digit & 1) << bit
-        for place in range(min(reached_by), len(followers)):
-            if bits := reached_by.get(place):
-                counts[place] += sum((bits & has).bit_count() << n for n, has in with_digit.items())
-                for follower in followers[place]:
-                    reached_by[follower] |= bits
-                del reached_by[place]
-    own = (node for node in distances if node[0] == zone)
-    return ((node[1], distances[node], counts[places[node]]) for node in own)
+        for place, bits in condensed.spread({node: 1 << at for at, (node, _) in enumerate(some)}):
+            counts[place] += sum((bits & has).bit_count() << n for n, has in with_digit.items())
+    own = (node for node in reached if node[0] == zone)
+    return ((node[1], reached[node], counts[condensed.places[node]]) for node in own)
 
 
-def _summary(graph: _Graph, part: int, level: int, merge_origins: bool) -> Iterable[tuple]:
+def _bounded(
+    graph: ZoneGraph, part: int, level: int, merge_origins: bool, most: int
+) -> list[tuple]:
+    """The summary, or a mark in its place if it is too large or one of its parts was."""
+    if (None, None) in graph.exits:
+        return [_ENTANGLED]
+    summary = list(islice(_summary(graph, part, level, merge_origins), most + 1))
+    return summary if len(summary) <= most else [_ENTANGLED]
+
+
+def _summary(graph: ZoneGraph, part: int, level: int, merge_origins: bool) -> Iterable[tuple]:
     """Direct edges to the exits, from the origins and from the nodes of other stretches.
 
     For counting, origins that reach the same exits become one node. Where the exits are too many
@@ -183,10 +176,10 @@ def _summary(graph: _Graph, part: int, level: int, merge_origins: bool) -> Itera
     effort = _SUMMARY_EFFORT * (len(graph.sources) + len(graph.targets) + len(graph.exits))
     edges, ways_out = {}, defaultdict(dict)
     for way_out in graph.exits:
-        distances = _distances(graph.sources, [way_out])
-        if (effort := effort - len(distances)) < 0:
+        reached = distances(graph.sources, {way_out: 0})
+        if (effort := effort - len(reached)) < 0:
             return graph.facts()
-        for node, hops in distances.items():
+        for node, hops in reached.items():
             if node in graph.origins:
                 ways_out[node][way_out] = hops
             elif node[0] >> _BITS_PER_LEVEL * level != part:
@@ -203,35 +196,3 @@ def _summary(graph: _Graph, part: int, level: int, merge_origins: bool) -> Itera
         *((*source, *node, hops, None) for (source, node), hops in edges.items() if source != node),
         *((None, None, *node, None, count) for node, count in origins.items()),
     ]
-
-
-def _distances(links: Links, starts: Iterable[Node]) -> dict[Node, int]:
-    queue, settled = sorted((0, node) for node in starts), {}
-    while queue:
-        hops, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = hops
-            for neighbour, more in links.get(node, ()):
-                if neighbour not in settled:
-                    heapq.heappush(queue, (hops + more, neighbour))
-    return settled
-
-
-def _topological_places(graph: _Graph, reached: Iterable[Node]) -> dict[Node, int]:
-    """Number nodes so that no edge leads downward; those of one cycle share a number (Kosaraju)."""
-    seen, finished, path = set(), [], [(None, ((node, 0) for node in reached))]
-    while path:
-        if target := next((node for node, _ in path[-1][1] if node not in seen), None):
-            seen.add(target)
-            path.append((target, iter(graph.targets.get(target, ()))))
-        else:
-            finished.append(path.pop()[0])
-    places = {}
-    for place, first in enumerate(node for node in reversed(finished) if node in seen):
-        members = [first]
-        for node in members:
-            if node in seen:
-                seen.remove(node)
-                places[node] = place
-                members += [source for source, _ in graph.sources.get(node, ())]
-    return places

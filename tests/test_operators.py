@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from funnelkit.operators import periods, reachability
+from funnelkit.operators import frontier, periods, reachability
 from funnelkit.operators.hot_keys import HOT_KEY_ROWS
 from funnelkit.operators.joins import as_of_join, broadcast_if_small, salted_join
 from funnelkit.operators.metrics import Measure, evaluate_metrics
 from funnelkit.operators.reachability import count_origins, hops_from_origins
 from funnelkit.operators.running import number_rows, running
+from funnelkit.operators.zone_graph import ZoneGraph
 from funnelkit.sources.tables import Tables
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import AUGUST_1W, JULY_5W
@@ -125,8 +126,13 @@ def test_an_as_of_join_equals_a_search_of_all_pairs(spark, hot_key_rows):
     assert_rows(found.select("probe", "found.id", "found_count"), expected)
 
 
-@pytest.mark.parametrize("zone_size", [100, 6, 1])
-def test_hops_and_origin_counts_equal_a_breadth_first_search(spark, zone_size):
+@pytest.mark.parametrize(("zone_size", "summary_facts"), [(100, 512), (6, 512), (1, 512), (15, 1)])
+def test_hops_and_origin_counts_equal_a_breadth_first_search(
+    spark, monkeypatch, zone_size, summary_facts
+):
+    monkeypatch.setattr(reachability, "SUMMARY_FACTS", summary_facts)
+    for per_wave in ("_COUNTED_PER_WAVE", "_LISTED_PER_WAVE"):
+        monkeypatch.setattr(frontier, per_wave, 2)
     dice = random.Random(0)
     edges = [(node, node + 1) for node in range(59)] + [(7, 3), (3, 3)]
     edges += [(dice.randrange(60), dice.randrange(25)) for _ in range(12)]
@@ -162,7 +168,7 @@ def test_a_summary_is_small_unless_its_exits_are_many_and_entangled():
 
     def summary(*exits: int) -> set[tuple]:
         marks = [(None, None, 0, f"sum{n}", None, None) for n in exits]
-        return set(reachability._summary(reachability._Graph(facts + marks), 0, 0, True))
+        return set(reachability._summary(ZoneGraph(facts + marks), 0, 0, True))
 
     assert summary(1000) == {
         (9, "sum0", 0, "sum1000", 1000, None),

@@ -15,6 +15,7 @@ from funnelkit.errors import CheckFailed
 from funnelkit.functions.dates import day_of
 from funnelkit.functions.parsing import parse_serial
 from funnelkit.jobs import scorecard_workbook
+from funnelkit.operators import frontier
 from funnelkit.reports.scorecard import one_row_per_kpi, productivity_scorecard
 from funnelkit.reports.scorecard_rows import SCORECARD_ROWS
 from funnelkit.sheets import publishing, reading, scorecard_repair, writes
@@ -209,6 +210,27 @@ def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_w
         assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
 
 
+def test_a_task_holds_only_its_zone_and_border_of_an_entangled_tab(spark, tables_with, monkeypatch):
+    rows, far, loads = range(1, 16_001), 2100, []
+
+    def measured(given, task, with_sets, exits_only):
+        if not exits_only:
+            loads.extend(size for *_, size in given.groupBy(task).count().collect())
+        return search(given, task, with_sets, exits_only)
+
+    search = frontier._search
+    monkeypatch.setattr(frontier, "_search", measured)
+    formulas = [f"=A{row - 1}+A{max(row - far, 0)}" for row in rows]
+    formulas[0] = '=countifs(t!B:B,"<="&end)'
+    lines = [[{"formatted": "#REF!", "formula": formula}] for formula in formulas]
+    data_dir = tables_with(sheet_cells=tab("t", lines))
+    expected = [(row, sum(divmod(row - 1, far))) for row in rows]
+    for job in (trace_error_origins, date_bounds.inclusive_bound_impact):
+        assert_rows(job(spark, data_dir).select("row_no", "hops"), expected)
+    # A zone of 2,048 cells has two edges and an exit mark for each; its border is ``far`` cells.
+    assert len(loads) == 2 * 8 and max(loads) <= 3 * 2048 + far
+
+
 def test_a_running_total_over_twenty_thousand_faulty_cells_counts_them(spark, tables_with):
     rows = range(1, 20_001)
     lines = [['=countifs(t!B:B,"<="&end)', f"=A{row}+B{row - 1}"] for row in rows]
