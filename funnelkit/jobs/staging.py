@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.dates import day_of
@@ -25,11 +27,16 @@ EVENT_TIMES = {
 }
 STAGED = "staged"
 QUARANTINE = "quarantine"
+QUARANTINED_OUTCOMES = ("repeat", "superseded")
+
 
-_QUARANTINED_OUTCOMES = ("repeat", "superseded")
+def event_month(extract: str) -> Column:
+    """The month under which a row is filed, like ``2026-07``, or ``none``."""
+    month = F.substring_index(day_of(EVENT_TIMES[extract]).cast("string"), "-", 2)
+    return F.coalesce(month, F.lit("none")).alias("event_month")
 
 
-def with_outcomes(tables: Tables, extract: str) -> DataFrame:
+def with_outcomes(tables: Mapping[str, DataFrame], extract: str) -> DataFrame:
     """Every input row, unchanged, with its ``outcome``, ``area`` and ``event_month``.
 
     Outcomes are decided on the key columns alone, by aggregates that are then looked up, so a
@@ -60,12 +67,11 @@ def with_outcomes(tables: Tables, extract: str) -> DataFrame:
     finding = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
     findings = rows.select(record_id, ROW_TAG, finding.alias("finding")).dropna(subset="finding")
     outcome = F.coalesce("finding", F.lit("clean"))
-    month = F.substring_index(day_of(EVENT_TIMES[extract]).cast("string"), "-", 2)
     return raw.join(findings, [record_id, ROW_TAG], "left").select(
         *tables[extract].columns,
         outcome.alias("outcome"),
-        F.when(outcome.isin(*_QUARANTINED_OUTCOMES), QUARANTINE).otherwise(STAGED).alias("area"),
-        F.coalesce(month, F.lit("none")).alias("event_month"),
+        F.when(outcome.isin(*QUARANTINED_OUTCOMES), QUARANTINE).otherwise(STAGED).alias("area"),
+        event_month(extract),
     )
 
 
