@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import earliest, label_or
+from funnelkit.functions.columns import earliest, label_or, rows_of
 from funnelkit.funnel.codes import UNASSIGNED
 from funnelkit.operators.joins import salted_join
+from funnelkit.operators.metrics import ALL
 from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 ORG_COLUMNS = ("role", "team", "section")
@@ -35,6 +36,13 @@ def with_units(per_agent: DataFrame, staff: DataFrame, *units: str) -> DataFrame
     return per_agent.join(entries, "agent_id", "left").withColumns(_or_unassigned(*units))
 
 
+def at_every_level(per_agent: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each row three times, with the ``level`` and ``unit`` of its team, section and company."""
+    units = {"team": F.col("team"), "section": F.col("section"), "company": ALL}
+    levels = rows_of({"level": level, "unit": unit} for level, unit in units.items())
+    return with_units(per_agent, staff, "team", "section").select(*per_agent.columns, levels)
+
+
 def attach_staff_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the sender's name, role, team and section on every outreach row.
 

@@ -20,7 +20,7 @@ from funnelkit.funnel.kpis import (
     WEEKLY_RATES,
     Kpi,
 )
-from funnelkit.funnel.staff import staff_entries, with_units
+from funnelkit.funnel.staff import at_every_level, staff_entries, with_units
 from funnelkit.funnel.weeks import report_weeks, weekly_events
 from funnelkit.operators.metrics import ALL, total_and_breakdown
 from funnelkit.operators.periods import for_every_period
@@ -62,6 +62,11 @@ def weekly_plans(plans: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
+def in_weeks(tables: Mapping[str, DataFrame], weeks: DataFrame) -> Mapping[str, DataFrame]:
+    """The tables, with ``weeks`` as the only report periods."""
+    return ChainMap({"report_periods": weeks.withColumn("kind", F.lit("week"))}, tables)
+
+
 def person_report(
     tables: Mapping[str, DataFrame],
     kpis: Sequence[Kpi] = WEEKLY_KPIS,
@@ -73,10 +78,10 @@ def person_report(
     """
     keys = ["agent_id", "period_id"]
     if weeks is not None:
-        tables = ChainMap({"report_periods": weeks.withColumn("kind", F.lit("week"))}, tables)
+        tables = in_weeks(tables, weeks)
     weeks = report_weeks(tables["report_periods"])
     every_row = for_every_period(staff_entries(tables["staff"], "short_name"), weeks)
-    counts = every_row.join(_personal_counts(tables, kpis), keys, "left").fillna(0)
+    counts = every_row.join(personal_counts(tables, kpis), keys, "left").fillna(0)
     return _with_rates(counts).select(*keys, "short_name", "label", *FIGURE_COLUMNS)
 
 
@@ -98,15 +103,12 @@ def unit_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KP
 
     A unit's own plan for a KPI overrides the sum of its members' plans.
     """
-    per_agent = _personal_counts(tables, kpis)
-    levels = rows_of(
-        [
-            {"level": "team", "unit": F.col("team")},
-            {"level": "section", "unit": F.col("section")},
-            {"level": "company", "unit": ALL},
-        ]
-    )
-    of_members = with_units(per_agent, tables["staff"], "team", "section").select("*", levels)
+    return rolled_up(personal_counts(tables, kpis), tables)
+
+
+def rolled_up(per_agent: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`unit_counts` for given :func:`personal_counts`."""
+    of_members = at_every_level(per_agent, tables["staff"])
     is_company = F.col("level") == "company"
     of_units = (
         weekly_plans(tables["kpi_plans"], report_weeks(tables["report_periods"]))
@@ -152,21 +154,30 @@ def org_funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def role_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 weekly counts and four rates against their members' plans, by role and in total."""
     tables = Tables(spark, data_dir)
-    per_agent = with_units(_personal_counts(tables, WEEKLY_KPIS), tables["staff"], "role")
-    sums = {name + suffix: total(name + suffix) for name in _COUNTS for suffix in ("", PLAN)}
     figures = rows_of(
         {"kpi": name, "actual": F.col(name) * 1.0, "planned": F.col(name + PLAN) * 1.0}
         for name in FIGURE_COLUMNS[::2]
     )
     return (
-        _with_rates(total_and_breakdown(per_agent, ["period_id"], "role", sums))
+        _with_rates(role_counts(personal_counts(tables), tables["staff"]))
         .select("period_id", "is_total", "role", figures)
         .withColumn("attainment", attainment("actual", "planned"))
     )
 
 
-def _personal_counts(tables: Mapping[str, DataFrame], kpis: Sequence[Kpi]) -> DataFrame:
-    """Events and personal plan rows are stacked, so a single aggregation pairs them up."""
+def role_counts(per_agent: DataFrame, staff: DataFrame) -> DataFrame:
+    """The sums of :func:`personal_counts` per week, by role and in total."""
+    sums = {name + suffix: total(name + suffix) for name in _COUNTS for suffix in ("", PLAN)}
+    return total_and_breakdown(with_units(per_agent, staff, "role"), ["period_id"], "role", sums)
+
+
+def personal_counts(
+    tables: Mapping[str, DataFrame], kpis: Sequence[Kpi] = WEEKLY_KPIS
+) -> DataFrame:
+    """The actual and plan columns per agent and week, null where no row lies behind one.
+
+    Events and personal plan rows are stacked, so a single aggregation pairs them up.
+    """
     keys = ["agent_id", "period_id"]
     actuals = weekly_events(tables, kpis).select(*keys, "kpi", F.lit(1).alias("actual"))
     personal = tables["kpi_plans"].where(F.col("owner_level") == "person")

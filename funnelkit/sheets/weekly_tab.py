@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.errors import CheckFailed
@@ -24,6 +24,8 @@ from funnelkit.sheets.reading import MEASURES, weekly_figures
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
 
+PERSON_TAB = "weekly_person"
+
 _FIRST_ROW = 3
 _FIRST_COLUMN = 7
 _RATE_PARTS = {
@@ -36,6 +38,49 @@ _LINES = """array<struct<
     line:int, labels:array<string>, period_ids:array<string>, is_average:boolean>>"""
 
 
+class WeeklyLayout:
+    """The rows that every owner's block has in the calendar quarter of the day ``quarter``."""
+
+    def __init__(self, periods: DataFrame, quarter: date) -> None:
+        first_day = quarter_of(quarter)
+        self.weeks = periods_of(periods, "week").where(quarter_start("start_date") == first_day)
+        in_order = self.weeks.orderBy("start_date", "period_id").collect()
+        self._lines = _block_lines(in_order, first_day.month)
+        self._height = self._lines[-1]["line"] + 1
+
+    def position(self) -> Column:
+        """The number of the block that a cell lies in, from 1."""
+        return quotient(F.col("row_no") - _FIRST_ROW, self._height) + 1
+
+    def cells(
+        self, blocks: DataFrame, counts: DataFrame, first_columns: Mapping[str, int]
+    ) -> DataFrame:
+        """The cells of the tabs in ``first_columns``, which says where each one's figures start.
+
+        A block has a ``sheet``, an ``owner``, a ``name`` and a ``position``. ``counts`` holds the
+        actual and plan columns per sheet, owner and week; what it lacks is 0.
+        """
+        owners = blocks.withColumn("top", _FIRST_ROW + (F.col("position") - 1) * self._height)
+        first_column = constant(dict(first_columns), "map<string,int>")[F.col("sheet")]
+        parts = [
+            _header(blocks.sparkSession, first_columns),
+            _labels(owners, self._lines),
+            _figures(owners, self._lines, counts, first_column),
+        ]
+        return stack(parts).where(F.col("formatted") != "")
+
+
+def person_blocks(staff: DataFrame, sheet: str) -> DataFrame:
+    """A block for each listed agent, in the order of their ids."""
+    owner = F.col("agent_id").cast("string")
+    return number_rows(staff_entries(staff, "short_name"), ["agent_id"], "position").select(
+        F.lit(sheet).alias("sheet"),
+        owner.alias("owner"),
+        F.coalesce(blank_to_null("short_name"), owner).alias("name"),
+        "position",
+    )
+
+
 def publish_weekly_report_tab(
     spark: SparkSession,
     data_dir: str,
@@ -43,7 +88,7 @@ def publish_weekly_report_tab(
     *,
     quarter: date = date(2026, 7, 1),
     book_id: int = 1,
-    sheet: str = "weekly_person",
+    sheet: str = PERSON_TAB,
 ) -> DataFrame:
     """Publish a quarter's weekly report as a tab: a block per person, with subtotals and averages.
 
@@ -51,19 +96,14 @@ def publish_weekly_report_tab(
     fails unless that gives the report's figures. Returns the cells, with a figure's unrounded value
     as ``amount``.
     """
-    tables, first_day = Tables(spark, data_dir), quarter_of(quarter)
-    weeks = periods_of(tables["report_periods"], "week")
-    weeks = weeks.where(quarter_start("start_date") == first_day)
-    lines = _block_lines(weeks.orderBy("start_date", "period_id").collect(), first_day.month)
-    height = lines[-1]["line"] + 1
-    owners = number_rows(staff_entries(tables["staff"], "short_name"), ["agent_id"], "position")
-    owners = owners.withColumn("top", _FIRST_ROW + (F.col("position") - 1) * height)
-    report = checkpoint(person_report(tables, weeks=weeks).drop("short_name"))
-
-    cells = stack([_header(spark), _labels(owners, lines), _figures(owners, lines, report)])
-    tab = cells.where(F.col("formatted") != "").withColumn("sheet", F.lit(sheet))
-    stored = publish_tabs(Store(spark, out_dir), tab, book_id, [sheet])
-    _check_reads_back(stored, report.join(owners, "agent_id"), height)
+    tables = Tables(spark, data_dir)
+    layout = WeeklyLayout(tables["report_periods"], quarter)
+    blocks = person_blocks(tables["staff"], sheet)
+    report = checkpoint(person_report(tables, weeks=layout.weeks).drop("short_name"))
+    report = report.withColumns({"sheet": F.lit(sheet), "owner": F.col("agent_id").cast("string")})
+    cells = layout.cells(blocks, report, {sheet: _FIRST_COLUMN})
+    stored = publish_tabs(Store(spark, out_dir), cells, book_id, [sheet])
+    _check_reads_back(stored, report.join(blocks, "owner"), layout.position())
     return stored.selectExpr("row_no", "col_no", "formatted", "double(raw) AS amount")
 
 
@@ -88,28 +128,31 @@ def _block_lines(weeks: Sequence[Row], first_month: int) -> list[dict]:
     return [{"line": offset, **row} for offset, row in enumerate(rows) if row]
 
 
-def _header(spark: SparkSession) -> DataFrame:
+def _header(spark: SparkSession, first_columns: Mapping[str, int]) -> DataFrame:
     actual, plan = MEASURES
     cells = [
-        {"row_no": row_no, "col_no": _FIRST_COLUMN + 2 * pair + side, "formatted": text}
+        {"sheet": sheet, "row_no": row_no, "col_no": first + 2 * pair + side, "formatted": text}
+        for sheet, first in first_columns.items()
         for pair, name in enumerate(FIGURE_COLUMNS[::2])
         for row_no, side, text in ((1, 0, name), (2, 0, actual), (2, 1, plan))
     ]
-    fields = "array<struct<row_no:long,col_no:int,formatted:string>>"
+    fields = "array<struct<sheet:string,row_no:long,col_no:int,formatted:string>>"
     return spark.range(1, numPartitions=1).select(F.inline(constant(cells, fields)))
 
 
 def _labels(owners: DataFrame, lines: list[dict]) -> DataFrame:
-    name = F.coalesce(blank_to_null("short_name"), F.col("agent_id").cast("string"))
-    head = {"line": F.lit(0), "labels": F.array(F.col("position").cast("string"), name)}
+    head = {"line": F.lit(0), "labels": F.array(F.col("position").cast("string"), "name")}
+    below = owners.select("sheet", "top", F.inline(constant(lines, _LINES)))
     return (
-        stack([owners.withColumns(head), owners.select("top", F.inline(constant(lines, _LINES)))])
-        .selectExpr("top + line AS row_no", "posexplode(labels) AS (place, formatted)")
-        .selectExpr("row_no", "place + 1 AS col_no", "formatted")
+        stack([owners.withColumns(head), below])
+        .selectExpr("sheet", "top + line AS row_no", "posexplode(labels) AS (place, formatted)")
+        .selectExpr("sheet", "row_no", "place + 1 AS col_no", "formatted")
     )
 
 
-def _figures(owners: DataFrame, lines: list[dict], report: DataFrame) -> DataFrame:
+def _figures(
+    owners: DataFrame, lines: list[dict], report: DataFrame, first_column: Column
+) -> DataFrame:
     """Every figure is a sum, or a sum divided by another or by the number of active weeks."""
     tops = [f"sum({_RATE_PARTS.get(name, [name])[0]})" for name in FIGURE_COLUMNS]
     bottoms = [
@@ -125,28 +168,28 @@ def _figures(owners: DataFrame, lines: list[dict], report: DataFrame) -> DataFra
         .otherwise(top.cast("string"))
     )
     return (
-        owners.select("agent_id", "top", F.inline(constant(lines, _LINES)))
+        owners.select("sheet", "owner", "top", F.inline(constant(lines, _LINES)))
         .withColumn("period_id", F.explode_outer("period_ids"))
-        .join(report, ["agent_id", "period_id"], "left")
+        .join(report, ["sheet", "owner", "period_id"], "left")
         .fillna(0, _COUNT_COLUMNS)
-        .groupBy(F.expr("top + line AS row_no"), "is_average")
+        .groupBy("sheet", F.expr("top + line AS row_no"), "is_average")
         .agg(
             F.expr(f"array({', '.join(tops)}) AS tops"),
             F.expr(f"array({', '.join(bottoms)}) AS bottoms"),
         )
-        .select("row_no", "is_average", "bottoms", F.posexplode("tops").alias("place", "top"))
+        .select("*", F.posexplode("tops").alias("place", "top"))
         .where(~(is_rate & is_average))
         .select(
+            "sheet",
             "row_no",
-            (F.col("place") + _FIRST_COLUMN).alias("col_no"),
+            (F.col("place") + first_column).alias("col_no"),
             formatted.alias("formatted"),
             format_unrounded(amount).alias("raw"),
         )
     )
 
 
-def _check_reads_back(cells: DataFrame, report: DataFrame, height: int) -> None:
-    position = quotient(F.col("row_no") - _FIRST_ROW, height) + 1
+def _check_reads_back(cells: DataFrame, report: DataFrame, position: Column) -> None:
     shown = weekly_figures(cells).withColumns({"position": position, "surplus": F.lit(1)})
     figures = rows_of(
         {"kpi": name, "measure": measure, "amount": F.col(name + suffix).cast("double")}

@@ -12,8 +12,9 @@ from funnelkit.errors import CheckFailed
 from funnelkit.functions.a1 import letters_of
 from funnelkit.functions.parsing import SERIAL_EPOCH
 from funnelkit.reports.scorecard import productivity_scorecard
-from funnelkit.sheets import data_tabs, weekly_tab
+from funnelkit.sheets import data_tabs, org_tabs, weekly_tab
 from funnelkit.sheets.data_tabs import publish_scorecard_data_tabs, publish_settings_tab
+from funnelkit.sheets.publishing import GRID_TABLE
 from funnelkit.sheets.weekly_tab import publish_weekly_report_tab
 from funnelkit.sources.tables import read_table
 from tests.comparison import assert_rows
@@ -119,3 +120,23 @@ def test_a_weekly_tab_that_reads_back_differently_fails(spark, two_agents, monke
     monkeypatch.setattr(weekly_tab, "format_unrounded", lambda value: F.round(value).cast("string"))
     with pytest.raises(CheckFailed, match="rate_"):
         publish_weekly_report_tab(spark, two_agents)
+
+
+def test_the_weekly_workbook_has_four_tabs_and_no_old_cell(spark, store, two_agents, empty_dir):
+    cells = org_tabs.publish_org_report_tabs(spark, two_agents, store.root)
+    july_matchings = cells.where("col_no = 8 AND row_no IN (7, 22)").select("sheet", "amount")
+    assert_rows(july_matchings, [(tab, 17.0) for tab in (*org_tabs.UNIT_TABS, "weekly_company")])
+    personal = store.read(GRID_TABLE).where("sheet = 'weekly_person'")
+    alone = publish_weekly_report_tab(spark, two_agents).drop("amount")
+    assert_rows(personal.select(alone.columns), alone.collect())
+
+    org_tabs.publish_org_report_tabs(spark, empty_dir, store.root)
+    heights = store.read(GRID_TABLE).groupBy("sheet").agg(F.max("row_no"))
+    assert sorted(height for _, height in heights.collect()) == [2, 2, 2, 14]
+
+
+def test_unit_tabs_that_do_not_add_up_fail(spark, two_agents, monkeypatch):
+    counts = org_tabs.role_counts
+    monkeypatch.setattr(org_tabs, "role_counts", lambda *given: counts(*given).limit(0))
+    with pytest.raises(CheckFailed, match="'roles': 0"):
+        org_tabs.publish_org_report_tabs(spark, two_agents)
