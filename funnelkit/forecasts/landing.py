@@ -95,7 +95,7 @@ def landing_forecast(
     Both readings of "landing" are shown: ``confirmed`` alone, and with what is expected on top.
     """
     tables = Tables(spark, data_dir)
-    scheduled = open_negotiations(tables, as_of).withColumn("chance", _by_grade(close_rates))
+    scheduled = open_negotiations(tables, as_of).withColumn("chance", chance_by_grade(close_rates))
     return weekly_landing(tables["deals"], scheduled, as_of)
 
 
@@ -108,12 +108,12 @@ def landing_forecast_history(
     tells how early in a quarter the figure can be trusted.
     """
     tables = Tables(spark, data_dir)
-    chance = _by_grade(close_rates).cast(_EXACT_CHANCE)
+    chance = chance_by_grade(close_rates).cast(_EXACT_CHANCE)
     # A negotiation adds its chance on the day it is set and takes it back when it meets or closes.
     ends_on = day_of(F.least("meeting_at", "closed_at"))
     changes = [{"day": day_of("set_at"), "chances": chance}, {"day": ends_on, "chances": -chance}]
     scheduled = (
-        _meetings_with_first_deal(tables)
+        meetings_with_first_deal(tables)
         .where(day_of("set_at") < ends_on)
         .select(quarter_start("meeting_at").alias("quarter_start"), rows_of(changes))
     )
@@ -162,7 +162,7 @@ def grade_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _meetings_with_first_deal(Tables(spark, data_dir))
+        meetings_with_first_deal(Tables(spark, data_dir))
         .where(F.col("grade").isin(*GRADES))
         .select("grade", entries)
         .groupBy("grade", quarter_start("at").alias("quarter_start"))
@@ -180,14 +180,14 @@ def grade_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_grade(close_rates: Mapping[str, float]) -> Column:
+def chance_by_grade(close_rates: Mapping[str, float]) -> Column:
     if not all(0 <= rate <= 1 for rate in close_rates.values()):
         raise ValueError("close rates lie between 0 and 1")
     rates = [F.when(F.col("grade") == grade, rate) for grade, rate in close_rates.items()]
     return F.coalesce(*rates, F.lit(None))
 
 
-def _meetings_with_first_deal(tables: Mapping[str, DataFrame]) -> DataFrame:
+def meetings_with_first_deal(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The valid negotiations that have a meeting, with when their first deal closed, if ever."""
     first_deals = tables["deals"].groupBy("setting_id").agg(F.min("closed_at").alias("closed_at"))
     meetings = tables["negotiations"].where(IS_VALID.holds() & F.col("meeting_at").isNotNull())
