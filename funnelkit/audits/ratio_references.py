@@ -13,10 +13,11 @@ from funnelkit.session import checkpoint
 from funnelkit.sheets.scorecard_tabs import KPI, kpi_rows
 from funnelkit.sources.tables import read_table
 
+OPERANDS = ("numerator", "denominator")
+
 _RANGE = "[a-z]+([0-9]+):[a-z]+[0-9]+"
 _RATIO = rf"=arrayformula\({_RANGE}/{_RANGE}\)"
 _SETTING_RATE = r"(?s)setting rate \(.*\)"
-_OPERANDS = ("numerator", "denominator")
 
 
 def audit_ratio_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +28,37 @@ def audit_ratio_references(spark: SparkSession, data_dir: str) -> DataFrame:
     block's ratio names the same KPI, which separates a miscopy from a fault in the original.
     """
     rows = kpi_rows(read_table(spark, data_dir, "sheet_cells"), with_formula=True)
+    resolved = examined_operands(rows)
+    first_totals = (
+        rows.where(F.col("block") == TOTAL)
+        .groupBy("book_id", *KPI)
+        .agg(F.min("row_no").alias("row_no"))
+    )
+    in_total = resolved.join(first_totals, ["book_id", "row_no"], "left_semi").select(
+        "book_id", *KPI, "operand", F.col("target").alias("totals_target")
+    )
+    same_operand = ["book_id", *KPI, "operand"]
+    return salted_join(resolved, in_total, same_operand, "left", spread_by=["row_no"]).select(
+        "book_id",
+        "row_no",
+        "operand",
+        "block",
+        *KPI,
+        "target_row",
+        "finding",
+        (F.col("target") == F.col("totals_target")).alias("like_total"),
+    )
+
+
+def examined_operands(rows: DataFrame) -> DataFrame:
+    """Both operands of each ratio among the KPI rows: ``target``, ``expected`` and ``finding``."""
     bare = F.lower(F.translate("formula", "$ ", ""))
     target_rows = [
         F.regexp_extract(bare, _RATIO, group).try_cast("long").alias(operand)
-        for group, operand in enumerate(_OPERANDS, 1)
+        for group, operand in enumerate(OPERANDS, 1)
     ]
     operands = rows.where(matches(bare, _RATIO)).unpivot(
-        ["book_id", "row_no", "block", *KPI], target_rows, "operand", "target_row"
+        ["book_id", "row_no", "block", *KPI, "formula"], target_rows, "operand", "target_row"
     )
     targets = rows.select(
         "book_id",
@@ -44,16 +69,8 @@ def audit_ratio_references(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = checkpoint(
         salted_join(operands, targets, ["book_id", "target_row"], "left", spread_by=["row_no"])
     )
-    first_totals = (
-        rows.where(F.col("block") == TOTAL)
-        .groupBy("book_id", *KPI)
-        .agg(F.min("row_no").alias("row_no"))
-    )
-    in_total = resolved.join(first_totals, ["book_id", "row_no"], "left_semi").select(
-        "book_id", *KPI, "operand", F.col("target").alias("totals_target")
-    )
     target = F.col("target")
-    expected = _expected_targets()[(F.col("operand") == _OPERANDS[1]).cast("int")]
+    expected = _expected_targets()[(F.col("operand") == OPERANDS[1]).cast("int")]
     home = F.when(target[0] == HEADCOUNT, TOTAL).otherwise(F.col("block"))
     finding = (
         F.when(~present("target"), "no_target")
@@ -62,17 +79,7 @@ def audit_ratio_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(target[1] != expected[1], "wrong_detail")
         .otherwise("ok")
     )
-    same_operand = ["book_id", *KPI, "operand"]
-    return salted_join(resolved, in_total, same_operand, "left", spread_by=["row_no"]).select(
-        "book_id",
-        "row_no",
-        "operand",
-        "block",
-        *KPI,
-        "target_row",
-        finding.alias("finding"),
-        (target == F.col("totals_target")).alias("like_total"),
-    )
+    return resolved.withColumns({"expected": expected, "finding": finding})
 
 
 def _expected_targets() -> Column:

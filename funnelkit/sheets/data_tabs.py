@@ -99,15 +99,20 @@ def publish_settings_tab(
     return cells.select("row_no", "col_no", "formatted", "raw")
 
 
-def _publish(tables: Tables, store: Store, book_id: int, as_of: date, moved: Layout) -> DataFrame:
-    places = {sheet: _column_numbers(sheet, letters) for sheet, letters in moved.items()}
+def flagged_records(tables: Tables, sheet: str, as_of: date) -> DataFrame:
+    """The records of a data tab, with all its fields and the time that dates them as ``at``."""
     periods = tables["report_periods"]
     in_cut = is_true(F.col("ordinal") <= quarter_ordinal_on(as_of, periods)).cast("int")
+    dated = with_quarter_ordinal(_records(tables, sheet), "at", periods, "ordinal")
+    return dated.withColumn("in_cut", in_cut)
+
+
+def _publish(tables: Tables, store: Store, book_id: int, as_of: date, moved: Layout) -> DataFrame:
+    places = {sheet: _column_numbers(sheet, letters) for sheet, letters in moved.items()}
 
     def cells_of(sheet: str) -> DataFrame:
-        dated = with_quarter_ordinal(_records(tables, sheet), "at", periods, "ordinal")
         order = ["at", next(iter(LAYOUT[sheet])), *(["held_at"] if sheet == "interviews" else [])]
-        rows = dated.withColumn("in_cut", in_cut).select("at", *places[sheet])
+        rows = flagged_records(tables, sheet, as_of).select("at", *places[sheet])
         return table_as_cells(rows, order, places[sheet]).withColumn("sheet", F.lit(sheet))
 
     cells = stack(concurrently(store.spark, cells_of, places))

@@ -111,7 +111,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         **_funnel_tables(dice),
         **_planning_tables(dice),
-        "sheet_cells": _cells(dice),
+        "sheet_cells": _cells(dice) + _scorecard_of_counts(random.Random(seed), book_id=77),
         "sheet_writes": _writes(dice),
     }
 
@@ -243,6 +243,31 @@ def _cells(dice: _Dice) -> list[dict]:
     return cells + _scorecard_of_ratios(random.Random(len(cells)), book_id=7)
 
 
+def _scorecard_of_counts(dice: random.Random, book_id: int) -> list[dict]:
+    """Counting formulas with any criterion on any field, and some that only resemble them."""
+    fields = dict(interviews="EFADNS", settings="KJGHNOS", people="CJBS", companies="CAB")
+    fields |= dict(deals="IGLMOZ", Deals="I")
+    bounds = ['">="&start', '"<"& (end + 1)', '"<="&end']
+    criteria = ['""', '"<>"', '"<>2"', '"<>ads"', '"<>a, $b"', "1", "01", "$A$5", "Z9", '"ads"']
+
+    def formula() -> str:
+        name = dice.choice(list(fields))
+        pairs = [(dice.choice(fields[name][:2]), bound) for bound in dice.sample(bounds, 2)]
+        pairs += [(dice.choice(fields[name]), each) for each in dice.sample(criteria, 2)]
+        chosen = dice.sample(pairs, dice.randint(1, 3))
+        written = ", ".join(f"{name}!${column}:{column},{each}" for column, each in chosen)
+        return f"=map($D$1:$H$1,D2:H2,lambda(start,end,countifs({written})))"
+
+    days = [f"2026/{month:02d}/01" for month in (1, 7, 8)]
+    lines = [
+        [None, None, *days, "2026/7/01", "2026/02/30"],
+        [None, None, days[2], "2026/07/31", "2026/09/30", "2026/09/30", "2026/09/30"],
+        [],
+        *(["ads", "deals", str(row), formula(), dice.choice(["3", "-"])] for row in range(60)),
+    ]
+    return tab("scorecard", lines, book_id)
+
+
 def _scorecard_of_ratios(dice: random.Random, book_id: int) -> list[dict]:
     """Ratios that point anywhere, under headings that imply particular rows."""
     headings = ["headcount", "deals", "close rate", "settings (cases)", "setting rate (cases)", ""]
