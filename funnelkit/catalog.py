@@ -4,30 +4,42 @@ from __future__ import annotations
 
 from funnelkit.audits import (
     date_bounds,
+    declines,
     error_cells,
     pasted_copies,
     ratio_references,
     reconciliation,
     records,
+    recount,
     scorecards,
     spellings,
     weekly_blocks,
 )
-from funnelkit.forecasts import business, close_probability, estimates, landing, weekly_settings
+from funnelkit.forecasts import (
+    business,
+    close_probability,
+    estimates,
+    landing,
+    landing_range,
+    weekly_settings,
+)
 from funnelkit.funnel import staff
 from funnelkit.jobs import (
     channel,
     daily_run,
     database_extracts,
     productivity,
+    proposal_snapshots,
     proposals,
     scorecard_workbook,
     staging,
+    staging_cache,
     weekly_kpis,
 )
-from funnelkit.plans import attainment, weekly
+from funnelkit.plans import attainment, balancing, weekly
 from funnelkit.reports import (
     calendars,
+    cohort_curves,
     contacts,
     credit,
     pools,
@@ -39,14 +51,16 @@ from funnelkit.reports import (
 from funnelkit.sheets import (
     data_tabs,
     formula_drafts,
+    org_tabs,
     publishing,
+    ratio_repair,
     reading,
     scorecard_repair,
     typed,
     weekly_tab,
     writes,
 )
-from funnelkit.sources import exports
+from funnelkit.sources import export_ranges, exports
 from funnelkit.streaming import conversions, kpi_table, outreach_progress, people_set, workbooks
 
 TOPICS = {
@@ -57,6 +71,7 @@ TOPICS = {
         attainment.plan_vs_actual,
         attainment.points_attainment,
         attainment.reconcile_unit_plans,
+        balancing.balance_org_plans,
     ),
     "Daily jobs": (
         daily_run.run_daily,
@@ -68,10 +83,13 @@ TOPICS = {
     ),
     "Loading": (
         staging.stage_funnel_extracts,
+        staging_cache.refresh_staging,
         proposals.load_proposals,
+        proposal_snapshots.compact_snapshot_store,
         database_extracts.land_database_query,
         database_extracts.copy_database_table,
         exports.ingest_exports,
+        export_ranges.fetch_ranges,
     ),
     "Weekly and monthly views": (
         weekly_views.month_subtotals,
@@ -87,6 +105,7 @@ TOPICS = {
         quarterly.scorecard_quarters_across,
         quarterly.compare_quarters,
         quarterly.funnel_yield,
+        cohort_curves.cohort_conversion_curves,
         quarterly.volume_yield_decomposition,
         quarterly.kpis_by_income_band,
         settings.settings_person_grain,
@@ -117,6 +136,7 @@ TOPICS = {
     "Forecasts and estimates": (
         landing.landing_forecast,
         landing.landing_forecast_history,
+        landing_range.landing_forecast_distribution,
         landing.grade_rate_backtest,
         close_probability.close_probability_model,
         close_probability.learned_landing_forecast,
@@ -129,6 +149,8 @@ TOPICS = {
         reconciliation.reconcile_breakdown,
         reconciliation.reconcile_cutoffs,
         reconciliation.late_row_restatements,
+        declines.diagnose_kpi_decline,
+        declines.steepest_kpi_declines,
         records.audit_boundary_loss,
         records.audit_route_exclusivity,
         records.low_yield_matching_audit,
@@ -149,12 +171,14 @@ TOPICS = {
         writes.sheet_cell_patch,
         publishing.publish_scorecard_cells,
         weekly_tab.publish_weekly_report_tab,
+        org_tabs.publish_org_report_tabs,
         data_tabs.publish_settings_tab,
         data_tabs.publish_scorecard_data_tabs,
         date_bounds.rewrite_inclusive_bounds,
         scorecard_repair.complete_scorecard_layout,
         scorecard_repair.backfill_scorecard_kpis,
         formula_drafts.draft_missing_formulas,
+        ratio_repair.repair_ratio_references,
         scorecard_workbook.repair_scorecard_workbook,
     ),
     "Auditing workbooks": (
@@ -169,6 +193,7 @@ TOPICS = {
         weekly_blocks.audit_weekly_block_copies,
         scorecards.audit_report_shape,
         scorecards.reconcile_sheet_totals,
+        recount.recount_scorecard_formulas,
         pasted_copies.reconcile_sheet_with_source,
     ),
     "Streaming": (
