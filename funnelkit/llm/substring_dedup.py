@@ -35,13 +35,15 @@ _WIDEST_SYMBOL = 40
 _CUT_OUT = """inline(transform(array(data), bytes -> transform(wanted, piece -> struct(
     piece.start AS start, piece.key AS key, piece.load AS load,
     substring(bytes, piece.start - origin + 1, piece.length) AS data)))[0])"""
+_NOTED_PARTS = """inline(transform(array(data), bytes -> transform(spans, span -> struct(
+    span.start AS origin, substring(bytes, span.start + 1, span.end - span.start) AS data)))[0])"""
 _KEPT = """transform(array(data), bytes -> binary(array_join(zip_with(
     array_prepend(spans.end, 0L), array_append(spans.start, n_bytes),
     (opens, closes) -> string(substring(bytes, opens + 1, closes - opens))), '')))[0]"""
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19
+    docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 19, note_bytes: int | None = None
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -50,40 +52,65 @@ def remove_repeated_substrings(
     order, with an exclusive ``end``, and may cut a character in two. A null text is empty. Rows
     without an id are left out, and rows that share one count once.
 
+    With ``note_bytes``, the column ``noted`` has the spans that this smaller length would remove.
+    They stay in the text, and show the shared passages that are too short to go. Texts of any
+    length are searched whole, other columns are ignored, and an empty table gives no rows.
+
     A key with more than ``shard_bytes`` of different pieces has them cut again by longer anchors,
     until a piece is a single string. That bounds a task's memory and changes no result.
     """
-    if min_bytes < 1:
-        raise ValueError("a string has at least one byte")
+    if not 1 <= (min_bytes if note_bytes is None else note_bytes) <= min_bytes:
+        raise ValueError("a string has at least one byte, and a noted one is no longer than others")
     texts = texts_by_id(docs).selectExpr("doc_id", "binary(text) AS data")
-    sources, slack, found = texts.withColumn("origin", F.lit(0).cast("long")), min_bytes // 2, []
-    while True:
-        copies, contested = _compare_pieces(sources, min_bytes, anchor=min_bytes - slack)
-        fits = F.lit(slack == 0) | (F.col("load") <= shard_bytes)
-        found += [copies, stored(_repeats_in_shards(contested.where(fits), min_bytes, shard_bytes))]
-        sources = contested.where(~fits).selectExpr("doc_id", "start AS origin", "data")
-        if sources.isEmpty():
-            break
-        slack //= 17
+    sources = texts.withColumn("origin", F.lit(0).cast("long"))
+    found = _repeated_spans(sources, note_bytes or min_bytes, shard_bytes)
+    if note_bytes:
+        # A longer repeat lies within the shorter ones, so only those are searched again.
+        noted = stored(found)
+        long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= min_bytes)
+        wanted = noted.withColumn("spans", long_enough).where(F.size("spans") > 0)
+        sources = stored(texts.join(wanted, "doc_id").selectExpr("doc_id", _NOTED_PARTS))
+        removed = _repeated_spans(sources, min_bytes, shard_bytes)
+        found = noted.withColumnRenamed("spans", "noted").join(removed, "doc_id", "left")
     return (
-        texts.join(_merged(stack(found)), "doc_id", "left")
+        texts.join(found, "doc_id", "left")
         .withColumn("n_bytes", F.length("data").cast("long"))
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .selectExpr("doc_id", "n_bytes", "spans", f"{_KEPT} AS kept")
+        .withColumns({name: F.coalesce(name, F.array()) for name in found.columns[1:]})
+        .selectExpr("doc_id", "n_bytes", *found.columns[1:], f"{_KEPT} AS kept")
     )
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each document loses to repeated strings of 400 bytes, and digest the rest."""
-    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    """Count what each document loses to repeated strings of 400 bytes, and digest the rest.
+
+    Fifty words are often under 400 bytes, so ``n_repeated`` also counts the bytes in repeated
+    strings of 200, whether they go or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)"
+    return remove_repeated_substrings(docs, note_bytes=200).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        f"{covered.format('spans')} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"{covered.format('noted')} AS n_repeated",
     )
 
 
+def _repeated_spans(sources: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Per document that has any: the ``spans`` that repeated strings of ``window`` bytes cover."""
+    slack, found = window // 2, []
+    while True:
+        copies, contested = _compare_pieces(sources, window, anchor=window - slack)
+        fits = F.lit(slack == 0) | (F.col("load") <= shard_bytes)
+        found += [copies, stored(_repeats_in_shards(contested.where(fits), window, shard_bytes))]
+        sources = contested.where(~fits).selectExpr("doc_id", "start AS origin", "data")
+        if sources.isEmpty():
+            return _merged(stack(found))
+        slack //= 17
+
+
 def _pieces(sources: DataFrame, window: int, anchor: int) -> DataFrame:
     """Every piece's place, key and digest, without its bytes."""
     expose_package(sources.sparkSession)

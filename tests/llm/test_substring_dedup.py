@@ -70,15 +70,27 @@ def test_removed_bytes_equal_those_of_counting_all_windows(spark, min_bytes, sha
     assert found == brute_force.without_repeated_bytes(corpus, min_bytes)
 
 
+def test_shorter_repeats_are_noted_and_change_nothing(spark):
+    dice = Writer(1)
+    passages = [dice.prose(words) for words in (20, 35, 52, 70, 150)]
+    texts = [" ".join([dice.prose(5), *dice.sample(passages, 2), dice.prose(5)]) for _ in range(12)]
+    corpus = numbered([*texts, dice.prose(300), "ab" * 150, *ODD_TEXTS])
+    rows = remove_repeated_substrings(documents(spark, corpus), note_bytes=200).collect()
+    found = {row.doc_id: (row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in rows}
+    assert found == brute_force.without_repeated_bytes(corpus, 400)
+    shorter = brute_force.without_repeated_bytes(corpus, 200)
+    assert all(list(map(tuple, row.noted)) == shorter[row.doc_id][1] for row in rows)
+
+
 def test_four_hundred_shared_bytes_go_and_one_fewer_stay(spark, tmp_path):
     shared = Writer(0).randbytes(200).hex()
     rows = enumerate([f"<{shared}>", f"[{shared}]", f"({shared[1:]})"])
     report = deduplicated_substrings(spark, write_corpus(tmp_path, documents=rows))
     kept = [hashlib.sha256(text.encode()).hexdigest() for text in ("<>", "[]", f"({shared[1:]})")]
     assert sorted(map(tuple, report.collect())) == [
-        (0, 402, 400, 1, kept[0]),
-        (1, 402, 400, 1, kept[1]),
-        (2, 401, 0, 0, kept[2]),
+        (0, 402, 400, 1, kept[0], 400),
+        (1, 402, 400, 1, kept[1], 400),
+        (2, 401, 0, 0, kept[2], 399),
     ]
 
 
