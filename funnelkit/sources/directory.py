@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -46,19 +47,23 @@ def fetch_runs(entries: DataFrame) -> list[Run]:
 
 
 class RangeDirectory:
-    """A table with an entry for each run. Only the entries that a caller asks for are fetched."""
+    """A table with an entry for each run. Of a large one, only what is asked for is fetched."""
 
     def __init__(self, entries: DataFrame) -> None:
-        self.entries, self._schema, self._lows = entries, entries.schema, None
+        self.entries, self._schema = entries, entries.schema
         self._key_type = entries.schema["low"].dataType
         runs = fetch_runs(entries.limit(LOOKUP_ENTRIES + 1))
-        if len(runs) <= LOOKUP_ENTRIES:
-            self.entries, self._lows = self._table_of(runs), [run.low for run in runs]
+        self._runs = runs if len(runs) <= LOOKUP_ENTRIES else None
+
+    @property
+    def is_undivided(self) -> bool:
+        """Whether every key is known to fall in the first shard."""
+        return self._runs is not None and not any(run.low for run in self._runs)
 
     def with_shard(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add the ``low`` of the shard that each row's key falls in, null for the first shard."""
-        if self._lows is not None:
-            return rows.withColumn(name, self.low_among(self._lows, key))
+        if self._runs is not None:
+            return rows.withColumn(name, self.low_among((run.low for run in self._runs), key))
         probes = rows.withColumns({"_table": F.lit(0), "_key": key.cast(self._key_type)})
         lows = self.entries.select(F.lit(0).alias("_table"), "low")
         found = as_of_join(probes, lows, ["_table"], "_key", ["low"])
@@ -79,6 +84,9 @@ class RangeDirectory:
             lasts.append(max(last, *lasts[-1:], ()))
         if not firsts:
             return []
+        if self._runs is not None:
+            spanned = ((run, bisect_right(firsts, run.low)) for run in self._runs)
+            return [run for run, passed in spanned if passed and run.low <= lasts[passed - 1]]
         # A key of nulls sorts before every other, as the first shard's must.
         low = F.coalesce("low", self._keys([()])[0])
         span = cuts_passed(self._keys(firsts), len(firsts), low) - 1
@@ -86,10 +94,10 @@ class RangeDirectory:
 
     def changed(self, removed: Sequence[Run], added: Sequence[Run]) -> DataFrame:
         """The entries after a step."""
-        gone = self._table_of(removed).select("folder")
-        kept = self.entries.join(gone, "folder", "left_anti") if removed else self.entries
-        entries = self._table_of(added).unionByName(kept)
-        return entries.hint("rebalance") if self._lows is None else entries.coalesce(1)
+        if self._runs is not None:
+            return self._table_of([*set(self._runs) - set(removed), *added]).coalesce(1)
+        kept = self.entries.join(self._table_of(removed), "folder", "left_anti")
+        return self._table_of(added).unionByName(kept).hint("rebalance")
 
     def _keys(self, keys: Iterable[tuple]) -> Column:
         return constant([self._named(key) for key in keys], ArrayType(self._key_type))

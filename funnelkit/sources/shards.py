@@ -64,14 +64,16 @@ class ShardedTable:
 
     def shards_of(self, rows: DataFrame) -> list[Run]:
         """The runs of the shards that the keys of ``rows`` fall in."""
-        if not self._manifest["directory"]:
-            return []
+        if self._directory.is_undivided:
+            return self._directory.between([((), ())])
         placed = self._directory.with_shard(rows.select(self._key), F.struct(self._key), "_low")
         lows = [tuple(low or ()) for (low,) in placed.select("_low").distinct().collect()]
         return self._directory.between(zip(lows, lows))
 
     def shards_between(self, rows: DataFrame, first: Column, last: Column) -> list[Run]:
         """The runs of the shards that overlap any row's range of keys, given as two structs."""
+        if self._directory.is_undivided:
+            return self.shards_of(rows)
         spans = rows.select(first.alias("first"), last.alias("last"))
         for end in spans.columns:
             spans = self._directory.with_shard(spans, F.col(end), end)
