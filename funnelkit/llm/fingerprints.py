@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import constant
@@ -25,10 +25,12 @@ BITS = 64
 _LONGEST_WORD = 15
 # Three rounds of the default tables fix 56 bits, which leaves 256 fingerprints to a bucket.
 _MAX_TABLES = 10_000
+_BUCKET_SIZE = 256
 # A wide search fixes few bits per table, so dividing a bucket pays only from about this size on.
 _WIDE_BUCKET_SIZE = 8192
 _SHINGLE_WORDS = 5
 _PAIR = ["first", "second"]
+_BUCKET = ["table", "bucket"]
 
 _SORTED_TERMS = f"""sort_array(transform(
     filter(words, word -> word != ''),
@@ -104,14 +106,24 @@ class _Table(NamedTuple):
 
 
 def close_fingerprints(
-    prints: DataFrame, radius: int = 3, blocks: int = 6, bucket_size: int = 256
+    prints: DataFrame, radius: int = 3, blocks: int = 6, bucket_size: int = _BUCKET_SIZE
 ) -> DataFrame:
     """Every pair of different fingerprints within ``radius`` bits, once: ``first`` < ``second``.
 
     The bits are divided into ``blocks``, and such a pair agrees on all but ``radius`` of them.
     There is a table for each choice of agreeing blocks. A bucket of more than ``bucket_size``
-    fingerprints is divided in the same way on its remaining bits, so no pair is lost.
+    fingerprints is divided in the same way on its remaining bits, so no pair is lost. A cluster has
+    quadratically many pairs; to group a corpus, use :func:`fingerprint_classes`, which lists none.
     """
+    entries, tables = _small_buckets(prints, radius, blocks, bucket_size)
+    each_alone = entries.withColumns({"root": F.col("fingerprint"), "rests": F.lit(False)})
+    return _pairs_between_classes(each_alone, tables, radius)
+
+
+def _small_buckets(
+    prints: DataFrame, radius: int, blocks: int, bucket_size: int
+) -> tuple[DataFrame, list[_Table]]:
+    """The entries of buckets in which every close pair meets, and the finest tables used."""
     if not 0 <= radius < blocks:
         raise ValueError("there must be more blocks than the radius")
     crowded = prints.select("fingerprint", F.lit(0).alias("parent")).dropna().distinct()
@@ -121,10 +133,11 @@ def close_fingerprints(
         is_last = fan_out == 1 or len(tables) * fan_out > _MAX_TABLES
         is_small = F.lit(is_last) | (F.col("size") <= bucket_size)
         entries = _shared_buckets(crowded, tables, fan_out)
-        found.append(_pairs_in_buckets(entries.where(is_small), tables, radius))
+        # Shifted, so that no two rounds number a table alike.
+        found.append(entries.where(is_small).withColumn("table", F.col("table") + len(tables)))
         crowded = entries.where(~is_small).selectExpr("fingerprint", "table AS parent")
         if crowded.isEmpty():
-            return stack(found)
+            return stack(found), tables
         tables = [finer for table in tables for finer in table.refined(blocks, radius)]
 
 
@@ -135,26 +148,61 @@ def _shared_buckets(prints: DataFrame, tables: Sequence[_Table], fan_out: int) -
     entries = prints.select(
         "fingerprint", F.explode(F.sequence(first, first + fan_out - 1)).alias("table")
     ).withColumn("bucket", constant(masks, "array<long>")[table].bitwiseAND(F.col("fingerprint")))
-    entries, bucket = salted(entries, "fingerprint"), ["table", "bucket"]
-    sizes = entries.groupBy(bucket).agg(F.count("*").alias("size"), salts_seen())
-    shared = join_back(entries, sizes.where("size > 1"), bucket)
+    entries = salted(entries, "fingerprint")
+    sizes = entries.groupBy(_BUCKET).agg(F.count("*").alias("size"), salts_seen())
+    shared = join_back(entries, sizes.where("size > 1"), _BUCKET)
     return stored(shared.withColumn("skipped", constant(skipped, "array<array<long>>")[table]))
 
 
-def _pairs_in_buckets(entries: DataFrame, tables: Sequence[_Table], radius: int) -> DataFrame:
+def _pairs_between_classes(entries: DataFrame, tables: Sequence[_Table], radius: int) -> DataFrame:
+    """The close pairs with different ``root``. An entry that ``rests`` waits to be found."""
     # Spelt out per block, because a lambda would keep Spark from compiling the join.
     differs = [
-        f"(((first ^ second) & get(skipped, {block})) = 0) IS NOT TRUE"
+        f"(((own ^ fingerprint) & get(skipped, {block})) = 0) IS NOT TRUE"
         for block in range(max(len(table.skipped) for table in tables))
     ]
-    left = entries.selectExpr("table", "bucket", "skipped", "fingerprint AS first")
-    right = entries.selectExpr("table", "bucket", "fingerprint AS second")
+    seeking = entries.where("NOT rests").selectExpr(
+        *_BUCKET, "skipped", "fingerprint AS own", "root AS own_root"
+    )
     return (
-        left.join(right, ["table", "bucket"])
-        .where(f"bit_count(first ^ second) <= {radius}")
-        .where(" AND ".join(["first < second", *differs]))
-        .selectExpr("first", "second", "bit_count(first ^ second) AS distance")
+        seeking.join(entries.select(*_BUCKET, "fingerprint", "root", "rests"), _BUCKET)
+        .where(f"bit_count(own ^ fingerprint) <= {radius}")
+        .where(" AND ".join(["(rests OR own_root < root)", *differs]))
+        .selectExpr(
+            "least(own, fingerprint) AS first",
+            "greatest(own, fingerprint) AS second",
+            "bit_count(own ^ fingerprint) AS distance",
+        )
+    )
+
+
+def _contracted_search(
+    entries: DataFrame, tables: Sequence[_Table], links: DataFrame, radius: int
+) -> tuple[DataFrame, DataFrame]:
+    """The classes that ``links`` make, as one link per member, and the close pairs between them.
+
+    The largest class in each bucket rests, so its members are never compared with each other.
+    """
+    joined, bucket = connected_components(links), Window.partitionBy(_BUCKET)
+    classed = stored(
+        entries.join(joined.toDF("fingerprint", "root"), "fingerprint", "left")
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+        .withColumn("members", F.count("*").over(bucket.orderBy("root").rangeBetween(0, 0)))
+        .withColumn("rests", F.col("root") == F.max_by("root", "members").over(bucket))
     )
+    return joined.toDF(*_PAIR), _pairs_between_classes(classed, tables, radius).select(_PAIR)
+
+
+def _links(entries: DataFrame, tables: Sequence[_Table], radius: int) -> DataFrame:
+    """Few links that have the same components as all pairs within ``radius``.
+
+    Linking each entry to its neighbour in the bucket's order already joins a tight cluster into one
+    class, so the exact search that follows has only the cluster's fringe left to place.
+    """
+    previous = F.lag("fingerprint").over(Window.partitionBy(_BUCKET).orderBy("fingerprint"))
+    neighbours = entries.select(previous, "fingerprint").toDF(*_PAIR)
+    close = neighbours.where(f"bit_count(first ^ second) <= {radius}")
+    return stack(_contracted_search(entries, tables, close, radius))
 
 
 def fingerprint_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
@@ -164,7 +212,8 @@ def fingerprint_classes(prints: DataFrame, radius: int = 3, blocks: int = 6) ->
     repeatedly, so it should be a stored table. Rows without a fingerprint are left out. Many near
     copies lie beyond a radius that unrelated texts keep out of: see :func:`near_copy_classes`.
     """
-    return _classes(prints, close_fingerprints(prints, radius, blocks).select(_PAIR))
+    entries, tables = _small_buckets(prints, radius, blocks, _BUCKET_SIZE)
+    return _classes(prints, _links(entries, tables, radius))
 
 
 def near_copy_classes(
@@ -180,6 +229,9 @@ def near_copy_classes(
     linked if their texts' sets of five-word runs have a Jaccard similarity of ``threshold`` or
     more, so the wider search does not chain unrelated texts. About nine in ten such pairs lie
     within 8 bits. ``prints`` should be the stored :func:`fingerprint_documents` of ``docs``.
+
+    Only pairs that the sure links leave in different classes are compared on their texts. A null
+    text is empty, null ids are left out, repeated ids count once, and no rows give no rows.
     """
     if not 0 <= sure_radius <= radius:
         raise ValueError("the sure radius must lie between 0 and the radius")
@@ -190,17 +242,10 @@ def near_copy_classes(
         .agg(F.min("doc_id").alias("doc_id"))
         .drop("digest")
     )
-    pairs = stored(close_fingerprints(versions, radius, radius + 1, _WIDE_BUCKET_SIZE))
-    is_sure = F.col("distance") <= sure_radius
-    sure, doubtful = pairs.where(is_sure).select(_PAIR), pairs.where(~is_sure).select(_PAIR)
-    # One candidate each joins most of a cluster, whose other pairs then need no comparison.
-    leads = doubtful.groupBy("second").agg(F.min("first").alias("first"))
-    joined = connected_components(stack([sure, _confirmed(leads, versions, texts, threshold)]))
-    for side in _PAIR:
-        doubtful = doubtful.join(joined.toDF(side, f"{side}_root"), side, "left")
-    apart = doubtful.where("coalesce(first_root, first) != coalesce(second_root, second)")
-    links = stack([joined.toDF(*_PAIR), _confirmed(apart, versions, texts, threshold)])
-    return _classes(prints, links)
+    entries, tables = _small_buckets(versions, radius, radius + 1, _WIDE_BUCKET_SIZE)
+    sure = _links(entries, tables, sure_radius)
+    joined, doubtful = _contracted_search(entries, tables, sure, radius)
+    return _classes(prints, stack([joined, _confirmed(doubtful, versions, texts, threshold)]))
 
 
 def _confirmed(

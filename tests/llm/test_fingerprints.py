@@ -10,6 +10,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from funnelkit.llm import fingerprints
 from funnelkit.llm.fingerprints import (
     close_fingerprints,
     fingerprint_classes,
@@ -102,5 +103,20 @@ def test_distant_fingerprints_share_a_class_only_if_their_texts_are_alike(spark)
     assert found not in [brute_force.components(corpus, pairs) for pairs in (sure, wide)]
 
 
+def test_doubling_a_cluster_about_doubles_the_stored_rows(spark, monkeypatch):
+    def rows_stored_for(size: int) -> int:
+        dice, tables = random.Random(size), []
+        flips = (dice.sample(range(63), dice.choice([1, 2, 2])) for _ in range(size))
+        prints = {"doc_id": range(size), "fingerprint": [sum(1 << n for n in f) for f in flips]}
+        with monkeypatch.context() as patch:
+            patch.setattr(fingerprints, "stored", lambda r: tables.append(stored(r)) or tables[-1])
+            classes = fingerprint_classes(spark.createDataFrame(pa.table(prints)), 4, blocks=5)
+        assert classes.where("class_id = 0").count() == size
+        return sum(table.count() for table in tables)
+
+    monkeypatch.setattr(fingerprints, "_BUCKET_SIZE", 1000)
+    assert rows_stored_for(800) < 2.3 * rows_stored_for(400)
+
+
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_classes(fingerprint_documents(documents(spark, {}))).isEmpty()
