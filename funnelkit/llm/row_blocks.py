@@ -9,17 +9,18 @@ absent blocks) in between, so that both products keep every task busy and do no
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from funnelkit.functions.columns import constant
 from funnelkit.llm.runtime import stored
 from funnelkit.session import expose_package
 
@@ -39,7 +40,8 @@ class RowBlocks:
     def __init__(self, rows: DataFrame, column: str, centre: np.ndarray, block_rows: int) -> None:
         self._spark, self._block_rows, self._width = rows.sparkSession, block_rows, len(centre)
         expose_package(self._spark)
-        blocks = stored(_in_blocks(rows, column, centre, block_rows))
+        filled = _in_blocks(rows, column, centre, block_rows)
+        blocks = _stored_blocks(filled, block_rows, self._width)
         count, parts, longest = blocks.agg(F.count("*"), F.max("part"), F.max("number")).first()
         parts, longest = (parts or 0) + 1, (longest or 0) + 1
         self._blocks = blocks.withColumn("block", F.col("number") * parts + F.col("part"))
@@ -51,50 +53,67 @@ class RowBlocks:
         self._side = max(math.ceil(math.sqrt(tasks)), 1)
 
     def scatter(self) -> np.ndarray:
-        """The transpose times the matrix. Each cell of the grid sums its own share of the blocks."""
+        """The transpose times the matrix. Each cell of the grid sums its own share of blocks."""
         side, width = self._side, self._width
-        left = self._matrix(lambda block: (block, block // side % side), self._slots)
-        right = self._matrix(lambda block: (block, block % side), self._slots)
-        shares = left.transpose().multiply(right).blocks.map(lambda cell: cell[1].toArray())
-        return shares.treeAggregate(np.zeros((width, width)), operator.add, operator.add)
+        left = self._matrix("block", f"block div {side} % {side}", self._slots)
+        right = self._matrix("block", f"block % {side}", self._slots)
+        shares = _cells_of(left.transpose().multiply(right))
+        entries = shares.select(F.posexplode("values").alias("place", "share"))
+        sums = entries.groupBy("place").agg(F.sum("share").alias("total")).toArrow()
+        return sums.sort_by("place")["total"].to_numpy().reshape(width, width)
 
     def times(self, factor: np.ndarray) -> DataFrame:
         """The rows as they were given, with each centred vector multiplied by ``factor``."""
         side, (height, width) = self._side, factor.shape
-        folded = self._matrix(lambda block: divmod(block, side), -(-self._slots // side))
-        copies = self._spark.sparkContext.range(side, numSlices=side)
-        diagonal = copies.map(lambda panel: ((panel, panel), _dense(factor)))
-        cells = folded.multiply(BlockMatrix(diagonal, height, width, side * height, side * width))
-        products = self._spark.createDataFrame(
-            cells.blocks.map(
-                lambda cell: (cell[0][0] * side + cell[0][1], cell[1].toArray().ravel().tolist())
-            ),
-            "block long, product array<double>",
-            verifySchema=False,
-        )
-        vector = F.slice("product", F.col("place") * width + 1, width)
+        folded = self._matrix(f"block div {side}", f"block % {side}", -(-self._slots // side))
+        values = constant(factor.ravel().tolist(), "array<double>")
+        copies = _stored_blocks(self._spark.range(side).withColumn("values", values), height, width)
+        diagonal = _block_matrix(copies, "id", "id", factor.shape, (side, side))
+        products = _cells_of(folded.multiply(diagonal))
+        # A product lists its values column by column.
+        vector = f"transform(sequence(0, {width - 1}), c -> values[c * {self._block_rows} + place])"
         return (
             self._blocks.select("block", "members")
-            .join(products, "block")
-            .select("product", F.posexplode("members").alias("place", "row"))
-            .select(F.col("row").withField(self._column, vector).alias("row"))
+            .join(products.selectExpr(f"down * {side} + across AS block", "values"), "block")
+            .select("values", F.posexplode("members").alias("place", "row"))
+            .select(F.col("row").withField(self._column, F.expr(vector)).alias("row"))
             .select("row.*")
         )
 
-    def _matrix(self, cell_of: Callable[[int], tuple[int, int]], grid_rows: int) -> BlockMatrix:
-        height, width, tasks = self._block_rows, self._width, self._side**2
-        values = self._blocks.select("block", "values")
+    def _matrix(self, down: str, across: str, grid_rows: int) -> BlockMatrix:
+        blocks, tasks = self._blocks.select("block", "matrix"), self._side**2
         # A product has as many tasks as its larger factor has partitions.
-        if values.rdd.getNumPartitions() < tasks:
-            values = values.repartition(tasks, "block")
-        cells = values.rdd.map(
-            lambda row: (cell_of(row[0]), _dense(np.frombuffer(row[1]).reshape(height, width)))
-        )
-        return BlockMatrix(cells, height, width, grid_rows * height, self._side * width)
+        if blocks.rdd.getNumPartitions() < tasks:
+            blocks = blocks.repartition(tasks, "block")
+        shape = (self._block_rows, self._width)
+        return _block_matrix(blocks, down, across, shape, (grid_rows, self._side))
+
+
+def _stored_blocks(blocks: DataFrame, height: int, width: int) -> DataFrame:
+    """Store row-major ``values`` in MLlib's layout, so that they are read back as a ``matrix``."""
+    layout = MatrixUDT.sqlType().simpleString()
+    dense = F.expr(f"struct(1, {height}, {width}, null, null, values, true)").cast(layout)
+    rows = blocks.withColumn("matrix", dense).drop("values")
+    return stored(rows, StructType([*rows.schema[:-1], StructField("matrix", MatrixUDT())]))
+
+
+def _block_matrix(
+    blocks: DataFrame, down: str, across: str, shape: tuple[int, int], grid: tuple[int, int]
+) -> BlockMatrix:
+    """The blocks, each in the cell of the ``grid`` that two SQL expressions name.
+
+    This and :func:`_cells_of` hand MLlib the same tables that ``BlockMatrix`` builds from and for
+    its Python RDDs. Going through those would pickle and box every number on each pass.
+    """
+    cells = blocks.selectExpr(f"struct({down} AS down, {across} AS across)", "matrix")
+    size = (grid[0] * shape[0], grid[1] * shape[1])
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", cells, *shape, *size), *shape)
 
 
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(), isTransposed=True)
+def _cells_of(matrix: BlockMatrix) -> DataFrame:
+    cells = callMLlibFunc("getMatrixBlocks", matrix._java_matrix_wrapper._java_model)
+    placed = cells.toDF("cell", "matrix").select("cell.*", F.unwrap_udt("matrix")["values"])
+    return placed.toDF("down", "across", "values")
 
 
 def _in_blocks(rows: DataFrame, column: str, centre: np.ndarray, block_rows: int) -> DataFrame:
@@ -105,7 +124,7 @@ def _in_blocks(rows: DataFrame, column: str, centre: np.ndarray, block_rows: int
         F.col(column).cast("array<double>").alias("vector"),
         member,
     )
-    schema = StructType.fromDDL("part long, number long, values binary")
+    schema = StructType.fromDDL("part long, number long, values array<double>")
     schema.add("members", ArrayType(prepared.schema["member"].dataType))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +133,8 @@ def _in_blocks(rows: DataFrame, column: str, centre: np.ndarray, block_rows: int
             vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), len(centre))
             values[: len(batch)] = vectors - centre
             members = pa.ListArray.from_arrays([0, len(batch)], batch["member"])
-            fields = [[batch["part"][0].as_py()], [number], [values.tobytes()], members]
+            listed = pa.ListArray.from_arrays([0, values.size], values.ravel())
+            fields = [[batch["part"][0].as_py()], [number], listed, members]
             yield pa.record_batch(fields, schema.names)
 
     return prepared.mapInArrow(fill, schema)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from funnelkit.session import shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder and read them back.
 
     Unlike a checkpoint, this computes the rows once, lets later steps read single columns, and
@@ -26,4 +27,4 @@ def stored(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(read_as or rows.schema).parquet(folder)

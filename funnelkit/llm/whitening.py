@@ -22,7 +22,7 @@ from funnelkit.llm.row_blocks import RowBlocks
 from funnelkit.llm.runtime import stored
 
 VECTOR = "embedding"
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -105,10 +105,11 @@ def whitening_report(rows: DataFrame, components: int = 32) -> DataFrame:
     """
     usable = usable_vectors(rows.select("vec_id", VECTOR))
     count, sums = _by_dimension(usable, F.try_sum("entry"))
+    n = F.lit(count).cast("long")
     gaps = F.zip_with(
         VECTOR,
         constant(sums, "array<long>"),
-        lambda entry, total: F.try_subtract(F.try_multiply(entry.cast("long"), F.lit(count)), total),
+        lambda entry, total: F.try_subtract(F.try_multiply(entry.cast("long"), n), total),
     )
     deviation = F.aggregate(
         gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
@@ -118,7 +119,7 @@ def whitening_report(rows: DataFrame, components: int = 32) -> DataFrame:
     return whitened.select("*", F.posexplode(VECTOR).alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
-        F.lit(count).cast("long").alias("n"),
+        n.alias("n"),
         "deviation",
         "whitened",
         constant(fitted.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
