@@ -68,7 +68,7 @@ def contract(branches: list[Branch], is_whole: bool) -> tuple[list[Branch], list
     outer = -1 if is_whole else inf
     # Edge number i lies between the branches i - 1 and i.
     depths = [outer, *(_common_turns(a.path, b.path) for a, b in pairwise(branches)), outer]
-    # A component is a run of branches. Its two ends point at each other, and the first has its node.
+    # A component is a run of branches. Its ends point at each other, and the first has its node.
     other_end, nodes, settled = list(range(len(branches))), dict(enumerate(branches)), []
 
     def raised(node: Branch, depth: int) -> Branch:

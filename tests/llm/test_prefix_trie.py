@@ -86,7 +86,7 @@ def test_forests_are_merged_over_several_levels(spark):
     assert_rows(
         ends,
         [
-            (key, min(k for k, other in conversations.items() if other[: len(own)] == own), len(own))
+            (key, min(k for k, its in conversations.items() if its[: len(own)] == own), len(own))
             for key, own in conversations.items()
         ],
     )
