@@ -16,7 +16,7 @@ import numpy as np
 
 from funnelkit.llm.arrays import GOLDEN, Texts, mix, offsets_of, ranges, run_starts
 
-# A window is two strides long, and an item takes the longest that it holds in every alignment.
+# A window is two strides long, and an item takes the longest that any copy holds however aligned.
 # The walk's distortion is quadratic in the edits, so the longest items are met in several windows.
 STRIDES = (6, 12, 24, 48)
 SHORTEST_ITEM = 3 * STRIDES[0]
@@ -27,6 +27,8 @@ _SAMPLED_STEPS = 8
 _WINDOWS_PER_PASS = 1 << 13
 _TRIALS = 2000
 _MAX_WALKS = 200
+# An edit puts this many symbols in place of one: a deletion, a substitution or an insertion.
+_EDIT_MIXES = ((0,), (1,), (2,), (0, 1, 2))
 
 
 @dataclass(frozen=True)
@@ -107,13 +109,17 @@ class EditIndex:
     """Hash tables over items of one non-zero byte per character, by class of item size.
 
     Walks are added to a class until they find ``recall`` of trial copies that carry the full
-    ``edit_rate`` of random edits, with two standard errors to spare. Exact copies always collide.
+    ``edit_rate`` of random edits, with two standard errors to spare. That must hold for deletions,
+    substitutions and insertions alone, and for a mix of them. Exact copies always collide.
     Items under ``SHORTEST_ITEM`` characters fit no class, and are left to the caller.
     """
 
     def __init__(self, items: Texts, edit_rate: float, recall: float, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
-        classes = np.searchsorted(3 * np.array(STRIDES), np.diff(items.offsets), side="right")
+        lengths = np.diff(items.offsets)
+        shortest_copies = np.maximum(lengths - (edit_rate * lengths).astype(int), SHORTEST_ITEM)
+        classes = np.searchsorted(3 * np.array(STRIDES), shortest_copies, side="right")
+        classes[lengths < SHORTEST_ITEM] = 0
         self.tables = {
             stride: _enough_tables(items, chosen, stride, edit_rate, recall, rng)
             for number, stride in enumerate(STRIDES, 1)
@@ -162,11 +168,14 @@ def _enough_tables(
     recall: float,
     rng: np.random.Generator,
 ) -> list[_Tables]:
-    originals = np.resize(rng.permutation(chosen), _TRIALS)
-    copies = [_edited_copy(items, item, edit_rate, stride, rng) for item in originals]
+    originals = np.tile(np.resize(rng.permutation(chosen), _TRIALS), len(_EDIT_MIXES))
+    copies = [
+        _edited_copy(items, item, edit_rate, _EDIT_MIXES[trial // _TRIALS], stride, rng)
+        for trial, item in enumerate(originals)
+    ]
     allowed = _TRIALS * (1 - recall) - 2 * math.sqrt(_TRIALS * recall * (1 - recall))
-    tables, missed = [], np.arange(_TRIALS)
-    while len(missed) > max(allowed, 0):
+    tables, missed = [], np.arange(len(copies))
+    while np.bincount(missed // _TRIALS).max(initial=0) > max(allowed, 0):
         if len(tables) == _MAX_WALKS:
             raise ValueError(f"a recall of {recall} is out of reach at an edit rate of {edit_rate}")
         tables.append(_Tables.build(Walk.draw(2 * stride, rng), items, chosen, 2 * stride))
@@ -180,7 +189,12 @@ def _enough_tables(
 
 
 def _edited_copy(
-    items: Texts, item: int, edit_rate: float, stride: int, rng: np.random.Generator
+    items: Texts,
+    item: int,
+    edit_rate: float,
+    kinds: tuple[int, ...],
+    stride: int,
+    rng: np.random.Generator,
 ) -> np.ndarray:
     """The item with random edits, amid random symbols that make it a whole number of strides.
 
@@ -192,7 +206,7 @@ def _edited_copy(
     symbols = symbols.tolist()
     edits = int(edit_rate * len(symbols))
     places = np.sort(rng.choice(len(symbols), edits, replace=False))[::-1]
-    for place, kind, new in zip(places, rng.integers(0, 3, edits), rng.choice(items.data, edits)):
+    for place, kind, new in zip(places, rng.choice(kinds, edits), rng.choice(items.data, edits)):
         symbols[place : place + 1] = [new, symbols[place]][:kind]
     copy = rng.choice(items.data, (len(symbols) // stride + 4) * stride)
     start = stride + rng.integers(stride)

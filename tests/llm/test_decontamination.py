@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -44,6 +45,22 @@ def test_recall_reaches_its_target_at_the_most_edits_allowed():
             assert distance == brute_force.substring_distance(items[item], texts[row])
 
 
+@pytest.mark.parametrize("instead", ["", "x", "x{}"], ids=["deleted", "replaced", "inserted"])
+def test_recall_reaches_its_target_for_each_kind_of_edit_alone(instead):
+    dice, texts = Writer(6), []
+    items = [plain_words(dice, count) for count in [5, 8, 15, 20, 30, 60] * 8]
+    for item in items * 15:
+        inside = [at for at in range(1, len(item)) if " " not in item[at - 1 : at + 1]]
+        edited = set(dice.sample(inside, len(item) // 10))
+        copy = "".join(instead.format(c) if at in edited else c for at, c in enumerate(item))
+        texts.append(f"{plain_words(dice, dice.randint(1, 12))} {copy} end")
+    finder = decontamination.LeakFinder(pa.array(items), edit_rate=0.1, recall=0.9)
+    found = list(finder.find(pa.array(texts)))
+    assert sum(row % len(items) == item for row, item, _ in found) >= 0.9 * len(texts)
+    for row, item, distance in found[::60]:
+        assert distance == brute_force.substring_distance(items[item], texts[row])
+
+
 def test_a_text_is_judged_alike_whatever_texts_come_before_it():
     dice = Writer(3)
     items = [plain_words(dice, 25) for _ in range(20)]
