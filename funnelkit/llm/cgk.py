@@ -24,6 +24,7 @@ SHORTEST_ITEM = 3 * STRIDES[0]
 # The recall of an item of this many strides or more is tried on excerpts.
 _LONG_ITEM_STRIDES = 18
 _SAMPLED_STEPS = 8
+_FEWEST_STEPS = 20
 _WINDOWS_PER_PASS = 1 << 13
 _TRIALS = 2000
 _MAX_WALKS = 200
@@ -40,10 +41,13 @@ class Walk:
 
     @classmethod
     def draw(cls, window: int, rng: np.random.Generator) -> Walk:
-        """A walk that reads, on average, nearly all of a window."""
-        steps = 2 * window - math.isqrt(2 * window)
+        """A walk that reads, on average, at least up to where the next window starts.
+
+        A longer one would read the text a second time, and meet more edits before its last samples.
+        """
+        steps = max(window, _FEWEST_STEPS)
         strata = np.linspace(0, steps, _SAMPLED_STEPS + 1).astype(int)
-        samples = rng.integers(strata[:-1], strata[1:], (max(4, window // 6), _SAMPLED_STEPS))
+        samples = rng.integers(strata[:-1], strata[1:], (max(4, window // 12), _SAMPLED_STEPS))
         coins = rng.integers(0, 256, (steps, 2), np.uint8)
         return cls(coins | np.array([1, 0], np.uint8), samples)
 
