@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -70,14 +70,17 @@ class RowBlocks:
         copies = _stored_blocks(self._spark.range(side).withColumn("values", values), height, width)
         diagonal = _block_matrix(copies, "id", "id", factor.shape, (side, side))
         products = _cells_of(folded.multiply(diagonal))
-        # A product lists its values column by column.
-        vector = f"transform(sequence(0, {width - 1}), c -> values[c * {self._block_rows} + place])"
+
+        def multiplied(member: Column, place: Column) -> Column:
+            """A product lists its values column by column."""
+            columns, values = F.sequence(F.lit(0), F.lit(width - 1)), F.col("values")
+            vector = F.transform(columns, lambda column: values[column * self._block_rows + place])
+            return member.withField(self._column, vector)
+
         return (
             self._blocks.select("block", "members")
             .join(products.selectExpr(f"down * {side} + across AS block", "values"), "block")
-            .select("values", F.posexplode("members").alias("place", "row"))
-            .select(F.col("row").withField(self._column, F.expr(vector)).alias("row"))
-            .select("row.*")
+            .select(F.inline(F.transform("members", multiplied)))
         )
 
     def _matrix(self, down: str, across: str, grid_rows: int) -> BlockMatrix:
