@@ -244,7 +244,8 @@ def test_a_batch_costs_as_much_after_thirty_months_as_after_six(
         with monkeypatch.context() as patch:
             patch.setattr(ShardedTable, "read", noted)
             deliver(month_of_activity(months - 1, range(9, 11)))
-        written = [out_dir / file for file in data_files(out_dir) - before]
+        # The range directory, with its one entry per run, is bookkeeping and not counted.
+        written = [out_dir / f for f in data_files(out_dir) - before if "/directory-" not in f]
         return row_count(opened), row_count(written)
 
     # Shards are cut by size, so the last one may be fuller in one case than in the other.
@@ -260,10 +261,11 @@ def test_a_late_request_rewrites_only_its_own_tab(spark, store, empty_dir, tmp_p
         return follow_sheet_writes(spark, empty_dir, store.root, **options)
 
     places = store.path("live_workbooks/places")
-    deliver(*[(number, "abc"[number % 3]) for number in range(1, 31)])
+    deliver(*[(2 * number, "abc"[number % 3]) for number in range(1, 31)])
     before = data_files(places)
-    edits = deliver((0, "b"))
-    assert_rows(edits.where("write_id < 3").select("write_id", "row_no"), [(0, 1), (1, 2), (2, 1)])
+    edits = deliver((3, "b"))
+    early = edits.where("write_id <= 8").select("write_id", "row_no")
+    assert_rows(early, [(2, 1), (3, 2), (4, 1), (6, 1), (8, 3)])
     written = [f"{places}/{file}" for file in data_files(places) - before if "step" in file]
     assert {tab for file in written for tab in pq.read_table(file)["sheet"].to_pylist()} == {"b"}
 
