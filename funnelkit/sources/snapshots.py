@@ -113,7 +113,9 @@ class SnapshotTable(ShardedTable):
         own_runs = self._entries(*directories).where(F.col("folder").isin(self._written))
         used = {folder for (folder,) in own_runs.select("folder").collect()}
         used |= {*directories, self._manifest_name(f"{self._manifest['step']:010d}")}
+        needed_steps = {name.partition("/shard=")[0] for name in used if name}
         for name in self._written:
             if name not in used:
-                self._store.discard(name)
+                step = name.partition("/shard=")[0]
+                self._store.discard(name if step in needed_steps else step)
         self._written = [name for name in self._written if name in used]
