@@ -65,7 +65,8 @@ def test_a_billion_trials_stay_small_and_merge_exactly():
     whole = Distribution.binomial(10**9, 0.3)
     merged = Distribution.of_sum([Distribution.binomial(n * 10**8, 0.3) for n in (1, 2, 3, 4)])
     assert len(merged.masses) < 11 * math.sqrt(10**9)
-    (ends, inside), (merged_ends, merged_inside) = (d.quantiles([0.1, 0.5]) for d in (whole, merged))
+    ends, inside = whole.quantiles([0.1, 0.5])
+    merged_ends, merged_inside = merged.quantiles([0.1, 0.5])
     assert merged_ends == ends and ends[1] == 3 * 10**8
     assert merged_inside == pytest.approx(inside, abs=1e-9)
 
@@ -75,7 +76,7 @@ def test_a_landing_range_and_its_coverage(spark, store, tables_with):
     data_dir = tables_with(
         report_periods=[FOURTH_QUARTER],
         negotiations=[{**open_until, "grade": grade} for grade in ("A", "A", "?")],
-        deals=[{"setting_id": key, "source": "ads", "closed_at": "2026-09-26"} for key in (1, 1, 9)],
+        deals=[dict(setting_id=key, source="ads", closed_at="2026-09-26") for key in (1, 1, 9)],
     )
     ranges = landing_forecast_distribution(
         spark, data_dir, store.root, close_rates={"A": 0.5}, quantiles=[0.25, 0.75]
@@ -172,7 +173,7 @@ def test_the_pruned_search_equals_trying_every_segment(spark, monkeypatch):
     ranks = {key: 1 + sum(other < own for other in scores.values()) for key, own in scores.items()}
 
     tried, scored = [], lattice._scored
-    monkeypatch.setattr(lattice, "_scored", lambda *given: tried.append(scored(*given)) or tried[-1])
+    monkeypatch.setattr(lattice, "_scored", lambda *args: tried.append(scored(*args)) or tried[-1])
     found = lattice.lowest_segments(frame(spark, cells), ["key"], ["root"], names, top=3)
     expected = [(*key, rank) for key, rank in ranks.items() if rank <= 3]
     assert_rows(found.select("root", *names, "rank"), expected)

@@ -51,7 +51,7 @@ def test_a_callers_filters_spare_documents_each_on_its_own(spark, exports):
         cells.where("row_no > 10").count()
 
 
-@pytest.mark.parametrize("text", ["", "ads!", "ads!A0", "ads!a1", "ads!A1:", "'ads", "ads!A1:B2:C3"])
+@pytest.mark.parametrize("text", ["", "ads!", "ads!A0", "ads!a1", "ads!A1:", "'ads", "ads!A:B:C"])
 def test_a_malformed_range_is_refused(spark, exports, text):
     with pytest.raises(ValueError, match="A1 notation"):
         fetch_ranges(spark, exports, ranges=[text])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -102,8 +103,8 @@ def test_a_store_deletes_only_what_it_made_itself(spark, store):
 @pytest.mark.parametrize("stopped_in", ["write_note", "discard"])
 def test_a_stop_in_mid_upkeep_loses_nothing(spark, store, monkeypatch, stopped_in):
     def opened(on: Store) -> SnapshotTable:
-        schema = "id bigint, version int"
-        return SnapshotTable(on, "t", schema, ["id"], reduce=lambda rows: latest_version(rows, "id"))
+        highest = partial(latest_version, key="id")
+        return SnapshotTable(on, "t", "id bigint, version int", ["id"], reduce=highest)
 
     def check_kept() -> None:
         reader = opened(Store(spark, store.root))

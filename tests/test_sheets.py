@@ -210,7 +210,7 @@ def test_a_chain_of_ten_thousand_formulas_is_followed_to_its_end(spark, tables_w
         assert_rows(job(spark, data_dir).select("row_no", "col_no", "hops"), expected)
 
 
-def test_a_task_holds_only_its_zone_and_border_of_an_entangled_tab(spark, tables_with, monkeypatch):
+def test_an_entangled_tab_gives_a_task_only_its_zone_and_border(spark, tables_with, monkeypatch):
     rows, far, loads = range(1, 16_001), 2100, []
 
     def measured(given, task, with_sets, exits_only):
