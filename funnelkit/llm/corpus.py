@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.operators.joins import broadcast_if_small
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, such as documents, labels or conversations."""
@@ -36,6 +38,17 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
 
 
+def earlier_texts(texts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` as ``earlier`` has them, and whether the text has ``changed`` since.
+
+    ``texts`` has one row per id. Ids that only one of the tables has are left out.
+    """
+    digest = F.xxhash64("text")
+    now = broadcast_if_small(texts.select("doc_id", digest.alias("digest")))
+    changed = (digest != F.col("digest")).alias("changed")
+    return texts_by_id(earlier).join(now, "doc_id").select("doc_id", "text", changed)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import string
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import SLICE_BYTES, Texts, byte_per_character, select_bytes, slices
 from funnelkit.llm.cgk import SHORTEST_ITEM, STRIDES, EditIndex
-from funnelkit.llm.corpus import one_per_id, read_corpus_table, texts_by_id
-from funnelkit.llm.runtime import stored
+from funnelkit.llm.corpus import earlier_texts, one_per_id, read_corpus_table, texts_by_id
+from funnelkit.llm.runtime import folder_for_tasks, storage_of, stored
 from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import stack
 from funnelkit.session import expose_package
@@ -58,7 +61,8 @@ class LeakFinder:
     """Proposes places by hashing, and confirms each by its exact edit distance.
 
     ``parts`` gives for each item which of how many equal parts to index, by default the only one.
-    The whole item is confirmed in any case. Items too short for the index are sought exactly.
+    The whole item is confirmed in any case. An item too short for a window is cut into one piece
+    more than it may have edits, so that every copy is proposed by a piece that it holds exactly.
     """
 
     def __init__(
@@ -77,7 +81,8 @@ class LeakFinder:
         self._short = ahocorasick.Automaton()
         for number, item in enumerate(self._items):
             if 0 < len(item) < SHORTEST_ITEM:
-                self._short.add_word(item, [*self._short.get(item, ()), number])
+                for piece in _pieces(item, self._edits[number] + 1):
+                    self._short.add_word(piece, [*self._short.get(piece, ()), number])
         self._short.make_automaton()
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
@@ -90,22 +95,22 @@ class LeakFinder:
             places = middles - characters.offsets[rows]
             for row, item, place in zip(rows.tolist(), items.tolist(), places.tolist()):
                 proposed[row][item].add(place)
+        if len(self._short):
+            for row, text in enumerate(strings.to_pylist()):
+                for item, place in self._short_items_in(text):
+                    proposed[row][item].add(place)
         for row, by_item in proposed.items():
             text = strings[row].as_py()
             for item, places in by_item.items():
                 if distances := list(self._distances(item, text, sorted(places))):
                     yield row, item, min(distances)
-        if len(self._short):
-            for row, text in enumerate(strings.to_pylist()):
-                yield from ((row, item, 0) for item in self._short_items_in(text))
 
-    def _short_items_in(self, text: str) -> set[int]:
-        found = set()
+    def _short_items_in(self, text: str) -> Iterator[tuple[int, int]]:
         for last, numbers in self._short.iter(text):
-            start = last + 1 - len(self._items[numbers[0]])
-            if not (_splits_word(text, start) or _splits_word(text, last + 1)):
-                found.update(numbers)
-        return found
+            for number in numbers:
+                ends = (last + 1 - len(self._items[number]), last + 1)
+                if self._edits[number] or not any(_splits_word(text, end) for end in ends):
+                    yield number, last
 
     def _distances(self, number: int, text: str, places: list[int]) -> Iterator[int]:
         item, edits = self._items[number], self._edits[number]
@@ -123,6 +128,10 @@ class LeakFinder:
                     yield distance
 
 
+def _pieces(item: str, count: int) -> set[str]:
+    return {item[len(item) * n // count : len(item) * (n + 1) // count] for n in range(count)}
+
+
 def _part_of(item: str, part: int, n_parts: int) -> str:
     """Parts overlap so far that each window lies in one, and all take the item's window size."""
     overlap = 3 * STRIDES[-1]
@@ -153,69 +162,103 @@ def find_leaks(
     edit_rate: float = 0.1,
     recall: float = 0.9,
     block_chars: int = 200_000,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and edit ``distance`` for each benchmark item that a document holds.
 
     Texts are compared without case, ASCII punctuation and extra spacing. An item leaks if a
     substring of the document is within ``edit_rate`` edits per character of it. Exact copies are
     always found, and those with the most edits allowed with a probability of about ``recall`` or
-    more; nothing further away is reported. An item under 18 characters leaks only as an exact copy
-    of whole words, and a null or empty one never. Documents without an id are left out, and
-    repeated ids count once. Equal texts get equal answers, however the documents are ordered or
-    partitioned.
-
-    The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters. Each block
-    takes one pass over the documents, which are never shuffled. A longer item is spread over
-    several blocks in overlapping parts.
+    more; nothing further away is reported. An item under 18 characters is never missed, but if it
+    is too short for even one edit, it leaks only as whole words. A null or empty one never leaks.
+    Documents without an id are left out, and repeated ids count once. Equal texts get equal
+    answers, however the documents are ordered or partitioned.
+
+    Texts of any length are searched whole, an empty table on either side gives no rows, and other
+    columns are ignored. With ``earlier``, the same documents before some cleaning, a document also
+    counts as holding what its earlier text held.
+
+    The executors index the benchmark in blocks of about ``block_chars`` characters, a longer item
+    in overlapping parts. The documents are then scanned once and never shuffled: each batch meets
+    the blocks one after another, so a task's memory does not grow with the benchmark.
     """
     if not (0 <= edit_rate < 1 and 0 < recall < 1):
         raise ValueError("the edit rate and the recall must lie between 0 and 1")
     expose_package(docs.sparkSession)
+    files = _index_blocks(benchmark, edit_rate, recall, block_chars)
     texts = texts_by_id(docs)
+    if earlier is not None:
+        texts = stack([texts, earlier_texts(texts, earlier).where("changed").drop("changed")])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=1)(_load_block)
+        for batch in batches:
+            for file in files:
+                yield from _leaks_in(batch, *load(file))
+
+    found = stored(texts.mapInArrow(search, "doc_id long, item_id long, distance long"))
+    return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+
+
+def _index_blocks(
+    benchmark: DataFrame, edit_rate: float, recall: float, block_chars: int
+) -> list[str]:
+    """Index each block in a task, and name the files in the shared folder that hold them.
+
+    Every attempt writes a file of its own, so one that a lost executor left unfinished is not read.
+    """
+    folder = f"{folder_for_tasks(benchmark.sparkSession)}/edit-index-{uuid.uuid4().hex}"
     items = benchmark.selectExpr("bigint(item_id)", "text").where("text IS NOT NULL").distinct()
     n_blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     items = items.withColumn("n_parts", F.expr(f"1 + length(text) div {block_chars}"))
     items = items.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
-    block = (F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) + F.col("part")) % n_blocks
-    found = [
-        _leaks_of_block(texts, items.where(block == number).toArrow(), edit_rate, recall)
-        for number in range(n_blocks)
-    ]
-    return stack(found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
+    number = (F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) + F.col("part")) % n_blocks
 
+    def index(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("text", "part", "item_id")])
+        parts = list(zip(block["part"].to_pylist(), block["n_parts"].to_pylist()))
+        finder = LeakFinder(block["text"].combine_chunks(), edit_rate, recall, parts)
+        (storage, path), name = storage_of(folder), uuid.uuid4().hex
+        storage.create_dir(path)
+        with storage.open_output_stream(f"{path}/{name}") as stream:
+            pickle.dump((finder, block["item_id"].combine_chunks()), stream)
+        return pa.table({"file": [f"{folder}/{name}"]})
 
-def _leaks_of_block(
-    texts: DataFrame, items: pa.Table, edit_rate: float, recall: float
-) -> DataFrame:
-    items = items.sort_by("text")
-    item_ids = items["item_id"].combine_chunks()
-    parts = list(zip(items["part"].to_pylist(), items["n_parts"].to_pylist()))
-    finder = texts.sparkSession.sparkContext.broadcast(
-        LeakFinder(items["text"].combine_chunks(), edit_rate, recall, parts)
-    )
+    blocks = items.withColumn("block", number).repartition(n_blocks, "block").groupBy("block")
+    return [row.file for row in blocks.applyInArrow(index, "file string").collect()]
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], 4 * SLICE_BYTES):
-                leaks = np.array(list(finder.value.find(batch["text"][part])), np.int64)
-                rows, numbers, distances = leaks.reshape(-1, 3).T
-                columns = [batch["doc_id"][part].take(rows), item_ids.take(numbers), distances]
-                yield pa.record_batch(columns, ["doc_id", "item_id", "distance"])
 
-    leaks = stored(texts.mapInArrow(search, "doc_id long, item_id long, distance long"))
-    finder.unpersist()
-    return leaks
+def _load_block(file: str) -> tuple[LeakFinder, pa.Array]:
+    storage, path = storage_of(file)
+    with storage.open_input_stream(path) as stream:
+        return pickle.load(stream)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The documents without a leak, with all their columns; options go to :func:`find_leaks`."""
+def _leaks_in(
+    batch: pa.RecordBatch, finder: LeakFinder, item_ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    for part in slices(batch["text"], 4 * SLICE_BYTES):
+        leaks = np.array(list(finder.find(batch["text"][part])), np.int64)
+        rows, numbers, distances = leaks.reshape(-1, 3).T
+        columns = [batch["doc_id"][part].take(rows), item_ids.take(numbers), distances]
+        yield pa.record_batch(columns, ["doc_id", "item_id", "distance"])
+
+
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, earlier: DataFrame | None = None, **options: float
+) -> DataFrame:
+    """The documents without a leak, with all their columns; see :func:`find_leaks`."""
     docs = one_per_id(docs)
-    leaking = broadcast_if_small(find_leaks(docs, benchmark, **options).select("doc_id"))
+    leaks = find_leaks(docs, benchmark, earlier=earlier, **options)
+    leaking = broadcast_if_small(leaks.select("doc_id"))
     return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "left_anti")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds benchmark items, how many, and the closest one."""
+    """Say of every document whether it holds benchmark items, how many, and the closest one.
+
+    Of equally close items, the one with the smallest id is named, and a null id before all others.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     leaks = (
         find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelkit.session import shared_folder
@@ -28,3 +30,19 @@ def stored(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(read_as or rows.schema).parquet(folder)
+
+
+def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system of a location as Spark names it, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def folder_for_tasks(spark: SparkSession) -> str:
+    """The shared folder, for tasks that open files in it themselves. Fails now if they cannot."""
+    folder = shared_folder(spark)
+    try:
+        storage_of(folder)
+    except (OSError, pa.ArrowException) as error:
+        advice = "set spark.checkpoint.dir to an absolute path or a storage that PyArrow opens"
+        raise RuntimeError(f"tasks cannot keep files in {folder}; {advice}") from error
+    return folder

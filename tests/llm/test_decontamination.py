@@ -97,6 +97,20 @@ def test_short_items_are_found_as_whole_words():
     assert sorted(finder.find(pa.array(texts))) == expected
 
 
+def test_short_items_get_the_edit_that_they_are_owed():
+    dice = Writer(9)
+    items = [plain_words(dice, 9).replace(" ", "")[:size] for size in range(10, 18)]
+    texts = [f"so {with_typos(dice, item, edits)} on" for item in items * 5 for edits in (0, 1, 2)]
+    expected = [
+        (row, number, distance)
+        for row, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (distance := brute_force.substring_distance(item, text)) <= 1
+    ]
+    finder = decontamination.LeakFinder(pa.array(items), edit_rate=0.1, recall=0.9)
+    assert sorted(finder.find(pa.array(texts))) == expected
+
+
 def test_an_item_longer_than_a_block_is_confirmed_whole(spark):
     item = plain_words(Writer(5), 200)
     docs = documents(spark, {1: item, 2: "0" * 50 + item[50:], 3: item[:800]})
@@ -129,6 +143,45 @@ def test_only_documents_within_the_edit_rate_are_reported_and_removed(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [*odd, *clean]
 
 
+def test_ten_blocks_are_indexed_by_tasks_and_searched_in_one_scan(spark, monkeypatch):
+    dice = Writer(7)
+    items = [plain_words(dice, 10) for _ in range(20)]
+    texts = {n: f"{plain_words(dice, 5)} {with_typos(dice, items[n], n % 2)}" for n in range(12)}
+    distances = {
+        (doc_id, item_id, brute_force.substring_distance(item, text))
+        for doc_id, text in texts.items()
+        for item_id, item in enumerate(items)
+    }
+    scans, store = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda rows: scans.append(rows) or store(rows))
+    # Tasks import the module afresh, so only they can still build an index.
+    monkeypatch.setattr(decontamination, "EditIndex", None)
+    leaks = decontamination.find_leaks(
+        documents(spark, texts),
+        frame(spark, "benchmark", list(enumerate(items))),
+        block_chars=sum(map(len, items)) // 9,
+    )
+    expected = {leak for leak in distances if leak[2] <= len(items[leak[1]]) // 10}
+    assert set(map(tuple, leaks.collect())) == expected and len(expected) == len(texts)
+    assert len(scans) == 1
+
+
+def test_an_item_counts_in_the_present_or_the_earlier_text(spark):
+    item = plain_words(Writer(8), 10)
+    docs = documents(spark, {1: item, 2: None, 3: "clean", 4: item})
+    earlier = documents(spark, {1: "clean", 2: item, 3: "clean too", 5: item})
+    benchmark = frame(spark, "benchmark", [(7, item)])
+    leaks = decontamination.find_leaks(docs, benchmark, earlier=earlier)
+    assert sorted(map(tuple, leaks.collect())) == [(1, 7, 0), (2, 7, 0), (4, 7, 0)]
+
+
+def test_the_smallest_id_is_named_among_equally_close_items(spark, tmp_path):
+    items = [(9, "red fox"), (4, "grey owl")]
+    data_dir = write_corpus(tmp_path, documents=[(1, "red fox, grey owl")], benchmark=items)
+    report = decontamination.contamination_report(spark, data_dir)
+    assert list(map(tuple, report.collect())) == [(1, True, 2, 4, 0)]
+
+
 def test_the_report_flags_exactly_the_sample_documents_with_an_item(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     items = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
