@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import zero_if_null
 from funnelkit.llm.components import connected_components
-from funnelkit.llm.corpus import one_per_id, read_corpus_table, texts_by_id
+from funnelkit.llm.corpus import earlier_texts, one_per_id, read_corpus_table, texts_by_id
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.shingle_sets import shingle_sets
 from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
@@ -29,6 +29,7 @@ def jaccard_components(
     words, it is the one run of all. Two documents link when their Jaccard similarity is at least
     ``threshold``, and a component is named after its smallest id. A null text, or one without
     words, links with nothing. Rows without an id are left out, and rows that share one count once.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
 
     Sets of one size that differ only in shingles that no other has, such as copies or the pages of
     one template, are joined as a single point. See :mod:`funnelkit.llm.voronoi` for the join and
@@ -69,11 +70,25 @@ def jaccard_components(
     )
 
 
-def keep_one_per_component(docs: DataFrame, threshold: float = 0.75, words: int = 5) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all its columns."""
+def keep_one_per_component(
+    docs: DataFrame, threshold: float = 0.75, words: int = 5, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates, with all its columns.
+
+    With ``earlier``, the same documents before some cleaning, two also link if their earlier texts
+    do. Documents that only ``earlier`` has take no part, so every group keeps one of ``docs``.
+    """
     docs = one_per_id(docs)
-    later = jaccard_components(docs, threshold, words).where("doc_id != component_id")
-    unwanted = broadcast_if_small(stored(later.select("doc_id")))
+
+    def links(texts: DataFrame) -> DataFrame:
+        grouped = jaccard_components(texts, threshold, words)
+        return stored(grouped.where("doc_id != component_id").select("doc_id", "component_id"))
+
+    later = links(docs)
+    if earlier is not None:
+        both = connected_components(stack([later, links(earlier_texts(docs, earlier))]))
+        later = both.where("node != component").withColumnRenamed("node", "doc_id")
+    unwanted = broadcast_if_small(later.select("doc_id"))
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
 
 

@@ -4,7 +4,12 @@ Every point is at *home* in the region of its nearest pivot. If two points lie w
 each other, the triangle inequality puts each at most two radii further from the other's pivot than
 from its own. Points in that window *visit* the other region, so the pair meets there (Jacox and
 Samet, 2008; Silva and Reed, 2012). Spark splits the regions that are too large for a task, and the
-task splits them further.
+task splits them further. A pivot is measured against its whole region, which settles its own links,
+so the recursion ends when a region has no pair left.
+
+Pivots cannot divide one tight cluster. Its *core*, the points within half the radius of its centre,
+all link by the triangle inequality and are only counted. Pairs with a point of the *fringe* are
+dealt into tiles, each of which is joined like a region.
 
 A point's ``visits`` has a bit for every level at which it is a visitor. Two visitors are never
 compared, and points visit only regions numbered below their own, so each pair is seen once.
@@ -12,6 +17,7 @@ compared, and points visit only regions numbered below their own, so each pair i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.arrays import mix, offsets_of, ranges, run_starts
@@ -30,12 +36,14 @@ from funnelkit.session import expose_package
 
 PIVOTS = 16
 _SAMPLE = 4 * PIVOTS
-_SMALLEST_SPLIT = 2 * PIVOTS
+# Placing a point in one more region costs about as much as this many comparisons.
+_VISIT_COST = 32
 _ATOMS_PER_POINT = 512
 _MATRIX_CELLS = 1 << 20
 # The bits of ``visits``: levels split by Spark, the two sides of a tile, levels split by a task.
 _SPARK_LEVELS = 16
 _TASK_LEVELS = range(_SPARK_LEVELS + 2, 63)
+_MEMBER = ["region", "point", "copies", "size", "atoms", "visits"]
 
 
 @dataclass(frozen=True)
@@ -62,6 +70,14 @@ class Points:
         held = ranges(self.offsets[rows], counts)
         return Points(self.sizes[rows], self.atoms[held], self.weights[held], offsets_of(counts))
 
+    def centre(self) -> Points:
+        """The one set of the atoms that most of the points have."""
+        atoms, firsts, holders = np.unique(self.atoms, return_index=True, return_counts=True)
+        is_common = (2 * holders > len(self)) | (holders == holders.max())
+        weights = self.weights[firsts[is_common]]
+        size = weights.sum(keepdims=True)
+        return Points(size, atoms[is_common], weights, offsets_of([len(weights)]))
+
     def overlaps(self, others: Points) -> tuple[np.ndarray, np.ndarray]:
         """The exact sizes of every pair's intersection and union."""
         known = np.sort(self.atoms)
@@ -90,17 +106,28 @@ def voronoi_regions(points: Points, pivots: Points, radius: float) -> tuple[np.n
     window. A pivot therefore claims only points within its *reach*, and the last region, which has
     no pivot, takes the rest.
     """
-    shared, either = pivots.overlaps(points)
+    return _regions(*pivots.overlaps(points), radius)
+
+
+def _regions(
+    shared: np.ndarray, either: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
+    n_pivots, n_points = shared.shape
     reach = (1 - radius) * 2 / 3
-    distances = np.column_stack([1 - (shared / either).T, np.full(len(points), reach)])
+    distances = np.column_stack([1 - (shared / either).T, np.full(n_points, reach)])
     homes = distances.argmin(axis=1)
     windows = np.minimum(distances.min(axis=1) + 2 * radius, reach + radius) + 1e-9
-    return homes, (distances <= windows[:, None]) & (np.arange(len(pivots) + 1) <= homes[:, None])
+    return homes, (distances <= windows[:, None]) & (np.arange(n_pivots + 1) <= homes[:, None])
+
 
+def _are_close(shared: np.ndarray, either: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return shared * threshold.denominator >= either * threshold.numerator
 
-def _saves_work(belongs: np.ndarray) -> bool:
+
+def _saves_work(belongs: np.ndarray, visit_cost: int = 0) -> bool:
     """Whether the regions hold clearly fewer pairs. In one tight cluster, they hold more."""
-    return np.square(belongs.sum(axis=0)).sum() < 0.9 * len(belongs) ** 2
+    sizes, n_points = belongs.sum(axis=0), len(belongs)
+    return np.square(sizes).sum() + visit_cost * (sizes.sum() - n_points) < 0.9 * n_points**2
 
 
 def join_regions(members: DataFrame, threshold: Fraction, capacity: int = 4096) -> DataFrame:
@@ -111,58 +138,76 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int = 4096)
     whose ``root`` values connect it to them. A task holds about ``capacity`` points at most.
     """
     expose_package(members.sparkSession)
-    members = members.withColumns({"visits": F.lit(0).cast("long"), "is_tile": F.lit(False)})
-    fits = F.col("is_tile") | (F.col("load") <= capacity)
+    no_core = F.lit(None).cast("boolean")
+    members = members.withColumns({"visits": F.lit(0).cast("long"), "in_core": no_core})
+    is_tight = F.col("in_core").isNotNull()
+    is_leaf = is_tight | (F.col("load") <= capacity)
     leaves = []
     for level in count():
-        members = stored(_with_loads(members))
-        leaves.append(members.where(fits))
-        if members.where(~fits).isEmpty():
+        members = stored(_with_totals(members, F.sum(_load()).alias("load")))
+        leaves.append(members.where(is_leaf))
+        if members.where(~is_leaf).isEmpty():
             break
-        members = _split(members.where(~fits), level, float(1 - threshold), capacity)
+        members = _split(members.where(~is_leaf), level, threshold, capacity)
 
     def join_leaf(region: pa.Table) -> pa.Table:
         return _links_in_region(region.sort_by("point"), threshold)
 
-    by_region = stack(leaves).groupBy("region")
-    return by_region.applyInArrow(join_leaf, "point long, root long, links long")
+    def joined(*regions: DataFrame) -> DataFrame:
+        by_region = stack(rows.select(_MEMBER) for rows in regions).groupBy("region")
+        return by_region.applyInArrow(join_leaf, "point long, root long, links long")
+
+    if level == 0:
+        return joined(members)
+    cores, tiles = _cores_and_tiles(stack(leaves).where(is_tight), capacity)
+    return stack([joined(stack(leaves).where(~is_tight), tiles), cores])
+
 
+def _load() -> Column:
+    return F.ceil(F.size("atoms") / _ATOMS_PER_POINT)
 
-def _with_loads(members: DataFrame) -> DataFrame:
+
+def _with_totals(members: DataFrame, *totals: Column) -> DataFrame:
     spread = salted(members, "point")
-    load = F.sum(F.ceil(F.size("atoms") / _ATOMS_PER_POINT)).alias("load")
-    return join_back(spread, spread.groupBy("region").agg(load, salts_seen()), ["region"])
+    return join_back(spread, spread.groupBy("region").agg(*totals, salts_seen()), ["region"])
+
 
+def _split(members: DataFrame, level: int, threshold: Fraction, capacity: int) -> DataFrame:
+    """Send each point to its Voronoi regions.
 
-def _split(members: DataFrame, level: int, radius: float, capacity: int) -> DataFrame:
-    """Send each point to its Voronoi regions, or to tiles where a sample shows that they fail."""
-    blocks = F.ceil(F.col("load") / capacity)
+    Where a sample shows that they fail, the region stays whole and ``in_core`` is set instead.
+    """
+    blocks, radius = F.ceil(F.col("load") / capacity), float(1 - threshold)
     draw = F.xxhash64("point", F.lit(level))
     sample = (
         members.groupBy("region", "load", F.pmod(draw, F.lit(_SAMPLE)).alias("slot"))
-        .agg(F.min_by(F.struct("size", "atoms"), draw).alias("drawn"))
+        .agg(F.min_by(F.struct("size", "atoms", "visits"), draw).alias("drawn"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("region", "block", "slot", "drawn.*")
     )
 
     def route(rows: pa.Table) -> pa.Table:
-        drawn = Points.of(rows.filter(rows["slot"].is_valid()).sort_by("slot"))
+        sampled = rows.filter(rows["slot"].is_valid()).sort_by("slot")
         block = rows.filter(rows["slot"].is_null())
+        drawn, points = Points.of(sampled), Points.of(block)
         chosen, others = np.split(np.arange(len(drawn)), [-(-len(drawn) * PIVOTS // _SAMPLE)])
-        trial = voronoi_regions(drawn[others], drawn[chosen], radius)[1]
-        is_tile = level == _SPARK_LEVELS or not _saves_work(trial)
-        if is_tile:
-            bands = -(-2 * block["load"][0].as_py() // capacity)
-            sent, children, bits = _tiles(block["point"].to_numpy(), bands)
+        pivots = _unlinked(drawn[chosen], threshold)
+        if level < _SPARK_LEVELS and _saves_work(voronoi_regions(drawn[others], pivots, radius)[1]):
+            homes, belongs = voronoi_regions(points, pivots, radius)
+            in_core = pa.nulls(len(block), pa.bool_())
         else:
-            homes, belongs = voronoi_regions(Points.of(block), drawn[chosen], radius)
-            sent, children = np.nonzero(belongs)
-            bits = (children != homes[sent]).astype(np.int64) << level
+            homes, belongs = np.zeros(len(block), np.int64), np.ones((len(block), 1), bool)
+            # With equal visits, either all of the core's pairs are this region's or none is.
+            kinds, uses = np.unique(sampled["visits"].to_numpy(), return_counts=True)
+            is_central = _are_close(*drawn.centre().overlaps(points), (1 + threshold) / 2)[0]
+            in_core = pa.array(is_central & (block["visits"].to_numpy() == kinds[uses.argmax()]))
+        sent, children = np.nonzero(belongs)
+        bits = (children != homes[sent]).astype(np.int64) << level
         routes = pa.ListArray.from_arrays(
-            offsets_of(np.bincount(sent, minlength=len(block))).astype(np.int32),
+            offsets_of(belongs.sum(axis=1)).astype(np.int32),
             pa.StructArray.from_arrays([children, bits], ["child", "bit"]),
         )
-        routed = block.select(kept).append_column("is_tile", pa.repeat(bool(is_tile), len(block)))
+        routed = block.select(_MEMBER).append_column("in_core", in_core)
         return routed.append_column("routes", routes)
 
     def route_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,25 +215,58 @@ def _split(members: DataFrame, level: int, radius: float, capacity: int) -> Data
         if rows["slot"].null_count:
             yield from route(rows).to_batches()
 
-    kept = ["region", "point", "copies", "size", "atoms", "visits"]
     no_routes = F.lit(None).cast("array<struct<child:long,bit:long>>").alias("routes")
     return (
         stack([members.withColumn("block", F.pmod(F.xxhash64("point"), blocks)), sample])
         .groupBy("region", "block")
-        .applyInArrow(route_block, members.select(*kept, "is_tile", no_routes).schema)
-        .select(*kept, "is_tile", F.inline("routes"))
+        .applyInArrow(route_block, members.select(*_MEMBER, "in_core", no_routes).schema)
+        .select(*_MEMBER, "in_core", F.inline("routes"))
         .withColumn("region", F.concat_ws("/", "region", "child"))
         .withColumn("visits", F.expr("visits | bit"))
         .drop("child", "bit")
     )
 
 
-def _tiles(ids: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal points into bands. The tile of two bands compares the one with the other."""
-    sent, other = np.divmod(np.arange(len(ids) * bands), bands)
-    own = (mix(ids) % bands).astype(np.int64)[sent]
-    sides = np.select([own < other, own > other], [1, 2], 0)
-    return sent, np.minimum(own, other) * bands + np.maximum(own, other), sides << _SPARK_LEVELS
+def _unlinked(pivots: Points, threshold: Fraction) -> Points:
+    """The pivots that link with no earlier one. Two in a tight cluster would cut its core apart."""
+    is_close = _are_close(*pivots.overlaps(pivots), threshold)
+    return pivots[np.flatnonzero(~np.tril(is_close, -1).any(axis=1))]
+
+
+def _cores_and_tiles(clusters: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The links within each cluster's core, and tiles that hold all its other pairs.
+
+    The fringe and the core are dealt into bands of their own, numbered in that order. The tile of
+    two bands compares the one with the other, and two bands of the core have no tile.
+    """
+    in_core, fringe_bands, core_bands = map(F.col, ("in_core", "fringe_bands", "core_bands"))
+
+    def bands(chosen: Column) -> Column:
+        return F.ceil(2 * F.sum(F.when(chosen, _load()).otherwise(0)) / capacity)
+
+    counted = stored(
+        _with_totals(
+            clusters.select(*_MEMBER, "in_core"),
+            bands(~in_core).alias("fringe_bands"),
+            bands(in_core).alias("core_bands"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("point"))).alias("root"),
+        )
+    )
+    cores = counted.where("in_core AND visits = 0 AND core_copies > copies")
+    draw, other = F.xxhash64("point"), F.col("other")
+    core_band = fringe_bands + F.pmod(draw, core_bands)
+    own = F.when(in_core, core_band).otherwise(F.pmod(draw, fringe_bands))
+    partners = F.when(in_core, fringe_bands).otherwise(fringe_bands + core_bands)
+    side = F.when(own < other, 1).when(own > other, 2).otherwise(0)
+    tile = F.concat_ws("/", "region", F.least(own, other), F.greatest(own, other))
+    visits = F.col("visits").bitwiseOR(F.shiftleft(side, _SPARK_LEVELS))
+    tiles = (
+        counted.where(fringe_bands > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"region": tile, "visits": visits})
+    )
+    return cores.selectExpr("point", "root", "core_copies - copies AS links"), tiles
 
 
 def _links_in_region(region: pa.Table, threshold: Fraction) -> pa.Table:
@@ -204,25 +282,28 @@ def _links_in_region(region: pa.Table, threshold: Fraction) -> pa.Table:
 def _linked(
     points: Points, visits: np.ndarray, level: int, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of a region, as batches of row numbers."""
-    if len(points) > _SMALLEST_SPLIT and level in _TASK_LEVELS:
-        pivots = points[np.random.default_rng(level).choice(len(points), PIVOTS, replace=False)]
-        homes, belongs = voronoi_regions(points, pivots, float(1 - threshold))
-        if _saves_work(belongs):
-            for child, rows in enumerate(map(np.flatnonzero, belongs.T)):
-                marked = visits[rows] | (homes[rows] != child).astype(np.int64) << level
-                for left, right in _linked(points[rows], marked, level + 1, threshold):
-                    yield rows[left], rows[right]
+    """The linked pairs of a region, as batches of row numbers.
+
+    Pivots leave with their links, and divide the other points among their regions. While that would
+    save no work, those stay one region, which draws twice as many pivots.
+    """
+    rows = np.argsort(mix(np.arange(len(points)) + (level << 32)))
+    n_pivots = min(PIVOTS, math.isqrt(len(rows)))
+    while len(rows) > 1 and not np.bitwise_and.reduce(visits[rows]):
+        pivots, others = rows[:n_pivots], rows[n_pivots:]
+        shared, either = points[pivots].overlaps(points[rows])
+        is_own = visits[pivots, None] & visits[rows] == 0
+        left, right = np.nonzero(np.triu(is_own & _are_close(shared, either, threshold), 1))
+        yield pivots[left], rows[right]
+        homes, belongs = _regions(shared[:, n_pivots:], either[:, n_pivots:], float(1 - threshold))
+        if level in _TASK_LEVELS and _saves_work(belongs, _VISIT_COST):
+            for child in np.flatnonzero(belongs.sum(axis=0) > 1):
+                held, is_visitor = others[belongs[:, child]], homes[belongs[:, child]] != child
+                marked = visits[held] | is_visitor.astype(np.int64) << level
+                for left, right in _linked(points[held], marked, level + 1, threshold):
+                    yield held[left], held[right]
             return
-    step = max(1, _MATRIX_CELLS // max(len(points), 1))
-    for first in range(0, len(points) - 1, step):
-        later = np.arange(first, len(points))
-        rows = later[:step]
-        shared, either = points[rows].overlaps(points[later])
-        is_own = (rows[:, None] < later) & (visits[rows, None] & visits[later] == 0)
-        is_close = shared * threshold.denominator >= either * threshold.numerator
-        left, right = np.nonzero(is_own & is_close)
-        yield rows[left], later[right]
+        rows, n_pivots = others, max(1, min(2 * n_pivots, _MATRIX_CELLS // len(rows)))
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -70,6 +70,41 @@ def test_regions_too_large_for_a_task_are_split_by_pivots_or_into_tiles(spark):
     assert_same_links(found.toArrow().to_pylist(), sets, Fraction(3, 4))
 
 
+@pytest.mark.parametrize("count", [2, 3, 5, 9, 21])
+def test_even_the_smallest_regions_are_joined_through_pivots(count, monkeypatch):
+    drawn, regions = [], voronoi._regions
+    monkeypatch.setattr(voronoi, "_regions", lambda *given: drawn.append(1) or regions(*given))
+    sets = drifting_sets(count, count)
+    found = voronoi._links_in_region(as_points(sets), Fraction(3, 4))
+    assert_same_links(found.to_pylist(), sets, Fraction(3, 4))
+    assert drawn
+
+
+def test_a_core_is_counted_and_meets_only_its_fringe(spark, monkeypatch):
+    dice, template = random.Random(0), set(range(60))
+
+    def variant(changes: int, shift: int = 0) -> set[int]:
+        kept = dice.sample(sorted(template), len(template) - changes)
+        return {atom + shift for atom in kept + dice.sample(range(100, 200), changes)}
+
+    tiles, cut = [], voronoi._cores_and_tiles
+
+    def watched(clusters, capacity):
+        cores, tiled = cut(clusters, capacity)
+        tiles.append(tiled)
+        return cores, tiled
+
+    monkeypatch.setattr(voronoi, "_cores_and_tiles", watched)
+    sets = [variant(dice.randint(0, 4)) for _ in range(300)]
+    sets += [variant(dice.randint(5, 9)) for _ in range(20)]
+    sets += [variant(2, shift=1000) for _ in range(150)]
+    found = voronoi.join_regions(spark.createDataFrame(as_points(sets)), Fraction(3, 4), 48)
+    assert_same_links(found.toArrow().to_pylist(), sets, Fraction(3, 4))
+    copies = Counter(row.point for row in tiles[0].collect())
+    assert {copies[point] for point in range(300)} == {1}
+    assert max(copies) < 320
+
+
 def test_components_equal_a_union_find(spark):
     dice = random.Random(0)
     chain = dice.sample(range(-50, 50), 20)
