@@ -192,19 +192,17 @@ def masked(text: Column, spans: Column) -> Column:
     in_order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     in_order = in_order.cast("array<struct<start:int,end:int,kind:string>>")
 
-    def mask(done: Column, span: Column) -> Column:
-        gap = text.substr(done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], gap, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["end"], longer).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(in_order, nothing, mask, with_rest)
+    def joined(ends: Column) -> Column:
+        # A span opens a new mask if as many spans have ended as have started before it.
+        def piece(span: Column, i: Column) -> Column:
+            gap = text.substr(ends[i] + 1, span["start"] - ends[i])
+            mask = F.concat(gap, F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= ends[i], mask)
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(in_order, piece), ""), rest)
+
+    return _bind(F.sort_array(F.array_prepend(spans["end"].cast("array<int>"), 0)), joined)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
