@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns of the documents. Null and empty texts are
 allowed everywhere. From the second stage on, rows without a ``doc_id`` are left out and rows that
-share one count once.
+share one count once. Texts of any length are processed whole, the smallest id wins among equal
+texts, further columns pass through whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.llm.corpus import read_corpus_table
-from funnelkit.llm.decontamination import find_leaks, remove_contaminated
+from funnelkit.llm.decontamination import remove_contaminated
 from funnelkit.llm.jaccard_join import keep_one_per_component
 from funnelkit.llm.line_dedup import BOILERPLATE_DOCS, remove_repeated_lines
 from funnelkit.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from funnelkit.llm.quality import fit_quality_model, keep_good_documents
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.tokenizing import tokenizer_file
-from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.session import build_session
 
 # A line of a benchmark item with this many characters gives the item away on its own.
@@ -48,23 +48,24 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return keep_one_per_component(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Deleting the lines that a near copy shares with its source makes the two look unlike, so
+    documents also link by their texts as the corpus table has them.
+    """
+    return keep_one_per_component(docs, earlier=read_corpus_table(spark, sf_dir, "documents"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item or a long line of one, or that held an item.
+    """Drop the documents that hold a benchmark item or a long line of one, or that held either.
 
     Deleting repeated lines may leave pieces of a leaked item that are too short to recognise, so
-    the items are also sought in the texts as the corpus table has them.
+    the same search covers the shortened documents' texts as the corpus table has them.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= TELLING_LINE_CHARS)
     passages = F.explode(F.array_prepend(lines, F.col("text"))).alias("text")
-    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
-    kept = remove_contaminated(docs, benchmark.select("item_id", passages))
-    originals = read_corpus_table(spark, sf_dir, "documents")
-    leaked = broadcast_if_small(find_leaks(originals, benchmark).select("doc_id"))
-    return kept.join(leaked, kept["doc_id"] == leaked["doc_id"], "left_anti")
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark").select("item_id", passages)
+    return remove_contaminated(docs, benchmark, read_corpus_table(spark, sf_dir, "documents"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
