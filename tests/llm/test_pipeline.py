@@ -38,6 +38,23 @@ def test_each_stage_removes_its_own_kind_of_text(spark, tmp_path, tokenizer_path
     assert texts == dict(enumerate(good)) | {101: own}
 
 
+def test_near_copies_go_although_line_dedup_has_cut_them_apart(spark, tmp_path):
+    dice, texts = Writer(2), {}
+    for source in (10, 20, 30):
+        lines = [dice.prose(60) for _ in range(12)]
+        texts[source] = "\n".join(lines)
+        for copy in (1, 2):
+            edited = [f"{line} {dice.word()}" if n % 3 else line for n, line in enumerate(lines)]
+            texts[source + copy] = "\n".join(edited)
+    data_dir = write_corpus(tmp_path, documents=list(texts.items()))
+    # One source is rejected earlier on, so its first copy stands for the group.
+    accepted = documents(spark, {n: text for n, text in texts.items() if n != 30})
+    shortened = stored(corpus_pipeline.deduplicate_lines(spark, accepted, data_dir))
+    assert sum(len(row.text) < 0.7 * len(texts[row.doc_id]) for row in shortened.collect()) == 5
+    kept = corpus_pipeline.deduplicate_documents(spark, shortened, data_dir)
+    assert sorted(kept.collect()) == sorted(shortened.where("doc_id IN (10, 20, 31)").collect())
+
+
 def test_a_leak_is_dropped_when_only_its_short_lines_are_left(spark, tmp_path):
     # The benchmark item is made up for the test.
     dice = Writer(1)
