@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelkit.errors import SchemaMismatch
+from funnelkit.sources.absent_columns import suspect_files
 
 SCHEMAS = {
     "staff": """
@@ -85,7 +88,7 @@ def check_files(files: DataFrame) -> None:
     """Apply :func:`check_schema` to every Parquet file, given as rows of ``table`` and ``file``.
 
     The executors read the footers, and only one file of each distinct layout is fetched. Files in a
-    storage that PyArrow cannot open are left to Spark's own reader.
+    storage that PyArrow cannot open are checked by Spark's own reader, on the executors as well.
     """
 
     # Nested, so that it travels to the executors by value and they need not have this package.
@@ -107,12 +110,31 @@ def check_files(files: DataFrame) -> None:
         .groupBy("table", "layout", F.when(F.isnull("layout"), F.col("file")).alias("unopened"))
         .agg(F.min("file").alias("file"))
     )
+    left_to_spark = defaultdict(list)
     for table, layout, unopened, file in examples.collect():
         if unopened:
-            found = files.sparkSession.read.parquet(unquote(file)).schema
+            left_to_spark[table].append(unquote(file))
         else:
-            found = _as_spark_schema(pa.ipc.read_schema(pa.py_buffer(layout)))
-        check_schema(table, found, file)
+            check_schema(table, _as_spark_schema(pa.ipc.read_schema(pa.py_buffer(layout))), file)
+    for table, paths in left_to_spark.items():
+        _check_with_spark(files.sparkSession, table, sorted(paths))
+
+
+def _check_with_spark(spark: SparkSession, table: str, paths: Sequence[str]) -> None:
+    """Sound files take two passes over their footers together. A faulty one is found by halving."""
+    try:
+        check_schema(table, spark.read.parquet(*paths, mergeSchema=True).schema, paths[0])
+    except (SchemaMismatch, Py4JJavaError):
+        if len(paths) == 1:
+            raise
+    else:
+        # Merging shows a mistyped column, but not one that only some files lack.
+        suspects = suspect_files(spark, paths, StructType.fromDDL(SCHEMAS[table]))
+        for (file,) in suspects.collect():
+            check_schema(table, spark.read.parquet(unquote(file)).schema, file)
+        return
+    _check_with_spark(spark, table, paths[: len(paths) // 2])
+    _check_with_spark(spark, table, paths[len(paths) // 2 :])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
