@@ -86,7 +86,9 @@ def keep_one_per_component(
 
     later = links(docs)
     if earlier is not None:
-        both = connected_components(stack([later, links(earlier_texts(docs, earlier))]))
+        # Storing the texts releases their shuffle before the larger one of their shingles begins.
+        before = stored(earlier_texts(docs, earlier).drop("changed"))
+        both = connected_components(stack([later, links(before)]))
         later = both.where("node != component").withColumnRenamed("node", "doc_id")
     unwanted = broadcast_if_small(later.select("doc_id"))
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
