@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,13 +47,23 @@ def fetch_runs(entries: DataFrame) -> list[Run]:
     return [Run(tuple(low or ()), *description) for low, *description in rows]
 
 
+def runs_in(file: bytes) -> list[Run]:
+    """The entries of a small directory, from its Parquet file."""
+    rows = pq.ParquetFile(pa.BufferReader(file)).read().to_pylist()
+    return [Run(**row | {"low": tuple((row["low"] or {}).values())}) for row in rows]
+
+
 class RangeDirectory:
-    """A table with an entry for each run. Of a large one, only what is asked for is fetched."""
+    """A table with an entry for each run. Of a large one, only what is asked for is fetched.
+
+    A caller that already knows all ``runs`` spares the job that would read them.
+    """
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, runs: Sequence[Run] | None = None) -> None:
         self.entries, self._schema = entries, entries.schema
         self._key_type = entries.schema["low"].dataType
-        runs = fetch_runs(entries.limit(LOOKUP_ENTRIES + 1))
+        if runs is None:
+            runs = fetch_runs(entries.limit(LOOKUP_ENTRIES + 1))
         self._runs = runs if len(runs) <= LOOKUP_ENTRIES else None
 
     @property
@@ -92,10 +103,12 @@ class RangeDirectory:
         span = cuts_passed(self._keys(firsts), len(firsts), low) - 1
         return fetch_runs(self.entries.where(low <= F.get(self._keys(lasts), span)))
 
-    def changed(self, removed: Sequence[Run], added: Sequence[Run]) -> DataFrame:
-        """The entries after a step."""
+    def changed(self, removed: Sequence[Run], added: Sequence[Run]) -> DataFrame | bytes:
+        """The entries after a step. Those of a small directory come as a finished Parquet file."""
         if self._runs is not None:
-            return self._table_of([*set(self._runs) - set(removed), *added]).coalesce(1)
+            file = pa.BufferOutputStream()
+            pq.write_table(self._arrow_table([*set(self._runs) - set(removed), *added]), file)
+            return file.getvalue().to_pybytes()
         kept = self.entries.join(self._table_of(removed), "folder", "left_anti")
         return self._table_of(added).unionByName(kept).hint("rebalance")
 
@@ -105,7 +118,9 @@ class RangeDirectory:
     def _named(self, key: tuple) -> dict:
         return dict(zip(self._key_type.names, key))
 
-    def _table_of(self, runs: Iterable[Run]) -> DataFrame:
+    def _arrow_table(self, runs: Iterable[Run]) -> pa.Table:
         rows = [run._asdict() | {"low": self._named(run.low) or None} for run in runs]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(self._schema))
-        return self.entries.sparkSession.createDataFrame(table, self._schema)
+        return pa.Table.from_pylist(rows, to_arrow_schema(self._schema))
+
+    def _table_of(self, runs: Iterable[Run]) -> DataFrame:
+        return self.entries.sparkSession.createDataFrame(self._arrow_table(runs), self._schema)

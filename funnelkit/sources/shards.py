@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from funnelkit.operators.records import no_rows, stack
-from funnelkit.sources.directory import RangeDirectory, Run, directory_schema, fetch_runs
+from funnelkit.sources.directory import RangeDirectory, Run, directory_schema, fetch_runs, runs_in
 from funnelkit.sources.store import Store, gathered
 
 # Choose about as many rows as a day adds, so that a day's batch meets few and well-filled shards.
@@ -29,6 +29,8 @@ ROWS_PER_SHARD = 1 << 21
 RUNS_PER_MERGE = 4
 
 _SAMPLES_PER_CUT = 32
+# The only file of a small directory, which is written and read without a Spark job.
+_SMALL_DIRECTORY = "part-00000.parquet"
 
 
 class ShardedTable:
@@ -108,7 +110,10 @@ class ShardedTable:
 
     @cached_property
     def _directory(self) -> RangeDirectory:
-        return RangeDirectory(self._entries(self._manifest["directory"]))
+        if (folder := self._manifest["directory"]) is None:
+            return RangeDirectory(self._entries(), [])
+        file = self._store.read_bytes(f"{folder}/{_SMALL_DIRECTORY}")
+        return RangeDirectory(self._entries(folder), None if file is None else runs_in(file))
 
     def _entries(self, *directories: str | None) -> DataFrame:
         return self._read_folders(filter(None, directories), directory_schema(self._key_type))
@@ -189,7 +194,11 @@ class ShardedTable:
         if not removed and not added:
             return self._manifest["directory"]
         folder = self._store.new_folder(f"{self._name}/directory")
-        self._store.write_unfinished(folder, self._directory.changed(removed, added))
+        entries = self._directory.changed(removed, added)
+        if isinstance(entries, bytes):
+            self._store.write_note(f"{folder}/{_SMALL_DIRECTORY}", entries)
+        else:
+            self._store.write_unfinished(folder, entries)
         self._written.append(folder)
         return folder
 

@@ -149,15 +149,15 @@ class Store:
         files, path = self._locate(self.path(name))
         files.delete(path, True)
 
-    def write_note(self, name: str, text: str) -> bool:
-        """Write a small text file that appears whole or not at all; false if it existed already."""
+    def write_note(self, name: str, content: str | bytes) -> bool:
+        """Write a small file that appears whole or not at all; false if it existed already."""
         files, path = self._locate(self.path(name))
         if files.exists(path):
             return False
         draft = path.suffix(".draft")
         stream = files.create(draft, True)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if not files.rename(draft, path):
@@ -167,12 +167,17 @@ class Store:
 
     def read_note(self, pattern: str) -> str | None:
         """The text of the last file that matches a pattern inside the store, if any does."""
+        content = self.read_bytes(pattern)
+        return None if content is None else content.decode()
+
+    def read_bytes(self, pattern: str) -> bytes | None:
+        """Like :meth:`read_note`, for a small file that is not text."""
         if not (found := self._last_match(self.path(pattern))):
             return None
         files, path = self._locate(found)
         stream = files.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
