@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +38,21 @@ def test_swapping_the_smallest_for_two_saves_a_bin_over_first_fit():
     assert plan == [(Counter([5, 3, 2]), 1), (Counter([4, 4, 2]), 1)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), max_size=25))
+def test_each_planned_bin_is_as_full_as_trying_all_pairs_makes_it(lengths):
+    unpacked = Counter(lengths)
+    for content, repeats in packing.best_two_fit(Counter(lengths), capacity=30):
+        greedy, others = [], []
+        for length in sorted(unpacked.elements(), reverse=True):
+            (greedy if sum(greedy) + length <= 30 else others).append(length)
+        pairs = combinations(others, 2) if len(greedy) > 1 else ()
+        fills = [sum(greedy), *(sum(greedy[:-1]) + sum(pair) for pair in pairs)]
+        assert sum(content.elements()) == max(fill for fill in fills if fill <= 30)
+        unpacked -= Counter(list(content.elements()) * repeats)
+    assert not unpacked
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**12)))
 def test_a_plan_places_every_item_in_few_kinds_of_bin(histogram):

@@ -80,6 +80,18 @@ def test_viterbi_finds_the_cheapest_of_all_readings(characters):
         assert cost(best.take(list(span))) == min(cost(arcs.take(list(path))) for path in paths)
 
 
+def test_scores_equal_a_plain_noisy_or_of_the_undisguised_words(characters):
+    dice, weights = Writer(3), dict(zip(INSULTS, (0.3, 0.9, 1.4, 2.0)))
+    markers = tuple(f" {insult} " for insult in weights)
+    model = toxicity.ToxicityModel(characters, markers, np.array([*weights.values()]), base=0.05)
+    choices = [dice.sample(list(DISGUISES), dice.randint(0, 3)) for _ in range(50)]
+    plain = [" ".join(DISGUISES[text] for text in chosen) for chosen in choices]
+    evidence = [sum(text.count(word) * weights[word] for word in weights) for text in plain]
+    expected = 1 - np.exp(-0.05 - np.array(evidence))
+    texts = pa.array([" you ".join(chosen) for chosen in choices])
+    assert model.scores(texts) == pytest.approx(expected)
+
+
 def test_insults_learned_in_plain_are_caught_in_disguise(spark, examples):
     docs = frame(spark, "documents", enumerate([*(text for text, _ in examples), *ODD_TEXTS]))
     labels = [(n, None, label) for n, (_, label) in enumerate(examples)]
