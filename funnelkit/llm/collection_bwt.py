@@ -14,6 +14,7 @@ import numpy as np
 from pyarrow import fs
 
 from funnelkit.llm.arrays import offsets_of
+from funnelkit.llm.runtime import storage_of
 
 # The symbol before the start of a string. The strings' own symbols count from 1.
 END = 0
@@ -46,7 +47,7 @@ class RoundFiles:
 @contextmanager
 def round_files(parent_uri: str) -> Iterator[RoundFiles]:
     """Files in a new folder of their own, so a retried task never meets an earlier attempt's."""
-    files, parent = fs.FileSystem.from_uri(parent_uri.replace("s3a://", "s3://", 1))
+    files, parent = storage_of(parent_uri)
     folder = f"{parent}/transform-{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.runtime import stored
+from funnelkit.llm.runtime import release, stored
 from funnelkit.llm.skew import SALT, join_back, salted, salts_seen
 
 
@@ -13,14 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it can reach, from two columns of ids.
 
     The smallest node of a component has no row. Only built-in functions are used, and a node with
-    very many edges is spread over tasks.
+    very many edges is spread over tasks. Only the last round's table stays in the shared folder.
     """
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    while True:
-        links = stored(links.where("node != parent").distinct())
-        if _form_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(_large_star(links))
+    links = _stored_links(links)
+    while not _form_stars(links):
+        superseded, links = links, _stored_links(_small_star(_large_star(links)))
+        release(superseded)
+    return links.withColumnRenamed("parent", "component")
+
+
+def _stored_links(links: DataFrame) -> DataFrame:
+    return stored(links.where("node != parent").distinct())
 
 
 def _form_stars(links: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.columns import zero_if_null
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.corpus import earlier_texts, one_per_id, read_corpus_table, texts_by_id
-from funnelkit.llm.runtime import stored
+from funnelkit.llm.runtime import release, stored
 from funnelkit.llm.shingle_sets import shingle_sets
 from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
 from funnelkit.llm.voronoi import join_regions
@@ -89,6 +89,7 @@ def keep_one_per_component(
         # Storing the texts releases their shuffle before the larger one of their shingles begins.
         before = stored(earlier_texts(docs, earlier).drop("changed"))
         both = connected_components(stack([later, links(before)]))
+        release(before, later)
         later = both.where("node != component").withColumnRenamed("node", "doc_id")
     unwanted = broadcast_if_small(later.select("doc_id"))
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")

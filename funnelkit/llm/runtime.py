@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
+from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelkit.session import shared_folder
+from funnelkit.sources.store import Store
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DISCARDS: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def stored(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
@@ -22,14 +26,28 @@ def stored(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    store = Store(spark, shared_folder(spark))
+    name = store.new_folder("table")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.parquet(store.path(name), compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(read_as or rows.schema).parquet(folder)
+    table = spark.read.schema(read_as or rows.schema).parquet(store.path(name))
+    _DISCARDS[table] = partial(store.discard, name)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned, once all that derives from them is stored too.
+
+    Any other DataFrame is refused, so only what this application wrote can be deleted.
+    """
+    if not all(table in _DISCARDS for table in tables):
+        raise ValueError("only a stored table can be released, and only once")
+    for table in tables:
+        _DISCARDS.pop(table)()
 
 
 def storage_of(uri: str) -> tuple[fs.FileSystem, str]:

@@ -21,7 +21,7 @@ from funnelkit.llm.arrays import Texts, octets, ranges, run_starts, slices
 from funnelkit.llm.collection_bwt import RoundFiles, build_transform, round_files, suffix_rows
 from funnelkit.llm.corpus import read_corpus_table, texts_by_id
 from funnelkit.llm.minimizers import cut_pieces
-from funnelkit.llm.runtime import stored
+from funnelkit.llm.runtime import folder_for_tasks, stored
 from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
 from funnelkit.operators.records import stack
 from funnelkit.session import expose_package
@@ -100,11 +100,13 @@ def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _repeated_spans(sources: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Per document that has any: the ``spans`` that repeated strings of ``window`` bytes cover."""
+    folder = folder_for_tasks(sources.sparkSession)
     slack, found = window // 2, []
     while True:
         copies, contested = _compare_pieces(sources, window, anchor=window - slack)
         fits = F.lit(slack == 0) | (F.col("load") <= shard_bytes)
-        found += [copies, stored(_repeats_in_shards(contested.where(fits), window, shard_bytes))]
+        repeats = _repeats_in_shards(contested.where(fits), window, shard_bytes, folder)
+        found += [copies, stored(repeats)]
         sources = contested.where(~fits).selectExpr("doc_id", "start AS origin", "data")
         if sources.isEmpty():
             return _merged(stack(found))
@@ -170,10 +172,9 @@ def _compare_pieces(sources: DataFrame, window: int, anchor: int) -> tuple[DataF
     )
 
 
-def _repeats_in_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The spans that repeated windows cover. The shards' round files lie in the shared folder."""
+def _repeats_in_shards(pieces: DataFrame, window: int, shard_bytes: int, folder: str) -> DataFrame:
+    """The spans that repeated windows cover. The shards' round files lie below ``folder``."""
     n_shards = 1 + pieces.count() * window // shard_bytes
-    folder = pieces.sparkSession.sparkContext.getCheckpointDir()
 
     def search(shard: pa.Table) -> pa.Table:
         texts = Texts.of(shard["data"].combine_chunks())
