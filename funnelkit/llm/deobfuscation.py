@@ -68,8 +68,11 @@ _UNACCENTED = np.array([ord(unicodedata.normalize("NFD", chr(point))[0]) for poi
 
 _NOTHING = -1
 _UNITS_PER_NAT = 64
-# Longer words are decoded in stretches of this many characters.
-_LONGEST_LATTICE = 64
+# A long word's stretches of this many characters are searched side by side, to the same result.
+_STRETCH = 64
+# A *state* numbers a stretch and a context. With a cost in its lowest bits, it is a *token*.
+_COST_BITS = 20
+_TOKENS_PER_STRETCH = _CONTEXTS << _COST_BITS
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,7 @@ class CharacterModel:
         starts, lengths = _lattices(characters, arcs.places)
         places = ranges(starts, lengths)
         as_written = _Arcs(places, characters[places], np.zeros(len(places), np.int64))
-        best = _viterbi(_Arcs.merged([as_written, arcs]), starts, lengths, self.costs)
+        best = _viterbi(_Arcs.merged([as_written, arcs]), lengths, self.costs)
         characters[best.places] = best.readings
         characters[characters == ord(_GAP)] = ord(" ")
         text = characters[characters != _NOTHING].tobytes().decode("utf-32-le")
@@ -256,45 +259,103 @@ def _disguises(characters: np.ndarray) -> _Arcs:
 
 
 def _lattices(characters: np.ndarray, ambiguous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and length of every word, or stretch of a long word, with several readings."""
+    """The start and length of every word with several readings."""
     ends = np.flatnonzero(characters == ord("\n"))
     words = np.searchsorted(ends, ambiguous)
     words = words[run_starts(words)]
-    firsts, ends = np.append(0, ends + 1)[words], ends[words]
-    parts = -((firsts - ends) // _LONGEST_LATTICE)
-    starts = np.repeat(firsts, parts) + _LONGEST_LATTICE * ranges(0, parts)
-    return starts, np.minimum(np.repeat(ends, parts) - starts, _LONGEST_LATTICE)
-
-
-def _viterbi(arcs: _Arcs, starts: np.ndarray, lengths: np.ndarray, model: np.ndarray) -> _Arcs:
-    """The cheapest path through each lattice. All lattices advance together, a character a step."""
-    arcs_before = np.append(run_starts(arcs.places), len(arcs.places))
-    columns, symbols = offsets_of(lengths), _symbols(np.maximum(arcs.readings, 0))
-    lattice = np.arange(len(starts))
-    context, cost, trail = np.zeros_like(lattice), np.zeros_like(lattice), []
-    for step in range(lengths.max(initial=0)):
-        live = np.flatnonzero(lengths[lattice] > step)
-        column = columns[lattice[live]] + step
-        choices = arcs_before[column + 1] - arcs_before[column]
-        parent, arc = np.repeat(live, choices), ranges(arcs_before[column], choices)
-        lattice, context, symbol = lattice[parent], context[parent], symbols[arc]
-        is_read, ngram = arcs.readings[arc] != _NOTHING, context * _SYMBOLS + symbol
-        cost = cost[parent] + arcs.costs[arc] + model[ngram] * is_read
-        context = np.where(is_read, ngram % _CONTEXTS * (symbol != _BOUNDARY), context)
-
-        is_last = lengths[lattice] == step + 1
-        cost[is_last] += model[context[is_last] * _SYMBOLS + _BOUNDARY]
-        context[is_last] = 0
-        state = lattice * _CONTEXTS + context
-        order = np.argsort(state << 20 | cost, kind="stable")
-        best = order[run_starts(state[order])]
-        lattice, context, cost = lattice[best], context[best], cost[best]
-        trail.append((parent[best], arc[best], np.flatnonzero(is_last[best])))
+    starts = np.append(0, ends + 1)[words]
+    return starts, ends[words] - starts
 
+
+def _viterbi(arcs: _Arcs, lengths: np.ndarray, model: np.ndarray) -> _Arcs:
+    """The cheapest path through each lattice, however long it is."""
+    stretches = _Stretches(arcs, lengths, model)
+    trail = list(stretches.advance(stretches.settled_entries()))
+    exits = stretches.exits_on_path(trail)
     on_path = np.empty(0, np.int64)
     chosen = [on_path]
-    for parents, taken, finished in reversed(trail):
-        on_path = np.concatenate([on_path, finished])
-        chosen.append(taken[on_path])
-        on_path = parents[on_path]
+    for step in reversed(trail):
+        states = step.states[step.finished]
+        on_path = np.concatenate([on_path, step.finished[exits[states // _CONTEXTS] == states]])
+        chosen.append(step.arcs[on_path])
+        on_path = step.parents[on_path]
     return arcs.take(np.concatenate(chosen))
+
+
+class _Step(NamedTuple):
+    """The cheapest way into each state after a character, and the state in which it set out."""
+
+    states: np.ndarray
+    costs: np.ndarray
+    origins: np.ndarray
+    parents: np.ndarray
+    arcs: np.ndarray
+    finished: np.ndarray
+
+
+class _Stretches:
+    """Lattices cut into stretches that all advance together, a character a step."""
+
+    def __init__(self, arcs: _Arcs, lengths: np.ndarray, model: np.ndarray) -> None:
+        parts = -(-lengths // _STRETCH)
+        left = np.repeat(lengths, parts) - _STRETCH * ranges(0, parts)
+        self._lengths, self._ends_word = np.minimum(left, _STRETCH), left <= _STRETCH
+        self._arcs, self._model, self._columns = arcs, model, offsets_of(self._lengths)
+        self._arcs_before = np.append(run_starts(arcs.places), len(arcs.places))
+        self._symbols = _symbols(np.maximum(arcs.readings, 0))
+
+    def settled_entries(self) -> np.ndarray:
+        """The tokens with which each stretch is entered: those in which the one before it ends.
+
+        Each is first entered like a new word, and searched again while its entries change (Maleki
+        et al., 2014). A context sways three symbols, so a token further behind can never win.
+        """
+        margin = (_ORDER - 1) * int(self._model.max())
+        changed = entries = np.arange(len(self._lengths)) * _TOKENS_PER_STRETCH
+        while len(changed := changed[~self._ends_word[changed // _TOKENS_PER_STRETCH]]):
+            *_, last = self.advance(changed)
+            following, firsts = last.states // _CONTEXTS + 1, run_starts(last.states // _CONTEXTS)
+            least = np.minimum.reduceat(last.costs, firsts)
+            behind = last.costs - np.repeat(least, np.diff(firsts, append=len(following)))
+            carried = ((last.states + _CONTEXTS) << _COST_BITS | behind)[behind <= margin]
+            is_replaced = np.isin(entries // _TOKENS_PER_STRETCH, following)
+            differing = np.setxor1d(entries[is_replaced], carried) // _TOKENS_PER_STRETCH
+            entries = np.concatenate([entries[~is_replaced], carried])
+            changed = carried[np.isin(carried // _TOKENS_PER_STRETCH, differing)]
+        return np.sort(entries)
+
+    def advance(self, tokens: np.ndarray) -> Iterator[_Step]:
+        """Follow the tokens to the ends of their stretches. A word ends in a single state."""
+        origin, cost = np.divmod(tokens, 1 << _COST_BITS)
+        stretch, context = np.divmod(origin, _CONTEXTS)
+        for step in range(self._lengths[stretch].max(initial=0)):
+            live = np.flatnonzero(self._lengths[stretch] > step)
+            column = self._columns[stretch[live]] + step
+            choices = self._arcs_before[column + 1] - self._arcs_before[column]
+            parent, arc = np.repeat(live, choices), ranges(self._arcs_before[column], choices)
+            stretch, context, symbol = stretch[parent], context[parent], self._symbols[arc]
+            is_read, ngram = self._arcs.readings[arc] != _NOTHING, context * _SYMBOLS + symbol
+            cost = cost[parent] + self._arcs.costs[arc] + self._model[ngram] * is_read
+            context = np.where(is_read, ngram % _CONTEXTS * (symbol != _BOUNDARY), context)
+
+            is_last = self._lengths[stretch] == step + 1
+            closes = is_last & self._ends_word[stretch]
+            cost[closes] += self._model[context[closes] * _SYMBOLS + _BOUNDARY]
+            context[closes] = 0
+            state = stretch * _CONTEXTS + context
+            order = np.argsort(state << _COST_BITS | cost, kind="stable")
+            best = order[run_starts(state[order])]
+            stretch, context, cost, parent = stretch[best], context[best], cost[best], parent[best]
+            origin = origin[parent]
+            yield _Step(state[best], cost, origin, parent, arc[best], np.flatnonzero(is_last[best]))
+
+    def exits_on_path(self, trail: list[_Step]) -> np.ndarray:
+        """For each stretch, the state in which its word's cheapest path leaves it."""
+        exits = np.arange(len(self._lengths)) * _CONTEXTS
+        continues, origins = np.append(False, ~self._ends_word), {}
+        for step in trail:
+            rows = step.finished[continues[step.states[step.finished] // _CONTEXTS]]
+            origins.update(zip(step.states[rows].tolist(), step.origins[rows].tolist()))
+        for stretch in np.flatnonzero(continues)[::-1]:
+            exits[stretch - 1] = origins[exits[stretch]] - _CONTEXTS
+        return exits

@@ -58,7 +58,20 @@ def test_fragments_of_different_texts_stay_apart(characters):
     assert characters.restore(pa.array(texts)).to_pylist() == texts
 
 
-def test_viterbi_finds_the_cheapest_of_all_readings(characters):
+def test_long_words_read_as_if_they_were_searched_in_one_piece(characters, monkeypatch):
+    dice = Writer(4)
+    words = ["".join(dice.choices(list(DISGUISES), k=40)).replace(" ", "") for _ in range(30)]
+    words += [("mo" * 40)[:start] + "5tup1d" for start in range(58, 66)]
+    texts = pa.array([*words, "st" + "u" * 700 + "pid", "id" + "." * 200 + "iot", "1a" * 64])
+    in_stretches = characters.restore(texts)
+    monkeypatch.setattr(deobfuscation, "_STRETCH", 1000)
+    assert in_stretches.to_pylist() == characters.restore(texts).to_pylist()
+    assert in_stretches[len(words)].as_py() == "stupid"
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 64])
+def test_viterbi_finds_the_cheapest_of_all_readings(characters, monkeypatch, stretch):
+    monkeypatch.setattr(deobfuscation, "_STRETCH", stretch)
     dice = np.random.default_rng(0)
     lengths = dice.integers(1, 6, 40)
     places = np.repeat(np.arange(lengths.sum()), 3)
@@ -73,7 +86,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(characters):
         return total
 
     starts = np.cumsum(lengths) - lengths
-    best = deobfuscation._viterbi(arcs, starts, lengths, characters.costs)
+    best = deobfuscation._viterbi(arcs, lengths, characters.costs)
     best = best.take(np.argsort(best.places))
     for span in map(range, starts, starts + lengths):
         paths = product(*[range(3 * place, 3 * place + 3) for place in span])
@@ -120,3 +133,4 @@ def test_without_documents_or_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity_model(frame(spark, "documents", []), frame(spark, "labels", []))
     scored = toxicity.score_toxicity(frame(spark, "documents", [(1, "1d10t")]), model)
     assert scored.first().score == pytest.approx(1 - np.exp(-0.5))
+    assert toxicity.score_toxicity(frame(spark, "documents", []), model).isEmpty()
