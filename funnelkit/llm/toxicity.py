@@ -27,8 +27,6 @@ _TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punc
 _STEM_LETTERS = range(4, 9)
 # Rarer words are too often in toxic examples only by chance.
 _MIN_TOXIC_EXAMPLES = 4
-# A marker counts at most this often in one document.
-_MAX_USES = 3
 _ROUNDS = 300
 
 
@@ -49,15 +47,11 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labelled: int = 20_000,
-    max_markers: int = 2_000,
-    penalty: float = 0.2,
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, penalty: float = 0.2
 ) -> ToxicityModel:
     """Learn characters from all texts, and markers from at most ``max_labelled`` with ``toxic``.
 
-    Spark counts the words and stems of both classes and shortlists ``max_markers`` of them. Their
+    Spark counts the words and stems of both classes and shortlists all that lean toxic. Their
     weights maximise the likelihood less ``penalty`` times their sum, which silences those that
     merely occur beside better ones. Copies of a text are one example. Without toxic examples, every
     score is below one half.
@@ -75,7 +69,7 @@ def fit_toxicity_model(
         .distinct()
         .withColumn("example", F.monotonically_increasing_id())
     )
-    markers = _shortlist(examples, max_markers)
+    markers = _shortlist(examples)
     toxic, totals = _observations(examples, markers)
     weights = _noisy_or_weights(toxic, totals, penalty)
     used = np.flatnonzero(weights[:-1] > 1e-3)
@@ -100,7 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the probability that the whole ``text`` is toxic. Nothing is shuffled.
 
     Every row is judged alone and kept, repeated or not. A null or empty text gets the score of one
-    without markers.
+    without markers. Every use of a marker counts, in texts of any length. Other columns pass
+    through, and an empty table gives no rows.
     """
     expose_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -125,21 +120,21 @@ def _restored_words(characters: CharacterModel, texts: pa.Array) -> pa.Array:
 
 
 def _marker_uses(words: pa.Array, markers: Sequence[str]) -> np.ndarray:
-    """Three rows: the number of a text, the number of a marker in it, and how often it counts."""
+    """Three rows: the number of a text, the number of a marker in it, and how often it occurs."""
     automaton = ahocorasick.Automaton()
     for number, marker in enumerate(markers):
         automaton.add_word(marker, number)
     automaton.make_automaton()
     found = [
-        (row, marker, min(uses, _MAX_USES))
+        (row, marker, uses)
         for row, text in enumerate(words if markers else ())
         for marker, uses in Counter(n for _, n in automaton.iter(f" {text.as_py()} ")).items()
     ]
     return np.array(found, np.int64).reshape(-1, 3).T
 
 
-def _shortlist(examples: DataFrame, max_markers: int) -> list[str]:
-    """The words and stems that the most toxic documents have, of those that few others do."""
+def _shortlist(examples: DataFrame) -> list[str]:
+    """The words and stems that clearly more toxic than clean examples have."""
     stems = ", ".join(f"left(word, {letters + 1})" for letters in _STEM_LETTERS)
     best = (
         examples.selectExpr("label", "explode(array_distinct(split(words, ' '))) AS word")
@@ -151,10 +146,8 @@ def _shortlist(examples: DataFrame, max_markers: int) -> list[str]:
         .groupBy("marker")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= F.col("clean") + _MIN_TOXIC_EXAMPLES)
-        .orderBy(F.expr("toxic * pow(toxic / (toxic + clean), 4)").desc(), "marker")
-        .limit(max_markers)
     )
-    return [row.marker for row in best.collect()]
+    return sorted(row.marker for row in best.collect())
 
 
 def _observations(examples: DataFrame, markers: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
