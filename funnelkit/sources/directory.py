@@ -103,6 +103,12 @@ class RangeDirectory:
         span = cuts_passed(self._keys(firsts), len(firsts), low) - 1
         return fetch_runs(self.entries.where(low <= F.get(self._keys(lasts), span)))
 
+    def folders_among(self, names: Sequence[str]) -> set[str]:
+        """Those of ``names`` that are the folder of a run."""
+        if self._runs is not None:
+            return {run.folder for run in self._runs}.intersection(names)
+        return {run.folder for run in fetch_runs(self.entries.where(F.col("folder").isin(names)))}
+
     def changed(self, removed: Sequence[Run], added: Sequence[Run]) -> DataFrame | bytes:
         """The entries after a step. Those of a small directory come as a finished Parquet file."""
         if self._runs is not None:

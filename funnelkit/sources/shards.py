@@ -108,9 +108,55 @@ class ShardedTable:
         """Put ``rows`` in place of ``shards``, which must be all that they fall in."""
         self._finish(step, directory=self._next_directory(shards, self._tidied(self._deal(rows))))
 
+    def discard_unused(self) -> None:
+        """Delete what this object wrote and no kept state needs. Call it between steps.
+
+        The state before the last step is kept too, for its readers and for a repeat of that step.
+        Newer names go first, so a stop leaves no manifest whose folders are gone.
+        """
+        directories = self._kept_directories()
+        used = {self._manifest_name(f"{kept['step']:010d}") for kept in self._kept_manifests()}
+        for folder in directories:
+            used |= {folder, *self._directory_at(folder).folders_among(self._written)}
+        needed_steps = {name.partition("/shard=")[0] for name in used}
+        for name in reversed(self._written):
+            if name not in used:
+                step = name.partition("/shard=")[0]
+                self._store.discard(name if step in needed_steps else step)
+        self._written = [name for name in self._written if name in used]
+
+    def unused_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of the Parquet files that no kept state needs.
+
+        Those of earlier applications are left in place, for the storage's owner to delete.
+        """
+        directories = self._kept_directories()
+        used = self._entries(*directories).select(F.substring_index("folder", "/", -2).alias("run"))
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        in_directory = F.substring_index(folder, "/", -1).isin(
+            [directory.rpartition("/")[2] for directory in directories]
+        )
+        return (
+            self._store.files(self._name)
+            .where(~in_directory)
+            .join(used, F.substring_index(folder, "/", -2) == F.col("run"), "left_anti")
+            .select("path", "length")
+        )
+
+    def _kept_manifests(self) -> list[dict]:
+        previous = self._manifest.get("previous", -1)
+        text = self._store.read_note(self._manifest_name(f"{previous:010d}"))
+        return [self._manifest, json.loads(text)] if text else [self._manifest]
+
+    def _kept_directories(self) -> set[str]:
+        return {manifest["directory"] for manifest in self._kept_manifests()} - {None}
+
     @cached_property
     def _directory(self) -> RangeDirectory:
-        if (folder := self._manifest["directory"]) is None:
+        return self._directory_at(self._manifest["directory"])
+
+    def _directory_at(self, folder: str | None) -> RangeDirectory:
+        if folder is None:
             return RangeDirectory(self._entries(), [])
         file = self._store.read_bytes(f"{folder}/{_SMALL_DIRECTORY}")
         return RangeDirectory(self._entries(folder), None if file is None else runs_in(file))

@@ -66,33 +66,21 @@ class SnapshotTable(ShardedTable):
             kept[self.snapshots[-1]] = directory
             if kept != self._directories:
                 self._finish(self.next_step, directory=directory, snapshots=kept)
-            self._discard_unused()
+            self.discard_unused()
         done = Upkeep(*before, *self._store.size_of(self._name))
         _log.info("upkeep of %s: %d files and %d bytes, now %d and %d", self._name, *done)
         return done
 
-    def unused_files(self) -> DataFrame:
-        """The ``path`` and ``length`` of the Parquet files that no kept snapshot needs.
-
-        Upkeep leaves those of earlier applications in place, for the storage's owner to delete.
-        """
-        directories = list(filter(None, self._directories.values()))
-        used = self._entries(*directories).select(F.substring_index("folder", "/", -2).alias("run"))
-        folder = F.regexp_replace("path", "/[^/]*$", "")
-        in_directory = F.substring_index(folder, "/", -1).isin(
-            [directory.rpartition("/")[2] for directory in directories]
-        )
-        return (
-            self._store.files(self._name)
-            .where(~in_directory)
-            .join(used, F.substring_index(folder, "/", -2) == F.col("run"), "left_anti")
-            .select("path", "length")
-        )
-
     @property
     def _directories(self) -> dict[str, str | None]:
         return self._manifest.get("snapshots", {})
 
+    def _kept_manifests(self) -> list[dict]:
+        return [self._manifest]
+
+    def _kept_directories(self) -> set[str]:
+        return set(self._directories.values()) - {None}
+
     def _compacted(self) -> str | None:
         """Tidy the shards that need it, which a query of the directory finds."""
         untidy = (
@@ -107,15 +95,3 @@ class SnapshotTable(ShardedTable):
         lows = [tuple(low or ()) for (low,) in untidy.select("low").collect()]
         runs = self._directory.between(zip(lows, lows))
         return self._next_directory(runs, self._tidied(runs))
-
-    def _discard_unused(self) -> None:
-        directories = self._directories.values()
-        own_runs = self._entries(*directories).where(F.col("folder").isin(self._written))
-        used = {folder for (folder,) in own_runs.select("folder").collect()}
-        used |= {*directories, self._manifest_name(f"{self._manifest['step']:010d}")}
-        needed_steps = {name.partition("/shard=")[0] for name in used if name}
-        for name in self._written:
-            if name not in used:
-                step = name.partition("/shard=")[0]
-                self._store.discard(name if step in needed_steps else step)
-        self._written = [name for name in self._written if name in used]

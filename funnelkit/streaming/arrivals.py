@@ -28,6 +28,7 @@ def drain(
     ``apply_batch`` gets the named ``columns`` of each table's new rows, and the batch's number. A
     file with a missing or mistyped column fails its batch before anything is written. After a
     failure the same batch is offered again, with the ``state`` as it was before the first try.
+    No batch goes further back, so what this run wrote for older states is deleted as it goes on.
     """
 
     def arriving(table: str) -> DataFrame:
@@ -48,6 +49,8 @@ def drain(
             for table, names in columns.items()
         }
         apply_batch(arrived, batch)
+        for table in state:
+            table.discard_unused()
 
     (
         stack(map(arriving, columns))

@@ -89,6 +89,35 @@ def test_runs_and_rewrites_stay_logarithmic_over_a_thousand_batches():
         assert len(runs) <= (RUNS_PER_MERGE - 1) * levels and rewritten <= batch * levels
 
 
+def test_a_hundred_batches_leave_few_files_and_the_last_can_be_repeated(spark, store):
+    table = numbers(store, rows_per_shard=1000)
+    for batch in range(100):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        table.discard_unused()
+    # The runs are the digits in base four: six after 99 batches (1203), of which the 100th (1210)
+    # merges three into a seventh. Each of the two states has a directory.
+    assert len(data_files(store.path("numbers"))) == 7 + 2
+    assert len(store.names("numbers/*.json")) == 2 and table.unused_files().isEmpty()
+    restarted = numbers(Store(spark, store.root), rows_per_shard=1000)
+    assert ids(restarted.read()) == list(range(100))
+    restarted.rewind(99)
+    assert ids(restarted.read()) == list(range(99))
+
+
+@pytest.mark.parametrize("lookup_entries", [directory.LOOKUP_ENTRIES, 0])
+def test_superseded_files_of_an_earlier_application_are_listed_and_stay(
+    spark, store, monkeypatch, lookup_entries
+):
+    numbers(store).append(spark.range(3), step=0)
+    earlier_files, table = data_files(store.path("numbers")), numbers(Store(spark, store.root))
+    for step in (1, 2, 3):
+        table.replace(table.shards_of(spark.range(1)), spark.range(step), step)
+    monkeypatch.setattr(directory, "LOOKUP_ENTRIES", lookup_entries)
+    table.discard_unused()
+    assert ids(table.read()) == [0, 1, 2]
+    assert {path.partition("/numbers/")[2] for path in ids(table.unused_files())} == earlier_files
+
+
 def test_a_store_deletes_only_what_it_made_itself(spark, store):
     folder = store.new_folder("numbers")
     store.write_unfinished(folder, spark.range(1))

@@ -165,6 +165,15 @@ def test_a_source_emptied_by_a_late_setting_loses_its_row(spark, store, tmp_path
     assert len(store.names("people_cases/*.json")) == 2
 
 
+def test_a_stream_keeps_only_its_last_two_states(spark, store, tmp_path):
+    for number in range(4):
+        case = dict(setting_id=number, candidate_id=number, valid=1, set_at="2026-08-01")
+        land(tmp_path, "negotiations", [case])
+    people = follow_people_set(spark, str(tmp_path), store.root, files_per_batch=1)
+    assert_rows(people.select("people"), [(4,)])
+    assert len(store.names("people_set/step-*/shard=*")) == 2
+
+
 def test_workbooks_end_as_if_requests_were_applied_one_by_one(follow_roughly, rows_in, store):
     cells = {tuple(map(row.get, ADDRESS)): row["formatted"] for row in rows_in("sheet_cells")}
     heights, written = Counter(), {}
