@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelkit.llm.url_filter import apply_rules, filter_urls, propagate
+from funnelkit.llm.url_filter import Rule, apply_rules, filter_urls, propagate
 from tests.llm.corpora import frame
 
 
@@ -28,6 +28,14 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [row[1:] for row in sorted(rows)] == list(cases.values())
 
 
+def test_the_first_of_equally_long_rules_wins_and_a_very_long_url_stays_whole(spark):
+    host, path = "a." * 100_000 + "b.test", "/p/" + "x" * 1_000_000
+    pages = frame(spark, "pages", [(1, f"http://{host}{path}?q")])
+    rules = [Rule("allow", "b.test", "/"), Rule("block", "test", "/p/")]
+    assert apply_rules(pages, rules).first() == (1, host, path, "b.test/", "allow")
+    assert apply_rules(pages, rules[::-1]).first() == (1, host, path, "test/p/", "block")
+
+
 def test_both_walks_equal_a_power_iteration(spark):
     dice, size, steps = random.Random(0), 20, 6
     links = np.array([[dice.choice([0] * 12 + [0.5, 1]) for _ in range(size)] for _ in range(size)])
