@@ -12,8 +12,8 @@ from funnelkit.llm.components import connected_components
 from funnelkit.llm.corpus import earlier_texts, one_per_id, read_corpus_table, texts_by_id
 from funnelkit.llm.runtime import release, stored
 from funnelkit.llm.shingle_sets import shingle_sets
-from funnelkit.llm.skew import SALTS, join_back, salted, salts_seen
-from funnelkit.llm.voronoi import join_regions
+from funnelkit.llm.skew import SALT, SALTS, join_back, salted, salts_seen
+from funnelkit.llm.voronoi import join_regions, point_load
 from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import stack
 
@@ -49,7 +49,7 @@ def jaccard_components(
             salts_seen(),
         )
     )
-    members = points.drop(*_DIGEST, SALTS, "shared").join(_islands(points, ratio), "point")
+    members = _on_islands(points.drop(*_DIGEST, SALTS, "shared"), ratio, capacity)
     linked = stored(join_regions(members, ratio, capacity))
     copies_link = _reaches(F.col("shared"), F.expr("2 * size - shared"), ratio)
     own = {"links": F.when(copies_link, F.col("copies") - 1), "component": F.col("point")}
@@ -115,6 +115,18 @@ def _with_digests(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
+def _on_islands(points: DataFrame, ratio: Fraction, capacity: int) -> DataFrame:
+    """The points that may link, each with its ``region``. Those too large for a task are cut up."""
+    members = stored(points.join(_islands(points, ratio), "point"))
+    loads = members.groupBy("region").agg(F.sum(point_load()).alias("load"))
+    large = broadcast_if_small(loads.where(F.col("load") > capacity).select("region"))
+    if large.isEmpty():
+        return members
+    crowded = members.join(large, "region", "left_semi")
+    parted = crowded.drop("region").join(_without_bridges(crowded, ratio), "point")
+    return stack([members.join(large, "region", "left_anti"), parted])
+
+
 def _islands(points: DataFrame, ratio: Fraction) -> DataFrame:
     """The ``region`` that each ``point`` starts in; no link leaves it.
 
@@ -133,6 +145,58 @@ def _islands(points: DataFrame, ratio: Fraction) -> DataFrame:
         .where(_reaches(F.col("no_rarer"), F.col("size"), ratio))
         .select("point", "first")
     )
+    return _as_regions(edges)
+
+
+def _without_bridges(members: DataFrame, ratio: Fraction) -> DataFrame:
+    """A finer ``region`` for each ``point`` of some islands; still no link leaves it.
+
+    The larger the corpus, the more rare shingles unrelated groups share by chance, until such
+    bridges make one island of them all. Linked points share an atom that is among the first of
+    both in any common order, though. So a point takes the *family* of the first holder of most of
+    its atoms, and the atoms that keep to one family come first. A poor guess only costs time.
+    """
+    atom = ["region", "atom"]
+    held = salted(members.selectExpr("region", "point", "size", "inline(atoms)"), "point")
+    families = (
+        _with_first_holder(held)
+        .groupBy("point", "first")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("point")
+        .agg(F.max(F.struct("weight", "first"))["first"].alias("family"))
+    )
+    holders = (
+        members.join(families, "point")
+        .transform(salted, "point")
+        .selectExpr("region", "family", SALT, "inline(atoms)")
+        .groupBy(*atom, "family")
+        .agg(F.count("*").alias("kin"), salts_seen())
+        .groupBy(atom)
+        .agg(F.max("kin").alias("kin"), F.sum("kin").alias("holders"), F.bit_or(SALTS).alias(SALTS))
+    )
+    bridges_first = Window.partitionBy("point").orderBy(
+        F.col("kin") / F.col("holders"), F.desc("holders"), "atom"
+    )
+    leading = stored(
+        join_back(held, holders.where("holders > 1"), atom)
+        .withColumn("no_earlier", F.sum("weight").over(bridges_first))
+        .where(_reaches(F.col("no_earlier"), F.col("size"), ratio))
+        .select(*atom, "point")
+    )
+    regions = _as_regions(_with_first_holder(salted(leading, "point")).select("point", "first"))
+    release(leading)
+    return regions
+
+
+def _with_first_holder(held: DataFrame) -> DataFrame:
+    """Of salted rows, those whose atom has several holders in its region, and the ``first``."""
+    holders = held.groupBy("region", "atom").agg(
+        F.count("*").alias("holders"), F.min("point").alias("first"), salts_seen()
+    )
+    return join_back(held, holders.where("holders > 1"), ["region", "atom"])
+
+
+def _as_regions(edges: DataFrame) -> DataFrame:
     return (
         connected_components(edges)
         .selectExpr("explode(array(node, component)) AS point", "string(component) AS region")

@@ -21,7 +21,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm.arrays import mix, offsets_of, ranges, run_starts
 from funnelkit.llm.runtime import stored
 from funnelkit.llm.skew import join_back, salted, salts_seen
-from funnelkit.operators.records import stack
+from funnelkit.operators.records import spread_by, stack
 from funnelkit.session import expose_package
 
 PIVOTS = 16
@@ -40,6 +40,8 @@ _SAMPLE = 4 * PIVOTS
 _VISIT_COST = 32
 _ATOMS_PER_POINT = 512
 _MATRIX_CELLS = 1 << 20
+# Listing one pair of an atom's holders costs about as much as this many cells of a matrix product.
+_PAIR_COST = 256
 # The bits of ``visits``: levels split by Spark, the two sides of a tile, levels split by a task.
 _SPARK_LEVELS = 16
 _TASK_LEVELS = range(_SPARK_LEVELS + 2, 63)
@@ -79,24 +81,50 @@ class Points:
         return Points(size, atoms[is_common], weights, offsets_of([len(weights)]))
 
     def overlaps(self, others: Points) -> tuple[np.ndarray, np.ndarray]:
-        """The exact sizes of every pair's intersection and union."""
-        known = np.sort(self.atoms)
-        known = known[run_starts(known)]
+        """The exact sizes of every pair's intersection and union.
+
+        Atoms that many pairs share go through a matrix product. The holders of the others are
+        paired up directly, so unrelated points cost no more than reading their atoms.
+        """
+        order = np.argsort(self.atoms)
+        starts = run_starts(self.atoms[order])
+        known, n_holders = self.atoms[order[starts]], np.diff(starts, append=len(order))
+        holders, weights = self._owners()[order], self.weights[order]
+        at = np.searchsorted(known, others.atoms).clip(max=len(known) - 1)
+        is_known = known[at] == others.atoms
+        rows, at = others._owners()[is_known], at[is_known]
+
         shared = np.zeros((len(self), len(others)))
-        step = max(1, _MATRIX_CELLS // max(len(self), len(others), 1))
-        for first in range(0, len(known), step):
-            columns = known[first : first + step]
-            shared += self._matrix(columns) @ np.sign(others._matrix(columns)).T
+        is_common = n_holders * np.bincount(at, minlength=len(known)) * _PAIR_COST > shared.size
+        numbers = np.where(is_common, np.cumsum(is_common) - 1, -1)
+        own_columns, columns = np.repeat(numbers, n_holders), numbers[at]
+        n_common, step = is_common.sum(), max(1, _MATRIX_CELLS // max(*shared.shape, 1))
+        for first in range(0, n_common, step):
+            width = min(step, n_common - first)
+            own = _matrix((len(self), width), holders, own_columns - first, weights)
+            shared += own @ _matrix((len(others), width), rows, columns - first, 1).T
+
+        rows, at = rows[columns < 0], at[columns < 0]
+        cuts = run_starts(np.cumsum(n_holders[at]) // _MATRIX_CELLS)
+        for part in starmap(slice, pairwise([*cuts, len(at)])):
+            counts = n_holders[at[part]]
+            held = ranges(starts[at[part]], counts)
+            cells = holders[held] * len(others) + np.repeat(rows[part], counts)
+            shared += np.bincount(cells, weights[held], shared.size).reshape(shared.shape)
         return shared, self.sizes[:, None] + others.sizes - shared
 
-    def _matrix(self, columns: np.ndarray) -> np.ndarray:
-        held = np.flatnonzero((self.atoms >= columns[0]) & (self.atoms <= columns[-1]))
-        at = np.searchsorted(columns, self.atoms[held])
-        found = columns[at] == self.atoms[held]
-        rows = np.searchsorted(self.offsets, held[found], side="right") - 1
-        matrix = np.zeros((len(self), len(columns)))
-        matrix[rows, at[found]] = self.weights[held[found]]
-        return matrix
+    def _owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
+
+
+def _matrix(
+    shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, values: np.ndarray | int
+) -> np.ndarray:
+    """A matrix of the given entries, without those whose column lies outside it."""
+    inside = (columns >= 0) & (columns < shape[1])
+    matrix = np.zeros(shape)
+    matrix[rows[inside], columns[inside]] = np.broadcast_to(values, rows.shape)[inside]
+    return matrix
 
 
 def voronoi_regions(points: Points, pivots: Points, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +172,7 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int = 4096)
     is_leaf = is_tight | (F.col("load") <= capacity)
     leaves = []
     for level in count():
-        members = stored(_with_totals(members, F.sum(_load()).alias("load")))
+        members = stored(_with_totals(members, F.sum(point_load()).alias("load")))
         leaves.append(members.where(is_leaf))
         if members.where(~is_leaf).isEmpty():
             break
@@ -153,17 +181,20 @@ def join_regions(members: DataFrame, threshold: Fraction, capacity: int = 4096)
     def join_leaf(region: pa.Table) -> pa.Table:
         return _links_in_region(region.sort_by("point"), threshold)
 
-    def joined(*regions: DataFrame) -> DataFrame:
-        by_region = stack(rows.select(_MEMBER) for rows in regions).groupBy("region")
+    def joined(regions: DataFrame) -> DataFrame:
+        by_region = regions.select(_MEMBER).groupBy("region")
         return by_region.applyInArrow(join_leaf, "point long, root long, links long")
 
     if level == 0:
         return joined(members)
     cores, tiles = _cores_and_tiles(stack(leaves).where(is_tight), capacity)
-    return stack([joined(stack(leaves).where(~is_tight), tiles), cores])
+    regions = stack(rows.select(_MEMBER) for rows in (stack(leaves).where(~is_tight), tiles))
+    # Tiles compress well and take long, so Spark must not merge their partitions by size.
+    return stack([joined(spread_by(regions, "region")), cores])
 
 
-def _load() -> Column:
+def point_load() -> Column:
+    """How much of a task's ``capacity`` a point takes."""
     return F.ceil(F.size("atoms") / _ATOMS_PER_POINT)
 
 
@@ -242,7 +273,7 @@ def _cores_and_tiles(clusters: DataFrame, capacity: int) -> tuple[DataFrame, Dat
     in_core, fringe_bands, core_bands = map(F.col, ("in_core", "fringe_bands", "core_bands"))
 
     def bands(chosen: Column) -> Column:
-        return F.ceil(2 * F.sum(F.when(chosen, _load()).otherwise(0)) / capacity)
+        return F.ceil(2 * F.sum(F.when(chosen, point_load()).otherwise(0)) / capacity)
 
     counted = stored(
         _with_totals(

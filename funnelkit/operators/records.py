@@ -22,6 +22,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), frames)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into all the session's partitions, however few bytes each one gets.
+
+    Spark merges partitions by their compressed size, which says little about a step that makes
+    rows much wider or works long on each.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_version(rows: DataFrame, key: str, version: str = "version") -> DataFrame:
     """One row per key, with the values of its highest version, nulls included.
 

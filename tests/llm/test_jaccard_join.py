@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelkit.llm import voronoi
+from funnelkit.llm import jaccard_join, voronoi
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.jaccard_join import jaccard_components, keep_one_per_component
 from funnelkit.llm.shingle_sets import shingle_sets
@@ -105,6 +105,35 @@ def test_a_core_is_counted_and_meets_only_its_fringe(spark, monkeypatch):
     assert max(copies) < 320
 
 
+def test_atoms_of_few_pairs_stay_out_of_the_matrix_product(monkeypatch):
+    shapes, fill = [], voronoi._matrix
+    monkeypatch.setattr(voronoi, "_matrix", lambda *given: shapes.append(given[0]) or fill(*given))
+    monkeypatch.setattr(voronoi, "_MATRIX_CELLS", 500)
+    sets = [{-1, -2, *range(20 * n, 20 * n + 25)} for n in range(200)]
+    points = voronoi.Points.of(as_points(sets))
+    shared, either = points[np.arange(50)].overlaps(points)
+    assert shared.tolist() == [[len(a & b) for b in sets] for a in sets[:50]]
+    assert either.tolist() == [[len(a | b) for b in sets] for a in sets[:50]]
+    assert shapes == [(50, 2), (200, 2)]
+
+
+def test_phrases_shared_by_chance_do_not_chain_groups_into_one_region(spark, monkeypatch):
+    regions, join = [], jaccard_join.join_regions
+
+    def watched(members, *settings):
+        regions.extend(row.region for row in members.select("region").collect())
+        return join(members, *settings)
+
+    monkeypatch.setattr(jaccard_join, "join_regions", watched)
+    dice = Writer(3)
+    sources, phrases = [dice.prose(120) for _ in range(30)], [dice.prose(6) for _ in range(31)]
+    endings = [("", phrases[n], phrases[n + 1]) for n in range(30)]
+    corpus = numbered([f"{text} {end}" for text, ends in zip(sources, endings) for end in ends])
+    found = jaccard_components(documents(spark, corpus), capacity=32)
+    assert {row[0]: row[1:] for row in found.collect()} == brute_force.jaccard_groups(corpus)
+    assert list(Counter(regions).values()) == [3] * 30
+
+
 def test_components_equal_a_union_find(spark):
     dice = random.Random(0)
     chain = dice.sample(range(-50, 50), 20)
