@@ -37,7 +37,9 @@ def balance_tree(levels: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
             *keys, "path AS parent", "(balanced - children) / slack AS share"
         )
         children = level.withColumn("parent", F.expr("slice(path, 2, size(path))"))
-        moved = salted_join(children, shares, [*keys, "parent"], spread_by=["path"])
+        # Spark sizes the levels by the files behind them, which may be hundreds of times smaller.
+        parent = [*keys, "parent"]
+        moved = salted_join(children, shares, parent, spread_by=["path"], both_large=True)
         settled.insert(0, moved.withColumn("balanced", F.expr("estimate + freedom * share")))
     return stack(
         level.select(*keys, F.lit(height).alias("height"), "path", "stated", "balanced")

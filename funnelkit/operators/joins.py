@@ -33,22 +33,28 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
+    both_large: bool = False,
 ) -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of ``facts``, null included.
 
     Facts with a hot key are dealt out by a hash of ``spread_by``, and only those keys' rows of
     ``other`` are repeated, so ordinary keys cost nothing more. Whether ``other`` is small enough to
-    broadcast is left to Spark's size check. Without ``hot``, the facts are sampled now.
+    broadcast is left to Spark's size check, unless ``both_large`` rules out a broadcast of either
+    side. Without ``hot``, the facts are sampled now.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     hot = HotKeys(facts, on) if hot is None else hot
+
+    def joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return left.join(right.hint("merge") if both_large else right, list(keys), how)
+
     if not hot:
-        return facts.join(other, list(on), how)
+        return joined(facts, other, on)
     dealt = hot.with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.col(SALTS)))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
     repeated = hot.with_salts(other).withColumn("_salt", every_salt)
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt", SALTS)
+    return joined(dealt, repeated, [*on, "_salt"]).drop("_salt", SALTS)
 
 
 def rows_with_keys(

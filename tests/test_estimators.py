@@ -25,6 +25,7 @@ from funnelkit.plans.balancing import balance_org_plans
 from funnelkit.reports.cohort_curves import cohort_conversion_curves
 from tests.comparison import assert_rows
 from tests.inputs import FOURTH_QUARTER
+from tests.inspection import plan_of
 
 JULY = date(2026, 7, 1)
 
@@ -110,6 +111,13 @@ def test_balanced_figures_equal_a_dense_least_squares_solve(spark):
         check_tree_adds_up(rows.withColumnRenamed("stated", "balanced"), ["tree"])
 
 
+def test_no_level_of_a_tree_is_broadcast_however_small_it_looks(spark):
+    path = "array(string(id), 'all') AS path"
+    leaves = spark.range(6).selectExpr("1 AS tree", path, "id AS stated")
+    root = spark.range(1).selectExpr("1 AS tree", "array('all') AS path", "21L AS stated")
+    assert "Broadcast" not in plan_of(balance_tree([leaves, root], ["tree"]))
+
+
 def test_plans_that_add_up_stay_and_a_gap_is_shared_evenly(spark, tables_with):
     def plans(kpi: str, of_team: int) -> list[dict]:
         subject = {"plan_year": 2026, "period_label": "FY", "kpi": kpi}
