@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from funnelkit.catalog import JOBS, TOPICS
-from funnelkit.plans.weekly import person_report
+from funnelkit.plans.weekly import person_report, personal_counts
 from funnelkit.reports.weekly_views import kpi_drilldown
 from funnelkit.sheets.reading import sheet_range_read
 from funnelkit.sources.store import Store
@@ -75,6 +75,13 @@ def test_the_weekly_report_reads_each_extract_once_and_narrowly(spark, sample_di
     assert "EqualTo(kind,1)" in scans(plan, "interviews")[0]
 
 
+def test_weekly_counts_are_widened_only_after_their_shuffle(spark, awkward_dir):
+    lines = plan_of(personal_counts(Tables(spark, awkward_dir)), "simple").splitlines()
+    shuffle = next(at for at, line in enumerate(lines) if "Exchange" in line)
+    assert re.search(r"hashpartitioning\(agent_id#\w+, period_id#.*BY_NUM", lines[shuffle])
+    assert not any("sum(actual" in line for line in lines[shuffle:])
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> dict[str, str]:
     """The plan of every table that a job stores, by its name."""
