@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.operators.records import stack
+from funnelkit.operators.records import no_rows, stack
 from funnelkit.sources.shards import ShardedTable
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import SCHEMAS, check_files
@@ -37,17 +40,25 @@ def drain(
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file whose timestamp is a week older than the newest one's.
         rows = reader.option("maxFileAge", "36500d").parquet(f"{landing_dir}/{table}.parquet")
-        file = F.col("_metadata.file_path").alias("file")
-        return rows.select(F.lit(table).alias("table"), file, *columns[table])
+        return rows.select(F.lit(table).alias("table"), F.col("_metadata.file_path").alias("file"))
+
+    def rows_in(table: str, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return no_rows(store.spark, SCHEMAS[table])
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+        return store.spark.read.schema(SCHEMAS[table]).parquet(*paths)
 
     def check_and_apply(rows: DataFrame, batch: int) -> None:
-        check_files(rows.select("table", "file").distinct())
+        files = rows.distinct().toArrow()
+        check_files(store.spark.createDataFrame(files, rows.schema))
         for table in state:
             table.rewind(batch)
-        arrived = {
-            table: rows.where(F.col("table") == table).select(*names)
-            for table, names in columns.items()
-        }
+        # No filter reaches into a stream's batch, so every use of one table in it would read all
+        # columns of all tables again. Each is read from the batch's files instead.
+        arrived = {}
+        for table, names in columns.items():
+            own = files.filter(pc.equal(files["table"], table))["file"].to_pylist()
+            arrived[table] = rows_in(table, sorted(own)).select(*names)
         apply_batch(arrived, batch)
         for table in state:
             table.discard_unused()
