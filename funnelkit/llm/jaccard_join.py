@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import zero_if_null
 from funnelkit.llm.components import connected_components
-from funnelkit.llm.corpus import earlier_texts, one_per_id, read_corpus_table, texts_by_id
+from funnelkit.llm.corpus import one_per_id, read_corpus_table, texts_by_id
 from funnelkit.llm.runtime import release, stored
 from funnelkit.llm.shingle_sets import shingle_sets
 from funnelkit.llm.skew import SALT, SALTS, join_back, salted, salts_seen
@@ -21,7 +21,11 @@ _DIGEST = ["digest_high", "digest_low"]
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.75, words: int = 5, capacity: int = 4096
+    docs: DataFrame,
+    threshold: float = 0.75,
+    words: int = 5,
+    capacity: int = 4096,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -34,11 +38,17 @@ def jaccard_components(
     Sets of one size that differ only in shingles that no other has, such as copies or the pages of
     one template, are joined as a single point. See :mod:`funnelkit.llm.voronoi` for the join and
     its ``capacity``, which changes no result.
+
+    With ``among``, only documents whose ``doc_id`` it has take part. They are picked once they have
+    shrunk to their sets, so no text is shuffled to meet its id.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    sets = stored(salted(_with_digests(shingle_sets(texts_by_id(docs), words), ratio), "doc_id"))
+    sets = shingle_sets(texts_by_id(docs), words)
+    if among is not None:
+        sets = sets.join(among.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    sets = stored(salted(_with_digests(sets, ratio), "doc_id"))
     points = stored(
         sets.where("atoms IS NOT NULL")
         .groupBy(_DIGEST)
@@ -80,15 +90,14 @@ def keep_one_per_component(
     """
     docs = one_per_id(docs)
 
-    def links(texts: DataFrame) -> DataFrame:
-        grouped = jaccard_components(texts, threshold, words)
+    def links(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        grouped = jaccard_components(texts, threshold, words, among=among)
         return stored(grouped.where("doc_id != component_id").select("doc_id", "component_id"))
 
     later = links(docs)
     if earlier is not None:
-        # Storing the texts releases their shuffle before the larger one of their shingles begins.
-        before = stored(earlier_texts(docs, earlier).drop("changed"))
-        both = connected_components(stack([later, links(before)]))
+        before = links(earlier, among=docs)
+        both = connected_components(stack([later, before]))
         release(before, later)
         later = both.where("node != component").withColumnRenamed("node", "doc_id")
     unwanted = broadcast_if_small(later.select("doc_id"))

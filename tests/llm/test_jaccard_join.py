@@ -15,7 +15,7 @@ from funnelkit.llm import jaccard_join, voronoi
 from funnelkit.llm.components import connected_components
 from funnelkit.llm.jaccard_join import jaccard_components, keep_one_per_component
 from funnelkit.llm.shingle_sets import shingle_sets
-from tests.inspection import plan_of
+from tests.inspection import plan_of, session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
 
@@ -174,5 +174,20 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4]
 
 
+def test_earlier_texts_link_the_present_documents_without_being_shuffled(spark, monkeypatch):
+    plans, store = [], jaccard_join.stored
+    monkeypatch.setattr(jaccard_join, "stored", lambda r: plans.append(plan_of(r)) or store(r))
+    # As with more ids than can be broadcast.
+    monkeypatch.setattr("funnelkit.llm.corpus.broadcast_if_small", lambda rows: rows)
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(2, "one"), (3, "two"), (4, "three")], schema)
+    earlier = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "A b c"), (4, "d")], schema)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = keep_one_per_component(docs, earlier=earlier)
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 4]
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    assert not any(") Exchange\n" in node and "text#" in node for node in nodes)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_components(documents(spark, {})).isEmpty()
