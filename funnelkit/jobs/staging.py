@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelkit.functions.columns import present
 from funnelkit.functions.dates import day_of
 from funnelkit.funnel.events import RECORD_IDS, REDELIVERED, VERSIONED
 from funnelkit.operators.hot_keys import HotKeys
@@ -59,20 +60,54 @@ def with_outcomes(tables: Mapping[str, DataFrame], extract: str) -> DataFrame:
         highest = raw.groupBy(record_id).agg(F.max("version").alias("highest"))
         rows = look_up(rows, highest, [record_id])
         faults["superseded"] = F.col("version") < F.col("highest")
-    listed = tables["staff"].select("agent_id", F.lit(True).alias("listed")).distinct()
-    rows = look_up(rows, listed, ["agent_id"])
-    faults["undated"] = F.col(EVENT_TIMES[extract]).isNull()
-    faults["unknown_agent"] = F.col("agent_id").isNotNull() & F.col("listed").isNull()
-
-    finding = F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
-    findings = rows.select(record_id, ROW_TAG, finding.alias("finding")).dropna(subset="finding")
-    outcome = F.coalesce("finding", F.lit("clean"))
-    return raw.join(findings, [record_id, ROW_TAG], "left").select(
-        *tables[extract].columns,
-        outcome.alias("outcome"),
-        F.when(outcome.isin(*QUARANTINED_OUTCOMES), QUARANTINE).otherwise(STAGED).alias("area"),
-        event_month(extract),
-    )
+    rows = look_up(rows, _listed_agents(tables["staff"]), ["agent_id"])
+
+    finding = _first_of(faults | _own_faults(extract)).alias("finding")
+    findings = rows.select(record_id, ROW_TAG, finding).dropna(subset="finding")
+    judged = raw.join(findings, [record_id, ROW_TAG], "left")
+    return judged.select(*tables[extract].columns, *_filing(extract, F.col("finding")))
+
+
+def with_outcomes_in_place(tables: Mapping[str, DataFrame], extract: str) -> DataFrame:
+    """The rows of :func:`with_outcomes`, from at most one shuffle that brings each record together.
+
+    That is much cheaper, but a task gets all the copies and versions of a record, so it suits only
+    extracts without hot ids. Columns that the caller does not read stay out of the shuffle.
+    """
+    record_id, faults = RECORD_IDS[extract], {}
+    listed = _listed_agents(tables["staff"])
+    rows = salted_join(tables[extract], listed, ["agent_id"], "left", spread_by=[record_id])
+    if extract in REDELIVERED:
+        identity = [record_id, "version"] if extract in VERSIONED else [record_id]
+        copies = Window.partitionBy(*identity).orderBy(EVENT_TIMES[extract], "agent_id")
+        rows = rows.repartitionByRange(record_id).withColumn("copy", F.row_number().over(copies))
+        faults["repeat"] = present(*identity) & (F.col("copy") > 1)
+    if extract in VERSIONED:
+        rows = rows.withColumn("highest", F.max("version").over(Window.partitionBy(record_id)))
+        faults["superseded"] = F.col("version") < F.col("highest")
+    finding = F.when(present(record_id), _first_of(faults | _own_faults(extract)))
+    return rows.select(*tables[extract].columns, *_filing(extract, finding))
+
+
+def _listed_agents(staff: DataFrame) -> DataFrame:
+    return staff.select("agent_id", F.lit(True).alias("listed")).distinct()
+
+
+def _own_faults(extract: str) -> dict[str, Column]:
+    return {
+        "undated": F.col(EVENT_TIMES[extract]).isNull(),
+        "unknown_agent": F.col("agent_id").isNotNull() & F.col("listed").isNull(),
+    }
+
+
+def _first_of(faults: Mapping[str, Column]) -> Column:
+    return F.coalesce(*[F.when(fault, name) for name, fault in faults.items()])
+
+
+def _filing(extract: str, finding: Column) -> list[Column]:
+    outcome = F.coalesce(finding, F.lit("clean"))
+    area = F.when(outcome.isin(*QUARANTINED_OUTCOMES), QUARANTINE).otherwise(STAGED)
+    return [outcome.alias("outcome"), area.alias("area"), event_month(extract)]
 
 
 def read_staged(store: Store, extract: str, area: str = STAGED) -> DataFrame:

@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import constant, present
-from funnelkit.funnel.events import RECORD_IDS, VERSIONED
+from funnelkit.funnel.events import RECORD_IDS, REDELIVERED, VERSIONED
 from funnelkit.jobs.staging import (
     EVENT_TIMES,
     QUARANTINED_OUTCOMES,
     event_month,
     with_outcomes,
+    with_outcomes_in_place,
 )
+from funnelkit.operators.hot_keys import HotKeys
 from funnelkit.operators.records import no_rows, stack
-from funnelkit.session import checkpoint, concurrently
+from funnelkit.session import concurrently
 from funnelkit.sources.store import Store, gathered, list_files
 from funnelkit.sources.tables import SCHEMAS, Tables, check_files
 
@@ -77,12 +79,15 @@ class StagedExtract:
         changes = stack([gone, ledger if is_new_staff else self.unseen(ledger)])
         months, sources = self._affected(ledger, changes)
 
-        judged = checkpoint(self._judged(self._rows_in(sources), months, tables["staff"]))
-        digests = {m: digest for m, digest in self._manifest["digests"].items() if m not in months}
-        digests |= dict(judged.groupBy("event_month").agg(_digest(judged.columns)).collect())
-        changed = [month for month, _ in digests.items() - self._manifest["digests"].items()]
-        folders = {month: self.folders.get(month) for month in digests}
-        folders |= self._write_months(judged, changed)
+        folders = {m: folder for m, folder in self.folders.items() if m not in months}
+        digests = {m: digest for m, digest in self._manifest["digests"].items() if m in folders}
+        rows, staff = self._rows_in(sources), tables["staff"]
+        # Only months that are stored can be kept, and telling takes just a hash of each row.
+        found = self._digests(self._judged(_hashed(rows), self.folders.keys() & months, staff))
+        kept = dict(found.items() & self._manifest["digests"].items())
+        folders |= {month: self.folders[month] for month in kept}
+        written, new_digests = self._write_months(rows, set(months) - kept.keys(), staff)
+        folders, digests = folders | written, digests | kept | new_digests
 
         number = self._manifest["number"] + 1
         manifest = {"number": number, "ledger": ledger_folder, "staff": staff_digest}
@@ -121,21 +126,35 @@ class StagedExtract:
         sources = ledger.where(F.col("event_month").isin(months))
         return months, _sharing_ids(ledger, sources) if is_versioned else sources
 
-    def _judged(self, rows: DataFrame, months: list[str], staff: DataFrame) -> DataFrame:
-        if not rows.inputFiles():
-            return self.read([])
-        if self._extract not in VERSIONED:
-            rows = rows.where(event_month(self._extract).isin(months))
-        judged = with_outcomes({self._extract: rows, "staff": staff}, self._extract)
-        return judged.where(F.col("event_month").isin(months))
-
-    def _write_months(self, judged: DataFrame, months: list[str]) -> dict[str, str]:
-        if not months:
+    def _judged(self, rows: DataFrame, months: set[str], staff: DataFrame) -> DataFrame | None:
+        """Those months' rows with their outcomes, ready to be written. None if there are none."""
+        if not months or not rows.inputFiles():
+            return None
+        extract, is_wanted = self._extract, event_month(self._extract).isin(sorted(months))
+        rows = rows if extract in VERSIONED else rows.where(is_wanted)
+        tables = {extract: rows, "staff": staff}
+        if extract in REDELIVERED and not HotKeys(rows, [RECORD_IDS[extract]]):
+            return with_outcomes_in_place(tables, extract).where(is_wanted)
+        judge = with_outcomes if extract in REDELIVERED else with_outcomes_in_place
+        return gathered(judge(tables, extract).where(is_wanted), "event_month", "area")
+
+    @staticmethod
+    def _digests(judged: DataFrame | None) -> dict[str, str]:
+        if judged is None:
             return {}
+        return dict(judged.groupBy("event_month").agg(_digest(["row_hash", "outcome"])).collect())
+
+    def _write_months(
+        self, rows: DataFrame, months: set[str], staff: DataFrame
+    ) -> tuple[dict[str, str], dict[str, str]]:
+        """Store those of the months that have rows. Returns their folders and their digests."""
+        if (judged := self._judged(rows, months, staff)) is None:
+            return {}, {}
         folder, levels = self._store.new_folder(f"{self._folder}/rows"), ["month", "area"]
-        rows = judged.withColumn("month", F.col("event_month")).where(F.col("month").isin(months))
-        self._store.write_unfinished(folder, gathered(rows, *levels), levels)
-        return {month: f"{folder}/month={month}" for month in months}
+        judged = judged.withColumn("month", F.col("event_month"))
+        stored = self._store.write_unfinished(folder, judged, levels)
+        digests = self._digests(_hashed(stored, rows.columns))
+        return {month: f"{folder}/month={month}" for month in digests}, digests
 
 
 def refresh_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -187,8 +206,15 @@ def _sharing_ids(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     return ledger.where(present("event_month") & overlaps)
 
 
+def _hashed(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return rows.withColumn("row_hash", _hash(columns or rows.columns))
+
+
+def _hash(columns: list[str]) -> Column:
+    # A hash passes over nulls, so their places are hashed too.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _digest(columns: list[str]) -> Column:
     """Aggregate: a text that depends on the rows and their numbers of copies, but not on order."""
-    # A hash passes over nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
-    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+    return F.concat_ws(":", F.count("*"), F.sum(_hash(columns).cast("decimal(38,0)")))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from funnelkit.errors import SchemaMismatch
 from funnelkit.jobs.staging import EVENT_TIMES
@@ -14,7 +15,7 @@ from funnelkit.jobs.staging_cache import StagedExtract, refresh_staging
 from funnelkit.sources.store import Store
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import land, table_of
-from tests.inspection import data_files
+from tests.inspection import data_files, plan_of
 
 
 @pytest.fixture
@@ -98,3 +99,26 @@ def test_a_faulty_file_fails_before_anything_is_written(landing, refresh, store)
     with pytest.raises(SchemaMismatch, match="subject"):
         refresh()
     assert not data_files(store.root)
+
+
+def test_full_rows_are_shuffled_once_on_their_way_to_the_area(landing, refresh, monkeypatch):
+    plans, write = [], Store.write_unfinished
+
+    def noted(store, folder, rows, *levels):
+        plans.append(plan_of(rows))
+        return write(store, folder, rows, *levels)
+
+    monkeypatch.setattr(Store, "write_unfinished", noted)
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: pytest.fail("rows were copied"))
+    deliver(landing, "outreach", "first", *[{"outreach_id": 1, "created_at": "2026-01-05"}] * 2)
+    assert refresh() == [("2026-01", 1, 1, "written")]
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    assert sum(") Exchange\n" in node and "subject#" in node for node in nodes) == 1
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_a_record_with_very_many_copies_is_judged_and_kept_alike(landing, refresh):
+    deliver(landing, "proposals", "first", *[version(1, 1, "2026-01")] * 9)
+    assert refresh() == [("2026-01", 1, 8, "written")]
+    deliver(landing, "proposals", "second", version(1, 0, "2026-02"))
+    assert refresh() == [("2026-01", 1, 8, "kept"), ("2026-02", 0, 1, "written")]
