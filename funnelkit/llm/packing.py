@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import constant, quotient, zero_if_null
-from funnelkit.llm.arrays import SLICE_BYTES, Texts, offsets_of, ranges, slices
+from funnelkit.llm.arrays import Texts, offsets_of, ranges, slices
 from funnelkit.llm.corpus import read_corpus_table, texts_by_id
-from funnelkit.llm.runtime import stored
+from funnelkit.llm.runtime import return_freed_memory, stored
 from funnelkit.llm.skew import with_preceding
 from funnelkit.llm.tokenizing import tokenizer_file, worker_encoder
 from funnelkit.session import expose_package
@@ -43,15 +43,22 @@ def cut_into_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], 4 * SLICE_BYTES):
-                ids, offsets = worker_encoder(definition.value).encode(batch["text"][part])
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
+        return _cut_batches(batches, definition.value, capacity, end_id)
 
     return texts_by_id(docs).mapInArrow(cut, _PIECES)
 
 
+def _cut_batches(
+    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        return_freed_memory()
+        for part in slices(batch["text"]):
+            ids, offsets = worker_encoder(definition).encode(batch["text"][part])
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     piece = ranges(0, counts)

@@ -32,6 +32,20 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_path, name):
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == expected
 
 
+def test_a_task_frees_memory_first_and_then_tokenizes_little_at_a_time(tokenizer_path, monkeypatch):
+    definition, steps = Path(tokenizer_path).read_text(encoding="utf-8"), []
+    monkeypatch.setattr(packing, "return_freed_memory", lambda: steps.append("freed"))
+    text = "one more word " * 1000
+    batch = pa.record_batch({"doc_id": range(250), "text": [text] * 250})
+    for pieces in packing._cut_batches(iter([batch]), definition, 1024, 2):
+        steps.append(pieces)
+    assert steps[0] == "freed"
+    assert max(len(pieces["doc_id"].unique()) for pieces in steps[1:]) * len(text) < 1.1e6
+    ids = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    found = b"".join(pa.Table.from_batches(steps[1:])["ids"].to_pylist())
+    assert found == np.array([*ids, 2], "<u4").tobytes() * 250
+
+
 def test_swapping_the_smallest_for_two_saves_a_bin_over_first_fit():
     # First-fit decreasing needs three bins: 5 + 4, 4 + 3 + 2, and 2.
     plan = list(packing.best_two_fit({5: 1, 4: 2, 3: 1, 2: 2}, capacity=10))
