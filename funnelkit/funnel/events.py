@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from funnelkit.functions.columns import ColumnOrName, label_or, present
 from funnelkit.functions.criteria import all_of
 from funnelkit.funnel.codes import UNKNOWN
 from funnelkit.funnel.kpis import Kpi
-from funnelkit.operators.records import latest_version, stack
+from funnelkit.operators.records import collapse_repeats, latest_version, stack
 
 RECORD_IDS = {
     "interviews": "interview_id",
@@ -36,9 +36,12 @@ def current_records(table: str, rows: DataFrame, *columns: ColumnOrName) -> Data
     record_id = RECORD_IDS[table]
     if table in VERSIONED:
         versions = rows.select(record_id, "version", *columns)
-        return latest_version(versions, record_id).drop("version")
+        highest = partial(latest_version, key=record_id)
+        return collapse_repeats(versions, record_id, highest).drop("version")
     records = rows.select(record_id, *columns)
-    return records.distinct() if table in REDELIVERED else records
+    if table in REDELIVERED:
+        return collapse_repeats(records, record_id, lambda copies: copies.distinct())
+    return records
 
 
 def kpi_events(

@@ -71,6 +71,10 @@ class HotKeys:
         """The rows that have a hot key."""
         return self._joined(rows, "left_semi")
 
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that have no hot key."""
+        return self._joined(rows, "left_anti")
+
     def with_salts(self, rows: DataFrame) -> DataFrame:
         """Add :data:`SALTS`: how many tasks the row's key needs, 1 unless it is hot."""
         salts = F.least(F.coalesce("_tasks", F.lit(1)), F.lit(_MAX_PIECES))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelkit.operators.hot_keys import HotKeys
+from funnelkit.operators.sizing import tasks_for
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer can prune away."""
@@ -22,13 +25,32 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), frames)
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_by(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into all the session's partitions, however few bytes each one gets.
 
     Spark merges partitions by their compressed size, which says little about a step that makes
-    rows much wider or works long on each.
+    rows much wider or works long on each. If the session has fewer partitions than ``at_least``,
+    that many are made.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, at_least), *keys)
+
+
+def collapse_repeats(
+    rows: DataFrame, key: str, collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``collapse``, an aggregation within each ``key``, where most keys have a row or two.
+
+    Combining such rows before the shuffle saves little, and makes each task hold all that it reads.
+    So a large table is shuffled first, into a number of tasks that grows with its files. Only the
+    rows of hot keys, for which it is sampled now, are combined where they are read.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = tasks_for(rows)
+    if tasks <= 1:
+        return collapse(rows)
+    hot = HotKeys(rows, [key])
+    ordinary = collapse(spread_by(hot.outside(rows) if hot else rows, key, at_least=tasks))
+    return stack([ordinary, collapse(hot.among(rows))]) if hot else ordinary
 
 
 def latest_version(rows: DataFrame, key: str, version: str = "version") -> DataFrame:

@@ -25,6 +25,7 @@ from funnelkit.funnel.weeks import report_weeks, weekly_events
 from funnelkit.operators.metrics import ALL, total_and_breakdown
 from funnelkit.operators.periods import for_every_period
 from funnelkit.operators.records import spread_by, stack
+from funnelkit.operators.sizing import tasks_for
 from funnelkit.session import checkpoint
 from funnelkit.sources.store import Store
 from funnelkit.sources.tables import Tables
@@ -178,14 +179,15 @@ def personal_counts(
 
     Events and personal plan rows are stacked, so a single aggregation pairs them up. They are
     shuffled before it, while still narrow: a task that summed them as they came would meet most
-    agents and weeks, and hold all 26 sums for each.
+    agents and weeks, and hold all 26 sums for each. Larger tables get more tasks, not larger ones.
     """
     keys = ["agent_id", "period_id"]
     actuals = weekly_events(tables, kpis).select(*keys, "kpi", F.lit(1).alias("actual"))
     personal = tables["kpi_plans"].where(F.col("owner_level") == "person")
     plans = weekly_plans(personal, report_weeks(tables["report_periods"]))
+    narrow = stack([actuals, plans.select(*keys, "kpi", "planned")])
     return (
-        spread_by(stack([actuals, plans.select(*keys, "kpi", "planned")]), *keys)
+        spread_by(narrow, *keys, at_least=tasks_for(narrow))
         .groupBy(*keys)
         .agg(
             *[_sum_for(name, "actual").alias(name) for name in _COUNTS],
