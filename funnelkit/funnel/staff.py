@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.columns import earliest, label_or, rows_of
 from funnelkit.funnel.codes import UNASSIGNED
-from funnelkit.operators.joins import salted_join
+from funnelkit.operators.joins import broadcast_if_small, salted_join
 from funnelkit.operators.metrics import ALL
+from funnelkit.operators.sizing import tasks_for
 from funnelkit.sources.tables import ROW_TAG, Tables, with_row_tags
 
 ORG_COLUMNS = ("role", "team", "section")
@@ -30,9 +31,12 @@ def in_roles(prefixes: Sequence[str]) -> Column:
 def with_units(per_agent: DataFrame, staff: DataFrame, *units: str) -> DataFrame:
     """Add the agent's role, team or section to figures that are already summed up per agent.
 
-    Null and unlisted agents and blank units are kept, as unassigned.
+    Null and unlisted agents and blank units are kept, as unassigned. Figures from large tables are
+    joined by hash, so that a task holds only staff entries and need not sort its wide figures.
     """
     entries = staff_entries(staff, *units).drop("staff_row")
+    if tasks_for(per_agent) > 1:
+        entries = broadcast_if_small(entries, otherwise="shuffle_hash")
     return per_agent.join(entries, "agent_id", "left").withColumns(_or_unassigned(*units))
 
 

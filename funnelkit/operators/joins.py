@@ -13,15 +13,18 @@ from funnelkit.operators.records import stack
 from funnelkit.operators.running import running
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = 100_000, otherwise: str | None = None
+) -> DataFrame:
     """Compute a narrow table now and mark it for broadcast, unless it has over ``max_rows`` rows.
 
     Spark takes anything that comes out of a join for huge, and would shuffle the facts to meet it.
-    A table that really is large is returned as it is and joined in the ordinary way.
+    A table that really is large is returned as it is and joined in the ordinary way, or by the join
+    hint that ``otherwise`` names.
     """
     fetched = rows.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
-        return rows
+        return rows.hint(otherwise) if otherwise else rows
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 

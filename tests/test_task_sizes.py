@@ -81,3 +81,14 @@ def test_the_weekly_report_is_the_same_in_small_tasks(spark, awkward_dir, hot_ke
         assert all(tasks_for(tables[name]) > 1 for name in ("matchings", "proposals", "outreach"))
         report = weekly.weekly_funnel_report(spark, awkward_dir)
     assert_same_table(report, run_sql(statement, awkward_dir))
+
+
+@pytest.mark.parametrize("agents, join", [(1000, "BroadcastHash"), (100_001, "ShuffledHash")])
+def test_weekly_counts_are_not_sorted_to_find_their_roles(spark, tables_with, agents, join):
+    tables = Tables(spark, tables_with(outreach=sends(1002), report_periods=[JULY_5W]))
+    staff = spark.range(2, agents + 2).selectExpr("id staff_row", "id agent_id", "'CA' role")
+    with session_settings(spark, {**SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = weekly.role_counts(weekly.personal_counts(tables), staff)
+        assert f"{join}Join [agent_id" in plan_of(counts, "simple")
+        sent = counts.select("role", "outreach")
+        assert_rows(sent, [("CA", 1000), ("unassigned", 2), ("all", 1002)])
