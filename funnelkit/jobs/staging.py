refresh_staging_cache: stop rereading extracts and staged rows

Symptom: A refresh scanned its source files up to eight times, read back all that it wrote, and then read the whole staging area again to count it.
Evidence: On sf0.01 it had read 991,219 rows in 425 scans and 296 exchanges, for 61 CPU seconds, when it outgrew 1,500 MB of driver memory, so there is no comparable earlier figure for larger inputs.
Fix: Each thing is now read once and reused: listings, the staff list, hot-key samples and the few needed rows of large files; months whose size changed skip the comparison, counts come from file footers, and extracts are refreshed in turn.
Effect: at 1 GB of input CPU 2758 -> 2050 s, shuffle 6.00 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 8.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 812 -> 436 MB; at 6 GB of input CPU 11096 -> 8961 s, shuffle 51.35 -> 50.45 GB, spill 0.00 -> 0.00 GB, read 81.56 -> 47.43 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 940 -> 1007 MB; with hot keys, at 1 GB of input CPU 2585 -> 2011 s, shuffle 6.79 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 14.77 -> 8.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 812 -> 436 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,19 +69,31 @@ def with_outcomes(tables: Mapping[str, DataFrame], extract: str) -> DataFrame:
     return judged.select(*tables[extract].columns, *_filing(extract, F.col("finding")))
 
 
-def with_outcomes_in_place(tables: Mapping[str, DataFrame], extract: str) -> DataFrame:
+def with_outcomes_in_place(
+    tables: Mapping[str, DataFrame],
+    extract: str,
+    hot_agents: HotKeys | Literal[False] | None = None,
+    by_id_range: bool = True,
+) -> DataFrame:
     """The rows of :func:`with_outcomes`, from at most one shuffle that brings each record together.
 
     That is much cheaper, but a task gets all the copies and versions of a record, so it suits only
     extracts without hot ids. Columns that the caller does not read stay out of the shuffle.
+
+    Dealing ``by_id_range`` gives a task few months, and so few files to write, but Spark reads the
+    rows once more to choose the ranges. They are also sampled for ``hot_agents``, unless those are
+    given or ruled out by False.
     """
     record_id, faults = RECORD_IDS[extract], {}
     listed = _listed_agents(tables["staff"])
-    rows = salted_join(tables[extract], listed, ["agent_id"], "left", spread_by=[record_id])
+    rows = salted_join(
+        tables[extract], listed, ["agent_id"], "left", spread_by=[record_id], hot=hot_agents
+    )
     if extract in REDELIVERED:
         identity = [record_id, "version"] if extract in VERSIONED else [record_id]
         copies = Window.partitionBy(*identity).orderBy(EVENT_TIMES[extract], "agent_id")
-        rows = rows.repartitionByRange(record_id).withColumn("copy", F.row_number().over(copies))
+        rows = rows.repartitionByRange(record_id) if by_id_range else rows.repartition(record_id)
+        rows = rows.withColumn("copy", F.row_number().over(copies))
         faults["repeat"] = present(*identity) & (F.col("copy") > 1)
     if extract in VERSIONED:
         rows = rows.withColumn("highest", F.max("version").over(Window.partitionBy(record_id)))

@@ -1,40 +1,54 @@
 """Keeping the staging area between runs, and rewriting only the months that new files change.
 
 Each extract has a *ledger*, a table of the files that the area was made from: their size and time,
-the months that each has rows in, and its range of ids there. Comparing a listing with the ledger
-finds new, replaced and withdrawn files without opening any. The months that those may affect are
-judged again from the files that feed them, and a month is written only if its digest has changed.
+the months that each has rows in, and its number and range of ids there. Comparing a listing with
+the ledger finds new, replaced and withdrawn files without opening any. The months that those may
+affect are judged again from the files that feed them. A month that gained or lost rows is written
+at once, any other only if its digest has changed.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property
+from typing import Literal
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.functions.columns import constant, present
+from funnelkit.functions.columns import constant, present, total
 from funnelkit.funnel.events import RECORD_IDS, REDELIVERED, VERSIONED
 from funnelkit.jobs.staging import (
     EVENT_TIMES,
-    QUARANTINED_OUTCOMES,
+    QUARANTINE,
+    STAGED,
     event_month,
     with_outcomes,
     with_outcomes_in_place,
 )
 from funnelkit.operators.hot_keys import HotKeys
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.operators.records import no_rows, stack
+from funnelkit.operators.sizing import tasks_for
 from funnelkit.session import concurrently
+from funnelkit.sources.row_counts import rows_per_folder
 from funnelkit.sources.store import Store, gathered, list_files
 from funnelkit.sources.tables import SCHEMAS, Tables, check_files
 
 CACHE_FOLDER = "staging_cache"
 
+# A listing of up to this many files, a few megabytes of names, is broadcast.
+_FEW_FILES = 10_000
 _FILE = ["path", "file", "length", "modified"]
 _LEDGER = """
     path string, file string, length bigint, modified bigint, event_month string, first_id bigint,
-    last_id bigint"""
+    last_id bigint, id_count bigint"""
+_ACCOUNT = "table_name string, event_month string, staged bigint, quarantined bigint, action string"
 
 
 class StagedExtract:
@@ -64,30 +78,34 @@ class StagedExtract:
         """The listed files that are new or replaced."""
         return listing.join(self._ledger(), _FILE, "left_anti")
 
-    def refresh(self, listing: DataFrame, tables: Tables, staff_digest: str) -> None:
-        """Bring the area in line with the listed files. A new staff list affects every month."""
-        old_ledger = self._ledger()
-        arrived, gone = self.unseen(listing), old_ledger.join(listing, _FILE, "left_anti")
-        new_rows, is_new_staff = self._rows_in(arrived), staff_digest != self._manifest.get("staff")
-        if not is_new_staff and not new_rows.inputFiles() and gone.isEmpty():
-            return
+    def is_current(self, listing: DataFrame, arrived: pa.Table, staff_digest: str) -> bool:
+        """Whether no file has arrived or gone, and the staff list is the same."""
+        is_same_staff = staff_digest == self._manifest.get("staff")
+        return is_same_staff and not arrived.num_rows and self._gone(listing).isEmpty()
+
+    def refresh(
+        self, listing: DataFrame, arrived: pa.Table, staff: DataFrame, staff_digest: str
+    ) -> None:
+        """Bring the area in line with the listed files, whose :meth:`unseen` ones have ``arrived``.
 
+        A new staff list affects every month.
+        """
         ledger_folder = self._store.new_folder(f"{self._folder}/ledger")
-        entries = arrived.join(self._contents(new_rows), "file", "left")
-        remaining = old_ledger.join(listing, _FILE, "left_semi")
+        files = self._store.spark.createDataFrame(arrived)
+        # Every file gets an entry without a month too, so that an empty one is remembered.
+        entries = stack([files, self._contents(self._rows_in(arrived)).join(files, "file")])
+        remaining = self._ledger().join(listing, _FILE, "left_semi")
         ledger = self._store.write_unfinished(ledger_folder, gathered(stack([remaining, entries])))
-        changes = stack([gone, ledger if is_new_staff else self.unseen(ledger)])
-        months, sources = self._affected(ledger, changes)
-
-        folders = {m: folder for m, folder in self.folders.items() if m not in months}
+        growth, is_source = self._affected(ledger, staff_digest != self._manifest.get("staff"))
+
+        months = set(growth)
+        with self._deciding_rows(_files_with(ledger, is_source), months) as rows:
+            judge = _Judge(self._extract, rows, months, staff)
+            kept = self._unchanged(judge, growth)
+            written = self._write_months(judge, months - kept.keys())
+        folders = {m: at for m, at in self.folders.items() if m not in months or m in kept}
         digests = {m: digest for m, digest in self._manifest["digests"].items() if m in folders}
-        rows, staff = self._rows_in(sources), tables["staff"]
-        # Only months that are stored can be kept, and telling takes just a hash of each row.
-        found = self._digests(self._judged(_hashed(rows), self.folders.keys() & months, staff))
-        kept = dict(found.items() & self._manifest["digests"].items())
-        folders |= {month: self.folders[month] for month in kept}
-        written, new_digests = self._write_months(rows, set(months) - kept.keys(), staff)
-        folders, digests = folders | written, digests | kept | new_digests
+        folders, digests = folders | written, digests | kept
 
         number = self._manifest["number"] + 1
         manifest = {"number": number, "ledger": ledger_folder, "staff": staff_digest}
@@ -99,9 +117,11 @@ class StagedExtract:
         folder = self._manifest.get("ledger")
         return self._scan([self._store.path(folder)] if folder else [], _LEDGER)
 
-    def _rows_in(self, files: DataFrame) -> DataFrame:
-        paths = [path for (path,) in files.select("path").distinct().collect()]
-        return self._scan(paths, SCHEMAS[self._extract])
+    def _gone(self, listing: DataFrame) -> DataFrame:
+        return self._ledger().join(listing, _FILE, "left_anti")
+
+    def _rows_in(self, files: pa.Table) -> DataFrame:
+        return self._scan(files["path"].to_pylist(), SCHEMAS[self._extract])
 
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
         if not paths:
@@ -112,31 +132,67 @@ class StagedExtract:
         file = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
         record_id = RECORD_IDS[self._extract]
         return rows.groupBy(file.alias("file"), event_month(self._extract)).agg(
-            F.min(record_id).alias("first_id"), F.max(record_id).alias("last_id")
+            F.min(record_id).alias("first_id"),
+            F.max(record_id).alias("last_id"),
+            F.count(record_id).alias("id_count"),
         )
 
-    def _affected(self, ledger: DataFrame, changes: DataFrame) -> tuple[list[str], DataFrame]:
-        """The months whose rows may have changed, and the entries of the files that decide them.
+    def _affected(
+        self, ledger: DataFrame, is_new_staff: bool
+    ) -> tuple[dict[str, int | None], Column]:
+        """The months whose rows may have changed, and which of the ledger's entries decide them.
 
         Copies of a row share its month. A version can supersede one in any month that has its id.
+        Each month comes with its growth in rows that have an id; None if an entry has no count.
         """
-        is_versioned = self._extract in VERSIONED
-        touched = stack([changes, _sharing_ids(ledger, changes)]) if is_versioned else changes
-        months = [m for (m,) in touched.select("event_month").dropna().distinct().collect()]
-        sources = ledger.where(F.col("event_month").isin(months))
-        return months, _sharing_ids(ledger, sources) if is_versioned else sources
-
-    def _judged(self, rows: DataFrame, months: set[str], staff: DataFrame) -> DataFrame | None:
-        """Those months' rows with their outcomes, ready to be written. None if there are none."""
-        if not months or not rows.inputFiles():
-            return None
-        extract, is_wanted = self._extract, event_month(self._extract).isin(sorted(months))
-        rows = rows if extract in VERSIONED else rows.where(is_wanted)
-        tables = {extract: rows, "staff": staff}
-        if extract in REDELIVERED and not HotKeys(rows, [RECORD_IDS[extract]]):
-            return with_outcomes_in_place(tables, extract).where(is_wanted)
-        judge = with_outcomes if extract in REDELIVERED else with_outcomes_in_place
-        return gathered(judge(tables, extract).where(is_wanted), "event_month", "area")
+        earlier = self._ledger().withColumn("gain", F.lit(-1))
+        changes = (
+            _packed(stack([ledger.withColumn("gain", F.lit(1)), earlier]))
+            .groupBy(*ledger.columns)
+            .agg(F.sum("gain").alias("gain"))
+            .where(F.lit(is_new_staff) | (F.col("gain") != 0))
+        )
+        if is_versioned := self._extract in VERSIONED:
+            related = ledger.where(_sharing_ids(changes)).withColumn("gain", F.lit(0))
+            changes = _packed(stack([changes, related]))
+        growth = F.when(F.every(present("id_count")), F.sum(F.col("gain") * F.col("id_count")))
+        months = changes.where(present("event_month")).groupBy("event_month").agg(growth).collect()
+        is_source = F.col("event_month").isin([month for month, _ in months])
+        if is_versioned:
+            is_source = _sharing_ids(_packed(ledger.where(is_source)))
+        return dict(months), is_source
+
+    @contextmanager
+    def _deciding_rows(self, sources: pa.Table, months: set[str]) -> Iterator[DataFrame]:
+        """The rows to judge the months by: those of the ``sources``, or a copy of the needed ones.
+
+        Finding repeats takes several passes, and a few late or undated rows bring their whole files
+        in. So where the files hold mostly other months, the needed rows are picked out once.
+        """
+        rows = self._rows_in(sources)
+        are_few = 2 * sum(sources["needed"].to_pylist()) < sum(sources["held"].to_pylist())
+        if self._extract not in REDELIVERED - VERSIONED or not are_few:
+            yield rows
+            return
+        needed = rows.where(_in_months(self._extract, months))
+        folder = self._store.new_folder(f"{self._folder}/needed")
+        try:
+            yield self._store.write_unfinished(folder, needed)
+        finally:
+            self._store.discard(folder)
+
+    def _unchanged(self, judge: _Judge, growth: Mapping[str, int | None]) -> dict[str, str]:
+        """The affected months whose rows and outcomes are as stored, with their digests.
+
+        A stored month's digest is taken when it is first compared, which most never are.
+        """
+        stored = self.folders.keys() & growth.keys()
+        if not (same_size := {month for month in stored if not growth[month]}):
+            return {}
+        known = self._manifest["digests"]
+        if unknown := same_size - known.keys():
+            known = known | self._digests(_hashed(self.read(unknown), judge.rows.columns))
+        return dict(self._digests(judge.hashes(stored)).items() & known.items())
 
     @staticmethod
     def _digests(judged: DataFrame | None) -> dict[str, str]:
@@ -144,17 +200,57 @@ class StagedExtract:
             return {}
         return dict(judged.groupBy("event_month").agg(_digest(["row_hash", "outcome"])).collect())
 
-    def _write_months(
-        self, rows: DataFrame, months: set[str], staff: DataFrame
-    ) -> tuple[dict[str, str], dict[str, str]]:
-        """Store those of the months that have rows. Returns their folders and their digests."""
-        if (judged := self._judged(rows, months, staff)) is None:
-            return {}, {}
+    def _write_months(self, judge: _Judge, months: set[str]) -> dict[str, str]:
+        """Store those of the months that have rows. Returns their folders."""
+        if (judged := judge.whole_rows(months)) is None:
+            return {}
         folder, levels = self._store.new_folder(f"{self._folder}/rows"), ["month", "area"]
         judged = judged.withColumn("month", F.col("event_month"))
-        stored = self._store.write_unfinished(folder, judged, levels)
-        digests = self._digests(_hashed(stored, rows.columns))
-        return {month: f"{folder}/month={month}" for month in digests}, digests
+        self._store.write_unfinished(folder, judged, levels)
+        names = self._store.names(f"{folder}/month=*")
+        return {name.removeprefix("month="): f"{folder}/{name}" for name in names}
+
+
+class _Judge:
+    """Gives the rows of some of the ``months`` their outcomes. Its passes share their samples."""
+
+    def __init__(self, extract: str, rows: DataFrame, months: set[str], staff: DataFrame) -> None:
+        self._extract, self._staff = extract, staff
+        self.rows = self._deciding(rows, months)
+
+    def hashes(self, months: set[str]) -> DataFrame | None:
+        """Those months' rows with a ``row_hash``, for comparing. None if there are none."""
+        return self._judged(_hashed(self.rows), months, by_id_range=False)
+
+    def whole_rows(self, months: set[str]) -> DataFrame | None:
+        """Those months' rows, ready to be written. None if there are none."""
+        judged = self._judged(self.rows, months, by_id_range=True)
+        if judged is None or (self._extract in REDELIVERED and not self._has_hot_ids):
+            return judged
+        return gathered(judged, "event_month", "area")
+
+    def _judged(self, rows: DataFrame, months: set[str], by_id_range: bool) -> DataFrame | None:
+        if not months or not rows.inputFiles():
+            return None
+        tables = {self._extract: self._deciding(rows, months), "staff": self._staff}
+        if self._has_hot_ids:
+            judged = with_outcomes(tables, self._extract)
+        else:
+            judged = with_outcomes_in_place(tables, self._extract, self._hot_agents, by_id_range)
+        return judged.where(_in_months(self._extract, months))
+
+    def _deciding(self, rows: DataFrame, months: set[str]) -> DataFrame:
+        return rows if self._extract in VERSIONED else rows.where(_in_months(self._extract, months))
+
+    @cached_property
+    def _has_hot_ids(self) -> bool:
+        record_id = RECORD_IDS[self._extract]
+        return self._extract in REDELIVERED and bool(HotKeys(self.rows, [record_id]))
+
+    @cached_property
+    def _hot_agents(self) -> HotKeys | Literal[False]:
+        # A staff list that was fetched for broadcast has no files, and no row is shuffled to it.
+        return bool(self._staff.inputFiles()) and HotKeys(self.rows, ["agent_id"])
 
 
 def refresh_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,44 +262,83 @@ def refresh_staging(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     tables, store = Tables(spark, data_dir), Store(spark, out_dir)
     areas = {extract: StagedExtract(store, extract) for extract in EVENT_TIMES}
-    listings = {name: list_files(spark, f"{data_dir}/{name}.parquet") for name in (*areas, "staff")}
-    staff_digest = listings["staff"].agg(_digest(_FILE)).first()[0]
+    listings = _listings(spark, data_dir, [*areas, "staff"])
+    staff_digest = _packed(listings["staff"]).agg(_digest(_FILE)).first()[0]
+    unseen = stack(areas[e].unseen(listings[e]).withColumn("table", F.lit(e)) for e in areas)
+    # Fetched once, since Spark needs the names of these files to read them anyway.
+    files = unseen.toArrow()
     # Every new file is checked before the first write, so a bad one leaves the area as it was.
-    unseen = (area.unseen(listings[e]).withColumn("table", F.lit(e)) for e, area in areas.items())
-    check_files(stack(unseen).select("table", "file").distinct())
-
-    def refresh(extract: str) -> DataFrame:
-        area, before = areas[extract], areas[extract].folders
-        area.refresh(listings[extract], tables, staff_digest)
-        return _account(area, before).select(F.lit(extract).alias("table_name"), "*")
-
-    return stack(concurrently(spark, refresh, areas))
-
-
-def _account(area: StagedExtract, before: dict[str, str]) -> DataFrame:
-    """Count the stored rows. Every month also gets a blank row, so that a removed one shows."""
-    actions = dict.fromkeys(before, "removed")
-    actions |= {m: "kept" if before.get(m) == at else "written" for m, at in area.folders.items()}
-    action_of, rows = constant(actions, "map<string,string>"), area.read()
-    months = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.map_keys(action_of)).alias("event_month")
+    check_files(spark.createDataFrame(files.select(["table", "file"])))
+    arrived = {e: files.filter(pc.equal(files["table"], e)).select(_FILE) for e in areas}
+    before = {extract: area.folders for extract, area in areas.items()}
+
+    def is_current(extract: str) -> bool:
+        return areas[extract].is_current(listings[extract], arrived[extract], staff_digest)
+
+    current = dict(zip(areas, concurrently(spark, is_current, areas)))
+    if stale := [extract for extract in areas if not current[extract]]:
+        staff = _packed(broadcast_if_small(tables["staff"].select("agent_id")))
+        # One at a time, so that Spark's driver holds the plans and buffers of one extract only.
+        for extract in stale:
+            areas[extract].refresh(listings[extract], arrived[extract], staff, staff_digest)
+    return _account(spark, areas, before)
+
+
+def _listings(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    """Each table's files. Spark alone would take a listing for as large as the files in it."""
+    listed = stack(
+        list_files(spark, f"{data_dir}/{name}.parquet").withColumn("table", F.lit(name))
+        for name in names
     )
-    is_quarantined = F.col("outcome").isin(*QUARANTINED_OUTCOMES)
-    return (
-        stack([rows, months])
-        .groupBy("event_month")
-        .agg(
-            F.count_if(~is_quarantined).alias("staged"),
-            F.count_if(is_quarantined).alias("quarantined"),
-        )
-        .withColumn("action", action_of[F.col("event_month")])
-    )
-
-
-def _sharing_ids(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    files = broadcast_if_small(listed, _FEW_FILES)
+    return {name: files.where(F.col("table") == name).drop("table") for name in names}
+
+
+def _account(
+    spark: SparkSession, areas: Mapping[str, StagedExtract], before: Mapping[str, dict[str, str]]
+) -> DataFrame:
+    """Count the rows in the stored files, for every month that has rows or had some ``before``."""
+    files = [file for area in areas.values() for file in area.read().inputFiles()]
+    counts, lines = Counter(), []
+    for folder, rows in rows_per_folder(spark, files).items():
+        *_, extract, _, month, part = folder.split("/")
+        counts[extract, month.removeprefix("month="), part.removeprefix("area=")] = rows
+    for extract, area in areas.items():
+        old, actions = before[extract], dict.fromkeys(before[extract], "removed")
+        actions |= {m: "kept" if old.get(m) == at else "written" for m, at in area.folders.items()}
+        lines += [
+            {
+                "table_name": extract,
+                "event_month": month,
+                "staged": counts[extract, month, STAGED],
+                "quarantined": counts[extract, month, QUARANTINE],
+                "action": action,
+            }
+            for month, action in actions.items()
+        ]
+    account = constant(lines, f"array<struct<{_ACCOUNT}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(account))
+
+
+def _in_months(extract: str, months: set[str]) -> Column:
+    return event_month(extract).isin(sorted(months))
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    """A small table in a single task, where it aggregates without a shuffle; any other as it is."""
+    return rows.coalesce(1) if tasks_for(rows) <= 1 else rows
+
+
+def _files_with(ledger: DataFrame, is_needed: Column) -> pa.Table:
+    """Each ``path`` that has such entries, and how many ids are ``needed`` and ``held`` there."""
+    counts = total("id_count", is_needed).alias("needed"), total("id_count").alias("held")
+    files = _packed(ledger).groupBy("path").agg(F.bool_or(is_needed).alias("is_source"), *counts)
+    return files.where("is_source").toArrow()
+
+
+def _sharing_ids(entries: DataFrame) -> Column:
     first, last = entries.agg(F.min("first_id"), F.max("last_id")).first()
-    overlaps = (F.col("first_id") <= last) & (F.col("last_id") >= first)
-    return ledger.where(present("event_month") & overlaps)
+    return present("event_month") & (F.col("first_id") <= last) & (F.col("last_id") >= first)
 
 
 def _hashed(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

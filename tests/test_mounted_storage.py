@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from funnelkit.errors import SchemaMismatch
 from funnelkit.sources import tables
 from funnelkit.sources.absent_columns import suspect_files
+from funnelkit.sources.row_counts import rows_per_folder
 from funnelkit.sources.tables import SCHEMAS, read_table
 
 
@@ -65,3 +66,13 @@ def test_the_one_faulty_file_is_named(spark, tmp_path, mounted, fault):
     write_parts(tmp_path / "deals.parquet", {"a": whole, "faulty": faulty, "z": whole})
     with pytest.raises(SchemaMismatch, match=f"faulty.parquet: points should be bigint.*{fault}"):
         read_table(spark, mounted, "deals")
+
+
+def test_rows_are_counted_whoever_can_open_their_files(spark, tmp_path, mounted):
+    three = pa.table({"id": [1, None, 1]})
+    write_parts(tmp_path / "plain files", {"a": three})
+    write_parts(tmp_path / "mounted files", {"a": three, "b": three, "empty": three[:0]})
+    folders = f"{tmp_path}/plain files", f"{mounted}/mounted files"
+    files = [file for folder in folders for file in spark.read.parquet(folder).inputFiles()]
+    counts = {name.rpartition("/")[2]: n for name, n in rows_per_folder(spark, files).items()}
+    assert counts == {"plain%20files": 3, "mounted%20files": 6}

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from funnelkit.errors import SchemaMismatch
+from funnelkit.jobs import staging_cache
 from funnelkit.jobs.staging import EVENT_TIMES
 from funnelkit.jobs.staging_cache import StagedExtract, refresh_staging
+from funnelkit.operators.joins import broadcast_if_small
 from funnelkit.sources.store import Store
 from tests.comparison import assert_rows, rows_of
 from tests.inputs import land, table_of
@@ -122,3 +124,77 @@ def test_a_record_with_very_many_copies_is_judged_and_kept_alike(landing, refres
     assert refresh() == [("2026-01", 1, 8, "written")]
     deliver(landing, "proposals", "second", version(1, 0, "2026-02"))
     assert refresh() == [("2026-01", 1, 8, "kept"), ("2026-02", 0, 1, "written")]
+
+
+def test_a_month_that_has_grown_is_written_without_comparing(landing, refresh, monkeypatch):
+    monkeypatch.setattr(staging_cache, "_hashed", lambda *_: pytest.fail("rows were hashed"))
+    deliver(landing, "deals", "first", {"closed_at": "2026-01-05"})
+    assert refresh() == [("2026-01", 1, 0, "written")]
+    deliver(landing, "deals", "second", {"deal_id": 2, "closed_at": "2026-01-06"})
+    assert refresh() == [("2026-01", 2, 0, "written")]
+
+
+def test_a_file_with_few_affected_rows_is_read_once(landing, refresh, store, monkeypatch):
+    reads = []
+
+    def noting(action):
+        def noted(*given):
+            rows = next(value for value in given if isinstance(value, DataFrame))
+            # A listing names the file without opening it.
+            if "Scan binaryFile" not in plan_of(rows):
+                reads.extend(file for file in rows.inputFiles() if file.endswith("/old.parquet"))
+            return action(*given)
+
+        return noted
+
+    deliver(landing, "outreach", "old", {}, *[{"created_at": "2026-01-05"}] * 9)
+    refresh()
+    deliver(landing, "outreach", "new", {})
+    actions = (DataFrame, "collect"), (DataFrame, "toArrow"), (Store, "write_unfinished")
+    for owner, name in actions:
+        monkeypatch.setattr(owner, name, noting(getattr(owner, name)))
+    assert refresh() == [("2026-01", 9, 0, "kept"), ("none", 1, 1, "written")]
+    assert len(reads) == 1
+    assert not store.names("staging_cache/outreach/needed-*")
+
+
+def test_counts_are_read_back_from_the_footers_of_the_stored_files(landing, refresh, store):
+    deliver(landing, "deals", "first", {"closed_at": "2026-01-05"})
+    refresh()
+    (stored,) = Path(store.root).rglob("area=staged/*.parquet")
+    # Made up for the test: a second stored file, blanked out but for its footer.
+    content = stored.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    stored.with_name("part-copy.parquet").write_bytes(footer.rjust(len(content), b"\0"))
+    assert refresh() == [("2026-01", 2, 0, "kept")]
+
+
+@pytest.mark.parametrize("small_rows", [0, 100])
+def test_null_and_repeated_ids_are_compared_by_content(landing, refresh, monkeypatch, small_rows):
+    def send(outreach_id: int | None, month: str, subject: str | None = None) -> dict:
+        return {"outreach_id": outreach_id, "created_at": f"{month}-05", "subject": subject}
+
+    def fetch(rows, *_):
+        return broadcast_if_small(rows, small_rows)
+
+    monkeypatch.setattr(staging_cache, "broadcast_if_small", fetch, raising=False)
+    assert refresh() == []
+    january = [send(None, "2026-01"), send(1, "2026-01")] * 2
+    deliver(landing, "outreach", "all", *january, send(2, "2026-02"), send(None, "2026-03"))
+    refresh()
+    changed = [send(2, "2026-02", ""), *[send(None, "2026-03")] * 2]
+    deliver(landing, "outreach", "all", *changed, *january)
+    later = [("2026-02", 1, 0, "written"), ("2026-03", 2, 0, "written")]
+    assert refresh() == [("2026-01", 3, 1, "kept"), *later]
+
+
+def test_a_ledger_without_counts_still_keeps_equal_months(landing, refresh, store):
+    deliver(landing, "deals", "first", {"closed_at": "2026-01-05"})
+    refresh()
+    for file in Path(store.root).glob("staging_cache/deals/ledger-*/*.parquet"):
+        entries = pq.read_table(file)
+        names = [name for name in entries.column_names if name != "id_count"]
+        pq.write_table(entries.select(names), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    deliver(landing, "deals", "first", {"closed_at": "2026-01-05"}, {})
+    assert refresh() == [("2026-01", 1, 0, "kept"), ("none", 1, 0, "written")]
