op5_fingerprints: spend less CPU on words and unrelated pairs

Symptom: Fingerprinting and classing 0.51 GB of documents took 791 CPU seconds a GB.
Evidence: The two SimHash stages, with five interpreted lambdas each, took 101 and 114 JVM seconds, and the 3-bit search took 46 because it joined on the 7-bit keys of the 8-bit search.
Fix: Word counts are read off the sorted terms in compiled code, five-word runs no longer copy the whole text, and the 3-bit search has its own four tables with 16-bit keys.
Effect: at 0.6 GB of input CPU 1283 -> 1124 s, shuffle 1.75 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.12 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 205 -> 236 MB; at 6 GB of input CPU 18677 -> 10342 s, shuffle 65.77 -> 47.44 GB, spill 0.00 -> 0.00 GB, read 58.71 -> 45.16 GB, longest task 64 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -32,16 +32,15 @@ _SHINGLE_WORDS = 5
 _PAIR = ["first", "second"]
 _BUCKET = ["table", "bucket"]
 
+# Spark interprets lambdas, so these do only what the compiled steps after them cannot.
 _SORTED_TERMS = f"""sort_array(transform(
-    filter(words, word -> word != ''),
+    words,
     word -> xxhash64(word) & ~{_LONGEST_WORD}L | least(octet_length(word), {_LONGEST_WORD})))"""
-_RUN_ENDS = "filter(sequence(0, size(terms)), i -> i = 0 OR NOT get(terms, i) <=> terms[i - 1])"
-_COUNTED_TERMS = f"""flatten(transform(array({_RUN_ENDS}), ends -> transform(
-    slice(ends, 2, size(ends)),
-    (run_end, i) -> struct(terms[run_end - 1] AS term, run_end - ends[i] AS uses))))"""
+_RUN_ENDS = "array_remove(transform(terms, (term, i) -> if(term = get(terms, i + 1), -1, i)), -1)"
+# Word by word, because a slice inside a lambda copies the whole text each time.
+_SHINGLE = ", ".join(f"get(words, i + {offset})" for offset in range(_SHINGLE_WORDS))
 _SHINGLES = f"""array_distinct(transform(
-    sequence(1, greatest(size(words) - {_SHINGLE_WORDS - 1}, 1)),
-    i -> xxhash64(slice(words, i, {_SHINGLE_WORDS}))))"""
+    sequence(0, greatest(size(words) - {_SHINGLE_WORDS}, 0)), i -> xxhash64({_SHINGLE})))"""
 
 
 def _words() -> Column:
@@ -55,15 +54,22 @@ def simhash(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     weight is its length, which stands in for rarity, times one plus the logarithm of its count.
     A fingerprint thus depends on no other document. A tie, as in a text without words, gives 0.
     """
+    emphasis = "if(uses = 1, 1, 1 + ln(uses))"
     votes = (
         texts.select(*keys, _words().alias("words"))
         .selectExpr(*keys, f"{_SORTED_TERMS} AS terms")
-        .selectExpr(*keys, f"inline_outer({_COUNTED_TERMS})")
+        .selectExpr(*keys, "terms", f"{_RUN_ENDS} AS run_ends")
+        .selectExpr("*", "posexplode_outer(run_ends) AS (run_number, run_end)")
+        .selectExpr(
+            *keys,
+            "terms[run_end] AS term",
+            "run_end - coalesce(get(run_ends, run_number - 1), -1) AS uses",
+        )
         .selectExpr(
             *keys,
             "xxhash64(term) AS bits",
-            # Whole numbers add up to the same in any order.
-            f"coalesce(bigint(16 * (term & {_LONGEST_WORD}) * (1 + ln(uses))), 0) AS weight",
+            # Whole numbers add up to the same in any order. An empty word weighs nothing.
+            f"coalesce(bigint(16 * (term & {_LONGEST_WORD}) * {emphasis}), 0) AS weight",
         )
     )
     won = " | ".join(
@@ -242,8 +248,10 @@ def near_copy_classes(
         .agg(F.min("doc_id").alias("doc_id"))
         .drop("digest")
     )
+    # A smaller radius needs fewer tables with longer keys, in which far fewer strangers meet.
+    narrow = _small_buckets(versions, sure_radius, sure_radius + 1, _WIDE_BUCKET_SIZE)
+    sure = _links(*narrow, sure_radius)
     entries, tables = _small_buckets(versions, radius, radius + 1, _WIDE_BUCKET_SIZE)
-    sure = _links(entries, tables, sure_radius)
     joined, doubtful = _contracted_search(entries, tables, sure, radius)
     return _classes(prints, stack([joined, _confirmed(doubtful, versions, texts, threshold)]))
 

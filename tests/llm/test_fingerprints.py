@@ -18,6 +18,7 @@ from funnelkit.llm.fingerprints import (
     near_copy_classes,
 )
 from funnelkit.llm.runtime import stored
+from tests.inspection import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, numbered
 
@@ -120,3 +121,30 @@ def test_doubling_a_cluster_about_doubles_the_stored_rows(spark, monkeypatch):
 
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_classes(fingerprint_documents(documents(spark, {}))).isEmpty()
+
+
+def test_a_fingerprint_takes_two_interpreted_passes_over_the_words(spark):
+    texts = spark.range(1).selectExpr("id AS doc_id", "string(id) AS text")
+    assert plan_of(fingerprints.simhash(texts, ["doc_id"])).count("lambdafunction") == 2
+
+
+@pytest.mark.parametrize("sure_radius", [0, 3])
+def test_few_unrelated_fingerprints_meet_in_the_sure_search(spark, monkeypatch, sure_radius):
+    def count_and_stop(entries, *_):
+        sizes.extend(row["count"] for row in entries.groupBy("table", "bucket").count().collect())
+        raise InterruptedError
+
+    sizes, docs = [], spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    prints = docs.selectExpr("doc_id", "xxhash64(text) AS fingerprint")
+    monkeypatch.setattr(fingerprints, "_links", count_and_stop)
+    with pytest.raises(InterruptedError):
+        near_copy_classes(docs, prints, sure_radius=sure_radius)
+    assert sum(math.comb(size, 2) for size in sizes) < 2000
+
+
+def test_blank_texts_and_null_or_repeated_ids_are_classed_by_the_shared_rules(spark):
+    rows = [(1, None), (2, ""), (3, " \t\n "), (None, "x"), (4, "a"), (4, "b c"), (5, "  C\r\nb ")]
+    docs = spark.createDataFrame(pa.table([*map(list, zip(*rows))], ["doc_id", "text"]))
+    found = near_copy_classes(docs, stored(fingerprint_documents(docs)))
+    classes = sorted((row.doc_id, row.fingerprint == 0, row.class_id) for row in found.collect())
+    assert classes == [(1, True, 1), (2, True, 1), (3, True, 1), (4, False, 4), (5, False, 4)]
