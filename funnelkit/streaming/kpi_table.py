@@ -20,6 +20,7 @@ from funnelkit.funnel.weeks import count_weekly, report_weeks
 from funnelkit.operators.joins import rows_with_keys
 from funnelkit.operators.periods import join_periods, period_days
 from funnelkit.operators.records import stack
+from funnelkit.sources.monthly import MonthlyTable
 from funnelkit.sources.shards import ROWS_PER_SHARD, ShardedTable
 from funnelkit.sources.store import Store, gathered
 from funnelkit.sources.tables import read_table
@@ -48,7 +49,7 @@ def follow_weekly_kpis(
     """
     store = Store(spark, out_dir)
     weeks = report_weeks(read_table(spark, data_dir, "report_periods"))
-    events = ShardedTable(store, "kpi_events", _ENTRY, ["day"], rows_per_shard)
+    events = MonthlyTable(store, "kpi_events", _ENTRY, "day", rows_per_shard)
     proposals = ShardedTable(store, "kpi_proposals", _ENTRY, ["record_id"], rows_per_shard)
 
     def apply_batch(rows: dict[str, DataFrame], batch: int) -> None:

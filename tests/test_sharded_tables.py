@@ -15,6 +15,7 @@ from funnelkit.jobs.proposal_snapshots import SNAPSHOT_TABLE, compact_snapshot_s
 from funnelkit.operators.records import latest_version
 from funnelkit.sources import directory
 from funnelkit.sources.directory import Run
+from funnelkit.sources.monthly import MonthlyTable
 from funnelkit.sources.shards import RUNS_PER_MERGE, ShardedTable, due_for_merging
 from funnelkit.sources.snapshots import SnapshotTable
 from funnelkit.sources.store import Store
@@ -175,3 +176,31 @@ def test_monthly_snapshots_stay_few_files_and_a_rerun_goes_on(spark, store, tabl
     assert first_files <= data_files(store.path(SNAPSHOT_TABLE))
     unused = ids(store.read(f"{SNAPSHOT_TABLE}_unused_files"))
     assert unused and {path.partition(f"{SNAPSHOT_TABLE}/")[2] for path in unused} < first_files
+
+
+def test_months_are_merged_but_never_split(spark, store):
+    table = MonthlyTable(store, "days", "day date", "day", rows_per_shard=2)
+    days = spark.range(5).selectExpr("date'2026-07-29' + int(id) AS day")
+    for step in range(RUNS_PER_MERGE):
+        table.append(days, step)
+        table.discard_unused()
+    runs = MonthlyTable(store, "days", "day date", "day").shards_of(days)
+    assert {(run.low[0].month, run.level, run.rows) for run in runs} == {(7, 1, 12), (8, 1, 8)}
+    assert table.read(runs).count() == 20 and table.unused_files().isEmpty()
+
+
+def test_a_monthly_table_takes_no_rows_and_days_of_any_year(spark, store):
+    table = MonthlyTable(store, "days", "day date", "day")
+    days = spark.sql("SELECT make_date(year, 1, 9) AS day FROM VALUES -5, 2026, 12026 AS t(year)")
+    assert table.append(days.limit(0), 0)[0].isEmpty()
+    assert table.append(days, 1)[0].count() == 3
+    assert ids(table.read(table.shards_of(days.where("year(day) = 2026")))) == [date(2026, 1, 9)]
+
+
+def test_a_table_begun_with_shards_by_size_keeps_them(spark, store):
+    days = spark.range(40).selectExpr("date'2026-07-01' + int(id) AS day")
+    ShardedTable(store, "days", "day date", ["day"]).append(days, 0)
+    for step in (1, 2):
+        (table := MonthlyTable(store, "days", "day date", "day")).append(days, step)
+    august = "month(day) = 8"
+    assert table.read(table.shards_of(days.where(august))).where(august).count() == 3 * 9

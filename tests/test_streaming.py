@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from funnelkit.jobs.weekly_kpis import kpi_refresh
 from funnelkit.sheets.grid import ADDRESS
 from funnelkit.sources.shards import ShardedTable
+from funnelkit.sources.store import Store
 from funnelkit.streaming.conversions import follow_conversions
 from funnelkit.streaming.kpi_table import LIVE_KPI_TABLE, STREAMED_EXTRACTS, follow_weekly_kpis
 from funnelkit.streaming.outreach_progress import follow_outreach_progress
@@ -90,6 +91,42 @@ def test_a_correction_rewrites_its_two_months_and_no_other(spark, store, tables_
     assert data_files(september) == files != set()
 
 
+def test_a_large_batch_of_events_is_written_once(spark, store, tables_with, tmp_path, monkeypatch):
+    writes, write = Counter(), Store.write_unfinished
+
+    def noted(store, folder, rows, *levels):
+        writes[folder.partition("/")[0]] += 1
+        return write(store, folder, rows, *levels)
+
+    monkeypatch.setattr(Store, "write_unfinished", noted)
+    for table in STREAMED_EXTRACTS:
+        land(tmp_path, table, [{"version": 1}])
+    land(tmp_path, "outreach", [{"created_at": day} for day in ("2026-07-28", "2026-08-01") * 9])
+    data_dir = tables_with(report_periods=[JULY_5W, AUGUST_1W])
+    options = {"landing_dir": str(tmp_path), "rows_per_shard": 4}
+    table = follow_weekly_kpis(spark, data_dir, store.root, **options)
+    assert_rows(table.select("period_id", "actual"), [("july5", 9), ("august1", 9)])
+    assert writes["kpi_events"] == 1
+
+
+def test_null_and_repeated_ids_count_once_in_a_week_across_two_months(
+    spark, store, tables_with, tmp_path
+):
+    data_dir = tables_with(report_periods=[period("turn", "week", "2026-07-27", "2026-08-02")])
+
+    def counts_after(day: str, ids: list) -> list[tuple]:
+        fixed = dict(created_at=day, judged_at=day, version=1, judgement=1, ownership="自")
+        rows = [fixed | {"outreach_id": key, "proposal_id": key} for key in ids]
+        for table in STREAMED_EXTRACTS:
+            land(tmp_path, table, [*rows, {}])
+        table = follow_weekly_kpis(spark, data_dir, store.root, landing_dir=str(tmp_path))
+        return rows_of(table.select("agent_id", "kpi", "actual"))
+
+    kpis = ("outreach", "own_approvals")
+    assert counts_after("2026-07-31", [None, None, 1, 1]) == [(None, kpi, 2) for kpi in kpis]
+    assert counts_after("2026-08-01", [2, 2]) == [(None, kpi, 3) for kpi in kpis]
+
+
 def test_plan_progress_goes_by_sending_time(follow_roughly, rows_in):
     sends = {row["outreach_id"]: row for row in rows_in("outreach")}.values()
     targets = Counter()
